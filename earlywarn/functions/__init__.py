@@ -1,0 +1 @@
+"""Column expressions, and the small NumPy helpers that run inside tasks."""

@@ -1,0 +1,46 @@
+"""Strict readers for the fields of one CSV line. They give null for what they cannot read, and never fail."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from earlywarn.functions.numbers import finite_or_null
+
+# Possessive quantifiers keep the matching linear, and off the stack, on very long lines.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf',("{_INSIDE_QUOTES}"?[^,]*+|[^,]*+)'
+_QUOTED = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+
+
+def split_fields(line: Column) -> Column:
+    """The comma-separated fields, still in their quotes. A quote that is never closed runs to the end of the line."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A field's text, without the quotes around it and with doubled quotes made single."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+
+
+def place_of(fields: Column, name: str) -> Column:
+    """The 1-based place of the first field that is exactly ``name``, or null."""
+    return F.least(*(F.nullifzero(F.array_position(fields, form)) for form in (name, f'"{name}"'))).cast("int")
+
+
+def to_number(text: Column) -> Column:
+    """A finite decimal number, which may have an exponent and spaces around it."""
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+
+
+def to_time(text: Column) -> Column:
+    """A real time written as ``yyyy-MM-dd HH:mm:ss``, where ``T`` may stand for the space."""
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+
+
+def to_label(text: Column) -> Column:
+    """A number that equals 0 or 1."""
+    number = to_number(text)
+    return F.when(number == 0, 0).when(number == 1, 1)

@@ -1,0 +1,53 @@
+"""Arithmetic that is safe for missing values, zero denominators and very large counts."""
+
+import math
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_finite(*names: str) -> Column:
+    """True where none of the named columns is null, NaN or infinite. Never null, and pushed down to Parquet."""
+    finite = F.lit(True)
+    for name in names:
+        # Spark orders NaN above infinity, so the upper bound rejects it too.
+        finite &= F.col(name).isNotNull() & (F.col(name) > -math.inf) & (F.col(name) < math.inf)
+    return finite
+
+
+def finite_or_null(number: Column | str) -> Column:
+    """The number, with NaN and infinities turned into null."""
+    number = F.col(number) if isinstance(number, str) else number
+    return F.when(F.abs(number) < math.inf, number)
+
+
+def share(part: Column, whole: Column) -> Column:
+    """``part / whole``, or 0 when ``whole`` is 0."""
+    return F.when(whole == 0, 0.0).otherwise(part / whole)
+
+
+def exact(count: Column | str) -> Column:
+    """A count as a decimal, so that the product of two counts can neither overflow nor lose digits."""
+    return (F.col(count) if isinstance(count, str) else count).cast("decimal(18,0)")
+
+
+def exact_share(count: Column | str, fraction: float) -> Column:
+    """``fraction * count`` with the fraction taken as it is written, so 0.8 is exactly four fifths."""
+    return exact(count) * F.lit(Decimal(str(fraction)))
+
+
+def floor_share(count: Column, fraction: float) -> Column:
+    """``floor(fraction * count)`` in integer arithmetic."""
+    numerator, denominator = Decimal(f"{fraction:.6f}").as_integer_ratio()
+    return floor_div(count * numerator, denominator)
+
+
+def floor_div(count: Column, divisor: int) -> Column:
+    """Integer division of a count that is not negative."""
+    return F.call_function("div", count, F.lit(divisor))
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds from one zone-less timestamp to another, with fractions, whatever the session's time zone."""
+    return (later - earlier).cast("decimal(18,6)").cast("double")

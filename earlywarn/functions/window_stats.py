@@ -1,0 +1,39 @@
+"""Statistics of many windows at once. Each takes a matrix with one window per row, oldest value first.
+
+A window's result depends on its own values alone, to the last digit, so block and batch borders cannot change it.
+"""
+
+import numpy as np
+
+
+def quantile(ascending: np.ndarray, fraction: float) -> np.ndarray:
+    """The exact quantile of sorted windows, interpolated linearly at place ``fraction * (width - 1)``."""
+    last = ascending.shape[1] - 1
+    place, remainder = divmod(fraction * last, 1)
+    below, above = ascending[:, int(place)], ascending[:, min(int(place) + 1, last)]
+    return below + remainder * (above - below)
+
+
+def variance(windows: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """The population variance around known means."""
+    deviations = windows - means[:, None]
+    return np.einsum("ij,ij->i", deviations, deviations) / windows.shape[1]
+
+
+def decay_of(span: int) -> float:
+    """The factor by which a value's weight shrinks with every row, in a moving average of this span."""
+    return 1 - 2 / (span + 1)
+
+
+def ema_weights(span: int, width: int) -> np.ndarray:
+    """The weights, summing to 1, of an exponential moving average that sees only ``width`` values."""
+    weights = decay_of(span) ** np.arange(width)[::-1]
+    return weights / weights.sum()
+
+
+def entropy(bins: np.ndarray, bin_count: int) -> np.ndarray:
+    """The Shannon entropy, in bits, of windows of bin numbers."""
+    rows, width = bins.shape
+    cells = bins + bin_count * np.arange(rows)[:, None]
+    counts = np.bincount(cells.ravel(), minlength=rows * bin_count).reshape(rows, bin_count)
+    return (counts * np.log2(width / np.maximum(counts, 1))).sum(axis=1) / width

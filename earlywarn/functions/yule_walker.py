@@ -1,0 +1,35 @@
+"""Partial autocorrelations as a column expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# An order's equations count as singular when the order before it leaves less than this share of the variance.
+SINGULAR = 1e-12
+
+
+def partial_autocorrelations(correlations: Column) -> Column:
+    """From an array of autocorrelations at lags 1 to k, the partial autocorrelations at the same lags.
+
+    This is the Durbin-Levinson recursion: each order's Yule-Walker coefficients follow from those of the order before.
+    The result is null from the first singular order on.
+    """
+
+    def fit(weights: Column, unexplained: Column, found: Column) -> Column:
+        return F.struct(weights.alias("weights"), unexplained.alias("unexplained"), found.alias("found"))
+
+    def next_order(last: Column, correlation: Column) -> Column:
+        mirrored = F.reverse(last["weights"])
+        terms = F.transform(mirrored, lambda weight, place: weight * correlations[place])
+        explained = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        partial = F.when(F.abs(last["unexplained"]) > SINGULAR, (correlation - explained) / last["unexplained"])
+
+        def extend(newest: Column) -> Column:
+            weights = F.zip_with(last["weights"], mirrored, lambda weight, mirror: weight - newest * mirror)
+            unexplained = last["unexplained"] * (1 - newest * newest)
+            return fit(F.concat(weights, F.array(newest)), unexplained, F.concat(last["found"], F.array(newest)))
+
+        # Passing the value through a one-element array evaluates it once instead of once for every weight.
+        return F.transform(F.array(partial), extend)[0]
+
+    nothing = F.array().cast("array<double>")
+    return F.aggregate(correlations, fit(nothing, F.lit(1.0), nothing), next_order, lambda last: last["found"])

@@ -1,0 +1 @@
+"""Batch jobs that read, compute and store: retraining, evaluation, backtests, inference and table upkeep."""

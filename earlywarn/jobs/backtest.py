@@ -1,0 +1,36 @@
+"""Backtests: replay a bundle over the recent past of each series, with alerts debounced as they are in service."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import PRIMARY_METRIC
+from earlywarn.jobs.inference import labelled_series, with_scored_alerts
+from earlywarn.models.bundles import Bundle
+from earlywarn.operators.alerts import is_above
+from earlywarn.operators.classification import confusion_cells, with_rates
+from earlywarn.operators.samples import backtest_slice, with_target
+from earlywarn.sources.versions import replace_table
+
+
+def replay_recent_past(readings: DataFrame, bundle: Bundle) -> DataFrame:
+    """The timeline that a chart would show: per sample its time, value, label, target, score, threshold and alert.
+
+    Labels come from the whole series. Everything else sees only the slice after the training share, as a service would
+    that started there. Targets look ahead by the outcome horizon.
+    """
+    settings = bundle.settings
+    samples = with_target(backtest_slice(labelled_series(readings, bundle), settings), settings.outcome_horizon)
+    alerted = with_scored_alerts(samples, bundle, where=F.isnotnull("target"))
+    return alerted.rows.select(
+        *("series_id", "idx", "ts", PRIMARY_METRIC, "label", "target", "score", "threshold"),
+        is_above().alias("above"),
+        "alert",
+    )
+
+
+def backtest(readings: DataFrame, bundle: Bundle, timeline_path: str) -> DataFrame:
+    """Store the timeline of ``replay_recent_past``, and return per series how its alerts matched its targets."""
+    timeline = replace_table(replay_recent_past(readings, bundle), timeline_path)
+    cells = (count.alias(name) for name, count in confusion_cells(F.col("alert")).items())
+    confusion = timeline.groupBy("series_id", "threshold").agg(F.count("*").alias("samples"), *cells)
+    return with_rates(confusion, bundle.settings.recall_target)

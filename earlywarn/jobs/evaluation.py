@@ -1,0 +1,106 @@
+"""Fleet evaluation against supplied labels: of a fresh model per series, or of the scores that were logged."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, Settings
+from earlywarn.jobs.retraining import calibrate_each, holdout_scores
+from earlywarn.models.training import fit_per_series
+from earlywarn.operators import roc
+from earlywarn.operators.alerts import is_warning
+from earlywarn.operators.cases import logged_cases
+from earlywarn.operators.classification import confusion_cells, with_rates
+from earlywarn.operators.samples import (
+    NO_INCIDENTS,
+    SUCCESS,
+    class_balance,
+    evaluation_status,
+    is_test,
+    is_train,
+    mark_samples,
+    split_in_time,
+)
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.csv_export import export_report
+from earlywarn.sources.csv_folder import read_fleet_files
+from earlywarn.sources.files import checkpoint
+
+AVERAGE = "AVERAGE"
+AVERAGED = ("precision", "recall", "fpr", "roc_auc")
+REPORT_COLUMNS = ("series_id", *AVERAGED, "test_incidents", "test_size", "threshold", "alerts_fired")
+
+
+def evaluate_files(spark: SparkSession, input_folder: str, report_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """``evaluate_series`` for a folder of labelled CSV files."""
+    return evaluate_series(read_fleet_files(spark, input_folder), report_path, settings)
+
+
+def evaluate_series(labelled: Timeline, report_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train, calibrate and measure one model per series, and write the report. The models are not kept.
+
+    Returns each series with its ``status``, its numbers if that is a success, and a row of averages (``is_average``).
+    Series that cannot be measured are set aside before training.
+    """
+    labelled = labelled.checkpoint()
+    marked = mark_samples(labelled, settings)
+    balance = class_balance(marked, labelled.rows.select("series_id").distinct())
+    screened = checkpoint(balance.withColumn("status", evaluation_status()))
+    usable = marked.attach(screened.select("series_id", "status")).where(F.col("status") == SUCCESS).checkpoint()
+    scores = holdout_scores(usable, checkpoint(fit_per_series(usable, settings)), settings)
+    return _report(screened, calibrate_each(scores, settings), report_path)
+
+
+def evaluate_logged_scores(
+    readings: DataFrame, score_log: DataFrame, report_path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """As ``evaluate_series``, for the logged scores of the last share of each series' cases."""
+    cases = _split_cases(readings, score_log, settings)
+    balance = class_balance(cases, readings.select("series_id").distinct())
+    screened = balance.withColumn("status", evaluation_status(without_samples=NO_INCIDENTS))
+    return _report(screened, calibrate_each(cases.where(is_test()), settings), report_path)
+
+
+def check_threshold_optimism(readings: DataFrame, score_log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare a threshold calibrated on early cases with the best one in hindsight, by Youden's J on the late cases.
+
+    One horizon of cases is skipped between the two, so that no incident is a target on both sides. Only series with
+    both classes on both sides are returned.
+    """
+    cases = _split_cases(readings, score_log, settings, gap=settings.horizon)
+    early, late = cases.where(is_train()), cases.where(is_test())
+    youden_j = F.col("recall") - F.col("fpr")
+
+    honest = checkpoint(roc.calibrate(roc.sweep(early)).where(~F.col("fallback")).select("series_id", "threshold"))
+    achieved = with_rates(late.attach(honest).aggregate("threshold", **confusion_cells(is_warning())))
+    hindsight = calibrate_each(late, settings).where(~F.col("fallback"))
+    return (
+        achieved.where(F.isnotnull("threshold"))
+        .select("series_id", "threshold", youden_j.alias("late_j"))
+        .join(
+            hindsight.select("series_id", F.col("threshold").alias("hindsight_threshold"), youden_j.alias("hindsight_j")),
+            "series_id",
+        )
+    )
+
+
+def _split_cases(readings: DataFrame, score_log: DataFrame, settings: Settings, gap: int = 0) -> Timeline:
+    cases = logged_cases(readings, score_log, settings.horizon).renumber()
+    return cases.with_columns(split=split_in_time(F.col("idx"), F.col("length"), settings.train_share, gap)).checkpoint()
+
+
+def _report(screened: DataFrame, measured: DataFrame, report_path: str) -> DataFrame:
+    succeeded = F.col("status") == SUCCESS
+    numbers = [F.when(succeeded, F.col(name)).alias(name) for name in (*REPORT_COLUMNS[1:], "f1")]
+    series = checkpoint(
+        screened.join(measured, "series_id", "left").select(F.lit(False).alias("is_average"), "series_id", "status", *numbers)
+    )
+    average = (
+        series.where(succeeded)
+        .groupBy(F.lit(True).alias("is_average"), F.lit(AVERAGE).alias("series_id"))
+        .agg(*(F.avg(name).alias(name) for name in AVERAGED))
+    )
+    results = series.unionByName(average, allowMissingColumns=True)
+    if not series.where(succeeded).isEmpty():
+        reported = results.where(succeeded | F.col("is_average"))
+        export_report(reported, REPORT_COLUMNS, ["is_average", "series_id"], report_path)
+    return results

@@ -1,0 +1,111 @@
+"""Batch inference with a bundle: whole histories, the latest readings, and explanations."""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.models.bundles import Bundle
+from earlywarn.models.scoring import with_both_scopes, with_contributions, with_scores, with_usable
+from earlywarn.operators.alerts import alert_message, with_alerts, with_warnings
+from earlywarn.operators.features import reach
+from earlywarn.operators.labels import with_labels
+from earlywarn.operators.readings import blank_missing, latest_rows, order_readings
+from earlywarn.operators.samples import with_incident_ahead
+from earlywarn.operators.thresholds import with_thresholds
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.files import checkpoint
+from earlywarn.sources.versions import replace_table
+
+logger = logging.getLogger(__name__)
+
+# A scheduled run scores one lookback of readings and this many more.
+RECENT_EXTRA_ROWS = 50
+
+
+class RecentAlerts(NamedTuple):
+    alerts: DataFrame
+    alert_count: int
+    scored_count: int
+
+
+def usable_series(readings: DataFrame, bundle: Bundle) -> Timeline:
+    """The readings that the bundle can score, in order."""
+    return order_readings(with_usable(readings, bundle).where("usable")).select("ts", *bundle.metrics)
+
+
+def labelled_series(readings: DataFrame, bundle: Bundle) -> Timeline:
+    """As ``usable_series``, with a ``label`` that was derived before any reading was dropped."""
+    labelled = with_labels(order_readings(with_usable(readings, bundle)), bundle.settings.labels)
+    return labelled.select("ts", *bundle.metrics, "label", "usable").keep(F.col("usable")).drop("usable")
+
+
+def with_scored_alerts(series: Timeline, bundle: Bundle, where: Column | None = None) -> Timeline:
+    """Score one unbroken run of rows per series, and keep those with their threshold, warning, streak and alert."""
+    scored = with_scores(series, bundle.models, bundle.settings.features, where).where(F.isnotnull("score"))
+    return with_alerts(with_warnings(scored, bundle.thresholds), bundle.settings.warnings_in_a_row)
+
+
+def score_all(readings: DataFrame, bundle: Bundle, scores_path: str) -> DataFrame:
+    """Store the score of every reading that has a full lookback, and return the stored rows."""
+    scored = with_scores(usable_series(readings, bundle), bundle.models, bundle.settings.features)
+    return replace_table(scored.rows.where(F.isnotnull("score")).select("series_id", "idx", "ts", "score"), scores_path)
+
+
+def recent_alerts(readings: DataFrame, bundle: Bundle, rows: int | None = None) -> RecentAlerts:
+    """Score each series' last ``rows`` readings, and list the alerts with a ``message`` and the ``actual`` outcome."""
+    settings = bundle.settings
+    rows = settings.features.lookback + RECENT_EXTRA_ROWS if rows is None else rows
+    age = F.col("length") - 1 - F.col("idx")
+    series = labelled_series(readings, bundle)
+    if settings.features.ema_scope == "window":
+        series = series.where(age < rows + reach(settings.features))
+
+    outcomes = with_incident_ahead(series, {"actual": settings.outcome_horizon})
+    scored = checkpoint(with_scored_alerts(outcomes, bundle, where=age < rows).rows)
+    alert_count, scored_count = scored.agg(F.count_if("alert"), F.count("*")).first()
+    logger.info("%d alerts among %d scored readings", alert_count, scored_count)
+    alerts = scored.where("alert").withColumn("message", alert_message(settings.outcome_horizon))
+    return RecentAlerts(alerts, alert_count, scored_count)
+
+
+def current_risk(readings: DataFrame, bundle: Bundle) -> DataFrame:
+    """Each series' newest reading with its ``score``, its ``warning`` and whether it should ``alert`` now."""
+    spec, in_a_row = bundle.settings.features, bundle.settings.warnings_in_a_row
+    if spec.ema_scope == "window":
+        latest = latest_rows(with_usable(readings, bundle).where("usable"), reach(spec) + in_a_row)
+        series = Timeline.of_short(blank_missing(latest)).select("ts", *bundle.metrics)
+    else:
+        series = usable_series(readings, bundle)
+    age = F.col("length") - 1 - F.col("idx")
+    return with_scored_alerts(series, bundle, where=age < in_a_row).rows.where(age == 0)
+
+
+def explain_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
+    """Every alert with ``parts``, a map from each metric to its share of the log-odds, and the ``top_metric``.
+
+    The parts and the weights of the trees' roots add up to the log-odds of the score. The first metric wins ties.
+    """
+    model, settings = bundle.shared_model, bundle.settings
+    series = usable_series(readings, bundle)
+    scored = with_scores(series, model, settings.features).select("ts", *model.metrics, "score")
+    alerted = with_alerts(with_warnings(scored, bundle.thresholds), settings.warnings_in_a_row)
+    explained = with_contributions(alerted, model, settings.features, F.col("alert")).rows.where("alert")
+    metrics = F.lit(list(model.metrics))
+    largest = F.array_position("parts", F.array_max("parts")).cast("int")
+    return explained.withColumns({"top_metric": F.element_at(metrics, largest), "parts": F.map_from_arrays(metrics, "parts")})
+
+
+def measure_serving_skew(readings: DataFrame, bundle: Bundle) -> DataFrame:
+    """Per series, what changes when moving averages see only the lookback: the feature, the score and the warning."""
+    scored = with_both_scopes(usable_series(readings, bundle), bundle.shared_model, bundle.settings.features)
+    feature_gap = F.abs(F.col("history_feature") - F.col("window_feature"))
+    history, window, threshold = map(F.col, ("history_score", "window_score", "threshold"))
+    return with_thresholds(scored.where(history.isNotNull()), bundle.thresholds).aggregate(
+        ticks=F.count("*"),
+        max_feature_gap=F.max(feature_gap),
+        mean_feature_gap=F.avg(feature_gap),
+        max_score_gap=F.max(F.abs(history - window)),
+        flips=F.count_if((history >= threshold) != (window >= threshold)),
+    )

@@ -1,0 +1,117 @@
+"""Retraining: label, build samples, fit on the earlier ones, calibrate on the later ones, and save a bundle.
+
+The recall target is advisory. A model that misses it is logged, and saved all the same.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS, DEFAULTS, Settings
+from earlywarn.jobs.upkeep import upsert_threshold_table
+from earlywarn.models.bundles import Bundle, Model, read_report, save_bundle, with_earlier_series
+from earlywarn.models.scoring import with_scores
+from earlywarn.models.training import fit_per_series, fit_pooled
+from earlywarn.operators import roc
+from earlywarn.operators.classification import class_report, with_rates
+from earlywarn.operators.features import vector_width
+from earlywarn.operators.labels import incident_counts, with_labels
+from earlywarn.operators.lookups import join_lookup, salt_of
+from earlywarn.operators.profiles import drift_since
+from earlywarn.operators.readings import order_readings
+from earlywarn.operators.samples import balance_aggregates, class_balance, is_sample, is_test, mark_samples
+from earlywarn.operators.thresholds import latest_saves, or_default
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.csv_folder import read_metric_files
+from earlywarn.sources.files import checkpoint
+
+logger = logging.getLogger(__name__)
+
+
+def retrain_files(spark: SparkSession, input_folder: str, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """``retrain_per_series`` for a folder of metric CSV files. Each file's model uses the metrics that it names."""
+    return retrain_per_series(read_metric_files(spark, input_folder), bundle_path, settings)
+
+
+def retrain_per_series(series: Timeline, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give every series that is long enough its own model and threshold, and return one row of results per series.
+
+    In the bundle, these replace the series' earlier ones. Series that were not retrained keep theirs.
+    """
+    labelled = with_labels(series, settings.labels).drop("z", "reading_id", "arrived_at").checkpoint()
+    marked = mark_samples(labelled, settings).checkpoint()
+    models = checkpoint(fit_per_series(marked, settings))
+
+    counts = balance_aggregates()
+    sizes = marked.aggregate(**counts, n_features=F.max(F.when(is_sample(), vector_width(marked, settings.features))))
+    results = checkpoint(
+        incident_counts(labelled)
+        .join(sizes, "series_id", "left")
+        .fillna(0, list(counts))
+        .join(calibrate_each(holdout_scores(marked, models, settings), settings), "series_id", "left")
+    )
+    trained = results.where(F.isnotnull("threshold"))
+    return _save(with_earlier_series(Bundle(models, trained, settings), bundle_path), bundle_path, results)
+
+
+def retrain_pooled(series: Timeline, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train one model for the fleet and a threshold for each series, and return the results of those with samples."""
+    metrics = [metric for metric in ALL_METRICS if metric in series.columns]
+    all_required = [F.lit(True).alias(f"has_{metric}") for metric in metrics[1:]]
+    labelled = with_labels(series, settings.labels).select("ts", *metrics, "label", *all_required)
+    marked = mark_samples(labelled, settings).checkpoint()
+    model = fit_pooled(marked, settings)
+
+    scores = holdout_scores(marked, model, settings).checkpoint()
+    pooled_auc = roc.pooled_area(scores.rows).first().roc_auc
+    results = checkpoint(
+        class_balance(marked)
+        .join(calibrate_each(scores, settings), "series_id")
+        .withColumn("pooled_auc", F.lit(pooled_auc).cast("double"))
+    )
+    return _save(Bundle(model, results, settings), bundle_path, results)
+
+
+def retrain_drifted(
+    readings: DataFrame, saves: DataFrame, bundle_path: str, thresholds_path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Retrain only the series whose values have drifted since their last save, and upsert their thresholds.
+
+    Returns every series that could be checked, with its ``action`` and the ``threshold`` that it has now.
+    """
+    saved = checkpoint(latest_saves(saves).withColumnRenamed("saved_at", "trained_at"))
+    drift = checkpoint(drift_since(readings, saved).select("series_id", "drifted"))
+    chosen = join_lookup(readings, drift.where("drifted"), "series_id", salt_of("ts")).where("drifted").drop("drifted")
+    results = retrain_per_series(order_readings(chosen), bundle_path, settings).where(F.isnotnull("threshold"))
+    upsert_threshold_table(results, thresholds_path, start_from=saved)
+
+    action = F.when(~F.col("drifted"), "kept").when(F.isnull("threshold"), "too short").otherwise("retrained")
+    return (
+        drift.join(saved.withColumnRenamed("threshold", "saved"), "series_id")
+        .join(results, "series_id", "left")
+        .withColumns({"action": action, "threshold": F.coalesce("threshold", or_default("saved"))})
+    )
+
+
+def holdout_scores(marked: Timeline, models: Model | DataFrame, settings: Settings) -> Timeline:
+    """The test samples of ``mark_samples`` that a model exists for, with ``ts``, ``target`` and ``score``."""
+    metrics = [metric for metric in ALL_METRICS if metric in marked.columns]
+    scored = with_scores(marked.select("ts", *metrics, "target", "split"), models, settings.features, is_test())
+    return scored.where(F.isnotnull("score")).select("ts", "target", "score")
+
+
+def calibrate_each(scores: Timeline, settings: Settings) -> DataFrame:
+    """Each series' Youden threshold, with the confusion cells and rates of its undebounced warnings there."""
+    return with_rates(roc.calibrate(roc.sweep(scores)), settings.recall_target).drop("positives", "negatives")
+
+
+def _save(bundle: Bundle, path: str, results: DataFrame) -> DataFrame:
+    trained = results.where(F.isnotnull("threshold"))
+    save_bundle(bundle, path, {"results": results, "classes": class_report(trained)})
+    saved, weak = trained.agg(F.count("*"), F.count_if(~F.col("recall_met"))).first()
+    logger.info("saved thresholds for %d series at %s", saved, path)
+    if weak:
+        target = bundle.settings.recall_target
+        logger.warning("%d of %d series are under a recall of %.2f: see recall_met in the results", weak, saved, target)
+    return read_report(results.sparkSession, path, "results")

@@ -1,0 +1,23 @@
+"""Studies of unlabelled series, made before choosing windows or trusting labels."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, LabelRule
+from earlywarn.operators.correlation import correlograms, telling_lags, with_partials
+from earlywarn.operators.incidents import around_first_incident
+from earlywarn.operators.labels import with_labels
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.versions import replace_table
+
+
+def study_lags(series: Timeline, correlograms_path: str) -> DataFrame:
+    """Store both correlograms of each series without missing values, and return the lags that they point to."""
+    return telling_lags(replace_table(with_partials(correlograms(series)), correlograms_path))
+
+
+def study_incidents(series: Timeline, context_path: str, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
+    """Store the readings around each series' first incident, and return all the readings that are incidents."""
+    labelled = with_labels(series, rule).select("ts", PRIMARY_METRIC, "z", "z_cut", "label").checkpoint()
+    replace_table(around_first_incident(labelled).drop("length"), context_path)
+    return labelled.rows.where(F.col("label") == 1).drop("length", "label")

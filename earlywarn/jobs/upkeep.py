@@ -1,0 +1,104 @@
+"""Upkeep of the tables that retraining and inference read: history, labels, samples and thresholds.
+
+Every update is one atomic step, and doing it twice changes nothing.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS, DEFAULTS, PRIMARY_METRIC, LabelRule, Settings
+from earlywarn.operators import roc
+from earlywarn.operators.cases import logged_cases
+from earlywarn.operators.labels import with_labels
+from earlywarn.operators.readings import blank_missing
+from earlywarn.operators.samples import is_sample, mark_samples, sample_vectors
+from earlywarn.operators.thresholds import latest_saves, merge_thresholds
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources import csv_folder, files, versions
+
+
+def validate_files(lines: DataFrame, quarantine_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check the numbered lines of metric files: store each rejected line with its reason, and return each file's status."""
+    checked = csv_folder.check_lines(lines)
+    rejected = checked.where(F.col("verdict").isin("bad header", "bad width", "bad time"))
+    versions.replace_table(rejected.select("file_name", "line_no", "line", F.col("verdict").alias("reason")), quarantine_path)
+    return csv_folder.summarise_checks(checked, settings)
+
+
+def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
+    """Merge readings into a history with one row per series and time, and return it.
+
+    Each date of arrival is one load, and loads are merged oldest first. The latest arrival wins, then the highest
+    ``reading_id``, even if its value is missing. A load rewrites only the days that it has readings for, and one that
+    was merged before is skipped, so a stopped run resumes where it was.
+    """
+    spark = deliveries.sparkSession
+    rows = blank_missing(deliveries).withColumn("day", F.col("ts").cast("date"))
+    history = versions.DailyTable(spark, history_path, rows.schema.toDDL())
+
+    # Sorting the deliveries into loads once lets each merge read its own load alone.
+    staging = files.scratch_path(spark, "loads")
+    loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
+    loads.write.partitionBy("load").parquet(staging)
+    loads = spark.read.schema(loads.schema).parquet(staging)
+
+    fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20,0)")))
+    plan = loads.groupBy("load").agg(F.collect_set("day"), fingerprint)
+    for load, days, content in sorted(plan.collect()):
+        if not history.has_applied(load.isoformat(), content):
+            arrivals = loads.where(F.col("load") == load).drop("load")
+            history.update(days, partial(_latest_per_time, arrivals), load.isoformat(), content)
+    return history.read().drop("day")
+
+
+def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
+    """Add readings to a stored label table and bring all its labels up to date. Returns the table.
+
+    Late readings shift the windows after them, and any reading can move its series' cut, so stored labels may change.
+    ``action`` says what this refresh did to each row: 'inserted', 'updated' or 'kept'.
+    """
+    spark, reading = new_readings.sparkSession, ["reading_id", "series_id", "ts", PRIMARY_METRIC]
+    rows = blank_missing(new_readings).select(*reading, F.lit(None).cast("int").alias("label"))
+    if versions.versions(spark, labels_path):
+        rows = rows.unionByName(versions.read_table(spark, labels_path).select(rows.columns))
+
+    distinct = Timeline.unordered(rows).transform(lambda rows: rows.groupBy(reading).agg(F.max("label").alias("stored")))
+    stored = F.col("stored")
+    action = F.when(stored.isNull(), "inserted").when(stored != F.col("label"), "updated").otherwise("kept")
+    relabelled = with_labels(distinct.reorder(["ts", "reading_id"]), rule)
+    return versions.replace_table(relabelled.rows.select(*reading, "label", action.alias("action")), labels_path)
+
+
+def store_training_samples(labelled: Timeline, samples_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store every sample with its ``features``, ``target`` and ``split``, for any trainer, and return the stored rows."""
+    metrics = [metric for metric in ALL_METRICS if metric in labelled.columns]
+    marked = mark_samples(labelled, settings).select("ts", *metrics, "target", "split")
+    samples = sample_vectors(marked, settings, is_sample())
+    return versions.replace_table(samples.select("series_id", "idx", "ts", "features", "target", "split"), samples_path)
+
+
+def upsert_threshold_table(updates: DataFrame, thresholds_path: str, start_from: DataFrame) -> DataFrame:
+    """Upsert into the table of current thresholds, which is first filled from ``start_from`` if it does not exist."""
+    spark = updates.sparkSession
+    if versions.versions(spark, thresholds_path):
+        stored = versions.read_table(spark, thresholds_path)
+    else:
+        stored = versions.replace_table(start_from.select("series_id", "threshold"), thresholds_path)
+    return versions.replace_table(merge_thresholds(stored, updates), thresholds_path)
+
+
+def recalibrate_thresholds(
+    readings: DataFrame, score_log: DataFrame, saves: DataFrame, thresholds_path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Upsert the Youden threshold of every series that has logged scores, and return the table of thresholds."""
+    updates = roc.calibrate(roc.sweep(logged_cases(readings, score_log, settings.horizon)))
+    return upsert_threshold_table(updates, thresholds_path, start_from=latest_saves(saves))
+
+
+def _latest_per_time(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm.
+    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"))
+    ranked = stored.unionByName(arrivals).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") == 1).drop("rank")

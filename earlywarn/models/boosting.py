@@ -1,0 +1,109 @@
+"""Gradient boosting for one small training set, inside a task.
+
+MLlib runs about five Spark jobs for every tree, which rules it out for a model per series across a fleet. This is the
+usual histogram method with Newton steps on the logistic loss (Friedman 2001; Chen and Guestrin 2016). It draws no
+random numbers. A sample's gradient and curvature travel as one complex number, so that one pass sums both.
+"""
+
+import numpy as np
+
+from earlywarn.config import TreeParams
+from earlywarn.models.forest import Node, Tree, leaf, logistic
+
+# Added to the curvature of every node, which keeps the steps of nearly pure nodes finite.
+RIDGE = 1.0
+
+# Samples per histogram update: the updated cells then stay in the processor's cache.
+CHUNK_SAMPLES = 96
+
+
+def constant_trees(positive_weight: float, negative_weight: float) -> list[Tree]:
+    """The model that gives every sample the smoothed share of positives as its score."""
+    return [{"nodes": [leaf(np.log((positive_weight + 0.5) / (negative_weight + 0.5)))]}]
+
+
+def boost(features: np.ndarray, targets: np.ndarray, params: TreeParams) -> list[Tree]:
+    """Fit trees to a matrix with one sample per row and targets of 0 or 1. One class gives a constant score."""
+    weights = np.where(targets == 1, params.positive_weight, 1.0)
+    positive, negative = weights[targets == 1].sum(), weights[targets == 0].sum()
+    if not (positive and negative):
+        return constant_trees(positive, negative)
+
+    prior = float(np.log(positive / negative))
+    binned, log_odds, trees = _BinnedSamples(features, params), np.full(len(targets), prior), []
+    for _ in range(params.trees):
+        risk = logistic(log_odds)
+        nodes, steps = binned.grow_tree(weights * ((risk - targets) + 1j * risk * (1 - risk)))
+        trees.append({"nodes": nodes})
+        log_odds += steps
+    for node in trees[0]["nodes"]:
+        node["weight"] += prior
+    return trees
+
+
+class _BinnedSamples:
+    """Samples whose features are replaced by their quantile bins, numbered across all features."""
+
+    def __init__(self, features: np.ndarray, params: TreeParams) -> None:
+        self.params = params
+        self.cuts = np.array([_quantile_cuts(column, params.bins) for column in features.T])
+        self.cells = np.empty(features.shape, np.int32)
+        for feature, cuts in enumerate(self.cuts):
+            self.cells[:, feature] = feature * params.bins + cuts.searchsorted(features[:, feature])
+
+    def grow_tree(self, loss: np.ndarray) -> tuple[list[Node], np.ndarray]:
+        """The nodes of the next tree, and the step that it takes for each sample."""
+        nodes, steps = [], np.zeros(len(loss))
+
+        def grow(samples: np.ndarray, histogram: np.ndarray | None, depth: int) -> int:
+            total, number = loss[samples].sum(), len(nodes)
+            nodes.append(leaf(-self.params.learning_rate * total.real / (total.imag + RIDGE)))
+            cell = None if histogram is None else self._best_cell(histogram, total, len(samples))
+            if cell is None:
+                steps[samples] = nodes[number]["weight"]
+                return number
+
+            feature, last_bin = divmod(cell, self.params.bins)
+            nodes[number].update(feature=feature, cut=float(self.cuts[feature, last_bin]))
+            goes_low = self.cells[samples, feature] <= cell
+            sides = {"low": samples[goes_low], "high": samples[~goes_low]}
+            histograms = {}
+            if depth + 1 < self.params.depth:
+                smaller, larger = sorted(sides, key=lambda side: len(sides[side]))
+                histograms[smaller] = self._histogram(sides[smaller], loss)
+                histograms[larger] = histogram - histograms[smaller]
+            for side, members in sides.items():
+                nodes[number][side] = grow(members, histograms.get(side), depth + 1)
+            return number
+
+        everyone = np.arange(len(loss))
+        grow(everyone, self._histogram(everyone, loss), 0)
+        return nodes, steps
+
+    def _histogram(self, samples: np.ndarray, loss: np.ndarray) -> np.ndarray:
+        """Per feature and bin, the loss terms of the samples in that bin or a lower one."""
+        sums = np.zeros(self.cuts.size, complex)
+        for start in range(0, len(samples), CHUNK_SAMPLES):
+            chunk = samples[start : start + CHUNK_SAMPLES]
+            np.add.at(sums, self.cells[chunk].ravel().astype(np.intp), loss[chunk].repeat(len(self.cuts)))
+        return sums.reshape(self.cuts.shape).cumsum(axis=1).ravel()
+
+    def _best_cell(self, low: np.ndarray, total: complex, samples: int) -> int | None:
+        """The cell after which a split gains the most, if any does.
+
+        Each side must hold as much curvature as ``min_leaf_samples`` average samples of the node.
+        """
+        if samples < 2 * self.params.min_leaf_samples:
+            return None
+        high = total - low
+        gain = low.real**2 / (low.imag + RIDGE) + high.real**2 / (high.imag + RIDGE)
+        gain *= np.minimum(low.imag, high.imag) >= total.imag * self.params.min_leaf_samples / samples
+        best = int(gain.argmax())
+        return best if gain[best] > total.real**2 / (total.imag + RIDGE) + 1e-9 else None
+
+
+def _quantile_cuts(values: np.ndarray, bins: int) -> np.ndarray:
+    """The upper borders of equally full bins, each halfway between two values; infinite for the last."""
+    ascending = np.append(np.sort(values), np.inf)
+    below = ascending[(np.arange(1, bins + 1) * len(values) - 1) // bins]
+    return below / 2 + ascending[ascending[:-1].searchsorted(below, "right")] / 2

@@ -1,0 +1,91 @@
+"""Boosted trees as flat arrays, for scoring inside a task.
+
+A stored tree is a list of nodes. From node 0, a sample goes to node ``low`` if its input number ``feature`` is at most
+``cut``, and else to node ``high``, until it reaches a leaf, whose ``feature`` is null. The leaves' ``weight``s add up
+to the log-odds of an incident.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Any
+
+import numpy as np
+
+Node = dict[str, Any]
+Tree = dict[str, list[Node]]
+
+
+def leaf(weight: float) -> Node:
+    return {"feature": None, "cut": None, "low": None, "high": None, "weight": float(weight)}
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of all trees in breadth-first order, so that a node's high child comes right after its ``low`` one.
+
+    A leaf is its own low child and has an infinite cut, which lets all trees take the same number of steps.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    low: np.ndarray
+    weight: np.ndarray
+    trees: int
+    depth: int
+
+    @classmethod
+    def of(cls, trees: list[Tree]) -> Forest:
+        waiting = deque((tree["nodes"], 0, 0) for tree in trees)
+        flat, depth = [], 0
+        while waiting:
+            nodes, number, depth = waiting.popleft()
+            node = nodes[number]
+            if node["feature"] is None:
+                flat.append((0, np.inf, len(flat), node["weight"]))
+            elif depth < len(nodes):
+                flat.append((node["feature"], node["cut"], len(flat) + len(waiting) + 1, node["weight"]))
+                waiting.extend((nodes, node[side], depth + 1) for side in ("low", "high"))
+            else:
+                raise ValueError("the nodes of a stored tree form a cycle")
+        feature, cut, low, weight = np.array(flat, dtype=float).reshape(-1, 4).T.copy()
+        return cls(feature.astype(np.intp), cut, low.astype(np.intp), weight, len(trees), depth)
+
+    @property
+    def inputs_needed(self) -> int:
+        return int(self.feature.max(initial=0)) + 1
+
+    def scores(self, inputs: np.ndarray) -> np.ndarray:
+        """The probability of an incident, for each row of ``inputs``."""
+        *_, leaves = self._walk(inputs)
+        return logistic(self.weight.take(leaves).sum(axis=1))
+
+    def contributions(self, inputs: np.ndarray) -> np.ndarray:
+        """A matrix like ``inputs``: the change in node weight over all the steps that tested each input."""
+        credit = np.zeros(inputs.size)
+        for nodes, children in pairwise(self._walk(inputs)):
+            change = self.weight.take(children) - self.weight.take(nodes)
+            credit += np.bincount(self._tested(inputs, nodes).ravel(), change.ravel(), inputs.size)
+        return credit.reshape(inputs.shape)
+
+    def _walk(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """Level by level, the node that each sample (a row) has reached in each tree (a column)."""
+        if inputs.shape[1] < self.inputs_needed:
+            raise ValueError(f"the model needs {self.inputs_needed} inputs, but the features are {inputs.shape[1]}")
+        nodes = np.tile(np.arange(self.trees), (len(inputs), 1))
+        yield nodes
+        for _ in range(self.depth):
+            nodes = self.low.take(nodes) + (inputs.take(self._tested(inputs, nodes)) > self.cut.take(nodes))
+            yield nodes
+
+    def _tested(self, inputs: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where in the flattened ``inputs`` the numbers lie that ``nodes`` test."""
+        return self.feature.take(nodes) + np.arange(0, inputs.size, inputs.shape[1])[:, None]

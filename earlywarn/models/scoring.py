@@ -1,0 +1,93 @@
+"""Scoring series with models. Features and scores are made in one step, so no feature vector is ever shuffled."""
+
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS, PRIMARY_METRIC, FeatureSpec
+from earlywarn.functions.numbers import is_finite
+from earlywarn.models.bundles import Bundle, Model
+from earlywarn.models.forest import Forest
+from earlywarn.operators import features
+from earlywarn.operators.lookback import Anchors, Compute, with_lookback_per_series
+from earlywarn.operators.lookups import join_lookup, salt_of
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.tables import require_columns
+
+
+def with_usable(readings: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add ``usable``: whether a reading has a finite value for every metric of the model that will score it.
+
+    It is an error if the readings lack the column of such a metric altogether.
+    """
+    metrics = bundle.metrics
+    require_columns(readings.columns, metrics, "the model")
+    if isinstance(bundle.models, Model):
+        return readings.withColumn("usable", is_finite(*metrics))
+
+    needs = bundle.models.select(F.col("model_name").alias("series_id"), F.col("metrics").alias("_needs"))
+    usable = is_finite(PRIMARY_METRIC)
+    for metric in metrics[1:]:
+        usable &= is_finite(metric) | F.isnull("_needs") | ~F.array_contains("_needs", metric)
+    return join_lookup(readings, needs, "series_id", salt_of("ts")).withColumn("usable", usable).drop("_needs")
+
+
+def with_scores(timeline: Timeline, models: Model | DataFrame, spec: FeatureSpec, where: Column | None = None) -> Timeline:
+    """Add ``score``, the probability of an incident within the horizon, to series of usable readings.
+
+    ``models`` is one model for all series, or a table of models named after their series. The score is null until the
+    lookback is full, on rows that do not meet ``where``, and for a series that has no model.
+    """
+    if isinstance(models, Model):
+        require_columns(timeline.columns, models.metrics, f"model {models.name!r}")
+        score = _scorer(Forest.of(models.trees), models.metrics, spec)
+        return features.with_derived(timeline, score, "score double", models.metrics, spec, where)
+
+    def own_scorer(own: pa.Table) -> Compute:
+        return _scorer(Forest.of(own["trees"][0].as_py()), own["metrics"][0].as_py(), spec)
+
+    return with_lookback_per_series(
+        timeline,
+        models.withColumnRenamed("model_name", "series_id"),
+        own_scorer,
+        "score double",
+        before=features.reach(spec),
+        where=features.is_anchor(spec, where),
+        sums=features.history_sums([metric for metric in ALL_METRICS if metric in timeline.columns], spec),
+    )
+
+
+def with_contributions(timeline: Timeline, model: Model, spec: FeatureSpec, where: Column) -> Timeline:
+    """Add ``parts``: for each of the model's metrics, how far its features moved the log-odds of the score."""
+    forest, metrics = Forest.of(model.trees), model.metrics
+    owners = np.array([metric for metric, _ in features.feature_catalog(metrics, spec.lookback)])
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        credit = forest.contributions(features.feature_matrix(anchors, metrics, spec))
+        return {"parts": np.column_stack([credit[:, owners == metric].sum(axis=1) for metric in metrics])}
+
+    return features.with_derived(timeline, compute, "parts array<double>", metrics, spec, where)
+
+
+def with_both_scopes(timeline: Timeline, model: Model, spec: FeatureSpec) -> Timeline:
+    """Add the primary EMA divergence and the score under both EMA scopes, as in ``history_score``, ``window_feature``."""
+    forest, metrics = Forest.of(model.trees), model.metrics
+    specs = {scope: replace(spec, ema_scope=scope) for scope in ("history", "window")}
+    place = features.feature_catalog(metrics, spec.lookback).index((PRIMARY_METRIC, f"{PRIMARY_METRIC}_ema_divergence"))
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        found = {}
+        for scope, scoped in specs.items():
+            inputs = features.feature_matrix(anchors, metrics, scoped)
+            found |= {f"{scope}_feature": inputs[:, place], f"{scope}_score": forest.scores(inputs)}
+        return found
+
+    schema = ", ".join(f"{scope}_feature double, {scope}_score double" for scope in specs)
+    return features.with_derived(timeline, compute, schema, metrics, specs["history"], None)
+
+
+def _scorer(forest: Forest, metrics: tuple[str, ...], spec: FeatureSpec) -> Compute:
+    return lambda anchors: {"score": forest.scores(features.feature_matrix(anchors, metrics, spec))}

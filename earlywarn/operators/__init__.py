@@ -1,0 +1 @@
+"""Transformations of ordered series: labels, samples, features, evaluation, alerts and diagnostics."""

@@ -1,0 +1,80 @@
+"""From scores to alerts. A score at or above the threshold is a *warning*; enough warnings in a row are an *alert*."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS
+from earlywarn.operators.classification import confusion_cells, with_rates
+from earlywarn.operators.thresholds import with_thresholds
+from earlywarn.operators.timeline import Timeline
+
+
+def is_warning() -> Column:
+    return F.col("score") >= F.col("threshold")
+
+
+def is_above() -> Column:
+    """Strictly above the threshold: the stretch that charts shade."""
+    return F.col("score") > F.col("threshold")
+
+
+def with_warnings(scored: Timeline, thresholds: DataFrame) -> Timeline:
+    """Add the series' ``threshold`` and ``warning``, which is null on rows without a score."""
+    return with_thresholds(scored, thresholds).with_columns(warning=is_warning())
+
+
+def with_alerts(warned: Timeline, in_a_row: int = DEFAULTS.warnings_in_a_row, place: str = "idx") -> Timeline:
+    """Add ``streak``, the number of consecutive warnings that end at the row, and ``alert``. There is no cooldown.
+
+    The column ``place`` must number the scored rows without gaps. A streak is then the distance to the last calm row,
+    which is a running maximum. Rows that come with a ``streak`` keep it, and later rows continue from it.
+    """
+    here = F.col(place)
+    calm = F.when(~F.col("warning"), here)
+    if "streak" in warned.columns:
+        calm = F.coalesce(here - F.col("streak"), calm)
+    return (
+        warned.with_running(_calm=(F.max, calm), _first=(F.min, F.when(F.isnotnull("warning"), here)))
+        .with_columns(streak=here - F.coalesce("_calm", F.col("_first") - 1, here))
+        .with_columns(alert=F.isnotnull("warning") & (F.col("streak") >= in_a_row))
+        .drop("_calm", "_first")
+    )
+
+
+def with_alerts_across_gaps(warned: Timeline, in_a_row: int = DEFAULTS.warnings_in_a_row) -> Timeline:
+    """As ``with_alerts``, where unscored rows lie between the scored ones. They neither alert nor end a streak."""
+    counted = warned.with_running(_scored=(F.sum, F.isnotnull("warning").cast("long")))
+    return with_alerts(counted, in_a_row, place="_scored").drop("_scored")
+
+
+def alert_message(horizon: int | None = None) -> Column:
+    """One line for the person on call. With a ``horizon``, it also tells the ``actual`` outcome within it."""
+    template = "%s at %s: risk %.3f against threshold %.3f, %d warnings in a row"
+    fields = ["series_id", F.col("ts").cast("string"), "score", "threshold", "streak"]
+    if horizon is None:
+        return F.format_string(template, *fields)
+    return F.format_string(f"{template}; incident within {horizon} readings: %d", *fields, "actual")
+
+
+def daily_fatigue(alerted: Timeline, in_a_row: int = DEFAULTS.warnings_in_a_row) -> DataFrame:
+    """Per series and ``day``: its ``ticks``, raw ``warnings``, ``alerts``, and the alert ``episodes`` that began."""
+    return alerted.aggregate(
+        F.col("ts").cast("date").alias("day"),
+        ticks=F.count("*"),
+        warnings=F.count_if("warning"),
+        alerts=F.count_if(F.col("streak") >= in_a_row),
+        episodes=F.count_if(F.col("streak") == in_a_row),
+    )
+
+
+def compare_debouncing(alerted: Timeline, choices: Sequence[int]) -> DataFrame:
+    """One row per choice of ``in_a_row``, with the fleet's confusion cells and rates. One pass for all choices."""
+
+    def outcome(in_a_row: int) -> Column:
+        cells = confusion_cells(F.col("streak") >= in_a_row)
+        return F.struct(F.lit(in_a_row).alias("in_a_row"), *(count.alias(name) for name, count in cells.items()))
+
+    outcomes = alerted.rows.agg(F.array(*map(outcome, choices)).alias("outcomes"))
+    return with_rates(outcomes.select(F.inline("outcomes")))

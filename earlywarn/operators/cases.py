@@ -1,0 +1,40 @@
+"""Logged scores beside the readings that they were given for, and what happened next."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS
+from earlywarn.functions.numbers import is_finite
+from earlywarn.operators.samples import with_target
+from earlywarn.operators.timeline import TIME_ORDER, Timeline
+
+
+def distinct_scores(score_log: DataFrame) -> DataFrame:
+    """Each finite logged score once, with its reading's id, series and time."""
+    return score_log.where(is_finite("score")).select("reading_id", "series_id", "ts", "score").distinct()
+
+
+def order_scores(score_log: DataFrame) -> Timeline:
+    """The ``distinct_scores`` of each series, in order."""
+    return Timeline.unordered(score_log).transform(distinct_scores).reorder(TIME_ORDER)
+
+
+def with_logged_scores(readings: DataFrame, score_log: DataFrame, how: str = "left") -> DataFrame:
+    """Give each reading its finite logged ``score``. Repeats are merged first, so that no id is hot in the join."""
+    scores = score_log.where(is_finite("score")).groupBy("reading_id").agg(F.max("score").alias("score"))
+    return readings.join(scores, "reading_id", how)
+
+
+def scored_history(readings: DataFrame, score_log: DataFrame) -> Timeline:
+    """All marked readings in order, with ``ts``, ``label`` and ``score``, which is null where none was logged."""
+    marked = readings.select("series_id", "ts", "reading_id", "label")
+    return Timeline.of(with_logged_scores(marked, score_log), sizes=marked.groupBy("series_id").count())
+
+
+def logged_cases(readings: DataFrame, score_log: DataFrame, horizon: int = DEFAULTS.horizon) -> Timeline:
+    """The scored readings that a full horizon follows, with ``score`` and ``target``. ``idx`` counts all readings."""
+    return (
+        with_target(scored_history(readings, score_log), horizon)
+        .where(F.isnotnull("score") & F.isnotnull("target"))
+        .select("score", "target")
+    )

@@ -1,0 +1,69 @@
+"""How well yes-or-no predictions match their targets."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS
+from earlywarn.functions.numbers import exact_share, share
+
+CELLS = ("tp", "fp", "fn", "tn")
+
+
+def confusion_cells(predicted: Column) -> dict[str, Column]:
+    """Aggregates for the four ``CELLS`` of the confusion matrix of a boolean prediction against ``target``."""
+    positive = F.col("target") == 1
+    return {
+        "tp": F.count_if(predicted & positive),
+        "fp": F.count_if(predicted & ~positive),
+        "fn": F.count_if(~predicted & positive),
+        "tn": F.count_if(~predicted & ~positive),
+    }
+
+
+def with_rates(confusion: DataFrame, recall_target: float = DEFAULTS.recall_target) -> DataFrame:
+    """From the ``CELLS``, add ``precision``, ``recall``, ``f1``, ``fpr``, ``alerts_fired`` and ``recall_met``.
+
+    A rate is 0 where its denominator is, so the recall target is not met without positives.
+    """
+    tp, fp, fn, tn = map(F.col, CELLS)
+    return confusion.withColumns(
+        {
+            **_class_rates(tp, fp, fn),
+            "fpr": share(fp, fp + tn),
+            "alerts_fired": tp + fp,
+            "recall_met": (tp + fn > 0) & (tp >= exact_share(tp + fn, recall_target)),
+        }
+    )
+
+
+def class_report(confusion: DataFrame) -> DataFrame:
+    """Per series, one ``entry`` for each class that occurs or is predicted, for two averages, and for the accuracy."""
+    tp, fp, fn, tn = map(F.col, CELLS)
+    total = tp + fp + fn + tn
+    calm, incident = _class_rates(tn, fn, fp), _class_rates(tp, fp, fn)
+    calm_shows, incident_shows = total > tp, total > tn
+    classes = calm_shows.cast("int") + incident_shows.cast("int")
+
+    def entry(name: str, rates: dict[str, Column], support: Column, shows: Column | bool = True) -> Column:
+        numbers = [rates.get(rate, F.lit(None)).cast("double").alias(rate) for rate in calm]
+        return F.struct(F.lit(name).alias("entry"), *numbers, support.alias("support"), F.lit(shows).alias("shows"))
+
+    # A class that does not show has rates of 0, and so adds nothing to either average.
+    macro = {rate: share(calm[rate] + incident[rate], classes) for rate in calm}
+    weighted = {rate: share(calm[rate] * (tn + fp) + incident[rate] * (tp + fn), total) for rate in calm}
+    entries = F.array(
+        entry("0", calm, tn + fp, calm_shows),
+        entry("1", incident, tp + fn, incident_shows),
+        entry("accuracy", {"f1": share(tp + tn, total)}, total),
+        entry("macro avg", macro, total),
+        entry("weighted avg", weighted, total),
+    )
+    return confusion.select("series_id", F.inline(entries)).where("shows").drop("shows")
+
+
+def _class_rates(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+    return {
+        "precision": share(hits, hits + false_alarms),
+        "recall": share(hits, hits + misses),
+        "f1": share(2 * hits, 2 * hits + false_alarms + misses),
+    }

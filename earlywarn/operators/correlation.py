@@ -1,0 +1,175 @@
+"""Correlations across lags, for choosing the lookback and the horizon. Lags count rows, not time.
+
+Each stretch of a series is reduced to one row per lag inside its task, so no pair of readings is ever shuffled.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from earlywarn.config import EXTRA_METRICS, PRIMARY_METRIC
+from earlywarn.functions.yule_walker import partial_autocorrelations
+from earlywarn.operators.timeline import Timeline
+
+# How far the correlograms go, and the 97.5th percentile of the normal distribution for their 95% bands.
+ACF_LAGS = 400
+PACF_LAGS = 50
+BAND_WIDTH = 1.96
+
+
+def correlograms(timeline: Timeline, max_lag: int = ACF_LAGS) -> DataFrame:
+    """Per series without missing values: ``n_rows`` and the array ``acf`` from lag 0 to ``max_lag`` or ``n_rows - 1``.
+
+    All lags share one mean and one denominator. The entries are null for a series whose values are all equal.
+    """
+
+    def lagged_products(key: tuple[pa.Scalar, ...], stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("idx")
+        deviations, own = stretch["deviation"].to_numpy(), stretch["own"].to_numpy()
+        products = np.correlate(np.concatenate([np.zeros(max_lag), deviations]), deviations * own, "valid")[::-1]
+        lags = np.arange(max_lag + 1, dtype=np.int32)
+        return pa.table(
+            {
+                "series_id": pa.repeat(key[0], len(lags)),
+                "lag": lags,
+                "rows": np.full(len(lags), own.sum()),
+                "product": products,
+            }
+        )
+
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        schema = "series_id string, lag int, rows bigint, product double"
+        return rows.select(*keys, "idx", "own", "deviation").groupBy(*keys).applyInArrow(lagged_products, schema)
+
+    value = F.col(PRIMARY_METRIC)
+    sums = (
+        timeline.select(value)
+        .with_totals(mean=F.avg(value), low=F.min(value), high=F.max(value))
+        .select(F.when(F.col("low") < F.col("high"), value - F.col("mean")).otherwise(0.0).alias("deviation"))
+        .reduce_stretches(step, before=max_lag)
+        .groupBy("series_id", "lag")
+        .agg(F.sum("rows").alias("n_rows"), F.sum("product").alias("product"))
+        .where(F.col("lag") < F.col("n_rows"))
+        .groupBy("series_id", "n_rows")
+        .agg(F.sort_array(F.collect_list(F.struct("lag", "product")))["product"].alias("sums"))
+    )
+    return sums.select("series_id", "n_rows", F.transform("sums", lambda s: F.try_divide(s, sums.sums[0])).alias("acf"))
+
+
+def with_partials(correlogram: DataFrame, lags: int = PACF_LAGS, adjusted: bool = True) -> DataFrame:
+    """Add the array ``pacf`` from lag 0 to ``lags``, keeping the series that vary and have twice that many rows.
+
+    ``adjusted`` divides each lag's sum by its own number of pairs. Otherwise all are divided by the series' length,
+    which keeps the result within [-1, 1] and is the form that charts show.
+    """
+    n = F.col("n_rows")
+    correlations = F.slice("acf", 2, lags)
+    if adjusted:
+        correlations = F.transform(correlations, lambda acf, place: acf * n / (n - place - 1))
+    return (
+        correlogram.where((n >= 2 * lags) & F.col("acf")[0].isNotNull())
+        .withColumn("pacf", correlations)
+        .withColumn("pacf", F.array_prepend(partial_autocorrelations(F.col("pacf")), 1.0))
+    )
+
+
+def confidence_bands(correlogram: DataFrame) -> DataFrame:
+    """One row per series of ``with_partials`` and ``lag`` from 1: both correlations and their 95% bands.
+
+    The band of the autocorrelation widens with the correlation at all shorter lags, by Bartlett's formula.
+    """
+    lagged = correlogram.select("series_id", "n_rows", F.posexplode(F.arrays_zip("acf", "pacf")).alias("lag", "at"))
+    shorter_lags = Window.partitionBy("series_id").orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum(F.col("at.acf") ** 2).over(shorter_lags), F.lit(0.0))
+    return lagged.where(F.col("lag") > 0).select(
+        "series_id",
+        "lag",
+        "at.acf",
+        (BAND_WIDTH * F.sqrt((1 + 2 * earlier) / F.col("n_rows"))).alias("acf_band"),
+        "at.pacf",
+        F.when(F.isnotnull("at.pacf"), BAND_WIDTH / F.sqrt("n_rows")).alias("pacf_band"),
+    )
+
+
+def telling_lags(
+    correlogram: DataFrame, short_lags: int = 100, day: int = 288, significant: float = 0.1, minutes_per_row: int = 5
+) -> DataFrame:
+    """Per series of ``with_partials``, the lags that speak for a lookback and a horizon.
+
+    ``acf_min_lag`` has the lowest autocorrelation among the ``short_lags``; ``acf_day`` shows daily seasonality; and
+    ``pacf_last_lag`` is the furthest that a value carries directly. Both lags are also given in nominal minutes.
+    """
+    short = F.slice("acf", 1, short_lags)
+    lowest = (F.array_position(short, F.array_min(short)) - 1).cast("int")
+    furthest = F.array_max(F.transform("pacf", lambda pacf, lag: F.when((lag > 0) & (F.abs(pacf) > significant), lag)))
+    return correlogram.select(
+        "series_id",
+        "n_rows",
+        lowest.alias("acf_min_lag"),
+        (lowest * minutes_per_row).alias("acf_min_minutes"),
+        F.get("acf", day).alias("acf_day"),
+        furthest.alias("pacf_last_lag"),
+        (furthest * minutes_per_row).alias("pacf_last_minutes"),
+    )
+
+
+def lead_correlations(timeline: Timeline, metrics: Sequence[str] = EXTRA_METRICS, max_lag: int = 50) -> DataFrame:
+    """Per series, ``metric`` and ``lag``: the Pearson ``correlation`` of the primary metric with that one, earlier.
+
+    Rows with missing values keep their place. ``pairs`` counts the pairs in which both numbers exist, and the
+    correlation is null if either side of them is constant.
+    """
+
+    def lagged_moments(key: tuple[pa.Scalar, ...], stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("idx")
+        later = np.where(stretch["own"].to_numpy(), stretch[PRIMARY_METRIC].to_numpy(), np.nan)
+        found = []
+        for metric in metrics:
+            padded = np.concatenate([np.full(max_lag, np.nan), stretch[metric].to_numpy()])
+            for lag in range(max_lag + 1):
+                moments = _pair_moments(later, padded[max_lag - lag :][: len(later)])
+                found.append({"series_id": key[0].as_py(), "metric": metric, "lag": lag, **moments})
+        return pa.Table.from_pylist(found)
+
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        schema = "series_id string, metric string, lag bigint, n bigint, x double, y double, xx double, yy double, xy double"
+        return rows.groupBy(*keys).applyInArrow(lagged_moments, schema)
+
+    keys = ["series_id", "metric", "lag"]
+    stretches = timeline.select(PRIMARY_METRIC, *metrics).reduce_stretches(step, before=max_lag)
+    n, group = F.col("n"), Window.partitionBy(*keys)
+    overall = {side: F.try_divide(F.sum(n * F.col(side)).over(group), F.sum(n).over(group)) for side in "xy"}
+
+    def pooled(a: str, b: str) -> Column:
+        return F.sum(F.col(a + b) + n * F.col(f"{a}_gap") * F.col(f"{b}_gap"))
+
+    def varies(side: str) -> Column:
+        means = F.when(n > 0, F.col(side))
+        return (F.max(side * 2) > 0) | (F.min(means) < F.max(means))
+
+    correlation = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
+    return (
+        stretches.withColumns({f"{side}_gap": F.col(side) - mean for side, mean in overall.items()})
+        .groupBy(*keys)
+        .agg(F.sum(n).alias("pairs"), F.when(varies("x") & varies("y"), correlation).alias("correlation"))
+        .withColumn("lag", F.col("lag").cast("int"))
+    )
+
+
+def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
+    """Count, means and sums of products of deviations, over the places where both arrays have a number."""
+    both = ~np.isnan(x + y)
+    if not both.any():
+        return {"n": 0} | dict.fromkeys(("x", "y", "xx", "yy", "xy"), 0.0)
+    (x_mean, x), (y_mean, y) = _centre(x[both]), _centre(y[both])
+    return {"n": len(x), "x": x_mean, "y": y_mean, "xx": x @ x, "yy": y @ y, "xy": x @ y}
+
+
+def _centre(values: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean and the deviations from it. Measuring from the first value makes both exact for equal values."""
+    offsets = values - values[0]
+    shift = offsets.mean()
+    return values[0] + shift, offsets - shift

@@ -1,0 +1,170 @@
+"""The model's inputs. Training, batch scoring and streams all build them here, so they cannot drift apart.
+
+A feature vector holds the primary metric's raw lookback, oldest first; then its ten ``PRIMARY_FEATURES``; then the six
+``EXTRA_FEATURES`` of each further metric. All operators expect series without missing values in the metrics they use.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS, DEFAULTS, EPSILON, EXTRA_METRICS, PRIMARY_METRIC, FeatureSpec
+from earlywarn.functions import window_stats
+from earlywarn.operators.layouts import FadingSum
+from earlywarn.operators.lookback import Anchors, Compute, has_lookback, with_lookback
+from earlywarn.operators.timeline import Timeline
+from earlywarn.operators.trends import fading_sums, moving_average
+
+# The engineered features, in the order that stored models number them.
+PRIMARY_FEATURES = (
+    "w_mean",
+    "w_std",
+    "w_min",
+    "w_max",
+    "w_p95",
+    "velocity",
+    "ratio",
+    "hour_of_day",
+    "ema_divergence",
+    "rolling_var",
+)
+EXTRA_FEATURES = ("w_mean", "w_std", "velocity", "ratio", "ema_divergence", "rolling_var")
+
+
+def with_primary_features(
+    timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, where: Column | None = None
+) -> Timeline:
+    """Add the ``PRIMARY_FEATURES`` as columns; null until the lookback is full."""
+    schema = ", ".join(f"{name} {'int' if name == 'hour_of_day' else 'double'}" for name in PRIMARY_FEATURES)
+    return with_derived(timeline, lambda at: describe(at, PRIMARY_METRIC, spec), schema, [PRIMARY_METRIC], spec, where)
+
+
+def with_extra_features(
+    timeline: Timeline,
+    metrics: Sequence[str] = EXTRA_METRICS,
+    spec: FeatureSpec = DEFAULTS.features,
+    where: Column | None = None,
+) -> Timeline:
+    """Add the ``EXTRA_FEATURES`` of each metric, as columns like ``ram_pct_velocity``."""
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        described = {metric: describe(anchors, metric, spec) for metric in metrics}
+        return {f"{metric}_{name}": described[metric][name] for metric in metrics for name in EXTRA_FEATURES}
+
+    schema = ", ".join(f"{metric}_{name} double" for metric in metrics for name in EXTRA_FEATURES)
+    return with_derived(timeline, compute, schema, metrics, spec, where)
+
+
+def one_row_per_metric(rows: DataFrame, metrics: Sequence[str] = EXTRA_METRICS) -> DataFrame:
+    """Turn the columns of ``with_extra_features`` into one row per ``series_id``, ``idx`` and ``metric``."""
+    per_metric = [
+        F.struct(F.lit(metric).alias("metric"), *(F.col(f"{metric}_{name}").alias(name) for name in EXTRA_FEATURES))
+        for metric in metrics
+    ]
+    return rows.select("series_id", "idx", F.inline(F.array(*per_metric)))
+
+
+def with_feature_vectors(
+    timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, where: Column | None = None
+) -> Timeline:
+    """Add the whole vector as ``features``. A metric that is null throughout a series is left out of its vectors."""
+    metrics = [metric for metric in ALL_METRICS if metric in timeline.columns]
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        reported = [metric for metric in metrics if not np.isnan(anchors.at(metric)[0])]
+        return {"features": feature_matrix(anchors, reported, spec)}
+
+    return with_derived(timeline, compute, "features array<double>", metrics, spec, where)
+
+
+def with_raw_lookback(timeline: Timeline, width: int = DEFAULTS.features.lookback) -> Timeline:
+    """Add ``lookback``: the last ``width`` values, oldest first; null until there are that many."""
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        return {"lookback": anchors.windows(PRIMARY_METRIC, width)}
+
+    return with_lookback(timeline, compute, "lookback array<double>", before=width - 1, where=has_lookback(width))
+
+
+def with_derived(
+    timeline: Timeline, compute: Compute, schema: str, metrics: Sequence[str], spec: FeatureSpec, where: Column | None
+) -> Timeline:
+    """Add columns that ``compute`` derives from the features of ``metrics``, on rows with a full lookback."""
+    return with_lookback(
+        timeline, compute, schema, before=reach(spec), where=is_anchor(spec, where), sums=history_sums(metrics, spec)
+    )
+
+
+def reach(spec: FeatureSpec) -> int:
+    """How many earlier rows the features of a row need, beside the ``history_sums``."""
+    return max(spec.lookback, spec.variance_window) - 1
+
+
+def is_anchor(spec: FeatureSpec, where: Column | None = None) -> Column:
+    return has_lookback(spec.lookback) if where is None else has_lookback(spec.lookback) & where
+
+
+def history_sums(metrics: Sequence[str], spec: FeatureSpec) -> dict[str, FadingSum]:
+    """What the features need to know of the rows beyond their reach."""
+    return fading_sums(metrics, spec) if spec.ema_scope == "history" else {}
+
+
+def feature_catalog(metrics: Sequence[str], lookback: int) -> list[tuple[str, str]]:
+    """The metric and a readable name for each place in a feature vector."""
+    raw = [(PRIMARY_METRIC, f"{PRIMARY_METRIC}_lag_{lag}") for lag in reversed(range(lookback))]
+    return raw + [(metric, f"{metric}_{name}") for metric in metrics for name in _features_of(metric)]
+
+
+def vector_width(timeline: Timeline, spec: FeatureSpec) -> Column:
+    """The length of the vector that ``with_feature_vectors`` gives a row."""
+    extras = [F.isnotnull(metric).cast("int") for metric in EXTRA_METRICS if metric in timeline.columns]
+    return F.lit(spec.lookback + len(PRIMARY_FEATURES)) + len(EXTRA_FEATURES) * sum(extras)
+
+
+def feature_matrix(anchors: Anchors, metrics: Sequence[str], spec: FeatureSpec) -> np.ndarray:
+    """One feature vector per anchor, laid out as ``feature_catalog`` says."""
+    described = {metric: describe(anchors, metric, spec) for metric in metrics}
+    engineered = np.array([described[metric][name] for metric in metrics for name in _features_of(metric)])
+    return np.hstack([anchors.windows(PRIMARY_METRIC, spec.lookback), engineered.T])
+
+
+def describe(anchors: Anchors, metric: str, spec: FeatureSpec) -> dict[str, np.ndarray]:
+    """The engineered features of one metric, by name."""
+    windows = anchors.windows(metric, spec.lookback)
+    means = windows.mean(axis=1)
+    features = {
+        "w_mean": means,
+        "w_std": np.sqrt(window_stats.variance(windows, means)),
+        "velocity": anchors.at(metric) - windows[:, -1 - spec.velocity_lag],
+        "ratio": windows[:, -spec.short_window :].mean(axis=1) / (means + EPSILON),
+        "ema_divergence": _divergence(anchors, metric, windows, spec),
+        "rolling_var": _recent_variance(anchors, metric, windows, spec),
+    }
+    if metric == PRIMARY_METRIC:
+        windows.sort(axis=1)
+        features |= {
+            "w_min": windows[:, 0],
+            "w_max": windows[:, -1],
+            "w_p95": window_stats.quantile(windows, 0.95),
+            "hour_of_day": anchors.at("ts").astype("datetime64[h]").astype(np.int64) % 24,
+        }
+    return features
+
+
+def _features_of(metric: str) -> tuple[str, ...]:
+    return PRIMARY_FEATURES if metric == PRIMARY_METRIC else EXTRA_FEATURES
+
+
+def _divergence(anchors: Anchors, metric: str, windows: np.ndarray, spec: FeatureSpec) -> np.ndarray:
+    if spec.ema_scope == "history":
+        return moving_average(anchors, metric, spec.fast_span) - moving_average(anchors, metric, spec.slow_span)
+    fast, slow = (window_stats.ema_weights(span, spec.lookback) for span in (spec.fast_span, spec.lookback))
+    return np.einsum("ij,j->i", windows, fast - slow)
+
+
+def _recent_variance(anchors: Anchors, metric: str, windows: np.ndarray, spec: FeatureSpec) -> np.ndarray:
+    if spec.ema_scope == "history" and spec.variance_window > spec.lookback:
+        return np.nanvar(anchors.windows(metric, spec.variance_window), axis=1, ddof=1)
+    return windows[:, -spec.variance_window :].var(axis=1, ddof=1)

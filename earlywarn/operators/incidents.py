@@ -1,0 +1,73 @@
+"""Incidents as intervals, and whether alerts came before them.
+
+An incident is a maximal run of neighbouring rows with ``label`` 1. Any other label ends it; a gap in time does not.
+"""
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, TOTAL
+from earlywarn.functions.numbers import seconds_between
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.files import checkpoint
+
+
+def intervals(labelled: Timeline) -> DataFrame:
+    """One row per incident, with ``start_idx``, ``start_ts``, ``end_ts``, its length in ``ticks`` and its ``peak``."""
+    # Within a run, idx grows in step with the number of incident rows so far, so their difference names the run.
+    return (
+        labelled.select("ts", PRIMARY_METRIC, "label", F.col("idx").alias("place"))
+        .keep(F.col("label") == 1)
+        .aggregate(
+            (F.col("place") - F.col("idx")).alias("run"),
+            start_idx=F.min("place"),
+            start_ts=F.min("ts"),
+            end_ts=F.max("ts"),
+            ticks=F.count("*"),
+            peak=F.max(PRIMARY_METRIC),
+        )
+        .drop("run")
+    )
+
+
+def around_first_incident(labelled: Timeline, before: int = 100, after: int = 99) -> DataFrame:
+    """The rows near each series' first incident row, with their distance ``rel_idx`` from it."""
+    distance = F.col("idx") - F.col("_first")
+    return (
+        labelled.with_totals(_first=F.min(F.when(F.col("label") == 1, F.col("idx"))))
+        .rows.where(distance.between(-before, after))
+        .withColumn("rel_idx", distance.cast("int"))
+        .drop("_first")
+    )
+
+
+def with_lead_times(alerted: Timeline, horizon: int = DEFAULTS.horizon) -> Timeline:
+    """Add ``is_onset``, true on an incident's first row, and how long before the row the earliest alert came.
+
+    Only alerts within ``horizon`` rows count. ``lead_ticks`` and ``lead_minutes`` are null without one.
+    """
+    is_incident = F.equal_null("label", F.lit(1))
+
+    def look_back(ordered: WindowSpec) -> dict[str, Column]:
+        def earliest(name: str) -> Column:
+            return F.min(F.when(F.col("alert"), F.col(name))).over(ordered.rowsBetween(-horizon, -1))
+
+        return {
+            "is_onset": is_incident & ~F.lag(is_incident, 1, False).over(ordered),
+            "lead_ticks": (F.col("idx") - earliest("idx")).cast("int"),
+            "lead_minutes": seconds_between(earliest("ts"), F.col("ts")) / 60,
+        }
+
+    return alerted.with_window(look_back, before=horizon)
+
+
+def interval_recall(led: Timeline) -> DataFrame:
+    """From ``with_lead_times``: the ``incidents``, those ``caught`` by an earlier alert, and their share as ``recall``.
+
+    There is one row per series, and one for all of them pooled (``is_total``).
+    """
+    is_caught = F.col("is_onset") & F.isnotnull("lead_ticks")
+    series = checkpoint(led.aggregate(incidents=F.count_if("is_onset"), caught=F.count_if(is_caught)))
+    fleet = series.agg(F.lit(True), F.lit(TOTAL), F.zeroifnull(F.sum("incidents")), F.zeroifnull(F.sum("caught")))
+    counts = series.select(F.lit(False).alias("is_total"), "*").union(fleet)
+    return counts.withColumn("recall", F.try_divide("caught", "incidents"))

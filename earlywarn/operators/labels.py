@@ -1,0 +1,127 @@
+"""Incident labels from a rolling z-score."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, EPSILON, PRIMARY_METRIC, LabelRule
+from earlywarn.functions.numbers import finite_or_null, floor_div
+from earlywarn.operators.timeline import Timeline
+
+
+def with_zscores(timeline: Timeline, window: int = DEFAULTS.labels.window, metric: str = PRIMARY_METRIC) -> Timeline:
+    """Add ``baseline_mean``, ``baseline_std`` and ``z`` over the last ``window`` rows, the current one included.
+
+    A missing value takes a place in the window but adds nothing. All three are null until half the window has values.
+
+    Spark evaluates a sliding frame from scratch for every row. Here the series is cut into tiles of ``window`` rows
+    instead: any window is the tail of one tile and the head of the next, and both are running aggregates. The cost
+    does not depend on the window, and no digits are lost to subtracting running sums.
+    """
+
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        tile = Window.partitionBy(*keys, "_tile")
+        rest_of_tile = tile.orderBy(F.desc("idx")).rowsBetween(Window.unboundedPreceding, -1)
+        tile_so_far = tile.orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            rows.withColumn("_tile", floor_div(F.col("idx"), window))
+            .withColumn("_rest", _moments(metric, rest_of_tile))
+            .withColumn("_head", _moments(metric, tile_so_far))
+            .withColumn("_tail", F.lag("_rest", window).over(Window.partitionBy(*keys).orderBy("_tile", "idx")))
+            .withColumns(_baseline(F.col("_tail"), F.col("_head"), fewest=max(window // 2, 2)))
+            .drop("_tile", "_rest", "_head", "_tail")
+        )
+
+    z = (F.col(metric) - F.col("baseline_mean")) / (F.col("baseline_std") + EPSILON)
+    return timeline.map_stretches(step, before=window).with_columns(z=finite_or_null(z))
+
+
+def with_labels(timeline: Timeline, rule: LabelRule = DEFAULTS.labels, metric: str = PRIMARY_METRIC) -> Timeline:
+    """Add ``z``, the series' ``z_cut`` and ``label``: 1 for a spike or dip strictly beyond the cut, else 0.
+
+    The cut depends on the whole series, later rows included, so labelling is a batch operation.
+    """
+    counts = {f"_beyond_{place}": F.count_if(_is_beyond(cut)) for place, cut in enumerate(rule.cuts[:-1])}
+    z_cut = _first_with_enough(rule, [F.col(name) for name in counts], [F.lit(cut) for cut in rule.cuts])
+    return (
+        with_zscores(timeline, rule.window, metric)
+        .drop("baseline_mean", "baseline_std")
+        .with_totals(**counts)
+        .with_columns(z_cut=z_cut)
+        .with_columns(label=F.when(_is_beyond(F.col("z_cut")), 1).otherwise(0))
+        .drop(*counts)
+    )
+
+
+def compare_cuts(zscores: Timeline, rules: Sequence[LabelRule]) -> DataFrame:
+    """Per series and rule: the ``z_cut`` it ends at, its ``lowerings`` and its ``incidents``. One pass for all rules."""
+    cuts = sorted({cut for rule in rules for cut in rule.cuts})
+    names = {cut: f"beyond_{place}" for place, cut in enumerate(cuts)}
+
+    def outcome(rule: LabelRule) -> Column:
+        endings = [
+            F.struct(
+                F.lit(float(rule.z_start)).alias("z_start"),
+                F.lit(float(rule.z_floor)).alias("z_floor"),
+                F.lit(cut).alias("z_cut"),
+                F.lit(lowerings).alias("lowerings"),
+                F.col(names[cut]).alias("incidents"),
+            )
+            for lowerings, cut in enumerate(rule.cuts)
+        ]
+        return _first_with_enough(rule, [F.col(names[cut]) for cut in rule.cuts[:-1]], endings)
+
+    counts = zscores.aggregate(**{name: F.count_if(_is_beyond(cut)) for cut, name in names.items()})
+    return counts.select("series_id", F.inline(F.array(*map(outcome, rules))))
+
+
+def incident_counts(labelled: Timeline) -> DataFrame:
+    """Per series of ``with_labels``: ``n_rows``, its ``z_cut`` and the number of ``incidents``."""
+    return labelled.aggregate(n_rows=F.count("*"), z_cut=F.max("z_cut"), incidents=F.sum("label"))
+
+
+def compare_with_supplied(marked: Timeline, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
+    """Per series, how the z-score labels overlap with the supplied ``label``. Labels not 0 or 1 are ``unreviewed``."""
+    supplied, derived = F.col("supplied"), F.col("label")
+    return with_labels(marked.select(PRIMARY_METRIC, F.col("label").alias("supplied")), rule).aggregate(
+        z_cut=F.max("z_cut"),
+        in_both=F.count_if((supplied == 1) & (derived == 1)),
+        derived_only=F.count_if((supplied == 0) & (derived == 1)),
+        supplied_only=F.count_if((supplied == 1) & (derived == 0)),
+        in_neither=F.count_if((supplied == 0) & (derived == 0)),
+        unreviewed=F.count("*") - F.count_if(supplied.isin(0, 1)),
+    )
+
+
+def _is_beyond(cut: Column | float) -> Column:
+    return F.abs("z") > cut
+
+
+def _first_with_enough(rule: LabelRule, counts: Sequence[Column], outcomes: Sequence[Column]) -> Column:
+    """The outcome of the highest cut that marks enough rows. The lowest cut needs no count: it is the last resort."""
+    enough = [F.when(count >= rule.incidents_wanted, outcome) for count, outcome in zip(counts, outcomes)]
+    return F.coalesce(*enough, outcomes[-1])
+
+
+def _moments(metric: str, frame: WindowSpec) -> Column:
+    aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return F.struct(*(aggregate(metric).over(frame).alias(name) for name, aggregate in aggregates.items()))
+
+
+def _baseline(tail: Column, head: Column, fewest: int) -> dict[str, Column]:
+    """Pool the moments of two runs of rows (Chan, Golub and LeVeque, 1979). Either run may be empty."""
+    zero = F.lit(0.0)
+    n_tail, mean_tail, variance_tail = (F.coalesce(tail[name], zero) for name in ("n", "mean", "variance"))
+    n_head, mean_head, variance_head = (F.coalesce(head[name], zero) for name in ("n", "mean", "variance"))
+    n, gap = n_tail + n_head, mean_head - mean_tail
+    mean = (n_tail * mean_tail + n_head * mean_head) / n
+    squares = n_tail * variance_tail + n_head * variance_head + (gap * n_tail) * (gap * n_head) / n
+
+    # Equal values must give z = 0 exactly: next to a zero spread, the last digit of the mean would look like a spike.
+    low = F.least(tail["low"], head["low"])
+    is_flat = low == F.greatest(tail["high"], head["high"])
+    return {
+        "baseline_mean": F.when(n < fewest, None).when(is_flat, low).otherwise(mean),
+        "baseline_std": F.when(n < fewest, None).when(is_flat, 0.0).otherwise(F.sqrt(squares / (n - 1))),
+    }

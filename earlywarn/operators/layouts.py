@@ -1,0 +1,184 @@
+"""The two ways to spread ordered series over tasks: each series whole, or cut into blocks of consecutive rows.
+
+Both offer the same operations with the same results. ``Timeline`` picks one for each series by its length.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.functions.numbers import floor_div
+from earlywarn.operators.lookups import join_salted
+from earlywarn.sources.files import checkpoint
+
+SERIES = "series_id"
+BLOCK = "_block"
+
+# Takes rows and the columns that group them into stretches, each of which fits one task.
+Step = Callable[[DataFrame, list[str]], DataFrame]
+
+# F.sum, F.min or F.max, and what it aggregates. These three can be applied again to their own partial results.
+Running = tuple[Callable[[Column], Column], Column]
+
+
+class FadingSum(NamedTuple):
+    """The sum of ``metric`` over a series so far, where the value k rows back weighs ``decay ** k``."""
+
+    metric: str
+    decay: float
+
+
+def _so_far(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy(SERIES).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class Whole:
+    """For series known to be short. Plain windows by series, which all share one shuffle."""
+
+    def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        in_order = Window.partitionBy(SERIES).orderBy(*order)
+        everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {"idx": F.row_number().over(in_order).cast("long") - 1, "length": F.count("*").over(everything)}
+        )
+
+    def renumber(self, rows: DataFrame) -> DataFrame:
+        return self.number(rows, ["idx"])
+
+    def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str], Column]:
+        return rows, [SERIES], F.lit(True)
+
+    def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
+        return rows.join(per_series, SERIES, "left")
+
+    def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        return rows.withColumns({name: total.over(Window.partitionBy(SERIES)) for name, total in aggregates.items()})
+
+    def running(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        so_far = _so_far(SERIES)
+        return rows.withColumns({name: fold(value).over(so_far) for name, (fold, value) in aggregates.items()})
+
+    def seed_fading_sums(self, rows: DataFrame, sums: Mapping[str, FadingSum]) -> DataFrame:
+        return rows
+
+
+@dataclass(frozen=True)
+class Blocked:
+    """For series of any length. No task sees more than a block of a series' rows, plus the overlap it asks for.
+
+    What must cross blocks is first aggregated to one row per block. ``series_ids`` names the series when they are
+    known to be few, which bounds the tables that are broadcast.
+    """
+
+    block_rows: int
+    series_ids: tuple[str, ...] | None
+
+    def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        # The input partition breaks ties, so that even a flood of identical rows spreads over several ranges. Range
+        # borders are sampled and differ between runs: the checkpoint fixes them before they are counted.
+        ranges = checkpoint(
+            rows.withColumn(BLOCK, F.spark_partition_id())
+            .repartitionByRange(SERIES, *order, BLOCK)
+            .sortWithinPartitions(SERIES, *order)
+            .withColumns({BLOCK: F.spark_partition_id(), "idx": F.monotonically_increasing_id()})
+        )
+        starts = self._block_starts(ranges)
+        if self.series_ids is not None:
+            starts = F.broadcast(starts)  # At most one row per named series, plus one per shuffle partition.
+        return self._count_on(ranges, starts, F.col("idx") - F.col("_lowest"))
+
+    def renumber(self, rows: DataFrame) -> DataFrame:
+        rows = checkpoint(rows).withColumn(BLOCK, self._block())
+        place = F.row_number().over(Window.partitionBy(SERIES, BLOCK).orderBy("idx")) - 1
+        return self._count_on(rows, self._block_starts(rows), place)
+
+    def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str], Column]:
+        blocks = F.sequence(self._block(-after), self._block(before))
+        return rows.withColumn(BLOCK, F.explode(blocks)), [SERIES, BLOCK], F.col(BLOCK) == self._block()
+
+    def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
+        if self.series_ids is None:
+            return join_salted(checkpoint(rows), per_series, SERIES, self._block())
+        return rows.join(F.broadcast(per_series.where(F.col(SERIES).isin(*self.series_ids))), SERIES, "left")
+
+    def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        rows = checkpoint(rows)
+        totals = rows.groupBy(SERIES).agg(*(total.alias(name) for name, total in aggregates.items()))
+        if self.series_ids is None:
+            return join_salted(rows, totals, SERIES, self._block())
+        return self.attach(rows, totals)
+
+    def running(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        def folded(frame: WindowSpec) -> dict[str, Column]:
+            return {name: fold(F.col(name)).over(frame) for name, (fold, _) in aggregates.items()}
+
+        values = {name: value for name, (_, value) in aggregates.items()}
+        rows = checkpoint(rows).withColumns({BLOCK: self._block(), **values})
+        per_block = rows.groupBy(SERIES, BLOCK).agg(
+            *(fold(F.col(name)).alias(name) for name, (fold, _) in aggregates.items())
+        )
+        # Each block opens with one extra row that stands for all earlier blocks. Its null idx sorts first.
+        openings = per_block.withColumns(folded(_earlier_blocks()))
+        return (
+            rows.unionByName(openings, allowMissingColumns=True)
+            .withColumns(folded(_so_far(SERIES, BLOCK)))
+            .where(F.col("idx").isNotNull())
+            .drop(BLOCK)
+        )
+
+    def seed_fading_sums(self, rows: DataFrame, sums: Mapping[str, FadingSum]) -> DataFrame:
+        def faded_to(parts: DataFrame, place: Column) -> DataFrame:
+            distance = F.col("_place") - F.col("idx")
+            faded = [F.sum(F.col(name) * F.pow(F.lit(decay), distance)).alias(name) for name, (_, decay) in sums.items()]
+            return parts.withColumn("_place", place).groupBy(SERIES, F.col("_place").alias("idx")).agg(*faded)
+
+        rows = checkpoint(rows)
+        terms = rows.withColumns({name: F.coalesce(name, metric) for name, (metric, _) in sums.items()})
+        per_block = faded_to(terms, self._block(self.block_rows - 1) * self.block_rows)
+        # A block counts towards later ones for as long as its weight is a positive double.
+        reach = math.ceil(math.log(math.ulp(0.0), max(decay for _, decay in sums.values())))
+        seeds = faded_to(per_block, F.explode(F.sequence("idx", F.col("idx") + reach, F.lit(self.block_rows))))
+        renamed = {name: f"_seed_{name}" for name in sums}
+        return (
+            rows.join(seeds.withColumnsRenamed(renamed), [SERIES, "idx"], "left")
+            .withColumns({name: F.coalesce(seed, name) for name, seed in renamed.items()})
+            .drop(*renamed.values())
+        )
+
+    def _block(self, shift: int = 0) -> Column:
+        """The block of the row ``shift`` places further on."""
+        return floor_div(F.greatest(F.col("idx") + shift, F.lit(0)), self.block_rows)
+
+    @staticmethod
+    def _block_starts(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(SERIES, BLOCK).agg(F.count("*").alias("size"), F.min("idx").alias("_lowest"))
+        return sizes.select(
+            SERIES,
+            BLOCK,
+            "_lowest",
+            F.coalesce(F.sum("size").over(_earlier_blocks()), F.lit(0)).alias("_start"),
+            F.sum("size").over(Window.partitionBy(SERIES)).alias("length"),
+        )
+
+    @staticmethod
+    def _count_on(rows: DataFrame, starts: DataFrame, place_in_block: Column) -> DataFrame:
+        return (
+            rows.drop("length")
+            .join(starts, [SERIES, BLOCK])
+            .withColumn("idx", F.col("_start") + place_in_block)
+            .drop(BLOCK, "_lowest", "_start")
+        )
+
+
+Layout = Whole | Blocked

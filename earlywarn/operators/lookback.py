@@ -1,0 +1,168 @@
+"""Columns computed from the rows that end at each reading, for what Spark's window functions cannot do well.
+
+Sliding percentiles and moving averages have no efficient built-in form. Spark orders the series, cuts them into
+bounded stretches and shuffles one narrow row per reading; the wide windows exist only inside the task, a few hundred
+at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from earlywarn.operators.layouts import SERIES, FadingSum
+from earlywarn.operators.timeline import Timeline
+
+# Windows per NumPy call: enough to hide the call's overhead, few enough to stay in the processor's cache.
+CHUNK_ROWS = 512
+
+
+class Stretch:
+    """Consecutive rows of one series, as NumPy columns."""
+
+    def __init__(self, rows: pa.Table, sums: Mapping[str, FadingSum]) -> None:
+        self.rows = rows.sort_by("idx")
+        self._columns: dict[str, np.ndarray] = {}
+        for name, (metric, decay) in sums.items():
+            filled = _continue_sum(self.rows[name].to_numpy(), self[metric], decay)
+            self.rows = self.rows.drop_columns(name).append_column(name, pa.array(filled))
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self._columns:
+            self._columns[name] = self.rows[name].to_numpy()
+        return self._columns[name]
+
+
+@dataclass(frozen=True)
+class Anchors:
+    """Some rows of a stretch, each with a view of the rows before it."""
+
+    stretch: Stretch
+    places: np.ndarray
+
+    def at(self, name: str) -> np.ndarray:
+        """A column's value on each anchor."""
+        return self.stretch[name][self.places]
+
+    def windows(self, name: str, width: int) -> np.ndarray:
+        """One matrix row per anchor: the ``width`` values that end at it, with NaN before the series' start."""
+        values, starts = self.stretch[name], self.places - (width - 1)
+        if starts[0] < 0:
+            values, starts = np.concatenate([np.full(-starts[0], np.nan), values]), starts - starts[0]
+        return sliding_window_view(values, width)[starts]
+
+
+Compute = Callable[[Anchors], Mapping[str, np.ndarray]]
+
+
+def with_lookback(
+    timeline: Timeline,
+    compute: Compute,
+    schema: str,
+    *,
+    before: int,
+    where: Column,
+    sums: Mapping[str, FadingSum] | None = None,
+) -> Timeline:
+    """Add the columns of ``schema``, computed for the rows that meet ``where`` and null on the others.
+
+    ``compute`` may look ``before`` rows back. It returns one vector per column, or a matrix for an array column.
+    ``sums`` become columns too, on every row, and ``compute`` can read them.
+    """
+    sums = sums or {}
+
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        result = _extended_schema(rows, schema)
+        arrow_schema = to_arrow_schema(result)
+
+        def per_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _extend(Stretch(pa.Table.from_batches(batches), sums), compute, arrow_schema)
+
+        return rows.groupBy(*keys).applyInArrow(per_stretch, result)
+
+    return timeline.seed_fading_sums(sums).with_columns(_wanted=_strict(where)).map_stretches(step, before)
+
+
+def with_lookback_per_series(
+    timeline: Timeline,
+    per_series: DataFrame,
+    compute_for: Callable[[pa.Table], Compute],
+    schema: str,
+    *,
+    before: int,
+    where: Column,
+    sums: Mapping[str, FadingSum],
+) -> Timeline:
+    """As ``with_lookback``, with a computation made from the series' own row in ``per_series``.
+
+    That row travels once per stretch, not once per reading, so it may be large. Series without one get nulls.
+    """
+
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        result = _extended_schema(rows, schema)
+        arrow_schema = to_arrow_schema(result)
+
+        def per_stretch(stretch: pa.Table, own: pa.Table) -> pa.Table:
+            if not stretch.num_rows:
+                return arrow_schema.empty_table()
+            compute = compute_for(own) if own.num_rows else None
+            return pa.Table.from_batches(_extend(Stretch(stretch, sums), compute, arrow_schema))
+
+        copies = per_series if keys == [SERIES] else rows.select(keys).distinct().join(per_series, SERIES)
+        own_keys = {key: f"_own{key}" for key in keys}
+        owners = copies.withColumnsRenamed(own_keys).groupBy(*own_keys.values())
+        return rows.groupBy(*keys).cogroup(owners).applyInArrow(per_stretch, result)
+
+    return timeline.seed_fading_sums(sums).with_columns(_wanted=_strict(where)).map_stretches(step, before)
+
+
+def has_lookback(width: int) -> Column:
+    """True on the rows that end a full window."""
+    return F.col("idx") >= width - 1
+
+
+def _strict(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False))
+
+
+def _extended_schema(rows: DataFrame, added: str) -> StructType:
+    kept = [field for field in rows.schema if field.name != "_wanted"]
+    return StructType([*kept, *StructType.fromDDL(added)]).toNullable()
+
+
+def _extend(stretch: Stretch, compute: Compute | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    wanted = stretch["_wanted"] & (compute is not None)
+    places = np.flatnonzero(wanted)
+    yield from _complete(stretch.rows.filter(~wanted), {}, schema)
+    for start in range(0, len(places), CHUNK_ROWS):
+        chunk = places[start : start + CHUNK_ROWS]
+        yield from _complete(stretch.rows.take(chunk), compute(Anchors(stretch, chunk)), schema)
+
+
+def _complete(rows: pa.Table, computed: Mapping[str, np.ndarray], schema: pa.Schema) -> list[pa.RecordBatch]:
+    known = dict(zip(rows.column_names, rows.columns)) | {name: _to_arrow(values) for name, values in computed.items()}
+    columns = [known[field.name] if field.name in known else pa.nulls(rows.num_rows, field.type) for field in schema]
+    return pa.Table.from_arrays(columns, schema=schema).to_batches()
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values)
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.ravel())
+
+
+def _continue_sum(seeds: np.ndarray, values: np.ndarray, decay: float) -> np.ndarray:
+    """Fill in a fading sum from its last seed on, or from the first row if it has none."""
+    seeded = np.flatnonzero(~np.isnan(seeds))
+    start = seeded[-1] if seeded.size else 0
+    terms = pd.Series(np.where(np.isnan(seeds), values, seeds)[start:])
+    return np.concatenate([seeds[:start], terms.ewm(alpha=1 - decay).sum()])

@@ -1,0 +1,36 @@
+"""Joins with lookup tables that grow with the data, and whose keys may be hot on the other side."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.sources.files import checkpoint
+
+BROADCAST_ROWS_SETTING = "spark.earlywarn.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 200_000
+
+SALTS = 1_024
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table of short rows is small enough to broadcast."""
+    return lookup.count() <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def salt_of(*columns: str) -> Column:
+    """One of ``SALTS`` numbers, from columns that vary within a key."""
+    return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Left-join on ``(key, salt)``, copying each lookup row only to the salts that its key has in ``rows``."""
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Left-join a lookup with one row per key: by broadcast if a count shows that it is small, else salted."""
+    lookup = checkpoint(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    return join_salted(rows, lookup, key, salt)

@@ -1,0 +1,112 @@
+"""What series look like: their cadence, their usual load, and whether that has drifted."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, TOTAL, Settings
+from earlywarn.functions.numbers import exact, exact_share, is_finite, seconds_between
+from earlywarn.operators.timeline import Timeline
+from earlywarn.operators.trends import UPPER_QUANTILES
+
+
+def audit_cadence(timeline: Timeline, spacing_seconds: int = 300, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per series, how far it is from what row windows assume: even spacing, no repeats, no gaps and enough rows."""
+
+    def since_previous(ordered: WindowSpec) -> dict[str, Column]:
+        return {
+            "step": seconds_between(F.lag("ts").over(ordered), F.col("ts")),
+            "is_copy": F.col("reading_id") == F.lag("reading_id").over(ordered),
+        }
+
+    step = F.col("step")
+    return timeline.with_window(since_previous, before=1).aggregate(
+        n_rows=F.count("*"),
+        missing_values=F.count_if(F.isnull(PRIMARY_METRIC)),
+        repeated_rows=F.count_if("is_copy"),
+        repeated_times=F.count_if((step == 0) & ~F.col("is_copy")),
+        long_steps=F.count_if(step > spacing_seconds),
+        short_steps=F.count_if((step > 0) & (step < spacing_seconds)),
+        longest_step=F.max(F.when(step > 0, step)),
+        first_ts=F.min("ts"),
+        last_ts=F.max("ts"),
+        long_enough=F.count(PRIMARY_METRIC) >= settings.features.lookback + settings.horizon,
+    )
+
+
+def load_by_hour(labelled: Timeline) -> DataFrame:
+    """Per series and ``hour_of_day``: its ``n_rows``, their ``mean_value`` and their ``incidents``."""
+    return labelled.aggregate(
+        F.hour("ts").alias("hour_of_day"),
+        n_rows=F.count("*"),
+        mean_value=F.avg(PRIMARY_METRIC),
+        incidents=F.count_if(F.col("label") == 1),
+    )
+
+
+def incident_rates(marked: DataFrame) -> DataFrame:
+    """Per series ``n_rows``, ``incidents`` and ``rate_pct``, and the same for all rows pooled under ``TOTAL``."""
+    counts = marked.groupBy("series_id").agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("marked"))
+    return (
+        counts.rollup("series_id")
+        .agg(F.sum("rows").alias("n_rows"), F.sum("marked").alias("incidents"))
+        .withColumn("rate_pct", 100 * F.col("incidents") / F.col("n_rows"))
+        .fillna(TOTAL, "series_id")
+    )
+
+
+def daily_percentiles(
+    readings: DataFrame, quantiles: Mapping[str, float] = UPPER_QUANTILES, accuracy: int = 1_000
+) -> DataFrame:
+    """Estimated quantiles per series and ``day``, and per day for the fleet (``is_total``), from mergeable sketches.
+
+    Each estimate's rank is off by at most ``n_rows / accuracy``.
+    """
+    days = readings.where(is_finite(PRIMARY_METRIC)).withColumn("day", F.col("ts").cast("date"))
+    sketched = days.groupingSets([["series_id", "day"], ["day"]], "series_id", "day").agg(
+        (F.grouping("series_id") == 1).alias("is_total"),
+        F.count("*").alias("n_rows"),
+        F.percentile_approx(PRIMARY_METRIC, list(quantiles.values()), accuracy).alias("found"),
+    )
+    estimates = [F.col("found")[place].alias(name) for place, name in enumerate(quantiles)]
+    return sketched.fillna(TOTAL, "series_id").select("is_total", "series_id", "day", "n_rows", *estimates)
+
+
+def drift_since(readings: DataFrame, trained: DataFrame, limit: float = 0.25) -> DataFrame:
+    """Compare each series' values up to its ``trained_at`` (the base) with the later ones, if it has both.
+
+    ``distance`` is the exact Kolmogorov-Smirnov statistic, the largest gap between the two distribution functions.
+    The series has ``drifted`` if that is above ``limit``, compared in integers.
+    """
+    value, is_base = F.col(PRIMARY_METRIC), F.col("ts") <= F.col("trained_at")
+
+    def count_values(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy("series_id", "trained_at", PRIMARY_METRIC)
+        return counted.agg(F.count_if(is_base).alias("base"), F.count_if(~is_base).alias("recent"))
+
+    base_rows, recent_rows = F.col("base_rows"), F.col("recent_rows")
+    compared = (
+        Timeline.unordered(readings.where(is_finite(PRIMARY_METRIC)).select("series_id", "ts", value))
+        .attach(trained.select("series_id", "trained_at"))
+        .where(F.isnotnull("trained_at"))
+        .transform(count_values)
+        .reorder([PRIMARY_METRIC])
+        .with_totals(base_rows=F.sum("base"), recent_rows=F.sum("recent"))
+        .where((base_rows > 0) & (recent_rows > 0))
+        .with_running(base_below=(F.sum, F.col("base")), recent_below=(F.sum, F.col("recent")))
+        .aggregate(
+            "trained_at",
+            "base_rows",
+            "recent_rows",
+            base_mean=F.sum(F.col("base") * value) / base_rows,
+            recent_mean=F.sum(F.col("recent") * value) / recent_rows,
+            gap=F.max(F.abs(exact("base_below") * exact(recent_rows) - exact("recent_below") * exact(base_rows))),
+        )
+    )
+    return compared.withColumns(
+        {
+            "distance": F.col("gap").cast("double") / (base_rows.cast("double") * recent_rows),
+            "drifted": F.col("gap") > exact_share(base_rows, limit) * exact(recent_rows),
+        }
+    ).drop("gap")

@@ -1,0 +1,48 @@
+"""From a table of readings to ordered series."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS, PRIMARY_METRIC
+from earlywarn.functions.numbers import finite_or_null, is_finite
+from earlywarn.operators.timeline import TIME_ORDER, Timeline
+
+
+def blank_missing(readings: DataFrame) -> DataFrame:
+    """Turn NaN and infinite metrics into null, the one form of a missing value that operators know."""
+    return readings.withColumns({name: finite_or_null(name) for name in ALL_METRICS if name in readings.columns})
+
+
+def order_readings(readings: DataFrame) -> Timeline:
+    """Every reading, in order of ``ts`` and ``reading_id``. Repeats stay, and nothing is resampled or filled."""
+    return Timeline.of(blank_missing(readings))
+
+
+def order_finite(readings: DataFrame, metrics: Sequence[str] = (PRIMARY_METRIC,)) -> Timeline:
+    """As ``order_readings``, for the readings in which all of ``metrics`` are finite."""
+    return Timeline.of(readings.where(is_finite(*metrics)))
+
+
+def order_log(log: DataFrame, series: str, time: str, value: str, tiebreak: Sequence[str] = ()) -> Timeline:
+    """Treat any event log as series, naming the columns that play each part. Rows without series or time are dropped."""
+    ties = {f"_tie_{place}": F.col(name) for place, name in enumerate(tiebreak)}
+    rows = log.dropna(subset=[series, time]).select(
+        F.col(series).cast("string").alias("series_id"),
+        F.col(time).alias("ts"),
+        finite_or_null(F.col(value).cast("double")).alias(PRIMARY_METRIC),
+        *(column.alias(name) for name, column in ties.items()),
+    )
+    return Timeline.of(rows, ["ts", *ties, PRIMARY_METRIC]).drop(*ties)
+
+
+def latest_rows(readings: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` readings of each series, with their ``age`` in rows: 0 for the newest."""
+    newest_first = [F.desc(name) for name in TIME_ORDER]
+    if count < int(readings.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Up to this limit Spark trims every series before the shuffle, so that a hot series does no harm.
+        rank = F.row_number().over(Window.partitionBy("series_id").orderBy(*newest_first))
+        return readings.withColumn("age", rank).where(F.col("age") <= count).withColumn("age", F.col("age") - 1)
+    latest = Timeline.of(readings, newest_first).rows.where(F.col("idx") < count)
+    return latest.withColumn("age", F.col("idx").cast("int")).drop("idx", "length")

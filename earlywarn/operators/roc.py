@@ -1,0 +1,155 @@
+"""ROC analysis and threshold calibration, per series and exact.
+
+Everything starts from a *sweep*: one row per series and distinct score, highest first, with
+
+- ``threshold``: the score;
+- ``pos`` and ``neg``: the positive and negative cases that have it;
+- ``tp`` and ``fp``: those that have it or a higher one;
+- ``positives`` and ``negatives``: all those of the series.
+
+A sweep is a timeline ordered by score, so a series or a pooled fleet with very many distinct scores is cut into blocks.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULT_THRESHOLD, DEFAULTS, TOTAL
+from earlywarn.functions.numbers import exact, exact_share, share
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.files import checkpoint
+
+
+def sweep(cases: Timeline) -> Timeline:
+    """The sweep of cases with ``score`` and ``target``. Short series stay in their partitions."""
+    return _accumulate(cases.transform(_levels).reorder([F.desc("threshold")]))
+
+
+def sweep_rows(cases: DataFrame) -> Timeline:
+    """As ``sweep``, for any DataFrame with ``series_id``, ``score`` and ``target``."""
+    return _accumulate(Timeline.of(checkpoint(_levels(cases)), [F.desc("threshold")]))
+
+
+def pooled_sweep(cases: DataFrame) -> Timeline:
+    """The sweep of all cases together, as one series named ``TOTAL``."""
+    return sweep_rows(cases.withColumn("series_id", F.lit(TOTAL)))
+
+
+def youden() -> Column:
+    """The merit of a threshold by Youden's J, ``tpr - fpr``, scaled to an integer so that ties are exact."""
+    return exact("tp") * exact("negatives") - exact("fp") * exact("positives")
+
+
+def reaches_recall(target: float = DEFAULTS.recall_target) -> Column:
+    """The merit of a threshold when recall is all that counts: 1 if it reaches the target, else 0."""
+    return (F.col("tp") >= exact_share("positives", target)).cast("int")
+
+
+def calibrate(levels: Timeline, merit: Column | None = None, fallback: Column | None = None) -> DataFrame:
+    """Per series: ``positives``, ``negatives``, ``roc_auc``, a ``threshold`` and the confusion cells at it.
+
+    The threshold is the score with the most ``merit`` (by default ``youden``), and the highest of them on ties. It is
+    infinite, so that nothing warns, if no score has any. Where ``fallback`` holds (by default, with one class), it is
+    the default threshold instead.
+    """
+    tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
+    fallback = (positives == 0) | (negatives == 0) if fallback is None else fallback
+    # A score that only negatives have is never better than the one above it, which spares most rows the arithmetic.
+    merit = F.when(F.col("pos") > 0, youden() if merit is None else merit)
+    warns_by_default = F.col("threshold") >= DEFAULT_THRESHOLD
+    summary = levels.with_columns(merit=merit).aggregate(
+        **area_aggregates(),
+        best=F.max(F.when(F.col("merit") > 0, F.struct("merit", "threshold", "tp", "fp"))),
+        default_tp=F.max(F.when(warns_by_default, tp)),
+        default_fp=F.max(F.when(warns_by_default, fp)),
+    )
+    chosen = summary.select(
+        "series_id",
+        *area_aggregates(),
+        fallback.alias("fallback"),
+        F.when(fallback, DEFAULT_THRESHOLD).otherwise(F.coalesce("best.threshold", F.lit(math.inf))).alias("threshold"),
+        F.zeroifnull(F.when(fallback, F.col("default_tp")).otherwise(F.col("best.tp"))).alias("tp"),
+        F.zeroifnull(F.when(fallback, F.col("default_fp")).otherwise(F.col("best.fp"))).alias("fp"),
+    )
+    return chosen.withColumns({"fn": positives - tp, "tn": negatives - fp})
+
+
+def area_aggregates() -> dict[str, Column]:
+    """Aggregates over one sweep for its class sizes and its ``roc_auc``, which is null if a class is absent.
+
+    The area is the share of (positive, negative) pairs in the right order, ties counting half.
+    """
+    positives, negatives = F.sum("pos"), F.sum("neg")
+    rightly_ordered = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
+    return {
+        "positives": F.coalesce(positives, F.lit(0)),
+        "negatives": F.coalesce(negatives, F.lit(0)),
+        "roc_auc": F.try_divide(rightly_ordered, positives.cast("double") * negatives),
+    }
+
+
+def pooled_area(cases: DataFrame) -> DataFrame:
+    """One row with the ``area_aggregates`` of all cases together, even if there are none."""
+    return pooled_sweep(cases).rows.agg(*(column.alias(name) for name, column in area_aggregates().items()))
+
+
+def with_roc_rates(points: DataFrame) -> DataFrame:
+    """Add ``tpr`` and ``fpr`` to points of a sweep; null for an absent class."""
+    return points.withColumns({"tpr": F.try_divide("tp", "positives"), "fpr": F.try_divide("fp", "negatives")})
+
+
+def roc_points(levels: Timeline) -> DataFrame:
+    """Each series' ROC curve from (0, 0) at an infinite threshold, without the points between two equal steps."""
+
+    def next_step(ordered: WindowSpec) -> dict[str, Column]:
+        return {"next_pos": F.lead("pos").over(ordered), "next_neg": F.lead("neg").over(ordered)}
+
+    is_first = F.col("idx") == 0
+    is_redundant = F.equal_null("pos", "next_pos") & F.equal_null("neg", "next_neg") & ~is_first
+    point = F.struct("threshold", "tp", "fp")
+    origin = F.struct(F.lit(math.inf).alias("threshold"), F.lit(0).alias("tp"), F.lit(0).alias("fp"))
+    points = F.when(is_first, F.array(origin, point)).otherwise(F.array(point))
+    corners = levels.with_window(next_step, after=1).rows.where(~is_redundant)
+    return with_roc_rates(corners.select("series_id", "positives", "negatives", F.inline(points)))
+
+
+def precision_recall_points(levels: Timeline) -> DataFrame:
+    """Every point of a sweep, with its ``precision`` and ``recall``."""
+    tp = F.col("tp")
+    return levels.rows.withColumns({"precision": tp / (tp + F.col("fp")), "recall": share(tp, F.col("positives"))})
+
+
+def estimate_calibration(cases: DataFrame, points: int = 1_000, accuracy: int = 10_000) -> DataFrame:
+    """One row with exact class sizes and an estimate of the pooled ``roc_auc`` and Youden ``threshold``.
+
+    One pass sketches each class as ``points`` evenly spaced quantiles, which then stand in for its scores. With
+    ``e = 1 / (2 * points) + 1 / accuracy``, the area is off by at most 2e and the threshold's J by at most 4e, however
+    the scores are distributed. No score is shuffled.
+    """
+    fractions = F.expr(f"array({', '.join(f'{(place + 0.5) / points}D' for place in range(points))})")
+    sketches = checkpoint(
+        cases.groupBy("target").agg(
+            F.count("*").alias("cases"), F.percentile_approx("score", fractions, accuracy).alias("quantiles")
+        )
+    )
+    stand_ins = sketches.select(F.lit(TOTAL).alias("series_id"), "target", F.explode("quantiles").alias("score"))
+    estimate = calibrate(sweep_rows(stand_ins)).select("roc_auc", "threshold")
+    return sketches.unionByName(estimate, allowMissingColumns=True).agg(
+        F.coalesce(F.sum(F.when(F.col("target") == 1, F.col("cases"))), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum(F.when(F.col("target") == 0, F.col("cases"))), F.lit(0)).alias("negatives"),
+        F.max("roc_auc").alias("roc_auc"),
+        F.coalesce(F.max("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
+    )
+
+
+def _levels(cases: DataFrame) -> DataFrame:
+    return cases.groupBy("series_id", F.col("score").alias("threshold")).agg(
+        F.count_if(F.col("target") == 1).alias("pos"), F.count_if(F.col("target") == 0).alias("neg")
+    )
+
+
+def _accumulate(levels: Timeline) -> Timeline:
+    return levels.with_totals(positives=F.sum("pos"), negatives=F.sum("neg")).with_running(
+        tp=(F.sum, F.col("pos")), fp=(F.sum, F.col("neg"))
+    )

@@ -1,0 +1,140 @@
+"""Samples: which rows a model learns from, what it should predict there, and how they split in time."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, EXTRA_METRICS, PRIMARY_METRIC, Settings
+from earlywarn.functions.numbers import floor_share
+from earlywarn.operators.features import with_feature_vectors
+from earlywarn.operators.timeline import Timeline
+
+# Why a series is or is not fit for evaluation, as reports show it.
+TOO_SHORT = "Too short"
+NO_INCIDENTS = "No Incidents in data"
+ONE_CLASS_IN_TEST = "No Incidents in Test Set"
+SUCCESS = "SUCCESS"
+
+
+def is_sample() -> Column:
+    return F.col("split").isNotNull()
+
+
+def is_train() -> Column:
+    return F.col("split") == "train"
+
+
+def is_test() -> Column:
+    return F.col("split") == "test"
+
+
+def complete_rows(timeline: Timeline) -> Timeline:
+    """Drop the rows that miss one of their series' metrics, and number the others afresh.
+
+    A series has an extra metric if a column like ``has_ram_pct`` says so, or else if it ever reports a value for it.
+    """
+    flags = {f"has_{metric}": metric for metric in EXTRA_METRICS if metric in timeline.columns}
+    unknown = {flag: F.bool_or(F.isnotnull(metric)) for flag, metric in flags.items() if flag not in timeline.columns}
+    is_complete = F.isnotnull(PRIMARY_METRIC)
+    for flag, metric in flags.items():
+        is_complete &= F.isnotnull(metric) | ~F.col(flag)
+    return timeline.with_totals(**unknown).keep(is_complete).drop(*flags)
+
+
+def with_incident_ahead(timeline: Timeline, horizons: Mapping[str, int]) -> Timeline:
+    """Add a column per name: 1 if any of the next so many rows, or of those that remain, has ``label`` 1, else 0."""
+
+    def ahead(ordered: WindowSpec) -> dict[str, Column]:
+        incidents = F.count_if(F.col("label") == 1)
+        return {name: (incidents.over(ordered.rowsBetween(1, rows)) > 0).cast("int") for name, rows in horizons.items()}
+
+    return timeline.with_window(ahead, after=max(horizons.values()))
+
+
+def has_horizon(horizon: int) -> Column:
+    """True on the rows that at least ``horizon`` others follow."""
+    return F.col("idx") + horizon < F.col("length")
+
+
+def with_target(timeline: Timeline, horizon: int = DEFAULTS.horizon) -> Timeline:
+    """Add ``target``: whether an incident follows within ``horizon`` rows; null where fewer rows follow."""
+    ahead = with_incident_ahead(timeline, {"target": horizon})
+    return ahead.with_columns(target=F.when(has_horizon(horizon), F.col("target")))
+
+
+def split_in_time(place: Column, count: Column, train_share: float, gap: int = 0) -> Column:
+    """'train' for the first ``train_share`` of ``count`` places, null for the next ``gap``, and 'test' for the rest."""
+    border = floor_share(count, train_share)
+    return F.when(place < border, "train").when(place >= border + gap, "test")
+
+
+def sample_count(settings: Settings) -> Column:
+    """How many rows of the series have both a full lookback and a full horizon."""
+    return F.greatest(F.col("length") - (settings.features.lookback - 1) - settings.horizon, F.lit(0))
+
+
+def with_split(timeline: Timeline, settings: Settings = DEFAULTS, gap: int = 0) -> Timeline:
+    """Add ``split``: 'train' or 'test' on the samples, by ``split_in_time``, and null on all other rows."""
+    place, count = F.col("idx") - (settings.features.lookback - 1), sample_count(settings)
+    split = split_in_time(place, count, settings.train_share, gap)
+    return timeline.with_columns(split=F.when((place >= 0) & (place < count), split))
+
+
+def mark_samples(labelled: Timeline, settings: Settings = DEFAULTS) -> Timeline:
+    """The complete rows of labelled series, with ``target`` and ``split``: all that training needs, still narrow."""
+    return with_split(with_target(complete_rows(labelled), settings.horizon), settings)
+
+
+def sample_vectors(marked: Timeline, settings: Settings, where: Column) -> DataFrame:
+    """The samples of ``mark_samples`` that meet ``where``, each with its ``features``."""
+    return with_feature_vectors(marked, settings.features, where).rows.where(F.isnotnull("features"))
+
+
+def balance_aggregates() -> dict[str, Column]:
+    """Aggregates that count the samples and the positive targets, in all and per split."""
+    is_positive = F.col("target") == 1
+    return {
+        "samples": F.count("split"),
+        "positives": F.count_if(is_sample() & is_positive),
+        "train_size": F.count_if(is_train()),
+        "train_incidents": F.count_if(is_train() & is_positive),
+        "test_size": F.count_if(is_test()),
+        "test_incidents": F.count_if(is_test() & is_positive),
+    }
+
+
+def class_balance(marked: Timeline, all_series: DataFrame | None = None) -> DataFrame:
+    """The ``balance_aggregates`` per series. Series that are only in ``all_series`` get zeros."""
+    aggregates = balance_aggregates()
+    balance = marked.aggregate(**aggregates)
+    return balance if all_series is None else all_series.join(balance, "series_id", "left").fillna(0, list(aggregates))
+
+
+def evaluation_status(without_samples: str = TOO_SHORT) -> Column:
+    """Whether the counts of ``class_balance`` allow a model to be measured, or the first reason why not."""
+    return (
+        F.when(F.col("samples") == 0, without_samples)
+        .when(F.col("positives") == 0, NO_INCIDENTS)
+        .when(F.col("test_incidents").isin(F.lit(0), F.col("test_size")), ONE_CLASS_IN_TEST)
+        .otherwise(SUCCESS)
+    )
+
+
+def balancing_weights(balance: DataFrame) -> DataFrame:
+    """Per series with training samples, the class weights that lift the rarer class to the other; 1 with one class."""
+    positives, negatives = F.col("train_incidents"), F.col("train_size") - F.col("train_incidents")
+    return balance.where(F.col("train_size") > 0).select(
+        "series_id",
+        positives.alias("positives"),
+        negatives.alias("negatives"),
+        F.greatest(F.try_divide(negatives, positives), F.lit(1.0)).alias("positive_weight"),
+        F.greatest(F.try_divide(positives, negatives), F.lit(1.0)).alias("negative_weight"),
+    )
+
+
+def backtest_slice(timeline: Timeline, settings: Settings = DEFAULTS) -> Timeline:
+    """The rows after the training share and one lookback before them, as fresh series. Shorter series give nothing."""
+    start = floor_share(F.col("length"), settings.train_share) - settings.features.lookback
+    recent = timeline.where((start >= 0) & (F.col("idx") >= start))
+    return recent.with_columns(idx=F.col("idx") - start, length=F.col("length") - start)

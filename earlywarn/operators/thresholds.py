@@ -1,0 +1,60 @@
+"""Stored alert thresholds: the current one, the one in force at a given time, and updates to them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULT_THRESHOLD
+from earlywarn.operators.lookups import join_lookup, salt_of
+from earlywarn.operators.timeline import Timeline
+
+
+def or_default(threshold: Column | str) -> Column:
+    """A stored threshold, or the default if it is null or NaN. Infinity stays: it means never to warn."""
+    default = F.lit(DEFAULT_THRESHOLD)
+    return F.coalesce(F.nanvl(threshold, default), default)
+
+
+def latest_saves(saves: DataFrame) -> DataFrame:
+    """Each series' last ``saved_at`` and the ``threshold`` saved then, even if that is null."""
+    return saves.groupBy("series_id").agg(
+        F.max("saved_at").alias("saved_at"), F.max_by("threshold", "saved_at").alias("threshold")
+    )
+
+
+def with_thresholds(timeline: Timeline, thresholds: DataFrame) -> Timeline:
+    """Add each series' ``threshold`` from a table with one row per series, or the default."""
+    return timeline.attach(thresholds.select("series_id", "threshold")).with_columns(threshold=or_default("threshold"))
+
+
+def join_thresholds(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """As ``with_thresholds``, for readings that need no ordering."""
+    joined = join_lookup(rows, thresholds.select("series_id", "threshold"), "series_id", salt_of("reading_id"))
+    return joined.withColumn("threshold", or_default("threshold"))
+
+
+def join_thresholds_as_of(rows: DataFrame, saves: DataFrame) -> DataFrame:
+    """Give each row the ``saved_at`` and ``threshold`` of its series' last save at or before its ``ts``.
+
+    Rows and saves are merged into one timeline, in which the newest save is a running maximum. No row is ever paired
+    with more than one save.
+    """
+    events = saves.select("series_id", F.col("saved_at").alias("ts"), F.struct("saved_at", "threshold").alias("save"))
+    merged = Timeline.of(rows.unionByName(events, allowMissingColumns=True), ["ts", F.isnull("save")])
+    return (
+        merged.with_running(in_force=(F.max, F.col("save")))
+        .rows.where(F.isnull("save"))
+        .select(*rows.columns, "in_force.saved_at", or_default("in_force.threshold").alias("threshold"))
+    )
+
+
+def merge_thresholds(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert: one row per series with its new ``threshold``, the ``previous`` one and the ``action`` taken."""
+    old = stored.select("series_id", F.col("threshold").alias("previous"), F.lit(True).alias("is_stored"))
+    new = updates.select("series_id", "threshold", F.lit(True).alias("is_update"))
+    action = F.when(F.isnull("is_update"), "kept").when(F.col("is_stored"), "updated").otherwise("inserted")
+    return old.join(new, "series_id", "full").select(
+        "series_id",
+        F.when(F.col("is_update"), F.col("threshold")).otherwise(F.col("previous")).alias("threshold"),
+        "previous",
+        action.alias("action"),
+    )

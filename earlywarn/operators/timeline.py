@@ -1,0 +1,181 @@
+"""Ordered series, with row windows that stay distributed however long one series is."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.operators.layouts import BLOCK, SERIES, Blocked, FadingSum, Layout, Running, Step, Whole
+from earlywarn.sources.files import checkpoint
+
+TIME_ORDER = ("ts", "reading_id")
+
+BLOCK_ROWS_SETTING = "spark.earlywarn.blockRows"
+DEFAULT_BLOCK_ROWS = 65_536
+
+NAMED_SERIES_SETTING = "spark.earlywarn.namedLongSeries"
+DEFAULT_NAMED_SERIES = 1_000
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows keyed by ``series_id``, each with its place ``idx`` (from 0) and its series' ``length``.
+
+    A window partitioned by series sends each series through one task, which fails for the one that holds a third of
+    the data. A timeline therefore keeps long series apart, cuts them into blocks, and applies every operation to both
+    parts. The results are exactly those of the plain window. ``rows`` gives the DataFrame back.
+    """
+
+    parts: tuple[tuple[Layout, DataFrame], ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[Column | str] = TIME_ORDER, sizes: DataFrame | None = None) -> Timeline:
+        """Sort each series by ``order`` and number its rows.
+
+        This counts the rows of each series first. Where that is costly, pass an upper bound as ``sizes``, with the
+        columns ``series_id`` and ``count``.
+        """
+        return cls.unordered(rows, sizes).reorder(order)
+
+    @classmethod
+    def unordered(cls, rows: DataFrame, sizes: DataFrame | None = None) -> Timeline:
+        """Only set the long series apart, to join or pre-aggregate before ``reorder`` numbers the rows."""
+        settings = rows.sparkSession.conf
+        block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        most_named = int(settings.get(NAMED_SERIES_SETTING, str(DEFAULT_NAMED_SERIES)))
+
+        sizes = rows.groupBy(SERIES).count() if sizes is None else sizes
+        long_series = sizes.where(F.col("count") > block_rows).select(SERIES).orderBy(SERIES).limit(most_named + 1)
+        long_ids = tuple(row[SERIES] for row in long_series.collect())
+        if not long_ids:
+            parts = [(Whole(), rows)]
+        elif len(long_ids) > most_named:
+            parts = [(Blocked(block_rows, None), rows)]
+        else:
+            is_long = F.col(SERIES).isin(*long_ids)
+            parts = [(Whole(), rows.where(~is_long)), (Blocked(block_rows, long_ids), rows.where(is_long))]
+        return cls(tuple(parts))
+
+    @classmethod
+    def of_short(cls, rows: DataFrame, order: Sequence[Column | str] = TIME_ORDER) -> Timeline:
+        """As ``of``, without the count, for rows that are few per series by construction."""
+        return cls(((Whole(), rows),)).reorder(order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.per_part(lambda rows: rows)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.parts[0][1].columns
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.parts[0][1].sparkSession
+
+    # Row by row
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Apply a DataFrame transformation that does not mix series and needs no window."""
+        return self._each(lambda _, rows: change(rows))
+
+    def select(self, *columns: Column | str) -> Timeline:
+        """Keep these columns, beside ``series_id``, ``idx`` and ``length``."""
+        return self.transform(lambda rows: rows.select(SERIES, "idx", "length", *columns))
+
+    def drop(self, *names: str) -> Timeline:
+        return self.transform(lambda rows: rows.drop(*names))
+
+    def with_columns(self, **columns: Column) -> Timeline:
+        return self.transform(lambda rows: rows.withColumns(columns))
+
+    def where(self, condition: Column) -> Timeline:
+        """Filter rows, leaving ``idx`` and ``length`` as they are. Use ``keep`` if row windows are to span the gaps."""
+        return self.transform(lambda rows: rows.where(condition))
+
+    def checkpoint(self) -> Timeline:
+        """Compute the rows once, for a timeline that several results are drawn from."""
+        return self.transform(checkpoint)
+
+    # Numbering
+
+    def reorder(self, order: Sequence[Column | str]) -> Timeline:
+        """Number the rows afresh, in another order."""
+        return self._each(lambda layout, rows: layout.number(rows, order))
+
+    def renumber(self) -> Timeline:
+        """Close the gaps that ``where`` has left in ``idx``."""
+        return self._each(lambda layout, rows: layout.renumber(rows))
+
+    def keep(self, condition: Column) -> Timeline:
+        """Filter rows and number those that are left from 0."""
+        return self.where(condition).renumber()
+
+    # Across the rows of a series
+
+    def attach(self, per_series: DataFrame) -> Timeline:
+        """Left-join a table that has at most one row per series."""
+        return self._each(lambda layout, rows: layout.attach(rows, per_series))
+
+    def with_totals(self, **aggregates: Column) -> Timeline:
+        """Add aggregates over the whole series to each of its rows."""
+        return self._each(lambda layout, rows: layout.totals(rows, aggregates)) if aggregates else self
+
+    def with_running(self, **aggregates: Running) -> Timeline:
+        """Add sums, minima or maxima from the series' start to each row, each given like ``(F.sum, column)``."""
+        return self._each(lambda layout, rows: layout.running(rows, aggregates))
+
+    def with_window(
+        self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
+    ) -> Timeline:
+        """Add window expressions that reach at most ``before`` rows back and ``after`` rows ahead."""
+
+        def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+            return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy("idx"))))
+
+        return self.map_stretches(step, before, after)
+
+    def map_stretches(self, step: Step, before: int = 0, after: int = 0) -> Timeline:
+        """Let ``step`` add columns to stretches of rows, each padded with its neighbours. The padding is then dropped."""
+
+        def on_part(layout: Layout, rows: DataFrame) -> DataFrame:
+            padded, keys, is_own = layout.stretches(rows, before, after)
+            return step(padded, keys).where(is_own).drop(BLOCK)
+
+        return self._each(on_part)
+
+    def reduce_stretches(self, step: Step, before: int) -> DataFrame:
+        """Let ``step`` sum up stretches of rows, each padded with earlier rows, on which the column ``own`` is false."""
+        results = []
+        for layout, rows in self.parts:
+            padded, keys, is_own = layout.stretches(rows, before, 0)
+            results.append(step(padded.withColumn("own", is_own), keys))
+        return reduce(DataFrame.unionByName, results)
+
+    def seed_fading_sums(self, sums: Mapping[str, FadingSum]) -> Timeline:
+        """Add a column for each sum: its value where a stretch has to take over from earlier rows, and null elsewhere.
+
+        If the column exists already, it may hold a value on a series' first row, to continue an earlier history.
+        """
+        if not sums:
+            return self
+        unseeded = {name: F.lit(None).cast("double") for name in sums if name not in self.columns}
+        return self.with_columns(**unseeded)._each(lambda layout, rows: layout.seed_fading_sums(rows, sums))
+
+    # Leaving the timeline
+
+    def aggregate(self, *keys: Column | str, **aggregates: Column) -> DataFrame:
+        """Aggregate by series and ``keys``. Short series are already partitioned for this and need no shuffle."""
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.per_part(lambda rows: rows.groupBy(SERIES, *keys).agg(*named))
+
+    def per_part(self, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Draw a result that does not mix series from each part, and append them."""
+        return reduce(DataFrame.unionByName, (result(rows) for _, rows in self.parts))
+
+    def _each(self, change: Callable[[Layout, DataFrame], DataFrame]) -> Timeline:
+        return Timeline(tuple((layout, change(layout, rows)) for layout, rows in self.parts))

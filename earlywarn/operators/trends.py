@@ -1,0 +1,98 @@
+"""Trend and volatility of series without missing values: moving averages, their crossings, quantiles and entropy."""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, FeatureSpec
+from earlywarn.functions import window_stats
+from earlywarn.operators.layouts import FadingSum
+from earlywarn.operators.lookback import Anchors, has_lookback, with_lookback
+from earlywarn.operators.timeline import Timeline
+
+UPPER_QUANTILES = {"q75": 0.75, "q90": 0.90, "q95": 0.95}
+
+
+def fading_sums(metrics: Sequence[str], spec: FeatureSpec) -> dict[str, FadingSum]:
+    """The numerators of each metric's fast and slow moving average: all that they need to know of a series' past."""
+    return {
+        _sum_name(metric, span): FadingSum(metric, window_stats.decay_of(span))
+        for metric in metrics
+        for span in (spec.fast_span, spec.slow_span)
+    }
+
+
+def moving_average(anchors: Anchors, metric: str, span: int) -> np.ndarray:
+    """The exponential moving average over the whole history: a fading sum, divided by the sum of its weights."""
+    decay = window_stats.decay_of(span)
+    return anchors.at(_sum_name(metric, span)) / ((1 - decay ** (anchors.at("idx") + 1)) / (1 - decay))
+
+
+def with_moving_averages(
+    timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, metric: str = PRIMARY_METRIC
+) -> Timeline:
+    """Add ``ema_fast`` and ``ema_slow`` over each series' whole history, and their ``divergence``."""
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        fast, slow = (moving_average(anchors, metric, span) for span in (spec.fast_span, spec.slow_span))
+        return {"ema_fast": fast, "ema_slow": slow, "divergence": fast - slow}
+
+    schema = "ema_fast double, ema_slow double, divergence double"
+    return with_lookback(timeline, compute, schema, before=0, where=F.lit(True), sums=fading_sums([metric], spec))
+
+
+def crossovers(averages: Timeline, dead_band: float = 1e-6) -> DataFrame:
+    """The rows of ``with_moving_averages`` where the fast average changes sides, with the new ``direction``.
+
+    Within ``dead_band`` a row is on neither side, so that noise in the last digits of a flat series crosses nothing.
+    """
+    is_up, is_down = F.col("divergence") > dead_band, F.col("divergence") < -dead_band
+    return (
+        averages.with_columns(place=F.col("idx"), direction=F.when(is_up, "up").when(is_down, "down"))
+        .keep(is_up | is_down)
+        .with_window(lambda ordered: {"previous": F.lag("direction").over(ordered)}, before=1)
+        .rows.where(F.col("direction") != F.col("previous"))
+        .withColumn("idx", F.col("place"))
+        .drop("place", "previous", "length")
+    )
+
+
+def with_window_quantiles(
+    timeline: Timeline, quantiles: Mapping[str, float] = UPPER_QUANTILES, width: int = DEFAULTS.features.lookback
+) -> Timeline:
+    """Add exact quantiles of the last ``width`` values under the given names; null until there are that many."""
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        ascending = np.sort(anchors.windows(PRIMARY_METRIC, width), axis=1)
+        return {name: window_stats.quantile(ascending, fraction) for name, fraction in quantiles.items()}
+
+    schema = ", ".join(f"{name} double" for name in quantiles)
+    return with_lookback(timeline, compute, schema, before=width - 1, where=has_lookback(width))
+
+
+def with_rolling_variance(timeline: Timeline, width: int = DEFAULTS.features.variance_window) -> Timeline:
+    """Add ``rolling_var``, the sample variance of the last ``width`` values or of all so far; 0 on the first row."""
+
+    def variance(ordered: WindowSpec) -> dict[str, Column]:
+        return {"rolling_var": F.zeroifnull(F.var_samp(PRIMARY_METRIC).over(ordered.rowsBetween(1 - width, 0)))}
+
+    return timeline.with_window(variance, before=width - 1)
+
+
+def with_rolling_entropy(
+    timeline: Timeline, width: int = DEFAULTS.features.lookback, bin_width: float = 5.0, bin_count: int = 20
+) -> Timeline:
+    """Add the ``entropy`` in bits of the last ``width`` values. Bins start at 0, and the outer ones are open-ended."""
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        return {"entropy": window_stats.entropy(anchors.windows("_bin", width), bin_count)}
+
+    place = F.least(F.greatest(F.col(PRIMARY_METRIC) / bin_width, F.lit(0.0)), F.lit(bin_count - 1.0))
+    binned = timeline.with_columns(_bin=F.floor(place))
+    return with_lookback(binned, compute, "entropy double", before=width - 1, where=has_lookback(width)).drop("_bin")
+
+
+def _sum_name(metric: str, span: int) -> str:
+    return f"{metric}_sum_{span}"

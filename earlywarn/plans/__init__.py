@@ -1,0 +1,5 @@
+"""Ready-made queries over a folder of input tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+
+Queries that store something do so in a fresh folder under ``spark.checkpoint.dir``; the jobs behind them take their
+paths as arguments. A ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
+"""

@@ -1,0 +1,73 @@
+"""Queries that turn logged scores into warnings and alerts, and hold those against incidents."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.operators import alerts, incidents
+from earlywarn.operators.cases import distinct_scores, order_scores, scored_history, with_logged_scores
+from earlywarn.operators.classification import CELLS
+from earlywarn.operators.readings import blank_missing
+from earlywarn.operators.thresholds import join_thresholds, join_thresholds_as_of
+from earlywarn.operators.timeline import Timeline
+from earlywarn.plans.inputs import cases, current_thresholds
+from earlywarn.sources.tables import load
+
+
+def scored_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored reading with its value, its label, its score and how that stands to the current threshold."""
+    readings = blank_missing(load(spark, data_dir, "fleet_readings"))
+    scored = with_logged_scores(readings, load(spark, data_dir, "score_log"), how="inner")
+    return join_thresholds(scored, current_thresholds(spark, data_dir)).select(
+        *("reading_id", "series_id", "ts", "value", "label", "score", "threshold"),
+        alerts.is_warning().alias("warning"),
+        alerts.is_above().alias("above"),
+    )
+
+
+def threshold_warnings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged score with the threshold that applied when it was given, and whether it warned then."""
+    scores = distinct_scores(load(spark, data_dir, "score_log"))
+    in_force = join_thresholds_as_of(scores, load(spark, data_dir, "threshold_saves"))
+    return in_force.withColumn("warning", alerts.is_warning())
+
+
+def debounced_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the logged scores amount to, each with a message for the person on call."""
+    fired = _logged_alerts(spark, data_dir).rows.where("alert")
+    message = alerts.alert_message().alias("message")
+    return fired.select("reading_id", "series_id", "ts", "score", "threshold", "streak", message)
+
+
+def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each host would have disturbed people each day: warnings, alerts and separate episodes."""
+    return alerts.daily_fatigue(_logged_alerts(spark, data_dir))
+
+
+def debounce_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's precision and recall when an alert takes from one to six warnings in a row."""
+    warned = alerts.with_warnings(cases(spark, data_dir).renumber(), current_thresholds(spark, data_dir))
+    compared = alerts.compare_debouncing(alerts.with_alerts(warned), choices=range(1, 7))
+    return compared.select("in_a_row", *CELLS, "precision", "recall")
+
+
+def incident_interval_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of incidents that an alert announced, for each host and for the fleet."""
+    return incidents.interval_recall(_lead_times(spark, data_dir))
+
+
+def detection_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much notice the alerts gave of each incident, in readings and in minutes."""
+    onsets = _lead_times(spark, data_dir).rows.where("is_onset")
+    start = [F.col("idx").alias("start_idx"), F.col("ts").alias("start_ts")]
+    return onsets.select("series_id", *start, "lead_ticks", "lead_minutes")
+
+
+def _logged_alerts(spark: SparkSession, data_dir: str) -> Timeline:
+    scores = order_scores(load(spark, data_dir, "score_log"))
+    return alerts.with_alerts(alerts.with_warnings(scores, current_thresholds(spark, data_dir)))
+
+
+def _lead_times(spark: SparkSession, data_dir: str) -> Timeline:
+    history = scored_history(load(spark, data_dir, "fleet_readings"), load(spark, data_dir, "score_log"))
+    warned = alerts.with_warnings(history, current_thresholds(spark, data_dir))
+    return incidents.with_lead_times(alerts.with_alerts_across_gaps(warned))

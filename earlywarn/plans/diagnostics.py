@@ -1,0 +1,61 @@
+"""Queries that describe series: cadence, correlation across lags, daily shape and drift."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS
+from earlywarn.jobs.studies import study_lags
+from earlywarn.operators import correlation, profiles
+from earlywarn.operators.labels import with_labels
+from earlywarn.plans.inputs import current_thresholds, finite_series, series
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def cadence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPU series, its gaps, bursts, repeats and missing values, and whether it is long enough to learn from."""
+    return profiles.audit_cadence(series(spark, data_dir, "cpu_readings", "value"))
+
+
+def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each CPU series correlates with itself, from no lag to well over a day."""
+    correlograms = correlation.correlograms(finite_series(spark, data_dir, "cpu_readings"))
+    return correlograms.select("series_id", F.posexplode("acf").alias("lag", "acf"))
+
+
+def partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lag tells about a CPU series beyond what the shorter lags already do."""
+    correlograms = correlation.correlograms(finite_series(spark, data_dir, "cpu_readings"), correlation.PACF_LAGS)
+    return correlation.with_partials(correlograms).select("series_id", F.posexplode("pacf").alias("lag", "pacf"))
+
+
+def correlogram_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both correlograms of each host's CPU, with the bands within which a correlation may be chance."""
+    correlograms = correlation.correlograms(finite_series(spark, data_dir, "host_readings"))
+    return correlation.confidence_bands(correlation.with_partials(correlograms, adjusted=False))
+
+
+def lag_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPU series, the evidence for a lookback of one day and for the length of the horizon."""
+    return study_lags(finite_series(spark, data_dir, "cpu_readings"), scratch_path(spark, "correlograms"))
+
+
+def leading_indicator_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, how its CPU correlates with its memory and traffic of up to 50 readings earlier."""
+    return correlation.lead_correlations(series(spark, data_dir, "host_readings", *ALL_METRICS))
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CPU series' mean load and number of incidents in every hour of the day."""
+    return profiles.load_by_hour(with_labels(series(spark, data_dir, "cpu_readings", "value")))
+
+
+def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each CPU series' values have moved since its threshold was last saved."""
+    trained = current_thresholds(spark, data_dir).withColumnRenamed("saved_at", "trained_at")
+    return profiles.drift_since(load(spark, data_dir, "cpu_readings"), trained)
+
+
+def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched upper quantiles of CPU load for each day, per series and for the fleet."""
+    return profiles.daily_percentiles(load(spark, data_dir, "cpu_readings"))

@@ -1,0 +1,80 @@
+"""Queries that measure logged scores against the incidents that staff have marked."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import TOTAL
+from earlywarn.jobs.evaluation import check_threshold_optimism, evaluate_logged_scores
+from earlywarn.operators import roc
+from earlywarn.operators.alerts import with_warnings
+from earlywarn.operators.classification import CELLS, class_report, confusion_cells, with_rates
+from earlywarn.plans.inputs import cases, current_thresholds
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, how the warnings at its current threshold match the incidents that followed."""
+    rates = with_rates(_confusion(spark, data_dir))
+    return rates.select("series_id", *CELLS, "precision", "recall", "f1", "fpr", "recall_met")
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, the quality of its warnings for each class, on average, and as plain accuracy."""
+    return class_report(_confusion(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that draw each host's ROC curve."""
+    return roc.roc_points(roc.sweep(cases(spark, data_dir))).select("series_id", "threshold", "tp", "fp", "tpr", "fpr")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the logged scores rank incidents above calm, for each host and for the fleet."""
+    scored = cases(spark, data_dir).checkpoint()
+    hosts = roc.sweep(scored).aggregate(**roc.area_aggregates())
+    fleet = roc.pooled_area(scored.rows).select(F.lit(True), F.lit(TOTAL), "*")
+    return hosts.select(F.lit(False).alias("is_total"), "*").union(fleet)
+
+
+def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's threshold with the best balance of caught incidents and false warnings."""
+    calibrated = roc.with_roc_rates(roc.calibrate(roc.sweep(cases(spark, data_dir))))
+    return calibrated.select("series_id", "threshold", "tpr", "fpr", "fallback")
+
+
+def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's strictest threshold that still meets the recall target, and the warnings that it raises."""
+    calibrated = roc.calibrate(roc.sweep(cases(spark, data_dir)), roc.reaches_recall(), fallback=F.col("positives") == 0)
+    rates = with_rates(calibrated.where(~F.col("fallback")))
+    return rates.select("series_id", "threshold", F.col("alerts_fired").alias("warnings"), "precision", "recall", "fpr")
+
+
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's precision and recall at every threshold that all hosts could share."""
+    points = roc.precision_recall_points(roc.pooled_sweep(cases(spark, data_dir).rows))
+    return points.select("threshold", "tp", "fp", "precision", "recall")
+
+
+def threshold_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, how much better a threshold looks on the cases that it was chosen on than one chosen earlier."""
+    return check_threshold_optimism(load(spark, data_dir, "fleet_readings"), load(spark, data_dir, "score_log"))
+
+
+def approx_fleet_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's ROC area and a shared threshold, estimated from sketches within a known error."""
+    return roc.estimate_calibration(cases(spark, data_dir).rows)
+
+
+def write_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report on each host's most recent logged scores, and return its unrounded rows and skipped hosts."""
+    readings, scores = load(spark, data_dir, "fleet_readings"), load(spark, data_dir, "score_log")
+    return evaluate_logged_scores(readings, scores, scratch_path(spark, "fleet-report")).select(
+        *("is_average", "series_id", "status", "precision", "recall", "fpr", "roc_auc"),
+        *("threshold", "test_size", "test_incidents", "alerts_fired"),
+    )
+
+
+def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    warned = with_warnings(cases(spark, data_dir), current_thresholds(spark, data_dir))
+    return warned.aggregate(**confusion_cells(F.col("warning")))

@@ -1,0 +1,60 @@
+"""Queries that compute features of each reading from the rows before it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.config import ALL_METRICS, DEFAULTS
+from earlywarn.operators import features, trends
+from earlywarn.operators.timeline import Timeline
+from earlywarn.plans.inputs import SERVING, finite_series
+
+
+def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host reading with the raw CPU values of the day that ends at it."""
+    windows = features.with_raw_lookback(finite_series(spark, data_dir, "host_readings"))
+    return _anchors(windows).select("series_id", "idx", "ts", "lookback")
+
+
+def primary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten CPU features as training sees them, with moving averages over the whole history."""
+    described = features.with_primary_features(finite_series(spark, data_dir, "cpu_readings"))
+    return _anchors(described).select("series_id", "idx", "ts", *features.PRIMARY_FEATURES)
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten CPU features as the stored models are served them, from the last day alone."""
+    described = features.with_primary_features(finite_series(spark, data_dir, "host_readings"), SERVING.features)
+    return _anchors(described).select("series_id", "idx", "ts", *features.PRIMARY_FEATURES)
+
+
+def extra_metric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six training features of memory and of incoming traffic, one row per reading and metric."""
+    described = features.with_extra_features(finite_series(spark, data_dir, "host_readings", ALL_METRICS))
+    return features.one_row_per_metric(_anchors(described))
+
+
+def window_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact upper quantiles of the day that ends at each CPU reading."""
+    quantiles = trends.with_window_quantiles(finite_series(spark, data_dir, "cpu_readings").select("value"))
+    return _anchors(quantiles).select("series_id", "idx", *trends.UPPER_QUANTILES)
+
+
+def ema_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CPU reading's hourly and daily moving average, and how far apart they are."""
+    averages = trends.with_moving_averages(finite_series(spark, data_dir, "cpu_readings").select("value"))
+    return averages.rows.select("series_id", "idx", "ema_fast", "ema_slow", "divergence")
+
+
+def ema_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings at which a CPU series' trend turns: its hourly average crosses its daily one."""
+    crossings = trends.crossovers(trends.with_moving_averages(finite_series(spark, data_dir, "cpu_readings")))
+    return crossings.select("series_id", "idx", "ts", "direction", "divergence")
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How restless each CPU series is at every reading, by short-term variance and by the entropy of its day."""
+    varied = trends.with_rolling_variance(finite_series(spark, data_dir, "cpu_readings").select("value"))
+    return trends.with_rolling_entropy(varied).rows.select("series_id", "idx", "rolling_var", "entropy")
+
+
+def _anchors(timeline: Timeline) -> DataFrame:
+    return timeline.rows.where(features.is_anchor(DEFAULTS.features))

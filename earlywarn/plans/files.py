@@ -1,0 +1,51 @@
+"""Queries that read, check and write CSV files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS
+from earlywarn.jobs.studies import study_incidents
+from earlywarn.jobs.upkeep import validate_files
+from earlywarn.operators.profiles import incident_rates
+from earlywarn.plans.inputs import restored_folder
+from earlywarn.sources import csv_export, csv_folder
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def scan_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of metric files of any layout, numbered by time within each file."""
+    series = csv_folder.read_metric_files(spark, restored_folder(spark, data_dir, "metric_csv"))
+    return series.rows.select(F.col("series_id").alias("file_name"), "idx", "ts", *ALL_METRICS)
+
+
+def scan_fleet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of labelled files, numbered in the order of their lines."""
+    series = csv_folder.read_fleet_files(spark, restored_folder(spark, data_dir, "fleet_csv"))
+    return series.rows.select(F.col("series_id").alias("file_name"), "idx", "ts", *ALL_METRICS, "label")
+
+
+def validate_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which metric files are fit for retraining, and how many of their lines are lost to what."""
+    return validate_files(load(spark, data_dir, "metric_csv"), scratch_path(spark, "quarantine"))
+
+
+def fleet_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each labelled file, and all of them together, are marked as in an incident."""
+    lines = csv_folder.folder_lines(spark.read, restored_folder(spark, data_dir, "fleet_csv"))
+    rates = incident_rates(csv_folder.accepted_rows(lines, csv_folder.FLEET_FIELDS))
+    return rates.withColumnRenamed("series_id", "file_name")
+
+
+def incident_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spikes and dips in each metric file, with their z-score and the file's cut."""
+    series = csv_folder.read_metric_files(spark, restored_folder(spark, data_dir, "metric_csv"))
+    points = study_incidents(series.select("ts", "value"), scratch_path(spark, "first-incidents"))
+    return points.select(F.col("series_id").alias("file_name"), "idx", "ts", "value", "z", "z_cut")
+
+
+def write_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three-metric feed as one CSV folder per host, and return what the files hold."""
+    path = scratch_path(spark, "export")
+    csv_export.export_series(load(spark, data_dir, "host_readings"), path)
+    return csv_export.read_exported_series(spark, path)

@@ -1,0 +1,54 @@
+"""Queries that score readings with the stored models."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.jobs import inference
+from earlywarn.jobs.backtest import backtest, replay_recent_past
+from earlywarn.operators.classification import CELLS
+from earlywarn.plans.inputs import SERVING, stored_bundle
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-metric model's score for every host reading that has a day behind it."""
+    bundle = stored_bundle(spark, data_dir, "multi")
+    return inference.score_all(load(spark, data_dir, "host_readings"), bundle, scratch_path(spark, "scores"))
+
+
+def latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CPU series' risk right now, and whether it warns or alerts."""
+    risk = inference.current_risk(load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu", SERVING))
+    return risk.select("series_id", "ts", "score", "threshold", "warning", "alert")
+
+
+def recent_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts among each CPU series' newest readings, with a message and whether an incident really followed."""
+    run = inference.recent_alerts(load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu", SERVING))
+    return run.alerts.select("series_id", "idx", "ts", "score", "threshold", "streak", "actual", "message")
+
+
+def backtest_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPU series, how the stored model's alerts would have done over its last fifth."""
+    readings, bundle = load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu")
+    results = backtest(readings, bundle, scratch_path(spark, "backtest"))
+    return results.select("series_id", "threshold", "samples", "alerts_fired", *CELLS, "precision", "recall", "f1", "fpr")
+
+
+def backtest_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last fifth of each host, reading by reading: load, incidents, the three-metric model's scores and alerts."""
+    return replay_recent_past(load(spark, data_dir, "host_readings"), stored_bundle(spark, data_dir, "multi"))
+
+
+def alert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert of the three-metric model, with what CPU, memory and traffic contributed to it."""
+    explained = inference.explain_alerts(load(spark, data_dir, "host_readings"), stored_bundle(spark, data_dir, "multi"))
+    names = {"value": "value_part", "ram_pct": "ram_part", "network_in": "network_part"}
+    parts = [F.col("parts")[metric].alias(name) for metric, name in names.items()]
+    return explained.select("series_id", "idx", "ts", "score", *parts, "top_metric")
+
+
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPU series, what it costs to serve window-only moving averages to a model trained on whole histories."""
+    return inference.measure_serving_skew(load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu"))

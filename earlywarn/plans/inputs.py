@@ -1,0 +1,51 @@
+"""Inputs that many queries start from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, Settings
+from earlywarn.models.bundles import Bundle, bundle_from_tables
+from earlywarn.operators.cases import logged_cases
+from earlywarn.operators.readings import order_finite, order_readings
+from earlywarn.operators.thresholds import latest_saves
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.csv_folder import write_lines_as_files
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load, table_path
+
+# The stored models are served with moving averages that see only the lookback.
+SERVING = DEFAULTS.with_features(ema_scope="window")
+
+
+def series(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Timeline:
+    """All readings of a table in order, with their id, their time and ``columns``."""
+    return order_readings(load(spark, data_dir, table).select("series_id", "ts", "reading_id", *columns))
+
+
+def finite_series(spark: SparkSession, data_dir: str, table: str, metrics: Sequence[str] = (PRIMARY_METRIC,)) -> Timeline:
+    """The readings of a table that have all of ``metrics``, in order, with their time and those metrics."""
+    readings = load(spark, data_dir, table).select("series_id", "ts", "reading_id", *metrics)
+    return order_finite(readings, metrics).drop("reading_id")
+
+
+def cases(spark: SparkSession, data_dir: str) -> Timeline:
+    """The logged scores of the marked hosts, with their targets."""
+    return logged_cases(load(spark, data_dir, "fleet_readings"), load(spark, data_dir, "score_log"))
+
+
+def current_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_saves(load(spark, data_dir, "threshold_saves"))
+
+
+def stored_bundle(spark: SparkSession, data_dir: str, model: str, settings: Settings = DEFAULTS) -> Bundle:
+    """A stored model with the current thresholds."""
+    models, saves = table_path(data_dir, "stored_models"), table_path(data_dir, "threshold_saves")
+    return bundle_from_tables(spark, models, model, saves, settings)
+
+
+def restored_folder(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A new folder with the files that a table holds line by line."""
+    folder = scratch_path(spark, table)
+    write_lines_as_files(load(spark, data_dir, table), folder)
+    return folder

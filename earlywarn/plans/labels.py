@@ -1,0 +1,55 @@
+"""Queries that order readings and mark their incidents."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.config import LabelRule
+from earlywarn.operators import incidents, labels
+from earlywarn.operators.readings import order_log
+from earlywarn.plans.inputs import series
+from earlywarn.sources.tables import load
+
+
+def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU reading with its place in its series."""
+    return series(spark, data_dir, "cpu_readings", "value").rows.select("series_id", "idx", "reading_id", "ts", "value")
+
+
+def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU reading with the mean and spread of its last day, and how far it lies from them."""
+    zscores = labels.with_zscores(series(spark, data_dir, "cpu_readings", "value"))
+    return zscores.rows.select("series_id", "idx", "ts", "baseline_mean", "baseline_std", "z")
+
+
+def adaptive_z_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series' z cut ends under the usual rule, with a lower floor, and from a stricter start."""
+    rules = [LabelRule(), LabelRule(z_floor=1.5), LabelRule(z_start=5.0)]
+    return labels.compare_cuts(labels.with_zscores(series(spark, data_dir, "cpu_readings", "value")), rules)
+
+
+def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU reading with its series' z cut and its incident label."""
+    labelled = labels.with_labels(series(spark, data_dir, "cpu_readings", "value"))
+    return labelled.rows.select("series_id", "idx", "ts", "z_cut", "label")
+
+
+def event_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per type in the general event log, against a baseline of 48 events."""
+    log = order_log(load(spark, data_dir, "events"), series="event_type", time="ts", value="value", tiebreak=["event_id"])
+    counts = labels.incident_counts(labels.with_labels(log, LabelRule(window=48)))
+    return counts.withColumnRenamed("series_id", "event_type")
+
+
+def first_incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 readings around the first incident of each CPU series."""
+    context = incidents.around_first_incident(labels.with_labels(series(spark, data_dir, "cpu_readings", "value")))
+    return context.select("series_id", "idx", "rel_idx", "ts", "value", "label")
+
+
+def incident_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident that staff have marked, with its start, end, length and peak load."""
+    return incidents.intervals(series(spark, data_dir, "fleet_readings", "value", "label"))
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, where the z-score and the staff agree on incidents and where they do not."""
+    return labels.compare_with_supplied(series(spark, data_dir, "fleet_readings", "value", "label"))

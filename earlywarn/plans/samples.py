@@ -1,0 +1,56 @@
+"""Queries that prepare samples for training."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.config import ALL_METRICS, DEFAULTS
+from earlywarn.functions.numbers import is_finite
+from earlywarn.jobs.inference import RECENT_EXTRA_ROWS
+from earlywarn.jobs.upkeep import store_training_samples
+from earlywarn.operators import samples
+from earlywarn.operators.readings import latest_rows
+from earlywarn.operators.timeline import Timeline
+from earlywarn.plans.inputs import finite_series, series
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of the marked hosts: each sample's feature vector and whether an incident follows it."""
+    return store_training_samples(_marked_hosts(spark, data_dir), scratch_path(spark, "samples")).drop("split")
+
+
+def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per marked reading, whether an incident follows: as training sees it, and as inference reports it."""
+    targets = samples.with_target(series(spark, data_dir, "fleet_readings", "label"))
+    outcomes = samples.with_incident_ahead(targets, {"outcome": DEFAULTS.outcome_horizon})
+    return outcomes.rows.select("series_id", "idx", "reading_id", "target", "outcome")
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU readings that can be samples, the earlier four fifths for training and the rest for testing."""
+    split = samples.with_split(finite_series(spark, data_dir, "cpu_readings"))
+    return split.rows.where(samples.is_sample()).select("series_id", "idx", "ts", "split")
+
+
+def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each marked host's class balance, and whether a model of it could be measured."""
+    hosts = load(spark, data_dir, "fleet_readings").select("series_id").distinct()
+    balance = samples.class_balance(samples.mark_samples(_marked_hosts(spark, data_dir)), hosts)
+    status = samples.evaluation_status().alias("status")
+    return balance.select("series_id", "samples", "positives", "test_size", "test_incidents", status)
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that would even out the two classes in each marked host's training samples."""
+    return samples.balancing_weights(samples.class_balance(samples.mark_samples(_marked_hosts(spark, data_dir))))
+
+
+def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest CPU readings of each series: those that a scheduled inference run scores."""
+    readings = load(spark, data_dir, "cpu_readings").where(is_finite("value"))
+    latest = latest_rows(readings, DEFAULTS.features.lookback + RECENT_EXTRA_ROWS)
+    return latest.select("series_id", "age", "reading_id", "ts", "value")
+
+
+def _marked_hosts(spark: SparkSession, data_dir: str) -> Timeline:
+    return series(spark, data_dir, "fleet_readings", *ALL_METRICS, "label")

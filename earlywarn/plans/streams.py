@@ -1,0 +1,153 @@
+"""Queries that replay a table through a streaming job, with a stop and a restart on the way, and return its output."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS
+from earlywarn.functions.numbers import is_finite
+from earlywarn.jobs.retraining import retrain_pooled
+from earlywarn.models.bundles import save_bundle
+from earlywarn.operators.readings import order_readings
+from earlywarn.plans.inputs import SERVING, current_thresholds, stored_bundle
+from earlywarn.sources.csv_folder import write_lines_as_files
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import SCHEMAS, load
+from earlywarn.sources.versions import read_table
+from earlywarn.streaming.alerts import DebounceStream, InferenceStream
+from earlywarn.streaming.baseline import BaselineStream, read_baselines
+from earlywarn.streaming.features import ExtraFeatureStream, FeatureStream, LookbackStream, MovingAverageStream
+from earlywarn.streaming.feeds import is_late, open_feed, read_appended
+from earlywarn.streaming.fleet_files import FleetFileStream
+from earlywarn.streaming.replay import deliver, replay
+
+
+class _Folders:
+    """Fresh paths for one run of a stream."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        root = scratch_path(spark, "stream")
+        self.feed, self.state, self.bundle = f"{root}/feed", f"{root}/state", f"{root}/bundle"
+        self.output, self.alerts = f"{root}/output", f"{root}/alerts"
+
+
+def stream_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that holds each live CPU series' last day of values."""
+    at = _Folders(spark)
+    replay(load(spark, data_dir, "cpu_readings"), at.feed, lambda feed: LookbackStream(feed, at.output, at.state))
+    return read_table(spark, at.output)
+
+
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten CPU features of every live reading, from its last day."""
+    at, readings = _Folders(spark), load(spark, data_dir, "cpu_readings")
+    replay(readings, at.feed, lambda feed: FeatureStream(feed, at.output, at.state, SERVING.features))
+    return read_appended(spark, at.output)
+
+
+def stream_extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six features of memory and of traffic for every live host reading, from its last day."""
+    at, readings = _Folders(spark), load(spark, data_dir, "host_readings")
+    replay(readings, at.feed, lambda feed: ExtraFeatureStream(feed, at.output, at.state, SERVING.features))
+    return read_appended(spark, at.output)
+
+
+def stream_history_ema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live host reading's moving averages over the whole history, the same that training computes."""
+    at = _Folders(spark)
+    replay(load(spark, data_dir, "host_readings"), at.feed, lambda feed: MovingAverageStream(feed, at.output, at.state))
+    return read_appended(spark, at.output)
+
+
+def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-metric model's score for every live host reading, and whether it warns."""
+    at, readings = _Folders(spark), load(spark, data_dir, "host_readings")
+    bundle = stored_bundle(spark, data_dir, "multi", SERVING)
+    replay(readings, at.feed, lambda feed: InferenceStream(feed, bundle, at.alerts, at.state, at.output))
+    return read_appended(spark, at.output).select("series_id", "idx", "ts", "score", "threshold", "warning")
+
+
+def stream_inference_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table that live inference fills from the CPU feed and the stored CPU model."""
+    at, readings = _Folders(spark), load(spark, data_dir, "cpu_readings")
+    bundle = stored_bundle(spark, data_dir, "cpu", SERVING)
+    replay(readings, at.feed, lambda feed: InferenceStream(feed, bundle, at.alerts, at.state))
+    return read_appended(spark, at.alerts).select("series_id", "idx", "ts", "score", "threshold", "streak")
+
+
+def stream_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score of the live score feed with its streak of warnings, and whether it alerts."""
+    at, scores, thresholds = _Folders(spark), load(spark, data_dir, "score_log"), current_thresholds(spark, data_dir)
+    replay(scores, at.feed, lambda feed: DebounceStream(feed, thresholds, at.alerts, at.state, at.output))
+    return read_appended(spark, at.output).select("reading_id", "series_id", "ts", "streak", "alert")
+
+
+def stream_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each live CPU series' daily mean and spread, with its late and missing readings."""
+    at = _Folders(spark)
+    replay(load(spark, data_dir, "cpu_readings"), at.feed, lambda feed: BaselineStream(feed, at.output, at.state))
+    return read_baselines(spark, at.output)
+
+
+def stream_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all labelled files as they land, in two waves, and sum up the fleet table per file."""
+    at, lines = _Folders(spark), load(spark, data_dir, "fleet_csv")
+    lands_first = F.hash("file_name") < 0
+    for wave in (lands_first, ~lands_first):
+        write_lines_as_files(lines.where(wave), at.feed)
+        FleetFileStream(spark, at.feed, at.output, at.state).catch_up()
+    return (
+        read_appended(spark, at.output)
+        .groupBy(F.col("series_id").alias("file_name"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("label") == 1).alias("incidents"),
+            F.count_if(F.isnull("value")).alias("missing_values"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
+def retrain_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a three-metric model on all days but the last, then serve the last day live from the saved bundle."""
+    at, readings = _Folders(spark), load(spark, data_dir, "host_readings")
+    accepted = readings.where(is_finite(*ALL_METRICS) & ~is_late())
+    last_day = _last_day(accepted)
+    results = retrain_pooled(order_readings(accepted.where(F.col("ts").cast("date") < last_day)), at.bundle)
+
+    # A model that had nothing to learn from is not worth serving.
+    score_from = date.max if results.where(F.col("train_size") > 0).isEmpty() else last_day
+    replay(readings, at.feed, lambda feed: InferenceStream(feed, at.bundle, at.alerts, at.state, at.output, score_from))
+    return read_appended(spark, at.output).select("series_id", "idx", "ts", "score", "threshold", "streak", "alert")
+
+
+def serve_with_live_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live CPU score with the ``bundle_version`` that gave it, across a retraining that the stream runs through.
+
+    The stream starts on the stored model and thresholds, as version 1. On the last midnight a model is retrained on
+    all that has arrived and published as version 2. The running stream takes it up, and its windows and streaks go on.
+    """
+    at, readings = _Folders(spark), load(spark, data_dir, "cpu_readings")
+    before_midnight = F.col("arrived_at").cast("date") < _last_day(readings)
+    save_bundle(stored_bundle(spark, data_dir, "cpu", SERVING), at.bundle)
+    deliver(readings.where(before_midnight), at.feed)
+
+    stream = InferenceStream(open_feed(spark, at.feed, SCHEMAS["cpu_readings"]), at.bundle, at.alerts, at.state, at.output)
+    query = stream.start(processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        retrain_pooled(order_readings(readings.where(before_midnight)), at.bundle, SERVING)
+        deliver(readings.where(~before_midnight), at.feed)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stream.catch_up()
+    stream.finish()
+    scores = read_appended(spark, at.output)
+    return scores.select("series_id", "idx", "ts", "bundle_version", "score", "threshold", "streak", "alert")
+
+
+def _last_day(readings: DataFrame) -> date:
+    return readings.agg(F.max("ts").cast("date")).first()[0] or date.max

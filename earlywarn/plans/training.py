@@ -1,0 +1,89 @@
+"""Queries that train models and report on their held-out samples."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS
+from earlywarn.jobs import experiments, retraining
+from earlywarn.jobs.evaluation import evaluate_files
+from earlywarn.jobs.experiments import SIZES
+from earlywarn.models.bundles import load_bundle
+from earlywarn.operators.classification import CELLS
+from earlywarn.operators.readings import order_finite
+from earlywarn.operators.timeline import Timeline
+from earlywarn.plans.inputs import restored_folder, series
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def retrain_file_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model and a threshold for each metric file, and return how each did on the file's last samples."""
+    folder = restored_folder(spark, data_dir, "metric_csv")
+    results = retraining.retrain_files(spark, folder, scratch_path(spark, "bundle"))
+    name = F.col("series_id").alias("file_name")
+    return results.select(name, "n_rows", "incidents", *SIZES, "threshold", "roc_auc", *CELLS, "recall_met")
+
+
+def retrain_multivariate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model and a threshold for each host, from all the metrics that it reports."""
+    hosts = series(spark, data_dir, "host_readings", *ALL_METRICS)
+    results = retraining.retrain_per_series(hosts, scratch_path(spark, "bundle"))
+    return results.select("series_id", "n_features", *SIZES, "threshold", "roc_auc", "precision", "recall")
+
+
+def evaluate_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model of its own does on each labelled file, and the average over the files."""
+    results = evaluate_files(spark, restored_folder(spark, data_dir, "fleet_csv"), scratch_path(spark, "fleet-report"))
+    return results.select(
+        F.col("series_id").alias("file_name"),
+        *("status", "precision", "recall", "f1", "fpr", "roc_auc"),
+        *("threshold", "test_size", "test_incidents", "alerts_fired"),
+    )
+
+
+def retrain_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one CPU model for all series with a threshold for each, and return how it did on each."""
+    results = retraining.retrain_pooled(series(spark, data_dir, "cpu_readings", "value"), scratch_path(spark, "bundle"))
+    return results.select("series_id", *SIZES, "threshold", *CELLS, "pooled_auc")
+
+
+def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the CPU series that have drifted, and say for every checked series what was done."""
+    readings, saves = load(spark, data_dir, "cpu_readings"), load(spark, data_dir, "threshold_saves")
+    results = retraining.retrain_drifted(readings, saves, scratch_path(spark, "bundle"), scratch_path(spark, "thresholds"))
+    return results.select("series_id", "action", *SIZES, "threshold")
+
+
+def train_and_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one model on the marked hosts, and score their held-out samples with its saved copy."""
+    hosts, path = _three_metric_hosts(spark, data_dir), scratch_path(spark, "bundle")
+    experiments.train_and_save(hosts, path)
+    return experiments.score_holdout(hosts, path).select("series_id", "idx", "ts", "target", "score")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one model on the marked hosts, and show how often it consults each of its inputs."""
+    path = scratch_path(spark, "bundle")
+    experiments.train_and_save(_three_metric_hosts(spark, data_dir), path)
+    return experiments.split_importances(spark, load_bundle(spark, path).shared_model)
+
+
+def training_settings_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three choices of horizon, class weight and threshold rule make of the marked hosts."""
+    results = experiments.compare_recipes(_three_metric_hosts(spark, data_dir))
+    return results.select("setting", "horizon", *SIZES, "threshold", "roc_auc", "precision", "recall", "fpr")
+
+
+def metric_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model of the marked hosts that sees CPU alone, next to one that also sees memory and traffic."""
+    results = experiments.compare_metrics(_three_metric_hosts(spark, data_dir))
+    return results.select("variant", "n_features", *SIZES, "threshold", "roc_auc", "precision", "recall")
+
+
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model retrained every midnight would have done on each of the last three days."""
+    return experiments.walk_forward(_three_metric_hosts(spark, data_dir), scratch_path(spark, "daily-bundles"))
+
+
+def _three_metric_hosts(spark: SparkSession, data_dir: str) -> Timeline:
+    return order_finite(load(spark, data_dir, "fleet_readings"), ALL_METRICS).drop("reading_id")

@@ -1,0 +1,29 @@
+"""Queries that keep stored tables up to date, and return them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.jobs import upkeep
+from earlywarn.sources.files import scratch_path
+from earlywarn.sources.tables import load
+
+
+def merge_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU history after every day's deliveries have been merged into it: one reading per series and time."""
+    history = upkeep.merge_deliveries(load(spark, data_dir, "cpu_readings"), scratch_path(spark, "history"))
+    return history.select("series_id", "ts", "reading_id", "value", "arrived_at")
+
+
+def refresh_labels_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labels as they stood before the last day, add what arrived since, and show what that changed."""
+    readings, path = load(spark, data_dir, "cpu_readings"), scratch_path(spark, "labels")
+    last_day = readings.agg(F.max("ts").cast("date")).first()[0]
+    arrived_earlier = F.col("arrived_at").cast("date") < F.lit(last_day)
+    upkeep.refresh_labels(readings.where(arrived_earlier), path)
+    return upkeep.refresh_labels(readings.where(~arrived_earlier), path).drop("value")
+
+
+def upsert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of current thresholds after recalibrating every host that has logged scores."""
+    readings, scores, saves = (load(spark, data_dir, name) for name in ("fleet_readings", "score_log", "threshold_saves"))
+    return upkeep.recalibrate_thresholds(readings, scores, saves, scratch_path(spark, "thresholds"))

@@ -1,0 +1 @@
+"""Reading and writing: input tables, CSV folders and tables that are replaced atomically."""

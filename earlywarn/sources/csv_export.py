@@ -1,0 +1,59 @@
+"""Exports as CSV: series for other tools, and reports for people. An export replaces the earlier one atomically."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import ALL_METRICS
+from earlywarn.operators.lookups import join_lookup, salt_of
+from earlywarn.operators.readings import blank_missing
+from earlywarn.sources import versions
+from earlywarn.sources.csv_folder import TIME_FIELD
+
+_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def export_series(readings: DataFrame, path: str) -> None:
+    """Write each series in time order into a folder of its own. Missing metrics become empty fields.
+
+    A long series is written by several tasks, as parts in name order. A series' name may be too long or too odd for a
+    folder, so folders get a safe name, and an index beside them holds the real ones.
+    """
+    rows = (
+        blank_missing(readings)
+        .withColumn("tiebreak", F.spark_partition_id())
+        .repartitionByRange("series_id", "ts", "reading_id", "tiebreak")
+        .withColumn("series", _folder_name())
+        .sortWithinPartitions("series", "ts", "reading_id")
+        .select("series", F.col("ts").alias(TIME_FIELD), *ALL_METRICS)
+    )
+    with versions.next_version(readings.sparkSession, path) as folder:
+        rows.write.partitionBy("series").options(**_OPTIONS).csv(f"{folder}/csv")
+        readings.select("series_id").distinct().withColumn("series", _folder_name()).write.parquet(f"{folder}/index")
+
+
+def read_exported_series(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the current export, with their exact ``series_id``, ``ts`` and metrics."""
+    folder = versions.current_path(spark, path)
+    schema = f"{TIME_FIELD} timestamp_ntz, {', '.join(f'{metric} double' for metric in ALL_METRICS)}, series string"
+    rows = spark.read.schema(schema).options(**_OPTIONS).csv(f"{folder}/csv")
+    index = spark.read.schema("series_id string, series string").parquet(f"{folder}/index")
+    named = join_lookup(rows, index, "series", salt_of(TIME_FIELD))
+    return named.select("series_id", F.col(TIME_FIELD).alias("ts"), *ALL_METRICS)
+
+
+def export_report(rows: DataFrame, columns: Sequence[str], order: Sequence[str], path: str, decimals: int = 3) -> None:
+    """Write ``columns`` as CSV parts in name order, sorted by ``order`` and with a fixed number of decimals."""
+    types = dict(rows.dtypes)
+    shown = [
+        F.when(F.isnotnull(name), F.format_string(f"%.{decimals}f", name)).alias(name) if types[name] == "double" else name
+        for name in columns
+    ]
+    with versions.next_version(rows.sparkSession, path) as folder:
+        rows.orderBy(*order).select(shown).write.mode("append").csv(folder, header=True)
+
+
+def _folder_name() -> Column:
+    readable = F.regexp_replace(F.left("series_id", F.lit(64)), r"[^\w.-]", "_")
+    return F.concat_ws("-", readable, F.left(F.sha2("series_id", 256), F.lit(32)))

@@ -1,0 +1,202 @@
+"""Folders of CSV files, each of which is one series.
+
+Spark's CSV reader applies one layout to all files. These files each have their own, so they are read as text, and every
+line is bound by name to its file's header. Large files are still split over many tasks, and a bad line or a bad file
+never stops the read.
+
+A folder holds either plain files, or one ``file_name=...`` folder of ordered parts for each, as Spark writes them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from earlywarn.config import ALL_METRICS, DEFAULTS, EXTRA_METRICS, PRIMARY_METRIC, Settings
+from earlywarn.functions import csv_fields
+from earlywarn.operators.lookups import is_small, join_lookup, salt_of
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.files import checkpoint
+
+SUFFIX = ".csv"
+TIME_FIELD = "timestamp"
+
+# What the header of a file must name. Files that lack one of these are skipped.
+METRIC_FIELDS = (TIME_FIELD, PRIMARY_METRIC)
+FLEET_FIELDS = (TIME_FIELD, PRIMARY_METRIC, "label")
+
+_SPLIT = ["source", "offset"]
+
+
+def read_metric_files(spark: SparkSession, folder: str) -> Timeline:
+    """Each file with a time and a value as a series named after it, sorted by time and then by line."""
+    return _read_series(folder_lines(spark.read, folder), METRIC_FIELDS, ["ts"])
+
+
+def read_fleet_files(spark: SparkSession, folder: str) -> Timeline:
+    """Each file with a time, a value and a ``label`` as a series named after it, in the order of its lines."""
+    return _read_series(folder_lines(spark.read, folder), FLEET_FIELDS, [])
+
+
+def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the folder's CSV files, each with its file's URL-encoded name and the split that it was read in."""
+    text = reader.text(folder, lineSep="\n")
+    return text.select(
+        _encoded_name(text).alias("encoded_name"),
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+    ).where(F.col("encoded_name").endswith(SUFFIX))
+
+
+def accepted_rows(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The typed rows of ``folder_lines``, unordered, with the file's name as ``series_id``."""
+    return _accepted(lines, _splits(lines, required), required).drop("split_no", "ordinal")
+
+
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder as ``file_name``, ``line_no`` and ``line``. Other files than CSV are not opened, and get one empty line."""
+    lines = folder_lines(spark.read, folder).withColumnRenamed("encoded_name", "series_id")
+    ordered = Timeline.of(_with_ordinal(lines), [*_SPLIT, "ordinal"]).rows
+    listing = spark.read.format("binaryFile").load(folder)
+    others = listing.select(_encoded_name(listing).alias("name")).where(~F.col("name").endswith(SUFFIX)).distinct()
+    return ordered.select(_decode("series_id").alias("file_name"), (F.col("idx") + 1).alias("line_no"), "line").union(
+        others.select(_decode("name"), F.lit(1), F.lit(""))
+    )
+
+
+def write_lines_as_files(lines: DataFrame, folder: str) -> None:
+    """Restore archived ``file_name``, ``line_no`` and ``line`` rows as files in a folder that does not have them yet.
+
+    A large file is written by several tasks, as ordered parts. A file that has lost its header gets an empty one, so
+    that its first data line is not mistaken for it.
+    """
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first")).where(F.col("first") > 1)
+    whole = lines.select("file_name", "line_no", "line").union(firsts.select("file_name", F.lit(1), F.lit("")))
+    (
+        whole.withColumn("file_name", F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")))
+        .repartitionByRange("file_name", "line_no")
+        .sortWithinPartitions("file_name", "line_no")
+        .drop("line_no")
+        .write.mode("append")
+        .partitionBy("file_name")
+        .text(folder, lineSep="\n")
+    )
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Give each of the ``numbered_lines`` of metric files its ``verdict``, and say if it is ``complete``.
+
+    All lines of an unusable file are 'not csv' or 'bad header'. The others are 'header', 'empty', 'bad width',
+    'bad time' or 'accepted'. An accepted line is complete if it has a number for every metric that the header names.
+    """
+    headers = lines.where(F.col("line_no") == 1).withColumn("fields", csv_fields.split_fields(F.col("line")))
+    layouts = headers.select("file_name", *(place.alias(name) for name, place in _layout(F.col("fields")).items()))
+    typed = _typed(join_lookup(lines, layouts, "file_name", salt_of("line_no")), METRIC_FIELDS)
+    verdict = (
+        F.when(~F.col("file_name").endswith(SUFFIX), "not csv")
+        .when(~_names_all(METRIC_FIELDS), "bad header")
+        .when(F.col("line_no") == 1, "header")
+        .when(F.col("line") == "", "empty")
+        .when(~F.col("fits"), "bad width")
+        .when(F.isnull("ts"), "bad time")
+        .otherwise("accepted")
+    )
+    complete = F.col("verdict") == "accepted"
+    for metric in ALL_METRICS:
+        complete &= F.isnull(f"at_{metric}") | F.isnotnull(metric)
+    return typed.withColumn("verdict", verdict).select(*lines.columns, "verdict", complete.alias("complete"))
+
+
+def summarise_checks(checked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per file of ``check_lines``: its ``status`` and, if it can be read, its number of lines by verdict."""
+    verdict = F.col("verdict")
+    unusable = F.when(F.bool_or(verdict == "not csv"), "not csv").when(F.bool_or(verdict == "bad header"), "bad header")
+    counts = {
+        "empty_lines": F.count_if(verdict == "empty"),
+        "bad_width": F.count_if(verdict == "bad width"),
+        "bad_time": F.count_if(verdict == "bad time"),
+        "accepted": F.count_if(verdict == "accepted"),
+        "complete": F.count_if("complete"),
+    }
+    is_short = counts["complete"] < settings.features.lookback + settings.horizon
+    return checked.groupBy("file_name").agg(
+        unusable.when(is_short, "too short").otherwise("ok").alias("status"),
+        *(F.when(unusable.isNull(), count).alias(name) for name, count in counts.items()),
+    )
+
+
+def _read_series(lines: DataFrame, required: Sequence[str], order: Sequence[str]) -> Timeline:
+    splits = _splits(lines, required)
+    sizes = splits.groupBy("series_id").agg(F.sum("lines").alias("count"))
+    series = Timeline.of(_accepted(lines, splits, required), [*order, "split_no", "ordinal"], sizes)
+    return series.drop("split_no", "ordinal")
+
+
+def _splits(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """One row for each split of a usable file, with the layout of that file's header."""
+    # Only a line that mentions the time field can be a usable header, which spares the others from being split.
+    fields = F.when(F.col("line").contains(TIME_FIELD), csv_fields.split_fields(F.col("line")))
+    layout = _layout(F.col("fields"))
+    in_file = Window.partitionBy("encoded_name").orderBy(*_SPLIT)
+    return checkpoint(
+        _with_ordinal(lines)
+        .withColumn("fields", fields)
+        .groupBy("encoded_name", *_SPLIT)
+        .agg(F.count("*").alias("lines"), *(F.min_by(place, "ordinal").alias(name) for name, place in layout.items()))
+        .withColumns({"split_no": F.row_number().over(in_file)} | {name: F.first(name).over(in_file) for name in layout})
+        .where(_names_all(required))
+        .withColumn("series_id", _decode("encoded_name"))
+        .drop("encoded_name")
+    )
+
+
+def _accepted(lines: DataFrame, splits: DataFrame, required: Sequence[str]) -> DataFrame:
+    # Joining on the split, not on the file, bounds every key by the size of a split. Headers fail as bad times.
+    bound = _with_ordinal(lines).join(F.broadcast(splits) if is_small(splits) else splits, _SPLIT)
+    reports = [F.isnotnull(f"at_{metric}").alias(f"has_{metric}") for metric in EXTRA_METRICS]
+    labels = ["label"] if "label" in required else []
+    return (
+        _typed(bound, required)
+        .where(F.col("fits") & F.isnotnull("ts"))
+        .select("series_id", "split_no", "ordinal", "ts", *ALL_METRICS, *labels, *reports)
+    )
+
+
+def _layout(header: Column) -> dict[str, Column]:
+    places = {f"at_{name}": csv_fields.place_of(header, name) for name in (*FLEET_FIELDS, *EXTRA_METRICS)}
+    return {"width": F.array_size(header), **places}
+
+
+def _names_all(required: Sequence[str]) -> Column:
+    return F.least(*(F.isnotnull(f"at_{name}") for name in required))
+
+
+def _typed(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Add ``fits`` (the header's width), ``ts`` and the numbers to lines that carry their file's layout."""
+    names = dict.fromkeys((*required, *ALL_METRICS))
+    texts = {f"{name}_text": csv_fields.unquote(F.try_element_at("fields", f"at_{name}")) for name in names}
+    typed = [
+        (F.array_size("fields") == F.col("width")).alias("fits"),
+        csv_fields.to_time(F.col(f"{TIME_FIELD}_text")).alias("ts"),
+        *(csv_fields.to_number(F.col(f"{metric}_text")).alias(metric) for metric in ALL_METRICS),
+    ]
+    if "label" in required:
+        typed.append(csv_fields.to_label(F.col("label_text")).alias("label"))
+    # Unpacking the values from an array keeps later filters from being rewritten into a second parse of the line.
+    split = lines.withColumn("fields", csv_fields.split_fields(F.col("line")))
+    return split.withColumns(texts).select(*lines.columns, F.inline(F.array(F.struct(*typed))))
+
+
+def _with_ordinal(lines: DataFrame) -> DataFrame:
+    """Add a number that grows with each line of a split."""
+    return lines.withColumn("ordinal", F.monotonically_increasing_id())
+
+
+def _encoded_name(files: DataFrame) -> Column:
+    return F.col("file_name" if "file_name" in files.columns else "_metadata.file_name").cast("string")
+
+
+def _decode(encoded: str) -> Column:
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -1,0 +1,120 @@
+"""Shared storage: scratch folders, reliable checkpoints and the few file operations that jobs need.
+
+All paths go through Hadoop's file system layer, so they may be on any store that Spark can write to. Publishing relies
+on an atomic rename of folders, as the checkpoints of Structured Streaming do.
+"""
+
+import json
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Only a session in local mode may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="earlywarn-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/earlywarn/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with ``prefix``; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document to a new file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder to write into, and rename it to the new ``path`` once the block has succeeded.
+
+    Readers see all of the content or none of it, and nothing is ever overwritten.
+    """
+    parent = path.rstrip("/").rpartition("/")[0] or "."
+    staging = f"{parent}/_staging/{uuid.uuid4().hex}"
+    system, source = _locate(spark, staging)
+    target = _locate(spark, path)[1]
+    system.mkdirs(source)
+    try:
+        yield staging
+        if system.exists(target) or not system.rename(source, target):
+            raise FileExistsError(f"could not publish {path}: another writer was first")
+    finally:
+        system.delete(source, True)
+
+
+class OwnFolders:
+    """Publishes folders and remembers them, so that a long-running job can clear up after itself and nobody else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    @contextmanager
+    def publishing(self, path: str) -> Iterator[str]:
+        with publishing(self._spark, path) as staging:
+            yield staging
+        self._paths.append(path)
+
+    def keep_newest(self, count: int) -> None:
+        """Remove the folders published through this object, but for the newest ``count``."""
+        while len(self._paths) > count:
+            system, location = _locate(self._spark, self._paths.pop(0))
+            system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,50 @@
+"""The input tables and their declared schemas."""
+
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_READING = "reading_id bigint, series_id string, ts timestamp_ntz"
+_THREE_METRICS = "value double, ram_pct double, network_in double"
+_LINES = "file_name string, line_no bigint, line string"
+
+TREES_TYPE = "array<struct<nodes: array<struct<feature: int, cut: double, low: int, high: int, weight: double>>>>"
+
+SCHEMAS = {
+    "cpu_readings": f"{_READING}, value double, arrived_at timestamp_ntz",
+    "host_readings": f"{_READING}, {_THREE_METRICS}, arrived_at timestamp_ntz",
+    "fleet_readings": f"{_READING}, {_THREE_METRICS}, label int",
+    "score_log": f"{_READING}, score double, arrived_at timestamp_ntz",
+    "threshold_saves": "series_id string, saved_at timestamp_ntz, threshold double",
+    "stored_models": f"model_name string, metrics array<string>, trees {TREES_TYPE}",
+    "metric_csv": _LINES,
+    "fleet_csv": _LINES,
+    "events": "event_id bigint, ts timestamp_ntz, event_type string, value double",
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the tables in ``SCHEMAS`` from the folder that holds them."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A DataFrame of a few literal rows. Built through Arrow, it has a known size and needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def require_columns(present: Iterable[str], needed: Iterable[str], needed_by: str) -> None:
+    """Fail early, and by name, when an input lacks columns."""
+    missing = sorted(set(needed) - set(present))
+    if missing:
+        raise ValueError(f"{needed_by} needs columns that the input lacks: {', '.join(missing)}")

@@ -1,0 +1,97 @@
+"""Tables that are replaced or updated without ever being half written.
+
+A table is a folder of numbered versions. A writer publishes the next one whole, and readers take the newest, so a job
+that stops midway leaves the earlier table in service. Old versions are left to the store's retention rules.
+"""
+
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.sources import files
+from earlywarn.sources.tables import small_table
+
+_PREFIX = "version-"
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """The published versions of a table, oldest first."""
+    return sorted(int(name.removeprefix(_PREFIX)) for name in files.children(spark, table, _PREFIX))
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table}/{_PREFIX}{version:06d}"
+
+
+def current_version(spark: SparkSession, table: str) -> int:
+    published = versions(spark, table)
+    if not published:
+        raise FileNotFoundError(f"nothing has been saved at {table}")
+    return published[-1]
+
+
+def current_path(spark: SparkSession, table: str) -> str:
+    return version_path(table, current_version(spark, table))
+
+
+@contextmanager
+def next_version(spark: SparkSession, table: str) -> Iterator[str]:
+    """Yield an empty folder that becomes the table's current version if the block succeeds."""
+    with files.publishing(spark, version_path(table, max(versions(spark, table), default=0) + 1)) as folder:
+        yield folder
+
+
+def replace_table(rows: DataFrame, table: str) -> DataFrame:
+    """Store the rows as the table's next version, and return them as read back."""
+    spark = rows.sparkSession
+    with next_version(spark, table) as folder:
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(current_path(spark, table))
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table that ``replace_table`` wrote."""
+    return spark.read.parquet(current_path(spark, table))
+
+
+class DailyTable:
+    """A table with a date column ``day``, in which an update rewrites only the days that it touches.
+
+    Each version holds the rewritten days, and a manifest of the version in which every day now lies and of the loads
+    that have been applied.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self._version = max(versions(spark, path), default=0)
+        self._days: dict[str, int] = {}
+        self._loads: dict[str, str] = {}
+        if self._version:
+            manifest = files.read_json(spark, f"{version_path(path, self._version)}/manifest.json")
+            self._days, self._loads = manifest["days"], manifest["loads"]
+
+    def has_applied(self, load: str, fingerprint: str) -> bool:
+        """Whether the last update under the name ``load`` came with this fingerprint."""
+        return self._loads.get(load) == fingerprint
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The whole table, or only some days."""
+        wanted = self._days.keys() if days is None else self._days.keys() & map(date.isoformat, days)
+        folders = [f"{version_path(self._path, self._days[day])}/rows/folder={day}" for day in sorted(wanted)]
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def update(self, days: Collection[date], change: Callable[[DataFrame], DataFrame], load: str, fingerprint: str) -> None:
+        """Replace the rows of ``days`` by ``change`` of them, in one atomic step."""
+        version = self._version + 1
+        changed = change(self.read(days))
+        with files.publishing(self._spark, version_path(self._path, version)) as folder:
+            changed.withColumn("folder", changed["day"]).write.partitionBy("folder").parquet(f"{folder}/rows")
+            written = [name.removeprefix("folder=") for name in files.children(self._spark, f"{folder}/rows", "folder=")]
+            untouched = {day: held for day, held in self._days.items() if date.fromisoformat(day) not in days}
+            manifest = {"days": untouched | dict.fromkeys(written, version), "loads": self._loads | {load: fingerprint}}
+            files.write_json(self._spark, f"{folder}/manifest.json", manifest)
+        self._version, self._days, self._loads = version, manifest["days"], manifest["loads"]

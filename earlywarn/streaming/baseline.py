@@ -1,0 +1,56 @@
+"""A stream that tracks each series' daily level and spread, and the readings that live inference loses."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import PRIMARY_METRIC
+from earlywarn.functions.numbers import is_finite
+from earlywarn.sources.files import checkpoint
+from earlywarn.sources.versions import DailyTable
+from earlywarn.streaming.feeds import ALLOWED_LATENESS, Stream, is_late
+
+_KEY = ["series_id", "day"]
+_SCHEMA = "series_id string, day date, accepted bigint, late bigint, missing bigint, day_mean double, day_std double"
+
+
+class BaselineStream(Stream):
+    """A streaming aggregation by series and day, upserted into a table whenever a row of it changes.
+
+    It has no watermark, because a reading counts as late however late it is. Its state is one short row per series and
+    day, and hot series are combined before the shuffle.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, feed: DataFrame, table: str, state_path: str, lateness: timedelta = ALLOWED_LATENESS) -> None:
+        late, finite = is_late(lateness), is_finite(PRIMARY_METRIC)
+        accepted = F.when(~late & finite, F.col(PRIMARY_METRIC))
+        days = feed.groupBy("series_id", F.col("ts").cast("date").alias("day")).agg(
+            F.count(accepted).alias("accepted"),
+            F.count_if(late).alias("late"),
+            F.count_if(~late & ~finite).alias("missing"),
+            F.avg(accepted).alias("day_mean"),
+            F.stddev_samp(accepted).alias("day_std"),
+        )
+        super().__init__(days, state_path)
+        self.table = table
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed even if the table has it already: that is what moves the aggregation's state on.
+        changed = checkpoint(batch)
+        table = DailyTable(self.spark, self.table, _SCHEMA)
+        if not table.has_applied(self.state_path, str(batch_id)):
+            days = changed.agg(F.collect_set("day")).first()[0]
+            table.update(
+                days,
+                lambda stored: stored.join(changed, _KEY, "left_anti").unionByName(changed),
+                load=self.state_path,
+                fingerprint=str(batch_id),
+            )
+
+
+def read_baselines(spark: SparkSession, table: str) -> DataFrame:
+    """The table that a ``BaselineStream`` keeps."""
+    return DailyTable(spark, table, _SCHEMA).read()

@@ -1,0 +1,72 @@
+"""What all streams have in common: their feed, their life cycle, and tables that get each row once."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import timedelta
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from earlywarn.sources import files
+
+# A reading that reaches the collector later than this after it was taken is not used live.
+ALLOWED_LATENESS = timedelta(hours=1)
+
+
+def feed_schema(numbers: Sequence[str]) -> str:
+    """The schema of a feed of readings with these metrics, or of scores."""
+    measured = ", ".join(f"{name} double" for name in numbers)
+    return f"reading_id bigint, series_id string, ts timestamp_ntz, {measured}, arrived_at timestamp_ntz"
+
+
+def open_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A stream of the Parquet files that land anywhere under a folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def is_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:
+    """Lateness is a property of the row, not of the batch that it falls into, so every run agrees on it."""
+    return F.col("arrived_at") - F.col("ts") > F.expr(f"INTERVAL {lateness // timedelta(microseconds=1)} MICROSECONDS")
+
+
+def append_once(rows: DataFrame, table: str, step: int) -> None:
+    """Append the rows of one step to a table, unless an earlier attempt at that step already has."""
+    folder = f"{table}/step={step}"
+    if not files.exists(rows.sparkSession, folder):
+        with files.publishing(rows.sparkSession, folder) as staging:
+            rows.write.mode("append").parquet(staging)
+
+
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """All that ``append_once`` has put into a table."""
+    return spark.read.parquet(table).drop("step")
+
+
+class Stream(ABC):
+    """A streaming job that can be stopped at any moment. A new one on the same ``state_path`` carries on from there."""
+
+    output_mode = "append"
+
+    def __init__(self, source: DataFrame, state_path: str) -> None:
+        self.spark = source.sparkSession
+        self.source = source
+        self.state_path = state_path
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch. After a failure it is handed over again, and must then not count twice."""
+
+    def start(self, **trigger: Any) -> StreamingQuery:
+        """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
+        writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = writer.trigger(**trigger) if trigger else writer
+        return writer.option("checkpointLocation", f"{self.state_path}/checkpoint").start()
+
+    def catch_up(self) -> None:
+        """Process all that has arrived so far, and stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def finish(self) -> None:
+        """Give out whatever is still held back. Call it when the input has ended and the query is not running."""

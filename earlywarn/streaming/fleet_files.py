@@ -1,0 +1,17 @@
+"""A stream that loads labelled CSV files as they land."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.sources import csv_folder
+from earlywarn.streaming.feeds import Stream, append_once
+
+
+class FleetFileStream(Stream):
+    """Appends the typed rows of each new file in a folder to a table, once. Files must land whole."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, state_path: str) -> None:
+        super().__init__(csv_folder.folder_lines(spark.readStream, folder), state_path)
+        self.table = table
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        append_once(csv_folder.accepted_rows(batch, csv_folder.FLEET_FIELDS), self.table, batch_id)

@@ -1,0 +1,40 @@
+"""Backfill: run a streaming job over a stored table, in the order in which its rows arrived."""
+
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.sources import files
+from earlywarn.streaming.feeds import Stream, open_feed
+
+
+def in_deliveries(rows: DataFrame, count: int) -> list[DataFrame]:
+    """All the rows, as ``count`` deliveries of similar size in order of ``arrived_at``."""
+    if count == 1:
+        return [rows]
+    arrival = F.col("arrived_at")
+    quantiles = F.percentile_approx(arrival, [place / count for place in range(1, count)], 10 * count)
+    found = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    before = [F.lit(False), *(arrival < F.lit(border).cast("timestamp_ntz") for border in found), F.lit(True)]
+    return [rows.where(~earlier & so_far) for earlier, so_far in pairwise(before)]
+
+
+def deliver(rows: DataFrame, feed_folder: str) -> None:
+    """Land rows in a feed all at once, as the next delivery."""
+    number = len(files.children(rows.sparkSession, feed_folder, "delivery-"))
+    with files.publishing(rows.sparkSession, f"{feed_folder}/delivery-{number:06d}") as folder:
+        rows.write.mode("append").parquet(folder)
+
+
+def replay(rows: DataFrame, feed_folder: str, job: Callable[[DataFrame], Stream], deliveries: int = 2) -> None:
+    """Feed the rows to the stream that ``job`` makes of a feed, and finish it.
+
+    The stream is stopped after each delivery and made anew for the next, so only its saved state carries over.
+    """
+    for delivery in in_deliveries(rows, deliveries):
+        deliver(delivery, feed_folder)
+        stream = job(open_feed(rows.sparkSession, feed_folder, rows.schema.toDDL()))
+        stream.catch_up()
+    stream.finish()
