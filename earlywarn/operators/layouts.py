@@ -56,8 +56,8 @@ class Whole:
     def renumber(self, rows: DataFrame) -> DataFrame:
         return self.number(rows, ["idx"])
 
-    def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str], Column]:
-        return rows, [SERIES], F.lit(True)
+    def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str]]:
+        return rows.withColumn("own", F.lit(True)), [SERIES]
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         return rows.join(per_series, SERIES, "left")
@@ -103,13 +103,13 @@ class Blocked:
         place = F.row_number().over(Window.partitionBy(SERIES, BLOCK).orderBy("idx")) - 1
         return self._count_on(rows, self._block_starts(rows), place)
 
-    def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str], Column]:
-        blocks = F.sequence(self._block(-after), self._block(before))
-        return rows.withColumn(BLOCK, F.explode(blocks)), [SERIES, BLOCK], F.col(BLOCK) == self._block()
+    def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str]]:
+        copies = rows.withColumn(BLOCK, F.explode(F.sequence(self._block(-after), self._block(before))))
+        return copies.withColumn("own", F.col(BLOCK) == self._block()), [SERIES, BLOCK]
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         if self.series_ids is None:
-            return join_salted(checkpoint(rows), per_series, SERIES, self._block())
+            return join_salted(checkpoint(rows), per_series, SERIES, F.spark_partition_id())
         return rows.join(F.broadcast(per_series.where(F.col(SERIES).isin(*self.series_ids))), SERIES, "left")
 
     def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -140,7 +140,7 @@ def _extended_schema(rows: DataFrame, added: str) -> StructType:
 
 
 def _extend(stretch: Stretch, compute: Compute | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    wanted = stretch["_wanted"] & (compute is not None)
+    wanted = stretch["_wanted"] & stretch["own"] & (compute is not None)
     places = np.flatnonzero(wanted)
     yield from _complete(stretch.rows.filter(~wanted), {}, schema)
     for start in range(0, len(places), CHUNK_ROWS):

@@ -140,21 +140,16 @@ class Timeline:
         return self.map_stretches(step, before, after)
 
     def map_stretches(self, step: Step, before: int = 0, after: int = 0) -> Timeline:
-        """Let ``step`` add columns to stretches of rows, each padded with its neighbours. The padding is then dropped."""
+        """Let ``step`` add columns to stretches of rows, each padded with as many neighbours as it asks for.
 
-        def on_part(layout: Layout, rows: DataFrame) -> DataFrame:
-            padded, keys, is_own = layout.stretches(rows, before, after)
-            return step(padded, keys).where(is_own).drop(BLOCK)
-
-        return self._each(on_part)
+        The column ``own`` is false on the padding, which is dropped afterwards.
+        """
+        stepped = self._each(lambda layout, rows: step(*layout.stretches(rows, before, after)))
+        return stepped.where(F.col("own")).drop("own", BLOCK)
 
     def reduce_stretches(self, step: Step, before: int) -> DataFrame:
-        """Let ``step`` sum up stretches of rows, each padded with earlier rows, on which the column ``own`` is false."""
-        results = []
-        for layout, rows in self.parts:
-            padded, keys, is_own = layout.stretches(rows, before, 0)
-            results.append(step(padded.withColumn("own", is_own), keys))
-        return reduce(DataFrame.unionByName, results)
+        """Let ``step`` sum up stretches of rows that are padded as in ``map_stretches``."""
+        return reduce(DataFrame.unionByName, (step(*layout.stretches(rows, before, 0)) for layout, rows in self.parts))
 
     def seed_fading_sums(self, sums: Mapping[str, FadingSum]) -> Timeline:
         """Add a column for each sum: its value where a stretch has to take over from earlier rows, and null elsewhere.

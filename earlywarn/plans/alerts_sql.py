@@ -1,0 +1,58 @@
+"""The results of the queries in ``alerts``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import (
+    CASES,
+    IN_ORDER,
+    LOGGED_SCORES,
+    PRECISION_AND_RECALL,
+    SAVED_OR_DEFAULT,
+    confusion,
+    numbered,
+    with_streaks,
+    with_thresholds,
+)
+
+_SCORES = "(SELECT DISTINCT reading_id, series_id, ts, score FROM score_log WHERE isfinite(score))"
+
+SCORED_TIMELINE = f"""
+SELECT reading_id, series_id, ts, CASE WHEN isfinite(value) THEN value END AS value, label, score, threshold,
+       score >= threshold AS warning, score > threshold AS above
+FROM {with_thresholds("fleet_readings")} JOIN {LOGGED_SCORES} USING (reading_id)"""
+
+THRESHOLD_WARNINGS_AS_OF = f"""
+SELECT reading_id, scored.series_id, ts, score, saved_at, {SAVED_OR_DEFAULT} AS threshold, score >= threshold AS warning
+FROM {_SCORES} scored
+ASOF LEFT JOIN (SELECT series_id, saved_at, threshold AS saved FROM threshold_saves) save
+    ON save.series_id = scored.series_id AND ts >= saved_at"""
+
+DEBOUNCED_ALERTS_WITHOUT_MESSAGE = f"""
+SELECT reading_id, series_id, ts, score, threshold, streak FROM {with_streaks(numbered(_SCORES))} WHERE streak >= 3"""
+
+DAILY_ALERT_COUNTS = f"""
+SELECT series_id, ts::DATE AS day, count(*) AS ticks, count(*) FILTER (score >= threshold) AS warnings,
+       count(*) FILTER (streak >= 3) AS alerts, count(*) FILTER (streak = 3) AS episodes
+FROM {with_streaks(numbered(_SCORES))} GROUP BY ALL"""
+
+DEBOUNCE_SWEEP = f"""
+SELECT *, {PRECISION_AND_RECALL}
+FROM (
+    SELECT in_a_row::INT AS in_a_row, {confusion("streak >= in_a_row")}
+    FROM range(1, 7) choice (in_a_row)
+    LEFT JOIN (SELECT *, unnest(range(1, 7)) AS in_a_row FROM {with_streaks(CASES)}) USING (in_a_row)
+    GROUP BY in_a_row)"""
+
+DETECTION_LEAD_TIME = f"""
+WITH marked AS MATERIALIZED {numbered("fleet_readings")},
+scored AS (FROM marked JOIN {LOGGED_SCORES} USING (reading_id)),
+alert AS (FROM {with_streaks("scored")} WHERE streak >= 3),
+onset AS (SELECT * FROM marked QUALIFY label = 1 AND lag(label) OVER ({IN_ORDER}) IS DISTINCT FROM 1)
+SELECT onset.series_id, onset.idx AS start_idx, onset.ts AS start_ts, (onset.idx - min(alert.idx))::INT AS lead_ticks,
+       (epoch_us(onset.ts) - epoch_us(arg_min(alert.ts, alert.idx))) / 60e6 AS lead_minutes
+FROM onset LEFT JOIN alert ON alert.series_id = onset.series_id AND alert.idx BETWEEN onset.idx - 6 AND onset.idx - 1
+GROUP BY onset.series_id, onset.idx, onset.ts"""
+
+INCIDENT_INTERVAL_RECALL = f"""
+SELECT grouping(host) = 1 AS is_total, coalesce(host, 'TOTAL') AS series_id, count(start_idx) AS incidents,
+       count(lead_ticks) AS caught, caught / nullif(incidents, 0) AS recall
+FROM (SELECT DISTINCT series_id AS host FROM fleet_readings) LEFT JOIN ({DETECTION_LEAD_TIME}) ON series_id = host
+GROUP BY ROLLUP (host)"""

@@ -1,0 +1,59 @@
+"""The results of the queries in ``diagnostics``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import LATEST_SAVES, THREE_METRICS, all_readings, finite_readings, labelled
+
+CADENCE_AUDIT = """
+WITH step AS (
+    SELECT series_id, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series_id ORDER BY ts))) / 1e6 AS seconds
+    FROM (SELECT DISTINCT series_id, ts FROM cpu_readings)),
+spacing AS (
+    SELECT series_id, count(*) FILTER (seconds > 300) AS long_steps, count(*) FILTER (seconds < 300) AS short_steps,
+           max(seconds) AS longest_step
+    FROM step GROUP BY series_id)
+SELECT series_id, count(*) AS n_rows, count(*) - count(*) FILTER (isfinite(value)) AS missing_values,
+       count(*) - count(DISTINCT reading_id) AS repeated_rows,
+       count(DISTINCT reading_id) - count(DISTINCT ts) AS repeated_times, long_steps, short_steps, longest_step,
+       min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (isfinite(value)) >= 294 AS long_enough
+FROM cpu_readings JOIN spacing USING (series_id) GROUP BY series_id, long_steps, short_steps, longest_step"""
+
+AUTOCORRELATION = f"""
+WITH centred AS MATERIALIZED (
+    SELECT series_id, idx, value - avg(value) OVER whole AS d, min(value) OVER whole < max(value) OVER whole AS varies
+    FROM {finite_readings("cpu_readings")} WINDOW whole AS (PARTITION BY series_id)),
+sums AS (
+    SELECT later.series_id, lag, later.varies, sum(later.d * earlier.d) AS total
+    FROM (SELECT *, unnest(range(401)) AS lag FROM centred) later
+    JOIN centred earlier ON earlier.series_id = later.series_id AND earlier.idx = later.idx - lag
+    GROUP BY ALL)
+SELECT series_id, lag::INT AS lag,
+       CASE WHEN varies THEN total / first(total) OVER (PARTITION BY series_id ORDER BY lag) END AS acf
+FROM sums"""
+
+LEADING_INDICATOR_LAGS = f"""
+WITH host AS MATERIALIZED {all_readings("host_readings", THREE_METRICS)},
+wanted AS (
+    SELECT *, unnest(range(51)) AS lag FROM (SELECT *, unnest(['ram_pct', 'network_in']) AS metric FROM host)),
+pair AS (
+    SELECT wanted.series_id, metric, lag, wanted.value AS x, if(metric = 'ram_pct', host.ram_pct, host.network_in) AS y
+    FROM wanted LEFT JOIN host ON host.series_id = wanted.series_id AND host.idx = wanted.idx - lag)
+SELECT series_id, metric, lag::INT AS lag, count(x + y) AS pairs,
+       CASE WHEN min(x + 0 * y) < max(x + 0 * y) AND min(y + 0 * x) < max(y + 0 * x) THEN corr(x, y) END AS correlation
+FROM pair GROUP BY series_id, metric, lag"""
+
+HOURLY_PROFILE = f"""
+SELECT series_id, hour(ts)::INT AS hour_of_day, count(*) AS n_rows, avg(value) AS mean_value,
+       count(*) FILTER (label = 1) AS incidents
+FROM {labelled(all_readings("cpu_readings"))} GROUP BY ALL"""
+
+BASELINE_DRIFT = f"""
+WITH ranked AS (
+    SELECT series_id, saved_at, value, ts <= saved_at AS is_base,
+           count(*) FILTER (ts <= saved_at) OVER whole AS base_rows, count(*) FILTER (ts > saved_at) OVER whole AS recent_rows,
+           count(*) FILTER (ts <= saved_at) OVER lower AS base_below, count(*) FILTER (ts > saved_at) OVER lower AS recent_below
+    FROM cpu_readings JOIN {LATEST_SAVES} USING (series_id) WHERE isfinite(value)
+    WINDOW whole AS (PARTITION BY series_id), lower AS (PARTITION BY series_id ORDER BY value))
+SELECT series_id, saved_at AS trained_at, base_rows, recent_rows,
+       avg(value) FILTER (is_base) AS base_mean, avg(value) FILTER (NOT is_base) AS recent_mean,
+       max(abs(base_below / base_rows - recent_below / recent_rows)) AS distance,
+       4 * max(abs(base_below * recent_rows - recent_below * base_rows)) > base_rows * recent_rows AS drifted
+FROM ranked WHERE base_rows > 0 AND recent_rows > 0 GROUP BY series_id, saved_at, base_rows, recent_rows"""

@@ -1,0 +1,106 @@
+"""The results of the queries in ``evaluation``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import (
+    CASES,
+    F1,
+    FPR,
+    PRECISION_AND_RECALL,
+    area,
+    confusion,
+    curve,
+    renumbered,
+    share,
+    with_thresholds,
+    youden,
+)
+
+_POOLED = f"(SELECT * REPLACE ('TOTAL' AS series_id) FROM {CASES})"
+_WARNINGS = confusion("score >= threshold")
+
+
+def _j_on_late(thresholds: str) -> str:
+    return f"""(
+        SELECT series_id, threshold, tp / (tp + fn) - fp / (fp + tn) AS j
+        FROM (
+            SELECT series_id, threshold, {_WARNINGS}
+            FROM late JOIN {thresholds} USING (series_id) WHERE NOT fallback GROUP BY series_id, threshold))"""
+
+
+CONFUSION_METRICS = f"""
+SELECT *, {PRECISION_AND_RECALL}, {F1}, {FPR}, tp > 0 AND 5 * tp >= 4 * (tp + fn) AS recall_met
+FROM (SELECT series_id, {_WARNINGS} FROM {with_thresholds(CASES)} GROUP BY series_id)"""
+
+CLASSIFICATION_REPORT = f"""
+WITH class AS (
+    SELECT series_id, entry::VARCHAR AS entry, {PRECISION_AND_RECALL}, {F1}, tp + fn AS support, tp
+    FROM (
+        SELECT series_id, entry, count(*) FILTER (guess = entry AND target = entry) AS tp,
+               count(*) FILTER (guess = entry AND target <> entry) AS fp,
+               count(*) FILTER (guess <> entry AND target = entry) AS fn
+        FROM (SELECT *, (score >= threshold)::INT AS guess, unnest([0, 1]) AS entry FROM {with_thresholds(CASES)})
+        GROUP BY series_id, entry)
+    WHERE tp + fp + fn > 0)
+SELECT * EXCLUDE (tp) FROM class
+UNION ALL
+SELECT series_id, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM class GROUP BY series_id
+UNION ALL
+SELECT series_id, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support)::BIGINT
+FROM class GROUP BY series_id
+UNION ALL
+SELECT series_id, 'accuracy', NULL, NULL, sum(tp) / sum(support), sum(support)::BIGINT FROM class GROUP BY series_id"""
+
+ROC_CURVE = f"""
+WITH point AS {curve(CASES)}
+SELECT series_id, threshold, tp, fp, tp / nullif(positives, 0) AS tpr, fp / nullif(negatives, 0) AS fpr
+FROM (
+    (SELECT * FROM point WINDOW w AS (PARTITION BY series_id ORDER BY threshold DESC)
+     QUALIFY coalesce(lag(tp) OVER w + lead(tp) OVER w <> 2 * tp OR lag(fp) OVER w + lead(fp) OVER w <> 2 * fp, true))
+    UNION ALL
+    SELECT DISTINCT series_id, 'inf'::DOUBLE, 0, 0, positives, negatives FROM point)"""
+
+ROC_AUC = f"""
+SELECT false AS is_total, * FROM {area(CASES)}
+UNION ALL
+SELECT true, 'TOTAL', coalesce(max(positives), 0), coalesce(max(negatives), 0), max(roc_auc) FROM {area(_POOLED)}"""
+
+YOUDEN_THRESHOLD = f"""
+SELECT series_id, threshold, avg((score >= threshold)::INT) FILTER (target = 1) AS tpr,
+       avg((score >= threshold)::INT) FILTER (target = 0) AS fpr, fallback
+FROM {CASES} JOIN {youden(CASES)} USING (series_id) GROUP BY series_id, threshold, fallback"""
+
+RECALL_TARGET_THRESHOLD = f"""
+SELECT series_id, threshold, tp + fp AS warnings, tp / (tp + fp) AS precision, tp / positives AS recall,
+       {share("fp", "negatives")} AS fpr
+FROM {curve(CASES)} WHERE positives > 0 AND 5 * tp >= 4 * positives
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY threshold DESC) = 1"""
+
+PRECISION_RECALL_CURVE = f"""
+SELECT threshold, tp, fp, tp / (tp + fp) AS precision, {share("tp", "positives")} AS recall FROM {curve(_POOLED)}"""
+
+THRESHOLD_HOLDOUT_CHECK = f"""
+WITH cases AS MATERIALIZED {renumbered(CASES, "true")},
+early AS (FROM cases WHERE idx < 4 * n // 5),
+late AS (FROM cases WHERE idx >= 4 * n // 5 + 6)
+SELECT series_id, honest.threshold, honest.j AS late_j, best.threshold AS hindsight_threshold, best.j AS hindsight_j
+FROM {_j_on_late(youden("early"))} honest JOIN {_j_on_late(youden("late"))} best USING (series_id)"""
+
+WRITE_FLEET_REPORT = f"""
+WITH cases AS MATERIALIZED {renumbered(CASES, "true")},
+test AS (FROM cases WHERE idx >= 4 * n // 5),
+success AS (
+    SELECT series_id, {PRECISION_AND_RECALL}, {FPR}, roc_auc, threshold,
+           tp + fp + fn + tn AS test_size, tp + fn AS test_incidents, tp + fp AS alerts_fired
+    FROM (
+        SELECT series_id, threshold, {_WARNINGS}
+        FROM test JOIN {youden("test")} USING (series_id) WHERE NOT fallback GROUP BY series_id, threshold)
+    JOIN {area("test")} USING (series_id))
+SELECT false AS is_average, series_id,
+       CASE WHEN test_size IS NOT NULL THEN 'SUCCESS'
+            WHEN series_id IN (SELECT series_id FROM cases WHERE target = 1) THEN 'No Incidents in Test Set'
+            ELSE 'No Incidents in data' END AS status,
+       success.* EXCLUDE (series_id)
+FROM (SELECT DISTINCT series_id FROM fleet_readings) LEFT JOIN success USING (series_id)
+UNION ALL
+SELECT true, 'AVERAGE', NULL, avg(precision), avg(recall), avg(fpr), avg(roc_auc), NULL, NULL, NULL, NULL
+FROM success HAVING count(*) > 0"""

@@ -1,0 +1,48 @@
+"""The results of the queries in ``features``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import (
+    IN_ORDER,
+    TEN_FEATURES,
+    THREE_METRICS,
+    extra_features,
+    features,
+    finite_readings,
+    last,
+    with_history_emas,
+)
+
+_WITH_CPU = f"WITH kept AS MATERIALIZED {finite_readings('cpu_readings')}"
+_WITH_HOSTS = f"WITH kept AS MATERIALIZED {finite_readings('host_readings')}"
+
+LOOKBACK_WINDOWS = f"""{_WITH_HOSTS}
+SELECT series_id, idx, ts, list(value) OVER {last(288)} AS lookback FROM kept QUALIFY idx >= 287"""
+
+PRIMARY_FEATURES = f"{_WITH_CPU} SELECT series_id, idx, ts, {TEN_FEATURES} FROM {features('kept', 'value', 'history')}"
+
+SERVING_FEATURES = f"{_WITH_HOSTS} SELECT series_id, idx, ts, {TEN_FEATURES} FROM {features('kept', 'value', 'window')}"
+
+EXTRA_METRIC_FEATURES = f"""
+WITH kept AS MATERIALIZED {finite_readings("host_readings", THREE_METRICS)}
+{extra_features("kept", "history")}"""
+
+WINDOW_QUANTILES = f"""{_WITH_CPU}
+SELECT series_id, idx, quantile_cont(value, 0.75) OVER w AS q75, quantile_cont(value, 0.90) OVER w AS q90,
+       quantile_cont(value, 0.95) OVER w AS q95
+FROM kept WINDOW w AS {last(288)} QUALIFY idx >= 287"""
+
+EMA_DIVERGENCE = f"""{_WITH_CPU}
+SELECT series_id, idx, ema_12 AS ema_fast, ema_288 AS ema_slow, ema_12 - ema_288 AS divergence
+FROM {with_history_emas("kept")}"""
+
+EMA_CROSSOVERS = f"""{_WITH_CPU}
+SELECT series_id, idx, ts, if(ema_12 > ema_288, 'up', 'down') AS direction, ema_12 - ema_288 AS divergence
+FROM {with_history_emas("kept")} WHERE abs(ema_12 - ema_288) > 1e-6
+QUALIFY (ema_12 > ema_288) <> lag(ema_12 > ema_288) OVER ({IN_ORDER})"""
+
+ROLLING_VOLATILITY = f"""{_WITH_CPU}
+SELECT series_id, idx, rolling_var,
+       CASE WHEN idx >= 287 THEN list_sum([size / 288 * log2(288 / size) FOR size IN map_values(bins)]) END AS entropy
+FROM (
+    SELECT *, coalesce(var_samp(value) OVER {last(24)}, 0) AS rolling_var,
+           histogram(least(greatest(floor(value / 5), 0), 19)::INT) OVER {last(288)} AS bins
+    FROM kept)"""

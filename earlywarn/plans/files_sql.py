@@ -1,0 +1,74 @@
+"""The results of the queries in ``files``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import labelled, numbered
+
+
+def _number(name: str) -> str:
+    text = f"trim(fields[list_position(header, '{name}')], ' ')"
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                      AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
+
+
+def _lines(table: str) -> str:
+    """Every line with its file's ``header``, its ``fields`` and their typed values."""
+    time = "fields[list_position(header, 'timestamp')]"
+    return rf"""(
+        WITH split AS (
+            SELECT *, [if(field LIKE '"%', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field)
+                       FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)] AS fields
+            FROM {table})
+        SELECT *, {_number("value")} AS value, {_number("ram_pct")} AS ram_pct, {_number("network_in")} AS network_in,
+               CASE {_number("label")} WHEN 0 THEN 0 WHEN 1 THEN 1 END AS label,
+               CASE WHEN regexp_full_match({time}, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d')
+                    THEN try_cast({time} AS TIMESTAMP) END AS ts
+        FROM split LEFT JOIN (SELECT file_name, fields AS header FROM split WHERE line_no = 1) USING (file_name))"""
+
+
+def _accepted(table: str, required: str) -> str:
+    return f"""(
+        SELECT file_name, file_name AS series_id, line_no, ts, value, ram_pct, network_in, label
+        FROM {_lines(table)}
+        WHERE file_name LIKE '%.csv' AND list_has_all(header, [{required}])
+          AND line_no > 1 AND len(fields) = len(header) AND ts IS NOT NULL)"""
+
+
+_METRIC_ROWS = numbered(_accepted("metric_csv", "'timestamp', 'value'"), "ts, line_no")
+
+SCAN_METRICS_CSV = f"SELECT file_name, idx, ts, value, ram_pct, network_in FROM {_METRIC_ROWS}"
+
+SCAN_FLEET_CSV = f"""
+SELECT file_name, idx, ts, value, ram_pct, network_in, label
+FROM {numbered(_accepted("fleet_csv", "'timestamp', 'value', 'label'"), "line_no")}"""
+
+VALIDATE_METRIC_FILES = f"""
+WITH line AS (
+    SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN line = '' THEN 'empty' WHEN len(fields) <> len(header) THEN 'width'
+                   WHEN ts IS NULL THEN 'time' ELSE 'good' END AS kind,
+           CASE WHEN file_name NOT LIKE '%.csv' THEN 'not csv'
+                WHEN header IS NULL OR NOT list_has_all(header, ['timestamp', 'value']) THEN 'bad header' END AS problem
+    FROM {_lines("metric_csv")}),
+counted AS (
+    SELECT file_name, count(*) FILTER (kind = 'empty') AS empty_lines, count(*) FILTER (kind = 'width') AS bad_width,
+           count(*) FILTER (kind = 'time') AS bad_time, count(*) FILTER (kind = 'good') AS accepted,
+           count(*) FILTER (kind = 'good' AND value IS NOT NULL
+                            AND (ram_pct IS NOT NULL OR NOT list_contains(header, 'ram_pct'))
+                            AND (network_in IS NOT NULL OR NOT list_contains(header, 'network_in'))) AS complete
+    FROM line WHERE problem IS NULL GROUP BY file_name)
+SELECT file_name, coalesce(problem, if(complete < 294, 'too short', 'ok')) AS status,
+       empty_lines, bad_width, bad_time, accepted, complete
+FROM (SELECT DISTINCT file_name, problem FROM line) LEFT JOIN counted USING (file_name)"""
+
+FLEET_LABEL_PROFILE = f"""
+SELECT coalesce(name, 'TOTAL') AS file_name, count(*) AS n_rows, count(*) FILTER (label = 1) AS incidents,
+       100 * incidents / n_rows AS rate_pct
+FROM (SELECT file_name AS name, label FROM ({SCAN_FLEET_CSV})) GROUP BY ROLLUP (name) HAVING count(*) > 0"""
+
+INCIDENT_POINTS = f"""
+SELECT file_name, idx, ts, value, z, z_cut
+FROM {labelled(f"(SELECT * EXCLUDE (label) FROM {_METRIC_ROWS})")} WHERE label = 1"""
+
+WRITE_METRICS_CSV = """
+SELECT series_id, ts, CASE WHEN isfinite(value) THEN value END AS value,
+       CASE WHEN isfinite(ram_pct) THEN ram_pct END AS ram_pct,
+       CASE WHEN isfinite(network_in) THEN network_in END AS network_in
+FROM host_readings"""

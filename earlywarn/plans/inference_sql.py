@@ -1,0 +1,89 @@
+"""The results of the queries in ``inference``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import (
+    F1,
+    FPR,
+    PRECISION_AND_RECALL,
+    THREE_METRICS,
+    all_readings,
+    confusion,
+    features,
+    finite_readings,
+    incident_within,
+    labelled,
+    renumbered,
+    scores,
+    tree_steps,
+    vectors,
+    with_streaks,
+    with_thresholds,
+)
+
+_WITH_CPU = f"WITH kept AS MATERIALIZED {finite_readings('cpu_readings')}"
+_WITH_HOSTS = f"WITH kept AS MATERIALIZED {finite_readings('host_readings', THREE_METRICS)}"
+
+
+def _latest_scored(rows: int) -> str:
+    latest = f"(FROM kept WHERE n - idx <= {rows})"
+    samples = f"(FROM {vectors('kept', ('value',), 'window')} SEMI JOIN {latest} USING (series_id, idx))"
+    return with_streaks(f"(FROM kept JOIN {scores(samples, 'cpu')} USING (series_id, idx))")
+
+
+def _backtest(table: str, metrics: tuple[str, ...], model: str) -> str:
+    usable = renumbered(labelled(all_readings(table, metrics)), " AND ".join(f"{metric} IS NOT NULL" for metric in metrics))
+    return f"""
+WITH kept AS MATERIALIZED {renumbered(usable, "n >= 360 AND idx >= 4 * n // 5 - 288")},
+scored AS (
+    FROM (SELECT *, {incident_within(12)} AS target FROM kept QUALIFY idx + 12 < n)
+    JOIN {scores(vectors("kept", metrics, "history"), model)} USING (series_id, idx))
+SELECT series_id, idx, ts, value, label, target, score, threshold, score > threshold AS above, streak >= 3 AS alert
+FROM {with_streaks("scored")}"""
+
+
+def _scoped(scope: str) -> str:
+    return f"""(
+        SELECT series_id, idx, ema_divergence, score
+        FROM {features("kept", "value", scope)}
+        JOIN {scores(vectors("kept", ("value",), scope), "cpu")} USING (series_id, idx))"""
+
+
+SCORE_HISTORY = f"""{_WITH_HOSTS}
+SELECT series_id, idx, ts, score
+FROM kept JOIN {scores(vectors("kept", THREE_METRICS, "history"), "multi")} USING (series_id, idx)"""
+
+LATEST_RISK = f"""{_WITH_CPU}
+SELECT series_id, ts, score, threshold, score >= threshold AS warning, streak = 3 AS alert
+FROM {_latest_scored(3)} WHERE idx = n - 1"""
+
+RECENT_INFERENCE_REPORT_WITHOUT_MESSAGE = f"""
+WITH kept AS MATERIALIZED (
+    SELECT *, {incident_within(12)} AS actual
+    FROM {renumbered(labelled(all_readings("cpu_readings")), "value IS NOT NULL")})
+SELECT series_id, idx, ts, score, threshold, streak, actual FROM {_latest_scored(338)} WHERE streak >= 3"""
+
+BACKTEST_STORED_MODEL = f"""
+SELECT *, {PRECISION_AND_RECALL}, {F1}, {FPR}
+FROM (
+    SELECT series_id, threshold, count(*) AS samples, count(*) FILTER (alert) AS alerts_fired, {confusion("alert")}
+    FROM ({_backtest("cpu_readings", ("value",), "cpu")}) GROUP BY series_id, threshold)"""
+
+BACKTEST_TIMELINE = _backtest("host_readings", THREE_METRICS, "multi")
+
+ALERT_ATTRIBUTION = f"""{_WITH_HOSTS},
+explained AS (
+    SELECT series_id, idx, 1 / (1 + exp(-sum(weight) FILTER (feature IS NULL))) AS score,
+           sum(if(tested <= 297, change, 0)) AS value_part, sum(if(tested BETWEEN 298 AND 303, change, 0)) AS ram_part,
+           sum(if(tested >= 304, change, 0)) AS network_part
+    FROM {tree_steps(vectors("kept", THREE_METRICS, "history"), "multi")} GROUP BY series_id, idx)
+SELECT series_id, idx, ts, score, value_part, ram_part, network_part,
+       CASE greatest(value_part, ram_part, network_part)
+            WHEN value_part THEN 'value' WHEN ram_part THEN 'ram_pct' ELSE 'network_in' END AS top_metric
+FROM {with_streaks("explained")} JOIN kept USING (series_id, idx) WHERE streak >= 3"""
+
+SERVING_SKEW = f"""{_WITH_CPU}
+SELECT series_id, count(*) AS ticks, max(abs(trained.ema_divergence - served.ema_divergence)) AS max_feature_gap,
+       avg(abs(trained.ema_divergence - served.ema_divergence)) AS mean_feature_gap,
+       max(abs(trained.score - served.score)) AS max_score_gap,
+       count(*) FILTER ((trained.score >= threshold) <> (served.score >= threshold)) AS flips
+FROM {with_thresholds(_scoped("history"))} trained JOIN {_scoped("window")} served USING (series_id, idx)
+GROUP BY series_id"""

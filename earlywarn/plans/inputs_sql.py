@@ -1,0 +1,234 @@
+"""DuckDB subqueries that the other ``*_sql`` modules share.
+
+They state each definition in the plainest way, with whole-series windows, and share no code with the operators.
+"""
+
+THREE_METRICS = ("value", "ram_pct", "network_in")
+TEN_FEATURES = "w_mean, w_std, w_min, w_max, w_p95, velocity, ratio, hour_of_day, ema_divergence, rolling_var"
+SIX_FEATURES = "w_mean, w_std, velocity, ratio, ema_divergence, rolling_var"
+
+IN_ORDER = "PARTITION BY series_id ORDER BY idx"
+
+
+def last(rows: int) -> str:
+    return f"({IN_ORDER} ROWS {rows - 1} PRECEDING)"
+
+
+def incident_within(rows: int) -> str:
+    return f"coalesce(max((label = 1)::INT) OVER ({IN_ORDER} ROWS BETWEEN 1 FOLLOWING AND {rows} FOLLOWING), 0)"
+
+
+def share(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} = 0 THEN 0 ELSE ({part}) / ({whole}) END"
+
+
+def numbered(source: str, order: str = "ts, reading_id") -> str:
+    """Adds each row's place ``idx`` and its series' length ``n``."""
+    return f"""(
+        SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY {order}) - 1 AS idx,
+               count(*) OVER (PARTITION BY series_id) AS n
+        FROM {source})"""
+
+
+def renumbered(source: str, condition: str) -> str:
+    kept = f"(SELECT * EXCLUDE (idx, n), idx AS old_idx FROM {source} WHERE {condition})"
+    return f"(SELECT * EXCLUDE (old_idx) FROM {numbered(kept, 'old_idx')})"
+
+
+def all_readings(table: str, metrics: tuple[str, ...] = ("value",)) -> str:
+    blanked = ", ".join(f"CASE WHEN isfinite({metric}) THEN {metric} END AS {metric}" for metric in metrics)
+    return numbered(f"(SELECT * REPLACE ({blanked}) FROM {table})")
+
+
+def finite_readings(table: str, metrics: tuple[str, ...] = ("value",)) -> str:
+    return numbered(f"(FROM {table} WHERE {' AND '.join(f'isfinite({metric})' for metric in metrics)})")
+
+
+def on_time(table: str) -> str:
+    return f"(FROM {table} WHERE arrived_at <= ts + INTERVAL 1 HOUR)"
+
+
+def zscores(source: str, window: int = 288) -> str:
+    return f"""(
+        SELECT * EXCLUDE (flat),
+               CASE WHEN flat THEN 0 * (value + baseline_mean) ELSE (value - baseline_mean) / (baseline_std + 1e-8) END AS z
+        FROM (
+            SELECT *, CASE WHEN count(value) OVER w >= {window // 2} THEN avg(value) OVER w END AS baseline_mean,
+                   CASE WHEN count(value) OVER w >= {window // 2} THEN stddev_samp(value) OVER w END AS baseline_std,
+                   min(value) OVER w = max(value) OVER w AS flat
+            FROM {source} WINDOW w AS {last(window)}))"""
+
+
+def labelled(source: str, window: int = 288) -> str:
+    return f"""(
+        SELECT *, coalesce(abs(z) > z_cut, false)::INT AS label
+        FROM (
+            SELECT *, if(count(*) FILTER (abs(z) > 3) OVER (PARTITION BY series_id) >= 5, 3.0, 2.5)::DOUBLE AS z_cut
+            FROM {zscores(source, window)}))"""
+
+
+def history_ema(source: str, metric: str, span: int) -> str:
+    """``series_id``, ``idx`` and ``ema_<span>``. Pages of 1,000 rows keep the powers within the range of a double."""
+    decay = f"(1 - 2 / {span + 1})"
+    return f"""(
+        WITH paged AS (
+            SELECT series_id, idx,
+                   sum({metric} * pow({decay}, -(idx % 1000))) OVER w * pow({decay}, idx % 1000) AS total
+            FROM {source} WINDOW w AS (PARTITION BY series_id, idx // 1000 ORDER BY idx))
+        SELECT here.series_id, here.idx,
+               (here.total + coalesce(sum(ends.total * pow({decay}, here.idx - ends.idx)), 0))
+                   * (1 - {decay}) / (1 - pow({decay}, here.idx + 1)) AS ema_{span}
+        FROM paged here
+        LEFT JOIN (FROM paged WHERE idx % 1000 = 999) ends ON ends.series_id = here.series_id AND ends.idx < here.idx
+        GROUP BY here.series_id, here.idx, here.total)"""
+
+
+def with_history_emas(source: str, metric: str = "value") -> str:
+    return f"""(
+        FROM {source}
+        JOIN {history_ema(source, metric, 12)} USING (series_id, idx)
+        JOIN {history_ema(source, metric, 288)} USING (series_id, idx))"""
+
+
+def features(source: str, metric: str, scope: str) -> str:
+    """``series_id``, ``idx``, ``ts``, ``lookback`` and the ten features of one metric, from the 288th row on."""
+
+    def window_ema(span: int) -> str:
+        weights = f"[pow(1 - 2 / {span + 1}, 287 - place) FOR place IN range(288)]"
+        return f"list_dot_product(lookback, {weights}) / list_sum({weights})"
+
+    source = with_history_emas(source, metric) if scope == "history" else source
+    divergence = "ema_12 - ema_288" if scope == "history" else f"{window_ema(12)} - {window_ema(288)}"
+    return f"""(
+        SELECT series_id, idx, ts, lookback,
+               list_avg(lookback) AS w_mean, list_stddev_pop(lookback) AS w_std,
+               list_min(lookback) AS w_min, list_max(lookback) AS w_max, w_p95,
+               lookback[288] - lookback[288 - 71] AS velocity,
+               list_avg(lookback[277:288]) / (list_avg(lookback) + 1e-8) AS ratio,
+               hour(ts)::INT AS hour_of_day, {divergence} AS ema_divergence,
+               list_var_samp(lookback[265:288]) AS rolling_var
+        FROM (
+            SELECT *, list({metric}) OVER w AS lookback, quantile_cont({metric}, 0.95) OVER w AS w_p95
+            FROM {source} WINDOW w AS {last(288)})
+        WHERE idx >= 287)"""
+
+
+def extra_features(source: str, scope: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT series_id, idx, '{metric}' AS metric, {SIX_FEATURES} FROM {features(source, metric, scope)}"
+        for metric in THREE_METRICS[1:]
+    )
+
+
+def vectors(source: str, metrics: tuple[str, ...], scope: str) -> str:
+    """``series_id``, ``idx`` and ``features``. An extra metric that is null in a series adds nothing."""
+    joins = "".join(
+        f"""
+        LEFT JOIN (
+            SELECT series_id, idx, [{SIX_FEATURES}] AS {metric}
+            FROM {features(f"(FROM {source} WHERE {metric} IS NOT NULL)", metric, scope)}) USING (series_id, idx)"""
+        for metric in metrics[1:]
+    )
+    parts = ", ".join(["lookback", f"[{TEN_FEATURES}]", *metrics[1:]])
+    return f"(SELECT series_id, idx, list_concat({parts}) AS features FROM {features(source, 'value', scope)} {joins})"
+
+
+def tree_steps(samples: str, model: str) -> str:
+    """Every node that each of the ``vectors`` visits, with the input ``tested`` on the way and the weight's ``change``."""
+    return f"""(
+        WITH RECURSIVE
+        sample AS MATERIALIZED (SELECT *, row_number() OVER () AS sample_no FROM {samples}),
+        node AS MATERIALIZED (
+            SELECT tree_no, node_no, node.feature, node.cut, node.low, node.high, node.weight
+            FROM (
+                SELECT tree_no, unnest(range(len(tree.nodes))) AS node_no, unnest(tree.nodes) AS node
+                FROM (
+                    SELECT unnest(range(len(trees))) AS tree_no, unnest(trees) AS tree
+                    FROM stored_models WHERE model_name = '{model}'))),
+        input AS MATERIALIZED (
+            FROM (SELECT sample_no, unnest(range(len(features))) AS feature, unnest(features) AS x FROM sample)
+            WHERE feature IN (SELECT feature FROM node)),
+        step AS (
+            SELECT sample_no, tree_no, feature, cut, low, high, weight, NULL::INT AS tested, 0::DOUBLE AS change
+            FROM (SELECT sample_no, 0 AS node_no FROM sample) JOIN node USING (node_no)
+            UNION ALL
+            SELECT step.sample_no, node.tree_no, node.feature, node.cut, node.low, node.high, node.weight,
+                   step.feature, node.weight - step.weight
+            FROM step
+            JOIN input ON input.sample_no = step.sample_no AND input.feature = step.feature
+            JOIN node ON node.tree_no = step.tree_no AND node.node_no = if(x <= step.cut, step.low, step.high))
+        SELECT series_id, idx, feature, weight, tested, change FROM step JOIN sample USING (sample_no))"""
+
+
+def scores(samples: str, model: str) -> str:
+    return f"""(
+        SELECT series_id, idx, 1 / (1 + exp(-sum(weight))) AS score
+        FROM {tree_steps(samples, model)} WHERE feature IS NULL GROUP BY series_id, idx)"""
+
+
+LATEST_SAVES = """(
+    SELECT series_id, max(saved_at) AS saved_at, first(threshold ORDER BY saved_at DESC) AS saved
+    FROM threshold_saves GROUP BY series_id)"""
+
+SAVED_OR_DEFAULT = "CASE WHEN saved IS NULL OR isnan(saved) THEN 0.5 ELSE saved END"
+
+
+def with_thresholds(source: str) -> str:
+    return f"""(
+        SELECT * EXCLUDE (saved_at, saved), {SAVED_OR_DEFAULT} AS threshold
+        FROM {source} LEFT JOIN {LATEST_SAVES} USING (series_id))"""
+
+
+def with_streaks(scored: str) -> str:
+    """Adds ``threshold`` and ``streak``: each calm row opens a run, and a streak counts the warnings of its run."""
+    return f"""(
+        SELECT * EXCLUDE (run), count(*) FILTER (score >= threshold) OVER (PARTITION BY series_id, run ORDER BY idx) AS streak
+        FROM (SELECT *, count(*) FILTER (score < threshold) OVER ({IN_ORDER}) AS run FROM {with_thresholds(scored)}))"""
+
+
+def confusion(predicted: str) -> str:
+    return f"""count(*) FILTER ({predicted} AND target = 1) AS tp, count(*) FILTER ({predicted} AND target = 0) AS fp,
+        count(*) FILTER (NOT {predicted} AND target = 1) AS fn, count(*) FILTER (NOT {predicted} AND target = 0) AS tn"""
+
+
+PRECISION_AND_RECALL = f"{share('tp', 'tp + fp')} AS precision, {share('tp', 'tp + fn')} AS recall"
+F1 = f"{share('2 * tp', '2 * tp + fp + fn')} AS f1"
+FPR = f"{share('fp', 'fp + tn')} AS fpr"
+
+LOGGED_SCORES = "(SELECT DISTINCT reading_id, score FROM score_log WHERE isfinite(score))"
+
+CASES = f"""(
+    SELECT series_id, idx, n, score, target
+    FROM (SELECT *, {incident_within(6)} AS target FROM {numbered("fleet_readings")})
+    JOIN {LOGGED_SCORES} USING (reading_id)
+    WHERE idx + 6 < n)"""
+
+
+def curve(cases: str) -> str:
+    """Per series and distinct score: ``tp`` and ``fp`` at that ``threshold``, and the series' class sizes."""
+    return f"""(
+        SELECT DISTINCT series_id, score AS threshold,
+               count(*) FILTER (target = 1) OVER higher AS tp, count(*) FILTER (target = 0) OVER higher AS fp,
+               count(*) FILTER (target = 1) OVER whole AS positives, count(*) FILTER (target = 0) OVER whole AS negatives
+        FROM {cases} WINDOW whole AS (PARTITION BY series_id), higher AS (PARTITION BY series_id ORDER BY score DESC))"""
+
+
+def youden(cases: str) -> str:
+    return f"""(
+        SELECT series_id, least(positives, negatives) = 0 AS fallback,
+               CASE WHEN least(positives, negatives) = 0 THEN 0.5
+                    WHEN max(tp * negatives - fp * positives) <= 0 THEN 'inf'::DOUBLE
+                    ELSE first(threshold ORDER BY tp * negatives - fp * positives DESC, threshold DESC) END AS threshold
+        FROM {curve(cases)} GROUP BY series_id, positives, negatives)"""
+
+
+def area(cases: str) -> str:
+    """``roc_auc`` per series, from the rank sum of the positives."""
+    return f"""(
+        SELECT series_id, count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) AS negatives,
+               (sum(midrank * target) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
+        FROM (
+            SELECT *, rank() OVER (PARTITION BY series_id ORDER BY score)
+                      + (count(*) OVER (PARTITION BY series_id, score) - 1) / 2 AS midrank
+            FROM {cases})
+        GROUP BY series_id)"""

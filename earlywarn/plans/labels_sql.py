@@ -1,0 +1,51 @@
+"""The results of the queries in ``labels``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import IN_ORDER, all_readings, labelled, numbered, zscores
+
+_CPU = all_readings("cpu_readings")
+
+_EVENTS = """(
+    SELECT event_type AS series_id, ts, event_id, CASE WHEN isfinite(value) THEN value END AS value
+    FROM events WHERE event_type IS NOT NULL AND ts IS NOT NULL)"""
+
+_MARKED = f"(SELECT * EXCLUDE (label), label AS supplied FROM {all_readings('fleet_readings')})"
+
+ORDER_SERIES = f"SELECT series_id, idx, reading_id, ts, value FROM {_CPU}"
+
+ROLLING_ZSCORE = f"SELECT series_id, idx, ts, baseline_mean, baseline_std, z FROM {zscores(_CPU)}"
+
+ADAPTIVE_Z_THRESHOLD = f"""
+WITH setting AS (
+    SELECT series_id, z, unnest([3.0, 3.0, 5.0])::DOUBLE AS z_start, unnest([2.5, 1.5, 2.5])::DOUBLE AS z_floor
+    FROM {zscores(_CPU)}),
+tried AS (
+    SELECT series_id, z_start, z_floor, z_start - 0.5 * lowerings AS z_cut, lowerings::INT AS lowerings,
+           count(*) FILTER (abs(z) > z_start - 0.5 * lowerings) AS incidents
+    FROM (SELECT *, unnest(range(((z_start - z_floor) * 2)::INT + 1)) AS lowerings FROM setting)
+    GROUP BY series_id, z_start, z_floor, lowerings)
+FROM tried WHERE incidents >= 5 OR z_cut = z_floor
+QUALIFY row_number() OVER (PARTITION BY series_id, z_start, z_floor ORDER BY lowerings) = 1"""
+
+INCIDENT_LABELS = f"SELECT series_id, idx, ts, z_cut, label FROM {labelled(_CPU)}"
+
+EVENT_INCIDENT_COUNTS = f"""
+SELECT series_id AS event_type, count(*) AS n_rows, z_cut, count(*) FILTER (label = 1) AS incidents
+FROM {labelled(numbered(_EVENTS, "ts, event_id, value NULLS FIRST"), window=48)} GROUP BY series_id, z_cut"""
+
+FIRST_INCIDENT_CONTEXT = f"""
+SELECT series_id, idx, (idx - min(idx) FILTER (label = 1) OVER (PARTITION BY series_id))::INT AS rel_idx, ts, value, label
+FROM {labelled(_CPU)} QUALIFY rel_idx BETWEEN -100 AND 99"""
+
+INCIDENT_INTERVALS = f"""
+SELECT series_id, min(idx) AS start_idx, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS ticks, max(value) AS peak
+FROM (SELECT *, count(*) FILTER (label IS DISTINCT FROM 1) OVER ({IN_ORDER}) AS run FROM {all_readings("fleet_readings")})
+WHERE label = 1 GROUP BY series_id, run"""
+
+LABEL_AGREEMENT = f"""
+SELECT series_id, z_cut,
+       count(*) FILTER (supplied = 1 AND label = 1) AS in_both,
+       count(*) FILTER (supplied = 0 AND label = 1) AS derived_only,
+       count(*) FILTER (supplied = 1 AND label = 0) AS supplied_only,
+       count(*) FILTER (supplied = 0 AND label = 0) AS in_neither,
+       count(*) FILTER (supplied IS NULL OR supplied NOT IN (0, 1)) AS unreviewed
+FROM {labelled(_MARKED)} GROUP BY series_id, z_cut"""

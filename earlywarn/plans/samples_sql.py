@@ -1,0 +1,53 @@
+"""The results of the queries in ``samples``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import (
+    THREE_METRICS,
+    all_readings,
+    finite_readings,
+    incident_within,
+    numbered,
+    renumbered,
+    vectors,
+)
+
+_REPORTED = f"""(
+    SELECT *, count(ram_pct) OVER whole > 0 AS has_ram, count(network_in) OVER whole > 0 AS has_network
+    FROM {all_readings("fleet_readings", THREE_METRICS)} WINDOW whole AS (PARTITION BY series_id))"""
+
+_IS_COMPLETE = "value IS NOT NULL AND (ram_pct IS NOT NULL) = has_ram AND (network_in IS NOT NULL) = has_network"
+
+_WITH_SAMPLES = f"""
+WITH kept AS MATERIALIZED {renumbered(_REPORTED, _IS_COMPLETE)},
+samples AS (
+    SELECT series_id, idx, ts, {incident_within(6)} AS target, idx - 287 >= 4 * (n - 293) // 5 AS is_test
+    FROM kept QUALIFY idx BETWEEN 287 AND n - 7)"""
+
+TRAINING_SAMPLES = f"""{_WITH_SAMPLES}
+SELECT series_id, idx, ts, features, target
+FROM samples JOIN {vectors("kept", THREE_METRICS, "history")} USING (series_id, idx)"""
+
+HORIZON_TARGETS = f"""
+SELECT series_id, idx, reading_id, CASE WHEN idx + 6 < n THEN {incident_within(6)} END AS target,
+       {incident_within(12)} AS outcome
+FROM {numbered("fleet_readings")}"""
+
+CHRONOLOGICAL_SPLIT = f"""
+SELECT series_id, idx, ts, if(idx - 287 < 4 * (n - 293) // 5, 'train', 'test') AS split
+FROM {finite_readings("cpu_readings")} WHERE idx BETWEEN 287 AND n - 7"""
+
+SERIES_STATUS = f"""{_WITH_SAMPLES}
+SELECT series_id, count(target) AS samples, count(*) FILTER (target = 1) AS positives,
+       count(*) FILTER (is_test) AS test_size, count(*) FILTER (is_test AND target = 1) AS test_incidents,
+       CASE WHEN count(target) = 0 THEN 'Too short' WHEN max(target) = 0 THEN 'No Incidents in data'
+            WHEN count(DISTINCT target) FILTER (is_test) < 2 THEN 'No Incidents in Test Set' ELSE 'SUCCESS' END AS status
+FROM (SELECT DISTINCT series_id FROM fleet_readings) LEFT JOIN samples USING (series_id) GROUP BY series_id"""
+
+BALANCED_CLASS_WEIGHTS = f"""{_WITH_SAMPLES}
+SELECT series_id, count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) AS negatives,
+       if(positives BETWEEN 1 AND negatives, negatives / positives, 1) AS positive_weight,
+       if(negatives BETWEEN 1 AND positives, positives / negatives, 1) AS negative_weight
+FROM samples WHERE NOT is_test GROUP BY series_id"""
+
+LATEST_TICKS = f"""
+SELECT series_id, (n - 1 - idx)::INT AS age, reading_id, ts, value
+FROM {finite_readings("cpu_readings")} WHERE n - idx <= 338"""

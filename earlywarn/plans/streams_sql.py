@@ -1,0 +1,61 @@
+"""The final results of the queries in ``streams``, as DuckDB SQL over the whole tables."""
+
+from earlywarn.plans.files_sql import SCAN_FLEET_CSV
+from earlywarn.plans.inputs_sql import (
+    TEN_FEATURES,
+    THREE_METRICS,
+    extra_features,
+    features,
+    finite_readings,
+    on_time,
+    scores,
+    vectors,
+    with_history_emas,
+    with_streaks,
+    with_thresholds,
+)
+
+
+def _with_accepted(table: str, metrics: tuple[str, ...] = ("value",)) -> str:
+    return f"WITH kept AS MATERIALIZED {finite_readings(on_time(table), metrics)}"
+
+
+STREAM_LOOKBACK = f"""{_with_accepted("cpu_readings")}
+SELECT series_id, max(idx) AS last_idx, max(ts) AS last_ts, list(value ORDER BY idx) AS lookback, count(*) = 288 AS ready
+FROM kept WHERE n - idx <= 288 GROUP BY series_id"""
+
+STREAM_FEATURES = f"""{_with_accepted("cpu_readings")}
+SELECT series_id, idx, ts, {TEN_FEATURES} FROM {features("kept", "value", "window")}"""
+
+STREAM_EXTRA_FEATURES = f"{_with_accepted('host_readings', THREE_METRICS)} {extra_features('kept', 'window')}"
+
+STREAM_HISTORY_EMA = f"""{_with_accepted("host_readings")}
+SELECT series_id, idx, ts, ema_12 AS ema_fast, ema_288 AS ema_slow, ema_12 - ema_288 AS divergence
+FROM {with_history_emas("kept")}"""
+
+STREAM_SCORES = f"""{_with_accepted("host_readings", THREE_METRICS)}
+SELECT series_id, idx, ts, score, threshold, score >= threshold AS warning
+FROM {with_thresholds("kept")} JOIN {scores(vectors("kept", THREE_METRICS, "window"), "multi")} USING (series_id, idx)"""
+
+STREAM_INFERENCE_ALERTS = f"""{_with_accepted("cpu_readings")}
+SELECT series_id, idx, ts, score, threshold, streak
+FROM kept JOIN {with_streaks(scores(vectors("kept", ("value",), "window"), "cpu"))} USING (series_id, idx)
+WHERE streak >= 3"""
+
+STREAM_DEBOUNCE = f"""{_with_accepted("(SELECT DISTINCT * FROM score_log)", ("score",))}
+SELECT reading_id, series_id, ts, streak, streak >= 3 AS alert FROM {with_streaks("kept")}"""
+
+STREAM_DAILY_BASELINE = """
+SELECT series_id, ts::DATE AS day, count(*) FILTER (fate = 'accepted') AS accepted,
+       count(*) FILTER (fate = 'late') AS late, count(*) FILTER (fate = 'missing') AS missing,
+       avg(value) FILTER (fate = 'accepted') AS day_mean, stddev_samp(value) FILTER (fate = 'accepted') AS day_std
+FROM (
+    SELECT *, CASE WHEN arrived_at > ts + INTERVAL 1 HOUR THEN 'late' WHEN isfinite(value) THEN 'accepted'
+                   ELSE 'missing' END AS fate
+    FROM cpu_readings)
+GROUP BY ALL"""
+
+STREAM_FLEET_FILES = f"""
+SELECT file_name, count(*) AS n_rows, count(*) FILTER (label = 1) AS incidents,
+       count(*) FILTER (value IS NULL) AS missing_values, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({SCAN_FLEET_CSV}) GROUP BY file_name"""

@@ -1,0 +1,21 @@
+"""The results of the queries in ``upkeep``, as DuckDB SQL."""
+
+from earlywarn.plans.inputs_sql import CASES, LATEST_SAVES, all_readings, labelled, youden
+
+MERGE_DAILY_READINGS = """
+SELECT series_id, ts, reading_id, CASE WHEN isfinite(value) THEN value END AS value, arrived_at
+FROM cpu_readings
+QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY arrived_at DESC, reading_id DESC) = 1"""
+
+REFRESH_LABELS_DAILY = f"""
+WITH everything AS (SELECT DISTINCT * FROM cpu_readings),
+earlier AS (FROM everything WHERE arrived_at < (SELECT max(ts)::DATE FROM cpu_readings))
+SELECT reading_id, final.series_id, final.ts, final.label,
+       CASE WHEN stored.label IS NULL THEN 'inserted' WHEN stored.label <> final.label THEN 'updated' ELSE 'kept' END AS action
+FROM {labelled(all_readings("everything"))} final
+LEFT JOIN {labelled(all_readings("earlier"))} stored USING (reading_id)"""
+
+UPSERT_THRESHOLDS = f"""
+SELECT series_id, coalesce(threshold, saved) AS threshold, saved AS previous,
+       CASE WHEN fallback IS NULL THEN 'kept' WHEN saved_at IS NULL THEN 'inserted' ELSE 'updated' END AS action
+FROM {LATEST_SAVES} FULL JOIN {youden(CASES)} USING (series_id)"""
