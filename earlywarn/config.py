@@ -75,7 +75,11 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Parameters of the gradient-boosted classifier."""
+    """Parameters of the gradient-boosted classifier.
+
+    The ``histogram`` learner needs one pass over the samples per tree, and can fit many small models in one job.
+    ``mllib`` is Spark's stock learner, which needs one pass per level of every tree and fits one model at a time.
+    """
 
     trees: int = 100
     depth: int = 5
@@ -84,6 +88,13 @@ class TreeParams:
     seed: int = 42
     min_leaf_samples: int = 20
     bins: int = 32
+    learner: Literal["histogram", "mllib"] = "histogram"
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.depth <= 12 or not 2 <= self.bins <= 256:
+            raise ValueError("a model needs at least one tree, a depth from 1 to 12, and from 2 to 256 bins")
+        if self.learner not in ("histogram", "mllib"):
+            raise ValueError(f"learner must be 'histogram' or 'mllib', not {self.learner!r}")
 
 
 @dataclass(frozen=True)

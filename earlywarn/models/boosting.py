@@ -1,109 +1,219 @@
-"""Gradient boosting for one small training set, inside a task.
+"""Histogram gradient boosting with Newton steps on the logistic loss (Friedman 2001; Chen and Guestrin 2016).
 
-MLlib runs about five Spark jobs for every tree, which rules it out for a model per series across a fleet. This is the
-usual histogram method with Newton steps on the logistic loss (Friedman 2001; Chen and Guestrin 2016). It draws no
-random numbers. A sample's gradient and curvature travel as one complex number, so that one pass sums both.
+All that the method needs from the samples is sums, and ``Samples.measure`` is its only access to them. The sums of
+several blocks add up, so the same code serves a small training set in one task and a large one spread over a cluster.
+A sample's gradient and curvature travel as one complex number, so that one pass adds up both.
 """
 
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+
 import numpy as np
 
 from earlywarn.config import TreeParams
-from earlywarn.models.forest import Node, Tree, leaf, logistic
+from earlywarn.models.forest import Tree, leaf, logistic
 
 # Added to the curvature of every node, which keeps the steps of nearly pure nodes finite.
 RIDGE = 1.0
 
-# Samples per histogram update: the updated cells then stay in the processor's cache.
-CHUNK_SAMPLES = 96
-
-
-def constant_trees(positive_weight: float, negative_weight: float) -> list[Tree]:
-    """The model that gives every sample the smoothed share of positives as its score."""
-    return [{"nodes": [leaf(np.log((positive_weight + 0.5) / (negative_weight + 0.5)))]}]
-
-
-def boost(features: np.ndarray, targets: np.ndarray, params: TreeParams) -> list[Tree]:
-    """Fit trees to a matrix with one sample per row and targets of 0 or 1. One class gives a constant score."""
-    weights = np.where(targets == 1, params.positive_weight, 1.0)
-    positive, negative = weights[targets == 1].sum(), weights[targets == 0].sum()
-    if not (positive and negative):
-        return constant_trees(positive, negative)
-
-    prior = float(np.log(positive / negative))
-    binned, log_odds, trees = _BinnedSamples(features, params), np.full(len(targets), prior), []
-    for _ in range(params.trees):
-        risk = logistic(log_odds)
-        nodes, steps = binned.grow_tree(weights * ((risk - targets) + 1j * risk * (1 - risk)))
-        trees.append({"nodes": nodes})
-        log_odds += steps
-    for node in trees[0]["nodes"]:
-        node["weight"] += prior
-    return trees
-
-
-class _BinnedSamples:
-    """Samples whose features are replaced by their quantile bins, numbered across all features."""
-
-    def __init__(self, features: np.ndarray, params: TreeParams) -> None:
-        self.params = params
-        self.cuts = np.array([_quantile_cuts(column, params.bins) for column in features.T])
-        self.cells = np.empty(features.shape, np.int32)
-        for feature, cuts in enumerate(self.cuts):
-            self.cells[:, feature] = feature * params.bins + cuts.searchsorted(features[:, feature])
-
-    def grow_tree(self, loss: np.ndarray) -> tuple[list[Node], np.ndarray]:
-        """The nodes of the next tree, and the step that it takes for each sample."""
-        nodes, steps = [], np.zeros(len(loss))
-
-        def grow(samples: np.ndarray, histogram: np.ndarray | None, depth: int) -> int:
-            total, number = loss[samples].sum(), len(nodes)
-            nodes.append(leaf(-self.params.learning_rate * total.real / (total.imag + RIDGE)))
-            cell = None if histogram is None else self._best_cell(histogram, total, len(samples))
-            if cell is None:
-                steps[samples] = nodes[number]["weight"]
-                return number
-
-            feature, last_bin = divmod(cell, self.params.bins)
-            nodes[number].update(feature=feature, cut=float(self.cuts[feature, last_bin]))
-            goes_low = self.cells[samples, feature] <= cell
-            sides = {"low": samples[goes_low], "high": samples[~goes_low]}
-            histograms = {}
-            if depth + 1 < self.params.depth:
-                smaller, larger = sorted(sides, key=lambda side: len(sides[side]))
-                histograms[smaller] = self._histogram(sides[smaller], loss)
-                histograms[larger] = histogram - histograms[smaller]
-            for side, members in sides.items():
-                nodes[number][side] = grow(members, histograms.get(side), depth + 1)
-            return number
-
-        everyone = np.arange(len(loss))
-        grow(everyone, self._histogram(everyone, loss), 0)
-        return nodes, steps
-
-    def _histogram(self, samples: np.ndarray, loss: np.ndarray) -> np.ndarray:
-        """Per feature and bin, the loss terms of the samples in that bin or a lower one."""
-        sums = np.zeros(self.cuts.size, complex)
-        for start in range(0, len(samples), CHUNK_SAMPLES):
-            chunk = samples[start : start + CHUNK_SAMPLES]
-            np.add.at(sums, self.cells[chunk].ravel().astype(np.intp), loss[chunk].repeat(len(self.cuts)))
-        return sums.reshape(self.cuts.shape).cumsum(axis=1).ravel()
-
-    def _best_cell(self, low: np.ndarray, total: complex, samples: int) -> int | None:
-        """The cell after which a split gains the most, if any does.
-
-        Each side must hold as much curvature as ``min_leaf_samples`` average samples of the node.
-        """
-        if samples < 2 * self.params.min_leaf_samples:
+# Values per histogram update: enough to hide the call's overhead, few enough to stay in the processor's cache.
+CHUNK_VALUES = 8_192
+
+ROOT = 1
+
+
+def quantile_cuts(features: np.ndarray, bins: int) -> np.ndarray:
+    """Per feature (a column), the borders between equally full bins. Each lies halfway between two values."""
+    cuts = []
+    for ascending in np.sort(features.T, axis=1):
+        below = ascending[(np.arange(1, bins) * len(ascending) - 1) // bins]
+        above = np.append(ascending, np.inf)[ascending.searchsorted(below, "right")]
+        cuts.append(below / 2 + above / 2)
+    return np.array(cuts)
+
+
+def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The features with each value replaced by the number of its bin."""
+    bins = np.zeros(features.shape, np.uint8)
+    for border in cuts.T.copy():
+        bins += (features > border).view(np.uint8)
+    return bins
+
+
+@dataclass
+class Draft:
+    """A tree in the making. Node k has the children 2k and 2k + 1, and ``splits`` gives its feature and last low bin.
+
+    The tree is measured on the errors of the first ``basis`` trees. ``wanted`` lists the nodes whose histograms it
+    needs next.
+    """
+
+    basis: int
+    splits: dict[int, tuple[int, int]] = field(default_factory=dict)
+    wanted: list[int] = field(default_factory=lambda: [ROOT])
+    weights: np.ndarray | None = None
+
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each sample ends in."""
+        number = np.min_scalar_type(2 * max(self.splits, default=0) + 1).type
+
+        def below(node: int) -> np.ndarray:
+            if node not in self.splits:
+                return number(node)
+            feature, last_low = self.splits[node]
+            low, high = below(2 * node), below(2 * node + 1)
+            # Selects high where the test holds and low elsewhere, many times faster than np.where.
+            return low ^ (low ^ high) * (bins[feature] > last_low).view(np.uint8)
+
+        return np.broadcast_to(below(ROOT), bins.shape[1])
+
+    def to_tree(self, cuts: np.ndarray, offset: float) -> Tree:
+        numbers = sorted({ROOT} | {2 * node + side for node in self.splits for side in (0, 1)})
+        nodes = [leaf(self.weights[node] + offset) for node in numbers]
+        for node, (feature, last_low) in self.splits.items():
+            low = numbers.index(2 * node)
+            nodes[numbers.index(node)].update(feature=feature, cut=float(cuts[feature, last_low]), low=low, high=low + 1)
+        return {"nodes": nodes}
+
+
+class Samples:
+    """A block of binned samples. ``bins`` has one row per feature, and ``prior`` is the log-odds before any tree."""
+
+    def __init__(self, bins: np.ndarray, targets: np.ndarray, prior: float, params: TreeParams) -> None:
+        self.bins, self.targets, self.params = bins, targets, params
+        self._weights = np.where(targets == 1, params.positive_weight, 1.0)
+        self._log_odds, self._basis, self._loss = np.full(len(targets), prior), 0, None
+
+    def measure(self, finished: Sequence[Draft], drafts: Sequence[Draft]) -> np.ndarray:
+        """For each draft, by rising basis: the samples in each node, their loss terms, and the wanted histograms."""
+        sums = []
+        for draft in drafts:
+            loss, nodes = self._loss_after(finished[: draft.basis]), draft.route(self.bins)
+            totals = np.zeros(_node_limit(self.params), complex)
+            np.add.at(totals, nodes, loss)
+            sums += [np.bincount(nodes, minlength=len(totals)), totals]
+            sums += [self._histogram(np.flatnonzero(nodes == node), loss) for node in draft.wanted]
+        return np.concatenate(sums)
+
+    def _loss_after(self, trees: Sequence[Draft]) -> np.ndarray:
+        if len(trees) < self._basis:
+            raise ValueError("a block of samples cannot go back to an earlier basis")
+        for tree in trees[self._basis :]:
+            self._log_odds += tree.weights.take(tree.route(self.bins))
+            self._basis, self._loss = len(trees), None
+        if self._loss is None:
+            risk = logistic(self._log_odds)
+            self._loss = self._weights * (risk - self.targets) + 1j * (self._weights * risk * (1 - risk))
+        return self._loss
+
+    def _histogram(self, members: np.ndarray, loss: np.ndarray) -> np.ndarray:
+        """Per feature and bin, the sum of the members' loss terms."""
+        width = self.params.bins
+        if len(members) < 2 * width**2:
+            return _sum_by_code(self.bins, width, members, loss).ravel()
+        # With many members it is cheaper to count two features in one go, and then to add up rows and columns.
+        joint = _sum_by_code(self._pairs, width**2, members, loss).reshape(-1, width, width)
+        ones = np.ones(width, complex)
+        return np.concatenate([joint @ ones, (ones @ joint)[len(self.bins) % 2 :]]).ravel()
+
+    @cached_property
+    def _pairs(self) -> np.ndarray:
+        """One code for the bins of two features: one from the first half, and one from the second."""
+        half = (len(self.bins) + 1) // 2
+        return self.bins[:half] * np.uint16(self.params.bins) + self.bins[-half:]
+
+
+def _sum_by_code(codes: np.ndarray, width: int, members: np.ndarray, loss: np.ndarray) -> np.ndarray:
+    """For each row of ``codes``, which are below ``width``, the members' loss terms summed by code."""
+    codes = codes if len(members) == len(loss) else codes.take(members, axis=1)
+    sums = np.zeros((len(codes), width), complex)
+    at_once = min(CHUNK_VALUES // (len(members) + 1) + 1, len(codes))
+    terms, offsets = np.tile(loss[members], at_once), width * np.arange(at_once)[:, None]
+    for start in range(0, len(codes), at_once):
+        cells = codes[start : start + at_once].astype(np.intp)
+        cells[1:] += offsets[1 : len(cells)]
+        np.add.at(sums[start:].ravel(), cells.ravel(), terms[: cells.size])
+    return sums
+
+
+Measure = Callable[[Sequence[Draft], Sequence[Draft]], np.ndarray]
+
+
+def boost(measure: Measure, cuts: np.ndarray, prior: float, params: TreeParams, overlap: int = 1) -> list[Tree]:
+    """Grow trees level by level, where ``measure`` gives ``Samples.measure`` summed over all samples.
+
+    Up to ``overlap`` trees grow at once, each a level behind the one before, so that they share their passes over the
+    samples. A tree's splits then rest on the errors as they stood when it was begun. Its weights always rest on the
+    errors of all the trees before it.
+    """
+    finished: list[Draft] = []
+    growing: list[_Grower] = []
+    while len(finished) < params.trees:
+        if len(growing) < min(overlap, params.trees - len(finished)):
+            growing.append(_Grower(Draft(basis=len(finished)), len(cuts), params))
+        due = [grower for grower in growing if grower.draft.wanted]
+        is_grown = not growing[0].draft.wanted
+        if is_grown:
+            growing[0].draft.basis = len(finished)
+            due.append(growing[0])
+
+        sums = measure(finished, [grower.draft for grower in due])
+        for grower in due:
+            sums = grower.take(sums)
+        if is_grown:
+            finished.append(growing.pop(0).draft)
+    return [draft.to_tree(cuts, prior if number == 0 else 0.0) for number, draft in enumerate(finished)]
+
+
+class _Grower:
+    """Decides a draft's splits. Of two siblings only one is measured: the other is their parent less that one."""
+
+    def __init__(self, draft: Draft, features: int, params: TreeParams) -> None:
+        self.draft, self._features, self._params = draft, features, params
+        self._parents: dict[int, np.ndarray] = {}
+
+    def take(self, sums: np.ndarray) -> np.ndarray:
+        """Use the draft's part from the front of ``sums``, and return the rest."""
+        nodes, shape = _node_limit(self._params), (len(self.draft.wanted), self._features, self._params.bins)
+        counts, totals, histograms, rest = np.split(sums, [nodes, 2 * nodes, 2 * nodes + math.prod(shape)])
+        if self.draft.wanted:
+            self._add_level(histograms.reshape(shape).cumsum(axis=2), totals, counts.real)
+        else:
+            self._weigh(totals)
+        return rest
+
+    def _add_level(self, measured: np.ndarray, totals: np.ndarray, counts: np.ndarray) -> None:
+        draft, params = self.draft, self._params
+        level = dict(zip(draft.wanted, measured))
+        level |= {node ^ 1: self._parents[node // 2] - level[node] for node in draft.wanted if node != ROOT}
+        draft.wanted, self._parents = [], level
+        for node, low in level.items():
+            if split := self._best_split(low, totals[node], counts[node]):
+                draft.splits[node] = split
+                if node.bit_length() < params.depth:
+                    # Bins are equally full, so the side with fewer of them is likely the cheaper one to measure.
+                    draft.wanted.append(2 * node + (split[1] >= params.bins // 2))
+
+    def _weigh(self, totals: np.ndarray) -> None:
+        for node in sorted(self.draft.splits, reverse=True):
+            totals[node] = totals[2 * node] + totals[2 * node + 1]
+        self.draft.weights = -self._params.learning_rate * totals.real / (totals.imag + RIDGE)
+
+    def _best_split(self, low: np.ndarray, total: complex, samples: float) -> tuple[int, int] | None:
+        """The split that gains the most, if any. Each side needs the curvature of ``min_leaf_samples`` average samples."""
+        if samples < 2 * self._params.min_leaf_samples:
             return None
         high = total - low
         gain = low.real**2 / (low.imag + RIDGE) + high.real**2 / (high.imag + RIDGE)
-        gain *= np.minimum(low.imag, high.imag) >= total.imag * self.params.min_leaf_samples / samples
-        best = int(gain.argmax())
+        gain *= np.minimum(low.imag, high.imag) >= total.imag * self._params.min_leaf_samples / samples
+        gain[:, -1] = 0
+        best = divmod(int(gain.argmax()), self._params.bins)
         return best if gain[best] > total.real**2 / (total.imag + RIDGE) + 1e-9 else None
 
 
-def _quantile_cuts(values: np.ndarray, bins: int) -> np.ndarray:
-    """The upper borders of equally full bins, each halfway between two values; infinite for the last."""
-    ascending = np.append(np.sort(values), np.inf)
-    below = ascending[(np.arange(1, bins + 1) * len(values) - 1) // bins]
-    return below / 2 + ascending[ascending[:-1].searchsorted(below, "right")] / 2
+def _node_limit(params: TreeParams) -> int:
+    return 2 ** (params.depth + 1)

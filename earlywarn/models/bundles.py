@@ -79,14 +79,19 @@ def read_model(spark: SparkSession, path: str, name: str) -> Model:
         raise FileNotFoundError(f"there is no table of models at {path}")
     row = spark.read.schema(MODEL_SCHEMA).parquet(path).where(F.col("model_name") == name).first()
     if row is None:
-        raise LookupError(f"there is no model named {name!r} in {path}")
+        raise FileNotFoundError(f"there is no model named {name!r} in {path}")
     return Model.from_row(row)
 
 
-def bundle_from_tables(spark: SparkSession, models: str, name: str, saves: str, settings: Settings = DEFAULTS) -> Bundle:
-    """A bundle of a model from a table of models, and each series' latest threshold from a log of saves."""
+def bundle_from_tables(
+    spark: SparkSession, models: str, name: str, saves: str | None = None, settings: Settings = DEFAULTS
+) -> Bundle:
+    """A bundle of a model from a table of models and, if there is a log of saves, each series' latest threshold."""
+    model = read_model(spark, models, name)
+    if saves is None:
+        return Bundle.of_model(spark, model, settings)
     thresholds = latest_saves(spark.read.schema(SCHEMAS["threshold_saves"]).parquet(saves))
-    return Bundle(read_model(spark, models, name), thresholds.select("series_id", "threshold"), settings)
+    return Bundle(model, thresholds.select("series_id", "threshold"), settings)
 
 
 def save_bundle(bundle: Bundle, path: str, reports: Mapping[str, DataFrame] | None = None) -> None:

@@ -1,0 +1,108 @@
+"""Boosting over a training set of any size: Spark adds up the histograms of its blocks, once for every tree."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from earlywarn.config import Settings
+from earlywarn.models.boosting import Draft, Samples, boost, quantile_cuts, to_bins
+from earlywarn.models.forest import Tree
+from earlywarn.operators import features
+from earlywarn.operators.lookback import Anchors
+from earlywarn.operators.samples import sample_vectors
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.files import checkpoint
+
+# The borders of the bins are quantiles of about this many samples. The trees are fitted to all of them.
+BORDER_SAMPLES = 10_000
+
+# Samples per task, and per block within it.
+TASK_SAMPLES = 400_000
+BLOCK_SAMPLES = 30_000
+
+# How many partial sums are added up in one place.
+FAN_IN = 32
+
+
+def boost_on_cluster(
+    series: Timeline, metrics: Sequence[str], where: Column, size: int, prior: float, settings: Settings
+) -> list[Tree]:
+    """Fit trees to the ``size`` rows of the series that meet ``where``.
+
+    Features are binned where they are made, so a sample is shuffled and stored at one byte per feature. The blocks lie
+    in a checkpoint and the tasks keep nothing between passes, so a lost executor costs only the tasks that it ran.
+    """
+    params, spec = settings.trees, settings.features
+    is_drawn = F.abs(F.xxhash64("series_id", "idx", F.lit(params.seed)) / 2.0**63) <= BORDER_SAMPLES / size
+    drawn = sample_vectors(series, settings, where & is_drawn).select("features").toArrow()
+    cuts = quantile_cuts(as_matrix(drawn["features"]), params.bins)
+
+    def binned(anchors: Anchors) -> dict[str, np.ndarray]:
+        return {"bins": to_bins(features.feature_matrix(anchors, metrics, spec), cuts)}
+
+    tasks = max(-(-size // TASK_SAMPLES), series.spark.sparkContext.defaultParallelism)
+    blocks = checkpoint(
+        features.with_derived(series, binned, "bins binary", metrics, spec, where)
+        .rows.where(F.isnotnull("bins"))
+        .repartition(tasks, "series_id", "idx")
+        .select("bins", "target")
+        .mapInArrow(_pack, "bins binary, targets binary")
+    )
+
+    def measure(finished: Sequence[Draft], drafts: Sequence[Draft]) -> np.ndarray:
+        def of_block(bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            return Samples(bins.reshape(-1, len(targets)), targets, prior, params).measure(finished, drafts)
+
+        return _add_up(blocks, of_block, tasks)
+
+    return boost(measure, cuts, prior, params, overlap=params.depth + 1)
+
+
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays, with one matrix row for each."""
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _pack(samples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather samples into blocks, one per row, with each feature's bins side by side."""
+
+    def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        bins = np.frombuffer(b"".join(table["bins"].to_numpy()), np.uint8).reshape(table.num_rows, -1)
+        return pa.record_batch({"bins": [bins.T.tobytes()], "targets": [bytes(table["target"].to_pylist())]})
+
+    gathered: list[pa.RecordBatch] = []
+    for batch in samples:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= BLOCK_SAMPLES:
+            yield block(gathered)
+            gathered = []
+    if any(map(len, gathered)):
+        yield block(gathered)
+
+
+def _add_up(blocks: DataFrame, vector_of: Callable[..., np.ndarray], tasks: int) -> np.ndarray:
+    """The sum of a complex vector over all blocks, added within each task and then in a tree of tasks."""
+
+    def per_task(rows: DataFrame, term: Callable[..., np.ndarray]) -> DataFrame:
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(term(*row) for batch in batches for row in _byte_rows(batch))
+            if isinstance(total, np.ndarray):
+                yield pa.record_batch({"total": [total.tobytes()]})
+
+        return rows.mapInArrow(add, "total binary")
+
+    totals = per_task(blocks, vector_of)
+    while tasks > FAN_IN:
+        tasks = -(-tasks // FAN_IN)
+        spread = totals.withColumn("task", F.spark_partition_id()).repartition(tasks, "task").drop("task")
+        totals = per_task(spread, lambda total: total.view(complex))
+    return reduce(np.add, (total.view(complex) for (total,) in _byte_rows(totals.toArrow())))
+
+
+def _byte_rows(rows: pa.RecordBatch | pa.Table) -> Iterator[list[np.ndarray]]:
+    return ([np.frombuffer(cell.as_buffer(), np.uint8) for cell in row] for row in zip(*rows.columns))

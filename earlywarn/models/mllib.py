@@ -1,0 +1,55 @@
+"""MLlib's boosted trees as an alternative learner, and the way to put any of them into service here."""
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.config import TreeParams
+from earlywarn.models.forest import Tree
+from earlywarn.sources import files
+
+
+def fit_with_mllib(samples: DataFrame, params: TreeParams) -> list[Tree]:
+    """Fit a ``GBTClassifier`` to rows of ``features`` and ``target``."""
+    instances = samples.select(
+        array_to_vector("features").alias("features"),
+        F.col("target").cast("double").alias("label"),
+        F.when(F.col("target") == 1, params.positive_weight).otherwise(1.0).alias("weight"),
+    )
+    classifier = GBTClassifier(
+        maxIter=params.trees,
+        maxDepth=params.depth,
+        stepSize=params.learning_rate,
+        seed=params.seed,
+        minInstancesPerNode=params.min_leaf_samples,
+        maxBins=params.bins,
+        weightCol="weight",
+    )
+    # With a checkpoint folder, MLlib cuts the lineage of its running predictions every ten trees.
+    files.shared_folder(samples.sparkSession)
+    return trees_from_mllib(samples.sparkSession, classifier.fit(instances))
+
+
+def trees_from_mllib(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
+    """The trees of an MLlib classifier in the stored form, giving the same probabilities.
+
+    MLlib shows its nodes only in a saved model. Its log-odds are twice the weighted sum of its trees' predictions.
+    """
+    path = files.scratch_path(spark, "mllib-model")
+    model.save(path)
+    is_split = F.col("leftChild") >= 0
+    node = F.struct(
+        F.when(is_split, F.col("split.featureIndex")).alias("feature"),
+        F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("cut"),
+        F.when(is_split, F.col("leftChild")).alias("low"),
+        F.when(is_split, F.col("rightChild")).alias("high"),
+        (2 * F.lit(model.treeWeights)[F.col("treeID")] * F.col("prediction")).alias("weight"),
+    )
+    trees = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .groupBy("treeID")
+        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"))
+    )
+    return [tree.asDict(recursive=True) for tree in trees.orderBy("treeID").select("nodes").collect()]

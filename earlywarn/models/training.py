@@ -1,10 +1,11 @@
 """Fitting models, one per series or one for a whole fleet.
 
 Where a model is fitted depends only on the size of its training set. Small ones are fitted side by side, each inside
-one task. Any larger one is fitted by MLlib across the cluster. Both end up as rows of the same table: ``model_name``,
-``metrics`` and ``trees``.
+one task, and any larger one across the cluster. All end up as rows of the same table: ``model_name``, ``metrics`` and
+``trees``.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -12,31 +13,28 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earlywarn.config import ALL_METRICS, Settings, TreeParams
-from earlywarn.functions.numbers import floor_div, floor_share
-from earlywarn.models.boosting import boost, constant_trees
+from earlywarn.functions.numbers import floor_share
+from earlywarn.models.boosting import Samples, boost, quantile_cuts, to_bins
 from earlywarn.models.bundles import MODEL_SCHEMA, Model
-from earlywarn.models.forest import Tree
+from earlywarn.models.distributed import as_matrix, boost_on_cluster
+from earlywarn.models.forest import Tree, leaf
+from earlywarn.models.mllib import fit_with_mllib
 from earlywarn.operators.samples import is_train, sample_count, sample_vectors
 from earlywarn.operators.timeline import Timeline
 from earlywarn.sources import files
 
 TASK_SAMPLES_SETTING = "spark.earlywarn.taskSamples"
-DEFAULT_TASK_SAMPLES = 50_000
+DEFAULT_TASK_SAMPLES = 32_768
 
-# One MLlib fit is a chain of short jobs that leaves cores idle, so a few run side by side.
+# A fit across the cluster is a chain of short jobs that leaves cores idle, so a few run side by side.
 CONCURRENT_FITS = 4
 
-# Neighbouring samples share all but one of their raw values. Shuffled in runs of this length, they compress well.
-RUN_SAMPLES = 128
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,38 +42,39 @@ Result = TypeVar("Result")
 def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     """One model for each series of ``mark_samples`` that has training samples, named after it."""
     spark = marked.spark
-    is_large = floor_share(sample_count(settings), settings.train_share) > _task_samples(spark)
-    small = _training_set(marked.where(~is_large), settings, is_train()).withColumn("model_name", F.col("series_id"))
-    models = _fit_in_tasks(small, settings.trees)
+    is_large = floor_share(sample_count(settings), settings.train_share) > _task_samples(spark, settings.trees)
+    small = _training_set(marked.where(~is_large), settings, is_train())
+    models = _fit_in_tasks(small.withColumn("model_name", F.col("series_id")), settings.trees)
 
-    def fit_large(series_id: str) -> Model:
-        own = marked.where(F.col("series_id") == series_id)
-        absent = [metric for metric, value in own.rows.first().asDict().items() if metric in ALL_METRICS and value is None]
-        return fit_pooled(own.drop(*absent), settings, name=series_id)
+    def fit_large(series: tuple[str, list[str]]) -> Model:
+        series_id, metrics = series
+        own = marked.where(F.col("series_id") == series_id).select("ts", *metrics, "target", "split")
+        return fit_pooled(own.checkpoint(), settings, name=series_id)
 
-    large_ids = (row.series_id for row in marked.rows.where(is_large).select("series_id").distinct().toLocalIterator())
+    large = marked.rows.where(is_large & (F.col("idx") == 0)).select("series_id", _reported_metrics(marked)).distinct()
     large_models = files.scratch_path(spark, "large-models")
-    for model in side_by_side(spark, fit_large, large_ids):
+    for model in side_by_side(spark, fit_large, large.toLocalIterator()):
         model.to_table(spark).write.mode("append").parquet(large_models)
     return models.unionByName(spark.read.parquet(large_models)) if files.exists(spark, large_models) else models
 
 
-def fit_pooled(marked: Timeline, settings: Settings, where: Column | None = None, name: str = "pooled") -> Model:
-    """One model for all series of ``mark_samples``, on their training samples or on those that meet ``where``.
+def fit_pooled(marked: Timeline, settings: Settings, name: str = "pooled") -> Model:
+    """One model for the training samples of all series of ``mark_samples``.
 
     It uses every metric that is a column of ``marked``, so all series must report them all.
     """
-    where, params = is_train() if where is None else where, settings.trees
-    metrics = tuple(metric for metric in ALL_METRICS if metric in marked.columns)
-    size, positives = marked.rows.where(where).agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
+    params, metrics = settings.trees, _metrics(marked)
+    size, positives = marked.rows.where(is_train()).agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
+    prior = _prior(size, positives, params)
     if positives in (0, size):
-        return Model(name, metrics, constant_trees(positives * params.positive_weight, size - positives))
-
-    samples, task_samples = _training_set(marked, settings, where), _task_samples(marked.spark)
-    if size <= task_samples:
-        return Model.from_row(_fit_in_tasks(samples.withColumn("model_name", F.lit(name)), params).collect()[0])
-    partitions = max(-(-size // task_samples), marked.spark.sparkContext.defaultParallelism)
-    return Model(name, metrics, _fit_with_mllib(samples, params, partitions))
+        return Model(name, metrics, _constant(prior))
+    if size <= _task_samples(marked.spark, params):
+        samples = _training_set(marked, settings, is_train()).withColumn("model_name", F.lit(name))
+        return Model.from_row(_fit_in_tasks(samples, params).collect()[0])
+    if params.learner == "mllib":
+        return Model(name, metrics, fit_with_mllib(_training_set(marked, settings, is_train()), params))
+    series = marked.select("ts", *metrics, "target", "split")
+    return Model(name, metrics, boost_on_cluster(series, metrics, is_train(), size, prior, settings))
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
@@ -87,17 +86,32 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
             yield from (future.result() for future in started)
 
 
-def _task_samples(spark: SparkSession) -> int:
-    return int(spark.conf.get(TASK_SAMPLES_SETTING, str(DEFAULT_TASK_SAMPLES)))
+def _task_samples(spark: SparkSession, params: TreeParams) -> int:
+    """The most samples that one task fits a model to. MLlib cannot run inside a task."""
+    return 0 if params.learner == "mllib" else int(spark.conf.get(TASK_SAMPLES_SETTING, str(DEFAULT_TASK_SAMPLES)))
+
+
+def _metrics(marked: Timeline) -> tuple[str, ...]:
+    return tuple(metric for metric in ALL_METRICS if metric in marked.columns)
+
+
+def _reported_metrics(marked: Timeline) -> Column:
+    names = [F.when(F.isnotnull(metric), metric) for metric in _metrics(marked)]
+    return F.array_compact(F.array(*names)).alias("metrics")
 
 
 def _training_set(marked: Timeline, settings: Settings, where: Column) -> DataFrame:
-    metrics = [metric for metric in ALL_METRICS if metric in marked.columns]
-    reported = F.array_compact(F.array(*(F.when(F.isnotnull(metric), metric) for metric in metrics)))
-    narrow = marked.select("ts", *metrics, "target", where.alias("chosen"))
-    return sample_vectors(narrow, settings, F.col("chosen")).select(
-        "series_id", "idx", reported.alias("metrics"), "features", "target"
-    )
+    samples = sample_vectors(marked.select("ts", *_metrics(marked), "target", "split"), settings, where)
+    return samples.select("series_id", "idx", _reported_metrics(marked), "features", "target")
+
+
+def _prior(size: int, positives: int, params: TreeParams) -> float:
+    """The weighted log-odds of a positive, smoothed so that they stay finite with one class."""
+    return math.log((positives * params.positive_weight + 0.5) / (size - positives + 0.5))
+
+
+def _constant(log_odds: float) -> list[Tree]:
+    return [{"nodes": [leaf(log_odds)]}]
 
 
 def _fit_in_tasks(samples: DataFrame, params: TreeParams) -> DataFrame:
@@ -107,55 +121,16 @@ def _fit_in_tasks(samples: DataFrame, params: TreeParams) -> DataFrame:
 
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by([("series_id", "ascending"), ("idx", "ascending")])
-        features = group["features"].combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
-        trees = boost(features, group["target"].to_numpy(), params)
-        (first,) = group.select(["model_name", "metrics"]).slice(0, 1).to_pylist()
-        return pa.Table.from_pylist([first | {"trees": trees}], schema)
+        features, targets = as_matrix(group["features"]), group["target"].to_numpy()
+        prior = _prior(len(targets), int(targets.sum()), params)
+        if targets.min() == targets.max():
+            trees = _constant(prior)
+        else:
+            cuts = quantile_cuts(features, params.bins)
+            trees = boost(Samples(to_bins(features, cuts).T.copy(), targets, prior, params).measure, cuts, prior, params)
+        (described,) = group.select(["model_name", "metrics"]).slice(0, 1).to_pylist()
+        return pa.Table.from_pylist([described | {"trees": trees}], schema)
 
     # Fitting costs far more than its input's size suggests, so the tasks are kept many and small.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
     return samples.repartition(tasks, "model_name").groupBy("model_name").applyInArrow(fit, MODEL_SCHEMA)
-
-
-def _fit_with_mllib(samples: DataFrame, params: TreeParams, partitions: int) -> list[Tree]:
-    instances = samples.repartition(partitions, "series_id", floor_div(F.col("idx"), RUN_SAMPLES)).select(
-        array_to_vector("features").alias("features"),
-        F.col("target").cast("double").alias("label"),
-        F.when(F.col("target") == 1, params.positive_weight).otherwise(1.0).alias("weight"),
-    )
-    classifier = GBTClassifier(
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.learning_rate,
-        seed=params.seed,
-        minInstancesPerNode=params.min_leaf_samples,
-        maxBins=params.bins,
-        weightCol="weight",
-    )
-    # With a checkpoint folder, MLlib cuts the lineage of its running predictions every ten trees.
-    files.shared_folder(samples.sparkSession)
-    return trees_from_mllib(samples.sparkSession, classifier.fit(instances))
-
-
-def trees_from_mllib(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
-    """The trees of an MLlib classifier in the stored form, giving the same probabilities.
-
-    MLlib shows its nodes only in a saved model. Its log-odds are twice the weighted sum of its trees' predictions.
-    """
-    path = files.scratch_path(spark, "mllib-model")
-    model.save(path)
-    is_split = F.col("leftChild") >= 0
-    node = F.struct(
-        F.when(is_split, F.col("split.featureIndex")).alias("feature"),
-        F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("cut"),
-        F.when(is_split, F.col("leftChild")).alias("low"),
-        F.when(is_split, F.col("rightChild")).alias("high"),
-        (2 * F.lit(model.treeWeights)[F.col("treeID")] * F.col("prediction")).alias("weight"),
-    )
-    trees = (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*")
-        .groupBy("treeID")
-        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"))
-    )
-    return [tree.asDict(recursive=True) for tree in trees.orderBy("treeID").select("nodes").collect()]

@@ -75,7 +75,7 @@ def with_lookback(
 ) -> Timeline:
     """Add the columns of ``schema``, computed for the rows that meet ``where`` and null on the others.
 
-    ``compute`` may look ``before`` rows back. It returns one vector per column, or a matrix for an array column.
+    ``compute`` may look ``before`` rows back. It returns one vector per column, or a matrix for arrays and bytes.
     ``sums`` become columns too, on every row, and ``compute`` can read them.
     """
     sums = sums or {}
@@ -157,7 +157,10 @@ def _complete(rows: pa.Table, computed: Mapping[str, np.ndarray], schema: pa.Sch
 def _to_arrow(values: np.ndarray) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values)
-    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.ravel())
+    offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    if values.dtype == np.uint8:
+        return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())])
+    return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
 def _continue_sum(seeds: np.ndarray, values: np.ndarray, decay: float) -> np.ndarray:

@@ -20,6 +20,9 @@ DEFAULT_BLOCK_ROWS = 65_536
 NAMED_SERIES_SETTING = "spark.earlywarn.namedLongSeries"
 DEFAULT_NAMED_SERIES = 1_000
 
+# The fewest rows that are worth a task, and the most that one should sort.
+TASK_ROWS = (15_000, 2_000_000)
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -44,21 +47,25 @@ class Timeline:
     @classmethod
     def unordered(cls, rows: DataFrame, sizes: DataFrame | None = None) -> Timeline:
         """Only set the long series apart, to join or pre-aggregate before ``reorder`` numbers the rows."""
-        settings = rows.sparkSession.conf
-        block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        most_named = int(settings.get(NAMED_SERIES_SETTING, str(DEFAULT_NAMED_SERIES)))
+        spark = rows.sparkSession
+        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        most_named = int(spark.conf.get(NAMED_SERIES_SETTING, str(DEFAULT_NAMED_SERIES)))
 
+        # One row for all short series together, which sorts first under a null name, and one for each long series.
         sizes = rows.groupBy(SERIES).count() if sizes is None else sizes
-        long_series = sizes.where(F.col("count") > block_rows).select(SERIES).orderBy(SERIES).limit(most_named + 1)
-        long_ids = tuple(row[SERIES] for row in long_series.collect())
-        if not long_ids:
-            parts = [(Whole(), rows)]
-        elif len(long_ids) > most_named:
-            parts = [(Blocked(block_rows, None), rows)]
-        else:
-            is_long = F.col(SERIES).isin(*long_ids)
-            parts = [(Whole(), rows.where(~is_long)), (Blocked(block_rows, long_ids), rows.where(is_long))]
-        return cls(tuple(parts))
+        census = sizes.groupBy(F.when(F.col("count") > block_rows, F.col(SERIES)).alias("long")).sum("count")
+        long_sizes = dict(census.orderBy("long").limit(most_named + 2).collect())
+        short_rows = long_sizes.pop(None, 0)
+
+        def whole(short: DataFrame) -> tuple[Layout, DataFrame]:
+            return Whole(), short.repartition(_tasks_for(spark, short_rows), SERIES)
+
+        if not long_sizes:
+            return cls((whole(rows),))
+        if len(long_sizes) > most_named:
+            return cls(((Blocked(block_rows, None), rows),))
+        is_long = F.col(SERIES).isin(*long_sizes)
+        return cls((whole(rows.where(~is_long)), (Blocked(block_rows, tuple(long_sizes)), rows.where(is_long))))
 
     @classmethod
     def of_short(cls, rows: DataFrame, order: Sequence[Column | str] = TIME_ORDER) -> Timeline:
@@ -174,3 +181,9 @@ class Timeline:
 
     def _each(self, change: Callable[[Layout, DataFrame], DataFrame]) -> Timeline:
         return Timeline(tuple((layout, change(layout, rows)) for layout, rows in self.parts))
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to spread rows over. Windows cost far more per byte than Spark assumes when it merges tasks."""
+    fewest, most = TASK_ROWS
+    return max(min(rows // fewest, 2 * spark.sparkContext.defaultParallelism), rows // most + 1)

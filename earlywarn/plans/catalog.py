@@ -1,0 +1,34 @@
+"""Finding the ready-made queries by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earlywarn.plans import (
+    alerts,
+    diagnostics,
+    evaluation,
+    features,
+    files,
+    inference,
+    labels,
+    samples,
+    streams,
+    training,
+    upkeep,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (files, labels, samples, features, evaluation, alerts, inference, diagnostics, upkeep, training, streams)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of the ``TOPICS``."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }

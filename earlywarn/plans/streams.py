@@ -19,7 +19,7 @@ from earlywarn.streaming.alerts import DebounceStream, InferenceStream
 from earlywarn.streaming.baseline import BaselineStream, read_baselines
 from earlywarn.streaming.features import ExtraFeatureStream, FeatureStream, LookbackStream, MovingAverageStream
 from earlywarn.streaming.feeds import is_late, open_feed, read_appended
-from earlywarn.streaming.fleet_files import FleetFileStream
+from earlywarn.streaming.fleet_files import FleetFileStream, read_fleet_table
 from earlywarn.streaming.replay import deliver, replay
 
 
@@ -98,7 +98,7 @@ def stream_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
         write_lines_as_files(lines.where(wave), at.feed)
         FleetFileStream(spark, at.feed, at.output, at.state).catch_up()
     return (
-        read_appended(spark, at.output)
+        read_fleet_table(spark, at.output)
         .groupBy(F.col("series_id").alias("file_name"))
         .agg(
             F.count("*").alias("n_rows"),

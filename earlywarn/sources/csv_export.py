@@ -22,6 +22,7 @@ def export_series(readings: DataFrame, path: str) -> None:
     """
     rows = (
         blank_missing(readings)
+        .withColumns({metric: F.lit(None).cast("double") for metric in ALL_METRICS if metric not in readings.columns})
         .withColumn("tiebreak", F.spark_partition_id())
         .repartitionByRange("series_id", "ts", "reading_id", "tiebreak")
         .withColumn("series", _folder_name())

@@ -1,9 +1,13 @@
 """A stream that loads labelled CSV files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from earlywarn.sources import csv_folder
-from earlywarn.streaming.feeds import Stream, append_once
+from earlywarn.sources import csv_folder, files
+from earlywarn.sources.tables import small_table
+from earlywarn.streaming.feeds import Stream, append_once, read_appended
+
+_SCHEMA = "series_id string, ts timestamp_ntz, value double, ram_pct double, network_in double, label int"
 
 
 class FleetFileStream(Stream):
@@ -14,4 +18,10 @@ class FleetFileStream(Stream):
         self.table = table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(csv_folder.accepted_rows(batch, csv_folder.FLEET_FIELDS), self.table, batch_id)
+        rows = csv_folder.accepted_rows(batch, csv_folder.FLEET_FIELDS)
+        append_once(rows.select(StructType.fromDDL(_SCHEMA).names), self.table, batch_id)
+
+
+def read_fleet_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that a ``FleetFileStream`` has loaded; none before the first file has landed."""
+    return read_appended(spark, table) if files.exists(spark, table) else small_table(spark, [], _SCHEMA)
