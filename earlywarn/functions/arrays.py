@@ -1,0 +1,16 @@
+"""Two habits that keep NumPy fast inside tasks."""
+
+import numpy as np
+
+
+def gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``values.take(places)`` for places that are known to be in range. Skipping the check halves the time."""
+    return values.take(places, axis, mode="wrap")
+
+
+def recycle_temporaries() -> None:
+    """Make the allocator keep freed arrays for reuse, instead of asking the kernel for fresh pages each time.
+
+    glibc sizes what it keeps by the largest block that has been freed, so freeing one large block is all it takes.
+    """
+    np.empty(30 * 2**20, np.uint8)

@@ -14,10 +14,8 @@ def quantile(ascending: np.ndarray, fraction: float) -> np.ndarray:
     return below + remainder * (above - below)
 
 
-def variance(windows: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """The population variance around known means."""
-    deviations = windows - means[:, None]
-    return np.einsum("ij,ij->i", deviations, deviations) / windows.shape[1]
+def root_mean_square(windows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", windows, windows) / windows.shape[1])
 
 
 def decay_of(span: int) -> float:

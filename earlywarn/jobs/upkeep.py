@@ -41,7 +41,7 @@ def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     # Sorting the deliveries into loads once lets each merge read its own load alone.
     staging = files.scratch_path(spark, "loads")
     loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
-    loads.write.partitionBy("load").parquet(staging)
+    loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
     loads = spark.read.schema(loads.schema).parquet(staging)
 
     fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20,0)")))

@@ -1,0 +1,36 @@
+"""The sizes at which jobs change their strategy. They can be set in the Spark session, like Spark's own."""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Limit(NamedTuple):
+    setting: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A series with more rows than this never meets in one task, but is cut into blocks of that many.
+LONG_SERIES_ROWS = Limit("spark.earlywarn.longSeriesRows", 131_072)
+BLOCK_ROWS = Limit("spark.earlywarn.blockRows", 16_384)
+
+# Up to this many long series are set apart by name. If there are more, all series are cut into blocks.
+NAMED_LONG_SERIES = Limit("spark.earlywarn.namedLongSeries", 1_000)
+
+# A lookup table with up to this many short rows is broadcast. A larger one is joined on salted keys.
+BROADCAST_ROWS = Limit("spark.earlywarn.broadcastRows", 200_000)
+
+# A model with up to this many training samples is fitted inside one task, and a larger one across the cluster.
+TASK_SAMPLES = Limit("spark.earlywarn.taskSamples", 65_536)
+
+
+def tasks_for(spark: SparkSession, rows: int, most: int = 2_000_000, per_core: int = 2) -> int:
+    """How many tasks to spread rows over: enough to fill the cores, each with at least a block and ``most`` rows at most.
+
+    Windows and models cost far more per byte than Spark assumes when it merges small partitions by their size.
+    """
+    worthwhile = rows // BLOCK_ROWS.get(spark)
+    return max(min(worthwhile, per_core * spark.sparkContext.defaultParallelism), rows // most + 1)

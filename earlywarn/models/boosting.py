@@ -15,6 +15,7 @@ from functools import cached_property
 import numpy as np
 
 from earlywarn.config import TreeParams
+from earlywarn.functions.arrays import gather, recycle_temporaries
 from earlywarn.models.forest import Tree, leaf, logistic
 
 # Added to the curvature of every node, which keeps the steps of nearly pure nodes finite.
@@ -84,6 +85,7 @@ class Samples:
     """A block of binned samples. ``bins`` has one row per feature, and ``prior`` is the log-odds before any tree."""
 
     def __init__(self, bins: np.ndarray, targets: np.ndarray, prior: float, params: TreeParams) -> None:
+        recycle_temporaries()
         self.bins, self.targets, self.params = bins, targets, params
         self._weights = np.where(targets == 1, params.positive_weight, 1.0)
         self._log_odds, self._basis, self._loss = np.full(len(targets), prior), 0, None
@@ -103,7 +105,7 @@ class Samples:
         if len(trees) < self._basis:
             raise ValueError("a block of samples cannot go back to an earlier basis")
         for tree in trees[self._basis :]:
-            self._log_odds += tree.weights.take(tree.route(self.bins))
+            self._log_odds += gather(tree.weights, tree.route(self.bins))
             self._basis, self._loss = len(trees), None
         if self._loss is None:
             risk = logistic(self._log_odds)
@@ -129,7 +131,7 @@ class Samples:
 
 def _sum_by_code(codes: np.ndarray, width: int, members: np.ndarray, loss: np.ndarray) -> np.ndarray:
     """For each row of ``codes``, which are below ``width``, the members' loss terms summed by code."""
-    codes = codes if len(members) == len(loss) else codes.take(members, axis=1)
+    codes = codes if len(members) == len(loss) else gather(codes, members, axis=1)
     sums = np.zeros((len(codes), width), complex)
     at_once = min(CHUNK_VALUES // (len(members) + 1) + 1, len(codes))
     terms, offsets = np.tile(loss[members], at_once), width * np.arange(at_once)[:, None]

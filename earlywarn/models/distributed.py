@@ -1,13 +1,13 @@
 """Boosting over a training set of any size: Spark adds up the histograms of its blocks, once for every tree."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlywarn import limits
 from earlywarn.config import Settings
 from earlywarn.models.boosting import Draft, Samples, boost, quantile_cuts, to_bins
 from earlywarn.models.forest import Tree
@@ -20,9 +20,8 @@ from earlywarn.sources.files import checkpoint
 # The borders of the bins are quantiles of about this many samples. The trees are fitted to all of them.
 BORDER_SAMPLES = 10_000
 
-# Samples per task, and per block within it.
-TASK_SAMPLES = 400_000
-BLOCK_SAMPLES = 30_000
+# Samples per block. A task gets up to eight blocks.
+BLOCK_SAMPLES = 50_000
 
 # How many partial sums are added up in one place.
 FAN_IN = 32
@@ -44,7 +43,7 @@ def boost_on_cluster(
     def binned(anchors: Anchors) -> dict[str, np.ndarray]:
         return {"bins": to_bins(features.feature_matrix(anchors, metrics, spec), cuts)}
 
-    tasks = max(-(-size // TASK_SAMPLES), series.spark.sparkContext.defaultParallelism)
+    tasks = limits.tasks_for(series.spark, size, most=8 * BLOCK_SAMPLES, per_core=1)
     blocks = checkpoint(
         features.with_derived(series, binned, "bins binary", metrics, spec, where)
         .rows.where(F.isnotnull("bins"))
@@ -101,7 +100,7 @@ def _add_up(blocks: DataFrame, vector_of: Callable[..., np.ndarray], tasks: int)
         tasks = -(-tasks // FAN_IN)
         spread = totals.withColumn("task", F.spark_partition_id()).repartition(tasks, "task").drop("task")
         totals = per_task(spread, lambda total: total.view(complex))
-    return reduce(np.add, (total.view(complex) for (total,) in _byte_rows(totals.toArrow())))
+    return sum(total.view(complex) for (total,) in _byte_rows(totals.toArrow()))
 
 
 def _byte_rows(rows: pa.RecordBatch | pa.Table) -> Iterator[list[np.ndarray]]:

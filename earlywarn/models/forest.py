@@ -15,6 +15,8 @@ from typing import Any
 
 import numpy as np
 
+from earlywarn.functions.arrays import gather
+
 Node = dict[str, Any]
 Tree = dict[str, list[Node]]
 
@@ -65,27 +67,27 @@ class Forest:
 
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of an incident, for each row of ``inputs``."""
-        *_, leaves = self._walk(inputs)
-        return logistic(self.weight.take(leaves).sum(axis=1))
+        (leaves,) = deque(self._walk(inputs), maxlen=1)
+        return logistic(gather(self.weight, leaves).sum(axis=1))
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """A matrix like ``inputs``: the change in node weight over all the steps that tested each input."""
         credit = np.zeros(inputs.size)
         for nodes, children in pairwise(self._walk(inputs)):
-            change = self.weight.take(children) - self.weight.take(nodes)
+            change = gather(self.weight, children) - gather(self.weight, nodes)
             credit += np.bincount(self._tested(inputs, nodes).ravel(), change.ravel(), inputs.size)
         return credit.reshape(inputs.shape)
 
     def _walk(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """Level by level, the node that each sample (a row) has reached in each tree (a column)."""
+        """The roots, and then level by level the node that each sample (a row) has reached in each tree (a column)."""
         if inputs.shape[1] < self.inputs_needed:
             raise ValueError(f"the model needs {self.inputs_needed} inputs, but the features are {inputs.shape[1]}")
-        nodes = np.tile(np.arange(self.trees), (len(inputs), 1))
+        nodes = np.arange(self.trees)
         yield nodes
-        for _ in range(self.depth):
-            nodes = self.low.take(nodes) + (inputs.take(self._tested(inputs, nodes)) > self.cut.take(nodes))
+        for _ in range(max(self.depth, 1)):
+            nodes = gather(self.low, nodes) + (gather(inputs, self._tested(inputs, nodes)) > gather(self.cut, nodes))
             yield nodes
 
     def _tested(self, inputs: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Where in the flattened ``inputs`` the numbers lie that ``nodes`` test."""
-        return self.feature.take(nodes) + np.arange(0, inputs.size, inputs.shape[1])[:, None]
+        return gather(self.feature, nodes) + np.arange(0, inputs.size, inputs.shape[1])[:, None]

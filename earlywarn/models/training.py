@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earlywarn import limits
 from earlywarn.config import ALL_METRICS, Settings, TreeParams
 from earlywarn.functions.numbers import floor_share
 from earlywarn.models.boosting import Samples, boost, quantile_cuts, to_bins
@@ -29,9 +30,6 @@ from earlywarn.operators.samples import is_train, sample_count, sample_vectors
 from earlywarn.operators.timeline import Timeline
 from earlywarn.sources import files
 
-TASK_SAMPLES_SETTING = "spark.earlywarn.taskSamples"
-DEFAULT_TASK_SAMPLES = 32_768
-
 # A fit across the cluster is a chain of short jobs that leaves cores idle, so a few run side by side.
 CONCURRENT_FITS = 4
 
@@ -88,7 +86,7 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 def _task_samples(spark: SparkSession, params: TreeParams) -> int:
     """The most samples that one task fits a model to. MLlib cannot run inside a task."""
-    return 0 if params.learner == "mllib" else int(spark.conf.get(TASK_SAMPLES_SETTING, str(DEFAULT_TASK_SAMPLES)))
+    return 0 if params.learner == "mllib" else limits.TASK_SAMPLES.get(spark)
 
 
 def _metrics(marked: Timeline) -> tuple[str, ...]:

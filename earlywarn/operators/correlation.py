@@ -76,21 +76,28 @@ def with_partials(correlogram: DataFrame, lags: int = PACF_LAGS, adjusted: bool
     )
 
 
+def one_row_per_lag(correlogram: DataFrame, *arrays: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``series_id``, ``lag`` and the entries of the named arrays, which are null beyond an array's end."""
+    # The outer form spares Spark a check for empty arrays, for which it would compute them a second time.
+    lagged = correlogram.select("series_id", *keep, F.posexplode_outer(F.arrays_zip(*arrays)).alias("lag", "entries"))
+    return lagged.select("series_id", *keep, "lag", "entries.*")
+
+
 def confidence_bands(correlogram: DataFrame) -> DataFrame:
     """One row per series of ``with_partials`` and ``lag`` from 1: both correlations and their 95% bands.
 
     The band of the autocorrelation widens with the correlation at all shorter lags, by Bartlett's formula.
     """
-    lagged = correlogram.select("series_id", "n_rows", F.posexplode(F.arrays_zip("acf", "pacf")).alias("lag", "at"))
+    lagged = one_row_per_lag(correlogram, "acf", "pacf", keep=["n_rows"]).where(F.col("lag") > 0)
     shorter_lags = Window.partitionBy("series_id").orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.coalesce(F.sum(F.col("at.acf") ** 2).over(shorter_lags), F.lit(0.0))
-    return lagged.where(F.col("lag") > 0).select(
+    earlier = F.coalesce(F.sum(F.col("acf") ** 2).over(shorter_lags), F.lit(0.0))
+    return lagged.select(
         "series_id",
         "lag",
-        "at.acf",
+        "acf",
         (BAND_WIDTH * F.sqrt((1 + 2 * earlier) / F.col("n_rows"))).alias("acf_band"),
-        "at.pacf",
-        F.when(F.isnotnull("at.pacf"), BAND_WIDTH / F.sqrt("n_rows")).alias("pacf_band"),
+        "pacf",
+        F.when(F.isnotnull("pacf"), BAND_WIDTH / F.sqrt("n_rows")).alias("pacf_band"),
     )
 
 

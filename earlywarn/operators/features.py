@@ -136,21 +136,18 @@ def describe(anchors: Anchors, metric: str, spec: FeatureSpec) -> dict[str, np.n
     means = windows.mean(axis=1)
     features = {
         "w_mean": means,
-        "w_std": np.sqrt(window_stats.variance(windows, means)),
         "velocity": anchors.at(metric) - windows[:, -1 - spec.velocity_lag],
         "ratio": windows[:, -spec.short_window :].mean(axis=1) / (means + EPSILON),
         "ema_divergence": _divergence(anchors, metric, windows, spec),
         "rolling_var": _recent_variance(anchors, metric, windows, spec),
     }
+    # The remaining features do not depend on the order of the values, so the windows are reworked in place.
     if metric == PRIMARY_METRIC:
         windows.sort(axis=1)
-        features |= {
-            "w_min": windows[:, 0],
-            "w_max": windows[:, -1],
-            "w_p95": window_stats.quantile(windows, 0.95),
-            "hour_of_day": anchors.at("ts").astype("datetime64[h]").astype(np.int64) % 24,
-        }
-    return features
+        features |= {name: window_stats.quantile(windows, at) for name, at in (("w_min", 0), ("w_p95", 0.95), ("w_max", 1))}
+        features["hour_of_day"] = anchors.at("ts").astype("datetime64[h]").astype(np.int64) % 24
+    windows -= means[:, None]
+    return features | {"w_std": window_stats.root_mean_square(windows)}
 
 
 def _features_of(metric: str) -> tuple[str, ...]:

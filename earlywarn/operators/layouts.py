@@ -46,6 +46,15 @@ def _earlier_blocks() -> WindowSpec:
 class Whole:
     """For series known to be short. Plain windows by series, which all share one shuffle."""
 
+    tasks: int
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Partition by series. Spark leaves this out where the rows already are."""
+        return rows.repartition(self.tasks, SERIES)
+
+    def settle(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         in_order = Window.partitionBy(SERIES).orderBy(*order)
         everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -57,7 +66,7 @@ class Whole:
         return self.number(rows, ["idx"])
 
     def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str]]:
-        return rows.withColumn("own", F.lit(True)), [SERIES]
+        return self.spread(rows).withColumn("own", F.lit(True)), [SERIES]
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         return rows.join(per_series, SERIES, "left")
@@ -82,30 +91,34 @@ class Blocked:
     """
 
     block_rows: int
+    tasks: int
     series_ids: tuple[str, ...] | None
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
+
     def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         # The input partition breaks ties, so that even a flood of identical rows spreads over several ranges. Range
         # borders are sampled and differ between runs: the checkpoint fixes them before they are counted.
         ranges = checkpoint(
             rows.withColumn(BLOCK, F.spark_partition_id())
-            .repartitionByRange(SERIES, *order, BLOCK)
+            .repartitionByRange(self.tasks, SERIES, *order, BLOCK)
             .sortWithinPartitions(SERIES, *order)
             .withColumns({BLOCK: F.spark_partition_id(), "idx": F.monotonically_increasing_id()})
         )
         starts = self._block_starts(ranges)
         if self.series_ids is not None:
-            starts = F.broadcast(starts)  # At most one row per named series, plus one per shuffle partition.
+            starts = F.broadcast(starts)  # At most one row per named series, plus one per task.
         return self._count_on(ranges, starts, F.col("idx") - F.col("_lowest"))
 
     def renumber(self, rows: DataFrame) -> DataFrame:
-        rows = checkpoint(rows).withColumn(BLOCK, self._block())
+        rows = rows.withColumn(BLOCK, self._block())
         place = F.row_number().over(Window.partitionBy(SERIES, BLOCK).orderBy("idx")) - 1
-        return self._count_on(rows, self._block_starts(rows), place)
+        return self._count_on(self._by_block(rows), self._block_starts(rows), place)
 
     def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str]]:
         copies = rows.withColumn(BLOCK, F.explode(F.sequence(self._block(-after), self._block(before))))
-        return copies.withColumn("own", F.col(BLOCK) == self._block()), [SERIES, BLOCK]
+        return self._by_block(copies).withColumn("own", F.col(BLOCK) == self._block()), [SERIES, BLOCK]
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         if self.series_ids is None:
@@ -113,25 +126,23 @@ class Blocked:
         return rows.join(F.broadcast(per_series.where(F.col(SERIES).isin(*self.series_ids))), SERIES, "left")
 
     def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        rows = checkpoint(rows)
         totals = rows.groupBy(SERIES).agg(*(total.alias(name) for name, total in aggregates.items()))
         if self.series_ids is None:
             return join_salted(rows, totals, SERIES, self._block())
-        return self.attach(rows, totals)
+        return rows.join(F.broadcast(totals), SERIES, "left")
 
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         def folded(frame: WindowSpec) -> dict[str, Column]:
             return {name: fold(F.col(name)).over(frame) for name, (fold, _) in aggregates.items()}
 
-        values = {name: value for name, (_, value) in aggregates.items()}
-        rows = checkpoint(rows).withColumns({BLOCK: self._block(), **values})
+        rows = rows.withColumns({BLOCK: self._block()} | {name: value for name, (_, value) in aggregates.items()})
         per_block = rows.groupBy(SERIES, BLOCK).agg(
             *(fold(F.col(name)).alias(name) for name, (fold, _) in aggregates.items())
         )
         # Each block opens with one extra row that stands for all earlier blocks. Its null idx sorts first.
         openings = per_block.withColumns(folded(_earlier_blocks()))
         return (
-            rows.unionByName(openings, allowMissingColumns=True)
+            self._by_block(rows.unionByName(openings, allowMissingColumns=True))
             .withColumns(folded(_so_far(SERIES, BLOCK)))
             .where(F.col("idx").isNotNull())
             .drop(BLOCK)
@@ -140,13 +151,13 @@ class Blocked:
     def seed_fading_sums(self, rows: DataFrame, sums: Mapping[str, FadingSum]) -> DataFrame:
         def faded_to(parts: DataFrame, place: Column) -> DataFrame:
             distance = F.col("_place") - F.col("idx")
-            faded = [F.sum(F.col(name) * F.pow(F.lit(decay), distance)).alias(name) for name, (_, decay) in sums.items()]
+            faded = [F.sum(F.col(name) * F.lit(decay) ** distance).alias(name) for name, (_, decay) in sums.items()]
             return parts.withColumn("_place", place).groupBy(SERIES, F.col("_place").alias("idx")).agg(*faded)
 
-        rows = checkpoint(rows)
+        # Each block is summed up at the first row of the next, and from there counts towards the first rows of later
+        # blocks for as long as its weight is a positive double.
         terms = rows.withColumns({name: F.coalesce(name, metric) for name, (metric, _) in sums.items()})
         per_block = faded_to(terms, self._block(self.block_rows - 1) * self.block_rows)
-        # A block counts towards later ones for as long as its weight is a positive double.
         reach = math.ceil(math.log(math.ulp(0.0), max(decay for _, decay in sums.values())))
         seeds = faded_to(per_block, F.explode(F.sequence("idx", F.col("idx") + reach, F.lit(self.block_rows))))
         renamed = {name: f"_seed_{name}" for name in sums}
@@ -156,6 +167,9 @@ class Blocked:
             .drop(*renamed.values())
         )
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks, SERIES, BLOCK)
+
     def _block(self, shift: int = 0) -> Column:
         """The block of the row ``shift`` places further on."""
         return floor_div(F.greatest(F.col("idx") + shift, F.lit(0)), self.block_rows)

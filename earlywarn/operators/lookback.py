@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earlywarn.functions.arrays import recycle_temporaries
 from earlywarn.operators.layouts import SERIES, FadingSum
 from earlywarn.operators.timeline import Timeline
 
 # Windows per NumPy call: enough to hide the call's overhead, few enough to stay in the processor's cache.
-CHUNK_ROWS = 512
+CHUNK_ROWS = 384
+
+# Rows per Arrow batch that goes back to Spark.
+BATCH_ROWS = 16 * CHUNK_ROWS
 
 
 class Stretch:
     """Consecutive rows of one series, as NumPy columns."""
 
     def __init__(self, rows: pa.Table, sums: Mapping[str, FadingSum]) -> None:
+        recycle_temporaries()
         self.rows = rows.sort_by("idx")
         self._columns: dict[str, np.ndarray] = {}
         for name, (metric, decay) in sums.items():
@@ -141,11 +146,15 @@ def _extended_schema(rows: DataFrame, added: str) -> StructType:
 
 def _extend(stretch: Stretch, compute: Compute | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     wanted = stretch["_wanted"] & stretch["own"] & (compute is not None)
-    places = np.flatnonzero(wanted)
     yield from _complete(stretch.rows.filter(~wanted), {}, schema)
-    for start in range(0, len(places), CHUNK_ROWS):
-        chunk = places[start : start + CHUNK_ROWS]
-        yield from _complete(stretch.rows.take(chunk), compute(Anchors(stretch, chunk)), schema)
+    for places in _pieces(np.flatnonzero(wanted), BATCH_ROWS):
+        chunks = [compute(Anchors(stretch, chunk)) for chunk in _pieces(places, CHUNK_ROWS)]
+        computed = {name: np.concatenate([chunk[name] for chunk in chunks]) for name in chunks[0]}
+        yield from _complete(stretch.rows.take(places), computed, schema)
+
+
+def _pieces(places: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (places[start : start + size] for start in range(0, len(places), size))
 
 
 def _complete(rows: pa.Table, computed: Mapping[str, np.ndarray], schema: pa.Schema) -> list[pa.RecordBatch]:

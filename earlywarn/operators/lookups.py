@@ -3,17 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlywarn import limits
 from earlywarn.sources.files import checkpoint
 
-BROADCAST_ROWS_SETTING = "spark.earlywarn.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
-
 SALTS = 1_024
 
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether a table of short rows is small enough to broadcast."""
-    return lookup.count() <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return lookup.count() <= limits.BROADCAST_ROWS.get(lookup.sparkSession)
 
 
 def salt_of(*columns: str) -> Column:

@@ -9,20 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from earlywarn import limits
 from earlywarn.operators.layouts import BLOCK, SERIES, Blocked, FadingSum, Layout, Running, Step, Whole
 from earlywarn.sources.files import checkpoint
 
 TIME_ORDER = ("ts", "reading_id")
 
-BLOCK_ROWS_SETTING = "spark.earlywarn.blockRows"
-DEFAULT_BLOCK_ROWS = 65_536
-
-NAMED_SERIES_SETTING = "spark.earlywarn.namedLongSeries"
-DEFAULT_NAMED_SERIES = 1_000
-
-# The fewest rows that are worth a task, and the most that one should sort.
-TASK_ROWS = (15_000, 2_000_000)
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -31,13 +23,18 @@ class Timeline:
     A window partitioned by series sends each series through one task, which fails for the one that holds a third of
     the data. A timeline therefore keeps long series apart, cuts them into blocks, and applies every operation to both
     parts. The results are exactly those of the plain window. ``rows`` gives the DataFrame back.
+
+    Some operations read the blocks twice. ``settled`` says that this is cheap, so that no checkpoint is needed first.
     """
 
     parts: tuple[tuple[Layout, DataFrame], ...]
+    settled: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[Column | str] = TIME_ORDER, sizes: DataFrame | None = None) -> Timeline:
-        """Sort each series by ``order`` and number its rows.
+    def of(
+        cls, rows: DataFrame, order: Sequence[Column | str] = TIME_ORDER, sizes: DataFrame | None = None
+    ) -> Timeline:
+        """Sort each series by ``order`` and number its rows. ``series_id`` must not be null.
 
         This counts the rows of each series first. Where that is costly, pass an upper bound as ``sizes``, with the
         columns ``series_id`` and ``count``.
@@ -48,33 +45,33 @@ class Timeline:
     def unordered(cls, rows: DataFrame, sizes: DataFrame | None = None) -> Timeline:
         """Only set the long series apart, to join or pre-aggregate before ``reorder`` numbers the rows."""
         spark = rows.sparkSession
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        most_named = int(spark.conf.get(NAMED_SERIES_SETTING, str(DEFAULT_NAMED_SERIES)))
+        most_named, block_rows = limits.NAMED_LONG_SERIES.get(spark), limits.BLOCK_ROWS.get(spark)
 
         # One row for all short series together, which sorts first under a null name, and one for each long series.
         sizes = rows.groupBy(SERIES).count() if sizes is None else sizes
-        census = sizes.groupBy(F.when(F.col("count") > block_rows, F.col(SERIES)).alias("long")).sum("count")
-        long_sizes = dict(census.orderBy("long").limit(most_named + 2).collect())
-        short_rows = long_sizes.pop(None, 0)
-
-        def whole(short: DataFrame) -> tuple[Layout, DataFrame]:
-            return Whole(), short.repartition(_tasks_for(spark, short_rows), SERIES)
+        long_name = F.when(F.col("count") > limits.LONG_SERIES_ROWS.get(spark), F.col(SERIES))
+        census = sizes.groupBy(long_name.alias("name")).sum("count")
+        long_sizes = dict(census.orderBy("name").limit(most_named + 2).collect())
+        whole = Whole(limits.tasks_for(spark, long_sizes.pop(None, 0)))
 
         if not long_sizes:
-            return cls((whole(rows),))
+            return cls(((whole, whole.spread(rows)),))
         if len(long_sizes) > most_named:
-            return cls(((Blocked(block_rows, None), rows),))
+            tasks = limits.tasks_for(spark, sizes.agg(F.sum("count")).first()[0])
+            return cls(((Blocked(block_rows, tasks, None), rows),))
         is_long = F.col(SERIES).isin(*long_sizes)
-        return cls((whole(rows.where(~is_long)), (Blocked(block_rows, tuple(long_sizes)), rows.where(is_long))))
+        blocked = Blocked(block_rows, limits.tasks_for(spark, sum(long_sizes.values())), tuple(long_sizes))
+        return cls(((whole, whole.spread(rows.where(~is_long))), (blocked, rows.where(is_long))))
 
     @classmethod
     def of_short(cls, rows: DataFrame, order: Sequence[Column | str] = TIME_ORDER) -> Timeline:
         """As ``of``, without the count, for rows that are few per series by construction."""
-        return cls(((Whole(), rows),)).reorder(order)
+        whole = Whole(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return cls(((whole, rows),)).reorder(order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.per_part(lambda rows: rows)
+        return reduce(DataFrame.unionByName, (rows for _, rows in self.parts))
 
     @property
     def columns(self) -> list[str]:
@@ -88,7 +85,7 @@ class Timeline:
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a DataFrame transformation that does not mix series and needs no window."""
-        return self._each(lambda _, rows: change(rows))
+        return self._each(lambda _, rows: change(rows), self.settled)
 
     def select(self, *columns: Column | str) -> Timeline:
         """Keep these columns, beside ``series_id``, ``idx`` and ``length``."""
@@ -106,17 +103,17 @@ class Timeline:
 
     def checkpoint(self) -> Timeline:
         """Compute the rows once, for a timeline that several results are drawn from."""
-        return self.transform(checkpoint)
+        return self._each(lambda _, rows: checkpoint(rows), settled=True)
 
     # Numbering
 
     def reorder(self, order: Sequence[Column | str]) -> Timeline:
         """Number the rows afresh, in another order."""
-        return self._each(lambda layout, rows: layout.number(rows, order))
+        return self._each(lambda layout, rows: layout.number(rows, order), settled=True)
 
     def renumber(self) -> Timeline:
         """Close the gaps that ``where`` has left in ``idx``."""
-        return self._each(lambda layout, rows: layout.renumber(rows))
+        return self._settle()._each(lambda layout, rows: layout.renumber(rows))
 
     def keep(self, condition: Column) -> Timeline:
         """Filter rows and number those that are left from 0."""
@@ -125,16 +122,18 @@ class Timeline:
     # Across the rows of a series
 
     def attach(self, per_series: DataFrame) -> Timeline:
-        """Left-join a table that has at most one row per series."""
-        return self._each(lambda layout, rows: layout.attach(rows, per_series))
+        """Left-join a table that has at most one short row per series."""
+        return self._each(lambda layout, rows: layout.attach(rows, per_series), self.settled)
 
     def with_totals(self, **aggregates: Column) -> Timeline:
         """Add aggregates over the whole series to each of its rows."""
-        return self._each(lambda layout, rows: layout.totals(rows, aggregates)) if aggregates else self
+        if not aggregates:
+            return self
+        return self._settle()._each(lambda layout, rows: layout.totals(rows, aggregates), settled=True)
 
     def with_running(self, **aggregates: Running) -> Timeline:
         """Add sums, minima or maxima from the series' start to each row, each given like ``(F.sum, column)``."""
-        return self._each(lambda layout, rows: layout.running(rows, aggregates))
+        return self._settle()._each(lambda layout, rows: layout.running(rows, aggregates))
 
     def with_window(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
@@ -154,10 +153,6 @@ class Timeline:
         stepped = self._each(lambda layout, rows: step(*layout.stretches(rows, before, after)))
         return stepped.where(F.col("own")).drop("own", BLOCK)
 
-    def reduce_stretches(self, step: Step, before: int) -> DataFrame:
-        """Let ``step`` sum up stretches of rows that are padded as in ``map_stretches``."""
-        return reduce(DataFrame.unionByName, (step(*layout.stretches(rows, before, 0)) for layout, rows in self.parts))
-
     def seed_fading_sums(self, sums: Mapping[str, FadingSum]) -> Timeline:
         """Add a column for each sum: its value where a stretch has to take over from earlier rows, and null elsewhere.
 
@@ -166,24 +161,21 @@ class Timeline:
         if not sums:
             return self
         unseeded = {name: F.lit(None).cast("double") for name in sums if name not in self.columns}
-        return self.with_columns(**unseeded)._each(lambda layout, rows: layout.seed_fading_sums(rows, sums))
+        return self._settle().with_columns(**unseeded)._each(lambda layout, rows: layout.seed_fading_sums(rows, sums))
 
     # Leaving the timeline
 
     def aggregate(self, *keys: Column | str, **aggregates: Column) -> DataFrame:
         """Aggregate by series and ``keys``. Short series are already partitioned for this and need no shuffle."""
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.per_part(lambda rows: rows.groupBy(SERIES, *keys).agg(*named))
+        return self.transform(lambda rows: rows.groupBy(SERIES, *keys).agg(*named)).rows
 
-    def per_part(self, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Draw a result that does not mix series from each part, and append them."""
-        return reduce(DataFrame.unionByName, (result(rows) for _, rows in self.parts))
-
-    def _each(self, change: Callable[[Layout, DataFrame], DataFrame]) -> Timeline:
-        return Timeline(tuple((layout, change(layout, rows)) for layout, rows in self.parts))
+    def reduce_stretches(self, step: Step, before: int) -> DataFrame:
+        """Let ``step`` sum up stretches of rows that are padded as in ``map_stretches``."""
+        return self._each(lambda layout, rows: step(*layout.stretches(rows, before, 0))).rows
 
+    def _settle(self) -> Timeline:
+        return self if self.settled else self._each(lambda layout, rows: layout.settle(rows), settled=True)
 
-def _tasks_for(spark: SparkSession, rows: int) -> int:
-    """How many tasks to spread rows over. Windows cost far more per byte than Spark assumes when it merges tasks."""
-    fewest, most = TASK_ROWS
-    return max(min(rows // fewest, 2 * spark.sparkContext.defaultParallelism), rows // most + 1)
+    def _each(self, change: Callable[[Layout, DataFrame], DataFrame], settled: bool = False) -> Timeline:
+        return Timeline(tuple((layout, change(layout, rows)) for layout, rows in self.parts), settled)

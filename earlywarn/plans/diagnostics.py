@@ -1,7 +1,6 @@
 """Queries that describe series: cadence, correlation across lags, daily shape and drift."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earlywarn.config import ALL_METRICS
 from earlywarn.jobs.studies import study_lags
@@ -20,13 +19,13 @@ def cadence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each CPU series correlates with itself, from no lag to well over a day."""
     correlograms = correlation.correlograms(finite_series(spark, data_dir, "cpu_readings"))
-    return correlograms.select("series_id", F.posexplode("acf").alias("lag", "acf"))
+    return correlation.one_row_per_lag(correlograms, "acf")
 
 
 def partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each lag tells about a CPU series beyond what the shorter lags already do."""
     correlograms = correlation.correlograms(finite_series(spark, data_dir, "cpu_readings"), correlation.PACF_LAGS)
-    return correlation.with_partials(correlograms).select("series_id", F.posexplode("pacf").alias("lag", "pacf"))
+    return correlation.one_row_per_lag(correlation.with_partials(correlograms), "pacf")
 
 
 def correlogram_bands(spark: SparkSession, data_dir: str) -> DataFrame:

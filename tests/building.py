@@ -10,9 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn import FeatureSpec, LabelRule, Settings, Timeline, TreeParams
-from earlywarn.operators.lookups import BROADCAST_ROWS_SETTING
-from earlywarn.operators.timeline import BLOCK_ROWS_SETTING, NAMED_SERIES_SETTING
+from earlywarn import FeatureSpec, LabelRule, Settings, Timeline, TreeParams, limits
 from earlywarn.plans.catalog import Query
 from earlywarn.sources.tables import small_table
 
@@ -21,13 +19,19 @@ STEP = timedelta(minutes=5)
 
 SMALL = Settings(labels=LabelRule(window=96), features=FeatureSpec(lookback=24), trees=TreeParams(trees=12, depth=3))
 
+
+def blocks_of(rows: int) -> dict[str, str]:
+    """Settings under which every series with more than this many rows is cut into blocks of that size."""
+    return {limits.LONG_SERIES_ROWS.setting: str(rows), limits.BLOCK_ROWS.setting: str(rows)}
+
+
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-NO_BROADCASTS = {NAMED_SERIES_SETTING: "0", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-LAYOUTS = {
-    "whole": {},
-    "blocks": {BLOCK_ROWS_SETTING: "7", **UNMERGED},
-    "blocks without broadcasts": {BLOCK_ROWS_SETTING: "7", **UNMERGED, **NO_BROADCASTS},
+NO_BROADCASTS = {
+    limits.NAMED_LONG_SERIES.setting: "0",
+    limits.BROADCAST_ROWS.setting: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+LAYOUTS = {"whole": {}, "blocks": blocks_of(7), "blocks without broadcasts": blocks_of(7) | NO_BROADCASTS}
 
 
 @contextmanager

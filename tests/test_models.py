@@ -6,20 +6,19 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from earlywarn import TreeParams
+from earlywarn import TreeParams, limits
 from earlywarn.jobs.retraining import holdout_scores
 from earlywarn.models import boosting, distributed
 from earlywarn.models.bundles import Bundle, Model, load_bundle, read_model, save_bundle
 from earlywarn.models.forest import Forest, leaf
 from earlywarn.models.mllib import trees_from_mllib
-from earlywarn.models.training import TASK_SAMPLES_SETTING, fit_per_series, fit_pooled
+from earlywarn.models.training import fit_per_series, fit_pooled
 from earlywarn.operators import roc
 from earlywarn.operators.readings import order_readings
 from earlywarn.operators.samples import is_train, mark_samples, sample_vectors
 from earlywarn.operators.thresholds import join_thresholds
-from earlywarn.operators.timeline import BLOCK_ROWS_SETTING
 from earlywarn.sources.tables import table_path
-from tests.building import SMALL, configured, host_with_precursors, readings
+from tests.building import SMALL, blocks_of, configured, host_with_precursors, readings
 from tests.odd_tables import random_trees
 
 
@@ -110,7 +109,7 @@ def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees(overlap)
 def test_the_cluster_fits_the_same_trees_as_one_process(spark, fleet, monkeypatch):
     monkeypatch.setattr(distributed, "FAN_IN", 3)
     settings = SMALL.with_trees(trees=4)
-    with configured(spark, {TASK_SAMPLES_SETTING: "0", BLOCK_ROWS_SETTING: "700"}):
+    with configured(spark, blocks_of(700) | {limits.TASK_SAMPLES.setting: "0"}):
         marked = mark_samples(order_readings(fleet), settings)
         model = fit_pooled(marked, settings)
     samples = sample_vectors(marked, settings, is_train()).toArrow()
@@ -123,7 +122,7 @@ def test_the_cluster_fits_the_same_trees_as_one_process(spark, fleet, monkeypatc
 @pytest.mark.parametrize("learner", ["histogram", "mllib"])
 def test_small_and_large_series_both_learn_their_precursors(spark, fleet, learner):
     settings = SMALL.with_trees(trees=5, learner=learner)
-    with configured(spark, {TASK_SAMPLES_SETTING: "800", BLOCK_ROWS_SETTING: "700"}):
+    with configured(spark, blocks_of(700) | {limits.TASK_SAMPLES.setting: "800"}):
         marked = mark_samples(order_readings(fleet), settings)
         results = roc.calibrate(roc.sweep(holdout_scores(marked, fit_per_series(marked, settings), settings))).collect()
     assert len(results) == 2 and all(row.roc_auc > 0.9 for row in results)

@@ -5,15 +5,14 @@ import importlib.util
 
 import pytest
 
-from earlywarn.operators.timeline import BLOCK_ROWS_SETTING
 from earlywarn.plans.catalog import all_queries
-from tests.building import run_together
+from tests.building import blocks_of, run_together
 from tests.comparing import assert_same_rows, run_sql
 
 # With these blocks the odd tables have both short and long series, and their larger CSV files have several splits.
 SCENARIOS = {
     "data_dir": {},
-    "odd_dir": {BLOCK_ROWS_SETTING: "600", "spark.sql.files.maxPartitionBytes": "20000"},
+    "odd_dir": blocks_of(600) | {"spark.sql.files.maxPartitionBytes": "20000"},
     "empty_dir": {},
 }
 

@@ -11,7 +11,6 @@ from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Model, load_bundl
 from earlywarn.models.forest import leaf
 from earlywarn.operators.features import PRIMARY_FEATURES, with_primary_features
 from earlywarn.operators.readings import order_finite, order_readings
-from earlywarn.operators.timeline import BLOCK_ROWS_SETTING
 from earlywarn.sources import files
 from earlywarn.sources.tables import small_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream
@@ -20,7 +19,7 @@ from earlywarn.streaming.features import FeatureStream
 from earlywarn.streaming.feeds import feed_schema, is_late, open_feed, read_appended
 from earlywarn.streaming.fleet_files import FleetFileStream, read_fleet_table
 from earlywarn.streaming.replay import deliver, replay
-from tests.building import SMALL, START, column, configured, host_with_precursors, readings
+from tests.building import SMALL, START, blocks_of, column, configured, host_with_precursors, readings
 from tests.comparing import assert_same_rows
 
 HOUR = timedelta(hours=1)
@@ -46,13 +45,13 @@ def constant_bundle(spark, log_odds, metrics=("value",), settings=SMALL):
     return Bundle.of_model(spark, Model("constant", metrics, [{"nodes": [leaf(log_odds)]}]), settings)
 
 
-@pytest.mark.parametrize(("deliveries", "block_rows"), [(1, "1000"), (6, "1000"), (2, "40")])
+@pytest.mark.parametrize(("deliveries", "block_rows"), [(1, 1000), (6, 1000), (2, 40)])
 def test_streamed_features_equal_batch_ones_wherever_the_borders_fall(spark, tmp_path, deliveries, block_rows):
     random = np.random.default_rng(1)
     quiet = [*random.random(30), *[None] * 140, *random.random(10)]
     rows = jumbled(readings(spark, a=random.random(180), quiet=quiet))
     rows = rows.union(rows.where("reading_id % 9 = 0"))
-    with configured(spark, {BLOCK_ROWS_SETTING: block_rows}):
+    with configured(spark, blocks_of(block_rows)):
         paths = f"{tmp_path}/table", f"{tmp_path}/state"
         replay(rows, f"{tmp_path}/feed", lambda feed: FeatureStream(feed, *paths, SMALL.features), deliveries)
     batch = with_primary_features(order_finite(rows.where(~is_late())), SMALL.features).rows.where("idx >= 23")

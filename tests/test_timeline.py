@@ -6,9 +6,8 @@ from earlywarn import Timeline
 from earlywarn.operators.labels import with_labels
 from earlywarn.operators.readings import latest_rows, order_finite, order_readings
 from earlywarn.operators.samples import is_sample, mark_samples, sample_vectors
-from earlywarn.operators.timeline import BLOCK_ROWS_SETTING
 from earlywarn.sources.tables import load
-from tests.building import SMALL, START, UNMERGED, column, configured, readings
+from tests.building import SMALL, START, blocks_of, column, configured, readings
 
 VALUES = [float(place * 7 % 11) for place in range(40)]
 
@@ -41,7 +40,7 @@ def test_a_flood_of_identical_rows_is_spread_over_tasks(spark):
     flood = spark.range(0, 6000, numPartitions=12).select(
         F.lit("hot").alias("series_id"), F.lit(START).alias("ts"), F.lit(1).alias("reading_id")
     )
-    with configured(spark, {BLOCK_ROWS_SETTING: "500", **UNMERGED}):
+    with configured(spark, blocks_of(500)):
         series = Timeline.of(flood)
         per_task = series.rows.groupBy(F.spark_partition_id()).count()
         stretches = series.reduce_stretches(lambda rows, keys: rows.groupBy(keys).count().select("count"), before=20)
