@@ -231,8 +231,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("earlywarn").setLevel(logging.INFO)
+    # Without the cleaner, a stream that runs for months would leave the checkpoints of all its batches behind.
+    session = SparkSession.builder.appName("earlywarn").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
     try:
-        result = args.run(SparkSession.builder.appName("earlywarn").getOrCreate(), args)
+        result = args.run(SparkSession.getActiveSession() or session.getOrCreate(), args)
     except FileNotFoundError as missing:
         print(f"earlywarn: {missing}", file=sys.stderr)
         return 1

@@ -87,7 +87,7 @@ class TreeParams:
     positive_weight: float = 5.0
     seed: int = 42
     min_leaf_samples: int = 20
-    bins: int = 32
+    bins: int = 16
     learner: Literal["histogram", "mllib"] = "histogram"
 
     def __post_init__(self) -> None:

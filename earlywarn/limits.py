@@ -26,11 +26,13 @@ BROADCAST_ROWS = Limit("spark.earlywarn.broadcastRows", 200_000)
 # A model with up to this many training samples is fitted inside one task, and a larger one across the cluster.
 TASK_SAMPLES = Limit("spark.earlywarn.taskSamples", 65_536)
 
+FEWEST_TASKS = 4
+
 
 def tasks_for(spark: SparkSession, rows: int, most: int = 2_000_000, per_core: int = 2) -> int:
-    """How many tasks to spread rows over: enough to fill the cores, each with at least a block and ``most`` rows at most.
+    """How many tasks to spread rows over: about one per block until the cores are full, and ``most`` rows each beyond.
 
     Windows and models cost far more per byte than Spark assumes when it merges small partitions by their size.
     """
-    worthwhile = rows // BLOCK_ROWS.get(spark)
-    return max(min(worthwhile, per_core * spark.sparkContext.defaultParallelism), rows // most + 1)
+    worthwhile = min(rows // BLOCK_ROWS.get(spark), per_core * spark.sparkContext.defaultParallelism)
+    return max(worthwhile, rows // most + 1, FEWEST_TASKS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 
@@ -28,21 +27,30 @@ ROOT = 1
 
 
 def quantile_cuts(features: np.ndarray, bins: int) -> np.ndarray:
-    """Per feature (a column), the borders between equally full bins. Each lies halfway between two values."""
+    """Per feature (a column), the borders of its bins. Each lies halfway between two values.
+
+    Incidents are rare and show in extreme values, so the bins get finer towards both ends.
+    """
+    shares = np.sin(np.pi / 2 * np.arange(1, bins) / bins) ** 2
     cuts = []
     for ascending in np.sort(features.T, axis=1):
-        below = ascending[(np.arange(1, bins) * len(ascending) - 1) // bins]
+        below = ascending[(shares * len(ascending)).astype(int)]
         above = np.append(ascending, np.inf)[ascending.searchsorted(below, "right")]
         cuts.append(below / 2 + above / 2)
     return np.array(cuts)
 
 
-def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The features with each value replaced by the number of its bin."""
-    bins = np.zeros(features.shape, np.uint8)
+def encode(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """One row per sample, with one code for the bins of every two features. That halves both bytes and counting."""
+    width = cuts.shape[1] + 1
+    bins = np.zeros((len(features), _even(len(cuts))), code_type(width))
     for border in cuts.T.copy():
-        bins += (features > border).view(np.uint8)
-    return bins
+        bins[:, : len(cuts)] += (features > border).view(np.uint8)
+    return bins[:, 0::2] * width + bins[:, 1::2]
+
+
+def code_type(bins: int) -> np.dtype:
+    return np.min_scalar_type(bins**2 - 1)
 
 
 @dataclass
@@ -58,7 +66,7 @@ class Draft:
     wanted: list[int] = field(default_factory=lambda: [ROOT])
     weights: np.ndarray | None = None
 
-    def route(self, bins: np.ndarray) -> np.ndarray:
+    def route(self, bins: Sequence[np.ndarray]) -> np.ndarray:
         """The node that each sample ends in."""
         number = np.min_scalar_type(2 * max(self.splits, default=0) + 1).type
 
@@ -70,7 +78,7 @@ class Draft:
             # Selects high where the test holds and low elsewhere, many times faster than np.where.
             return low ^ (low ^ high) * (bins[feature] > last_low).view(np.uint8)
 
-        return np.broadcast_to(below(ROOT), bins.shape[1])
+        return np.broadcast_to(below(ROOT), len(bins[0]))
 
     def to_tree(self, cuts: np.ndarray, offset: float) -> Tree:
         numbers = sorted({ROOT} | {2 * node + side for node in self.splits for side in (0, 1)})
@@ -82,11 +90,13 @@ class Draft:
 
 
 class Samples:
-    """A block of binned samples. ``bins`` has one row per feature, and ``prior`` is the log-odds before any tree."""
+    """A block of samples. ``codes`` has one column per sample, and ``prior`` is the log-odds before any tree."""
 
-    def __init__(self, bins: np.ndarray, targets: np.ndarray, prior: float, params: TreeParams) -> None:
+    def __init__(self, codes: np.ndarray, targets: np.ndarray, prior: float, params: TreeParams) -> None:
         recycle_temporaries()
-        self.bins, self.targets, self.params = bins, targets, params
+        self.codes, self.targets, self.params = codes, targets, params
+        firsts = codes // params.bins
+        self.bins = [row for pair in zip(firsts, codes - firsts * params.bins) for row in pair]
         self._weights = np.where(targets == 1, params.positive_weight, 1.0)
         self._log_odds, self._basis, self._loss = np.full(len(targets), prior), 0, None
 
@@ -115,31 +125,16 @@ class Samples:
     def _histogram(self, members: np.ndarray, loss: np.ndarray) -> np.ndarray:
         """Per feature and bin, the sum of the members' loss terms."""
         width = self.params.bins
-        if len(members) < 2 * width**2:
-            return _sum_by_code(self.bins, width, members, loss).ravel()
-        # With many members it is cheaper to count two features in one go, and then to add up rows and columns.
-        joint = _sum_by_code(self._pairs, width**2, members, loss).reshape(-1, width, width)
+        codes = self.codes if len(members) == len(loss) else gather(self.codes, members, axis=1)
+        joint = np.zeros((len(codes), width, width), complex)
+        at_once = min(CHUNK_VALUES // (len(members) + 1) + 1, len(codes))
+        terms, offsets = np.tile(loss[members], at_once), width**2 * np.arange(at_once)[:, None]
+        for start in range(0, len(codes), at_once):
+            cells = codes[start : start + at_once].astype(np.intp)
+            cells[1:] += offsets[1 : len(cells)]
+            np.add.at(joint[start:].ravel(), cells.ravel(), terms[: cells.size])
         ones = np.ones(width, complex)
-        return np.concatenate([joint @ ones, (ones @ joint)[len(self.bins) % 2 :]]).ravel()
-
-    @cached_property
-    def _pairs(self) -> np.ndarray:
-        """One code for the bins of two features: one from the first half, and one from the second."""
-        half = (len(self.bins) + 1) // 2
-        return self.bins[:half] * np.uint16(self.params.bins) + self.bins[-half:]
-
-
-def _sum_by_code(codes: np.ndarray, width: int, members: np.ndarray, loss: np.ndarray) -> np.ndarray:
-    """For each row of ``codes``, which are below ``width``, the members' loss terms summed by code."""
-    codes = codes if len(members) == len(loss) else gather(codes, members, axis=1)
-    sums = np.zeros((len(codes), width), complex)
-    at_once = min(CHUNK_VALUES // (len(members) + 1) + 1, len(codes))
-    terms, offsets = np.tile(loss[members], at_once), width * np.arange(at_once)[:, None]
-    for start in range(0, len(codes), at_once):
-        cells = codes[start : start + at_once].astype(np.intp)
-        cells[1:] += offsets[1 : len(cells)]
-        np.add.at(sums[start:].ravel(), cells.ravel(), terms[: cells.size])
-    return sums
+        return np.stack([joint @ ones, ones @ joint], axis=1).ravel()
 
 
 Measure = Callable[[Sequence[Draft], Sequence[Draft]], np.ndarray]
@@ -156,7 +151,7 @@ def boost(measure: Measure, cuts: np.ndarray, prior: float, params: TreeParams,
     growing: list[_Grower] = []
     while len(finished) < params.trees:
         if len(growing) < min(overlap, params.trees - len(finished)):
-            growing.append(_Grower(Draft(basis=len(finished)), len(cuts), params))
+            growing.append(_Grower(Draft(basis=len(finished)), _even(len(cuts)), params))
         due = [grower for grower in growing if grower.draft.wanted]
         is_grown = not growing[0].draft.wanted
         if is_grown:
@@ -197,7 +192,7 @@ class _Grower:
             if split := self._best_split(low, totals[node], counts[node]):
                 draft.splits[node] = split
                 if node.bit_length() < params.depth:
-                    # Bins are equally full, so the side with fewer of them is likely the cheaper one to measure.
+                    # The side with fewer bins is likely to have fewer samples, and so to be cheaper to measure.
                     draft.wanted.append(2 * node + (split[1] >= params.bins // 2))
 
     def _weigh(self, totals: np.ndarray) -> None:
@@ -217,5 +212,9 @@ class _Grower:
         return best if gain[best] > total.real**2 / (total.imag + RIDGE) + 1e-9 else None
 
 
+def _even(count: int) -> int:
+    return count + count % 2
+
+
 def _node_limit(params: TreeParams) -> int:
     return 2 ** (params.depth + 1)

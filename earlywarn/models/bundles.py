@@ -99,7 +99,7 @@ def save_bundle(bundle: Bundle, path: str, reports: Mapping[str, DataFrame] | No
     spark = bundle.thresholds.sparkSession
     shared = bundle.models if isinstance(bundle.models, Model) else None
     tables = {
-        "models": shared.to_table(spark) if shared else bundle.models,
+        "models": shared.to_table(spark) if shared else bundle.models.hint("rebalance"),
         "thresholds": bundle.thresholds.select("series_id", "threshold"),
         **(reports or {}),
     }

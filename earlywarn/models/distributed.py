@@ -1,6 +1,7 @@
 """Boosting over a training set of any size: Spark adds up the histograms of its blocks, once for every tree."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earlywarn import limits
 from earlywarn.config import Settings
-from earlywarn.models.boosting import Draft, Samples, boost, quantile_cuts, to_bins
+from earlywarn.models.boosting import Draft, Samples, boost, code_type, encode, quantile_cuts
 from earlywarn.models.forest import Tree
 from earlywarn.operators import features
 from earlywarn.operators.lookback import Anchors
@@ -32,7 +33,7 @@ def boost_on_cluster(
 ) -> list[Tree]:
     """Fit trees to the ``size`` rows of the series that meet ``where``.
 
-    Features are binned where they are made, so a sample is shuffled and stored at one byte per feature. The blocks lie
+    Features are binned where they are made, so a sample is shuffled and stored at half a byte per feature. The blocks lie
     in a checkpoint and the tasks keep nothing between passes, so a lost executor costs only the tasks that it ran.
     """
     params, spec = settings.trees, settings.features
@@ -40,21 +41,21 @@ def boost_on_cluster(
     drawn = sample_vectors(series, settings, where & is_drawn).select("features").toArrow()
     cuts = quantile_cuts(as_matrix(drawn["features"]), params.bins)
 
-    def binned(anchors: Anchors) -> dict[str, np.ndarray]:
-        return {"bins": to_bins(features.feature_matrix(anchors, metrics, spec), cuts)}
+    def encoded(anchors: Anchors) -> dict[str, np.ndarray]:
+        return {"codes": encode(features.feature_matrix(anchors, metrics, spec), cuts).view(np.uint8)}
 
-    tasks = limits.tasks_for(series.spark, size, most=8 * BLOCK_SAMPLES, per_core=1)
+    tasks, code = limits.tasks_for(series.spark, size, most=8 * BLOCK_SAMPLES, per_core=1), code_type(params.bins)
     blocks = checkpoint(
-        features.with_derived(series, binned, "bins binary", metrics, spec, where)
-        .rows.where(F.isnotnull("bins"))
+        features.with_derived(series, encoded, "codes binary", metrics, spec, where)
+        .rows.where(F.isnotnull("codes"))
         .repartition(tasks, "series_id", "idx")
-        .select("bins", "target")
-        .mapInArrow(_pack, "bins binary, targets binary")
+        .select("codes", "target")
+        .mapInArrow(partial(_pack, code), "codes binary, targets binary")
     )
 
     def measure(finished: Sequence[Draft], drafts: Sequence[Draft]) -> np.ndarray:
-        def of_block(bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
-            return Samples(bins.reshape(-1, len(targets)), targets, prior, params).measure(finished, drafts)
+        def of_block(codes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            return Samples(codes.view(code).reshape(-1, len(targets)), targets, prior, params).measure(finished, drafts)
 
         return _add_up(blocks, of_block, tasks)
 
@@ -66,13 +67,13 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _pack(samples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather samples into blocks, one per row, with each feature's bins side by side."""
+def _pack(code: np.dtype, samples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather samples into blocks, one per row, in which the codes of the same features lie side by side."""
 
     def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        bins = np.frombuffer(b"".join(table["bins"].to_numpy()), np.uint8).reshape(table.num_rows, -1)
-        return pa.record_batch({"bins": [bins.T.tobytes()], "targets": [bytes(table["target"].to_pylist())]})
+        codes = np.frombuffer(b"".join(table["codes"].to_numpy()), code).reshape(table.num_rows, -1)
+        return pa.record_batch({"codes": [codes.T.tobytes()], "targets": [bytes(table["target"].to_pylist())]})
 
     gathered: list[pa.RecordBatch] = []
     for batch in samples:

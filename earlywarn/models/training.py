@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from earlywarn import limits
 from earlywarn.config import ALL_METRICS, Settings, TreeParams
 from earlywarn.functions.numbers import floor_share
-from earlywarn.models.boosting import Samples, boost, quantile_cuts, to_bins
+from earlywarn.models.boosting import Samples, boost, encode, quantile_cuts
 from earlywarn.models.bundles import MODEL_SCHEMA, Model
 from earlywarn.models.distributed import as_matrix, boost_on_cluster
 from earlywarn.models.forest import Tree, leaf
@@ -125,7 +125,8 @@ def _fit_in_tasks(samples: DataFrame, params: TreeParams) -> DataFrame:
             trees = _constant(prior)
         else:
             cuts = quantile_cuts(features, params.bins)
-            trees = boost(Samples(to_bins(features, cuts).T.copy(), targets, prior, params).measure, cuts, prior, params)
+            block = Samples(encode(features, cuts).T.copy(), targets, prior, params)
+            trees = boost(block.measure, cuts, prior, params)
         (described,) = group.select(["model_name", "metrics"]).slice(0, 1).to_pylist()
         return pa.Table.from_pylist([described | {"trees": trees}], schema)
 

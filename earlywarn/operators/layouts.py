@@ -10,9 +10,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from earlywarn import limits
 from earlywarn.functions.numbers import floor_div
 from earlywarn.operators.lookups import join_salted
 from earlywarn.sources.files import checkpoint
@@ -58,7 +59,7 @@ class Whole:
     def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         in_order = Window.partitionBy(SERIES).orderBy(*order)
         everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(
+        return self.spread(rows).withColumns(
             {"idx": F.row_number().over(in_order).cast("long") - 1, "length": F.count("*").over(everything)}
         )
 
@@ -72,11 +73,12 @@ class Whole:
         return rows.join(per_series, SERIES, "left")
 
     def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        return rows.withColumns({name: total.over(Window.partitionBy(SERIES)) for name, total in aggregates.items()})
+        series = Window.partitionBy(SERIES)
+        return self.spread(rows).withColumns({name: total.over(series) for name, total in aggregates.items()})
 
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
-        so_far = _so_far(SERIES)
-        return rows.withColumns({name: fold(value).over(so_far) for name, (fold, value) in aggregates.items()})
+        folded = {name: fold(value).over(_so_far(SERIES)) for name, (fold, value) in aggregates.items()}
+        return self.spread(rows).withColumns(folded)
 
     def seed_fading_sums(self, rows: DataFrame, sums: Mapping[str, FadingSum]) -> DataFrame:
         return rows
@@ -94,6 +96,11 @@ class Blocked:
     tasks: int
     series_ids: tuple[str, ...] | None
 
+    @classmethod
+    def sized(cls, spark: SparkSession, rows: int, series_ids: tuple[str, ...] | None) -> Blocked:
+        """The layout for this many rows. Blocks grow with the square root, which keeps their number small too."""
+        return cls(max(limits.BLOCK_ROWS.get(spark), math.isqrt(rows) // 8), limits.tasks_for(spark, rows), series_ids)
+
     def settle(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows)
 

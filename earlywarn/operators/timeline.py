@@ -45,7 +45,7 @@ class Timeline:
     def unordered(cls, rows: DataFrame, sizes: DataFrame | None = None) -> Timeline:
         """Only set the long series apart, to join or pre-aggregate before ``reorder`` numbers the rows."""
         spark = rows.sparkSession
-        most_named, block_rows = limits.NAMED_LONG_SERIES.get(spark), limits.BLOCK_ROWS.get(spark)
+        most_named = limits.NAMED_LONG_SERIES.get(spark)
 
         # One row for all short series together, which sorts first under a null name, and one for each long series.
         sizes = rows.groupBy(SERIES).count() if sizes is None else sizes
@@ -57,10 +57,9 @@ class Timeline:
         if not long_sizes:
             return cls(((whole, whole.spread(rows)),))
         if len(long_sizes) > most_named:
-            tasks = limits.tasks_for(spark, sizes.agg(F.sum("count")).first()[0])
-            return cls(((Blocked(block_rows, tasks, None), rows),))
+            return cls(((Blocked.sized(spark, sizes.agg(F.sum("count")).first()[0], None), rows),))
         is_long = F.col(SERIES).isin(*long_sizes)
-        blocked = Blocked(block_rows, limits.tasks_for(spark, sum(long_sizes.values())), tuple(long_sizes))
+        blocked = Blocked.sized(spark, sum(long_sizes.values()), tuple(long_sizes))
         return cls(((whole, whole.spread(rows.where(~is_long))), (blocked, rows.where(is_long))))
 
     @classmethod

@@ -31,10 +31,10 @@ def walk(tree, inputs):
 
 def fit_locally(features, targets, params, overlap=1, prior=-1.0):
     cuts = boosting.quantile_cuts(features, params.bins)
-    bins = boosting.to_bins(features, cuts).T.copy()
+    codes = boosting.encode(features, cuts).T.copy()
 
     def measure(finished, drafts):
-        return boosting.Samples(bins, targets, prior, params).measure(finished, drafts)
+        return boosting.Samples(codes, targets, prior, params).measure(finished, drafts)
 
     return boosting.boost(measure, cuts, prior, params, overlap), cuts
 
