@@ -10,6 +10,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from earlywarn.plans.catalog import all_queries
 from earlywarn.sources import csv_export, csv_folder, files, versions
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream
 from earlywarn.streaming.baseline import BaselineStream
-from earlywarn.streaming.feeds import Stream, feed_schema, open_feed
+from earlywarn.streaming.feeds import ALLOWED_LATENESS, Stream, feed_schema, open_feed
 from earlywarn.streaming.fleet_files import FleetFileStream
 
 OPTIONS: dict[str, dict[str, Any]] = {
@@ -45,6 +46,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--feed": {"required": True, "help": "folder in which Parquet files land, in order of arrival"},
     "--alerts": {"required": True, "help": "table to append alerts to"},
     "--scores": {"help": "table to append all scores to"},
+    "--lateness": {
+        "type": lambda minutes: timedelta(minutes=float(minutes)),
+        "default": ALLOWED_LATENESS,
+        "help": "minutes that a reading may be late, and that all are held for",
+    },
     "--state": {"required": True, "help": "folder for the stream's saved state"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'; otherwise catch up and stop"},
     "--finish": {"action": "store_true", "help": "the input has ended: release the readings that are held back"},
@@ -177,7 +183,7 @@ def study_incidents(spark: SparkSession, args: Namespace) -> DataFrame:
     return studies.study_incidents(csv_folder.read_metric_files(spark, args.input), args.output, _settings(args).labels)
 
 
-@command("--feed", "--alerts", "--scores", *MODEL, *RUNNING)
+@command("--feed", "--alerts", "--scores", "--lateness", *MODEL, *RUNNING)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Score a live feed and append alerts, taking up each new version of a bundle."""
     bundle = _bundle(spark, args)
@@ -185,21 +191,23 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     landed = [name for name in files.children(spark, args.feed) if not name.startswith(("_", "."))]
     present = spark.read.parquet(f"{args.feed}/{landed[-1]}").columns if landed else bundle.metrics
     feed = open_feed(spark, args.feed, feed_schema([metric for metric in bundle.metrics if metric in present]))
-    _run(InferenceStream(feed, bundle if args.model_name else args.model, args.alerts, args.state, args.scores), args)
+    served = bundle if args.model_name else args.model
+    _run(InferenceStream(feed, served, args.alerts, args.state, args.scores, lateness=args.lateness), args)
 
 
-@command("--feed", "--saves", "--alerts", "--scores", *TUNING, *RUNNING)
+@command("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING)
 def debounce(spark: SparkSession, args: Namespace) -> None:
     """Turn a live feed of scores into alerts."""
     feed, thresholds = open_feed(spark, args.feed, feed_schema(["score"])), latest_saves(spark.read.parquet(args.saves))
     in_a_row = _settings(args).warnings_in_a_row
-    _run(DebounceStream(feed, thresholds, args.alerts, args.state, args.scores, in_a_row), args)
+    _run(DebounceStream(feed, thresholds, args.alerts, args.state, args.scores, in_a_row, args.lateness), args)
 
 
-@command("--feed", "--output", *RUNNING)
+@command("--feed", "--output", "--lateness", *RUNNING)
 def track_baselines(spark: SparkSession, args: Namespace) -> None:
     """Keep each live series' daily mean and spread in a table."""
-    _run(BaselineStream(open_feed(spark, args.feed, feed_schema([PRIMARY_METRIC])), args.output, args.state), args)
+    feed = open_feed(spark, args.feed, feed_schema([PRIMARY_METRIC]))
+    _run(BaselineStream(feed, args.output, args.state, args.lateness), args)
 
 
 @command("--input", "--output", *RUNNING)

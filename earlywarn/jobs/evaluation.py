@@ -30,7 +30,9 @@ AVERAGED = ("precision", "recall", "fpr", "roc_auc")
 REPORT_COLUMNS = ("series_id", *AVERAGED, "test_incidents", "test_size", "threshold", "alerts_fired")
 
 
-def evaluate_files(spark: SparkSession, input_folder: str, report_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+def evaluate_files(
+    spark: SparkSession, input_folder: str, report_path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """``evaluate_series`` for a folder of labelled CSV files."""
     return evaluate_series(read_fleet_files(spark, input_folder), report_path, settings)
 
@@ -72,28 +74,23 @@ def check_threshold_optimism(readings: DataFrame, score_log: DataFrame, settings
 
     honest = checkpoint(roc.calibrate(roc.sweep(early)).where(~F.col("fallback")).select("series_id", "threshold"))
     achieved = with_rates(late.attach(honest).aggregate("threshold", **confusion_cells(is_warning())))
-    hindsight = calibrate_each(late, settings).where(~F.col("fallback"))
-    return (
-        achieved.where(F.isnotnull("threshold"))
-        .select("series_id", "threshold", youden_j.alias("late_j"))
-        .join(
-            hindsight.select("series_id", F.col("threshold").alias("hindsight_threshold"), youden_j.alias("hindsight_j")),
-            "series_id",
-        )
-    )
+    best = calibrate_each(late, settings).where(~F.col("fallback"))
+    hindsight = best.select("series_id", F.col("threshold").alias("hindsight_threshold"), youden_j.alias("hindsight_j"))
+    foresight = achieved.where(F.isnotnull("threshold")).select("series_id", "threshold", youden_j.alias("late_j"))
+    return foresight.join(hindsight, "series_id")
 
 
 def _split_cases(readings: DataFrame, score_log: DataFrame, settings: Settings, gap: int = 0) -> Timeline:
     cases = logged_cases(readings, score_log, settings.horizon).renumber()
-    return cases.with_columns(split=split_in_time(F.col("idx"), F.col("length"), settings.train_share, gap)).checkpoint()
+    split = split_in_time(F.col("idx"), F.col("length"), settings.train_share, gap)
+    return cases.with_columns(split=split).checkpoint()
 
 
 def _report(screened: DataFrame, measured: DataFrame, report_path: str) -> DataFrame:
     succeeded = F.col("status") == SUCCESS
     numbers = [F.when(succeeded, F.col(name)).alias(name) for name in (*REPORT_COLUMNS[1:], "f1")]
-    series = checkpoint(
-        screened.join(measured, "series_id", "left").select(F.lit(False).alias("is_average"), "series_id", "status", *numbers)
-    )
+    joined = screened.join(measured, "series_id", "left")
+    series = checkpoint(joined.select(F.lit(False).alias("is_average"), "series_id", "status", *numbers))
     average = (
         series.where(succeeded)
         .groupBy(F.lit(True).alias("is_average"), F.lit(AVERAGE).alias("series_id"))

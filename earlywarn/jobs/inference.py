@@ -94,7 +94,8 @@ def explain_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
     explained = with_contributions(alerted, model, settings.features, F.col("alert")).rows.where("alert")
     metrics = F.lit(list(model.metrics))
     largest = F.array_position("parts", F.array_max("parts")).cast("int")
-    return explained.withColumns({"top_metric": F.element_at(metrics, largest), "parts": F.map_from_arrays(metrics, "parts")})
+    named = {"top_metric": F.element_at(metrics, largest), "parts": F.map_from_arrays(metrics, "parts")}
+    return explained.withColumns(named)
 
 
 def measure_serving_skew(readings: DataFrame, bundle: Bundle) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earlywarn.config import ALL_METRICS, DEFAULTS, Settings
 from earlywarn.jobs.upkeep import upsert_threshold_table
-from earlywarn.models.bundles import Bundle, Model, read_report, save_bundle, with_earlier_series
+from earlywarn.models.bundles import Bundle, Model, save_bundle, with_earlier_series
 from earlywarn.models.scoring import with_scores
 from earlywarn.models.training import fit_per_series, fit_pooled
 from earlywarn.operators import roc
@@ -28,6 +28,9 @@ from earlywarn.sources.files import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# The log names this many of the series that miss the recall target. The saved results mark them all.
+SERIES_IN_A_WARNING = 10
+
 
 def retrain_files(spark: SparkSession, input_folder: str, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """``retrain_per_series`` for a folder of metric CSV files. Each file's model uses the metrics that it names."""
@@ -112,6 +115,8 @@ def _save(bundle: Bundle, path: str, results: DataFrame) -> DataFrame:
     saved, weak = trained.agg(F.count("*"), F.count_if(~F.col("recall_met"))).first()
     logger.info("saved thresholds for %d series at %s", saved, path)
     if weak:
+        weakest = trained.where(~F.col("recall_met")).orderBy("recall", "series_id").take(SERIES_IN_A_WARNING)
+        listed = ", ".join(f"{row.series_id} ({row.recall:.2f})" for row in weakest)
         target = bundle.settings.recall_target
-        logger.warning("%d of %d series are under a recall of %.2f: see recall_met in the results", weak, saved, target)
-    return read_report(results.sparkSession, path, "results")
+        logger.warning("%d of %d series are under a recall of %.2f, first of all %s", weak, saved, target, listed)
+    return results

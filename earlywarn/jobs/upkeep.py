@@ -20,10 +20,11 @@ from earlywarn.sources import csv_folder, files, versions
 
 
 def validate_files(lines: DataFrame, quarantine_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check the numbered lines of metric files: store each rejected line with its reason, and return each file's status."""
+    """Check the numbered lines of metric files: store the rejected ones with a reason, and sum up each file."""
     checked = csv_folder.check_lines(lines)
     rejected = checked.where(F.col("verdict").isin("bad header", "bad width", "bad time"))
-    versions.replace_table(rejected.select("file_name", "line_no", "line", F.col("verdict").alias("reason")), quarantine_path)
+    quarantine = rejected.select("file_name", "line_no", "line", F.col("verdict").alias("reason"))
+    versions.replace_table(quarantine, quarantine_path)
     return csv_folder.summarise_checks(checked, settings)
 
 
@@ -64,7 +65,10 @@ def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule =
     if versions.versions(spark, labels_path):
         rows = rows.unionByName(versions.read_table(spark, labels_path).select(rows.columns))
 
-    distinct = Timeline.unordered(rows).transform(lambda rows: rows.groupBy(reading).agg(F.max("label").alias("stored")))
+    def once_each(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(reading).agg(F.max("label").alias("stored"))
+
+    distinct = Timeline.unordered(rows).transform(once_each)
     stored = F.col("stored")
     action = F.when(stored.isNull(), "inserted").when(stored != F.col("label"), "updated").otherwise("kept")
     relabelled = with_labels(distinct.reorder(["ts", "reading_id"]), rule)
@@ -72,7 +76,7 @@ def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule =
 
 
 def store_training_samples(labelled: Timeline, samples_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store every sample with its ``features``, ``target`` and ``split``, for any trainer, and return the stored rows."""
+    """Store every sample with its ``features``, ``target`` and ``split``, for any trainer, and return the table."""
     metrics = [metric for metric in ALL_METRICS if metric in labelled.columns]
     marked = mark_samples(labelled, settings).select("ts", *metrics, "target", "split")
     samples = sample_vectors(marked, settings, is_sample())

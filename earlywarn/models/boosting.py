@@ -84,8 +84,8 @@ class Draft:
         numbers = sorted({ROOT} | {2 * node + side for node in self.splits for side in (0, 1)})
         nodes = [leaf(self.weights[node] + offset) for node in numbers]
         for node, (feature, last_low) in self.splits.items():
-            low = numbers.index(2 * node)
-            nodes[numbers.index(node)].update(feature=feature, cut=float(cuts[feature, last_low]), low=low, high=low + 1)
+            low, cut = numbers.index(2 * node), float(cuts[feature, last_low])
+            nodes[numbers.index(node)].update(feature=feature, cut=cut, low=low, high=low + 1)
         return {"nodes": nodes}
 
 
@@ -201,7 +201,10 @@ class _Grower:
         self.draft.weights = -self._params.learning_rate * totals.real / (totals.imag + RIDGE)
 
     def _best_split(self, low: np.ndarray, total: complex, samples: float) -> tuple[int, int] | None:
-        """The split that gains the most, if any. Each side needs the curvature of ``min_leaf_samples`` average samples."""
+        """The split that gains the most, if any does.
+
+        Each side must hold as much curvature as ``min_leaf_samples`` average samples of the node.
+        """
         if samples < 2 * self._params.min_leaf_samples:
             return None
         high = total - low

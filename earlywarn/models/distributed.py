@@ -33,8 +33,8 @@ def boost_on_cluster(
 ) -> list[Tree]:
     """Fit trees to the ``size`` rows of the series that meet ``where``.
 
-    Features are binned where they are made, so a sample is shuffled and stored at half a byte per feature. The blocks lie
-    in a checkpoint and the tasks keep nothing between passes, so a lost executor costs only the tasks that it ran.
+    Features are binned where they are made, so a sample is shuffled and stored at half a byte per feature. The blocks
+    lie in a checkpoint and tasks keep nothing between passes, so a lost executor costs only the tasks that it ran.
     """
     params, spec = settings.trees, settings.features
     is_drawn = F.abs(F.xxhash64("series_id", "idx", F.lit(params.seed)) / 2.0**63) <= BORDER_SAMPLES / size

@@ -35,7 +35,9 @@ def with_usable(readings: DataFrame, bundle: Bundle) -> DataFrame:
     return join_lookup(readings, needs, "series_id", salt_of("ts")).withColumn("usable", usable).drop("_needs")
 
 
-def with_scores(timeline: Timeline, models: Model | DataFrame, spec: FeatureSpec, where: Column | None = None) -> Timeline:
+def with_scores(
+    timeline: Timeline, models: Model | DataFrame, spec: FeatureSpec, where: Column | None = None
+) -> Timeline:
     """Add ``score``, the probability of an incident within the horizon, to series of usable readings.
 
     ``models`` is one model for all series, or a table of models named after their series. The score is null until the
@@ -73,7 +75,7 @@ def with_contributions(timeline: Timeline, model: Model, spec: FeatureSpec, wher
 
 
 def with_both_scopes(timeline: Timeline, model: Model, spec: FeatureSpec) -> Timeline:
-    """Add the primary EMA divergence and the score under both EMA scopes, as in ``history_score``, ``window_feature``."""
+    """Add the primary EMA divergence and the score under each scope, as in ``history_feature`` and ``window_score``."""
     forest, metrics = Forest.of(model.trees), model.metrics
     specs = {scope: replace(spec, ema_scope=scope) for scope in ("history", "window")}
     place = features.feature_catalog(metrics, spec.lookback).index((PRIMARY_METRIC, f"{PRIMARY_METRIC}_ema_divergence"))

@@ -142,7 +142,8 @@ def lead_correlations(timeline: Timeline, metrics: Sequence[str] = EXTRA_METRICS
         return pa.Table.from_pylist(found)
 
     def step(rows: DataFrame, keys: list[str]) -> DataFrame:
-        schema = "series_id string, metric string, lag bigint, n bigint, x double, y double, xx double, yy double, xy double"
+        schema = "series_id string, metric string, lag bigint, n bigint, "
+        schema += "x double, y double, xx double, yy double, xy double"
         return rows.groupBy(*keys).applyInArrow(lagged_moments, schema)
 
     keys = ["series_id", "metric", "lag"]

@@ -144,7 +144,8 @@ def describe(anchors: Anchors, metric: str, spec: FeatureSpec) -> dict[str, np.n
     # The remaining features do not depend on the order of the values, so the windows are reworked in place.
     if metric == PRIMARY_METRIC:
         windows.sort(axis=1)
-        features |= {name: window_stats.quantile(windows, at) for name, at in (("w_min", 0), ("w_p95", 0.95), ("w_max", 1))}
+        for name, fraction in (("w_min", 0), ("w_p95", 0.95), ("w_max", 1)):
+            features[name] = window_stats.quantile(windows, fraction)
         features["hour_of_day"] = anchors.at("ts").astype("datetime64[h]").astype(np.int64) % 24
     windows -= means[:, None]
     return features | {"w_std": window_stats.root_mean_square(windows)}

@@ -55,7 +55,7 @@ def with_labels(timeline: Timeline, rule: LabelRule = DEFAULTS.labels, metric: s
 
 
 def compare_cuts(zscores: Timeline, rules: Sequence[LabelRule]) -> DataFrame:
-    """Per series and rule: the ``z_cut`` it ends at, its ``lowerings`` and its ``incidents``. One pass for all rules."""
+    """Per series and rule: the ``z_cut`` it ends at, its ``lowerings`` and its ``incidents``. One pass serves all."""
     cuts = sorted({cut for rule in rules for cut in rule.cuts})
     names = {cut: f"beyond_{place}" for place, cut in enumerate(cuts)}
 

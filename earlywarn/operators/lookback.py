@@ -168,7 +168,8 @@ def _to_arrow(values: np.ndarray) -> pa.Array:
         return pa.array(values)
     offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
     if values.dtype == np.uint8:
-        return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
+        return pa.Array.from_buffers(pa.binary(), len(values), buffers)
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 

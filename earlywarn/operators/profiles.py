@@ -47,7 +47,8 @@ def load_by_hour(labelled: Timeline) -> DataFrame:
 
 def incident_rates(marked: DataFrame) -> DataFrame:
     """Per series ``n_rows``, ``incidents`` and ``rate_pct``, and the same for all rows pooled under ``TOTAL``."""
-    counts = marked.groupBy("series_id").agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("marked"))
+    incidents = F.count_if(F.col("label") == 1)
+    counts = marked.groupBy("series_id").agg(F.count("*").alias("rows"), incidents.alias("marked"))
     return (
         counts.rollup("series_id")
         .agg(F.sum("rows").alias("n_rows"), F.sum("marked").alias("incidents"))

@@ -26,7 +26,7 @@ def order_finite(readings: DataFrame, metrics: Sequence[str] = (PRIMARY_METRIC,)
 
 
 def order_log(log: DataFrame, series: str, time: str, value: str, tiebreak: Sequence[str] = ()) -> Timeline:
-    """Treat any event log as series, naming the columns that play each part. Rows without series or time are dropped."""
+    """Treat any event log as series, naming the columns that play each part. Rows without series or time drop out."""
     ties = {f"_tie_{place}": F.col(name) for place, name in enumerate(tiebreak)}
     rows = log.dropna(subset=[series, time]).select(
         F.col(series).cast("string").alias("series_id"),

@@ -74,11 +74,16 @@ def sample_count(settings: Settings) -> Column:
     return F.greatest(F.col("length") - (settings.features.lookback - 1) - settings.horizon, F.lit(0))
 
 
-def with_split(timeline: Timeline, settings: Settings = DEFAULTS, gap: int = 0) -> Timeline:
-    """Add ``split``: 'train' or 'test' on the samples, by ``split_in_time``, and null on all other rows."""
+def with_split(timeline: Timeline, settings: Settings = DEFAULTS, gap: int = 0, strict: bool = False) -> Timeline:
+    """Add ``split``: 'train' or 'test' on the samples, by ``split_in_time``, and null on all other rows.
+
+    A series that is too short simply has no samples, unless ``strict`` makes that an error.
+    """
     place, count = F.col("idx") - (settings.features.lookback - 1), sample_count(settings)
-    split = split_in_time(place, count, settings.train_share, gap)
-    return timeline.with_columns(split=F.when((place >= 0) & (place < count), split))
+    split = F.when((place >= 0) & (place < count), split_in_time(place, count, settings.train_share, gap))
+    if strict:
+        split = split.when(count == 0, F.raise_error(F.format_string("%s is too short for a sample", "series_id")))
+    return timeline.with_columns(split=split)
 
 
 def mark_samples(labelled: Timeline, settings: Settings = DEFAULTS) -> Timeline:

@@ -48,8 +48,10 @@ FROM {labelled(all_readings("cpu_readings"))} GROUP BY ALL"""
 BASELINE_DRIFT = f"""
 WITH ranked AS (
     SELECT series_id, saved_at, value, ts <= saved_at AS is_base,
-           count(*) FILTER (ts <= saved_at) OVER whole AS base_rows, count(*) FILTER (ts > saved_at) OVER whole AS recent_rows,
-           count(*) FILTER (ts <= saved_at) OVER lower AS base_below, count(*) FILTER (ts > saved_at) OVER lower AS recent_below
+           count(*) FILTER (ts <= saved_at) OVER whole AS base_rows,
+           count(*) FILTER (ts > saved_at) OVER whole AS recent_rows,
+           count(*) FILTER (ts <= saved_at) OVER lower AS base_below,
+           count(*) FILTER (ts > saved_at) OVER lower AS recent_below
     FROM cpu_readings JOIN {LATEST_SAVES} USING (series_id) WHERE isfinite(value)
     WINDOW whole AS (PARTITION BY series_id), lower AS (PARTITION BY series_id ORDER BY value))
 SELECT series_id, saved_at AS trained_at, base_rows, recent_rows,

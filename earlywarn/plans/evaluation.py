@@ -45,7 +45,8 @@ def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's strictest threshold that still meets the recall target, and the warnings that it raises."""
-    calibrated = roc.calibrate(roc.sweep(cases(spark, data_dir)), roc.reaches_recall(), fallback=F.col("positives") == 0)
+    levels = roc.sweep(cases(spark, data_dir))
+    calibrated = roc.calibrate(levels, roc.reaches_recall(), fallback=F.col("positives") == 0)
     rates = with_rates(calibrated.where(~F.col("fallback")))
     return rates.select("series_id", "threshold", F.col("alerts_fired").alias("warnings"), "precision", "recall", "fpr")
 

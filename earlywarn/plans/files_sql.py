@@ -42,7 +42,8 @@ FROM {numbered(_accepted("fleet_csv", "'timestamp', 'value', 'label'"), "line_no
 
 VALIDATE_METRIC_FILES = f"""
 WITH line AS (
-    SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN line = '' THEN 'empty' WHEN len(fields) <> len(header) THEN 'width'
+    SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN line = '' THEN 'empty'
+                   WHEN len(fields) <> len(header) THEN 'width'
                    WHEN ts IS NULL THEN 'time' ELSE 'good' END AS kind,
            CASE WHEN file_name NOT LIKE '%.csv' THEN 'not csv'
                 WHEN header IS NULL OR NOT list_has_all(header, ['timestamp', 'value']) THEN 'bad header' END AS problem

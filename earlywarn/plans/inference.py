@@ -33,7 +33,8 @@ def backtest_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CPU series, how the stored model's alerts would have done over its last fifth."""
     readings, bundle = load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu")
     results = backtest(readings, bundle, scratch_path(spark, "backtest"))
-    return results.select("series_id", "threshold", "samples", "alerts_fired", *CELLS, "precision", "recall", "f1", "fpr")
+    rates = ("precision", "recall", "f1", "fpr")
+    return results.select("series_id", "threshold", "samples", "alerts_fired", *CELLS, *rates)
 
 
 def backtest_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def backtest_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert of the three-metric model, with what CPU, memory and traffic contributed to it."""
-    explained = inference.explain_alerts(load(spark, data_dir, "host_readings"), stored_bundle(spark, data_dir, "multi"))
+    bundle = stored_bundle(spark, data_dir, "multi")
+    explained = inference.explain_alerts(load(spark, data_dir, "host_readings"), bundle)
     names = {"value": "value_part", "ram_pct": "ram_part", "network_in": "network_part"}
     parts = [F.col("parts")[metric].alias(name) for metric, name in names.items()]
     return explained.select("series_id", "idx", "ts", "score", *parts, "top_metric")

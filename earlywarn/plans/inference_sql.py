@@ -30,7 +30,8 @@ def _latest_scored(rows: int) -> str:
 
 
 def _backtest(table: str, metrics: tuple[str, ...], model: str) -> str:
-    usable = renumbered(labelled(all_readings(table, metrics)), " AND ".join(f"{metric} IS NOT NULL" for metric in metrics))
+    is_usable = " AND ".join(f"{metric} IS NOT NULL" for metric in metrics)
+    usable = renumbered(labelled(all_readings(table, metrics)), is_usable)
     return f"""
 WITH kept AS MATERIALIZED {renumbered(usable, "n >= 360 AND idx >= 4 * n // 5 - 288")},
 scored AS (

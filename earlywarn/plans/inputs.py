@@ -23,7 +23,9 @@ def series(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Tim
     return order_readings(load(spark, data_dir, table).select("series_id", "ts", "reading_id", *columns))
 
 
-def finite_series(spark: SparkSession, data_dir: str, table: str, metrics: Sequence[str] = (PRIMARY_METRIC,)) -> Timeline:
+def finite_series(
+    spark: SparkSession, data_dir: str, table: str, metrics: Sequence[str] = (PRIMARY_METRIC,)
+) -> Timeline:
     """The readings of a table that have all of ``metrics``, in order, with their time and those metrics."""
     readings = load(spark, data_dir, table).select("series_id", "ts", "reading_id", *metrics)
     return order_finite(readings, metrics).drop("reading_id")

@@ -51,7 +51,8 @@ def on_time(table: str) -> str:
 def zscores(source: str, window: int = 288) -> str:
     return f"""(
         SELECT * EXCLUDE (flat),
-               CASE WHEN flat THEN 0 * (value + baseline_mean) ELSE (value - baseline_mean) / (baseline_std + 1e-8) END AS z
+               CASE WHEN flat THEN 0 * (value + baseline_mean)
+                    ELSE (value - baseline_mean) / (baseline_std + 1e-8) END AS z
         FROM (
             SELECT *, CASE WHEN count(value) OVER w >= {window // 2} THEN avg(value) OVER w END AS baseline_mean,
                    CASE WHEN count(value) OVER w >= {window // 2} THEN stddev_samp(value) OVER w END AS baseline_std,
@@ -134,7 +135,7 @@ def vectors(source: str, metrics: tuple[str, ...], scope: str) -> str:
 
 
 def tree_steps(samples: str, model: str) -> str:
-    """Every node that each of the ``vectors`` visits, with the input ``tested`` on the way and the weight's ``change``."""
+    """Every node that each of the ``vectors`` visits, with the input ``tested`` before and the weight's ``change``."""
     return f"""(
         WITH RECURSIVE
         sample AS MATERIALIZED (SELECT *, row_number() OVER () AS sample_no FROM {samples}),
@@ -182,13 +183,17 @@ def with_thresholds(source: str) -> str:
 def with_streaks(scored: str) -> str:
     """Adds ``threshold`` and ``streak``: each calm row opens a run, and a streak counts the warnings of its run."""
     return f"""(
-        SELECT * EXCLUDE (run), count(*) FILTER (score >= threshold) OVER (PARTITION BY series_id, run ORDER BY idx) AS streak
+        SELECT * EXCLUDE (run),
+               count(*) FILTER (score >= threshold) OVER (PARTITION BY series_id, run ORDER BY idx) AS streak
         FROM (SELECT *, count(*) FILTER (score < threshold) OVER ({IN_ORDER}) AS run FROM {with_thresholds(scored)}))"""
 
 
 def confusion(predicted: str) -> str:
-    return f"""count(*) FILTER ({predicted} AND target = 1) AS tp, count(*) FILTER ({predicted} AND target = 0) AS fp,
-        count(*) FILTER (NOT {predicted} AND target = 1) AS fn, count(*) FILTER (NOT {predicted} AND target = 0) AS tn"""
+    return f"""
+        count(*) FILTER ({predicted} AND target = 1) AS tp,
+        count(*) FILTER ({predicted} AND target = 0) AS fp,
+        count(*) FILTER (NOT {predicted} AND target = 1) AS fn,
+        count(*) FILTER (NOT {predicted} AND target = 0) AS tn"""
 
 
 PRECISION_AND_RECALL = f"{share('tp', 'tp + fp')} AS precision, {share('tp', 'tp + fn')} AS recall"
@@ -209,8 +214,10 @@ def curve(cases: str) -> str:
     return f"""(
         SELECT DISTINCT series_id, score AS threshold,
                count(*) FILTER (target = 1) OVER higher AS tp, count(*) FILTER (target = 0) OVER higher AS fp,
-               count(*) FILTER (target = 1) OVER whole AS positives, count(*) FILTER (target = 0) OVER whole AS negatives
-        FROM {cases} WINDOW whole AS (PARTITION BY series_id), higher AS (PARTITION BY series_id ORDER BY score DESC))"""
+               count(*) FILTER (target = 1) OVER whole AS positives,
+               count(*) FILTER (target = 0) OVER whole AS negatives
+        FROM {cases}
+        WINDOW whole AS (PARTITION BY series_id), higher AS (PARTITION BY series_id ORDER BY score DESC))"""
 
 
 def youden(cases: str) -> str:

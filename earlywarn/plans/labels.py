@@ -34,7 +34,8 @@ def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per type in the general event log, against a baseline of 48 events."""
-    log = order_log(load(spark, data_dir, "events"), series="event_type", time="ts", value="value", tiebreak=["event_id"])
+    events = load(spark, data_dir, "events")
+    log = order_log(events, series="event_type", time="ts", value="value", tiebreak=["event_id"])
     counts = labels.incident_counts(labels.with_labels(log, LabelRule(window=48)))
     return counts.withColumnRenamed("series_id", "event_type")
 

@@ -33,12 +33,15 @@ SELECT series_id AS event_type, count(*) AS n_rows, z_cut, count(*) FILTER (labe
 FROM {labelled(numbered(_EVENTS, "ts, event_id, value NULLS FIRST"), window=48)} GROUP BY series_id, z_cut"""
 
 FIRST_INCIDENT_CONTEXT = f"""
-SELECT series_id, idx, (idx - min(idx) FILTER (label = 1) OVER (PARTITION BY series_id))::INT AS rel_idx, ts, value, label
+SELECT series_id, idx, (idx - min(idx) FILTER (label = 1) OVER (PARTITION BY series_id))::INT AS rel_idx,
+       ts, value, label
 FROM {labelled(_CPU)} QUALIFY rel_idx BETWEEN -100 AND 99"""
 
 INCIDENT_INTERVALS = f"""
 SELECT series_id, min(idx) AS start_idx, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS ticks, max(value) AS peak
-FROM (SELECT *, count(*) FILTER (label IS DISTINCT FROM 1) OVER ({IN_ORDER}) AS run FROM {all_readings("fleet_readings")})
+FROM (
+    SELECT *, count(*) FILTER (label IS DISTINCT FROM 1) OVER ({IN_ORDER}) AS run
+    FROM {all_readings("fleet_readings")})
 WHERE label = 1 GROUP BY series_id, run"""
 
 LABEL_AGREEMENT = f"""

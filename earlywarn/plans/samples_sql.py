@@ -39,7 +39,8 @@ SERIES_STATUS = f"""{_WITH_SAMPLES}
 SELECT series_id, count(target) AS samples, count(*) FILTER (target = 1) AS positives,
        count(*) FILTER (is_test) AS test_size, count(*) FILTER (is_test AND target = 1) AS test_incidents,
        CASE WHEN count(target) = 0 THEN 'Too short' WHEN max(target) = 0 THEN 'No Incidents in data'
-            WHEN count(DISTINCT target) FILTER (is_test) < 2 THEN 'No Incidents in Test Set' ELSE 'SUCCESS' END AS status
+            WHEN count(DISTINCT target) FILTER (is_test) < 2 THEN 'No Incidents in Test Set'
+            ELSE 'SUCCESS' END AS status
 FROM (SELECT DISTINCT series_id FROM fleet_readings) LEFT JOIN samples USING (series_id) GROUP BY series_id"""
 
 BALANCED_CLASS_WEIGHTS = f"""{_WITH_SAMPLES}

@@ -134,7 +134,8 @@ def serve_with_live_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     save_bundle(stored_bundle(spark, data_dir, "cpu", SERVING), at.bundle)
     deliver(readings.where(before_midnight), at.feed)
 
-    stream = InferenceStream(open_feed(spark, at.feed, SCHEMAS["cpu_readings"]), at.bundle, at.alerts, at.state, at.output)
+    feed = open_feed(spark, at.feed, SCHEMAS["cpu_readings"])
+    stream = InferenceStream(feed, at.bundle, at.alerts, at.state, at.output)
     query = stream.start(processingTime="1 second")
     try:
         query.processAllAvailable()

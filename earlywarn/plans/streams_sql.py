@@ -21,7 +21,8 @@ def _with_accepted(table: str, metrics: tuple[str, ...] = ("value",)) -> str:
 
 
 STREAM_LOOKBACK = f"""{_with_accepted("cpu_readings")}
-SELECT series_id, max(idx) AS last_idx, max(ts) AS last_ts, list(value ORDER BY idx) AS lookback, count(*) = 288 AS ready
+SELECT series_id, max(idx) AS last_idx, max(ts) AS last_ts, list(value ORDER BY idx) AS lookback,
+       count(*) = 288 AS ready
 FROM kept WHERE n - idx <= 288 GROUP BY series_id"""
 
 STREAM_FEATURES = f"""{_with_accepted("cpu_readings")}
@@ -35,7 +36,8 @@ FROM {with_history_emas("kept")}"""
 
 STREAM_SCORES = f"""{_with_accepted("host_readings", THREE_METRICS)}
 SELECT series_id, idx, ts, score, threshold, score >= threshold AS warning
-FROM {with_thresholds("kept")} JOIN {scores(vectors("kept", THREE_METRICS, "window"), "multi")} USING (series_id, idx)"""
+FROM {with_thresholds("kept")}
+JOIN {scores(vectors("kept", THREE_METRICS, "window"), "multi")} USING (series_id, idx)"""
 
 STREAM_INFERENCE_ALERTS = f"""{_with_accepted("cpu_readings")}
 SELECT series_id, idx, ts, score, threshold, streak

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from earlywarn.config import ALL_METRICS
 from earlywarn.jobs import experiments, retraining
+from earlywarn.jobs.backtest import backtest
 from earlywarn.jobs.evaluation import evaluate_files
 from earlywarn.jobs.experiments import SIZES
 from earlywarn.models.bundles import load_bundle
 from earlywarn.operators.classification import CELLS
-from earlywarn.operators.readings import order_finite
+from earlywarn.operators.readings import order_finite, order_readings
 from earlywarn.operators.timeline import Timeline
 from earlywarn.plans.inputs import restored_folder, series
 from earlywarn.sources.files import scratch_path
@@ -31,6 +32,17 @@ def retrain_multivariate_models(spark: SparkSession, data_dir: str) -> DataFrame
     return results.select("series_id", "n_features", *SIZES, "threshold", "roc_auc", "precision", "recall")
 
 
+def backtest_retrained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain each host's own model, then replay the saved bundle over its last fifth with debounced alerts.
+
+    Retraining measures single warnings. This shows what the same model and threshold would have paged people with.
+    """
+    readings, path = load(spark, data_dir, "host_readings"), scratch_path(spark, "bundle")
+    retraining.retrain_per_series(order_readings(readings), path)
+    results = backtest(readings, load_bundle(spark, path), scratch_path(spark, "backtest"))
+    return results.drop("recall_met")
+
+
 def evaluate_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a model of its own does on each labelled file, and the average over the files."""
     results = evaluate_files(spark, restored_folder(spark, data_dir, "fleet_csv"), scratch_path(spark, "fleet-report"))
@@ -50,7 +62,8 @@ def retrain_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the CPU series that have drifted, and say for every checked series what was done."""
     readings, saves = load(spark, data_dir, "cpu_readings"), load(spark, data_dir, "threshold_saves")
-    results = retraining.retrain_drifted(readings, saves, scratch_path(spark, "bundle"), scratch_path(spark, "thresholds"))
+    bundle, thresholds = scratch_path(spark, "bundle"), scratch_path(spark, "thresholds")
+    results = retraining.retrain_drifted(readings, saves, bundle, thresholds)
     return results.select("series_id", "action", *SIZES, "threshold")
 
 

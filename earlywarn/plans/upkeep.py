@@ -25,5 +25,6 @@ def refresh_labels_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current thresholds after recalibrating every host that has logged scores."""
-    readings, scores, saves = (load(spark, data_dir, name) for name in ("fleet_readings", "score_log", "threshold_saves"))
+    readings, scores = load(spark, data_dir, "fleet_readings"), load(spark, data_dir, "score_log")
+    saves = load(spark, data_dir, "threshold_saves")
     return upkeep.recalibrate_thresholds(readings, scores, saves, scratch_path(spark, "thresholds"))

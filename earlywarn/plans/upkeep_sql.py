@@ -11,7 +11,8 @@ REFRESH_LABELS_DAILY = f"""
 WITH everything AS (SELECT DISTINCT * FROM cpu_readings),
 earlier AS (FROM everything WHERE arrived_at < (SELECT max(ts)::DATE FROM cpu_readings))
 SELECT reading_id, final.series_id, final.ts, final.label,
-       CASE WHEN stored.label IS NULL THEN 'inserted' WHEN stored.label <> final.label THEN 'updated' ELSE 'kept' END AS action
+       CASE WHEN stored.label IS NULL THEN 'inserted' WHEN stored.label <> final.label THEN 'updated'
+            ELSE 'kept' END AS action
 FROM {labelled(all_readings("everything"))} final
 LEFT JOIN {labelled(all_readings("earlier"))} stored USING (reading_id)"""
 

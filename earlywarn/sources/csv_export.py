@@ -46,11 +46,12 @@ def read_exported_series(spark: SparkSession, path: str) -> DataFrame:
 
 def export_report(rows: DataFrame, columns: Sequence[str], order: Sequence[str], path: str, decimals: int = 3) -> None:
     """Write ``columns`` as CSV parts in name order, sorted by ``order`` and with a fixed number of decimals."""
-    types = dict(rows.dtypes)
-    shown = [
-        F.when(F.isnotnull(name), F.format_string(f"%.{decimals}f", name)).alias(name) if types[name] == "double" else name
-        for name in columns
-    ]
+
+    def show(name: str, kind: str) -> Column:
+        text = F.format_string(f"%.{decimals}f", name) if kind == "double" else F.col(name)
+        return F.when(F.isnotnull(name), text).alias(name)
+
+    shown = [show(name, kind) for name, kind in rows.select(*columns).dtypes]
     with versions.next_version(rows.sparkSession, path) as folder:
         rows.orderBy(*order).select(shown).write.mode("append").csv(folder, header=True)
 

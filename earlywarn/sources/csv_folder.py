@@ -56,7 +56,7 @@ def accepted_rows(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder as ``file_name``, ``line_no`` and ``line``. Other files than CSV are not opened, and get one empty line."""
+    """A folder as ``file_name``, ``line_no`` and ``line``. Any other file than CSV shows as one empty line."""
     lines = folder_lines(spark.read, folder).withColumnRenamed("encoded_name", "series_id")
     ordered = Timeline.of(_with_ordinal(lines), [*_SPLIT, "ordinal"]).rows
     listing = spark.read.format("binaryFile").load(folder)
@@ -145,7 +145,8 @@ def _splits(lines: DataFrame, required: Sequence[str]) -> DataFrame:
         .withColumn("fields", fields)
         .groupBy("encoded_name", *_SPLIT)
         .agg(F.count("*").alias("lines"), *(F.min_by(place, "ordinal").alias(name) for name, place in layout.items()))
-        .withColumns({"split_no": F.row_number().over(in_file)} | {name: F.first(name).over(in_file) for name in layout})
+        .withColumns({name: F.first(name).over(in_file) for name in layout})
+        .withColumn("split_no", F.row_number().over(in_file))
         .where(_names_all(required))
         .withColumn("series_id", _decode("encoded_name"))
         .drop("encoded_name")

@@ -84,13 +84,15 @@ class DailyTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def update(self, days: Collection[date], change: Callable[[DataFrame], DataFrame], load: str, fingerprint: str) -> None:
+    def update(
+        self, days: Collection[date], change: Callable[[DataFrame], DataFrame], load: str, fingerprint: str
+    ) -> None:
         """Replace the rows of ``days`` by ``change`` of them, in one atomic step."""
         version = self._version + 1
         changed = change(self.read(days))
         with files.publishing(self._spark, version_path(self._path, version)) as folder:
             changed.withColumn("folder", changed["day"]).write.partitionBy("folder").parquet(f"{folder}/rows")
-            written = [name.removeprefix("folder=") for name in files.children(self._spark, f"{folder}/rows", "folder=")]
+            written = [name.partition("=")[2] for name in files.children(self._spark, f"{folder}/rows", "folder=")]
             untouched = {day: held for day, held in self._days.items() if date.fromisoformat(day) not in days}
             manifest = {"days": untouched | dict.fromkeys(written, version), "loads": self._loads | {load: fingerprint}}
             files.write_json(self._spark, f"{folder}/manifest.json", manifest)

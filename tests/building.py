@@ -68,7 +68,8 @@ def column(rows: Timeline | DataFrame, name: str, series_id: str = "a") -> list[
 def host_with_precursors(seed: int, length: int = 900) -> dict[str, np.ndarray]:
     """A host whose CPU spikes every 70 readings or so, each time after six readings of climbing memory."""
     random = np.random.default_rng(seed)
-    host = {name: random.normal(level, 0.02, length) for name, level in (("value", 0.3), ("ram_pct", 0.5), ("network_in", 0.2))}
+    levels = {"value": 0.3, "ram_pct": 0.5, "network_in": 0.2}
+    host = {metric: random.normal(level, 0.02, length) for metric, level in levels.items()}
     host["label"] = np.zeros(length, int)
     for onset in np.arange(60, length - 20, 70) + random.integers(0, 15):
         host["ram_pct"][onset - 6 : onset] += np.linspace(0.15, 0.4, 6)

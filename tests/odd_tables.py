@@ -1,4 +1,4 @@
-"""A full set of small input tables with every kind of dirt. All names, numbers and broken lines are made up for the tests."""
+"""Small input tables with every kind of dirt. All names, numbers and broken lines are made up for the tests."""
 
 import math
 from collections.abc import Iterator
@@ -48,7 +48,8 @@ BROKEN_LINES = (
     '2025-03-01 08:00:00,"7',
     '2025-03-01 08:00:00,"say ""hi"", twice",3',
     '2025-03-01 08:00:00,"' + 'a""b,' * 5000 + '",4',
-    *(f"2025-03-01 08:00:00,{number}" for number in ("", "NaN", "inf", "1e999", "0x10", "1d", "1_0", ".5", "+5.", "\t1")),
+    *(f"2025-03-01 08:00:00,{number}" for number in ("", "NaN", "inf", "1e999", "0x10", "1d", "1_0", "\t1")),
+    *(f"2025-03-01 08:00:00,{number}" for number in (".5", "+5.")),
 )
 
 
@@ -131,7 +132,8 @@ def _spoil(random: np.random.Generator, row: dict[str, Any]) -> None:
     if random.random() < 0.02:
         row["label"] = (None, 2, -1)[random.integers(3)]
     if random.random() < 0.15:
-        row["arrived_at"] = row["ts"] + timedelta(seconds=float(random.choice([-20, 900, 3000, 3600, 3600.000001, 90_000])))
+        delay = random.choice([-20, 900, 3000, 3600, 3600.000001, 90_000])
+        row["arrived_at"] = row["ts"] + timedelta(seconds=delay)
 
 
 def _scores(random: np.random.Generator, fleet: list[dict[str, Any]]) -> Iterator[dict[str, Any]]:
@@ -173,7 +175,8 @@ def _lines(random: np.random.Generator, extra: str) -> Iterator[dict[str, Any]]:
         for place in range(length):
             cells = {"timestamp": str(START + timedelta(minutes=5 * place)), "value": values[place], "note": ""}
             cells["label"] = (labels[place], float(labels[place]))[place % 2] if place % 50 else "2"
-            lines.append(",".join(str(cells.get(field, round(random.random(), 2))) for field in (header + extra).split(",")))
+            fields = [cells.get(field, round(random.random(), 2)) for field in (header + extra).split(",")]
+            lines.append(",".join(map(str, fields)))
         for broken in BROKEN_LINES if length > 400 else ():
             lines.insert(random.integers(len(lines)), broken + (",1" if extra and broken else ""))
         first = 2 if name == "headless.csv" else 1
@@ -194,12 +197,11 @@ def _events(random: np.random.Generator) -> Iterator[dict[str, Any]]:
 def _models(random: np.random.Generator) -> pa.Table:
     whole, real = pa.int32(), pa.float64()
     node = pa.struct({"feature": whole, "cut": real, "low": whole, "high": whole, "weight": real})
+    trees = [random_trees(random, 298, 100), random_trees(random, 310, 1)]
     return pa.table(
         {
             "model_name": ["cpu", "multi"],
             "metrics": [["value"], ["value", "ram_pct", "network_in"]],
-            "trees": pa.array(
-                [random_trees(random, 298, 100), random_trees(random, 310, 1)], pa.list_(pa.struct({"nodes": pa.list_(node)}))
-            ),
+            "trees": pa.array(trees, pa.list_(pa.struct({"nodes": pa.list_(node)}))),
         }
     )

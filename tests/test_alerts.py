@@ -20,11 +20,13 @@ def test_three_warnings_in_a_row_alert(spark, any_layout):
 
 
 def test_unscored_rows_keep_a_streak_but_use_up_the_horizon(spark, any_layout):
-    host = {"score": [None, 0.9, None, 0.9, 0.9, None, None, None, None, None], "label": [0, 0, 0, 0, 0, 0, 1, None, 1, 1]}
-    alerted = alerts.with_alerts_across_gaps(alerts.with_warnings(order_readings(readings(spark, a=host)), thresholds(spark)))
+    host = {"score": [None, 0.9, None, 0.9, 0.9, *[None] * 5], "label": [0, 0, 0, 0, 0, 0, 1, None, 1, 1]}
+    warned = alerts.with_warnings(order_readings(readings(spark, a=host)), thresholds(spark))
+    alerted = alerts.with_alerts_across_gaps(warned)
     assert column(alerted.rows.where("alert"), "idx") == [4]
     onsets = incidents.with_lead_times(alerted, horizon=3).rows.where("is_onset")
-    assert sorted(map(tuple, onsets.select("idx", "lead_ticks", "lead_minutes").collect())) == [(6, 2, 10), (8, None, None)]
+    leads = onsets.select("idx", "lead_ticks", "lead_minutes").collect()
+    assert sorted(map(tuple, leads)) == [(6, 2, 10), (8, None, None)]
 
 
 def test_missing_thresholds_default_and_infinite_ones_stay(spark, any_layout):

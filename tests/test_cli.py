@@ -18,7 +18,8 @@ def test_retraining_and_serving_share_only_the_bundle(spark, tmp_path):
     settings = load_bundle(spark, f"{tmp_path}/bundle").settings
     assert (settings.features.lookback, settings.horizon, settings.trees) == (30, 5, SMALL.trees)
 
-    serve = ["serve", f"--model={tmp_path}/bundle", f"--alerts={tmp_path}/alerts", f"--state={tmp_path}/state", "--finish"]
+    serve = ["serve", "--finish", f"--model={tmp_path}/bundle"]
+    serve += [f"--alerts={tmp_path}/alerts", f"--state={tmp_path}/state"]
     deliver(rows.drop("ram_pct"), f"{tmp_path}/poor-feed")
     with pytest.raises(ValueError, match="lacks: ram_pct"):
         main([*serve, f"--feed={tmp_path}/poor-feed"])

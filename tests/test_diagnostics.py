@@ -13,7 +13,8 @@ from tests.comparing import run_sql
 
 def varied_series(table, folder):
     rows = run_sql(f"SELECT series_id, list(value ORDER BY idx) AS v FROM {finite_readings(table)} GROUP BY 1", folder)
-    return {row["series_id"]: np.array(row["v"]) for row in rows.to_pylist() if len(row["v"]) >= 100 and np.ptp(row["v"])}
+    series = {row["series_id"]: np.array(row["v"]) for row in rows.to_pylist()}
+    return {series_id: values for series_id, values in series.items() if len(values) >= 100 and np.ptp(values)}
 
 
 def lagged_sums(values, max_lag):
@@ -54,7 +55,8 @@ def test_partials_end_where_the_equations_turn_singular(spark):
 
 
 def test_partial_autocorrelation_equals_solving_each_order(spark, odd_dir):
-    expected, found = varied_series("cpu_readings", odd_dir), by_series(diagnostics.partial_autocorrelation(spark, odd_dir))
+    expected = varied_series("cpu_readings", odd_dir)
+    found = by_series(diagnostics.partial_autocorrelation(spark, odd_dir))
     assert found.keys() == expected.keys()
     for series_id, values in expected.items():
         np.testing.assert_allclose(found[series_id].pacf, adjusted_partials(values), atol=1e-8)
@@ -68,7 +70,8 @@ def test_correlogram_bands(spark, odd_dir):
         acf, beyond = sums / sums[0], [np.nan] * (len(sums) - 51)
         assert list(rows.lag) == list(range(1, len(sums)))
         np.testing.assert_allclose(rows.acf, acf[1:], atol=1e-9)
-        np.testing.assert_allclose(rows.acf_band, [1.96 * math.sqrt((1 + 2 * sum(acf[1:lag] ** 2)) / n) for lag in rows.lag])
+        bands = [1.96 * math.sqrt((1 + 2 * sum(acf[1:lag] ** 2)) / n) for lag in rows.lag]
+        np.testing.assert_allclose(rows.acf_band, bands)
         np.testing.assert_allclose(rows.pacf, [*partials_by_solving(sums[:51])[1:], *beyond], atol=1e-8)
         np.testing.assert_allclose(rows.pacf_band, [1.96 / math.sqrt(n)] * 50 + beyond)
 
@@ -79,7 +82,8 @@ def test_lag_diagnostics(spark, odd_dir):
     for row in found:
         values = expected[row.series_id]
         sums, furthest = lagged_sums(values, 288), np.flatnonzero(np.abs(adjusted_partials(values)) > 0.1)[-1]
-        assert (row.n_rows, row.acf_min_lag, row.acf_min_minutes) == (len(values), sums[:100].argmin(), 5 * row.acf_min_lag)
+        lowest = sums[:100].argmin()
+        assert (row.n_rows, row.acf_min_lag, row.acf_min_minutes) == (len(values), lowest, 5 * lowest)
         assert row.acf_day == (pytest.approx(sums[288] / sums[0]) if len(values) > 288 else None)
         assert (row.pacf_last_lag, row.pacf_last_minutes) == ((furthest, 5 * furthest) if furthest else (None, None))
 

@@ -30,7 +30,8 @@ def models_of(spark, path):
 
 def test_retraining_files_and_serving_each_its_own_model(spark, tmp_path, caplog):
     full, blind = host_with_precursors(1), {"value": np.random.default_rng(2).uniform(size=400)}
-    folder, path = write_hosts(tmp_path / "input", full=full, blind=blind, short={"value": [1.0] * 30}), f"{tmp_path}/bundle"
+    folder = write_hosts(tmp_path / "input", full=full, blind=blind, short={"value": [1.0] * 30})
+    path = f"{tmp_path}/bundle"
     with caplog.at_level(logging.WARNING):
         results = {row.series_id: row for row in retraining.retrain_files(spark, folder, path, SMALL).collect()}
 
@@ -38,7 +39,8 @@ def test_retraining_files_and_serving_each_its_own_model(spark, tmp_path, caplog
     assert (results["blind.csv"].threshold, results["blind.csv"].roc_auc) == (0.5, None)
     assert (results["short.csv"].train_size, results["short.csv"].test_size, results["short.csv"].tp) == (0, 1, None)
     assert "1 of 2 series are under a recall of 0.80" in caplog.text
-    assert {name: len(model.metrics) for name, model in models_of(spark, path).items()} == {"full.csv": 3, "blind.csv": 1}
+    metric_counts = {name: len(model.metrics) for name, model in models_of(spark, path).items()}
+    assert metric_counts == {"full.csv": 3, "blind.csv": 1}
     assert read_report(spark, path, "classes").where("entry = '1'").first().recall == results["full.csv"].recall
 
     live = readings(spark, **{"full.csv": full, "blind.csv": blind, "unknown.csv": full}).drop("label")
@@ -58,13 +60,16 @@ def test_only_drifted_series_get_a_new_model(spark, tmp_path):
     moved[450:] += 0.1
     rows = readings(spark, steady=steady, moved=moved, brief=[1.0, 2.0], unsaved=moved)
     saves = [("steady", START + 450 * STEP, 0.7), ("moved", START + 450 * STEP, 0.7), ("brief", START, None)]
-    results = retraining.retrain_drifted(rows, small_table(spark, saves, SCHEMAS["threshold_saves"]), path, thresholds, SMALL)
+    saves = small_table(spark, saves, SCHEMAS["threshold_saves"])
+    results = retraining.retrain_drifted(rows, saves, path, thresholds, SMALL)
 
-    assert dict(results.select("series_id", "action").collect()) == {"steady": "kept", "moved": "retrained", "brief": "too short"}
+    actions = dict(results.select("series_id", "action").collect())
+    assert actions == {"steady": "kept", "moved": "retrained", "brief": "too short"}
     after, chosen = models_of(spark, path), dict(results.select("series_id", "threshold").collect())
     assert after.keys() == before.keys() and after["steady"] == before["steady"] and after["moved"] != before["moved"]
     assert (chosen["steady"], chosen["brief"]) == (0.7, 0.5) and chosen["moved"] != 0.7
-    assert dict(versions.read_table(spark, thresholds).select("series_id", "threshold").collect()) == chosen | {"brief": None}
+    stored = dict(versions.read_table(spark, thresholds).select("series_id", "threshold").collect())
+    assert stored == chosen | {"brief": None}
 
 
 def test_the_fleet_report_lists_successes_and_then_their_average(spark, tmp_path):

@@ -102,7 +102,8 @@ def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees(overlap)
     risk, weights = Forest.of(trees[:-1]).scores(features), np.where(targets == 1, 5, 1)
     reached = np.array([walk(trees[-1], row)[-1]["weight"] for row in features])
     for step in set(reached):
-        gradient, curvature = (weights * (risk - targets))[reached == step], (weights * risk * (1 - risk))[reached == step]
+        gradient = (weights * (risk - targets))[reached == step]
+        curvature = (weights * risk * (1 - risk))[reached == step]
         assert step == pytest.approx(-0.05 * gradient.sum() / (curvature.sum() + boosting.RIDGE))
 
 
@@ -139,7 +140,8 @@ def test_one_class_gives_a_constant_score(spark):
 
 def test_a_converted_mllib_model_keeps_its_probabilities(spark):
     features = np.random.default_rng(9).normal(size=(200, 3))
-    rows = spark.createDataFrame([(row.tolist(), float(row[0] * row[1] > 0.2)) for row in features], ["inputs", "label"])
+    labelled = [(row.tolist(), float(row[0] * row[1] > 0.2)) for row in features]
+    rows = spark.createDataFrame(labelled, ["inputs", "label"])
     rows = rows.coalesce(1).withColumn("features", array_to_vector("inputs"))
     model = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
     expected = [row.probability[1] for row in model.transform(rows).collect()]

@@ -66,7 +66,8 @@ def test_a_curve_drops_the_points_between_equal_steps(spark):
 
 
 def test_youden_merit_is_exact_for_trillions_of_cases(spark):
-    counts = spark.createDataFrame([(10**12 + 1, 10**12, 3 * 10**12, 3 * 10**12)], ["tp", "fp", "positives", "negatives"])
+    many = 10**12
+    counts = spark.createDataFrame([(many + 1, many, 3 * many, 3 * many)], ["tp", "fp", "positives", "negatives"])
     assert counts.select(roc.youden()).first()[0] == 3 * 10**12
 
 

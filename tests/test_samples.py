@@ -28,6 +28,13 @@ def test_two_weeks_of_readings_split_and_slice(spark):
     assert len(recent) == 1095 and recent[287] == 3224
 
 
+def test_a_short_series_is_an_error_only_on_request(spark):
+    series = order_readings(readings(spark, a=[1.0] * 9))
+    assert column(samples.with_split(series, TINY), "split") == [None] * 9
+    with pytest.raises(Exception, match="a is too short for a sample"):
+        column(samples.with_split(series, TINY, strict=True), "split")
+
+
 def test_every_status(spark):
     fleet = readings(
         spark,
@@ -39,7 +46,8 @@ def test_every_status(spark):
         fine=marked(40, 12, 36),
         silent={"value": [None] * 40, "label": [1] * 40},
     )
-    balance = samples.class_balance(samples.mark_samples(order_readings(fleet), TINY), fleet.select("series_id").distinct())
+    all_series = fleet.select("series_id").distinct()
+    balance = samples.class_balance(samples.mark_samples(order_readings(fleet), TINY), all_series)
     assert dict(balance.select("series_id", samples.evaluation_status()).collect()) == {
         "short": "Too short",
         "silent": "Too short",
@@ -57,7 +65,8 @@ def test_settings_survive_saving():
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: Settings(horizon=0), lambda: Settings(train_share=1), lambda: FeatureSpec(1), lambda: TreeParams(0)]
+    "make",
+    [lambda: Settings(horizon=0), lambda: Settings(train_share=1), lambda: FeatureSpec(1), lambda: TreeParams(0)],
 )
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError):

@@ -57,7 +57,8 @@ def test_a_job_clears_up_only_its_own_folders(spark, tmp_path):
 
 
 def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, tmp_path):
-    history, rows = str(tmp_path / "history"), [
+    history = str(tmp_path / "history")
+    rows = [
         (1, "a", START, 1.0, START),
         (2, "a", START + DAY, 2.0, START + DAY),
         (3, "a", START + DAY, 3.0, START + DAY),
@@ -69,7 +70,8 @@ def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, t
         merged = upkeep.merge_deliveries(deliveries, history)
         assert dict(merged.select("reading_id", "value").collect()) == {0: None, 3: 3.0}
         assert versions.current_version(spark, history) == 4
-    assert files.children(spark, f"{versions.current_path(spark, history)}/rows", "folder=") == [f"folder={START.date()}"]
+    rewritten = files.children(spark, f"{versions.current_path(spark, history)}/rows", "folder=")
+    assert rewritten == [f"folder={START.date()}"]
 
     replayed = upkeep.merge_deliveries(small_table(spark, rows[:1], SCHEMAS["cpu_readings"]), history)
     assert_same_rows(replayed, merged)
@@ -79,7 +81,8 @@ def test_new_readings_can_change_old_labels_but_only_once(spark, tmp_path):
     table, rule = str(tmp_path / "labels"), LabelRule(window=20, incidents_wanted=1)
     rows = readings(spark, a=[0.0] * 9 + [1.0] + [0.0] * 30 + [9.0])
     is_new = F.col("reading_id") >= 40
-    assert [row.reading_id for row in upkeep.refresh_labels(rows.where(~is_new), table, rule).where("label = 1").collect()] == [9]
+    first = upkeep.refresh_labels(rows.where(~is_new), table, rule)
+    assert [row.reading_id for row in first.where("label = 1").collect()] == [9]
 
     refreshed = upkeep.refresh_labels(rows.where(is_new), table, rule)
     changes = refreshed.where("action != 'kept'").select("reading_id", "label", "action").collect()

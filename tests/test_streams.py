@@ -38,7 +38,8 @@ def hourly_scores(spark, places):
 
 def debouncer(spark, folder, kind=DebounceStream):
     feed = open_feed(spark, f"{folder}/feed", feed_schema(["score"]))
-    return kind(feed, small_table(spark, [], THRESHOLD_SCHEMA), f"{folder}/alerts", f"{folder}/state", f"{folder}/scores")
+    no_thresholds = small_table(spark, [], THRESHOLD_SCHEMA)
+    return kind(feed, no_thresholds, f"{folder}/alerts", f"{folder}/state", f"{folder}/scores")
 
 
 def constant_bundle(spark, log_odds, metrics=("value",), settings=SMALL):
@@ -59,10 +60,12 @@ def test_streamed_features_equal_batch_ones_wherever_the_borders_fall(spark, tmp
 
 
 def test_each_series_is_served_its_own_model_as_in_batch(spark, tmp_path):
-    rows = readings(spark, a=host_with_precursors(1, 500), b={"value": host_with_precursors(2, 400)["value"]}).drop("label")
+    cpu_only = {"value": host_with_precursors(2, 400)["value"]}
+    rows = readings(spark, a=host_with_precursors(1, 500), b=cpu_only).drop("label")
     path, rows = f"{tmp_path}/bundle", jumbled(rows)
     retrain_per_series(order_readings(rows), path, SMALL)
-    replay(rows, f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, f"{tmp_path}/alerts", f"{tmp_path}/state"))
+    outputs = f"{tmp_path}/alerts", f"{tmp_path}/state"
+    replay(rows, f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, *outputs))
 
     bundle, shown = load_bundle(spark, path), ["series_id", "idx", "score", "threshold", "streak"]
     batch = with_scored_alerts(usable_series(rows.where(~is_late()), bundle), bundle).rows.where("alert")
@@ -151,7 +154,8 @@ def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path)
             raise InterruptedError("crashed")
 
     def stream(kind):
-        return kind(open_feed(spark, f"{tmp_path}/feed", feed_schema(["value"])), f"{tmp_path}/table", f"{tmp_path}/state")
+        feed = open_feed(spark, f"{tmp_path}/feed", feed_schema(["value"]))
+        return kind(feed, f"{tmp_path}/table", f"{tmp_path}/state")
 
     deliver(readings(spark, a=[1.0, 2.0, None]), f"{tmp_path}/feed")
     with pytest.raises(StreamingQueryException, match="crashed"):
@@ -164,7 +168,8 @@ def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path)
 
 def test_plain_files_are_loaded_once_as_they_land(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for name, text in (("a.csv", f"timestamp,value,label\n{START},1,1"), ("b.csv", f"label,value,timestamp\n0,2,{START}")):
+    arrivals = {"a.csv": f"timestamp,value,label\n{START},1,1", "b.csv": f"label,value,timestamp\n0,2,{START}"}
+    for name, text in arrivals.items():
         (tmp_path / "inbox" / name).write_text(text)
         FleetFileStream(spark, f"{tmp_path}/inbox", f"{tmp_path}/table", f"{tmp_path}/state").catch_up()
     loaded = read_fleet_table(spark, f"{tmp_path}/table").select("series_id", "value", "label")
