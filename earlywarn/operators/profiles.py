@@ -87,7 +87,11 @@ def drift_since(readings: DataFrame, trained: DataFrame, limit: float = 0.25) ->
         return counted.agg(F.count_if(is_base).alias("base"), F.count_if(~is_base).alias("recent"))
 
     base_rows, recent_rows = F.col("base_rows"), F.col("recent_rows")
-    compared = (
+    gap = F.abs(F.col("base_below") / base_rows - F.col("recent_below") / recent_rows)
+    # Wide integers are slow, so they decide only the gaps that are too close to the limit for doubles.
+    exact_gap = F.abs(exact("base_below") * exact(recent_rows) - exact("recent_below") * exact(base_rows))
+    is_exactly_beyond = exact_gap > exact_share(base_rows, limit) * exact(recent_rows)
+    return (
         Timeline.unordered(readings.where(is_finite(PRIMARY_METRIC)).select("series_id", "ts", value))
         .attach(trained.select("series_id", "trained_at"))
         .where(F.isnotnull("trained_at"))
@@ -102,12 +106,7 @@ def drift_since(readings: DataFrame, trained: DataFrame, limit: float = 0.25) ->
             "recent_rows",
             base_mean=F.sum(F.col("base") * value) / base_rows,
             recent_mean=F.sum(F.col("recent") * value) / recent_rows,
-            gap=F.max(F.abs(exact("base_below") * exact(recent_rows) - exact("recent_below") * exact(base_rows))),
+            distance=F.max(gap),
+            drifted=F.bool_or(F.when(F.abs(gap - limit) < 1e-9, is_exactly_beyond).otherwise(gap > limit)),
         )
     )
-    return compared.withColumns(
-        {
-            "distance": F.col("gap").cast("double") / (base_rows.cast("double") * recent_rows),
-            "drifted": F.col("gap") > exact_share(base_rows, limit) * exact(recent_rows),
-        }
-    ).drop("gap")

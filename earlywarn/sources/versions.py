@@ -43,17 +43,17 @@ def next_version(spark: SparkSession, table: str) -> Iterator[str]:
         yield folder
 
 
-def replace_table(rows: DataFrame, table: str) -> DataFrame:
+def replace_table(rows: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:
     """Store the rows as the table's next version, and return them as read back."""
     spark = rows.sparkSession
     with next_version(spark, table) as folder:
-        rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(current_path(spark, table))
+        rows.write.save(folder, file_format, mode="append")
+    return spark.read.load(current_path(spark, table), file_format, rows.schema)
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
+def read_table(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
     """The current version of a table that ``replace_table`` wrote."""
-    return spark.read.parquet(current_path(spark, table))
+    return spark.read.load(current_path(spark, table), file_format)
 
 
 class DailyTable:

@@ -2,12 +2,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earlywarn.operators.correlation import correlograms, with_partials
+from earlywarn.operators.profiles import drift_since
 from earlywarn.operators.readings import order_readings
 from earlywarn.plans import diagnostics
 from earlywarn.plans.inputs_sql import finite_readings
-from tests.building import readings
+from tests.building import STEP, readings
 from tests.comparing import run_sql
 
 
@@ -104,3 +106,13 @@ def test_daily_percentiles_are_within_one_percent_of_their_rank(spark, odd_dir):
         for estimate, fraction in ((row.q75, 0.75), (row.q90, 0.90), (row.q95, 0.95)):
             lowest, highest = max(math.floor((fraction - 0.01) * n), 1), min(math.ceil((fraction + 0.01) * n) + 1, n)
             assert ascending[lowest - 1] <= estimate <= ascending[highest - 1]
+
+
+def test_a_distance_of_exactly_the_limit_is_no_drift(spark, any_layout):
+    # The gap of 7/12 - 1/3 is a quarter, though doubles make it a little more.
+    base, recent = [0.0] * 7 + [1.0] * 5, [0.0, 1.0, 1.0]
+    rows = readings(spark, edge=base + recent, beyond=base + recent + [1.0], no_recent=base)
+    trained = rows.groupBy("series_id").agg((F.min("ts") + 11 * STEP).alias("trained_at"))
+    found = {row.series_id: row for row in drift_since(rows, trained).collect()}
+    assert {series_id: row.drifted for series_id, row in found.items()} == {"edge": False, "beyond": True}
+    assert found["edge"].distance == pytest.approx(0.25)
