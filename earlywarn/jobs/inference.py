@@ -32,7 +32,7 @@ class RecentAlerts(NamedTuple):
 
 def usable_series(readings: DataFrame, bundle: Bundle) -> Timeline:
     """The readings that the bundle can score, in order."""
-    return order_readings(with_usable(readings, bundle).where("usable")).select("ts", *bundle.metrics)
+    return order_readings(with_usable(readings, bundle), where=F.col("usable")).select("ts", *bundle.metrics)
 
 
 def labelled_series(readings: DataFrame, bundle: Bundle) -> Timeline:

@@ -42,7 +42,8 @@ def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     spark = marked.spark
     is_large = floor_share(sample_count(settings), settings.train_share) > _task_samples(spark, settings.trees)
     small = _training_set(marked.where(~is_large), settings, is_train())
-    models = _fit_in_tasks(small.withColumn("model_name", F.col("series_id")), settings.trees)
+    # Fitting costs far more per row than windows do, so it gets many more tasks.
+    models = _fit_in_tasks(small.withColumn("model_name", F.col("series_id")), settings.trees, 8 * marked.tasks)
 
     def fit_large(series: tuple[str, list[str]]) -> Model:
         series_id, metrics = series
@@ -68,7 +69,7 @@ def fit_pooled(marked: Timeline, settings: Settings, name: str = "pooled") -> Mo
         return Model(name, metrics, _constant(prior))
     if size <= _task_samples(marked.spark, params):
         samples = _training_set(marked, settings, is_train()).withColumn("model_name", F.lit(name))
-        return Model.from_row(_fit_in_tasks(samples, params).collect()[0])
+        return Model.from_row(_fit_in_tasks(samples, params, tasks=1).collect()[0])
     if params.learner == "mllib":
         return Model(name, metrics, fit_with_mllib(_training_set(marked, settings, is_train()), params))
     series = marked.select("ts", *metrics, "target", "split")
@@ -112,9 +113,8 @@ def _constant(log_odds: float) -> list[Tree]:
     return [{"nodes": [leaf(log_odds)]}]
 
 
-def _fit_in_tasks(samples: DataFrame, params: TreeParams) -> DataFrame:
+def _fit_in_tasks(samples: DataFrame, params: TreeParams, tasks: int) -> DataFrame:
     """One model per ``model_name``. The caller has checked that each training set fits a task."""
-    spark = samples.sparkSession
     schema = to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
 
     def fit(group: pa.Table) -> pa.Table:
@@ -130,6 +130,4 @@ def _fit_in_tasks(samples: DataFrame, params: TreeParams) -> DataFrame:
         (described,) = group.select(["model_name", "metrics"]).slice(0, 1).to_pylist()
         return pa.Table.from_pylist([described | {"trees": trees}], schema)
 
-    # Fitting costs far more than its input's size suggests, so the tasks are kept many and small.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
     return samples.repartition(tasks, "model_name").groupBy("model_name").applyInArrow(fit, MODEL_SCHEMA)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from earlywarn.config import EXTRA_METRICS, PRIMARY_METRIC
 from earlywarn.functions.yule_walker import partial_autocorrelations
+from earlywarn.operators.layouts import OWN
 from earlywarn.operators.timeline import Timeline
 
 # How far the correlograms go, and the 97.5th percentile of the normal distribution for their 95% bands.
@@ -28,7 +29,7 @@ def correlograms(timeline: Timeline, max_lag: int = ACF_LAGS) -> DataFrame:
 
     def lagged_products(key: tuple[pa.Scalar, ...], stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("idx")
-        deviations, own = stretch["deviation"].to_numpy(), stretch["own"].to_numpy()
+        deviations, own = stretch["deviation"].to_numpy(), stretch[OWN].to_numpy()
         products = np.correlate(np.concatenate([np.zeros(max_lag), deviations]), deviations * own, "valid")[::-1]
         lags = np.arange(max_lag + 1, dtype=np.int32)
         return pa.table(
@@ -42,7 +43,7 @@ def correlograms(timeline: Timeline, max_lag: int = ACF_LAGS) -> DataFrame:
 
     def step(rows: DataFrame, keys: list[str]) -> DataFrame:
         schema = "series_id string, lag int, rows bigint, product double"
-        return rows.select(*keys, "idx", "own", "deviation").groupBy(*keys).applyInArrow(lagged_products, schema)
+        return rows.select(*keys, "idx", OWN, "deviation").groupBy(*keys).applyInArrow(lagged_products, schema)
 
     value = F.col(PRIMARY_METRIC)
     sums = (
@@ -132,7 +133,7 @@ def lead_correlations(timeline: Timeline, metrics: Sequence[str] = EXTRA_METRICS
 
     def lagged_moments(key: tuple[pa.Scalar, ...], stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("idx")
-        later = np.where(stretch["own"].to_numpy(), stretch[PRIMARY_METRIC].to_numpy(), np.nan)
+        later = np.where(stretch[OWN].to_numpy(), stretch[PRIMARY_METRIC].to_numpy(), np.nan)
         found = []
         for metric in metrics:
             padded = np.concatenate([np.full(max_lag, np.nan), stretch[metric].to_numpy()])

@@ -1,6 +1,7 @@
 """The two ways to spread ordered series over tasks: each series whole, or cut into blocks of consecutive rows.
 
-Both offer the same operations with the same results. ``Timeline`` picks one for each series by its length.
+Both offer the same operations with the same results. ``Timeline`` describes them, and picks a layout for each series
+by its length.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from earlywarn.sources.files import checkpoint
 
 SERIES = "series_id"
 BLOCK = "_block"
+OWN = "_own"
 
 # Takes rows and the columns that group them into stretches, each of which fits one task.
 Step = Callable[[DataFrame, list[str]], DataFrame]
@@ -67,11 +69,14 @@ class Whole:
         return self.number(rows, ["idx"])
 
     def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str]]:
-        return self.spread(rows).withColumn("own", F.lit(True)), [SERIES]
+        return self.spread(rows).withColumn(OWN, F.lit(True)), [SERIES]
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         return rows.join(per_series, SERIES, "left")
 
+    def per_stretch(self, stretches: DataFrame, per_series: DataFrame) -> DataFrame:
+        return per_series
+
     def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         series = Window.partitionBy(SERIES)
         return self.spread(rows).withColumns({name: total.over(series) for name, total in aggregates.items()})
@@ -125,13 +130,17 @@ class Blocked:
 
     def stretches(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame, list[str]]:
         copies = rows.withColumn(BLOCK, F.explode(F.sequence(self._block(-after), self._block(before))))
-        return self._by_block(copies).withColumn("own", F.col(BLOCK) == self._block()), [SERIES, BLOCK]
+        return self._by_block(copies).withColumn(OWN, F.col(BLOCK) == self._block()), [SERIES, BLOCK]
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         if self.series_ids is None:
             return join_salted(checkpoint(rows), per_series, SERIES, F.spark_partition_id())
         return rows.join(F.broadcast(per_series.where(F.col(SERIES).isin(*self.series_ids))), SERIES, "left")
 
+    def per_stretch(self, stretches: DataFrame, per_series: DataFrame) -> DataFrame:
+        copies = self.attach(stretches.select(SERIES, BLOCK).distinct(), per_series.withColumn("_found", F.lit(True)))
+        return copies.where("_found").drop("_found")
+
     def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         totals = rows.groupBy(SERIES).agg(*(total.alias(name) for name, total in aggregates.items()))
         if self.series_ids is None:

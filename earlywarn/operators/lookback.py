@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earlywarn.functions.arrays import recycle_temporaries
-from earlywarn.operators.layouts import SERIES, FadingSum
+from earlywarn.operators.layouts import OWN, FadingSum
 from earlywarn.operators.timeline import Timeline
 
 # Windows per NumPy call: enough to hide the call's overhead, few enough to stay in the processor's cache.
@@ -94,7 +94,7 @@ def with_lookback(
 
         return rows.groupBy(*keys).applyInArrow(per_stretch, result)
 
-    return timeline.seed_fading_sums(sums).with_columns(_wanted=_strict(where)).map_stretches(step, before)
+    return _prepare(timeline, where, sums).map_stretches(step, before)
 
 
 def with_lookback_per_series(
@@ -112,7 +112,7 @@ def with_lookback_per_series(
     That row travels once per stretch, not once per reading, so it may be large. Series without one get nulls.
     """
 
-    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+    def step(rows: DataFrame, copies: DataFrame, keys: list[str]) -> DataFrame:
         result = _extended_schema(rows, schema)
         arrow_schema = to_arrow_schema(result)
 
@@ -122,12 +122,12 @@ def with_lookback_per_series(
             compute = compute_for(own) if own.num_rows else None
             return pa.Table.from_batches(_extend(Stretch(stretch, sums), compute, arrow_schema))
 
-        copies = per_series if keys == [SERIES] else rows.select(keys).distinct().join(per_series, SERIES)
-        own_keys = {key: f"_own{key}" for key in keys}
-        owners = copies.withColumnsRenamed(own_keys).groupBy(*own_keys.values())
-        return rows.groupBy(*keys).cogroup(owners).applyInArrow(per_stretch, result)
+        # Both sides may stem from the same rows, so their keys need different names.
+        renamed = {key: f"copy_{key}" for key in keys}
+        grouped_copies = copies.withColumnsRenamed(renamed).groupBy(*renamed.values())
+        return rows.groupBy(*keys).cogroup(grouped_copies).applyInArrow(per_stretch, result)
 
-    return timeline.seed_fading_sums(sums).with_columns(_wanted=_strict(where)).map_stretches(step, before)
+    return _prepare(timeline, where, sums).cogroup_stretches(per_series, step, before)
 
 
 def has_lookback(width: int) -> Column:
@@ -135,8 +135,8 @@ def has_lookback(width: int) -> Column:
     return F.col("idx") >= width - 1
 
 
-def _strict(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
+def _prepare(timeline: Timeline, where: Column, sums: Mapping[str, FadingSum]) -> Timeline:
+    return timeline.seed_fading_sums(sums).with_columns(_wanted=F.coalesce(where, F.lit(False)))
 
 
 def _extended_schema(rows: DataFrame, added: str) -> StructType:
@@ -145,7 +145,7 @@ def _extended_schema(rows: DataFrame, added: str) -> StructType:
 
 
 def _extend(stretch: Stretch, compute: Compute | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    wanted = stretch["_wanted"] & stretch["own"] & (compute is not None)
+    wanted = stretch["_wanted"] & stretch[OWN] & (compute is not None)
     yield from _complete(stretch.rows.filter(~wanted), {}, schema)
     for places in _pieces(np.flatnonzero(wanted), BATCH_ROWS):
         chunks = [compute(Anchors(stretch, chunk)) for chunk in _pieces(places, CHUNK_ROWS)]

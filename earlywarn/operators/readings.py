@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlywarn.config import ALL_METRICS, PRIMARY_METRIC
@@ -15,14 +15,19 @@ def blank_missing(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: finite_or_null(name) for name in ALL_METRICS if name in readings.columns})
 
 
-def order_readings(readings: DataFrame) -> Timeline:
-    """Every reading, in order of ``ts`` and ``reading_id``. Repeats stay, and nothing is resampled or filled."""
-    return Timeline.of(blank_missing(readings))
+def order_readings(readings: DataFrame, where: Column | None = None) -> Timeline:
+    """The readings, or those that meet ``where``, in order of ``ts`` and ``reading_id``.
+
+    Repeats stay, and nothing is resampled or filled.
+    """
+    # Counting before the filter gives an upper bound, for which only one column has to be read.
+    sizes = readings.groupBy("series_id").count()
+    return Timeline.of(blank_missing(readings if where is None else readings.where(where)), sizes=sizes)
 
 
 def order_finite(readings: DataFrame, metrics: Sequence[str] = (PRIMARY_METRIC,)) -> Timeline:
-    """As ``order_readings``, for the readings in which all of ``metrics`` are finite."""
-    return Timeline.of(readings.where(is_finite(*metrics)))
+    """``order_readings`` for the readings in which all of ``metrics`` are finite."""
+    return order_readings(readings, where=is_finite(*metrics))
 
 
 def order_log(log: DataFrame, series: str, time: str, value: str, tiebreak: Sequence[str] = ()) -> Timeline:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earlywarn import limits
-from earlywarn.operators.layouts import BLOCK, SERIES, Blocked, FadingSum, Layout, Running, Step, Whole
+from earlywarn.operators.layouts import BLOCK, OWN, SERIES, Blocked, FadingSum, Layout, Running, Step, Whole
 from earlywarn.sources.files import checkpoint
 
 TIME_ORDER = ("ts", "reading_id")
@@ -80,6 +80,11 @@ class Timeline:
     def spark(self) -> SparkSession:
         return self.parts[0][1].sparkSession
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the rows are spread over. It grows with their number."""
+        return sum(layout.tasks for layout, _ in self.parts)
+
     # Row by row
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
@@ -147,10 +152,21 @@ class Timeline:
     def map_stretches(self, step: Step, before: int = 0, after: int = 0) -> Timeline:
         """Let ``step`` add columns to stretches of rows, each padded with as many neighbours as it asks for.
 
-        The column ``own`` is false on the padding, which is dropped afterwards.
+        The column ``OWN`` is false on the padding, which is dropped afterwards.
         """
         stepped = self._each(lambda layout, rows: step(*layout.stretches(rows, before, after)))
-        return stepped.where(F.col("own")).drop("own", BLOCK)
+        return stepped._without_padding()
+
+    def cogroup_stretches(
+        self, per_series: DataFrame, step: Callable[[DataFrame, DataFrame, list[str]], DataFrame], before: int
+    ) -> Timeline:
+        """As ``map_stretches``, where ``step`` also gets ``per_series`` with the keys of the stretches."""
+
+        def on_part(layout: Layout, rows: DataFrame) -> DataFrame:
+            stretches, keys = layout.stretches(rows, before, 0)
+            return step(stretches, layout.per_stretch(stretches, per_series), keys)
+
+        return self._each(on_part)._without_padding()
 
     def seed_fading_sums(self, sums: Mapping[str, FadingSum]) -> Timeline:
         """Add a column for each sum: its value where a stretch has to take over from earlier rows, and null elsewhere.
@@ -173,6 +189,9 @@ class Timeline:
         """Let ``step`` sum up stretches of rows that are padded as in ``map_stretches``."""
         return self._each(lambda layout, rows: step(*layout.stretches(rows, before, 0))).rows
 
+    def _without_padding(self) -> Timeline:
+        return self.where(F.col(OWN)).drop(OWN, BLOCK)
+
     def _settle(self) -> Timeline:
         return self if self.settled else self._each(lambda layout, rows: layout.settle(rows), settled=True)
 

@@ -75,7 +75,7 @@ def write_lines_as_files(lines: DataFrame, folder: str) -> None:
     firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first")).where(F.col("first") > 1)
     whole = lines.select("file_name", "line_no", "line").union(firsts.select("file_name", F.lit(1), F.lit("")))
     (
-        whole.withColumn("file_name", F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")))
+        whole.withColumn("file_name", _encode("file_name"))
         .repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .drop("line_no")
@@ -199,5 +199,11 @@ def _encoded_name(files: DataFrame) -> Column:
     return F.col("file_name" if "file_name" in files.columns else "_metadata.file_name").cast("string")
 
 
+def _encode(name: str) -> Column:
+    """A name in plain ASCII, which suits every file system, unless that would make it too long for one."""
+    plain = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    return F.when(F.length(plain) <= 140, plain).otherwise(F.replace(name, F.lit("%"), F.lit("%25")))
+
+
 def _decode(encoded: str) -> Column:
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)

@@ -14,7 +14,9 @@ class FleetFileStream(Stream):
     """Appends the typed rows of each new file in a folder to a table, once. Files must land whole."""
 
     def __init__(self, spark: SparkSession, folder: str, table: str, state_path: str) -> None:
-        super().__init__(csv_folder.folder_lines(spark.readStream, folder), state_path)
+        # By default Spark ignores a file that is a week older than the newest, as one moved in from an archive may be.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        super().__init__(csv_folder.folder_lines(reader, folder), state_path)
         self.table = table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -166,11 +167,12 @@ def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path)
     assert (day.accepted, day.missing, day.day_mean) == (3, 1, 3.0)
 
 
-def test_plain_files_are_loaded_once_as_they_land(spark, tmp_path):
+def test_plain_files_are_loaded_once_as_they_land_however_old(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     arrivals = {"a.csv": f"timestamp,value,label\n{START},1,1", "b.csv": f"label,value,timestamp\n0,2,{START}"}
-    for name, text in arrivals.items():
+    for (name, text), written in zip(arrivals.items(), (START, START - 1000 * HOUR)):
         (tmp_path / "inbox" / name).write_text(text)
+        os.utime(tmp_path / "inbox" / name, (written.timestamp(), written.timestamp()))
         FleetFileStream(spark, f"{tmp_path}/inbox", f"{tmp_path}/table", f"{tmp_path}/state").catch_up()
     loaded = read_fleet_table(spark, f"{tmp_path}/table").select("series_id", "value", "label")
     assert sorted(map(tuple, loaded.collect())) == [("a.csv", 1.0, 1), ("b.csv", 2.0, 0)]
