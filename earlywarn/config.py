@@ -91,8 +91,8 @@ class TreeParams:
     learner: Literal["histogram", "mllib"] = "histogram"
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 1 <= self.depth <= 12 or not 2 <= self.bins <= 256:
-            raise ValueError("a model needs at least one tree, a depth from 1 to 12, and from 2 to 256 bins")
+        if self.trees < 1 or not 1 <= self.depth <= 12 or not 2 <= self.bins <= 64:
+            raise ValueError("a model needs at least one tree, a depth from 1 to 12, and from 2 to 64 bins")
         if self.learner not in ("histogram", "mllib"):
             raise ValueError(f"learner must be 'histogram' or 'mllib', not {self.learner!r}")
 

@@ -13,7 +13,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A series with more rows than this never meets in one task, but is cut into blocks of that many.
+# A series with more rows than this never meets in one task, but is cut into blocks of at least that many.
 LONG_SERIES_ROWS = Limit("spark.earlywarn.longSeriesRows", 131_072)
 BLOCK_ROWS = Limit("spark.earlywarn.blockRows", 16_384)
 
@@ -26,13 +26,15 @@ BROADCAST_ROWS = Limit("spark.earlywarn.broadcastRows", 200_000)
 # A model with up to this many training samples is fitted inside one task, and a larger one across the cluster.
 TASK_SAMPLES = Limit("spark.earlywarn.taskSamples", 65_536)
 
+# The most narrow rows that one task sorts, and the fewest tasks that rows are spread over.
+TASK_ROWS = 2_000_000
 FEWEST_TASKS = 4
 
 
-def tasks_for(spark: SparkSession, rows: int, most: int = 2_000_000, per_core: int = 2) -> int:
-    """How many tasks to spread rows over: about one per block until the cores are full, and ``most`` rows each beyond.
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to spread rows over: about one per block up to two per core, and beyond that as many as needed.
 
-    Windows and models cost far more per byte than Spark assumes when it merges small partitions by their size.
+    Windows cost far more per byte than Spark assumes when it merges small partitions by their size.
     """
-    worthwhile = min(rows // BLOCK_ROWS.get(spark), per_core * spark.sparkContext.defaultParallelism)
-    return max(worthwhile, rows // most + 1, FEWEST_TASKS)
+    worthwhile = min(rows // BLOCK_ROWS.get(spark), 2 * spark.sparkContext.defaultParallelism)
+    return max(worthwhile, rows // TASK_ROWS + 1, FEWEST_TASKS)

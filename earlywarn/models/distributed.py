@@ -1,5 +1,6 @@
 """Boosting over a training set of any size: Spark adds up the histograms of its blocks, once for every tree."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -8,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlywarn import limits
 from earlywarn.config import Settings
 from earlywarn.models.boosting import Draft, Samples, boost, code_type, encode, quantile_cuts
 from earlywarn.models.forest import Tree
@@ -21,8 +21,9 @@ from earlywarn.sources.files import checkpoint
 # The borders of the bins are quantiles of about this many samples. The trees are fitted to all of them.
 BORDER_SAMPLES = 10_000
 
-# Samples per block. A task gets up to eight blocks.
+# Samples per block, and the most blocks per task.
 BLOCK_SAMPLES = 50_000
+TASK_BLOCKS = 8
 
 # How many partial sums are added up in one place.
 FAN_IN = 32
@@ -44,7 +45,9 @@ def boost_on_cluster(
     def encoded(anchors: Anchors) -> dict[str, np.ndarray]:
         return {"codes": encode(features.feature_matrix(anchors, metrics, spec), cuts).view(np.uint8)}
 
-    tasks, code = limits.tasks_for(series.spark, size, most=8 * BLOCK_SAMPLES, per_core=1), code_type(params.bins)
+    # Every task of every pass has a fixed cost, so there is at most one per core for as long as the blocks fit.
+    block_count, code = math.ceil(size / BLOCK_SAMPLES), code_type(params.bins)
+    tasks = max(min(block_count, series.spark.sparkContext.defaultParallelism), math.ceil(block_count / TASK_BLOCKS))
     blocks = checkpoint(
         features.with_derived(series, encoded, "codes binary", metrics, spec, where)
         .rows.where(F.isnotnull("codes"))
@@ -98,7 +101,7 @@ def _add_up(blocks: DataFrame, vector_of: Callable[..., np.ndarray], tasks: int)
 
     totals = per_task(blocks, vector_of)
     while tasks > FAN_IN:
-        tasks = -(-tasks // FAN_IN)
+        tasks = math.ceil(tasks / FAN_IN)
         spread = totals.withColumn("task", F.spark_partition_id()).repartition(tasks, "task").drop("task")
         totals = per_task(spread, lambda total: total.view(complex))
     return sum(total.view(complex) for (total,) in _byte_rows(totals.toArrow()))

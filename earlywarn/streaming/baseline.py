@@ -41,12 +41,12 @@ class BaselineStream(Stream):
         # The batch is computed even if the table has it already: that is what moves the aggregation's state on.
         changed = checkpoint(batch)
         table = DailyTable(self.spark, self.table, _SCHEMA)
-        if not table.has_applied(self.state_path, str(batch_id)):
+        if not table.has_applied(self.id, str(batch_id)):
             days = changed.agg(F.collect_set("day")).first()[0]
             table.update(
                 days,
                 lambda stored: stored.join(changed, _KEY, "left_anti").unionByName(changed),
-                load=self.state_path,
+                load=self.id,
                 fingerprint=str(batch_id),
             )
 

@@ -9,7 +9,6 @@ from earlywarn.config import DEFAULTS, EXTRA_METRICS, PRIMARY_METRIC, FeatureSpe
 from earlywarn.operators import features, trends
 from earlywarn.operators.timeline import Timeline
 from earlywarn.sources import files, versions
-from earlywarn.streaming.feeds import append_once
 from earlywarn.streaming.ordered import OrderedStream
 
 
@@ -25,8 +24,8 @@ class LookbackStream(OrderedStream):
         return series.where(F.col("idx") >= F.col("length") - self.width)
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        version = versions.version_path(self.table, step + 1)
-        if files.exists(self.spark, version):
+        current, marker = max(versions.versions(self.spark, self.table), default=0), f"_{self.id}-{step}"
+        if files.exists(self.spark, f"{versions.version_path(self.table, current)}/{marker}"):
             return
         windows = ledger.groupBy("series_id").agg(
             F.max("idx").alias("last_idx"),
@@ -34,8 +33,9 @@ class LookbackStream(OrderedStream):
             F.sort_array(F.collect_list(F.struct("idx", PRIMARY_METRIC)))[PRIMARY_METRIC].alias("lookback"),
             (F.count("*") == self.width).alias("ready"),
         )
-        with self._own_versions.publishing(version) as folder:
+        with self._own_versions.publishing(versions.version_path(self.table, current + 1)) as folder:
             windows.write.mode("append").parquet(folder)
+            files.write_json(self.spark, f"{folder}/{marker}", {})
         self._own_versions.keep_newest(3)
 
 
@@ -52,7 +52,7 @@ class FeatureStream(OrderedStream):
 
     def emit(self, ledger: DataFrame, step: int) -> None:
         rows = ledger.where(features.is_anchor(self.spec, F.col("fresh")))
-        append_once(rows.select("series_id", "idx", "ts", *features.PRIMARY_FEATURES), self.table, step)
+        self.append_once(rows.select("series_id", "idx", "ts", *features.PRIMARY_FEATURES), self.table, step)
 
 
 class ExtraFeatureStream(OrderedStream):
@@ -75,7 +75,7 @@ class ExtraFeatureStream(OrderedStream):
 
     def emit(self, ledger: DataFrame, step: int) -> None:
         rows = ledger.where(features.is_anchor(self.spec, F.col("fresh")))
-        append_once(features.one_row_per_metric(rows, self.metrics), self.table, step)
+        self.append_once(features.one_row_per_metric(rows, self.metrics), self.table, step)
 
 
 class MovingAverageStream(OrderedStream):
@@ -91,4 +91,4 @@ class MovingAverageStream(OrderedStream):
 
     def emit(self, ledger: DataFrame, step: int) -> None:
         rows = ledger.where("fresh").select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
-        append_once(rows, self.table, step)
+        self.append_once(rows, self.table, step)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,17 +32,9 @@ def is_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     return F.col("arrived_at") - F.col("ts") > F.expr(f"INTERVAL {lateness // timedelta(microseconds=1)} MICROSECONDS")
 
 
-def append_once(rows: DataFrame, table: str, step: int) -> None:
-    """Append the rows of one step to a table, unless an earlier attempt at that step already has."""
-    folder = f"{table}/step={step}"
-    if not files.exists(rows.sparkSession, folder):
-        with files.publishing(rows.sparkSession, folder) as staging:
-            rows.write.mode("append").parquet(staging)
-
-
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
-    """All that ``append_once`` has put into a table."""
-    return spark.read.parquet(table).drop("step")
+    """All that streams have put into a table with ``Stream.append_once``."""
+    return spark.read.parquet(table).drop("stream", "step")
 
 
 class Stream(ABC):
@@ -70,3 +63,15 @@ class Stream(ABC):
 
     def finish(self) -> None:
         """Give out whatever is still held back. Call it when the input has ended and the query is not running."""
+
+    @cached_property
+    def id(self) -> str:
+        """Spark's id of the query. It outlasts restarts, but not a new state, whose steps count from 0 again."""
+        return files.read_json(self.spark, f"{self.state_path}/checkpoint/metadata")["id"]
+
+    def append_once(self, rows: DataFrame, table: str, step: int) -> None:
+        """Append the rows of one step to a table, unless an earlier attempt at that step already has."""
+        folder = f"{table}/stream={self.id}/step={step}"
+        if not files.exists(self.spark, folder):
+            with files.publishing(self.spark, folder) as staging:
+                rows.write.mode("append").parquet(staging)

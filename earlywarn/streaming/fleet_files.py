@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from earlywarn.sources import csv_folder, files
 from earlywarn.sources.tables import small_table
-from earlywarn.streaming.feeds import Stream, append_once, read_appended
+from earlywarn.streaming.feeds import Stream, read_appended
 
 _SCHEMA = "series_id string, ts timestamp_ntz, value double, ram_pct double, network_in double, label int"
 
@@ -21,7 +21,7 @@ class FleetFileStream(Stream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = csv_folder.accepted_rows(batch, csv_folder.FLEET_FIELDS)
-        append_once(rows.select(StructType.fromDDL(_SCHEMA).names), self.table, batch_id)
+        self.append_once(rows.select(StructType.fromDDL(_SCHEMA).names), self.table, batch_id)
 
 
 def read_fleet_table(spark: SparkSession, table: str) -> DataFrame:

@@ -109,8 +109,10 @@ def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees(overlap)
 
 def test_the_cluster_fits_the_same_trees_as_one_process(spark, fleet, monkeypatch):
     monkeypatch.setattr(distributed, "FAN_IN", 3)
+    monkeypatch.setattr(distributed, "BLOCK_SAMPLES", 150)
     settings = SMALL.with_trees(trees=4)
-    with configured(spark, blocks_of(700) | {limits.TASK_SAMPLES.setting: "0"}):
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with configured(spark, blocks_of(700) | small_batches | {limits.TASK_SAMPLES.setting: "0"}):
         marked = mark_samples(order_readings(fleet), settings)
         model = fit_pooled(marked, settings)
     samples = sample_vectors(marked, settings, is_train()).toArrow()

@@ -100,6 +100,15 @@ def test_a_crash_loses_and_repeats_nothing(spark, tmp_path, moment):
     assert column(read_appended(spark, f"{tmp_path}/alerts"), "reading_id") == [5, 6]
 
 
+def test_a_stream_with_a_new_state_adds_to_the_same_alert_table(spark, tmp_path):
+    for run in ("first", "second"):
+        deliver(hourly_scores(spark, range(9)), f"{tmp_path}/{run}/feed")
+        stream = debouncer(spark, tmp_path / run)
+        stream.alerts_path = f"{tmp_path}/alerts"
+        stream.catch_up()
+    assert column(read_appended(spark, f"{tmp_path}/alerts"), "reading_id") == [5, 5, 6, 6]
+
+
 def test_readings_are_held_for_an_hour_and_all_are_accounted_for(spark, tmp_path):
     def scored():
         return column(read_appended(spark, f"{tmp_path}/scores"), "reading_id")
