@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.config import ALL_METRICS, PRIMARY_METRIC, Settings
 from earlywarn.jobs import backtest, evaluation, experiments, inference, retraining, studies, upkeep
-from earlywarn.models.bundles import Bundle, bundle_from_tables, load_bundle
+from earlywarn.models.bundles import Bundle, load_bundle, read_model
 from earlywarn.operators.readings import order_finite, order_readings
 from earlywarn.operators.thresholds import latest_saves
 from earlywarn.plans.catalog import all_queries
-from earlywarn.sources import csv_export, csv_folder, files, versions
+from earlywarn.sources import csv_export, csv_folder, files
+from earlywarn.sources.versions import read_input, replace_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream
 from earlywarn.streaming.baseline import BaselineStream
 from earlywarn.streaming.feeds import ALLOWED_LATENESS, Stream, feed_schema, open_feed
@@ -29,7 +30,7 @@ from earlywarn.streaming.fleet_files import FleetFileStream
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"required": True, "help": "folder of CSV files, one per series"},
-    "--readings": {"required": True, "help": "Parquet table of readings"},
+    "--readings": {"required": True, "help": "Parquet table of readings, or a merged history"},
     "--score-log": {"required": True, "help": "Parquet table of logged scores"},
     "--saves": {"required": True, "help": "Parquet log of saved thresholds"},
     "--thresholds": {"required": True, "help": "table of current thresholds to upsert into"},
@@ -42,7 +43,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--horizon": {"type": int, "help": "rows that a target looks ahead"},
     "--model": {"required": True, "help": "a saved bundle, or with --model-name a Parquet table of models"},
     "--model-name": {"help": "the model to take from a table of models"},
-    "--model-saves": {"help": "Parquet log of thresholds that go with --model-name"},
+    "--model-thresholds": {"help": "with --model-name: a log of saved thresholds, or the table of current ones"},
     "--feed": {"required": True, "help": "folder in which Parquet files land, in order of arrival"},
     "--alerts": {"required": True, "help": "table to append alerts to"},
     "--scores": {"help": "table to append all scores to"},
@@ -58,7 +59,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 TUNING = ("--settings", "--lookback", "--horizon")
-MODEL = ("--model", "--model-name", "--model-saves", *TUNING)
+MODEL = ("--model", "--model-name", "--model-thresholds", *TUNING)
 RUNNING = ("--state", "--every", "--finish")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -91,13 +92,13 @@ def retrain_files(spark: SparkSession, args: Namespace) -> DataFrame:
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save one model for each series, or one for all of them."""
     job = retraining.retrain_pooled if args.pooled else retraining.retrain_per_series
-    return job(order_readings(spark.read.parquet(args.readings)), args.bundle, _settings(args))
+    return job(order_readings(read_input(spark, args.readings)), args.bundle, _settings(args))
 
 
 @command("--readings", "--saves", "--bundle", "--thresholds", *TUNING)
 def retrain_drifted(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the series whose values have drifted since their last save."""
-    readings, saves = spark.read.parquet(args.readings), spark.read.parquet(args.saves)
+    readings, saves = read_input(spark, args.readings), read_input(spark, args.saves)
     return retraining.retrain_drifted(readings, saves, args.bundle, args.thresholds, _settings(args))
 
 
@@ -110,14 +111,14 @@ def evaluate_files(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("--readings", "--score-log", "--output", *TUNING)
 def evaluate_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure logged scores against labelled readings, and write the fleet report."""
-    readings, scores = spark.read.parquet(args.readings), spark.read.parquet(args.score_log)
+    readings, scores = read_input(spark, args.readings), read_input(spark, args.score_log)
     return evaluation.evaluate_logged_scores(readings, scores, args.output, _settings(args))
 
 
 @command("--readings", "--bundle", "--days", *TUNING)
 def walk_forward(spark: SparkSession, args: Namespace) -> DataFrame:
     """Backtest daily retraining on labelled readings, saving each day's bundle."""
-    readings = spark.read.parquet(args.readings)
+    readings = read_input(spark, args.readings)
     series = order_finite(readings, [metric for metric in ALL_METRICS if metric in readings.columns])
     return experiments.walk_forward(series, args.bundle, args.days, _settings(args))
 
@@ -125,56 +126,56 @@ def walk_forward(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("--readings", "--output", *MODEL)
 def backtest_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay a model over the recent past, store the timeline and measure the alerts."""
-    return backtest.backtest(spark.read.parquet(args.readings), _bundle(spark, args), args.output)
+    return backtest.backtest(read_input(spark, args.readings), _bundle(spark, args), args.output)
 
 
 @command("--readings", "--output", *MODEL)
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the score of every reading."""
-    return inference.score_all(spark.read.parquet(args.readings), _bundle(spark, args), args.output)
+    return inference.score_all(read_input(spark, args.readings), _bundle(spark, args), args.output)
 
 
 @command("--readings", *MODEL)
 def recent_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score each series' newest readings and list the alerts."""
-    return inference.recent_alerts(spark.read.parquet(args.readings), _bundle(spark, args)).alerts
+    return inference.recent_alerts(read_input(spark, args.readings), _bundle(spark, args)).alerts
 
 
 @command("--readings", *MODEL)
 def current_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each series' risk at its newest reading."""
-    return inference.current_risk(spark.read.parquet(args.readings), _bundle(spark, args))
+    return inference.current_risk(read_input(spark, args.readings), _bundle(spark, args))
 
 
 @command("--readings", "--output")
 def merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered readings into the stored history."""
-    return upkeep.merge_deliveries(spark.read.parquet(args.readings), args.output)
+    return upkeep.merge_deliveries(read_input(spark, args.readings), args.output)
 
 
 @command("--readings", "--output", *TUNING)
 def refresh_labels(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add readings to the stored label table and bring its labels up to date."""
-    return upkeep.refresh_labels(spark.read.parquet(args.readings), args.output, _settings(args).labels)
+    return upkeep.refresh_labels(read_input(spark, args.readings), args.output, _settings(args).labels)
 
 
 @command("--readings", "--score-log", "--saves", "--thresholds", *TUNING)
 def recalibrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert thresholds calibrated on logged scores."""
-    readings, scores, saves = map(spark.read.parquet, (args.readings, args.score_log, args.saves))
+    readings, scores, saves = (read_input(spark, path) for path in (args.readings, args.score_log, args.saves))
     return upkeep.recalibrate_thresholds(readings, scores, saves, args.thresholds, _settings(args))
 
 
 @command("--readings", "--output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export readings as one folder of CSV per series."""
-    csv_export.export_series(spark.read.parquet(args.readings), args.output)
+    csv_export.export_series(read_input(spark, args.readings), args.output)
 
 
 @command("--readings", "--output")
 def study_lags(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store each series' correlograms and show the lags that they point to."""
-    return studies.study_lags(order_finite(spark.read.parquet(args.readings)), args.output)
+    return studies.study_lags(order_finite(read_input(spark, args.readings)), args.output)
 
 
 @command("--input", "--output", *TUNING)
@@ -198,7 +199,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 @command("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING)
 def debounce(spark: SparkSession, args: Namespace) -> None:
     """Turn a live feed of scores into alerts."""
-    feed, thresholds = open_feed(spark, args.feed, feed_schema(["score"])), latest_saves(spark.read.parquet(args.saves))
+    feed, thresholds = open_feed(spark, args.feed, feed_schema(["score"])), _thresholds(spark, args.saves)
     in_a_row = _settings(args).warnings_in_a_row
     _run(DebounceStream(feed, thresholds, args.alerts, args.state, args.scores, in_a_row, args.lateness), args)
 
@@ -247,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"earlywarn: {missing}", file=sys.stderr)
         return 1
     if result is not None:
-        (versions.replace_table(result, args.result) if args.result else result).show(50, truncate=120)
+        (replace_table(result, args.result) if args.result else result).show(50, truncate=120)
     return 0
 
 
@@ -261,7 +262,13 @@ def _settings(args: Namespace) -> Settings:
 def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
     if args.model_name is None:
         return load_bundle(spark, args.model)
-    return bundle_from_tables(spark, args.model, args.model_name, args.model_saves, _settings(args))
+    bundle = Bundle.of_model(spark, read_model(spark, args.model, args.model_name), _settings(args))
+    return replace(bundle, thresholds=_thresholds(spark, args.model_thresholds)) if args.model_thresholds else bundle
+
+
+def _thresholds(spark: SparkSession, path: str) -> DataFrame:
+    stored = read_input(spark, path)
+    return latest_saves(stored) if "saved_at" in stored.columns else stored
 
 
 def _run(stream: Stream, args: Namespace) -> None:

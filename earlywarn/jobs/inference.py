@@ -63,10 +63,11 @@ def recent_alerts(readings: DataFrame, bundle: Bundle, rows: int | None = None)
         series = series.where(age < rows + reach(settings.features))
 
     outcomes = with_incident_ahead(series, {"actual": settings.outcome_horizon})
-    scored = checkpoint(with_scored_alerts(outcomes, bundle, where=age < rows).rows)
+    alerted = with_scored_alerts(outcomes, bundle, where=age < rows).rows
+    scored = checkpoint(alerted.select("series_id", "idx", "ts", "score", "threshold", "streak", "actual", "alert"))
     alert_count, scored_count = scored.agg(F.count_if("alert"), F.count("*")).first()
     logger.info("%d alerts among %d scored readings", alert_count, scored_count)
-    alerts = scored.where("alert").withColumn("message", alert_message(settings.outcome_horizon))
+    alerts = scored.where("alert").drop("alert").withColumn("message", alert_message(settings.outcome_horizon))
     return RecentAlerts(alerts, alert_count, scored_count)
 
 
@@ -79,7 +80,8 @@ def current_risk(readings: DataFrame, bundle: Bundle) -> DataFrame:
     else:
         series = usable_series(readings, bundle)
     age = F.col("length") - 1 - F.col("idx")
-    return with_scored_alerts(series, bundle, where=age < in_a_row).rows.where(age == 0)
+    newest = with_scored_alerts(series, bundle, where=age < in_a_row).rows.where(age == 0)
+    return newest.select("series_id", "ts", "score", "threshold", "warning", "alert")
 
 
 def explain_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
@@ -88,14 +90,13 @@ def explain_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
     The parts and the weights of the trees' roots add up to the log-odds of the score. The first metric wins ties.
     """
     model, settings = bundle.shared_model, bundle.settings
-    series = usable_series(readings, bundle)
-    scored = with_scores(series, model, settings.features).select("ts", *model.metrics, "score")
+    scored = with_scores(usable_series(readings, bundle), model, settings.features)
     alerted = with_alerts(with_warnings(scored, bundle.thresholds), settings.warnings_in_a_row)
     explained = with_contributions(alerted, model, settings.features, F.col("alert")).rows.where("alert")
     metrics = F.lit(list(model.metrics))
     largest = F.array_position("parts", F.array_max("parts")).cast("int")
     named = {"top_metric": F.element_at(metrics, largest), "parts": F.map_from_arrays(metrics, "parts")}
-    return explained.withColumns(named)
+    return explained.withColumns(named).select("series_id", "idx", "ts", "score", "threshold", "streak", *named)
 
 
 def measure_serving_skew(readings: DataFrame, bundle: Bundle) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from earlywarn.config import ALL_METRICS, DEFAULTS, PRIMARY_METRIC, Settings
 from earlywarn.models.forest import Tree
-from earlywarn.operators.thresholds import latest_saves
 from earlywarn.sources import files, versions
 from earlywarn.sources.tables import SCHEMAS, small_table
 
@@ -83,17 +82,6 @@ def read_model(spark: SparkSession, path: str, name: str) -> Model:
     return Model.from_row(row)
 
 
-def bundle_from_tables(
-    spark: SparkSession, models: str, name: str, saves: str | None = None, settings: Settings = DEFAULTS
-) -> Bundle:
-    """A bundle of a model from a table of models and, if there is a log of saves, each series' latest threshold."""
-    model = read_model(spark, models, name)
-    if saves is None:
-        return Bundle.of_model(spark, model, settings)
-    thresholds = latest_saves(spark.read.schema(SCHEMAS["threshold_saves"]).parquet(saves))
-    return Bundle(model, thresholds.select("series_id", "threshold"), settings)
-
-
 def save_bundle(bundle: Bundle, path: str, reports: Mapping[str, DataFrame] | None = None) -> None:
     """Replace the bundle at ``path``. Until the last part is written, readers keep getting the earlier one."""
     spark = bundle.thresholds.sparkSession

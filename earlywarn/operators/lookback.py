@@ -81,12 +81,12 @@ def with_lookback(
     """Add the columns of ``schema``, computed for the rows that meet ``where`` and null on the others.
 
     ``compute`` may look ``before`` rows back. It returns one vector per column, or a matrix for arrays and bytes.
-    ``sums`` become columns too, on every row, and ``compute`` can read them.
+    It can read the ``sums`` like columns. Those that are columns of the timeline already come back filled in.
     """
     sums = sums or {}
 
     def step(rows: DataFrame, keys: list[str]) -> DataFrame:
-        result = _extended_schema(rows, schema)
+        result = _extended_schema(rows, schema, without=sums.keys() - timeline.columns)
         arrow_schema = to_arrow_schema(result)
 
         def per_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,7 @@ def with_lookback_per_series(
     """
 
     def step(rows: DataFrame, copies: DataFrame, keys: list[str]) -> DataFrame:
-        result = _extended_schema(rows, schema)
+        result = _extended_schema(rows, schema, without=sums.keys() - timeline.columns)
         arrow_schema = to_arrow_schema(result)
 
         def per_stretch(stretch: pa.Table, own: pa.Table) -> pa.Table:
@@ -139,8 +139,8 @@ def _prepare(timeline: Timeline, where: Column, sums: Mapping[str, FadingSum]) -
     return timeline.seed_fading_sums(sums).with_columns(_wanted=F.coalesce(where, F.lit(False)))
 
 
-def _extended_schema(rows: DataFrame, added: str) -> StructType:
-    kept = [field for field in rows.schema if field.name != "_wanted"]
+def _extended_schema(rows: DataFrame, added: str, without: set[str]) -> StructType:
+    kept = [field for field in rows.schema if field.name not in {"_wanted", *without}]
     return StructType([*kept, *StructType.fromDDL(added)]).toNullable()
 
 

@@ -19,14 +19,13 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU series' risk right now, and whether it warns or alerts."""
-    risk = inference.current_risk(load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu", SERVING))
-    return risk.select("series_id", "ts", "score", "threshold", "warning", "alert")
+    return inference.current_risk(load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu", SERVING))
 
 
 def recent_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts among each CPU series' newest readings, with a message and whether an incident really followed."""
     run = inference.recent_alerts(load(spark, data_dir, "cpu_readings"), stored_bundle(spark, data_dir, "cpu", SERVING))
-    return run.alerts.select("series_id", "idx", "ts", "score", "threshold", "streak", "actual", "message")
+    return run.alerts
 
 
 def backtest_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.config import DEFAULTS, PRIMARY_METRIC, Settings
-from earlywarn.models.bundles import Bundle, bundle_from_tables
+from earlywarn.models.bundles import Bundle, read_model
 from earlywarn.operators.cases import logged_cases
 from earlywarn.operators.readings import order_finite, order_readings
 from earlywarn.operators.thresholds import latest_saves
@@ -42,8 +42,8 @@ def current_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_bundle(spark: SparkSession, data_dir: str, model: str, settings: Settings = DEFAULTS) -> Bundle:
     """A stored model with the current thresholds."""
-    models, saves = table_path(data_dir, "stored_models"), table_path(data_dir, "threshold_saves")
-    return bundle_from_tables(spark, models, model, saves, settings)
+    stored = read_model(spark, table_path(data_dir, "stored_models"), model)
+    return Bundle(stored, current_thresholds(spark, data_dir), settings)
 
 
 def restored_folder(spark: SparkSession, data_dir: str, table: str) -> str:

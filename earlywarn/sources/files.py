@@ -53,8 +53,8 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*"))
+    return sorted(status.getPath().getName() for status in matches)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -14,6 +14,7 @@ from earlywarn.sources import files
 from earlywarn.sources.tables import small_table
 
 _PREFIX = "version-"
+_MANIFEST = "manifest.json"
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
@@ -52,8 +53,16 @@ def replace_table(rows: DataFrame, table: str, file_format: str = "parquet") ->
 
 
 def read_table(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
-    """The current version of a table that ``replace_table`` wrote."""
-    return spark.read.load(current_path(spark, table), file_format)
+    """The current version of a table that ``replace_table`` or a ``DailyTable`` wrote."""
+    folder = current_path(spark, table)
+    if files.exists(spark, f"{folder}/{_MANIFEST}"):
+        return DailyTable(spark, table, files.read_json(spark, f"{folder}/{_MANIFEST}")["schema"]).read()
+    return spark.read.load(folder, file_format)
+
+
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """A job's input, which may be plain Parquet or a table that another job keeps."""
+    return read_table(spark, path) if versions(spark, path) else spark.read.parquet(path)
 
 
 class DailyTable:
@@ -69,7 +78,7 @@ class DailyTable:
         self._days: dict[str, int] = {}
         self._loads: dict[str, str] = {}
         if self._version:
-            manifest = files.read_json(spark, f"{version_path(path, self._version)}/manifest.json")
+            manifest = files.read_json(spark, f"{version_path(path, self._version)}/{_MANIFEST}")
             self._days, self._loads = manifest["days"], manifest["loads"]
 
     def has_applied(self, load: str, fingerprint: str) -> bool:
@@ -95,5 +104,5 @@ class DailyTable:
             written = [name.partition("=")[2] for name in files.children(self._spark, f"{folder}/rows", "folder=")]
             untouched = {day: held for day, held in self._days.items() if date.fromisoformat(day) not in days}
             manifest = {"days": untouched | dict.fromkeys(written, version), "loads": self._loads | {load: fingerprint}}
-            files.write_json(self._spark, f"{folder}/manifest.json", manifest)
+            files.write_json(self._spark, f"{folder}/{_MANIFEST}", manifest | {"schema": self._schema})
         self._version, self._days, self._loads = version, manifest["days"], manifest["loads"]

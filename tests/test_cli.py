@@ -4,6 +4,7 @@ import pytest
 
 from earlywarn.cli import main
 from earlywarn.models.bundles import load_bundle
+from earlywarn.sources.tables import table_path
 from earlywarn.sources.versions import read_table
 from earlywarn.streaming.feeds import read_appended
 from earlywarn.streaming.replay import deliver
@@ -12,7 +13,8 @@ from tests.building import SMALL, host_with_precursors, readings
 
 def test_retraining_and_serving_share_only_the_bundle(spark, tmp_path):
     rows = readings(spark, a=host_with_precursors(1)).drop("label")
-    rows.write.parquet(f"{tmp_path}/history")
+    rows.write.parquet(f"{tmp_path}/deliveries")
+    assert main(["merge-deliveries", f"--readings={tmp_path}/deliveries", f"--output={tmp_path}/history"]) == 0
     tuning = ["--settings", json.dumps(SMALL.to_dict()), "--lookback", "30", "--horizon", "5"]
     assert main(["retrain", "--pooled", f"--readings={tmp_path}/history", f"--bundle={tmp_path}/bundle", *tuning]) == 0
     settings = load_bundle(spark, f"{tmp_path}/bundle").settings
@@ -28,6 +30,17 @@ def test_retraining_and_serving_share_only_the_bundle(spark, tmp_path):
     assert read_appended(spark, f"{tmp_path}/alerts").count() > 10
 
 
+def test_inference_reads_the_recalibrated_thresholds(spark, tmp_path, odd_dir):
+    readings_option, thresholds = f"--readings={table_path(odd_dir, 'fleet_readings')}", f"{tmp_path}/thresholds"
+    logs = [f"--score-log={table_path(odd_dir, 'score_log')}", f"--saves={table_path(odd_dir, 'threshold_saves')}"]
+    assert main(["recalibrate", readings_option, *logs, f"--thresholds={thresholds}"]) == 0
+    model = [f"--model={table_path(odd_dir, 'stored_models')}", "--model-name=cpu", f"--model-thresholds={thresholds}"]
+    assert main(["current-risk", readings_option, *model, f"--result={tmp_path}/risk"]) == 0
+    used = read_table(spark, f"{tmp_path}/risk").where("series_id = 'hot'").first()
+    stored = read_table(spark, thresholds).where("series_id = 'hot'").first()
+    assert used.threshold == stored.threshold != stored.previous
+
+
 def test_a_missing_model_fails_the_command(spark, tmp_path, capsys):
     assert main(["serve", *(f"--{option}={tmp_path}/{option}" for option in ("model", "feed", "alerts", "state"))]) == 1
     assert "nothing has been saved" in capsys.readouterr().err

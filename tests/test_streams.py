@@ -14,8 +14,9 @@ from earlywarn.operators.features import PRIMARY_FEATURES, with_primary_features
 from earlywarn.operators.readings import order_finite, order_readings
 from earlywarn.sources import files
 from earlywarn.sources.tables import small_table
+from earlywarn.sources.versions import read_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream
-from earlywarn.streaming.baseline import BaselineStream, read_baselines
+from earlywarn.streaming.baseline import BaselineStream
 from earlywarn.streaming.features import FeatureStream
 from earlywarn.streaming.feeds import feed_schema, is_late, open_feed, read_appended
 from earlywarn.streaming.fleet_files import FleetFileStream, read_fleet_table
@@ -172,7 +173,7 @@ def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path)
         stream(Crashing).catch_up()
     deliver(readings(spark, a=[6.0]), f"{tmp_path}/feed")
     stream(BaselineStream).catch_up()
-    (day,) = read_baselines(spark, f"{tmp_path}/table").collect()
+    (day,) = read_table(spark, f"{tmp_path}/table").collect()
     assert (day.accepted, day.missing, day.day_mean) == (3, 1, 3.0)
 
 
