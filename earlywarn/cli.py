@@ -21,6 +21,7 @@ from earlywarn.models.bundles import Bundle, load_bundle, read_model
 from earlywarn.operators.readings import order_finite, order_readings
 from earlywarn.operators.thresholds import latest_saves
 from earlywarn.plans.catalog import all_queries
+from earlywarn.session import session_builder
 from earlywarn.sources import csv_export, csv_folder, files
 from earlywarn.sources.versions import read_input, replace_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream
@@ -240,10 +241,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("earlywarn").setLevel(logging.INFO)
-    # Without the cleaner, a stream that runs for months would leave the checkpoints of all its batches behind.
-    session = SparkSession.builder.appName("earlywarn").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
     try:
-        result = args.run(SparkSession.getActiveSession() or session.getOrCreate(), args)
+        result = args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
     except FileNotFoundError as missing:
         print(f"earlywarn: {missing}", file=sys.stderr)
         return 1

@@ -38,19 +38,17 @@ def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     spark = deliveries.sparkSession
     rows = blank_missing(deliveries).withColumn("day", F.col("ts").cast("date"))
     history = versions.DailyTable(spark, history_path, rows.schema.toDDL())
-
-    # Sorting the deliveries into loads once lets each merge read its own load alone.
-    staging = files.scratch_path(spark, "loads")
     loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
-    loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
-    loads = spark.read.schema(loads.schema).parquet(staging)
-
     fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20,0)")))
-    plan = loads.groupBy("load").agg(F.collect_set("day"), fingerprint)
-    for load, days, content in sorted(plan.collect()):
-        if not history.has_applied(load.isoformat(), content):
-            arrivals = loads.where(F.col("load") == load).drop("load")
-            history.update(days, partial(_latest_per_time, arrivals), load.isoformat(), content)
+
+    # Sorting the deliveries into loads once lets each merge read its own load alone.
+    with files.scratch_folder(spark, "loads") as staging:
+        loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
+        staged = spark.read.schema(loads.schema).parquet(staging)
+        for load, days, content in sorted(staged.groupBy("load").agg(F.collect_set("day"), fingerprint).collect()):
+            if not history.has_applied(load.isoformat(), content):
+                arrivals = staged.where(F.col("load") == load).drop("load")
+                history.update(days, partial(_latest_per_time, arrivals), load.isoformat(), content)
     return history.read().drop("day")
 
 

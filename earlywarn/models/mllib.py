@@ -36,8 +36,6 @@ def trees_from_mllib(spark: SparkSession, model: GBTClassificationModel) -> list
 
     MLlib shows its nodes only in a saved model. Its log-odds are twice the weighted sum of its trees' predictions.
     """
-    path = files.scratch_path(spark, "mllib-model")
-    model.save(path)
     is_split = F.col("leftChild") >= 0
     node = F.struct(
         F.when(is_split, F.col("split.featureIndex")).alias("feature"),
@@ -46,10 +44,12 @@ def trees_from_mllib(spark: SparkSession, model: GBTClassificationModel) -> list
         F.when(is_split, F.col("rightChild")).alias("high"),
         (2 * F.lit(model.treeWeights)[F.col("treeID")] * F.col("prediction")).alias("weight"),
     )
-    trees = (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*")
-        .groupBy("treeID")
-        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"))
-    )
-    return [tree.asDict(recursive=True) for tree in trees.orderBy("treeID").select("nodes").collect()]
+    with files.scratch_folder(spark, "mllib-model") as path:
+        model.save(path)
+        trees = (
+            spark.read.parquet(f"{path}/data")
+            .select("treeID", "nodeData.*")
+            .groupBy("treeID")
+            .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"))
+        )
+        return [tree.asDict(recursive=True) for tree in trees.orderBy("treeID").select("nodes").collect()]

@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,22 +39,12 @@ Result = TypeVar("Result")
 
 def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     """One model for each series of ``mark_samples`` that has training samples, named after it."""
-    spark = marked.spark
-    is_large = floor_share(sample_count(settings), settings.train_share) > _task_samples(spark, settings.trees)
+    is_large = floor_share(sample_count(settings), settings.train_share) > _task_samples(marked.spark, settings.trees)
     small = _training_set(marked.where(~is_large), settings, is_train())
     # Fitting costs far more per row than windows do, so it gets many more tasks.
     models = _fit_in_tasks(small.withColumn("model_name", F.col("series_id")), settings.trees, 8 * marked.tasks)
-
-    def fit_large(series: tuple[str, list[str]]) -> Model:
-        series_id, metrics = series
-        own = marked.where(F.col("series_id") == series_id).select("ts", *metrics, "target", "split")
-        return fit_pooled(own.checkpoint(), settings, name=series_id)
-
-    large = marked.rows.where(is_large & (F.col("idx") == 0)).select("series_id", _reported_metrics(marked)).distinct()
-    large_models = files.scratch_path(spark, "large-models")
-    for model in side_by_side(spark, fit_large, large.toLocalIterator()):
-        model.to_table(spark).write.mode("append").parquet(large_models)
-    return models.unionByName(spark.read.parquet(large_models)) if files.exists(spark, large_models) else models
+    large = marked.rows.where(is_large)
+    return models if large.isEmpty() else models.unionByName(_fit_one_by_one(large, settings))
 
 
 def fit_pooled(marked: Timeline, settings: Settings, name: str = "pooled") -> Model:
@@ -90,11 +80,11 @@ def _task_samples(spark: SparkSession, params: TreeParams) -> int:
     return 0 if params.learner == "mllib" else limits.TASK_SAMPLES.get(spark)
 
 
-def _metrics(marked: Timeline) -> tuple[str, ...]:
+def _metrics(marked: Timeline | DataFrame) -> tuple[str, ...]:
     return tuple(metric for metric in ALL_METRICS if metric in marked.columns)
 
 
-def _reported_metrics(marked: Timeline) -> Column:
+def _reported_metrics(marked: Timeline | DataFrame) -> Column:
     names = [F.when(F.isnotnull(metric), metric) for metric in _metrics(marked)]
     return F.array_compact(F.array(*names)).alias("metrics")
 
@@ -113,6 +103,25 @@ def _constant(log_odds: float) -> list[Tree]:
     return [{"nodes": [leaf(log_odds)]}]
 
 
+def _fit_one_by_one(marked: DataFrame, settings: Settings) -> DataFrame:
+    """One model per series, each fitted across the cluster."""
+    spark = marked.sparkSession
+    models = files.scratch_path(spark, "large-models")
+    # The rows come in runs of one series, so in Parquet each fit can skip to its own.
+    with files.scratch_folder(spark, "large-series") as folder:
+        marked.write.parquet(folder)
+        stored = spark.read.schema(marked.schema).parquet(folder)
+
+        def fit(series: Row) -> Model:
+            own = Timeline.of(stored.where(F.col("series_id") == series.series_id), order=["idx"])
+            return fit_pooled(own.select("ts", *series.metrics, "target", "split"), settings, series.series_id)
+
+        listed = stored.where(F.col("idx") == 0).select("series_id", _reported_metrics(stored)).distinct()
+        for model in side_by_side(spark, fit, listed.toLocalIterator()):
+            model.to_table(spark).write.mode("append").parquet(models)
+    return spark.read.schema(MODEL_SCHEMA).parquet(models)
+
+
 def _fit_in_tasks(samples: DataFrame, params: TreeParams, tasks: int) -> DataFrame:
     """One model per ``model_name``. The caller has checked that each training set fits a task."""
     schema = to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))

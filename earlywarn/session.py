@@ -1,0 +1,17 @@
+"""A Spark session that suits these jobs. The library works in any session; this one only wastes less."""
+
+from pyspark.sql import SparkSession
+
+TUNING = {
+    # Without the cleaner, a stream that runs for months would leave the checkpoints of all its batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and training run the same few plans again and again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    return SparkSession.builder.appName("earlywarn").config(map=TUNING)
