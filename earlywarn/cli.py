@@ -15,16 +15,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn.config import ALL_METRICS, PRIMARY_METRIC, Settings
+from earlywarn.config import PRIMARY_METRIC, Settings, metrics_among
 from earlywarn.jobs import backtest, evaluation, experiments, inference, retraining, studies, upkeep
 from earlywarn.models.bundles import Bundle, load_bundle, read_model
 from earlywarn.operators.readings import order_finite, order_readings
 from earlywarn.operators.thresholds import latest_saves
 from earlywarn.plans.catalog import all_queries
 from earlywarn.session import session_builder
-from earlywarn.sources import csv_export, csv_folder, files
+from earlywarn.sources import csv_export, csv_folder
 from earlywarn.sources.versions import read_input, replace_table
-from earlywarn.streaming.alerts import DebounceStream, InferenceStream
+from earlywarn.streaming.alerts import DebounceStream, inference_on_folder
 from earlywarn.streaming.baseline import BaselineStream
 from earlywarn.streaming.feeds import ALLOWED_LATENESS, Stream, feed_schema, open_feed
 from earlywarn.streaming.fleet_files import FleetFileStream
@@ -120,7 +120,7 @@ def evaluate_scores(spark: SparkSession, args: Namespace) -> DataFrame:
 def walk_forward(spark: SparkSession, args: Namespace) -> DataFrame:
     """Backtest daily retraining on labelled readings, saving each day's bundle."""
     readings = read_input(spark, args.readings)
-    series = order_finite(readings, [metric for metric in ALL_METRICS if metric in readings.columns])
+    series = order_finite(readings, metrics_among(readings.columns))
     return experiments.walk_forward(series, args.bundle, args.days, _settings(args))
 
 
@@ -188,13 +188,9 @@ def study_incidents(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("--feed", "--alerts", "--scores", "--lateness", *MODEL, *RUNNING)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Score a live feed and append alerts, taking up each new version of a bundle."""
-    bundle = _bundle(spark, args)
-    # Files that have landed already show which metrics the feed really has, so that a missing one is an error.
-    landed = [name for name in files.children(spark, args.feed) if not name.startswith(("_", "."))]
-    present = spark.read.parquet(f"{args.feed}/{landed[-1]}").columns if landed else bundle.metrics
-    feed = open_feed(spark, args.feed, feed_schema([metric for metric in bundle.metrics if metric in present]))
-    served = bundle if args.model_name else args.model
-    _run(InferenceStream(feed, served, args.alerts, args.state, args.scores, lateness=args.lateness), args)
+    bundle = _bundle(spark, args) if args.model_name else args.model
+    options = {"scores_path": args.scores, "lateness": args.lateness}
+    _run(inference_on_folder(spark, args.feed, bundle, args.alerts, args.state, **options), args)
 
 
 @command("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING)

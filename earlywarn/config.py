@@ -5,6 +5,7 @@ Every window counts rows, never time. The defaults assume one reading every five
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal
 
@@ -23,6 +24,11 @@ DEFAULT_THRESHOLD = 0.5
 TOTAL = "TOTAL"
 
 
+def metrics_among(columns: Collection[str]) -> tuple[str, ...]:
+    """The metrics that a table has, in the order that models see them."""
+    return tuple(metric for metric in ALL_METRICS if metric in columns)
+
+
 @dataclass(frozen=True)
 class LabelRule:
     """How readings become incidents: a rolling z-score, with a cut that falls until it marks enough of them."""

@@ -8,9 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlywarn.config import ALL_METRICS, DEFAULTS, Settings
+from earlywarn.config import DEFAULTS, Settings, metrics_among
 from earlywarn.jobs.upkeep import upsert_threshold_table
-from earlywarn.models.bundles import Bundle, Model, save_bundle, with_earlier_series
+from earlywarn.models.bundles import Bundle, Model, is_extensible, save_bundle, with_earlier_series
 from earlywarn.models.scoring import with_scores
 from earlywarn.models.training import fit_per_series, fit_pooled
 from earlywarn.operators import roc
@@ -60,7 +60,7 @@ def retrain_per_series(series: Timeline, bundle_path: str, settings: Settings =
 
 def retrain_pooled(series: Timeline, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train one model for the fleet and a threshold for each series, and return the results of those with samples."""
-    metrics = [metric for metric in ALL_METRICS if metric in series.columns]
+    metrics = metrics_among(series.columns)
     all_required = [F.lit(True).alias(f"has_{metric}") for metric in metrics[1:]]
     labelled = with_labels(series, settings.labels).select("ts", *metrics, "label", *all_required)
     marked = mark_samples(labelled, settings).checkpoint()
@@ -83,6 +83,8 @@ def retrain_drifted(
 
     Returns every series that could be checked, with its ``action`` and the ``threshold`` that it has now.
     """
+    if not is_extensible(readings.sparkSession, bundle_path, settings):
+        raise ValueError(f"the bundle at {bundle_path} is pooled or has other features, so it must be retrained whole")
     saved = checkpoint(latest_saves(saves).withColumnRenamed("saved_at", "trained_at"))
     drift = checkpoint(drift_since(readings, saved).select("series_id", "drifted"))
     chosen = join_lookup(readings, drift.where("drifted"), "series_id", salt_of("ts")).where("drifted").drop("drifted")
@@ -94,12 +96,13 @@ def retrain_drifted(
         drift.join(saved.withColumnRenamed("threshold", "saved"), "series_id")
         .join(results, "series_id", "left")
         .withColumns({"action": action, "threshold": F.coalesce("threshold", or_default("saved"))})
+        .drop("drifted", "saved")
     )
 
 
 def holdout_scores(marked: Timeline, models: Model | DataFrame, settings: Settings) -> Timeline:
     """The test samples of ``mark_samples`` that a model exists for, with ``ts``, ``target`` and ``score``."""
-    metrics = [metric for metric in ALL_METRICS if metric in marked.columns]
+    metrics = metrics_among(marked.columns)
     scored = with_scores(marked.select("ts", *metrics, "target", "split"), models, settings.features, is_test())
     return scored.where(F.isnotnull("score")).select("ts", "target", "score")
 

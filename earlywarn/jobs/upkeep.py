@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlywarn.config import ALL_METRICS, DEFAULTS, PRIMARY_METRIC, LabelRule, Settings
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, LabelRule, Settings, metrics_among
 from earlywarn.operators import roc
 from earlywarn.operators.cases import logged_cases
 from earlywarn.operators.labels import with_labels
@@ -78,7 +78,7 @@ def store_training_samples(labelled: Timeline, samples_path: str, settings: Sett
 
     The table is in ORC, which writes long arrays faster than Parquet and in under half the space.
     """
-    metrics = [metric for metric in ALL_METRICS if metric in labelled.columns]
+    metrics = metrics_among(labelled.columns)
     marked = mark_samples(labelled, settings).select("ts", *metrics, "target", "split")
     samples = sample_vectors(marked, settings, is_sample())
     stored = samples.select("series_id", "idx", "ts", "features", "target", "split")

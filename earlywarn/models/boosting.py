@@ -33,7 +33,7 @@ def quantile_cuts(features: np.ndarray, bins: int) -> np.ndarray:
     """
     shares = np.sin(np.pi / 2 * np.arange(1, bins) / bins) ** 2
     cuts = []
-    for ascending in np.sort(features.T, axis=1):
+    for ascending in map(np.sort, features.T):
         below = ascending[(shares * len(ascending)).astype(int)]
         above = np.append(ascending, np.inf)[ascending.searchsorted(below, "right")]
         cuts.append(below / 2 + above / 2)

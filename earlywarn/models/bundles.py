@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earlywarn.config import ALL_METRICS, DEFAULTS, PRIMARY_METRIC, Settings
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, Settings, metrics_among
 from earlywarn.models.forest import Tree
 from earlywarn.sources import files, versions
 from earlywarn.sources.tables import SCHEMAS, small_table
@@ -69,7 +69,7 @@ class Bundle:
         if isinstance(self.models, Model):
             return self.models.metrics
         named = {row.metric for row in self.models.select(F.explode("metrics").alias("metric")).distinct().collect()}
-        return tuple(metric for metric in ALL_METRICS if metric in named | {PRIMARY_METRIC})
+        return metrics_among(named | {PRIMARY_METRIC})
 
 
 def read_model(spark: SparkSession, path: str, name: str) -> Model:
@@ -116,17 +116,20 @@ def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{versions.current_path(spark, path)}/{name}")
 
 
-def with_earlier_series(bundle: Bundle, path: str) -> Bundle:
-    """Complete a bundle of per-series models with the series that only the one saved at ``path`` has.
+def is_extensible(spark: SparkSession, path: str, settings: Settings) -> bool:
+    """Whether per-series models with these settings can join what is saved at ``path``, if anything is."""
+    if not versions.versions(spark, path):
+        return True
+    saved = load_bundle(spark, path)
+    return not isinstance(saved.models, Model) and saved.settings.features == settings.features
 
-    Earlier models are kept only if they were trained per series and on the same features.
-    """
+
+def with_earlier_series(bundle: Bundle, path: str) -> Bundle:
+    """Complete a bundle of per-series models with the series that only the saved one has, if that ``is_extensible``."""
     spark = bundle.thresholds.sparkSession
-    if not versions.versions(spark, path):
+    if not versions.versions(spark, path) or not is_extensible(spark, path, bundle.settings):
         return bundle
     earlier = load_bundle(spark, path)
-    if isinstance(earlier.models, Model) or earlier.settings.features != bundle.settings.features:
-        return bundle
 
     def completed(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
         return new.select(old.columns).unionByName(old.join(new, key, "left_anti"))

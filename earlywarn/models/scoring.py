@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlywarn.config import ALL_METRICS, PRIMARY_METRIC, FeatureSpec
+from earlywarn.config import PRIMARY_METRIC, FeatureSpec, metrics_among
 from earlywarn.functions.numbers import is_finite
 from earlywarn.models.bundles import Bundle, Model
 from earlywarn.models.forest import Forest
@@ -58,7 +58,7 @@ def with_scores(
         "score double",
         before=features.reach(spec),
         where=features.is_anchor(spec, where),
-        sums=features.history_sums([metric for metric in ALL_METRICS if metric in timeline.columns], spec),
+        sums=features.history_sums(metrics_among(timeline.columns), spec),
     )
 
 

@@ -12,14 +12,13 @@ from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from earlywarn import limits
-from earlywarn.config import ALL_METRICS, Settings, TreeParams
+from earlywarn.config import Settings, TreeParams, metrics_among
 from earlywarn.functions.numbers import floor_share
 from earlywarn.models.boosting import Samples, boost, encode, quantile_cuts
 from earlywarn.models.bundles import MODEL_SCHEMA, Model
@@ -29,6 +28,7 @@ from earlywarn.models.mllib import fit_with_mllib
 from earlywarn.operators.samples import is_train, sample_count, sample_vectors
 from earlywarn.operators.timeline import Timeline
 from earlywarn.sources import files
+from earlywarn.sources.tables import arrow_schema
 
 # A fit across the cluster is a chain of short jobs that leaves cores idle, so a few run side by side.
 CONCURRENT_FITS = 4
@@ -52,7 +52,7 @@ def fit_pooled(marked: Timeline, settings: Settings, name: str = "pooled") -> Mo
 
     It uses every metric that is a column of ``marked``, so all series must report them all.
     """
-    params, metrics = settings.trees, _metrics(marked)
+    params, metrics = settings.trees, metrics_among(marked.columns)
     size, positives = marked.rows.where(is_train()).agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
     prior = _prior(size, positives, params)
     if positives in (0, size):
@@ -80,17 +80,13 @@ def _task_samples(spark: SparkSession, params: TreeParams) -> int:
     return 0 if params.learner == "mllib" else limits.TASK_SAMPLES.get(spark)
 
 
-def _metrics(marked: Timeline | DataFrame) -> tuple[str, ...]:
-    return tuple(metric for metric in ALL_METRICS if metric in marked.columns)
-
-
 def _reported_metrics(marked: Timeline | DataFrame) -> Column:
-    names = [F.when(F.isnotnull(metric), metric) for metric in _metrics(marked)]
+    names = [F.when(F.isnotnull(metric), metric) for metric in metrics_among(marked.columns)]
     return F.array_compact(F.array(*names)).alias("metrics")
 
 
 def _training_set(marked: Timeline, settings: Settings, where: Column) -> DataFrame:
-    samples = sample_vectors(marked.select("ts", *_metrics(marked), "target", "split"), settings, where)
+    samples = sample_vectors(marked.select("ts", *metrics_among(marked.columns), "target", "split"), settings, where)
     return samples.select("series_id", "idx", _reported_metrics(marked), "features", "target")
 
 
@@ -124,17 +120,18 @@ def _fit_one_by_one(marked: DataFrame, settings: Settings) -> DataFrame:
 
 def _fit_in_tasks(samples: DataFrame, params: TreeParams, tasks: int) -> DataFrame:
     """One model per ``model_name``. The caller has checked that each training set fits a task."""
-    schema = to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
+    schema = arrow_schema(MODEL_SCHEMA)
 
     def fit(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("series_id", "ascending"), ("idx", "ascending")])
-        features, targets = as_matrix(group["features"]), group["target"].to_numpy()
+        # A fixed order makes the sums, and with them the trees, the same in every run.
+        order = pc.sort_indices(group, [("series_id", "ascending"), ("idx", "ascending")]).to_numpy()
+        features, targets = as_matrix(group["features"]), group["target"].to_numpy()[order]
         prior = _prior(len(targets), int(targets.sum()), params)
         if targets.min() == targets.max():
             trees = _constant(prior)
         else:
             cuts = quantile_cuts(features, params.bins)
-            block = Samples(encode(features, cuts).T.copy(), targets, prior, params)
+            block = Samples(encode(features, cuts)[order].T.copy(), targets, prior, params)
             trees = boost(block.measure, cuts, prior, params)
         (described,) = group.select(["model_name", "metrics"]).slice(0, 1).to_pylist()
         return pa.Table.from_pylist([described | {"trees": trees}], schema)

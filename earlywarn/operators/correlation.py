@@ -1,4 +1,4 @@
-"""Correlations across lags, for choosing the lookback and the horizon. Lags count rows, not time.
+"""Correlations of series with themselves, for choosing the lookback and the horizon. Lags count rows, not time.
 
 Each stretch of a series is reduced to one row per lag inside its task, so no pair of readings is ever shuffled.
 """
@@ -7,10 +7,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlywarn.config import EXTRA_METRICS, PRIMARY_METRIC
+from earlywarn.config import PRIMARY_METRIC
 from earlywarn.functions.yule_walker import partial_autocorrelations
 from earlywarn.operators.layouts import OWN
 from earlywarn.operators.timeline import Timeline
@@ -122,63 +122,3 @@ def telling_lags(
         furthest.alias("pacf_last_lag"),
         (furthest * minutes_per_row).alias("pacf_last_minutes"),
     )
-
-
-def lead_correlations(timeline: Timeline, metrics: Sequence[str] = EXTRA_METRICS, max_lag: int = 50) -> DataFrame:
-    """Per series, ``metric`` and ``lag``: the Pearson ``correlation`` of the primary metric with that one, earlier.
-
-    Rows with missing values keep their place. ``pairs`` counts the pairs in which both numbers exist, and the
-    correlation is null if either side of them is constant.
-    """
-
-    def lagged_moments(key: tuple[pa.Scalar, ...], stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by("idx")
-        later = np.where(stretch[OWN].to_numpy(), stretch[PRIMARY_METRIC].to_numpy(), np.nan)
-        found = []
-        for metric in metrics:
-            padded = np.concatenate([np.full(max_lag, np.nan), stretch[metric].to_numpy()])
-            for lag in range(max_lag + 1):
-                moments = _pair_moments(later, padded[max_lag - lag :][: len(later)])
-                found.append({"series_id": key[0].as_py(), "metric": metric, "lag": lag, **moments})
-        return pa.Table.from_pylist(found)
-
-    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
-        schema = "series_id string, metric string, lag bigint, n bigint, "
-        schema += "x double, y double, xx double, yy double, xy double"
-        return rows.groupBy(*keys).applyInArrow(lagged_moments, schema)
-
-    keys = ["series_id", "metric", "lag"]
-    stretches = timeline.select(PRIMARY_METRIC, *metrics).reduce_stretches(step, before=max_lag)
-    n, group = F.col("n"), Window.partitionBy(*keys)
-    overall = {side: F.try_divide(F.sum(n * F.col(side)).over(group), F.sum(n).over(group)) for side in "xy"}
-
-    def pooled(a: str, b: str) -> Column:
-        return F.sum(F.col(a + b) + n * F.col(f"{a}_gap") * F.col(f"{b}_gap"))
-
-    def varies(side: str) -> Column:
-        means = F.when(n > 0, F.col(side))
-        return (F.max(side * 2) > 0) | (F.min(means) < F.max(means))
-
-    correlation = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
-    return (
-        stretches.withColumns({f"{side}_gap": F.col(side) - mean for side, mean in overall.items()})
-        .groupBy(*keys)
-        .agg(F.sum(n).alias("pairs"), F.when(varies("x") & varies("y"), correlation).alias("correlation"))
-        .withColumn("lag", F.col("lag").cast("int"))
-    )
-
-
-def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
-    """Count, means and sums of products of deviations, over the places where both arrays have a number."""
-    both = ~np.isnan(x + y)
-    if not both.any():
-        return {"n": 0} | dict.fromkeys(("x", "y", "xx", "yy", "xy"), 0.0)
-    (x_mean, x), (y_mean, y) = _centre(x[both]), _centre(y[both])
-    return {"n": len(x), "x": x_mean, "y": y_mean, "xx": x @ x, "yy": y @ y, "xy": x @ y}
-
-
-def _centre(values: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean and the deviations from it. Measuring from the first value makes both exact for equal values."""
-    offsets = values - values[0]
-    shift = offsets.mean()
-    return values[0] + shift, offsets - shift

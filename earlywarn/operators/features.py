@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlywarn.config import ALL_METRICS, DEFAULTS, EPSILON, EXTRA_METRICS, PRIMARY_METRIC, FeatureSpec
+from earlywarn.config import DEFAULTS, EPSILON, EXTRA_METRICS, PRIMARY_METRIC, FeatureSpec, metrics_among
 from earlywarn.functions import window_stats
 from earlywarn.operators.layouts import FadingSum
 from earlywarn.operators.lookback import Anchors, Compute, has_lookback, with_lookback
@@ -70,7 +70,7 @@ def with_feature_vectors(
     timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, where: Column | None = None
 ) -> Timeline:
     """Add the whole vector as ``features``. A metric that is null throughout a series is left out of its vectors."""
-    metrics = [metric for metric in ALL_METRICS if metric in timeline.columns]
+    metrics = metrics_among(timeline.columns)
 
     def compute(anchors: Anchors) -> dict[str, np.ndarray]:
         reported = [metric for metric in metrics if not np.isnan(anchors.at(metric)[0])]

@@ -1,0 +1,89 @@
+"""Whether other metrics lead the primary one, by their correlation across lags.
+
+Each stretch of a series is reduced to the moments of its pairs inside its task. Spark then pools those moments, so no
+pair of readings is ever shuffled.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from earlywarn.config import EXTRA_METRICS, PRIMARY_METRIC
+from earlywarn.operators.layouts import OWN
+from earlywarn.operators.timeline import Timeline
+from earlywarn.sources.tables import arrow_schema
+
+_KEYS = ("series_id", "metric", "lag")
+
+# Of each pair, x is the primary metric and y the earlier reading of the other. Sums are of deviations from the means.
+_MOMENTS = """
+    series_id string, metric string, lag int, pairs bigint,
+    mean_x double, mean_y double, sum_xx double, sum_yy double, sum_xy double"""
+
+
+def lead_correlations(timeline: Timeline, metrics: Sequence[str] = EXTRA_METRICS, max_lag: int = 50) -> DataFrame:
+    """Per series, ``metric`` and ``lag``: the Pearson ``correlation`` of the primary metric with that one, earlier.
+
+    Rows with missing values keep their place. ``pairs`` counts the pairs in which both numbers exist, and the
+    correlation is null if either side of them is constant.
+    """
+    schema = arrow_schema(_MOMENTS)
+
+    def lagged_moments(key: tuple[pa.Scalar, ...], stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("idx")
+        later = np.where(stretch[OWN].to_numpy(), stretch[PRIMARY_METRIC].to_numpy(), np.nan)
+        found = []
+        for metric in metrics:
+            padded = np.concatenate([np.full(max_lag, np.nan), stretch[metric].to_numpy()])
+            for lag in range(max_lag + 1):
+                moments = _pair_moments(later, padded[max_lag - lag :][: len(later)])
+                found.append({"series_id": key[0].as_py(), "metric": metric, "lag": lag, **moments})
+        return pa.Table.from_pylist(found, schema)
+
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).applyInArrow(lagged_moments, _MOMENTS)
+
+    return _pool(timeline.select(PRIMARY_METRIC, *metrics).reduce_stretches(step, before=max_lag))
+
+
+def _pool(moments: DataFrame) -> DataFrame:
+    """Add the spread between the stretches' means to the spread within them."""
+    pairs, all_stretches = F.col("pairs"), Window.partitionBy(*_KEYS)
+
+    def from_overall(mean: str) -> Column:
+        overall = F.try_divide(F.sum(pairs * F.col(mean)).over(all_stretches), F.sum(pairs).over(all_stretches))
+        return F.col(mean) - overall
+
+    def pooled(within: str, first_gap: str, second_gap: str) -> Column:
+        return F.sum(F.col(within) + pairs * F.col(first_gap) * F.col(second_gap))
+
+    def varies(mean: str, within: str) -> Column:
+        return (F.max(within) > 0) | (F.min(mean) < F.max(mean))
+
+    spread = F.sqrt(pooled("sum_xx", "gap_x", "gap_x")) * F.sqrt(pooled("sum_yy", "gap_y", "gap_y"))
+    correlation = F.try_divide(pooled("sum_xy", "gap_x", "gap_y"), spread)
+    both_vary = varies("mean_x", "sum_xx") & varies("mean_y", "sum_yy")
+    return (
+        moments.withColumns({"gap_x": from_overall("mean_x"), "gap_y": from_overall("mean_y")})
+        .groupBy(*_KEYS)
+        .agg(F.sum(pairs).alias("pairs"), F.when(both_vary, correlation).alias("correlation"))
+    )
+
+
+def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
+    """The moments over the places where both arrays have a number."""
+    both = ~np.isnan(x + y)
+    if not both.any():
+        return {"pairs": 0}
+    (mean_x, x), (mean_y, y) = _centre(x[both]), _centre(y[both])
+    return {"pairs": len(x), "mean_x": mean_x, "mean_y": mean_y, "sum_xx": x @ x, "sum_yy": y @ y, "sum_xy": x @ y}
+
+
+def _centre(values: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean and the deviations from it. Measuring from the first value makes both exact for equal values."""
+    offsets = values - values[0]
+    shift = offsets.mean()
+    return values[0] + shift, offsets - shift

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlywarn.config import ALL_METRICS, PRIMARY_METRIC
+from earlywarn.config import PRIMARY_METRIC, metrics_among
 from earlywarn.functions.numbers import finite_or_null, is_finite
 from earlywarn.operators.timeline import TIME_ORDER, Timeline
 
 
 def blank_missing(readings: DataFrame) -> DataFrame:
     """Turn NaN and infinite metrics into null, the one form of a missing value that operators know."""
-    return readings.withColumns({name: finite_or_null(name) for name in ALL_METRICS if name in readings.columns})
+    return readings.withColumns({name: finite_or_null(name) for name in metrics_among(readings.columns)})
 
 
 def order_readings(readings: DataFrame, where: Column | None = None) -> Timeline:

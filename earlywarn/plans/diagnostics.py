@@ -6,6 +6,7 @@ from earlywarn.config import ALL_METRICS
 from earlywarn.jobs.studies import study_lags
 from earlywarn.operators import correlation, profiles
 from earlywarn.operators.labels import with_labels
+from earlywarn.operators.leading import lead_correlations
 from earlywarn.plans.inputs import current_thresholds, finite_series, series
 from earlywarn.sources.files import scratch_path
 from earlywarn.sources.tables import load
@@ -41,7 +42,7 @@ def lag_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_indicator_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, how its CPU correlates with its memory and traffic of up to 50 readings earlier."""
-    return correlation.lead_correlations(series(spark, data_dir, "host_readings", *ALL_METRICS))
+    return lead_correlations(series(spark, data_dir, "host_readings", *ALL_METRICS))
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

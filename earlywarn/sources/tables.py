@@ -38,9 +38,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows. Built through Arrow, it has a known size and needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    columns = arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema given in DDL."""
+    return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], needed_by: str) -> None:

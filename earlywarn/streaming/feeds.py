@@ -27,6 +27,12 @@ def open_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def landed_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns of the feed's last delivery by name; none if nothing has landed yet."""
+    landed = [name for name in files.children(spark, folder) if not name.startswith(("_", "."))]
+    return spark.read.parquet(f"{folder}/{landed[-1]}").columns if landed else []
+
+
 def is_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     """Lateness is a property of the row, not of the batch that it falls into, so every run agrees on it."""
     return F.col("arrived_at") - F.col("ts") > F.expr(f"INTERVAL {lateness // timedelta(microseconds=1)} MICROSECONDS")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from earlywarn.jobs import backtest, evaluation, experiments, inference, retraining
-from earlywarn.models.bundles import Bundle, Model, load_bundle, read_report
+from earlywarn.models.bundles import Bundle, Model, load_bundle, read_report, save_bundle
 from earlywarn.operators.readings import order_readings
 from earlywarn.sources import versions
 from earlywarn.sources.tables import SCHEMAS, small_table
@@ -72,6 +72,14 @@ def test_only_drifted_series_get_a_new_model(spark, tmp_path):
     assert stored == chosen | {"brief": None}
 
 
+def test_drift_never_replaces_a_pooled_model_with_a_few_series(spark, tmp_path):
+    pooled = Model("pooled", ("value",), random_trees(np.random.default_rng(1), 34, 1))
+    save_bundle(Bundle.of_model(spark, pooled, SMALL), f"{tmp_path}/bundle")
+    saves = small_table(spark, [("a", START, 0.5)], SCHEMAS["threshold_saves"])
+    with pytest.raises(ValueError, match="must be retrained whole"):
+        retraining.retrain_drifted(readings(spark, a=[1.0, 2.0]), saves, f"{tmp_path}/bundle", f"{tmp_path}/t", SMALL)
+
+
 def test_the_fleet_report_lists_successes_and_then_their_average(spark, tmp_path):
     calm, report = host_with_precursors(3, 200) | {"label": [0] * 200}, f"{tmp_path}/report"
     only_calm = evaluation.evaluate_files(spark, write_hosts(tmp_path / "calm", calm=calm), report, SMALL)
