@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from earlywarn.config import FeatureSpec, LabelRule, Settings, TreeParams
-from earlywarn.operators.timeline import Timeline
+from earlywarn.timeline import Timeline
 
 __all__ = ["FeatureSpec", "LabelRule", "Settings", "Timeline", "TreeParams"]
 

@@ -4,6 +4,8 @@ Every command prints the first rows of its result, and stores all of it if ``--r
 """
 
 import argparse
+import importlib
+import inspect
 import json
 import logging
 import sys
@@ -15,19 +17,32 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn.config import PRIMARY_METRIC, Settings, metrics_among
-from earlywarn.jobs import backtest, evaluation, experiments, inference, retraining, studies, upkeep
+from earlywarn import correlation, csv_files, evaluation, experiments, inference, labels, retraining, upkeep
+from earlywarn.config import PRIMARY_METRIC, SPARK_TUNING, Settings, metrics_among
 from earlywarn.models.bundles import Bundle, load_bundle, read_model
-from earlywarn.operators.readings import order_finite, order_readings
-from earlywarn.operators.thresholds import latest_saves
-from earlywarn.plans.catalog import all_queries
-from earlywarn.session import session_builder
-from earlywarn.sources import csv_export, csv_folder
-from earlywarn.sources.versions import read_input, replace_table
+from earlywarn.storage import read_input, replace_table
 from earlywarn.streaming.alerts import DebounceStream, inference_on_folder
-from earlywarn.streaming.baseline import BaselineStream
-from earlywarn.streaming.feeds import ALLOWED_LATENESS, Stream, feed_schema, open_feed
-from earlywarn.streaming.fleet_files import FleetFileStream
+from earlywarn.streaming.features import BaselineStream, FleetFileStream
+from earlywarn.streaming.ordered import ALLOWED_LATENESS, Stream, feed_schema, open_feed
+from earlywarn.thresholds import latest_saves
+from earlywarn.timeline import order_finite, order_readings
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+# The modules that hold ready-made queries.
+TOPICS = """csv_files labels samples features thresholds evaluation alerts inference correlation profiles upkeep
+    retraining experiments streaming.features streaming.alerts""".split()
+
+
+def all_queries() -> dict[str, Query]:
+    """The functions of the ``TOPICS`` that take a session and a folder of tables, by name."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(importlib.import_module(f"earlywarn.{topic}")).items()
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    }
+
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"required": True, "help": "folder of CSV files, one per series"},
@@ -63,60 +78,40 @@ TUNING = ("--settings", "--lookback", "--horizon")
 MODEL = ("--model", "--model-name", "--model-thresholds", *TUNING)
 RUNNING = ("--state", "--every", "--finish")
 
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
-COMMANDS: dict[Command, Sequence[str]] = {}
-
-
-def command(*options: str) -> Callable[[Command], Command]:
-    """Offer a function as the command of its name, with these ``OPTIONS``."""
 
-    def register(run: Command) -> Command:
-        COMMANDS[run] = options
-        return run
-
-    return register
-
-
-@command("--input", "--output", *TUNING)
 def validate_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check metric files, and quarantine their rejected lines."""
-    return upkeep.validate_files(csv_folder.numbered_lines(spark, args.input), args.output, _settings(args))
+    return csv_files.validate_files(csv_files.numbered_lines(spark, args.input), args.output, _settings(args))
 
 
-@command("--input", "--bundle", *TUNING)
 def retrain_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save one model and threshold for each metric file."""
     return retraining.retrain_files(spark, args.input, args.bundle, _settings(args))
 
 
-@command("--readings", "--bundle", "--pooled", *TUNING)
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save one model for each series, or one for all of them."""
     job = retraining.retrain_pooled if args.pooled else retraining.retrain_per_series
     return job(order_readings(read_input(spark, args.readings)), args.bundle, _settings(args))
 
 
-@command("--readings", "--saves", "--bundle", "--thresholds", *TUNING)
 def retrain_drifted(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the series whose values have drifted since their last save."""
     readings, saves = read_input(spark, args.readings), read_input(spark, args.saves)
     return retraining.retrain_drifted(readings, saves, args.bundle, args.thresholds, _settings(args))
 
 
-@command("--input", "--output", *TUNING)
 def evaluate_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and measure one model for each labelled file, and write the fleet report."""
-    return evaluation.evaluate_files(spark, args.input, args.output, _settings(args))
+    return retraining.evaluate_files(spark, args.input, args.output, _settings(args))
 
 
-@command("--readings", "--score-log", "--output", *TUNING)
 def evaluate_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure logged scores against labelled readings, and write the fleet report."""
     readings, scores = read_input(spark, args.readings), read_input(spark, args.score_log)
     return evaluation.evaluate_logged_scores(readings, scores, args.output, _settings(args))
 
 
-@command("--readings", "--bundle", "--days", *TUNING)
 def walk_forward(spark: SparkSession, args: Namespace) -> DataFrame:
     """Backtest daily retraining on labelled readings, saving each day's bundle."""
     readings = read_input(spark, args.readings)
@@ -124,68 +119,57 @@ def walk_forward(spark: SparkSession, args: Namespace) -> DataFrame:
     return experiments.walk_forward(series, args.bundle, args.days, _settings(args))
 
 
-@command("--readings", "--output", *MODEL)
 def backtest_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay a model over the recent past, store the timeline and measure the alerts."""
-    return backtest.backtest(read_input(spark, args.readings), _bundle(spark, args), args.output)
+    return inference.backtest(read_input(spark, args.readings), _bundle(spark, args), args.output)
 
 
-@command("--readings", "--output", *MODEL)
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the score of every reading."""
     return inference.score_all(read_input(spark, args.readings), _bundle(spark, args), args.output)
 
 
-@command("--readings", *MODEL)
 def recent_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score each series' newest readings and list the alerts."""
     return inference.recent_alerts(read_input(spark, args.readings), _bundle(spark, args)).alerts
 
 
-@command("--readings", *MODEL)
 def current_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each series' risk at its newest reading."""
     return inference.current_risk(read_input(spark, args.readings), _bundle(spark, args))
 
 
-@command("--readings", "--output")
 def merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered readings into the stored history."""
     return upkeep.merge_deliveries(read_input(spark, args.readings), args.output)
 
 
-@command("--readings", "--output", *TUNING)
 def refresh_labels(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add readings to the stored label table and bring its labels up to date."""
     return upkeep.refresh_labels(read_input(spark, args.readings), args.output, _settings(args).labels)
 
 
-@command("--readings", "--score-log", "--saves", "--thresholds", *TUNING)
 def recalibrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert thresholds calibrated on logged scores."""
     readings, scores, saves = (read_input(spark, path) for path in (args.readings, args.score_log, args.saves))
     return upkeep.recalibrate_thresholds(readings, scores, saves, args.thresholds, _settings(args))
 
 
-@command("--readings", "--output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export readings as one folder of CSV per series."""
-    csv_export.export_series(read_input(spark, args.readings), args.output)
+    csv_files.export_series(read_input(spark, args.readings), args.output)
 
 
-@command("--readings", "--output")
 def study_lags(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store each series' correlograms and show the lags that they point to."""
-    return studies.study_lags(order_finite(read_input(spark, args.readings)), args.output)
+    return correlation.study_lags(order_finite(read_input(spark, args.readings)), args.output)
 
 
-@command("--input", "--output", *TUNING)
 def study_incidents(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the incidents in metric files and store the readings around each file's first."""
-    return studies.study_incidents(csv_folder.read_metric_files(spark, args.input), args.output, _settings(args).labels)
+    return labels.study_incidents(csv_files.read_metric_files(spark, args.input), args.output, _settings(args).labels)
 
 
-@command("--feed", "--alerts", "--scores", "--lateness", *MODEL, *RUNNING)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Score a live feed and append alerts, taking up each new version of a bundle."""
     bundle = _bundle(spark, args) if args.model_name else args.model
@@ -193,7 +177,6 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     _run(inference_on_folder(spark, args.feed, bundle, args.alerts, args.state, **options), args)
 
 
-@command("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING)
 def debounce(spark: SparkSession, args: Namespace) -> None:
     """Turn a live feed of scores into alerts."""
     feed, thresholds = open_feed(spark, args.feed, feed_schema(["score"])), _thresholds(spark, args.saves)
@@ -201,25 +184,49 @@ def debounce(spark: SparkSession, args: Namespace) -> None:
     _run(DebounceStream(feed, thresholds, args.alerts, args.state, args.scores, in_a_row, args.lateness), args)
 
 
-@command("--feed", "--output", "--lateness", *RUNNING)
 def track_baselines(spark: SparkSession, args: Namespace) -> None:
     """Keep each live series' daily mean and spread in a table."""
     feed = open_feed(spark, args.feed, feed_schema([PRIMARY_METRIC]))
     _run(BaselineStream(feed, args.output, args.state, args.lateness), args)
 
 
-@command("--input", "--output", *RUNNING)
 def ingest_files(spark: SparkSession, args: Namespace) -> None:
     """Append labelled CSV files to a table as they land."""
     _run(FleetFileStream(spark, args.input, args.output, args.state), args)
 
 
-@command("name", "--data-dir")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of tables."""
     return all_queries()[args.name](spark, args.data_dir)
 
 
+# Each function is offered as the command of its name, with these ``OPTIONS``.
+COMMANDS = {
+    validate_files: ("--input", "--output", *TUNING),
+    retrain_files: ("--input", "--bundle", *TUNING),
+    retrain: ("--readings", "--bundle", "--pooled", *TUNING),
+    retrain_drifted: ("--readings", "--saves", "--bundle", "--thresholds", *TUNING),
+    evaluate_files: ("--input", "--output", *TUNING),
+    evaluate_scores: ("--readings", "--score-log", "--output", *TUNING),
+    walk_forward: ("--readings", "--bundle", "--days", *TUNING),
+    backtest_model: ("--readings", "--output", *MODEL),
+    score: ("--readings", "--output", *MODEL),
+    recent_alerts: ("--readings", *MODEL),
+    current_risk: ("--readings", *MODEL),
+    merge_deliveries: ("--readings", "--output"),
+    refresh_labels: ("--readings", "--output", *TUNING),
+    recalibrate: ("--readings", "--score-log", "--saves", "--thresholds", *TUNING),
+    export_csv: ("--readings", "--output"),
+    study_lags: ("--readings", "--output"),
+    study_incidents: ("--input", "--output", *TUNING),
+    serve: ("--feed", "--alerts", "--scores", "--lateness", *MODEL, *RUNNING),
+    debounce: ("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING),
+    track_baselines: ("--feed", "--output", "--lateness", *RUNNING),
+    ingest_files: ("--input", "--output", *RUNNING),
+    query: ("name", "--data-dir"),
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earlywarn", description="Early warning of incidents in metric time series.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -237,8 +244,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("earlywarn").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("earlywarn").config(map=SPARK_TUNING)
     try:
-        result = args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+        result = args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     except FileNotFoundError as missing:
         print(f"earlywarn: {missing}", file=sys.stderr)
         return 1

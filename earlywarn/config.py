@@ -23,6 +23,33 @@ DEFAULT_THRESHOLD = 0.5
 # The name under which results show all series pooled.
 TOTAL = "TOTAL"
 
+# A scheduled inference run scores one lookback of readings and this many more.
+RECENT_EXTRA_ROWS = 50
+
+# The schemas of the input tables.
+_READING = "reading_id bigint, series_id string, ts timestamp_ntz"
+_TREES = "array<struct<nodes: array<struct<feature: int, cut: double, low: int, high: int, weight: double>>>>"
+CPU_READINGS = f"{_READING}, value double, arrived_at timestamp_ntz"
+HOST_READINGS = f"{_READING}, value double, ram_pct double, network_in double, arrived_at timestamp_ntz"
+FLEET_READINGS = f"{_READING}, value double, ram_pct double, network_in double, label int"
+SCORE_LOG = f"{_READING}, score double, arrived_at timestamp_ntz"
+THRESHOLD_SAVES = "series_id string, saved_at timestamp_ntz, threshold double"
+STORED_MODELS = f"model_name string, metrics array<string>, trees {_TREES}"
+METRIC_CSV = "file_name string, line_no bigint, line string"
+FLEET_CSV = METRIC_CSV
+EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double"
+
+# The library works in any session. One with these settings only wastes less.
+SPARK_TUNING = {
+    # Without the cleaner, a stream that runs for months would leave the checkpoints of all its batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and training run the same few plans again and again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def metrics_among(columns: Collection[str]) -> tuple[str, ...]:
     """The metrics that a table has, in the order that models see them."""
@@ -145,3 +172,6 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+# The stored models are served with moving averages that see only the lookback.
+SERVING = DEFAULTS.with_features(ema_scope="window")

@@ -1,4 +1,4 @@
-"""Folders of CSV files, each of which is one series.
+"""Reading, checking and writing folders of CSV files, each of which is one series.
 
 Spark's CSV reader applies one layout to all files. These files each have their own, so they are read as text, and every
 line is bound by name to its file's header. Large files are still split over many tasks, and a bad line or a bad file
@@ -13,11 +13,22 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from earlywarn.config import ALL_METRICS, DEFAULTS, EXTRA_METRICS, PRIMARY_METRIC, Settings
-from earlywarn.functions import csv_fields
-from earlywarn.operators.lookups import is_small, join_lookup, salt_of
-from earlywarn.operators.timeline import Timeline
-from earlywarn.sources.files import checkpoint
+from earlywarn.config import (
+    ALL_METRICS,
+    DEFAULTS,
+    EXTRA_METRICS,
+    FLEET_CSV,
+    HOST_READINGS,
+    METRIC_CSV,
+    PRIMARY_METRIC,
+    TOTAL,
+    Settings,
+)
+from earlywarn.expressions import finite_or_null
+from earlywarn.labels import study_incidents
+from earlywarn.scaling import is_small, join_lookup, salt_of
+from earlywarn.storage import checkpoint, current_path, next_version, replace_table, scratch_path
+from earlywarn.timeline import Timeline, blank_missing
 
 SUFFIX = ".csv"
 TIME_FIELD = "timestamp"
@@ -28,6 +39,15 @@ FLEET_FIELDS = (TIME_FIELD, PRIMARY_METRIC, "label")
 
 _SPLIT = ["source", "offset"]
 
+_EXPORT_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+# Possessive quantifiers keep the matching linear, and off the stack, on very long lines.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf',("{_INSIDE_QUOTES}"?[^,]*+|[^,]*+)'
+_QUOTED = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+
 
 def read_metric_files(spark: SparkSession, folder: str) -> Timeline:
     """Each file with a time and a value as a series named after it, sorted by time and then by line."""
@@ -91,7 +111,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     All lines of an unusable file are 'not csv' or 'bad header'. The others are 'header', 'empty', 'bad width',
     'bad time' or 'accepted'. An accepted line is complete if it has a number for every metric that the header names.
     """
-    headers = lines.where(F.col("line_no") == 1).withColumn("fields", csv_fields.split_fields(F.col("line")))
+    headers = lines.where(F.col("line_no") == 1).withColumn("fields", split_fields(F.col("line")))
     layouts = headers.select("file_name", *(place.alias(name) for name, place in _layout(F.col("fields")).items()))
     typed = _typed(join_lookup(lines, layouts, "file_name", salt_of("line_no")), METRIC_FIELDS)
     verdict = (
@@ -137,7 +157,7 @@ def _read_series(lines: DataFrame, required: Sequence[str], order: Sequence[str]
 def _splits(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row for each split of a usable file, with the layout of that file's header."""
     # Only a line that mentions the time field can be a usable header, which spares the others from being split.
-    fields = F.when(F.col("line").contains(TIME_FIELD), csv_fields.split_fields(F.col("line")))
+    fields = F.when(F.col("line").contains(TIME_FIELD), split_fields(F.col("line")))
     layout = _layout(F.col("fields"))
     in_file = Window.partitionBy("encoded_name").orderBy(*_SPLIT)
     return checkpoint(
@@ -166,7 +186,7 @@ def _accepted(lines: DataFrame, splits: DataFrame, required: Sequence[str]) -> D
 
 
 def _layout(header: Column) -> dict[str, Column]:
-    places = {f"at_{name}": csv_fields.place_of(header, name) for name in (*FLEET_FIELDS, *EXTRA_METRICS)}
+    places = {f"at_{name}": place_of(header, name) for name in (*FLEET_FIELDS, *EXTRA_METRICS)}
     return {"width": F.array_size(header), **places}
 
 
@@ -177,16 +197,16 @@ def _names_all(required: Sequence[str]) -> Column:
 def _typed(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add ``fits`` (the header's width), ``ts`` and the numbers to lines that carry their file's layout."""
     names = dict.fromkeys((*required, *ALL_METRICS))
-    texts = {f"{name}_text": csv_fields.unquote(F.try_element_at("fields", f"at_{name}")) for name in names}
+    texts = {f"{name}_text": unquote(F.try_element_at("fields", f"at_{name}")) for name in names}
     typed = [
         (F.array_size("fields") == F.col("width")).alias("fits"),
-        csv_fields.to_time(F.col(f"{TIME_FIELD}_text")).alias("ts"),
-        *(csv_fields.to_number(F.col(f"{metric}_text")).alias(metric) for metric in ALL_METRICS),
+        to_time(F.col(f"{TIME_FIELD}_text")).alias("ts"),
+        *(to_number(F.col(f"{metric}_text")).alias(metric) for metric in ALL_METRICS),
     ]
     if "label" in required:
-        typed.append(csv_fields.to_label(F.col("label_text")).alias("label"))
+        typed.append(to_label(F.col("label_text")).alias("label"))
     # Unpacking the values from an array keeps later filters from being rewritten into a second parse of the line.
-    split = lines.withColumn("fields", csv_fields.split_fields(F.col("line")))
+    split = lines.withColumn("fields", split_fields(F.col("line")))
     return split.withColumns(texts).select(*lines.columns, F.inline(F.array(F.struct(*typed))))
 
 
@@ -207,3 +227,146 @@ def _encode(name: str) -> Column:
 
 def _decode(encoded: str) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
+
+
+def split_fields(line: Column) -> Column:
+    """The comma-separated fields, still in their quotes. A quote that is never closed runs to the end of the line."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A field's text, without the quotes around it and with doubled quotes made single."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+
+
+def place_of(fields: Column, name: str) -> Column:
+    """The 1-based place of the first field that is exactly ``name``, or null."""
+    return F.least(*(F.nullifzero(F.array_position(fields, form)) for form in (name, f'"{name}"'))).cast("int")
+
+
+def to_number(text: Column) -> Column:
+    """A finite decimal number, which may have an exponent and spaces around it."""
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+
+
+def to_time(text: Column) -> Column:
+    """A real time written as ``yyyy-MM-dd HH:mm:ss``, where ``T`` may stand for the space."""
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+
+
+def to_label(text: Column) -> Column:
+    """A number that equals 0 or 1."""
+    number = to_number(text)
+    return F.when(number == 0, 0).when(number == 1, 1)
+
+
+def validate_files(lines: DataFrame, quarantine_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check the numbered lines of metric files: store the rejected ones with a reason, and sum up each file."""
+    checked = check_lines(lines)
+    rejected = checked.where(F.col("verdict").isin("bad header", "bad width", "bad time"))
+    quarantine = rejected.select("file_name", "line_no", "line", F.col("verdict").alias("reason"))
+    replace_table(quarantine, quarantine_path)
+    return summarise_checks(checked, settings)
+
+
+def incident_rates(marked: DataFrame) -> DataFrame:
+    """Per series ``n_rows``, ``incidents`` and ``rate_pct``, and the same for all rows pooled under ``TOTAL``."""
+    incidents = F.count_if(F.col("label") == 1)
+    counts = marked.groupBy("series_id").agg(F.count("*").alias("rows"), incidents.alias("marked"))
+    return (
+        counts.rollup("series_id")
+        .agg(F.sum("rows").alias("n_rows"), F.sum("marked").alias("incidents"))
+        .withColumn("rate_pct", 100 * F.col("incidents") / F.col("n_rows"))
+        .fillna(TOTAL, "series_id")
+    )
+
+
+def export_series(readings: DataFrame, path: str) -> None:
+    """Write each series in time order into a folder of its own. Missing metrics become empty fields.
+
+    A long series is written by several tasks, as parts in name order. A series' name may be too long or too odd for a
+    folder, so folders get a safe name, and an index beside them holds the real ones.
+    """
+    rows = (
+        blank_missing(readings)
+        .withColumns({metric: F.lit(None).cast("double") for metric in ALL_METRICS if metric not in readings.columns})
+        .withColumn("tiebreak", F.spark_partition_id())
+        .repartitionByRange("series_id", "ts", "reading_id", "tiebreak")
+        .withColumn("series", _folder_name())
+        .sortWithinPartitions("series", "ts", "reading_id")
+        .select("series", F.col("ts").alias(TIME_FIELD), *ALL_METRICS)
+    )
+    with next_version(readings.sparkSession, path) as folder:
+        rows.write.partitionBy("series").options(**_EXPORT_OPTIONS).csv(f"{folder}/csv")
+        readings.select("series_id").distinct().withColumn("series", _folder_name()).write.parquet(f"{folder}/index")
+
+
+def read_exported_series(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the current export, with their exact ``series_id``, ``ts`` and metrics."""
+    folder = current_path(spark, path)
+    schema = f"{TIME_FIELD} timestamp_ntz, {', '.join(f'{metric} double' for metric in ALL_METRICS)}, series string"
+    rows = spark.read.schema(schema).options(**_EXPORT_OPTIONS).csv(f"{folder}/csv")
+    index = spark.read.schema("series_id string, series string").parquet(f"{folder}/index")
+    named = join_lookup(rows, index, "series", salt_of(TIME_FIELD))
+    return named.select("series_id", F.col(TIME_FIELD).alias("ts"), *ALL_METRICS)
+
+
+def _folder_name() -> Column:
+    readable = F.regexp_replace(F.left("series_id", F.lit(64)), r"[^\w.-]", "_")
+    return F.concat_ws("-", readable, F.left(F.sha2("series_id", 256), F.lit(32)))
+
+
+# Ready-made queries over a folder of tables
+
+
+def scan_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of metric files of any layout, numbered by time within each file."""
+    lines = spark.read.schema(METRIC_CSV).parquet(f"{data_dir}/metric_csv.parquet")
+    folder = scratch_path(spark, "files")
+    write_lines_as_files(lines, folder)
+    series = read_metric_files(spark, folder)
+    return series.rows.select(F.col("series_id").alias("file_name"), "idx", "ts", *ALL_METRICS)
+
+
+def scan_fleet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of labelled files, numbered in the order of their lines."""
+    lines = spark.read.schema(FLEET_CSV).parquet(f"{data_dir}/fleet_csv.parquet")
+    folder = scratch_path(spark, "files")
+    write_lines_as_files(lines, folder)
+    series = read_fleet_files(spark, folder)
+    return series.rows.select(F.col("series_id").alias("file_name"), "idx", "ts", *ALL_METRICS, "label")
+
+
+def validate_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which metric files are fit for retraining, and how many of their lines are lost to what."""
+    lines = spark.read.schema(METRIC_CSV).parquet(f"{data_dir}/metric_csv.parquet")
+    return validate_files(lines, scratch_path(spark, "quarantine"))
+
+
+def fleet_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each labelled file, and all of them together, are marked as in an incident."""
+    lines = spark.read.schema(FLEET_CSV).parquet(f"{data_dir}/fleet_csv.parquet")
+    folder = scratch_path(spark, "files")
+    write_lines_as_files(lines, folder)
+    rates = incident_rates(accepted_rows(folder_lines(spark.read, folder), FLEET_FIELDS))
+    return rates.withColumnRenamed("series_id", "file_name")
+
+
+def incident_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spikes and dips in each metric file, with their z-score and the file's cut."""
+    lines = spark.read.schema(METRIC_CSV).parquet(f"{data_dir}/metric_csv.parquet")
+    folder = scratch_path(spark, "files")
+    write_lines_as_files(lines, folder)
+    series = read_metric_files(spark, folder)
+    points = study_incidents(series.select("ts", "value"), scratch_path(spark, "first-incidents"))
+    return points.select(F.col("series_id").alias("file_name"), "idx", "ts", "value", "z", "z_cut")
+
+
+def write_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three-metric feed as one CSV folder per host, and return what the files hold."""
+    readings = spark.read.schema(HOST_READINGS).parquet(f"{data_dir}/host_readings.parquet")
+    path = scratch_path(spark, "export")
+    export_series(readings, path)
+    return read_exported_series(spark, path)

@@ -1,13 +1,26 @@
-"""Incident labels from a rolling z-score."""
+"""Incident labels from a rolling z-score, and incidents as intervals.
+
+An incident is a maximal run of neighbouring rows with ``label`` 1. Any other label ends it; a gap in time does not.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from earlywarn.config import DEFAULTS, EPSILON, PRIMARY_METRIC, LabelRule
-from earlywarn.functions.numbers import finite_or_null, floor_div
-from earlywarn.operators.timeline import Timeline
+from earlywarn.config import (
+    CPU_READINGS,
+    DEFAULTS,
+    EPSILON,
+    EVENTS,
+    EXTRA_METRICS,
+    FLEET_READINGS,
+    PRIMARY_METRIC,
+    LabelRule,
+)
+from earlywarn.expressions import finite_or_null, floor_div
+from earlywarn.storage import replace_table
+from earlywarn.timeline import Timeline, order_log, order_readings
 
 
 def with_zscores(timeline: Timeline, window: int = DEFAULTS.labels.window, metric: str = PRIMARY_METRIC) -> Timeline:
@@ -125,3 +138,96 @@ def _baseline(tail: Column, head: Column, fewest: int) -> dict[str, Column]:
         "baseline_mean": F.when(n < fewest, None).when(is_flat, low).otherwise(mean),
         "baseline_std": F.when(n < fewest, None).when(is_flat, 0.0).otherwise(F.sqrt(squares / (n - 1))),
     }
+
+
+def intervals(labelled: Timeline) -> DataFrame:
+    """One row per incident, with ``start_idx``, ``start_ts``, ``end_ts``, its length in ``ticks`` and its ``peak``."""
+    # Within a run, idx grows in step with the number of incident rows so far, so their difference names the run.
+    return (
+        labelled.select("ts", PRIMARY_METRIC, "label", F.col("idx").alias("place"))
+        .keep(F.col("label") == 1)
+        .aggregate(
+            (F.col("place") - F.col("idx")).alias("run"),
+            start_idx=F.min("place"),
+            start_ts=F.min("ts"),
+            end_ts=F.max("ts"),
+            ticks=F.count("*"),
+            peak=F.max(PRIMARY_METRIC),
+        )
+        .drop("run")
+    )
+
+
+def around_first_incident(labelled: Timeline, before: int = 100, after: int = 99) -> DataFrame:
+    """The rows near each series' first incident row, with their distance ``rel_idx`` from it."""
+    distance = F.col("idx") - F.col("_first")
+    return (
+        labelled.with_totals(_first=F.min(F.when(F.col("label") == 1, F.col("idx"))))
+        .rows.where(distance.between(-before, after))
+        .withColumn("rel_idx", distance.cast("int"))
+        .drop("_first")
+    )
+
+
+def study_incidents(series: Timeline, context_path: str, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
+    """Store the readings around each series' first incident, and return all the readings that are incidents."""
+    labelled = with_labels(series, rule).select("ts", PRIMARY_METRIC, "z", "z_cut", "label").checkpoint()
+    replace_table(around_first_incident(labelled).drop("length"), context_path)
+    return labelled.rows.where(F.col("label") == 1).drop("length", "label")
+
+
+# Ready-made queries over a folder of tables
+
+
+def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU reading with its place in its series."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    return order_readings(readings.drop("arrived_at")).rows.select("series_id", "idx", "reading_id", "ts", "value")
+
+
+def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU reading with the mean and spread of its last day, and how far it lies from them."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    zscores = with_zscores(order_readings(readings.drop("arrived_at")))
+    return zscores.rows.select("series_id", "idx", "ts", "baseline_mean", "baseline_std", "z")
+
+
+def adaptive_z_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series' z cut ends under the usual rule, with a lower floor, and from a stricter start."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    rules = [LabelRule(), LabelRule(z_floor=1.5), LabelRule(z_start=5.0)]
+    return compare_cuts(with_zscores(order_readings(readings.drop("arrived_at"))), rules)
+
+
+def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU reading with its series' z cut and its incident label."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    labelled = with_labels(order_readings(readings.drop("arrived_at")))
+    return labelled.rows.select("series_id", "idx", "ts", "z_cut", "label")
+
+
+def event_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per type in the general event log, against a baseline of 48 events."""
+    events = spark.read.schema(EVENTS).parquet(f"{data_dir}/events.parquet")
+    log = order_log(events, series="event_type", time="ts", value="value", tiebreak=["event_id"])
+    counts = incident_counts(with_labels(log, LabelRule(window=48)))
+    return counts.withColumnRenamed("series_id", "event_type")
+
+
+def first_incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 readings around the first incident of each CPU series."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    context = around_first_incident(with_labels(order_readings(readings.drop("arrived_at"))))
+    return context.select("series_id", "idx", "rel_idx", "ts", "value", "label")
+
+
+def incident_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident that staff have marked, with its start, end, length and peak load."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    return intervals(order_readings(readings.drop(*EXTRA_METRICS)))
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, where the z-score and the staff agree on incidents and where they do not."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    return compare_with_supplied(order_readings(readings.drop(*EXTRA_METRICS)))

@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from earlywarn.config import TreeParams
-from earlywarn.functions.arrays import gather, recycle_temporaries
-from earlywarn.models.forest import Tree, leaf, logistic
+from earlywarn.features import gather, recycle_temporaries
+from earlywarn.models.bundles import Tree, leaf, logistic
 
 # Added to the curvature of every node, which keeps the steps of nearly pure nodes finite.
 RIDGE = 1.0

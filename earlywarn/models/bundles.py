@@ -2,25 +2,107 @@
 
 A bundle is a versioned folder. Each version holds ``models`` and ``thresholds`` as Parquet, ``bundle.json``, and any
 reports of the run that made it.
+
+A stored tree is a list of nodes. From node 0, a sample goes to node ``low`` if its input number ``feature`` is at most
+``cut``, and else to node ``high``, until it reaches a leaf, whose ``feature`` is null. The leaves' ``weight``s add up
+to the log-odds of an incident.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earlywarn.config import DEFAULTS, PRIMARY_METRIC, Settings, metrics_among
-from earlywarn.models.forest import Tree
-from earlywarn.sources import files, versions
-from earlywarn.sources.tables import SCHEMAS, small_table
+from earlywarn import storage
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, STORED_MODELS, Settings, metrics_among
+from earlywarn.features import gather
+from earlywarn.storage import current_path, current_version, next_version, small_table, version_path
 
-MODEL_SCHEMA = SCHEMAS["stored_models"]
 THRESHOLD_SCHEMA = "series_id string, threshold double"
 
+Node = dict[str, Any]
+Tree = dict[str, list[Node]]
+
+
+def leaf(weight: float) -> Node:
+    return {"feature": None, "cut": None, "low": None, "high": None, "weight": float(weight)}
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of all trees in breadth-first order, so that a node's high child comes right after its ``low`` one.
+
+    A leaf is its own low child and has an infinite cut, which lets all trees take the same number of steps.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    low: np.ndarray
+    weight: np.ndarray
+    trees: int
+    depth: int
+
+    @classmethod
+    def of(cls, trees: list[Tree]) -> Forest:
+        waiting = deque((tree["nodes"], 0, 0) for tree in trees)
+        flat, depth = [], 0
+        while waiting:
+            nodes, number, depth = waiting.popleft()
+            node = nodes[number]
+            if node["feature"] is None:
+                flat.append((0, np.inf, len(flat), node["weight"]))
+            elif depth < len(nodes):
+                flat.append((node["feature"], node["cut"], len(flat) + len(waiting) + 1, node["weight"]))
+                waiting.extend((nodes, node[side], depth + 1) for side in ("low", "high"))
+            else:
+                raise ValueError("the nodes of a stored tree form a cycle")
+        feature, cut, low, weight = np.array(flat, dtype=float).reshape(-1, 4).T.copy()
+        return cls(feature.astype(np.intp), cut, low.astype(np.intp), weight, len(trees), depth)
+
+    @property
+    def inputs_needed(self) -> int:
+        return int(self.feature.max(initial=0)) + 1
+
+    def scores(self, inputs: np.ndarray) -> np.ndarray:
+        """The probability of an incident, for each row of ``inputs``."""
+        (leaves,) = deque(self._walk(inputs), maxlen=1)
+        return logistic(gather(self.weight, leaves).sum(axis=1))
+
+    def contributions(self, inputs: np.ndarray) -> np.ndarray:
+        """A matrix like ``inputs``: the change in node weight over all the steps that tested each input."""
+        credit = np.zeros(inputs.size)
+        for nodes, children in pairwise(self._walk(inputs)):
+            change = gather(self.weight, children) - gather(self.weight, nodes)
+            credit += np.bincount(self._tested(inputs, nodes).ravel(), change.ravel(), inputs.size)
+        return credit.reshape(inputs.shape)
+
+    def _walk(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """The roots, and then level by level the node that each sample (a row) has reached in each tree (a column)."""
+        if inputs.shape[1] < self.inputs_needed:
+            raise ValueError(f"the model needs {self.inputs_needed} inputs, but the features are {inputs.shape[1]}")
+        nodes = np.arange(self.trees)
+        yield nodes
+        for _ in range(max(self.depth, 1)):
+            nodes = gather(self.low, nodes) + (gather(inputs, self._tested(inputs, nodes)) > gather(self.cut, nodes))
+            yield nodes
+
+    def _tested(self, inputs: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where in the flattened ``inputs`` the numbers lie that ``nodes`` test."""
+        return gather(self.feature, nodes) + np.arange(0, inputs.size, inputs.shape[1])[:, None]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -35,7 +117,7 @@ class Model:
         return cls(row.model_name, tuple(row.metrics), row.asDict(recursive=True)["trees"])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, [(self.name, self.metrics, self.trees)], MODEL_SCHEMA)
+        return small_table(spark, [(self.name, self.metrics, self.trees)], STORED_MODELS)
 
 
 @dataclass(frozen=True)
@@ -74,9 +156,9 @@ class Bundle:
 
 def read_model(spark: SparkSession, path: str, name: str) -> Model:
     """One model from a Parquet table of models. It is an error if the table or the model is missing."""
-    if not files.exists(spark, path):
+    if not storage.exists(spark, path):
         raise FileNotFoundError(f"there is no table of models at {path}")
-    row = spark.read.schema(MODEL_SCHEMA).parquet(path).where(F.col("model_name") == name).first()
+    row = spark.read.schema(STORED_MODELS).parquet(path).where(F.col("model_name") == name).first()
     if row is None:
         raise FileNotFoundError(f"there is no model named {name!r} in {path}")
     return Model.from_row(row)
@@ -91,20 +173,20 @@ def save_bundle(bundle: Bundle, path: str, reports: Mapping[str, DataFrame] | No
         "thresholds": bundle.thresholds.select("series_id", "threshold"),
         **(reports or {}),
     }
-    with versions.next_version(spark, path) as folder:
+    with next_version(spark, path) as folder:
         for name, table in tables.items():
             table.write.parquet(f"{folder}/{name}")
         description = {"shared_model": shared and shared.name, "settings": bundle.settings.to_dict()}
-        files.write_json(spark, f"{folder}/bundle.json", description)
+        storage.write_json(spark, f"{folder}/bundle.json", description)
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """The current bundle at ``path``. Raises ``FileNotFoundError`` if none has been saved."""
-    version = versions.current_version(spark, path)
-    folder = versions.version_path(path, version)
-    description = files.read_json(spark, f"{folder}/bundle.json")
+    version = current_version(spark, path)
+    folder = version_path(path, version)
+    description = storage.read_json(spark, f"{folder}/bundle.json")
     if description["shared_model"] is None:
-        models = spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/models")
+        models = spark.read.schema(STORED_MODELS).parquet(f"{folder}/models")
     else:
         models = read_model(spark, f"{folder}/models", description["shared_model"])
     thresholds = spark.read.schema(THRESHOLD_SCHEMA).parquet(f"{folder}/thresholds")
@@ -113,12 +195,12 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A report that was saved with the current bundle."""
-    return spark.read.parquet(f"{versions.current_path(spark, path)}/{name}")
+    return spark.read.parquet(f"{current_path(spark, path)}/{name}")
 
 
 def is_extensible(spark: SparkSession, path: str, settings: Settings) -> bool:
     """Whether per-series models with these settings can join what is saved at ``path``, if anything is."""
-    if not versions.versions(spark, path):
+    if not storage.versions(spark, path):
         return True
     saved = load_bundle(spark, path)
     return not isinstance(saved.models, Model) and saved.settings.features == settings.features
@@ -127,7 +209,7 @@ def is_extensible(spark: SparkSession, path: str, settings: Settings) -> bool:
 def with_earlier_series(bundle: Bundle, path: str) -> Bundle:
     """Complete a bundle of per-series models with the series that only the saved one has, if that ``is_extensible``."""
     spark = bundle.thresholds.sparkSession
-    if not versions.versions(spark, path) or not is_extensible(spark, path, bundle.settings):
+    if not storage.versions(spark, path) or not is_extensible(spark, path, bundle.settings):
         return bundle
     earlier = load_bundle(spark, path)
 

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlywarn.config import Settings
+from earlywarn.features import Anchors, feature_matrix, with_derived
 from earlywarn.models.boosting import Draft, Samples, boost, code_type, encode, quantile_cuts
-from earlywarn.models.forest import Tree
-from earlywarn.operators import features
-from earlywarn.operators.lookback import Anchors
-from earlywarn.operators.samples import sample_vectors
-from earlywarn.operators.timeline import Timeline
-from earlywarn.sources.files import checkpoint
+from earlywarn.models.bundles import Tree
+from earlywarn.samples import sample_vectors
+from earlywarn.storage import checkpoint
+from earlywarn.timeline import Timeline
 
 # The borders of the bins are quantiles of about this many samples. The trees are fitted to all of them.
 BORDER_SAMPLES = 10_000
@@ -43,13 +42,13 @@ def boost_on_cluster(
     cuts = quantile_cuts(as_matrix(drawn["features"]), params.bins)
 
     def encoded(anchors: Anchors) -> dict[str, np.ndarray]:
-        return {"codes": encode(features.feature_matrix(anchors, metrics, spec), cuts).view(np.uint8)}
+        return {"codes": encode(feature_matrix(anchors, metrics, spec), cuts).view(np.uint8)}
 
     # Every task of every pass has a fixed cost, so there is at most one per core for as long as the blocks fit.
     block_count, code = math.ceil(size / BLOCK_SAMPLES), code_type(params.bins)
     tasks = max(min(block_count, series.spark.sparkContext.defaultParallelism), math.ceil(block_count / TASK_BLOCKS))
     blocks = checkpoint(
-        features.with_derived(series, encoded, "codes binary", metrics, spec, where)
+        with_derived(series, encoded, "codes binary", metrics, spec, where)
         .rows.where(F.isnotnull("codes"))
         .repartition(tasks, "series_id", "idx")
         .select("codes", "target")

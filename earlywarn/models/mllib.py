@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.config import TreeParams
-from earlywarn.models.forest import Tree
-from earlywarn.sources import files
+from earlywarn.models.bundles import Tree
+from earlywarn.storage import scratch_folder, shared_folder
 
 
 def fit_with_mllib(samples: DataFrame, params: TreeParams) -> list[Tree]:
@@ -27,7 +27,7 @@ def fit_with_mllib(samples: DataFrame, params: TreeParams) -> list[Tree]:
         weightCol="weight",
     )
     # With a checkpoint folder, MLlib cuts the lineage of its running predictions every ten trees.
-    files.shared_folder(samples.sparkSession)
+    shared_folder(samples.sparkSession)
     return trees_from_mllib(samples.sparkSession, classifier.fit(instances))
 
 
@@ -44,7 +44,7 @@ def trees_from_mllib(spark: SparkSession, model: GBTClassificationModel) -> list
         F.when(is_split, F.col("rightChild")).alias("high"),
         (2 * F.lit(model.treeWeights)[F.col("treeID")] * F.col("prediction")).alias("weight"),
     )
-    with files.scratch_folder(spark, "mllib-model") as path:
+    with scratch_folder(spark, "mllib-model") as path:
         model.save(path)
         trees = (
             spark.read.parquet(f"{path}/data")

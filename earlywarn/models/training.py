@@ -17,18 +17,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earlywarn import limits
-from earlywarn.config import Settings, TreeParams, metrics_among
-from earlywarn.functions.numbers import floor_share
+from earlywarn.config import STORED_MODELS, Settings, TreeParams, metrics_among
+from earlywarn.expressions import floor_share
 from earlywarn.models.boosting import Samples, boost, encode, quantile_cuts
-from earlywarn.models.bundles import MODEL_SCHEMA, Model
+from earlywarn.models.bundles import Model, Tree, leaf
 from earlywarn.models.distributed import as_matrix, boost_on_cluster
-from earlywarn.models.forest import Tree, leaf
 from earlywarn.models.mllib import fit_with_mllib
-from earlywarn.operators.samples import is_train, sample_count, sample_vectors
-from earlywarn.operators.timeline import Timeline
-from earlywarn.sources import files
-from earlywarn.sources.tables import arrow_schema
+from earlywarn.samples import is_train, sample_count, sample_vectors
+from earlywarn.scaling import TASK_SAMPLES
+from earlywarn.storage import arrow_schema, scratch_folder, scratch_path
+from earlywarn.timeline import Timeline
 
 # A fit across the cluster is a chain of short jobs that leaves cores idle, so a few run side by side.
 CONCURRENT_FITS = 4
@@ -77,7 +75,7 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 def _task_samples(spark: SparkSession, params: TreeParams) -> int:
     """The most samples that one task fits a model to. MLlib cannot run inside a task."""
-    return 0 if params.learner == "mllib" else limits.TASK_SAMPLES.get(spark)
+    return 0 if params.learner == "mllib" else TASK_SAMPLES.get(spark)
 
 
 def _reported_metrics(marked: Timeline | DataFrame) -> Column:
@@ -102,9 +100,9 @@ def _constant(log_odds: float) -> list[Tree]:
 def _fit_one_by_one(marked: DataFrame, settings: Settings) -> DataFrame:
     """One model per series, each fitted across the cluster."""
     spark = marked.sparkSession
-    models = files.scratch_path(spark, "large-models")
+    models = scratch_path(spark, "large-models")
     # The rows come in runs of one series, so in Parquet each fit can skip to its own.
-    with files.scratch_folder(spark, "large-series") as folder:
+    with scratch_folder(spark, "large-series") as folder:
         marked.write.parquet(folder)
         stored = spark.read.schema(marked.schema).parquet(folder)
 
@@ -115,12 +113,12 @@ def _fit_one_by_one(marked: DataFrame, settings: Settings) -> DataFrame:
         listed = stored.where(F.col("idx") == 0).select("series_id", _reported_metrics(stored)).distinct()
         for model in side_by_side(spark, fit, listed.toLocalIterator()):
             model.to_table(spark).write.mode("append").parquet(models)
-    return spark.read.schema(MODEL_SCHEMA).parquet(models)
+    return spark.read.schema(STORED_MODELS).parquet(models)
 
 
 def _fit_in_tasks(samples: DataFrame, params: TreeParams, tasks: int) -> DataFrame:
     """One model per ``model_name``. The caller has checked that each training set fits a task."""
-    schema = arrow_schema(MODEL_SCHEMA)
+    schema = arrow_schema(STORED_MODELS)
 
     def fit(group: pa.Table) -> pa.Table:
         # A fixed order makes the sums, and with them the trees, the same in every run.
@@ -136,4 +134,4 @@ def _fit_in_tasks(samples: DataFrame, params: TreeParams, tasks: int) -> DataFra
         (described,) = group.select(["model_name", "metrics"]).slice(0, 1).to_pylist()
         return pa.Table.from_pylist([described | {"trees": trees}], schema)
 
-    return samples.repartition(tasks, "model_name").groupBy("model_name").applyInArrow(fit, MODEL_SCHEMA)
+    return samples.repartition(tasks, "model_name").groupBy("model_name").applyInArrow(fit, STORED_MODELS)

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from earlywarn.config import DEFAULTS, PRIMARY_METRIC, TOTAL, Settings
-from earlywarn.functions.numbers import exact, exact_share, is_finite, seconds_between
-from earlywarn.operators.timeline import Timeline
-from earlywarn.operators.trends import UPPER_QUANTILES
+from earlywarn.config import CPU_READINGS, DEFAULTS, PRIMARY_METRIC, THRESHOLD_SAVES, TOTAL, Settings
+from earlywarn.expressions import exact, exact_share, is_finite, seconds_between
+from earlywarn.features import UPPER_QUANTILES
+from earlywarn.labels import with_labels
+from earlywarn.thresholds import latest_saves
+from earlywarn.timeline import Timeline, order_readings
 
 
 def audit_cadence(timeline: Timeline, spacing_seconds: int = 300, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,18 +47,6 @@ def load_by_hour(labelled: Timeline) -> DataFrame:
     )
 
 
-def incident_rates(marked: DataFrame) -> DataFrame:
-    """Per series ``n_rows``, ``incidents`` and ``rate_pct``, and the same for all rows pooled under ``TOTAL``."""
-    incidents = F.count_if(F.col("label") == 1)
-    counts = marked.groupBy("series_id").agg(F.count("*").alias("rows"), incidents.alias("marked"))
-    return (
-        counts.rollup("series_id")
-        .agg(F.sum("rows").alias("n_rows"), F.sum("marked").alias("incidents"))
-        .withColumn("rate_pct", 100 * F.col("incidents") / F.col("n_rows"))
-        .fillna(TOTAL, "series_id")
-    )
-
-
 def daily_percentiles(
     readings: DataFrame, quantiles: Mapping[str, float] = UPPER_QUANTILES, accuracy: int = 1_000
 ) -> DataFrame:
@@ -110,3 +100,31 @@ def drift_since(readings: DataFrame, trained: DataFrame, limit: float = 0.25) ->
             drifted=F.bool_or(F.when(F.abs(gap - limit) < 1e-9, is_exactly_beyond).otherwise(gap > limit)),
         )
     )
+
+
+# Ready-made queries over a folder of tables
+
+
+def cadence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPU series, its gaps, bursts, repeats and missing values, and whether it is long enough to learn from."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    return audit_cadence(order_readings(readings.drop("arrived_at")))
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CPU series' mean load and number of incidents in every hour of the day."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    return load_by_hour(with_labels(order_readings(readings.drop("arrived_at"))))
+
+
+def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each CPU series' values have moved since its threshold was last saved."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    saves = spark.read.schema(THRESHOLD_SAVES).parquet(f"{data_dir}/threshold_saves.parquet")
+    return drift_since(readings, latest_saves(saves).withColumnRenamed("saved_at", "trained_at"))
+
+
+def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched upper quantiles of CPU load for each day, per series and for the fleet."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    return daily_percentiles(readings)

@@ -2,13 +2,24 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from earlywarn.config import DEFAULTS, EXTRA_METRICS, PRIMARY_METRIC, Settings
-from earlywarn.functions.numbers import floor_share
-from earlywarn.operators.features import with_feature_vectors
-from earlywarn.operators.timeline import Timeline
+from earlywarn.config import (
+    ALL_METRICS,
+    CPU_READINGS,
+    DEFAULTS,
+    EXTRA_METRICS,
+    FLEET_READINGS,
+    PRIMARY_METRIC,
+    RECENT_EXTRA_ROWS,
+    Settings,
+    metrics_among,
+)
+from earlywarn.expressions import floor_share, is_finite
+from earlywarn.features import with_feature_vectors
+from earlywarn.storage import replace_table, scratch_path
+from earlywarn.timeline import Timeline, latest_rows, order_finite, order_readings
 
 # Why a series is or is not fit for evaluation, as reports show it.
 TOO_SHORT = "Too short"
@@ -16,6 +27,9 @@ NO_INCIDENTS = "No Incidents in data"
 ONE_CLASS_IN_TEST = "No Incidents in Test Set"
 SUCCESS = "SUCCESS"
 
+# The counts of samples that the results of training show.
+SIZES = ("train_size", "test_size", "test_incidents")
+
 
 def is_sample() -> Column:
     return F.col("split").isNotNull()
@@ -143,3 +157,60 @@ def backtest_slice(timeline: Timeline, settings: Settings = DEFAULTS) -> Timelin
     start = floor_share(F.col("length"), settings.train_share) - settings.features.lookback
     recent = timeline.where((start >= 0) & (F.col("idx") >= start))
     return recent.with_columns(idx=F.col("idx") - start, length=F.col("length") - start)
+
+
+def store_training_samples(labelled: Timeline, samples_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store every sample with its ``features``, ``target`` and ``split``, for any trainer, and return the table.
+
+    The table is in ORC, which writes long arrays faster than Parquet and in under half the space.
+    """
+    metrics = metrics_among(labelled.columns)
+    marked = mark_samples(labelled, settings).select("ts", *metrics, "target", "split")
+    samples = sample_vectors(marked, settings, is_sample())
+    stored = samples.select("series_id", "idx", "ts", "features", "target", "split")
+    return replace_table(stored, samples_path, "orc")
+
+
+# Ready-made queries over a folder of tables
+
+
+def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of the marked hosts: each sample's feature vector and whether an incident follows it."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    return store_training_samples(order_readings(readings), scratch_path(spark, "samples")).drop("split")
+
+
+def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per marked reading, whether an incident follows: as training sees it, and as inference reports it."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    targets = with_target(order_readings(readings.drop(*ALL_METRICS)))
+    outcomes = with_incident_ahead(targets, {"outcome": DEFAULTS.outcome_horizon})
+    return outcomes.rows.select("series_id", "idx", "reading_id", "target", "outcome")
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU readings that can be samples, the earlier four fifths for training and the rest for testing."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    split = with_split(order_finite(readings.drop("arrived_at")))
+    return split.rows.where(is_sample()).select("series_id", "idx", "ts", "split")
+
+
+def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each marked host's class balance, and whether a model of it could be measured."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    balance = class_balance(mark_samples(order_readings(readings)), readings.select("series_id").distinct())
+    status = evaluation_status().alias("status")
+    return balance.select("series_id", "samples", "positives", "test_size", "test_incidents", status)
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that would even out the two classes in each marked host's training samples."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    return balancing_weights(class_balance(mark_samples(order_readings(readings))))
+
+
+def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest CPU readings of each series: those that a scheduled inference run scores."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    latest = latest_rows(readings.where(is_finite("value")), DEFAULTS.features.lookback + RECENT_EXTRA_ROWS)
+    return latest.select("series_id", "age", "reading_id", "ts", "value")

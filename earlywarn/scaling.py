@@ -1,8 +1,14 @@
-"""The sizes at which jobs change their strategy. They can be set in the Spark session, like Spark's own."""
+"""The sizes at which jobs change their plan, and the join with a lookup table of any size.
+
+The limits can be set in the Spark session, like Spark's own. None of them changes a result.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlywarn.storage import checkpoint
 
 
 class Limit(NamedTuple):
@@ -30,6 +36,9 @@ TASK_SAMPLES = Limit("spark.earlywarn.taskSamples", 65_536)
 TASK_ROWS = 2_000_000
 FEWEST_TASKS = 4
 
+# Over how many tasks the rows of one key are spread in a salted join.
+SALTS = 1_024
+
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks to spread rows over: about one per block up to two per core, and beyond that as many as needed.
@@ -38,3 +47,28 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """
     worthwhile = min(rows // BLOCK_ROWS.get(spark), 2 * spark.sparkContext.defaultParallelism)
     return max(worthwhile, rows // TASK_ROWS + 1, FEWEST_TASKS)
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table of short rows is small enough to broadcast."""
+    return lookup.count() <= BROADCAST_ROWS.get(lookup.sparkSession)
+
+
+def salt_of(*columns: str) -> Column:
+    """One of ``SALTS`` numbers, from columns that vary within a key."""
+    return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Left-join on ``(key, salt)``, copying each lookup row only to the salts that its key has in ``rows``."""
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Left-join a lookup with one row per key: by broadcast if a count shows that it is small, else salted."""
+    lookup = checkpoint(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    return join_salted(rows, lookup, key, salt)

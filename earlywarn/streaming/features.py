@@ -1,15 +1,44 @@
-"""Streams that keep windows, features and moving averages of live readings in tables."""
+"""Streams that keep tables of live readings up to date: windows, features, daily baselines and labelled files."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from earlywarn.config import DEFAULTS, EXTRA_METRICS, PRIMARY_METRIC, FeatureSpec
-from earlywarn.operators import features, trends
-from earlywarn.operators.timeline import Timeline
-from earlywarn.sources import files, versions
-from earlywarn.streaming.ordered import OrderedStream
+from pyspark.sql.types import StructType
+
+from earlywarn import storage
+from earlywarn.config import (
+    CPU_READINGS,
+    DEFAULTS,
+    EXTRA_METRICS,
+    FLEET_CSV,
+    HOST_READINGS,
+    PRIMARY_METRIC,
+    SERVING,
+    FeatureSpec,
+)
+from earlywarn.csv_files import FLEET_FIELDS, accepted_rows, folder_lines, write_lines_as_files
+from earlywarn.expressions import is_finite
+from earlywarn.features import (
+    PRIMARY_FEATURES,
+    fading_sums,
+    history_sums,
+    is_anchor,
+    one_row_per_metric,
+    reach,
+    with_extra_features,
+    with_moving_averages,
+    with_primary_features,
+)
+from earlywarn.storage import DailyTable, OwnFolders, checkpoint, read_table, scratch_path, small_table, version_path
+from earlywarn.streaming.ordered import ALLOWED_LATENESS, OrderedStream, Stream, is_late, read_appended, replay
+from earlywarn.timeline import Timeline
+
+_KEY = ["series_id", "day"]
+BASELINE_SCHEMA = "series_id string, day date, accepted bigint, late bigint, missing bigint, day_mean double, day_std double"
+
+FLEET_SCHEMA = "series_id string, ts timestamp_ntz, value double, ram_pct double, network_in double, label int"
 
 
 class LookbackStream(OrderedStream):
@@ -18,14 +47,14 @@ class LookbackStream(OrderedStream):
     def __init__(self, feed: DataFrame, table: str, state_path: str, width: int = DEFAULTS.features.lookback) -> None:
         super().__init__(feed, state_path, [PRIMARY_METRIC], context_rows=width)
         self.table, self.width = table, width
-        self._own_versions = files.OwnFolders(self.spark)
+        self._own_versions = OwnFolders(self.spark)
 
     def extend(self, series: Timeline) -> Timeline:
         return series.where(F.col("idx") >= F.col("length") - self.width)
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        current, marker = max(versions.versions(self.spark, self.table), default=0), f"_{self.id}-{step}"
-        if files.exists(self.spark, f"{versions.version_path(self.table, current)}/{marker}"):
+        current, marker = max(storage.versions(self.spark, self.table), default=0), f"_{self.id}-{step}"
+        if storage.exists(self.spark, f"{version_path(self.table, current)}/{marker}"):
             return
         windows = ledger.groupBy("series_id").agg(
             F.max("idx").alias("last_idx"),
@@ -33,9 +62,9 @@ class LookbackStream(OrderedStream):
             F.sort_array(F.collect_list(F.struct("idx", PRIMARY_METRIC)))[PRIMARY_METRIC].alias("lookback"),
             (F.count("*") == self.width).alias("ready"),
         )
-        with self._own_versions.publishing(versions.version_path(self.table, current + 1)) as folder:
+        with self._own_versions.publishing(version_path(self.table, current + 1)) as folder:
             windows.write.mode("append").parquet(folder)
-            files.write_json(self.spark, f"{folder}/{marker}", {})
+            storage.write_json(self.spark, f"{folder}/{marker}", {})
         self._own_versions.keep_newest(3)
 
 
@@ -43,16 +72,16 @@ class FeatureStream(OrderedStream):
     """Appends the primary features of every reading that has a full lookback."""
 
     def __init__(self, feed: DataFrame, table: str, state_path: str, spec: FeatureSpec = DEFAULTS.features) -> None:
-        seeds = list(features.history_sums([PRIMARY_METRIC], spec))
-        super().__init__(feed, state_path, [PRIMARY_METRIC], features.reach(spec), seeds=seeds)
+        seeds = list(history_sums([PRIMARY_METRIC], spec))
+        super().__init__(feed, state_path, [PRIMARY_METRIC], reach(spec), seeds=seeds)
         self.table, self.spec = table, spec
 
     def extend(self, series: Timeline) -> Timeline:
-        return features.with_primary_features(series, self.spec, where=F.col("fresh"))
+        return with_primary_features(series, self.spec, where=F.col("fresh"))
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(features.is_anchor(self.spec, F.col("fresh")))
-        self.append_once(rows.select("series_id", "idx", "ts", *features.PRIMARY_FEATURES), self.table, step)
+        rows = ledger.where(is_anchor(self.spec, F.col("fresh")))
+        self.append_once(rows.select("series_id", "idx", "ts", *PRIMARY_FEATURES), self.table, step)
 
 
 class ExtraFeatureStream(OrderedStream):
@@ -66,29 +95,154 @@ class ExtraFeatureStream(OrderedStream):
         spec: FeatureSpec = DEFAULTS.features,
         metrics: Sequence[str] = EXTRA_METRICS,
     ) -> None:
-        seeds = list(features.history_sums(metrics, spec))
-        super().__init__(feed, state_path, [PRIMARY_METRIC, *metrics], features.reach(spec), seeds=seeds)
+        seeds = list(history_sums(metrics, spec))
+        super().__init__(feed, state_path, [PRIMARY_METRIC, *metrics], reach(spec), seeds=seeds)
         self.table, self.spec, self.metrics = table, spec, metrics
 
     def extend(self, series: Timeline) -> Timeline:
-        return features.with_extra_features(series, self.metrics, self.spec, where=F.col("fresh"))
+        return with_extra_features(series, self.metrics, self.spec, where=F.col("fresh"))
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(features.is_anchor(self.spec, F.col("fresh")))
-        self.append_once(features.one_row_per_metric(rows, self.metrics), self.table, step)
+        rows = ledger.where(is_anchor(self.spec, F.col("fresh")))
+        self.append_once(one_row_per_metric(rows, self.metrics), self.table, step)
 
 
 class MovingAverageStream(OrderedStream):
     """Appends each reading's moving averages over the series' whole history. It remembers one row per series."""
 
     def __init__(self, feed: DataFrame, table: str, state_path: str, spec: FeatureSpec = DEFAULTS.features) -> None:
-        seeds = list(trends.fading_sums([PRIMARY_METRIC], spec))
+        seeds = list(fading_sums([PRIMARY_METRIC], spec))
         super().__init__(feed, state_path, [PRIMARY_METRIC], context_rows=1, seeds=seeds)
         self.table, self.spec = table, spec
 
     def extend(self, series: Timeline) -> Timeline:
-        return trends.with_moving_averages(series, self.spec)
+        return with_moving_averages(series, self.spec)
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where("fresh").select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
+        rows = ledger.where(F.col("fresh")).select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
         self.append_once(rows, self.table, step)
+
+
+class BaselineStream(Stream):
+    """A streaming aggregation by series and day, upserted into a table whenever a row of it changes.
+
+    It has no watermark, because a reading counts as late however late it is. Its state is one short row per series and
+    day, and hot series are combined before the shuffle.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, feed: DataFrame, table: str, state_path: str, lateness: timedelta = ALLOWED_LATENESS) -> None:
+        late, finite = is_late(lateness), is_finite(PRIMARY_METRIC)
+        accepted = F.when(~late & finite, F.col(PRIMARY_METRIC))
+        days = feed.groupBy("series_id", F.col("ts").cast("date").alias("day")).agg(
+            F.count(accepted).alias("accepted"),
+            F.count_if(late).alias("late"),
+            F.count_if(~late & ~finite).alias("missing"),
+            F.avg(accepted).alias("day_mean"),
+            F.stddev_samp(accepted).alias("day_std"),
+        )
+        super().__init__(days, state_path)
+        self.table = table
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed even if the table has it already: that is what moves the aggregation's state on.
+        changed = checkpoint(batch)
+        table = DailyTable(self.spark, self.table, BASELINE_SCHEMA)
+        if not table.has_applied(self.id, str(batch_id)):
+            days = changed.agg(F.collect_set("day")).first()[0]
+            table.update(
+                days,
+                lambda stored: stored.join(changed, _KEY, "left_anti").unionByName(changed),
+                load=self.id,
+                fingerprint=str(batch_id),
+            )
+
+
+class FleetFileStream(Stream):
+    """Appends the typed rows of each new file in a folder to a table, once. Files must land whole."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, state_path: str) -> None:
+        # By default Spark ignores a file that is a week older than the newest, as one moved in from an archive may be.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        super().__init__(folder_lines(reader, folder), state_path)
+        self.table = table
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = accepted_rows(batch, FLEET_FIELDS)
+        self.append_once(rows.select(StructType.fromDDL(FLEET_SCHEMA).names), self.table, batch_id)
+
+
+def read_fleet_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that a ``FleetFileStream`` has loaded; none before the first file has landed."""
+    return read_appended(spark, table) if storage.exists(spark, table) else small_table(spark, [], FLEET_SCHEMA)
+
+
+# Ready-made queries over a folder of tables
+
+
+def stream_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that holds each live CPU series' last day of values."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    root = scratch_path(spark, "stream")
+    table, state = f"{root}/table", f"{root}/state"
+    replay(readings, f"{root}/feed", lambda feed: LookbackStream(feed, table, state))
+    return read_table(spark, table)
+
+
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten CPU features of every live reading, from its last day."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    root = scratch_path(spark, "stream")
+    table, state = f"{root}/table", f"{root}/state"
+    replay(readings, f"{root}/feed", lambda feed: FeatureStream(feed, table, state, SERVING.features))
+    return read_appended(spark, table)
+
+
+def stream_extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six features of memory and of traffic for every live host reading, from its last day."""
+    readings = spark.read.schema(HOST_READINGS).parquet(f"{data_dir}/host_readings.parquet")
+    root = scratch_path(spark, "stream")
+    table, state = f"{root}/table", f"{root}/state"
+    replay(readings, f"{root}/feed", lambda feed: ExtraFeatureStream(feed, table, state, SERVING.features))
+    return read_appended(spark, table)
+
+
+def stream_history_ema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live host reading's moving averages over the whole history, the same that training computes."""
+    readings = spark.read.schema(HOST_READINGS).parquet(f"{data_dir}/host_readings.parquet")
+    root = scratch_path(spark, "stream")
+    table, state = f"{root}/table", f"{root}/state"
+    replay(readings, f"{root}/feed", lambda feed: MovingAverageStream(feed, table, state))
+    return read_appended(spark, table)
+
+
+def stream_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each live CPU series' daily mean and spread, with its late and missing readings."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    root = scratch_path(spark, "stream")
+    table, state = f"{root}/table", f"{root}/state"
+    replay(readings, f"{root}/feed", lambda feed: BaselineStream(feed, table, state))
+    return read_table(spark, table)
+
+
+def stream_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all labelled files as they land, in two waves, and sum up the fleet table per file."""
+    lines = spark.read.schema(FLEET_CSV).parquet(f"{data_dir}/fleet_csv.parquet")
+    root = scratch_path(spark, "stream")
+    table, state = f"{root}/table", f"{root}/state"
+    lands_first = F.hash("file_name") < 0
+    for wave in (lands_first, ~lands_first):
+        write_lines_as_files(lines.where(wave), f"{root}/inbox")
+        FleetFileStream(spark, f"{root}/inbox", table, state).catch_up()
+    return (
+        read_fleet_table(spark, table)
+        .groupBy(F.col("series_id").alias("file_name"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("label") == 1).alias("incidents"),
+            F.count_if(F.isnull("value")).alias("missing_values"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )

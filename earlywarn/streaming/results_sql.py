@@ -1,7 +1,7 @@
-"""The final results of the queries in ``streams``, as DuckDB SQL over the whole tables."""
+"""The final results of the streaming queries, as DuckDB SQL over the whole tables."""
 
-from earlywarn.plans.files_sql import SCAN_FLEET_CSV
-from earlywarn.plans.inputs_sql import (
+from earlywarn.results_sql import (
+    SCAN_FLEET_CSV,
     TEN_FEATURES,
     THREE_METRICS,
     extra_features,

@@ -1,31 +1,29 @@
-"""Upkeep of the tables that retraining and inference read: history, labels, samples and thresholds.
+"""Upkeep of the tables that retraining and inference read: history, labels and thresholds.
 
 Every update is one atomic step, and doing it twice changes nothing.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlywarn.config import DEFAULTS, PRIMARY_METRIC, LabelRule, Settings, metrics_among
-from earlywarn.operators import roc
-from earlywarn.operators.cases import logged_cases
-from earlywarn.operators.labels import with_labels
-from earlywarn.operators.readings import blank_missing
-from earlywarn.operators.samples import is_sample, mark_samples, sample_vectors
-from earlywarn.operators.thresholds import latest_saves, merge_thresholds
-from earlywarn.operators.timeline import Timeline
-from earlywarn.sources import csv_folder, files, versions
-
-
-def validate_files(lines: DataFrame, quarantine_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check the numbered lines of metric files: store the rejected ones with a reason, and sum up each file."""
-    checked = csv_folder.check_lines(lines)
-    rejected = checked.where(F.col("verdict").isin("bad header", "bad width", "bad time"))
-    quarantine = rejected.select("file_name", "line_no", "line", F.col("verdict").alias("reason"))
-    versions.replace_table(quarantine, quarantine_path)
-    return csv_folder.summarise_checks(checked, settings)
+from earlywarn import storage
+from earlywarn.config import (
+    CPU_READINGS,
+    DEFAULTS,
+    FLEET_READINGS,
+    PRIMARY_METRIC,
+    SCORE_LOG,
+    THRESHOLD_SAVES,
+    LabelRule,
+    Settings,
+)
+from earlywarn.evaluation import calibrate, sweep
+from earlywarn.labels import with_labels
+from earlywarn.storage import DailyTable, read_table, replace_table, scratch_folder, scratch_path
+from earlywarn.thresholds import latest_saves, logged_cases
+from earlywarn.timeline import Timeline, blank_missing
 
 
 def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
@@ -37,12 +35,12 @@ def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     """
     spark = deliveries.sparkSession
     rows = blank_missing(deliveries).withColumn("day", F.col("ts").cast("date"))
-    history = versions.DailyTable(spark, history_path, rows.schema.toDDL())
+    history = DailyTable(spark, history_path, rows.schema.toDDL())
     loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
     fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20,0)")))
 
     # Sorting the deliveries into loads once lets each merge read its own load alone.
-    with files.scratch_folder(spark, "loads") as staging:
+    with scratch_folder(spark, "loads") as staging:
         loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
         staged = spark.read.schema(loads.schema).parquet(staging)
         for load, days, content in sorted(staged.groupBy("load").agg(F.collect_set("day"), fingerprint).collect()):
@@ -52,6 +50,13 @@ def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     return history.read().drop("day")
 
 
+def _latest_per_time(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm.
+    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"))
+    ranked = stored.unionByName(arrivals).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") == 1).drop("rank")
+
+
 def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
     """Add readings to a stored label table and bring all its labels up to date. Returns the table.
 
@@ -60,8 +65,8 @@ def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule =
     """
     spark, reading = new_readings.sparkSession, ["reading_id", "series_id", "ts", PRIMARY_METRIC]
     rows = blank_missing(new_readings).select(*reading, F.lit(None).cast("int").alias("label"))
-    if versions.versions(spark, labels_path):
-        rows = rows.unionByName(versions.read_table(spark, labels_path).select(rows.columns))
+    if storage.versions(spark, labels_path):
+        rows = rows.unionByName(read_table(spark, labels_path).select(rows.columns))
 
     def once_each(copies: DataFrame) -> DataFrame:
         return copies.groupBy(reading).agg(F.max("label").alias("stored"))
@@ -70,41 +75,63 @@ def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule =
     stored = F.col("stored")
     action = F.when(stored.isNull(), "inserted").when(stored != F.col("label"), "updated").otherwise("kept")
     relabelled = with_labels(distinct.reorder(["ts", "reading_id"]), rule)
-    return versions.replace_table(relabelled.rows.select(*reading, "label", action.alias("action")), labels_path)
+    return replace_table(relabelled.rows.select(*reading, "label", action.alias("action")), labels_path)
 
 
-def store_training_samples(labelled: Timeline, samples_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store every sample with its ``features``, ``target`` and ``split``, for any trainer, and return the table.
-
-    The table is in ORC, which writes long arrays faster than Parquet and in under half the space.
-    """
-    metrics = metrics_among(labelled.columns)
-    marked = mark_samples(labelled, settings).select("ts", *metrics, "target", "split")
-    samples = sample_vectors(marked, settings, is_sample())
-    stored = samples.select("series_id", "idx", "ts", "features", "target", "split")
-    return versions.replace_table(stored, samples_path, "orc")
+def merge_thresholds(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert: one row per series with its new ``threshold``, the ``previous`` one and the ``action`` taken."""
+    old = stored.select("series_id", F.col("threshold").alias("previous"), F.lit(True).alias("is_stored"))
+    new = updates.select("series_id", "threshold", F.lit(True).alias("is_update"))
+    action = F.when(F.isnull("is_update"), "kept").when(F.col("is_stored"), "updated").otherwise("inserted")
+    return old.join(new, "series_id", "full").select(
+        "series_id",
+        F.when(F.col("is_update"), F.col("threshold")).otherwise(F.col("previous")).alias("threshold"),
+        "previous",
+        action.alias("action"),
+    )
 
 
 def upsert_threshold_table(updates: DataFrame, thresholds_path: str, start_from: DataFrame) -> DataFrame:
     """Upsert into the table of current thresholds, which is first filled from ``start_from`` if it does not exist."""
     spark = updates.sparkSession
-    if versions.versions(spark, thresholds_path):
-        stored = versions.read_table(spark, thresholds_path)
+    if storage.versions(spark, thresholds_path):
+        stored = read_table(spark, thresholds_path)
     else:
-        stored = versions.replace_table(start_from.select("series_id", "threshold"), thresholds_path)
-    return versions.replace_table(merge_thresholds(stored, updates), thresholds_path)
+        stored = replace_table(start_from.select("series_id", "threshold"), thresholds_path)
+    return replace_table(merge_thresholds(stored, updates), thresholds_path)
 
 
 def recalibrate_thresholds(
     readings: DataFrame, score_log: DataFrame, saves: DataFrame, thresholds_path: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert the Youden threshold of every series that has logged scores, and return the table of thresholds."""
-    updates = roc.calibrate(roc.sweep(logged_cases(readings, score_log, settings.horizon)))
+    updates = calibrate(sweep(logged_cases(readings, score_log, settings.horizon)))
     return upsert_threshold_table(updates, thresholds_path, start_from=latest_saves(saves))
 
 
-def _latest_per_time(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm.
-    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"))
-    ranked = stored.unionByName(arrivals).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") == 1).drop("rank")
+# Ready-made queries over a folder of tables
+
+
+def merge_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU history after every day's deliveries have been merged into it: one reading per series and time."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    history = merge_deliveries(readings, scratch_path(spark, "history"))
+    return history.select("series_id", "ts", "reading_id", "value", "arrived_at")
+
+
+def refresh_labels_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labels as they stood before the last day, add what arrived since, and show what that changed."""
+    readings = spark.read.schema(CPU_READINGS).parquet(f"{data_dir}/cpu_readings.parquet")
+    path = scratch_path(spark, "labels")
+    last_day = readings.agg(F.max("ts").cast("date")).first()[0]
+    arrived_earlier = F.col("arrived_at").cast("date") < F.lit(last_day)
+    refresh_labels(readings.where(arrived_earlier), path)
+    return refresh_labels(readings.where(~arrived_earlier), path).drop("value")
+
+
+def upsert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of current thresholds after recalibrating every host that has logged scores."""
+    readings = spark.read.schema(FLEET_READINGS).parquet(f"{data_dir}/fleet_readings.parquet")
+    score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
+    saves = spark.read.schema(THRESHOLD_SAVES).parquet(f"{data_dir}/threshold_saves.parquet")
+    return recalibrate_thresholds(readings, score_log, saves, scratch_path(spark, "thresholds"))

@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn import FeatureSpec, LabelRule, Settings, Timeline, TreeParams, limits
-from earlywarn.plans.catalog import Query
-from earlywarn.sources.tables import small_table
+from earlywarn.cli import Query
+from earlywarn.config import FeatureSpec, LabelRule, Settings, TreeParams
+from earlywarn.scaling import BLOCK_ROWS, BROADCAST_ROWS, LONG_SERIES_ROWS, NAMED_LONG_SERIES
+from earlywarn.storage import small_table
+from earlywarn.timeline import Timeline
 
 START = datetime(2025, 3, 8, 20)
 STEP = timedelta(minutes=5)
@@ -22,13 +24,13 @@ SMALL = Settings(labels=LabelRule(window=96), features=FeatureSpec(lookback=24),
 
 def blocks_of(rows: int) -> dict[str, str]:
     """Settings under which every series with more than this many rows is cut into blocks of that size."""
-    return {limits.LONG_SERIES_ROWS.setting: str(rows), limits.BLOCK_ROWS.setting: str(rows)}
+    return {LONG_SERIES_ROWS.setting: str(rows), BLOCK_ROWS.setting: str(rows)}
 
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {
-    limits.NAMED_LONG_SERIES.setting: "0",
-    limits.BROADCAST_ROWS.setting: "0",
+    NAMED_LONG_SERIES.setting: "0",
+    BROADCAST_ROWS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 LAYOUTS = {"whole": {}, "blocks": blocks_of(7), "blocks without broadcasts": blocks_of(7) | NO_BROADCASTS}

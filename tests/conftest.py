@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from earlywarn.session import session_builder
+from earlywarn.config import SPARK_TUNING
 from tests.building import LAYOUTS, configured
 from tests.odd_tables import write_odd_tables
 
@@ -27,7 +27,7 @@ SESSION = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = session_builder().master("local[*]").config(map=SESSION | warehouse).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=SPARK_TUNING | SESSION | warehouse).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,9 +1,12 @@
 import math
 
-from earlywarn.operators import alerts, incidents
-from earlywarn.operators.readings import order_readings
-from earlywarn.operators.thresholds import join_thresholds, join_thresholds_as_of
-from earlywarn.sources.tables import SCHEMAS, small_table
+from pyspark.sql import functions as F
+
+from earlywarn.alerts import alert_message, with_alerts, with_alerts_across_gaps, with_lead_times
+from earlywarn.config import THRESHOLD_SAVES
+from earlywarn.storage import small_table
+from earlywarn.thresholds import join_thresholds, join_thresholds_as_of, with_warnings
+from earlywarn.timeline import order_readings
 from tests.building import START, STEP, column, readings
 
 
@@ -13,18 +16,18 @@ def thresholds(spark, **per_series):
 
 def test_three_warnings_in_a_row_alert(spark, any_layout):
     scores = readings(spark, a={"score": [0.6, 0.7, 0.2, 0.5, 0.5, 0.9, 0.8, 0.1, 0.9]}, b={"score": [0.3] * 30})
-    alerted = alerts.with_alerts(alerts.with_warnings(order_readings(scores), thresholds(spark, b=0.1)))
+    alerted = with_alerts(with_warnings(order_readings(scores), thresholds(spark, b=0.1)))
     assert column(alerted, "streak") == [1, 2, 0, 1, 2, 3, 4, 0, 1]
-    assert column(alerted.rows.where("alert"), "idx") == [5, 6]
+    assert column(alerted.rows.where(F.col("alert")), "idx") == [5, 6]
     assert column(alerted, "streak", "b") == list(range(1, 31))
 
 
 def test_unscored_rows_keep_a_streak_but_use_up_the_horizon(spark, any_layout):
     host = {"score": [None, 0.9, None, 0.9, 0.9, *[None] * 5], "label": [0, 0, 0, 0, 0, 0, 1, None, 1, 1]}
-    warned = alerts.with_warnings(order_readings(readings(spark, a=host)), thresholds(spark))
-    alerted = alerts.with_alerts_across_gaps(warned)
-    assert column(alerted.rows.where("alert"), "idx") == [4]
-    onsets = incidents.with_lead_times(alerted, horizon=3).rows.where("is_onset")
+    warned = with_warnings(order_readings(readings(spark, a=host)), thresholds(spark))
+    alerted = with_alerts_across_gaps(warned)
+    assert column(alerted.rows.where(F.col("alert")), "idx") == [4]
+    onsets = with_lead_times(alerted, horizon=3).rows.where(F.col("is_onset"))
     leads = onsets.select("idx", "lead_ticks", "lead_minutes").collect()
     assert sorted(map(tuple, leads)) == [(6, 2, 10), (8, None, None)]
 
@@ -38,7 +41,7 @@ def test_missing_thresholds_default_and_infinite_ones_stay(spark, any_layout):
 
 def test_a_save_applies_from_its_own_moment_and_hides_older_ones(spark, any_layout):
     saves = [("a", START + 2 * STEP, 0.9), ("a", START + 2 * STEP, 0.9), ("a", START + 17.5 * STEP, None)]
-    joined = join_thresholds_as_of(readings(spark, a=[1.0] * 20), small_table(spark, saves, SCHEMAS["threshold_saves"]))
+    joined = join_thresholds_as_of(readings(spark, a=[1.0] * 20), small_table(spark, saves, THRESHOLD_SAVES))
     assert [row.threshold for row in joined.orderBy("ts").collect()] == [0.5] * 2 + [0.9] * 16 + [0.5] * 2
 
 
@@ -46,5 +49,5 @@ def test_a_message_tells_the_whole_alert(spark):
     schema = "series_id string, ts timestamp_ntz, score double, threshold double, streak bigint, actual int"
     alert = small_table(spark, [("web", START + 78 * STEP, 0.98765, 0.5, 4, 1)], schema)
     brief = "web at 2025-03-09 02:30:00: risk 0.988 against threshold 0.500, 4 warnings in a row"
-    assert alert.select(alerts.alert_message()).first()[0] == brief
-    assert alert.select(alerts.alert_message(12)).first()[0] == f"{brief}; incident within 12 readings: 1"
+    assert alert.select(alert_message()).first()[0] == brief
+    assert alert.select(alert_message(12)).first()[0] == f"{brief}; incident within 12 readings: 1"

@@ -4,10 +4,8 @@ import pytest
 
 from earlywarn.cli import main
 from earlywarn.models.bundles import load_bundle
-from earlywarn.sources.tables import table_path
-from earlywarn.sources.versions import read_table
-from earlywarn.streaming.feeds import read_appended
-from earlywarn.streaming.replay import deliver
+from earlywarn.storage import read_table
+from earlywarn.streaming.ordered import deliver, read_appended
 from tests.building import SMALL, host_with_precursors, readings
 
 
@@ -31,10 +29,10 @@ def test_retraining_and_serving_share_only_the_bundle(spark, tmp_path):
 
 
 def test_inference_reads_the_recalibrated_thresholds(spark, tmp_path, odd_dir):
-    readings_option, thresholds = f"--readings={table_path(odd_dir, 'fleet_readings')}", f"{tmp_path}/thresholds"
-    logs = [f"--score-log={table_path(odd_dir, 'score_log')}", f"--saves={table_path(odd_dir, 'threshold_saves')}"]
+    readings_option, thresholds = f"--readings={odd_dir}/fleet_readings.parquet", f"{tmp_path}/thresholds"
+    logs = [f"--score-log={odd_dir}/score_log.parquet", f"--saves={odd_dir}/threshold_saves.parquet"]
     assert main(["recalibrate", readings_option, *logs, f"--thresholds={thresholds}"]) == 0
-    model = [f"--model={table_path(odd_dir, 'stored_models')}", "--model-name=cpu", f"--model-thresholds={thresholds}"]
+    model = [f"--model={odd_dir}/stored_models.parquet", "--model-name=cpu", f"--model-thresholds={thresholds}"]
     assert main(["current-risk", readings_option, *model, f"--result={tmp_path}/risk"]) == 0
     used = read_table(spark, f"{tmp_path}/risk").where("series_id = 'hot'").first()
     stored = read_table(spark, thresholds).where("series_id = 'hot'").first()

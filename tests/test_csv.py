@@ -5,8 +5,15 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from earlywarn.jobs.upkeep import validate_files
-from earlywarn.sources import csv_export, csv_folder, versions
+from earlywarn.csv_files import (
+    export_series,
+    numbered_lines,
+    read_exported_series,
+    read_fleet_files,
+    read_metric_files,
+    validate_files,
+)
+from earlywarn.storage import current_path, read_table
 from tests.building import START, STEP, UNMERGED, column, configured, readings
 
 # Deliberately broken files, made up for these tests.
@@ -30,7 +37,7 @@ def folder_of(tmp_path, files):
 
 
 def test_a_folder_of_plain_files(spark, tmp_path):
-    series = csv_folder.read_metric_files(spark, folder_of(tmp_path, FILES))
+    series = read_metric_files(spark, folder_of(tmp_path, FILES))
     assert sorted(map(tuple, series.rows.select("series_id", "idx", "ts", "value").collect())) == [
         ("plain 100%+.csv", 0, datetime(2025, 3, 1, 8), 1.0),
         ("plain 100%+.csv", 1, datetime(2025, 3, 1, 8), None),
@@ -43,18 +50,18 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_its_order(spark, tmp_pa
     lines = [f"{place % 2},{place},{START - place * STEP}" for place in range(300)]
     folder = folder_of(tmp_path, {"a.csv": "\n".join(["label,value,timestamp", *lines])})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert column(csv_folder.read_fleet_files(spark, folder), "value", "a.csv") == list(range(300))
+        assert column(read_fleet_files(spark, folder), "value", "a.csv") == list(range(300))
 
 
 def test_validation_quarantines_what_it_rejects(spark, tmp_path, any_layout):
-    lines, quarantine = csv_folder.numbered_lines(spark, folder_of(tmp_path, FILES)), str(tmp_path / "quarantine")
+    lines, quarantine = numbered_lines(spark, folder_of(tmp_path, FILES)), str(tmp_path / "quarantine")
     assert {name: rest for name, *rest in validate_files(lines, quarantine).collect()} == {
         "plain 100%+.csv": ["too short", 1, 2, 2, 3, 2],
         "quoted.csv": ["too short", 0, 0, 0, 1, 1],
         "wrong case.csv": ["bad header", *[None] * 5],
         "readme.txt": ["not csv", *[None] * 5],
     }
-    rejected = versions.read_table(spark, quarantine).where(F.col("file_name").startswith("plain"))
+    rejected = read_table(spark, quarantine).where(F.col("file_name").startswith("plain"))
     assert sorted(map(tuple, rejected.select("line_no", "reason", "line").collect())) == [
         (6, "bad time", "2025-02-30 08:00:00,9"),
         (7, "bad time", "timestamp,value"),
@@ -65,11 +72,11 @@ def test_validation_quarantines_what_it_rejects(spark, tmp_path, any_layout):
 
 def test_an_export_is_ordered_and_replaces_the_one_before(spark, tmp_path):
     path, values = str(tmp_path / "export"), [0.1 + 0.2, math.nan, 1e-300, *map(float, range(200))]
-    csv_export.export_series(readings(spark, earlier=[1.0]), path)
+    export_series(readings(spark, earlier=[1.0]), path)
     with configured(spark, UNMERGED):
-        csv_export.export_series(readings(spark, **{"a/b": values, "a:b": [2.0], "A/B": [3.0]}), path)
+        export_series(readings(spark, **{"a/b": values, "a:b": [2.0], "A/B": [3.0]}), path)
 
-    folders = list(Path(versions.current_path(spark, path), "csv").glob("series=*"))
+    folders = list(Path(current_path(spark, path), "csv").glob("series=*"))
     parts = max((sorted(folder.glob("*.csv")) for folder in folders), key=len)
     tables = [list(csv.reader(part.read_text().splitlines())) for part in parts]
     assert len(folders) == 3 and len(parts) > 1
@@ -77,5 +84,5 @@ def test_an_export_is_ordered_and_replaces_the_one_before(spark, tmp_path):
     written = [row[1] for table in tables for row in table[1:]]
     assert written[1] == "" and list(map(float, written[2:])) == values[2:]
 
-    back = csv_export.read_exported_series(spark, path)
+    back = read_exported_series(spark, path)
     assert dict(back.groupBy("series_id").count().collect()) == {"a/b": 203, "a:b": 1, "A/B": 1}

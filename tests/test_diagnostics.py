@@ -4,11 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earlywarn.operators.correlation import correlograms, with_partials
-from earlywarn.operators.profiles import drift_since
-from earlywarn.operators.readings import order_readings
-from earlywarn.plans import diagnostics
-from earlywarn.plans.inputs_sql import finite_readings
+from earlywarn.correlation import correlograms, with_partials
+from earlywarn.profiles import drift_since
+from earlywarn.results_sql import finite_readings
+from earlywarn.timeline import order_readings
 from tests.building import STEP, readings
 from tests.comparing import run_sql
 

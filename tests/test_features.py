@@ -6,16 +6,23 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from earlywarn import FeatureSpec
-from earlywarn.config import ALL_METRICS
-from earlywarn.functions import window_stats
-from earlywarn.operators import features, trends
-from earlywarn.operators.readings import order_readings
+from earlywarn.config import ALL_METRICS, FeatureSpec
+from earlywarn.features import (
+    PRIMARY_FEATURES,
+    crossovers,
+    entropy,
+    feature_catalog,
+    quantile,
+    with_feature_vectors,
+    with_moving_averages,
+    with_primary_features,
+)
+from earlywarn.timeline import order_readings
 from tests.building import column, readings
 
 DIGITS = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, 5.0, 3.0, 5.0, 8.0]
 RAMP = list(map(float, range(600)))
-NAMES = [name for name in features.PRIMARY_FEATURES if name != "hour_of_day"]
+NAMES = [name for name in PRIMARY_FEATURES if name != "hour_of_day"]
 
 
 @pytest.mark.parametrize(
@@ -29,8 +36,8 @@ NAMES = [name for name in features.PRIMARY_FEATURES if name != "hour_of_day"]
 )
 def test_features_worked_out_by_hand(spark, values, lookback, place, expected, window_divergence):
     series, spec = order_readings(readings(spark, a=values)), FeatureSpec(lookback=lookback)
-    trained = features.with_primary_features(series, spec).rows.where(f"idx = {place}").collect()[0]
-    served = features.with_primary_features(series, replace(spec, ema_scope="window"))
+    trained = with_primary_features(series, spec).rows.where(f"idx = {place}").collect()[0]
+    served = with_primary_features(series, replace(spec, ema_scope="window"))
     assert [trained[name] for name in NAMES] == pytest.approx(expected, abs=1e-6)
     assert trained.hour_of_day == trained.ts.hour
     assert column(served, "ema_divergence")[place] == pytest.approx(window_divergence, abs=1e-6)
@@ -39,7 +46,7 @@ def test_features_worked_out_by_hand(spark, values, lookback, place, expected, w
 def test_moving_averages_remember_the_whole_history(spark, any_layout):
     values = list(np.random.default_rng(2).normal(50, 5, 120))
     values[1] = 1e15
-    averages = trends.with_moving_averages(order_readings(readings(spark, a=values, b=[4.0])))
+    averages = with_moving_averages(order_readings(readings(spark, a=values, b=[4.0])))
     for name, span in (("ema_fast", 12), ("ema_slow", 288)):
         assert column(averages, name) == pytest.approx(list(pd.Series(values).ewm(span=span).mean()), rel=1e-12)
     assert column(averages, "ema_slow", "b") == [4.0]
@@ -50,8 +57,8 @@ def test_later_rows_and_other_series_never_change_a_vector(spark, any_layout):
     host = {metric: random.random(50) for metric in ALL_METRICS}
     shorter = {metric: values[:35] for metric, values in host.items()}
     other = {metric: random.random(50) * 1e9 for metric in ALL_METRICS}
-    alone = column(features.with_feature_vectors(order_readings(readings(spark, a=shorter)), spec), "features")
-    among = column(features.with_feature_vectors(order_readings(readings(spark, a=host, b=other)), spec), "features")
+    alone = column(with_feature_vectors(order_readings(readings(spark, a=shorter)), spec), "features")
+    among = column(with_feature_vectors(order_readings(readings(spark, a=host, b=other)), spec), "features")
     assert alone[:7] == [None] * 7
     np.testing.assert_allclose(among[7:35], alone[7:], atol=1e-13)
 
@@ -64,9 +71,9 @@ def test_a_vector_has_the_metrics_that_its_series_reports(spark):
         b={"value": ramp, "network_in": 3 * ramp},
         c={"value": ramp, "ram_pct": 2 * ramp, "network_in": 3 * ramp},
     )
-    vectors = features.with_feature_vectors(order_readings(hosts), spec)
+    vectors = with_feature_vectors(order_readings(hosts), spec)
     for series_id, metrics in (("a", ["value"]), ("b", ["value", "network_in"]), ("c", ALL_METRICS)):
-        names = [name for _, name in features.feature_catalog(metrics, spec.lookback)]
+        names = [name for _, name in feature_catalog(metrics, spec.lookback)]
         named = dict(zip(names, column(vectors, "features", series_id)[-1], strict=True))
         assert (named["value_lag_23"], named["value_lag_0"], named["value_velocity"]) == (6, 29, 5)
         assert named.get("ram_pct_velocity", 10) == 10 and named.get("network_in_velocity", 15) == 15
@@ -74,15 +81,15 @@ def test_a_vector_has_the_metrics_that_its_series_reports(spark):
 
 def test_a_flat_stretch_is_on_neither_side_of_a_crossing(spark, any_layout):
     values = [0.1] * 10 + [5.0] * 5 + [-9.0] * 20 + [30.0] * 5
-    crossings = trends.crossovers(trends.with_moving_averages(order_readings(readings(spark, a=values))))
+    crossings = crossovers(with_moving_averages(order_readings(readings(spark, a=values))))
     assert column(crossings, "direction") == ["down", "up"]
 
 
 @given(st.lists(st.floats(-1e6, 1e6), min_size=1, max_size=40), st.floats(0, 1))
 def test_quantile_is_the_linear_one(values, fraction):
-    found = window_stats.quantile(np.sort([values], axis=1), fraction)
+    found = quantile(np.sort([values], axis=1), fraction)
     assert found[0] == pytest.approx(np.quantile(values, fraction), abs=1e-6)
 
 
 def test_entropy_counts_bits():
-    assert list(window_stats.entropy(np.array([[3, 3, 3, 3], [0, 0, 1, 1], [0, 1, 2, 3]]), 4)) == [0, 1, 2]
+    assert list(entropy(np.array([[3, 3, 3, 3], [0, 0, 1, 1], [0, 1, 2, 3]]), 4)) == [0, 1, 2]

@@ -6,11 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from earlywarn.jobs import backtest, evaluation, experiments, inference, retraining
+from earlywarn import storage
+from earlywarn.config import THRESHOLD_SAVES
+from earlywarn.experiments import compare_metrics, split_importances, train_and_save, walk_forward
+from earlywarn.inference import backtest, current_risk, recent_alerts, score_all
 from earlywarn.models.bundles import Bundle, Model, load_bundle, read_report, save_bundle
-from earlywarn.operators.readings import order_readings
-from earlywarn.sources import versions
-from earlywarn.sources.tables import SCHEMAS, small_table
+from earlywarn.retraining import evaluate_files, retrain_drifted, retrain_files, retrain_per_series
+from earlywarn.storage import current_path, read_table, small_table
+from earlywarn.timeline import order_readings
 from tests.building import SMALL, START, STEP, host_with_precursors, readings
 from tests.comparing import assert_same_rows
 from tests.odd_tables import random_trees
@@ -33,7 +36,7 @@ def test_retraining_files_and_serving_each_its_own_model(spark, tmp_path, caplog
     folder = write_hosts(tmp_path / "input", full=full, blind=blind, short={"value": [1.0] * 30})
     path = f"{tmp_path}/bundle"
     with caplog.at_level(logging.WARNING):
-        results = {row.series_id: row for row in retraining.retrain_files(spark, folder, path, SMALL).collect()}
+        results = {row.series_id: row for row in retrain_files(spark, folder, path, SMALL).collect()}
 
     assert results["full.csv"].roc_auc > 0.95 and results["full.csv"].recall_met
     assert (results["blind.csv"].threshold, results["blind.csv"].roc_auc) == (0.5, None)
@@ -44,53 +47,53 @@ def test_retraining_files_and_serving_each_its_own_model(spark, tmp_path, caplog
     assert read_report(spark, path, "classes").where("entry = '1'").first().recall == results["full.csv"].recall
 
     live = readings(spark, **{"full.csv": full, "blind.csv": blind, "unknown.csv": full}).drop("label")
-    scores = inference.score_all(live, load_bundle(spark, path), f"{tmp_path}/scores")
+    scores = score_all(live, load_bundle(spark, path), f"{tmp_path}/scores")
     assert dict(scores.groupBy("series_id").count().collect()) == {"full.csv": 877, "blind.csv": 377}
     assert results["full.csv"].threshold in {row.score for row in scores.collect()}
-    replayed = backtest.backtest(live, load_bundle(spark, path), f"{tmp_path}/timeline").where("tp > 0").collect()
+    replayed = backtest(live, load_bundle(spark, path), f"{tmp_path}/timeline").where("tp > 0").collect()
     assert [row.series_id for row in replayed] == ["full.csv"] and replayed[0].precision > 0.8
 
 
 def test_only_drifted_series_get_a_new_model(spark, tmp_path):
     steady, moved = host_with_precursors(1)["value"], host_with_precursors(2)["value"]
     path, thresholds = f"{tmp_path}/bundle", f"{tmp_path}/thresholds"
-    retraining.retrain_per_series(order_readings(readings(spark, steady=steady[:450], moved=moved[:450])), path, SMALL)
+    retrain_per_series(order_readings(readings(spark, steady=steady[:450], moved=moved[:450])), path, SMALL)
     before = models_of(spark, path)
 
     moved[450:] += 0.1
     rows = readings(spark, steady=steady, moved=moved, brief=[1.0, 2.0], unsaved=moved)
     saves = [("steady", START + 450 * STEP, 0.7), ("moved", START + 450 * STEP, 0.7), ("brief", START, None)]
-    saves = small_table(spark, saves, SCHEMAS["threshold_saves"])
-    results = retraining.retrain_drifted(rows, saves, path, thresholds, SMALL)
+    saves = small_table(spark, saves, THRESHOLD_SAVES)
+    results = retrain_drifted(rows, saves, path, thresholds, SMALL)
 
     actions = dict(results.select("series_id", "action").collect())
     assert actions == {"steady": "kept", "moved": "retrained", "brief": "too short"}
     after, chosen = models_of(spark, path), dict(results.select("series_id", "threshold").collect())
     assert after.keys() == before.keys() and after["steady"] == before["steady"] and after["moved"] != before["moved"]
     assert (chosen["steady"], chosen["brief"]) == (0.7, 0.5) and chosen["moved"] != 0.7
-    stored = dict(versions.read_table(spark, thresholds).select("series_id", "threshold").collect())
+    stored = dict(read_table(spark, thresholds).select("series_id", "threshold").collect())
     assert stored == chosen | {"brief": None}
 
 
 def test_drift_never_replaces_a_pooled_model_with_a_few_series(spark, tmp_path):
     pooled = Model("pooled", ("value",), random_trees(np.random.default_rng(1), 34, 1))
     save_bundle(Bundle.of_model(spark, pooled, SMALL), f"{tmp_path}/bundle")
-    saves = small_table(spark, [("a", START, 0.5)], SCHEMAS["threshold_saves"])
+    saves = small_table(spark, [("a", START, 0.5)], THRESHOLD_SAVES)
     with pytest.raises(ValueError, match="must be retrained whole"):
-        retraining.retrain_drifted(readings(spark, a=[1.0, 2.0]), saves, f"{tmp_path}/bundle", f"{tmp_path}/t", SMALL)
+        retrain_drifted(readings(spark, a=[1.0, 2.0]), saves, f"{tmp_path}/bundle", f"{tmp_path}/t", SMALL)
 
 
 def test_the_fleet_report_lists_successes_and_then_their_average(spark, tmp_path):
     calm, report = host_with_precursors(3, 200) | {"label": [0] * 200}, f"{tmp_path}/report"
-    only_calm = evaluation.evaluate_files(spark, write_hosts(tmp_path / "calm", calm=calm), report, SMALL)
+    only_calm = evaluate_files(spark, write_hosts(tmp_path / "calm", calm=calm), report, SMALL)
     assert [row.status for row in only_calm.collect()] == ["No Incidents in data"] and not Path(report).exists()
 
     folder = write_hosts(tmp_path / "input", b=host_with_precursors(1), a=host_with_precursors(2), calm=calm)
-    results = {row.series_id: row for row in evaluation.evaluate_files(spark, folder, report, SMALL).collect()}
+    results = {row.series_id: row for row in evaluate_files(spark, folder, report, SMALL).collect()}
     assert results["AVERAGE"].roc_auc == pytest.approx((results["a.csv"].roc_auc + results["b.csv"].roc_auc) / 2)
     assert results["AVERAGE"].roc_auc > 0.95 and results["calm.csv"].test_size is None
 
-    parts = sorted(Path(versions.current_path(spark, report)).glob("*.csv"))
+    parts = sorted(Path(current_path(spark, report)).glob("*.csv"))
     written = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert [row["series_id"] for row in written] == ["a.csv", "b.csv", "AVERAGE"]
     assert written[0]["threshold"] == f"{results['a.csv'].threshold:.3f}" and written[2]["threshold"] == ""
@@ -98,31 +101,31 @@ def test_the_fleet_report_lists_successes_and_then_their_average(spark, tmp_path
 
 def test_walking_forward_never_peeks_and_resumes(spark, tmp_path):
     series, path = order_readings(readings(spark, a=host_with_precursors(1, 600))), str(tmp_path)
-    done = experiments.walk_forward(series, path, days=1, settings=SMALL)
-    results = experiments.walk_forward(series, path, days=3, settings=SMALL)
+    done = walk_forward(series, path, days=1, settings=SMALL)
+    results = walk_forward(series, path, days=3, settings=SMALL)
 
     # The series starts 48 readings before midnight. The last 6 before each midnight have targets that reach past it.
     days = results.orderBy("day").collect()
     assert [(day.train_size, day.test_size) for day in days] == [(0, 25), (19, 288), (307, 258)]
     assert days[0].roc_auc is None and days[2].roc_auc > 0.9
     assert_same_rows(results.where(results.day == days[2].day), done)
-    assert all(versions.versions(spark, f"{path}/{day.day}") == [1] for day in days)
+    assert all(storage.versions(spark, f"{path}/{day.day}") == [1] for day in days)
 
 
 def test_experiments_find_the_leading_indicator(spark, tmp_path):
     series, path = order_readings(readings(spark, a=host_with_precursors(1), b=host_with_precursors(2))), str(tmp_path)
-    areas = dict(experiments.compare_metrics(series, settings=SMALL).select("variant", "roc_auc").collect())
+    areas = dict(compare_metrics(series, settings=SMALL).select("variant", "roc_auc").collect())
     assert areas["all_metrics"] > 0.95 > areas["cpu_only"]
 
-    experiments.train_and_save(series, path, SMALL)
-    importances = experiments.split_importances(spark, load_bundle(spark, path).shared_model, SMALL.features.lookback)
+    train_and_save(series, path, SMALL)
+    importances = split_importances(spark, load_bundle(spark, path).shared_model, SMALL.features.lookback)
     assert max(importances.collect(), key=lambda row: row.importance).metric == "ram_pct"
 
 
 def test_scoring_checks_the_metrics_that_the_model_names(spark):
     model = Model("wide", ("value", "ram_pct"), random_trees(np.random.default_rng(1), 40, 1))
     with pytest.raises(ValueError, match="lacks: ram_pct"):
-        inference.current_risk(readings(spark, a=[1.0] * 30), Bundle.of_model(spark, model, SMALL))
+        current_risk(readings(spark, a=[1.0] * 30), Bundle.of_model(spark, model, SMALL))
 
 
 @pytest.mark.parametrize("scope", ["history", "window"])
@@ -130,9 +133,9 @@ def test_short_runs_score_as_the_whole_history_does(spark, tmp_path, scope):
     model = Model("cpu", ("value",), random_trees(np.random.default_rng(2), 34, 0.1, count=40))
     bundle = Bundle.of_model(spark, model, SMALL.with_features(ema_scope=scope))
     rows = readings(spark, a=np.random.default_rng(3).uniform(0, 0.04, 200))
-    history = inference.score_all(rows, bundle, str(tmp_path)).orderBy("idx").collect()
-    assert inference.current_risk(rows, bundle).first().score == history[-1].score
+    history = score_all(rows, bundle, str(tmp_path)).orderBy("idx").collect()
+    assert current_risk(rows, bundle).first().score == history[-1].score
 
-    run, warnings = inference.recent_alerts(rows, bundle), [row.score >= 0.5 for row in history[-74:]]
+    run, warnings = recent_alerts(rows, bundle), [row.score >= 0.5 for row in history[-74:]]
     assert run.scored_count == 74
     assert run.alert_count == run.alerts.count() == sum(all(warnings[place - 2 : place + 1]) for place in range(2, 74))

@@ -3,9 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from earlywarn import LabelRule
-from earlywarn.operators.labels import with_labels, with_zscores
-from earlywarn.operators.readings import order_readings
+from earlywarn.config import LabelRule
+from earlywarn.labels import with_labels, with_zscores
+from earlywarn.timeline import order_readings
 from tests.building import column, readings
 
 

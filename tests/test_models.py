@@ -6,18 +6,17 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from earlywarn import TreeParams, limits
-from earlywarn.jobs.retraining import holdout_scores
+from earlywarn.config import TreeParams
+from earlywarn.evaluation import calibrate, sweep
 from earlywarn.models import boosting, distributed
-from earlywarn.models.bundles import Bundle, Model, load_bundle, read_model, save_bundle
-from earlywarn.models.forest import Forest, leaf
+from earlywarn.models.bundles import Bundle, Forest, Model, leaf, load_bundle, read_model, save_bundle
 from earlywarn.models.mllib import trees_from_mllib
 from earlywarn.models.training import fit_per_series, fit_pooled
-from earlywarn.operators import roc
-from earlywarn.operators.readings import order_readings
-from earlywarn.operators.samples import is_train, mark_samples, sample_vectors
-from earlywarn.operators.thresholds import join_thresholds
-from earlywarn.sources.tables import table_path
+from earlywarn.retraining import holdout_scores
+from earlywarn.samples import is_train, mark_samples, sample_vectors
+from earlywarn.scaling import TASK_SAMPLES
+from earlywarn.thresholds import join_thresholds
+from earlywarn.timeline import order_readings
 from tests.building import SMALL, blocks_of, configured, host_with_precursors, readings
 from tests.odd_tables import random_trees
 
@@ -112,7 +111,7 @@ def test_the_cluster_fits_the_same_trees_as_one_process(spark, fleet, monkeypatc
     monkeypatch.setattr(distributed, "BLOCK_SAMPLES", 150)
     settings = SMALL.with_trees(trees=4)
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
-    with configured(spark, blocks_of(700) | small_batches | {limits.TASK_SAMPLES.setting: "0"}):
+    with configured(spark, blocks_of(700) | small_batches | {TASK_SAMPLES.setting: "0"}):
         marked = mark_samples(order_readings(fleet), settings)
         model = fit_pooled(marked, settings)
     samples = sample_vectors(marked, settings, is_train()).toArrow()
@@ -125,9 +124,9 @@ def test_the_cluster_fits_the_same_trees_as_one_process(spark, fleet, monkeypatc
 @pytest.mark.parametrize("learner", ["histogram", "mllib"])
 def test_small_and_large_series_both_learn_their_precursors(spark, fleet, learner):
     settings = SMALL.with_trees(trees=5, learner=learner)
-    with configured(spark, blocks_of(700) | {limits.TASK_SAMPLES.setting: "800"}):
+    with configured(spark, blocks_of(700) | {TASK_SAMPLES.setting: "800"}):
         marked = mark_samples(order_readings(fleet), settings)
-        results = roc.calibrate(roc.sweep(holdout_scores(marked, fit_per_series(marked, settings), settings))).collect()
+        results = calibrate(sweep(holdout_scores(marked, fit_per_series(marked, settings), settings))).collect()
     assert len(results) == 2 and all(row.roc_auc > 0.9 for row in results)
 
 
@@ -171,4 +170,4 @@ def test_a_missing_model_is_an_error(spark, tmp_path, odd_dir):
     with pytest.raises(FileNotFoundError):
         read_model(spark, str(tmp_path / "models"), "cpu")
     with pytest.raises(FileNotFoundError, match="'disk'"):
-        read_model(spark, table_path(odd_dir, "stored_models"), "disk")
+        read_model(spark, f"{odd_dir}/stored_models.parquet", "disk")

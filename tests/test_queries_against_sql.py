@@ -1,11 +1,10 @@
 """Every query that SQL can state returns what its SQL does."""
 
 import importlib
-import importlib.util
 
 import pytest
 
-from earlywarn.plans.catalog import all_queries
+from earlywarn.cli import all_queries
 from tests.building import blocks_of, run_together
 from tests.comparing import assert_same_rows, run_sql
 
@@ -20,9 +19,8 @@ SCENARIOS = {
 def statements() -> dict[str, str]:
     found = {}
     for name, query in all_queries().items():
-        if importlib.util.find_spec(f"{query.__module__}_sql"):
-            constants = vars(importlib.import_module(f"{query.__module__}_sql"))
-            found[name] = constants.get(name.upper()) or constants.get(f"{name.upper()}_WITHOUT_MESSAGE")
+        constants = vars(importlib.import_module(f"{query.__module__.rpartition('.')[0]}.results_sql"))
+        found[name] = constants.get(name.upper()) or constants.get(f"{name.upper()}_WITHOUT_MESSAGE")
     return {name: sql for name, sql in found.items() if sql}
 
 

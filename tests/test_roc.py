@@ -4,10 +4,17 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from earlywarn.operators import roc
-from earlywarn.operators.classification import class_report, with_rates
-from earlywarn.plans.evaluation import approx_fleet_calibration
-from earlywarn.plans.inputs_sql import CASES
+from earlywarn.evaluation import (
+    approx_fleet_calibration,
+    calibrate,
+    class_report,
+    estimate_calibration,
+    roc_points,
+    sweep_rows,
+    with_rates,
+    youden,
+)
+from earlywarn.results_sql import CASES
 from tests.building import readings
 from tests.comparing import run_sql
 
@@ -39,7 +46,7 @@ def test_calibration_worked_out_by_hand(spark):
         backwards={"score": [0.9, 0.1], "target": [0, 1]},
         calm={"score": [0.2, 0.5, 0.9], "target": [0, 0, 0]},
     )
-    rows = roc.calibrate(roc.sweep_rows(cases)).select("series_id", "threshold", "roc_auc", "tp", "fp", "fallback")
+    rows = calibrate(sweep_rows(cases)).select("series_id", "threshold", "roc_auc", "tp", "fp", "fallback")
     assert {series_id: rest for series_id, *rest in rows.collect()} == {
         "tie": [0.6, 0.78125, 3, 1, False],
         "blind": [math.inf, 0.5, 0, 0, False],
@@ -53,14 +60,14 @@ def test_calibration_equals_trying_every_threshold(spark, any_layout):
     for name, size in (("a", 300), ("b", 60), ("c", 6)):
         targets = np.arange(size) % 3 // 2
         fleet[name] = {"score": (random.random(size) + 0.3 * targets).round(2), "target": targets}
-    for row in roc.calibrate(roc.sweep_rows(readings(spark, **fleet))).collect():
+    for row in calibrate(sweep_rows(readings(spark, **fleet))).collect():
         scores, targets = fleet[row.series_id].values()
         assert row.roc_auc == pytest.approx(area_by_pairs(scores, targets))
         assert row.threshold == max([*scores, math.inf], key=lambda score: (youden_j(scores, targets, score), score))
 
 
 def test_a_curve_drops_the_points_between_equal_steps(spark):
-    points = roc.roc_points(roc.sweep_rows(readings(spark, a=WORKED))).select("threshold", "tp", "fp").collect()
+    points = roc_points(sweep_rows(readings(spark, a=WORKED))).select("threshold", "tp", "fp").collect()
     expected = [(math.inf, 0, 0), (0.9, 1, 0), (0.8, 2, 1), (0.6, 3, 1), (0.4, 3, 2), (0.3, 4, 2), (0.1, 4, 4)]
     assert sorted(map(tuple, points), reverse=True) == expected
 
@@ -68,7 +75,7 @@ def test_a_curve_drops_the_points_between_equal_steps(spark):
 def test_youden_merit_is_exact_for_trillions_of_cases(spark):
     many = 10**12
     counts = spark.createDataFrame([(many + 1, many, 3 * many, 3 * many)], ["tp", "fp", "positives", "negatives"])
-    assert counts.select(roc.youden()).first()[0] == 3 * 10**12
+    assert counts.select(youden()).first()[0] == 3 * 10**12
 
 
 def test_rates_and_class_report(spark):
@@ -85,7 +92,7 @@ def test_the_estimate_holds_for_scores_crowded_near_zero_and_in_ties(spark):
     random = np.random.default_rng(5)
     targets = (random.random(30_000) < 0.02).astype(int)
     scores = np.where(random.random(30_000) < 0.33, 1e-9, 1e-9 * np.exp(random.normal(targets, 1)))
-    estimate = roc.estimate_calibration(readings(spark, a={"score": scores, "target": targets})).first()
+    estimate = estimate_calibration(readings(spark, a={"score": scores, "target": targets})).first()
     assert_close_estimate(estimate, scores, targets)
 
 

@@ -2,9 +2,17 @@ from collections import Counter
 
 import pytest
 
-from earlywarn import FeatureSpec, Settings, TreeParams
-from earlywarn.operators import samples
-from earlywarn.operators.readings import order_readings
+from earlywarn.config import FeatureSpec, Settings, TreeParams
+from earlywarn.samples import (
+    backtest_slice,
+    class_balance,
+    evaluation_status,
+    mark_samples,
+    with_incident_ahead,
+    with_split,
+    with_target,
+)
+from earlywarn.timeline import order_readings
 from tests.building import column, readings
 
 TINY = Settings(features=FeatureSpec(lookback=8), horizon=2)
@@ -16,23 +24,23 @@ def marked(length, *incidents):
 
 def test_a_target_excludes_its_own_row_and_needs_a_full_horizon(spark, any_layout):
     series = order_readings(readings(spark, a=marked(12, 7, 11)))
-    assert column(samples.with_target(series, 2), "target") == [0, 0, 0, 0, 0, 1, 1, 0, 0, 1, None, None]
-    assert column(samples.with_incident_ahead(series, {"outcome": 2}), "outcome")[9:] == [1, 1, 0]
+    assert column(with_target(series, 2), "target") == [0, 0, 0, 0, 0, 1, 1, 0, 0, 1, None, None]
+    assert column(with_incident_ahead(series, {"outcome": 2}), "outcome")[9:] == [1, 1, 0]
 
 
 def test_two_weeks_of_readings_split_and_slice(spark):
     series = order_readings(readings(spark, a=list(map(float, range(4032)))))
-    assert Counter(column(samples.with_split(series), "split")) == {None: 293, "train": 2991, "test": 748}
-    assert Counter(column(samples.with_split(series, gap=6), "split")) == {None: 299, "train": 2991, "test": 742}
-    recent = column(samples.backtest_slice(series), "value")
+    assert Counter(column(with_split(series), "split")) == {None: 293, "train": 2991, "test": 748}
+    assert Counter(column(with_split(series, gap=6), "split")) == {None: 299, "train": 2991, "test": 742}
+    recent = column(backtest_slice(series), "value")
     assert len(recent) == 1095 and recent[287] == 3224
 
 
 def test_a_short_series_is_an_error_only_on_request(spark):
     series = order_readings(readings(spark, a=[1.0] * 9))
-    assert column(samples.with_split(series, TINY), "split") == [None] * 9
+    assert column(with_split(series, TINY), "split") == [None] * 9
     with pytest.raises(Exception, match="a is too short for a sample"):
-        column(samples.with_split(series, TINY, strict=True), "split")
+        column(with_split(series, TINY, strict=True), "split")
 
 
 def test_every_status(spark):
@@ -47,8 +55,8 @@ def test_every_status(spark):
         silent={"value": [None] * 40, "label": [1] * 40},
     )
     all_series = fleet.select("series_id").distinct()
-    balance = samples.class_balance(samples.mark_samples(order_readings(fleet), TINY), all_series)
-    assert dict(balance.select("series_id", samples.evaluation_status()).collect()) == {
+    balance = class_balance(mark_samples(order_readings(fleet), TINY), all_series)
+    assert dict(balance.select("series_id", evaluation_status()).collect()) == {
         "short": "Too short",
         "silent": "Too short",
         "single": "No Incidents in Test Set",

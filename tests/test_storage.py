@@ -5,10 +5,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from earlywarn import LabelRule
-from earlywarn.jobs import upkeep
-from earlywarn.sources import files, versions
-from earlywarn.sources.tables import SCHEMAS, small_table
+from earlywarn import storage
+from earlywarn.config import CPU_READINGS, LabelRule
+from earlywarn.storage import (
+    OwnFolders,
+    current_path,
+    current_version,
+    next_version,
+    publishing,
+    read_table,
+    replace_table,
+    scratch_path,
+    shared_folder,
+    small_table,
+)
+from earlywarn.upkeep import merge_deliveries, refresh_labels, upsert_threshold_table
 from tests.building import START, readings
 from tests.comparing import assert_same_rows
 
@@ -16,44 +27,44 @@ DAY = timedelta(days=1)
 
 
 def test_scratch_and_checkpoints_lie_in_the_shared_folder(spark):
-    shared = files.shared_folder(spark).removeprefix("file:")
-    assert shared in files.scratch_path(spark, "anything") and shared in spark.sparkContext.getCheckpointDir()
+    shared = shared_folder(spark).removeprefix("file:")
+    assert shared in scratch_path(spark, "anything") and shared in spark.sparkContext.getCheckpointDir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        files.shared_folder(session)
+        shared_folder(session)
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
-        versions.read_table(spark, table)
-    versions.replace_table(spark.range(3), table)
-    with pytest.raises(InterruptedError), versions.next_version(spark, table) as folder:
+        read_table(spark, table)
+    replace_table(spark.range(3), table)
+    with pytest.raises(InterruptedError), next_version(spark, table) as folder:
         spark.range(9).write.mode("append").parquet(folder)
         raise InterruptedError
-    assert versions.read_table(spark, table).count() == 3
-    assert versions.replace_table(spark.range(5), table).count() == 5
+    assert read_table(spark, table).count() == 3
+    assert replace_table(spark.range(5), table).count() == 5
 
 
 def test_publishing_never_overwrites(spark, tmp_path):
     (tmp_path / "taken").mkdir()
-    with pytest.raises(FileExistsError), files.publishing(spark, str(tmp_path / "taken")) as folder:
+    with pytest.raises(FileExistsError), publishing(spark, str(tmp_path / "taken")) as folder:
         Path(folder, "new").touch()
     assert not list((tmp_path / "taken").iterdir())
 
 
 def test_a_job_clears_up_only_its_own_folders(spark, tmp_path):
     (tmp_path / "step-0").mkdir()
-    own = files.OwnFolders(spark)
+    own = OwnFolders(spark)
     for step in (1, 2, 3):
         with own.publishing(f"{tmp_path}/step-{step}"):
             pass
     own.keep_newest(1)
-    assert files.children(spark, str(tmp_path), "step-") == ["step-0", "step-3"]
+    assert storage.children(spark, str(tmp_path), "step-") == ["step-0", "step-3"]
 
 
 def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, tmp_path):
@@ -64,16 +75,16 @@ def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, t
         (3, "a", START + DAY, 3.0, START + DAY),
         (0, "a", START, float("nan"), START + 2 * DAY),
     ]
-    deliveries = small_table(spark, rows + rows[:1], SCHEMAS["cpu_readings"])
-    upkeep.merge_deliveries(deliveries.where("reading_id IN (1, 2)"), history)
+    deliveries = small_table(spark, rows + rows[:1], CPU_READINGS)
+    merge_deliveries(deliveries.where("reading_id IN (1, 2)"), history)
     for _ in range(2):
-        merged = upkeep.merge_deliveries(deliveries, history)
+        merged = merge_deliveries(deliveries, history)
         assert dict(merged.select("reading_id", "value").collect()) == {0: None, 3: 3.0}
-        assert versions.current_version(spark, history) == 4
-    rewritten = files.children(spark, f"{versions.current_path(spark, history)}/rows", "folder=")
+        assert current_version(spark, history) == 4
+    rewritten = storage.children(spark, f"{current_path(spark, history)}/rows", "folder=")
     assert rewritten == [f"folder={START.date()}"]
 
-    replayed = upkeep.merge_deliveries(small_table(spark, rows[:1], SCHEMAS["cpu_readings"]), history)
+    replayed = merge_deliveries(small_table(spark, rows[:1], CPU_READINGS), history)
     assert_same_rows(replayed, merged)
 
 
@@ -81,13 +92,13 @@ def test_new_readings_can_change_old_labels_but_only_once(spark, tmp_path):
     table, rule = str(tmp_path / "labels"), LabelRule(window=20, incidents_wanted=1)
     rows = readings(spark, a=[0.0] * 9 + [1.0] + [0.0] * 30 + [9.0])
     is_new = F.col("reading_id") >= 40
-    first = upkeep.refresh_labels(rows.where(~is_new), table, rule)
+    first = refresh_labels(rows.where(~is_new), table, rule)
     assert [row.reading_id for row in first.where("label = 1").collect()] == [9]
 
-    refreshed = upkeep.refresh_labels(rows.where(is_new), table, rule)
+    refreshed = refresh_labels(rows.where(is_new), table, rule)
     changes = refreshed.where("action != 'kept'").select("reading_id", "label", "action").collect()
     assert sorted(map(tuple, changes)) == [(9, 0, "updated"), (40, 1, "inserted")]
-    again = upkeep.refresh_labels(rows.where(is_new), table, rule)
+    again = refresh_labels(rows.where(is_new), table, rule)
     assert_same_rows(again, refreshed.withColumn("action", F.lit("kept")))
 
 
@@ -96,8 +107,8 @@ def test_an_upsert_builds_on_the_stored_table(spark, tmp_path):
         return small_table(spark, per_series.items(), "series_id string, threshold double")
 
     path = str(tmp_path / "thresholds")
-    upkeep.upsert_threshold_table(table(a=0.2), path, start_from=table(a=0.1, b=None))
-    stored = upkeep.upsert_threshold_table(table(c=0.3), path, start_from=table(ignored=0.9))
+    upsert_threshold_table(table(a=0.2), path, start_from=table(a=0.1, b=None))
+    stored = upsert_threshold_table(table(c=0.3), path, start_from=table(ignored=0.9))
     assert {row.series_id: (row.threshold, row.action) for row in stored.collect()} == {
         "a": (0.2, "kept"),
         "b": (None, "kept"),

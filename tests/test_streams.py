@@ -6,21 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from earlywarn.jobs.inference import usable_series, with_scored_alerts
-from earlywarn.jobs.retraining import retrain_per_series
-from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Model, load_bundle, save_bundle
-from earlywarn.models.forest import leaf
-from earlywarn.operators.features import PRIMARY_FEATURES, with_primary_features
-from earlywarn.operators.readings import order_finite, order_readings
-from earlywarn.sources import files
-from earlywarn.sources.tables import small_table
-from earlywarn.sources.versions import read_table
+from earlywarn import storage
+from earlywarn.features import PRIMARY_FEATURES, with_primary_features
+from earlywarn.inference import usable_series, with_scored_alerts
+from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Model, leaf, load_bundle, save_bundle
+from earlywarn.retraining import retrain_per_series
+from earlywarn.storage import read_table, small_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream
-from earlywarn.streaming.baseline import BaselineStream
-from earlywarn.streaming.features import FeatureStream
-from earlywarn.streaming.feeds import feed_schema, is_late, open_feed, read_appended
-from earlywarn.streaming.fleet_files import FleetFileStream, read_fleet_table
-from earlywarn.streaming.replay import deliver, replay
+from earlywarn.streaming.features import BaselineStream, FeatureStream, FleetFileStream, read_fleet_table
+from earlywarn.streaming.ordered import deliver, feed_schema, is_late, open_feed, read_appended, replay
+from earlywarn.timeline import order_finite, order_readings
 from tests.building import SMALL, START, blocks_of, column, configured, host_with_precursors, readings
 from tests.comparing import assert_same_rows
 
@@ -70,7 +65,7 @@ def test_each_series_is_served_its_own_model_as_in_batch(spark, tmp_path):
     replay(rows, f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, *outputs))
 
     bundle, shown = load_bundle(spark, path), ["series_id", "idx", "score", "threshold", "streak"]
-    batch = with_scored_alerts(usable_series(rows.where(~is_late()), bundle), bundle).rows.where("alert")
+    batch = with_scored_alerts(usable_series(rows.where(~is_late()), bundle), bundle).rows.where(F.col("alert"))
     assert batch.select("series_id").distinct().count() == 2
     assert_same_rows(read_appended(spark, f"{tmp_path}/alerts").select(shown), batch.select(shown))
 
@@ -126,7 +121,7 @@ def test_readings_are_held_for_an_hour_and_all_are_accounted_for(spark, tmp_path
     stream.catch_up()
     assert scored() == [0, 1, 2, 3, 4]
     assert stream.progress().counts == {"accepted": 6, "late": 1, "missing": 1, "overtaken": 1}
-    assert len(files.children(spark, f"{tmp_path}/state/ledgers", "step-")) == 2
+    assert len(storage.children(spark, f"{tmp_path}/state/ledgers", "step-")) == 2
 
 
 def test_a_new_bundle_is_taken_up_with_the_streak_intact(spark, tmp_path):

@@ -2,11 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earlywarn import Timeline
-from earlywarn.operators.labels import with_labels
-from earlywarn.operators.readings import latest_rows, order_finite, order_readings
-from earlywarn.operators.samples import is_sample, mark_samples, sample_vectors
-from earlywarn.sources.tables import load
+from earlywarn.labels import with_labels
+from earlywarn.samples import is_sample, mark_samples, sample_vectors
+from earlywarn.timeline import Timeline, latest_rows, order_finite, order_readings
 from tests.building import SMALL, START, blocks_of, column, configured, readings
 
 VALUES = [float(place * 7 % 11) for place in range(40)]
