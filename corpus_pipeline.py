@@ -13,7 +13,7 @@ from earlywarn.llm.mixing import mix_sources, rotating_weights
 from earlywarn.llm.near_duplicates import near_duplicate_groups
 from earlywarn.llm.quality import judge_quality
 from earlywarn.llm.token_store import store_and_check
-from earlywarn.sources.files import scratch_path
+from earlywarn.storage import scratch_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

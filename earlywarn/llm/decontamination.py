@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_slices
-from earlywarn.sources.files import checkpoint
-from earlywarn.sources.tables import arrow_schema
+from earlywarn.storage import arrow_schema, checkpoint
 
 FINDING_TYPE = (
     "struct<n_words: bigint, longest_match: int, item_ids: array<string>, "

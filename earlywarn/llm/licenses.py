@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import NOT_ALPHANUMERIC, split_words, text_slices
-from earlywarn.sources.files import checkpoint
-from earlywarn.sources.tables import arrow_schema, small_table
+from earlywarn.storage import arrow_schema, checkpoint, small_table
 
 
 class Template(NamedTuple):

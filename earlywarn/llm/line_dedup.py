@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import NOT_ALPHANUMERIC, text_slices
-from earlywarn.sources.files import checkpoint
-from earlywarn.sources.tables import arrow_schema
+from earlywarn.storage import arrow_schema, checkpoint
 
 # What ends a unit. The break belongs to the unit before it, and is removed with it.
 UNIT_BREAKS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*+\n)++"}

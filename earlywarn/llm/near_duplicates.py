@@ -20,11 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlywarn.limits import tasks_for
 from earlywarn.llm.words import WHITE_SPACE, split_words
-from earlywarn.operators.lookups import join_lookup, salt_of
-from earlywarn.sources.files import checkpoint, scratch_folder
-from earlywarn.sources.tables import arrow_schema
+from earlywarn.scaling import join_lookup, salt_of, tasks_for
+from earlywarn.storage import arrow_schema, checkpoint, scratch_folder
 
 # A node is one distinct text of one block. Of its ``size`` shingles, ``unique`` occur nowhere else. The rest are listed
 # in ``shared``, rarest first: on one of the node's rows, and only if they are enough for a link.

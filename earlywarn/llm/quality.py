@@ -15,10 +15,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlywarn.limits import tasks_for
 from earlywarn.llm.words import WORD_PATTERN
-from earlywarn.operators.lookups import is_small, join_lookup, join_salted, salt_of
-from earlywarn.sources.files import checkpoint
+from earlywarn.scaling import is_small, join_lookup, join_salted, salt_of, tasks_for
+from earlywarn.storage import checkpoint
 
 SYMBOL_PATTERN = "[#*$%&|<>]"
 REPEAT_WORDS = 8

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import text_slices
-from earlywarn.sources.files import checkpoint
-from earlywarn.sources.tables import arrow_schema
+from earlywarn.storage import arrow_schema, checkpoint
 
 _KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 LEAD_SCHEMA = f"{_KEY}, fingerprints array<bigint>, counts array<int>"

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from earlywarn import storage
 from earlywarn.llm.words import WHITE_SPACE, split_words, text_slices
-from earlywarn.operators.lookups import join_lookup, salt_of
-from earlywarn.sources import files
-from earlywarn.sources.tables import arrow_schema
+from earlywarn.scaling import join_lookup, salt_of
+from earlywarn.storage import arrow_schema, scratch_path
 
 CHUNK_SCHEMA = (
     "shard int, offset bigint, n_ids bigint, n_bytes bigint, "
@@ -200,7 +200,7 @@ def write_token_store(
         F.array_max("doc_ids").alias("last_doc_id"),
     )
     index.write.parquet(f"{path}/index")
-    files.write_json(spark, f"{path}/format.json", asdict(plane_format))
+    storage.write_json(spark, f"{path}/format.json", asdict(plane_format))
 
 
 def read_token_store(spark: SparkSession, path: str, doc_range: tuple[int, int] | None = None) -> DataFrame:
@@ -208,7 +208,7 @@ def read_token_store(spark: SparkSession, path: str, doc_range: tuple[int, int]
 
     With ``doc_range``, a first and a last id, the index picks the chunks that have to be decompressed.
     """
-    plane_format = PlaneFormat(**files.read_json(spark, f"{path}/format.json"))
+    plane_format = PlaneFormat(**storage.read_json(spark, f"{path}/format.json"))
     schema = arrow_schema(DOCUMENT_SCHEMA)
 
     def decode_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,4 +251,4 @@ def store_and_check(docs: DataFrame, path: str, tokenizer_dir: str | None = None
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the token ids of all documents, and read back each one's place, length and checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return store_and_check(docs, files.scratch_path(spark, "token-store"))
+    return store_and_check(docs, scratch_path(spark, "token-store"))

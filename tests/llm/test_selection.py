@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from earlywarn.llm import mixing, quality
-from earlywarn.operators.lookups import salt_of
-from earlywarn.sources.tables import small_table
+from earlywarn.scaling import salt_of
+from earlywarn.storage import small_table
 from tests.building import NO_BROADCASTS, configured
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, documents, prose
