@@ -1,4 +1,4 @@
-"""Removing lines or paragraphs that occur earlier in the corpus, by their digests.
+"""Removing lines, paragraphs or sentences that occur earlier in the corpus, by their digests.
 
 Only digests and offsets are shuffled by content. The earliest occurrence of a digest is a minimum, which Spark combines
 before the shuffle, so a line that a third of all documents share never meets in one task.
@@ -17,23 +17,31 @@ from earlywarn.llm.words import NOT_ALPHANUMERIC, text_slices
 from earlywarn.storage import arrow_schema, checkpoint
 
 # What ends a unit. The break belongs to the unit before it, and is removed with it.
-UNIT_BREAKS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*+\n)++"}
-
-UNIT_SCHEMA = "key struct<doc_id: bigint, text_hash: bigint>, rank double, start int, end int, digest binary"
+UNIT_BREAKS = {
+    "paragraph": r"\n(?:[ \t\r]*+\n)++",
+    "line": r"\n",
+    # Lines, cut again after each sentence of 32 characters or more that as many follow. The cuts depend only on the
+    # text around them, so a passage that is pasted into the middle of a line falls into the same units everywhere.
+    "sentence": r"[.!?\n](?:(?<=\n)|(?<=[^.!?\n]{32}.)\x20++(?=[^\n]{32}))",
+}
+
+UNIT_SCHEMA = """key struct<doc_id: bigint, text_hash: bigint>, rank double,
+    units array<struct<start: int, end: int, digest: binary>>"""
 RESULT_SCHEMA = "doc_id bigint, text string, removed array<struct<start: int, end: int, kept_in: bigint>>"
 
 
 def remove_repeated_units(
     docs: DataFrame, unit: str = "line", min_bytes: int = 20, rank: Column | None = None
 ) -> DataFrame:
-    """Keep the earliest occurrence of every line or paragraph of ``docs`` (``doc_id``, ``text``), and cut the others.
+    """Keep the earliest occurrence of every ``unit`` of ``docs`` (``doc_id``, ``text``), and cut the others.
 
     Units are compared after NFKC and case folding, without ASCII punctuation and white space. Those that are then under
     ``min_bytes`` long always stay: blank lines and short replies repeat by chance. Occurrences are ranked by the number
     ``rank`` (such as a priority of the source), then by ``doc_id``, with nulls last, and then by place in the text.
 
     Returns one row for each input row: ``doc_id``, the remaining ``text``, and ``removed``, which lists each cut by its
-    code points in the original text (``end`` is exclusive) with the document that it is ``kept_in``.
+    code points in the original text (``end`` is exclusive) with the document that it is ``kept_in``. Adjacent units
+    that are kept in the same document make one cut.
 
     A null text stays null and an empty table gives no rows. Different texts with one id are ranked by their hashes.
     Rows that repeat both id and text are one document, and get the same result.
@@ -41,64 +49,71 @@ def remove_repeated_units(
     unit_break = re.compile(UNIT_BREAKS[unit])
     unit_schema, result_schema = arrow_schema(UNIT_SCHEMA), arrow_schema(RESULT_SCHEMA)
 
+    def units_of(text: str) -> Iterator[tuple[int, int, bytes]]:
+        ends = [match.end() for match in unit_break.finditer(text)]
+        for start, end in zip([0, *ends], [*ends, len(text)]):
+            folded = unicodedata.normalize("NFKC", text[start:end]).casefold()
+            content = folded.encode().translate(None, NOT_ALPHANUMERIC)
+            if content and len(content) >= min_bytes:
+                yield start, end, xxhash.xxh3_128_digest(content)
+
     def digest_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            found = []
-            for row, text in enumerate(batch["text"].fill_null("").to_pylist()):
-                ends = [match.end() for match in unit_break.finditer(text)]
-                for start, end in zip([0, *ends], [*ends, len(text)]):
-                    folded = unicodedata.normalize("NFKC", text[start:end]).casefold()
-                    content = folded.encode().translate(None, NOT_ALPHANUMERIC)
-                    if content and len(content) >= min_bytes:
-                        found.append((row, start, end, xxhash.xxh3_128_digest(content)))
-            if found:
-                rows, *columns = map(list, zip(*found))
-                yield pa.record_batch([*batch.select(["key", "rank"]).take(rows).columns, *columns], schema=unit_schema)
+            found = [list(units_of(text or "")) for text in batch["text"].to_pylist()]
+            yield pa.record_batch([batch["key"], batch["rank"], found], schema=unit_schema)
 
     def cut_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            texts = batch["text"].to_pylist()
-            for row, cuts in enumerate(batch["removed"].to_pylist()):
-                if cuts:
-                    kept = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
-                    texts[row] = "".join(texts[row][start:end] for start, end in kept)
-            yield pa.record_batch([batch["doc_id"], texts, batch["removed"]], schema=result_schema)
+            remaining, removed = [], []
+            for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
+                cuts = []
+                for repeat in repeats or []:
+                    if cuts and (cuts[-1]["end"], cuts[-1]["kept_in"]) == (repeat["start"], repeat["kept_in"]):
+                        cuts[-1]["end"] = repeat["end"]
+                    else:
+                        cuts.append(repeat)
+                gaps = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
+                remaining.append(text and "".join(text[start:end] for start, end in gaps))
+                removed.append(cuts)
+            yield pa.record_batch([batch["doc_id"], remaining, removed], schema=result_schema)
 
     texts = docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key"),
         F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf"))).alias("rank"),
         F.make_valid_utf8("text").alias("text"),
     )
-    units = checkpoint(texts.mapInArrow(digest_units, UNIT_SCHEMA))
+    units = checkpoint(texts.mapInArrow(digest_units, UNIT_SCHEMA)).select("key", "rank", F.inline("units"))
 
+    # Most units occur once. Counting bare digests sets them aside before any occurrences are ranked. The tables are
+    # stored, so that the joins are between plain shuffles, in which adaptive execution splits a frequent digest.
+    repeated = checkpoint(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    occurrences = checkpoint(units.join(repeated, "digest", "left_semi"))
     place = F.struct("rank", F.isnull("key.doc_id").alias("unnamed"), "key", "start")
-    # Stored, so that both sides of the join are plain shuffles and adaptive execution can split a frequent digest.
-    earliest = checkpoint(
-        units.groupBy("digest")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    cut = F.struct("start", "end", F.col("earliest.key.doc_id").alias("kept_in"))
-    cuts = (
-        units.join(earliest, "digest")
+    earliest = checkpoint(occurrences.groupBy("digest").agg(F.min(place).alias("earliest")))
+
+    repeat = F.struct("start", "end", F.col("earliest.key.doc_id").alias("kept_in"))
+    later = (
+        occurrences.join(earliest, "digest")
         .where((F.col("key") != F.col("earliest.key")) | (F.col("start") != F.col("earliest.start")))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(cut)).alias("removed"))
-    )
-    return (
-        texts.join(cuts, "key", "left")
-        .select("key.doc_id", "text", F.coalesce("removed", F.array()).alias("removed"))
-        .mapInArrow(cut_units, RESULT_SCHEMA)
+        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
     )
+    return texts.join(later, "key", "left").select("key.doc_id", "text", "repeats").mapInArrow(cut_units, RESULT_SCHEMA)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, with the original offsets of what was cut."""
+    """Every document without the lines that occur earlier in the corpus, with the original offsets of what was cut.
+
+    Long lines are taken sentence by sentence, since copied passages often begin and end inside one. The longest cut
+    tells such a passage from a line of boilerplate.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return remove_repeated_units(docs).select(
+    lengths = F.transform("removed", lambda cut: (cut.end - cut.start).cast("long"))
+    return remove_repeated_units(docs, unit="sentence").select(
         "doc_id",
-        F.size("removed").cast("long").alias("n_removed_lines"),
-        F.aggregate("removed", F.lit(0).cast("long"), lambda n, cut: n + cut.end - cut.start).alias("n_removed_chars"),
+        F.size("removed").cast("long").alias("n_cuts"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length).alias("n_removed_chars"),
+        F.zeroifnull(F.array_max(lengths)).alias("longest_cut"),
         F.array_join(F.transform("removed", lambda cut: F.concat_ws(":", cut.start, cut.end)), ",").alias("removed"),
         "text",
     )

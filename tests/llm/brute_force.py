@@ -27,6 +27,18 @@ def runs(words, width):
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
 
 
+def sentence_units(text):
+    """The lines, cut after each sentence of 32 characters that as many follow."""
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
+        start = after_mark = 0
+        for mark in re.finditer("[.!?]( *)", line):
+            if mark[1] and mark.start() - after_mark >= 32 and len(line.rstrip("\n")) - mark.end() >= 32:
+                yield line[start : mark.end()]
+                start = mark.end()
+            after_mark = mark.start() + 1
+        yield line[start:]
+
+
 def base_statistics(text):
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
