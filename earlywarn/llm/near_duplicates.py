@@ -12,6 +12,7 @@ plain shuffles, which adaptive execution splits.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -71,13 +72,13 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     """
     spark, salt = docs.sparkSession, salt_of("doc_id", "text_hash")
     with scratch_folder(spark, "shingle-sets") as folder:
-        _ordered_sets(docs, rule).write.option("parquet.enable.dictionary", "false").parquet(folder)
-        rows = spark.read.schema(SET_SCHEMA).parquet(folder)
+        _ordered_sets(docs, rule).write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/sets")
+        rows = spark.read.schema(SET_SCHEMA).parquet(f"{folder}/sets")
         sets = rows.where(F.isnotnull("matches"))
 
-        gathered = connected_components(_verify(_likely_partners(sets, rule), sets, rule))
+        gathered = connected_components(_verify(_likely_partners(sets, rule), sets, rule), f"{folder}/gathered")
         links = _verify(_candidates(sets, gathered, rule), sets, rule).select("node", "other")
-        roots = connected_components(links.unionByName(gathered))
+        roots = connected_components(links.unionByName(gathered), f"{folder}/roots")
 
         members = join_lookup(rows.select("doc_id", "text_hash", "size", "node"), roots, "node", salt)
         members = checkpoint(members.select("doc_id", "text_hash", "size", F.coalesce("other", "node").alias("group")))
@@ -338,16 +339,22 @@ def _verify(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """From links between ``node`` and ``other``, one link from each node to the smallest that it is connected with.
 
     Large-star and small-star steps alternate until the links form stars (Kiveris and others 2014). The rounds grow with
     the logarithm of a component's size, and no step gathers the neighbours of a node.
+
+    Each round's links are a table under the new path ``folder``. A checkpoint would hand on Spark's estimate of their
+    size, which every join squares, until planning took longer than the rounds themselves.
     """
-    edges = checkpoint(links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")))
-    tasks = tasks_for(links.sparkSession, edges.count())
-    edges = edges.coalesce(tasks)
-    while True:
+    spark = links.sparkSession
+    edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    for number in count():
+        edges.write.parquet(f"{folder}/{number}")
+        edges = spark.read.schema("node bigint, other bigint").parquet(f"{folder}/{number}")
+        tasks = tasks_for(spark, edges.count())
+
         # In a star, a node that points to a smaller one has no other link.
         unsettled = (
             edges.select(F.posexplode(F.array("node", "other")).alias("side", "end"))
@@ -366,7 +373,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
         lowest = checkpoint(hooked.groupBy("node").agg(F.min("other").alias("lowest")).coalesce(tasks))
-        edges = checkpoint(
+        edges = (
             hooked.join(lowest, "node")
             .coalesce(tasks)
             .select(F.explode(F.array("node", "other")).alias("end"), "lowest")
