@@ -98,6 +98,7 @@ ACCOUNTS_AND_SECRETS = (
         80,
         ("iban", "account", "bank", "transfer"),
     ),
+    Recognizer("access_key", r"AKIA[A-Z0-9]{16}\b", lambda match: F.lit(True), 80, ("aws", "key", "access")),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -117,9 +118,12 @@ ACCOUNTS_AND_SECRETS = (
 
 RECOGNIZERS = CONTACT_AND_CARD + ACCOUNTS_AND_SECRETS
 
+# What every valid match of these contains.
+SCREEN = "[0-9@]|AKIA"
+
 
 def find_personal_data(
-    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5, screen: str = "[0-9@]"
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5, screen: str = SCREEN
 ) -> DataFrame:
     """Find personal data in the whole texts of ``docs`` (``doc_id``, ``text``).
 

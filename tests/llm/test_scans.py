@@ -36,6 +36,7 @@ def test_checksums_and_context_decide_what_is_masked(spark):
         "SSN 123-45-6789": "SSN [SSN]",
         "Part 123-45-6789 and 000-45-6789": None,
         'api_key = "a1b2c3d4e5f6a7b8c9d0e1f2"': 'api_key = "[SECRET]"',
+        f"use AKIA{'X' * 16} here": "use [ACCESS_KEY] here",
         "commit: a1b2c3d4e5f6a7b8c9d0e1f2": None,
         "\ufeff\U0001f600 root@10.0.0.1\ufeff é 10.0.0.2": "\ufeff\U0001f600 [EMAIL]\ufeff é [IP]",
         None: None,
@@ -132,7 +133,8 @@ def test_long_matches_are_cut_and_covered_documents_rejected(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    found = decontamination.decontaminate(documents(spark, ODD_DOCS), small_table(spark, [], "item_id int, text string"))
+    no_items = small_table(spark, [], "item_id int, text string")
+    found = decontamination.decontaminate(documents(spark, ODD_DOCS), no_items)
     assert [row.leak.clean_text == row.text for row in found.collect()] == [True] * len(ODD_DOCS)
 
 
