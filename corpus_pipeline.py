@@ -5,6 +5,8 @@ result as Parquet and reads it back for the next, so a lost executor never costs
 All stages but the last return the columns that they are given, and all give no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,3 +110,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir, **options).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a store of token ids.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage and the token store")
+    paths = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), paths.tables, paths.output)

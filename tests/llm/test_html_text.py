@@ -19,6 +19,7 @@ BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 5)}</a>' for n in range(10, 30)) + "</ul>"
 NOTE = prose(4, 20)
 REMARKS = "".join(f"<div><b>Reader</b><p>{prose(n, 45)}</p></div>" for n in range(40, 48))
+FRAGMENTS = [*"<p> </p> <div> </div> <h1> <svg> </svg> <li> <nav> <![ <!-- < &# x".split(), LINKS]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Headline</h1></header>{BODY}
@@ -43,8 +44,9 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_markup_and_references_leave_plain_text():
     page = """<article><h1>Caf&eacute; &amp;lt;</h1><!-- <p>no --><script>"</p>no"</script><style>no{}</style>
-        <p>un<b>bro</b>ken,\n\t <a href=x>linked</a> &#x1F600;<span hidden>no</span> text<br>next<p style="display: none">no
-        <h2>Part</h2><ul><li>one<li>two</ul><blockquote>said</blockquote><form><p>no</form><button>no</button>"""
+        <p>un<b>bro</b>ken,\n\t <a href=x>linked</a> &#x1F600;<span hidden>no</span> text<br>next
+        <p style="display: none">no<h2>Part</h2><ul><li>one<li>two</ul><blockquote>said</blockquote>
+        <form><p>no</form><button>no</button>"""
     assert main_text(page) == "Café &lt; unbroken, linked \U0001f600 text next Part one two said"
 
 
@@ -55,7 +57,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <svg> </svg> <li> <nav> <![ <!-- < &# x".split() + [LINKS])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -14,7 +14,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     item = prose(500, 30)
     clean = [(doc_id, prose(doc_id, 200), "en", ("a", "b", None)[doc_id % 3]) for doc_id in range(90)]
     # The first text is deliberately corrupted.
-    planted = [prose(100, 200).replace(" ", "$$$ "), clean[0][1], edited(clean[1][1], 0, 2), f"{prose(103, 200)} {item}"]
+    planted = [prose(100, 200).replace(" ", "$$$ "), clean[0][1], edited(clean[1][1], 0, 2)]
+    planted.append(f"{prose(103, 200)} {item}")
     docs = documents(spark, [*clean, *enumerate(planted, 100), *ODD_DOCS])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     small_table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -58,9 +58,9 @@ def test_each_document_is_judged_by_the_nearest_large_population(judged):
 
 
 def test_estimates_recover_a_contaminated_normal_population(spark):
-    draw = np.random.default_rng(0)
-    mixing_matrix = np.eye(6) + np.triu(np.full((6, 6), 0.5), 1)
-    vectors = np.vstack([draw.normal(size=(9_000, 6)) @ mixing_matrix + 5, draw.normal(30, 1, size=(500, 6))])
+    draw, width = np.random.default_rng(0), len(quality.LEAST_SPREAD)
+    mixing_matrix = np.eye(width) + np.triu(np.full((width, width), 0.5), 1)
+    vectors = np.vstack([draw.normal(size=(9_000, width)) @ mixing_matrix + 5, draw.normal(30, 1, size=(500, width))])
     members = small_table(spark, [("p", vector) for vector in vectors], "population string, vector array<double>")
     with configured(spark, NO_BROADCASTS):
         (found,) = quality.robust_estimates(members, salt_of("vector"), quality.QualityRule()).collect()

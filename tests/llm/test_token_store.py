@@ -49,7 +49,9 @@ def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
     check()
 
 
-@pytest.mark.parametrize(("name", "plane_bits", "end_id"), [("word_bpe_49k.json", 8, 2), ("byte_bpe_50k.json", 1, 2**16)])
+@pytest.mark.parametrize(
+    ("name", "plane_bits", "end_id"), [("word_bpe_49k.json", 8, 2), ("byte_bpe_50k.json", 1, 2**16)]
+)
 def test_a_store_gives_back_every_document_in_order(spark, tmp_path, name, plane_bits, end_id):
     rows, path = [(doc_id, prose(doc_id, doc_id)) for doc_id in range(120)] + ODD_DOCS, str(tmp_path / "store")
     sizes = {"block_ids": 100, "chunk_bytes": 3_000, "shard_bytes": 80_000}
