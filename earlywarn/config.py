@@ -14,9 +14,15 @@ PRIMARY_METRIC = "value"
 EXTRA_METRICS = ("ram_pct", "network_in")
 ALL_METRICS = (PRIMARY_METRIC, *EXTRA_METRICS)
 
+# Any column whose name starts like this is a further leading indicator. Models see these last, in order of name.
+FURTHER_METRIC = "metric_"
+
 # Added to denominators that may be zero.
 EPSILON = 1e-8
 
+# Training places its cuts by this many decimals of a feature, so that it never splits on rounding noise.
+FEATURE_DECIMALS = 10
+
 # The alert threshold of a series that has none, or whose cases are all of one class.
 DEFAULT_THRESHOLD = 0.5
 
@@ -53,7 +59,8 @@ SPARK_TUNING = {
 
 def metrics_among(columns: Collection[str]) -> tuple[str, ...]:
     """The metrics that a table has, in the order that models see them."""
-    return tuple(metric for metric in ALL_METRICS if metric in columns)
+    further = sorted(name for name in columns if name.startswith(FURTHER_METRIC))
+    return (*(metric for metric in ALL_METRICS if metric in columns), *further)
 
 
 @dataclass(frozen=True)
@@ -108,10 +115,10 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Parameters of the gradient-boosted classifier.
+    """Parameters of the gradient-boosted classifier. Its trees are fitted to all training samples.
 
-    The ``histogram`` learner needs one pass over the samples per tree, and can fit many small models in one job.
-    ``mllib`` is Spark's stock learner, which needs one pass per level of every tree and fits one model at a time.
+    The model of one series cuts each feature into ``bins``, which get finer towards both ends. Their borders come from
+    at most ``border_samples`` evenly spaced samples. A pooled model has MLlib's ``pooled_bins`` even ones.
     """
 
     trees: int = 100
@@ -121,13 +128,12 @@ class TreeParams:
     seed: int = 42
     min_leaf_samples: int = 20
     bins: int = 16
-    learner: Literal["histogram", "mllib"] = "histogram"
+    border_samples: int = 4_096
+    pooled_bins: int = 32
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 1 <= self.depth <= 12 or not 2 <= self.bins <= 64:
+        if self.trees < 1 or not 1 <= self.depth <= 12 or not 2 <= self.bins <= min(64, self.border_samples):
             raise ValueError("a model needs at least one tree, a depth from 1 to 12, and from 2 to 64 bins")
-        if self.learner not in ("histogram", "mllib"):
-            raise ValueError(f"learner must be 'histogram' or 'mllib', not {self.learner!r}")
 
 
 @dataclass(frozen=True)

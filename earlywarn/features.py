@@ -297,7 +297,7 @@ def feature_catalog(metrics: Sequence[str], lookback: int) -> list[tuple[str, st
 
 def vector_width(timeline: Timeline, spec: FeatureSpec) -> Column:
     """The length of the vector that ``with_feature_vectors`` gives a row."""
-    extras = [F.isnotnull(metric).cast("int") for metric in EXTRA_METRICS if metric in timeline.columns]
+    extras = [F.isnotnull(metric).cast("int") for metric in metrics_among(timeline.columns)[1:]]
     return F.lit(spec.lookback + len(PRIMARY_FEATURES)) + len(EXTRA_FEATURES) * sum(extras)
 
 

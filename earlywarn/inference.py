@@ -22,6 +22,7 @@ from earlywarn.config import (
     SERVING,
     THRESHOLD_SAVES,
     FeatureSpec,
+    Settings,
     metrics_among,
 )
 from earlywarn.evaluation import CELLS, confusion_cells, with_rates
@@ -49,7 +50,7 @@ logger = logging.getLogger(__name__)
 
 
 def with_usable(readings: DataFrame, bundle: Bundle) -> DataFrame:
-    """Add ``usable``: whether a reading has a finite value for every metric of the model that will score it.
+    """Add ``usable``: whether a reading has a finite value for every metric of its model, or null if it has no model.
 
     It is an error if the readings lack the column of such a metric altogether.
     """
@@ -61,8 +62,9 @@ def with_usable(readings: DataFrame, bundle: Bundle) -> DataFrame:
     needs = bundle.models.select(F.col("model_name").alias("series_id"), F.col("metrics").alias("_needs"))
     usable = is_finite(PRIMARY_METRIC)
     for metric in metrics[1:]:
-        usable &= is_finite(metric) | F.isnull("_needs") | ~F.array_contains("_needs", metric)
-    return join_lookup(readings, needs, "series_id", salt_of("ts")).withColumn("usable", usable).drop("_needs")
+        usable &= is_finite(metric) | ~F.array_contains("_needs", metric)
+    joined = join_lookup(readings, needs, "series_id", salt_of("ts"))
+    return joined.withColumn("usable", F.when(F.isnotnull("_needs"), usable)).drop("_needs")
 
 
 def with_scores(
@@ -232,10 +234,14 @@ def replay_recent_past(readings: DataFrame, bundle: Bundle) -> DataFrame:
 
 def backtest(readings: DataFrame, bundle: Bundle, timeline_path: str) -> DataFrame:
     """Store the timeline of ``replay_recent_past``, and return per series how its alerts matched its targets."""
-    timeline = replace_table(replay_recent_past(readings, bundle), timeline_path)
-    cells = (count.alias(name) for name, count in confusion_cells(F.col("alert")).items())
-    confusion = timeline.groupBy("series_id", "threshold").agg(F.count("*").alias("samples"), *cells)
-    return with_rates(confusion, bundle.settings.recall_target)
+    return measure_alerts(replace_table(replay_recent_past(readings, bundle), timeline_path), bundle.settings)
+
+
+def measure_alerts(replayed: DataFrame, settings: Settings) -> DataFrame:
+    """Per series of a replay: its threshold, its ``samples``, and the confusion cells and rates of its alerts."""
+    cells = (cell.alias(name) for name, cell in confusion_cells(F.col("alert")).items())
+    confusion = replayed.groupBy("series_id", "threshold").agg(F.count("*").alias("samples"), *cells)
+    return with_rates(confusion, settings.recall_target)
 
 
 # Ready-made queries over a folder of tables

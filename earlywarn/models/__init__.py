@@ -1 +1 @@
-"""Boosted trees: training, scoring and the bundles that they are saved in."""
+"""Boosted trees: fitting them for a whole fleet or for each series, and storing them in bundles."""

@@ -10,9 +10,10 @@ to the log-odds of an incident.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 from typing import Any
@@ -22,9 +23,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn import storage
-from earlywarn.config import DEFAULTS, PRIMARY_METRIC, STORED_MODELS, Settings, metrics_among
+from earlywarn.config import DEFAULTS, PRIMARY_METRIC, STORED_MODELS, Settings, TreeParams, metrics_among
 from earlywarn.features import gather
-from earlywarn.storage import current_path, current_version, next_version, small_table, version_path
+from earlywarn.storage import current_version, next_version, small_table, version_path
 
 THRESHOLD_SCHEMA = "series_id string, threshold double"
 
@@ -41,6 +42,11 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-log_odds))
 
 
+def prior_log_odds(size: int, positives: int, params: TreeParams) -> float:
+    """The weighted log-odds of a positive among the training samples, smoothed to stay finite with one class."""
+    return math.log((positives * params.positive_weight + 0.5) / (size - positives + 0.5))
+
+
 @dataclass(frozen=True)
 class Forest:
     """The nodes of all trees in breadth-first order, so that a node's high child comes right after its ``low`` one.
@@ -168,6 +174,9 @@ def save_bundle(bundle: Bundle, path: str, reports: Mapping[str, DataFrame] | No
     """Replace the bundle at ``path``. Until the last part is written, readers keep getting the earlier one."""
     spark = bundle.thresholds.sparkSession
     shared = bundle.models if isinstance(bundle.models, Model) else None
+    is_trained = bool(shared.trees) if shared else not bundle.models.isEmpty()
+    if not is_trained:
+        raise ValueError("a bundle needs a trained model: an untrained one would warn of every reading")
     tables = {
         "models": shared.to_table(spark) if shared else bundle.models.hint("rebalance"),
         "thresholds": bundle.thresholds.select("series_id", "threshold"),
@@ -191,33 +200,3 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         models = read_model(spark, f"{folder}/models", description["shared_model"])
     thresholds = spark.read.schema(THRESHOLD_SCHEMA).parquet(f"{folder}/thresholds")
     return Bundle(models, thresholds, Settings.from_dict(description["settings"]), version)
-
-
-def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A report that was saved with the current bundle."""
-    return spark.read.parquet(f"{current_path(spark, path)}/{name}")
-
-
-def is_extensible(spark: SparkSession, path: str, settings: Settings) -> bool:
-    """Whether per-series models with these settings can join what is saved at ``path``, if anything is."""
-    if not storage.versions(spark, path):
-        return True
-    saved = load_bundle(spark, path)
-    return not isinstance(saved.models, Model) and saved.settings.features == settings.features
-
-
-def with_earlier_series(bundle: Bundle, path: str) -> Bundle:
-    """Complete a bundle of per-series models with the series that only the saved one has, if that ``is_extensible``."""
-    spark = bundle.thresholds.sparkSession
-    if not storage.versions(spark, path) or not is_extensible(spark, path, bundle.settings):
-        return bundle
-    earlier = load_bundle(spark, path)
-
-    def completed(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-        return new.select(old.columns).unionByName(old.join(new, key, "left_anti"))
-
-    return replace(
-        bundle,
-        models=completed(bundle.models, earlier.models, "model_name"),
-        thresholds=completed(bundle.thresholds, earlier.thresholds, "series_id"),
-    )

@@ -1,30 +1,39 @@
 """Retraining: label, build samples, fit on the earlier ones, calibrate on the later ones, and save a bundle.
 
-The recall target is advisory. A model that misses it is logged, and saved all the same.
+The recall target is advisory. A model that misses it is logged, and saved all the same. A run that had nothing to
+learn from saves nothing, so the earlier bundle stays in service.
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlywarn import storage
 from earlywarn.config import (
     CPU_READINGS,
     DEFAULTS,
+    EVENTS,
     FLEET_CSV,
     HOST_READINGS,
     METRIC_CSV,
+    PRIMARY_METRIC,
+    STORED_MODELS,
     THRESHOLD_SAVES,
     Settings,
     metrics_among,
 )
 from earlywarn.csv_files import read_fleet_files, read_metric_files, write_lines_as_files
 from earlywarn.evaluation import CELLS, calibrate_each, class_report, pooled_area, report_fleet
+from earlywarn.expressions import floor_share, is_finite
 from earlywarn.features import vector_width
-from earlywarn.inference import backtest, with_scores
+from earlywarn.inference import measure_alerts, with_scored_alerts, with_scores, with_usable
 from earlywarn.labels import incident_counts, with_labels
-from earlywarn.models.bundles import Bundle, Model, is_extensible, load_bundle, save_bundle, with_earlier_series
-from earlywarn.models.training import fit_per_series, fit_pooled
+from earlywarn.models.bundles import Bundle, Model, load_bundle, save_bundle
+from earlywarn.models.per_series import fit_per_series
+from earlywarn.models.pooled import fit_pooled
 from earlywarn.profiles import drift_since
 from earlywarn.samples import (
     SIZES,
@@ -35,11 +44,14 @@ from earlywarn.samples import (
     is_sample,
     is_test,
     mark_samples,
+    sample_vectors,
+    with_split,
+    with_target,
 )
 from earlywarn.scaling import join_lookup, salt_of
-from earlywarn.storage import checkpoint, scratch_path
+from earlywarn.storage import checkpoint, replace_table, scratch_path, small_table
 from earlywarn.thresholds import latest_saves, or_default
-from earlywarn.timeline import Timeline, order_readings
+from earlywarn.timeline import Timeline, order_log, order_readings
 from earlywarn.upkeep import upsert_threshold_table
 
 logger = logging.getLogger(__name__)
@@ -48,16 +60,27 @@ logger = logging.getLogger(__name__)
 SERIES_IN_A_WARNING = 10
 
 
-def retrain_files(spark: SparkSession, input_folder: str, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+def retrain_files(
+    spark: SparkSession, input_folder: str, bundle_path: str, settings: Settings = DEFAULTS, replace_all: bool = False
+) -> DataFrame:
     """``retrain_per_series`` for a folder of metric CSV files. Each file's model uses the metrics that it names."""
-    return retrain_per_series(read_metric_files(spark, input_folder), bundle_path, settings)
+    return retrain_per_series(read_metric_files(spark, input_folder), bundle_path, settings, replace_all)
 
 
-def retrain_per_series(series: Timeline, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
+def retrain_per_series(
+    series: Timeline, bundle_path: str, settings: Settings = DEFAULTS, replace_all: bool = False
+) -> DataFrame:
     """Give every series that is long enough its own model and threshold, and return one row of results per series.
 
-    In the bundle, these replace the series' earlier ones. Series that were not retrained keep theirs.
+    In the bundle, these replace the series' earlier ones, and series that were not retrained keep theirs. That cannot
+    be if the saved bundle is pooled or has other features. It is then an error, unless ``replace_all`` says to drop it.
     """
+    earlier = None
+    if not replace_all and storage.versions(series.spark, bundle_path):
+        earlier = load_bundle(series.spark, bundle_path)
+        if isinstance(earlier.models, Model) or earlier.settings.features != settings.features:
+            raise ValueError(f"{bundle_path} is pooled or has other features, so it must be retrained whole")
+
     labelled = with_labels(series, settings.labels).drop("z", "reading_id", "arrived_at").checkpoint()
     marked = mark_samples(labelled, settings).checkpoint()
     models = checkpoint(fit_per_series(marked, settings))
@@ -70,16 +93,19 @@ def retrain_per_series(series: Timeline, bundle_path: str, settings: Settings =
         .fillna(0, list(counts))
         .join(calibrate_each(holdout_scores(marked, models, settings), settings), "series_id", "left")
     )
-    trained = results.where(F.isnotnull("threshold"))
-    return _save(with_earlier_series(Bundle(models, trained, settings), bundle_path), bundle_path, results)
+    calibrated = results.where(F.isnotnull("threshold")).select("series_id", "threshold")
+    if earlier:
+        models = models.unionByName(earlier.models.join(models, "model_name", "left_anti"))
+        calibrated = calibrated.unionByName(earlier.thresholds.join(calibrated, "series_id", "left_anti"))
+    _publish(Bundle(models, calibrated, settings), bundle_path, results)
+    return results
 
 
 def retrain_pooled(series: Timeline, bundle_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train one model for the fleet and a threshold for each series, and return the results of those with samples."""
     metrics = metrics_among(series.columns)
-    all_required = [F.lit(True).alias(f"has_{metric}") for metric in metrics[1:]]
-    labelled = with_labels(series, settings.labels).select("ts", *metrics, "label", *all_required)
-    marked = mark_samples(labelled, settings).checkpoint()
+    complete = with_labels(series, settings.labels).select("ts", *metrics, "label").keep(is_finite(*metrics))
+    marked = with_split(with_target(complete, settings.horizon), settings).checkpoint()
     model = fit_pooled(marked, settings)
 
     scores = holdout_scores(marked, model, settings).checkpoint()
@@ -89,7 +115,42 @@ def retrain_pooled(series: Timeline, bundle_path: str, settings: Settings = DEFA
         .join(calibrate_each(scores, settings), "series_id")
         .withColumn("pooled_auc", F.lit(pooled_auc).cast("double"))
     )
-    return _save(Bundle(model, results, settings), bundle_path, results)
+    _publish(Bundle(model, results, settings), bundle_path, results)
+    return results
+
+
+def retrain_from_log(
+    log: DataFrame,
+    bundle_path: str,
+    *,
+    series: str,
+    time: str,
+    value: str,
+    label: str,
+    tiebreak: Sequence[str] = (),
+    extra_metrics: Sequence[str] = (),
+    lookback: int = DEFAULTS.features.lookback,
+    horizon: int = DEFAULTS.horizon,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """``retrain_pooled`` for a table with its own column names and supplied labels, which ``order_log`` describes.
+
+    Rows that lack a finite value or extra metric drop out. Returns every sample with its ``features``, ``target``,
+    ``split``, ``score`` and its series' ``threshold``. The last two are null if there was nothing to train on.
+    """
+    settings = replace(settings, horizon=horizon).with_features(lookback=lookback)
+    ordered = order_log(log, series, time, value, tiebreak, label, extra_metrics)
+    complete = ordered.keep(is_finite(*metrics_among(ordered.columns)))
+    marked = with_split(with_target(complete, horizon), settings).checkpoint()
+    model = fit_pooled(marked, settings)
+
+    scored = with_scores(marked, model, settings.features, is_sample() & F.lit(bool(model.trees))).checkpoint()
+    calibrated = calibrate_each(scored.where(is_test() & F.isnotnull("score")), settings)
+    results = checkpoint(class_balance(marked).join(calibrated, "series_id"))
+    _publish(Bundle(model, results, settings), bundle_path, results)
+
+    described = sample_vectors(scored.attach(results.select("series_id", "threshold")), settings, is_sample())
+    return described.select("series_id", "idx", "ts", "features", "target", "split", "score", "threshold")
 
 
 def retrain_drifted(
@@ -99,12 +160,11 @@ def retrain_drifted(
 
     Returns every series that could be checked, with its ``action`` and the ``threshold`` that it has now.
     """
-    if not is_extensible(readings.sparkSession, bundle_path, settings):
-        raise ValueError(f"the bundle at {bundle_path} is pooled or has other features, so it must be retrained whole")
     saved = checkpoint(latest_saves(saves).withColumnRenamed("saved_at", "trained_at"))
     drift = checkpoint(drift_since(readings, saved).select("series_id", "drifted"))
-    chosen = join_lookup(readings, drift.where(F.col("drifted")), "series_id", salt_of("ts")).where(F.col("drifted")).drop("drifted")
-    results = retrain_per_series(order_readings(chosen), bundle_path, settings).where(F.isnotnull("threshold"))
+    flagged = join_lookup(readings, drift.where(F.col("drifted")), "series_id", salt_of("ts"))
+    chosen = order_readings(flagged.where(F.col("drifted")).drop("drifted"))
+    results = retrain_per_series(chosen, bundle_path, settings).where(F.isnotnull("threshold"))
     upsert_threshold_table(results, thresholds_path, start_from=saved)
 
     action = F.when(~F.col("drifted"), "kept").when(F.isnull("threshold"), "too short").otherwise("retrained")
@@ -116,6 +176,31 @@ def retrain_drifted(
     )
 
 
+def retrain_and_backtest(
+    readings: DataFrame, bundle_path: str, timeline_path: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Retrain each series on its earlier readings alone, and measure its debounced alerts on the later ones.
+
+    Training, calibration and their labels see the first ``train_share`` of a series. The backtest begins one horizon
+    after that, so it reports no reading that the model or its threshold was chosen on. Its timeline is stored.
+    """
+    spark, seen = readings.sparkSession, floor_share(F.col("length"), settings.train_share)
+    earlier = order_readings(readings).where(F.col("idx") < seen).with_columns(length=seen)
+    results = retrain_per_series(earlier, bundle_path, settings, replace_all=True)
+    if results.where(F.isnotnull("threshold")).isEmpty():
+        bundle = Bundle(small_table(spark, [], STORED_MODELS), results, settings)
+    else:
+        bundle = load_bundle(spark, bundle_path)
+
+    labelled = with_labels(order_readings(with_usable(readings, bundle)), settings.labels)
+    is_unseen = (F.col("idx") >= seen + settings.horizon).alias("unseen")
+    usable = labelled.select("ts", *bundle.metrics, "label", "usable", is_unseen).keep(F.col("usable"))
+    judged = with_target(usable, settings.outcome_horizon)
+    alerted = with_scored_alerts(judged, bundle, where=F.col("unseen") & F.isnotnull("target")).rows
+    shown = alerted.select("series_id", "idx", "ts", PRIMARY_METRIC, "label", "target", "score", "threshold", "alert")
+    return measure_alerts(replace_table(shown, timeline_path), settings)
+
+
 def holdout_scores(marked: Timeline, models: Model | DataFrame, settings: Settings) -> Timeline:
     """The test samples of ``mark_samples`` that a model exists for, with ``ts``, ``target`` and ``score``."""
     metrics = metrics_among(marked.columns)
@@ -123,17 +208,20 @@ def holdout_scores(marked: Timeline, models: Model | DataFrame, settings: Settin
     return scored.where(F.isnotnull("score")).select("ts", "target", "score")
 
 
-def _save(bundle: Bundle, path: str, results: DataFrame) -> DataFrame:
+def _publish(bundle: Bundle, path: str, results: DataFrame) -> None:
+    """Save the bundle with its results and log the weak series, unless no series had a training sample."""
     trained = results.where(F.isnotnull("threshold"))
+    saved, weak, train_size = trained.agg(F.count("*"), F.count_if(~F.col("recall_met")), F.sum("train_size")).first()
+    if not train_size:
+        logger.warning("no series has a training sample, so the bundle at %s is left as it is", path)
+        return
     save_bundle(bundle, path, {"results": results, "classes": class_report(trained)})
-    saved, weak = trained.agg(F.count("*"), F.count_if(~F.col("recall_met"))).first()
     logger.info("saved thresholds for %d series at %s", saved, path)
     if weak:
         weakest = trained.where(~F.col("recall_met")).orderBy("recall", "series_id").take(SERIES_IN_A_WARNING)
         listed = ", ".join(f"{row.series_id} ({row.recall:.2f})" for row in weakest)
         target = bundle.settings.recall_target
         logger.warning("%d of %d series are under a recall of %.2f, first of all %s", weak, saved, target, listed)
-    return results
 
 
 def evaluate_files(
@@ -179,14 +267,14 @@ def retrain_multivariate_models(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def backtest_retrained_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain each host's own model, then replay the saved bundle over its last fifth with debounced alerts.
+    """Retrain each host on its first four fifths, and measure the saved bundle's debounced alerts on the rest.
 
-    Retraining measures single warnings. This shows what the same model and threshold would have paged people with.
+    Retraining measures single warnings, on the samples that it calibrates on. This shows what a model and its threshold
+    would have paged people with afterwards.
     """
     readings = spark.read.schema(HOST_READINGS).parquet(f"{data_dir}/host_readings.parquet")
-    path = scratch_path(spark, "bundle")
-    retrain_per_series(order_readings(readings), path)
-    return backtest(readings, load_bundle(spark, path), scratch_path(spark, "backtest")).drop("recall_met")
+    results = retrain_and_backtest(readings, scratch_path(spark, "bundle"), scratch_path(spark, "backtest"))
+    return results.drop("recall_met")
 
 
 def evaluate_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +302,20 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = spark.read.schema(THRESHOLD_SAVES).parquet(f"{data_dir}/threshold_saves.parquet")
     results = retrain_drifted(readings, saves, scratch_path(spark, "bundle"), scratch_path(spark, "thresholds"))
     return results.select("series_id", "action", *SIZES, "threshold")
+
+
+def retrain_from_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from each user's last 24 events whether one of the next three is an error, and score every sample."""
+    events = spark.read.schema(EVENTS).parquet(f"{data_dir}/events.parquet")
+    scored = retrain_from_log(
+        events.withColumn("is_error", F.col("event_type").eqNullSafe("error")),
+        scratch_path(spark, "bundle"),
+        series="user_id",
+        time="ts",
+        value="value",
+        label="is_error",
+        tiebreak=["event_id"],
+        lookback=24,
+        horizon=3,
+    )
+    return scored.withColumn("series_id", F.col("series_id").cast("long")).withColumnRenamed("series_id", "user_id")

@@ -9,7 +9,6 @@ from earlywarn.config import (
     ALL_METRICS,
     CPU_READINGS,
     DEFAULTS,
-    EXTRA_METRICS,
     FLEET_READINGS,
     PRIMARY_METRIC,
     RECENT_EXTRA_ROWS,
@@ -48,7 +47,7 @@ def complete_rows(timeline: Timeline) -> Timeline:
 
     A series has an extra metric if a column like ``has_ram_pct`` says so, or else if it ever reports a value for it.
     """
-    flags = {f"has_{metric}": metric for metric in EXTRA_METRICS if metric in timeline.columns}
+    flags = {f"has_{metric}": metric for metric in metrics_among(timeline.columns)[1:]}
     unknown = {flag: F.bool_or(F.isnotnull(metric)) for flag, metric in flags.items() if flag not in timeline.columns}
     is_complete = F.isnotnull(PRIMARY_METRIC)
     for flag, metric in flags.items():

@@ -29,9 +29,6 @@ NAMED_LONG_SERIES = Limit("spark.earlywarn.namedLongSeries", 1_000)
 # A lookup table with up to this many short rows is broadcast. A larger one is joined on salted keys.
 BROADCAST_ROWS = Limit("spark.earlywarn.broadcastRows", 200_000)
 
-# A model with up to this many training samples is fitted inside one task, and a larger one across the cluster.
-TASK_SAMPLES = Limit("spark.earlywarn.taskSamples", 65_536)
-
 # The most narrow rows that one task sorts, and the fewest tasks that rows are spread over.
 TASK_ROWS = 2_000_000
 FEWEST_TASKS = 4

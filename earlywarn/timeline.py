@@ -16,10 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from earlywarn.config import PRIMARY_METRIC, metrics_among
+from earlywarn.config import FURTHER_METRIC, PRIMARY_METRIC, metrics_among
 from earlywarn.expressions import finite_or_null, floor_div, is_finite
 from earlywarn.scaling import BLOCK_ROWS, LONG_SERIES_ROWS, NAMED_LONG_SERIES, join_salted, tasks_for
-from earlywarn.storage import checkpoint
+from earlywarn.storage import checkpoint, require_columns
 
 TIME_ORDER = ("ts", "reading_id")
 
@@ -421,16 +421,32 @@ def order_finite(readings: DataFrame, metrics: Sequence[str] = (PRIMARY_METRIC,)
     return order_readings(readings, where=is_finite(*metrics))
 
 
-def order_log(log: DataFrame, series: str, time: str, value: str, tiebreak: Sequence[str] = ()) -> Timeline:
-    """Treat any event log as series, naming the columns that play each part. Rows without series or time drop out."""
-    ties = {f"_tie_{place}": F.col(name) for place, name in enumerate(tiebreak)}
-    rows = log.dropna(subset=[series, time]).select(
-        F.col(series).cast("string").alias("series_id"),
-        F.col(time).alias("ts"),
-        finite_or_null(F.col(value).cast("double")).alias(PRIMARY_METRIC),
-        *(column.alias(name) for name, column in ties.items()),
+def order_log(
+    log: DataFrame,
+    series: str,
+    time: str,
+    value: str,
+    tiebreak: Sequence[str] = (),
+    label: str | None = None,
+    extra_metrics: Sequence[str] = (),
+) -> Timeline:
+    """Treat any table as series, naming the columns that play each part. It is an error if one of them is absent.
+
+    Rows are ordered by time, tie-breaks, value, label and extra metrics. Those without a series or a time drop out.
+    """
+    require_columns(log.columns, [series, time, value, *tiebreak, *extra_metrics, *filter(None, [label])], "the log")
+    named = {name: F.col(f"`{name.replace('`', '``')}`") for name in log.columns}
+    ties = {f"_tie_{place}": named[name] for place, name in enumerate(tiebreak)}
+    columns = {"ts": named[time].cast("timestamp_ntz"), **ties}
+    columns[PRIMARY_METRIC] = finite_or_null(named[value].cast("double"))
+    if label:
+        columns["label"] = named[label].cast("int")
+    for place, name in enumerate(extra_metrics):
+        columns[f"{FURTHER_METRIC}{place:03d}"] = finite_or_null(named[name].cast("double"))
+    rows = log.where(named[series].isNotNull() & named[time].isNotNull()).select(
+        named[series].cast("string").alias("series_id"), *(column.alias(name) for name, column in columns.items())
     )
-    return Timeline.of(rows, ["ts", *ties, PRIMARY_METRIC]).drop(*ties)
+    return Timeline.of(rows, list(columns)).drop(*ties)
 
 
 def latest_rows(readings: DataFrame, count: int) -> DataFrame:

@@ -189,7 +189,8 @@ def _events(random: np.random.Generator) -> Iterator[dict[str, Any]]:
         yield {
             "event_id": number // 2,
             "ts": None if number % 97 == 0 else START + timedelta(minutes=number // 4),
-            "event_type": ("view", "view", "view", "View", "view ", None)[random.integers(6)],
+            "user_id": 99 if number < 5 else (1, 1, 1, 2, -3, None, 2**40)[number % 7],
+            "event_type": ("view", "view", "view", "View", "view ", None, "error")[random.integers(7)],
             "value": MISSING[number % 4] if number % 23 == 0 else random.exponential(50),
         }
 

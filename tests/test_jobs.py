@@ -1,20 +1,31 @@
 import csv
 import logging
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from earlywarn import storage
 from earlywarn.config import THRESHOLD_SAVES
 from earlywarn.experiments import compare_metrics, split_importances, train_and_save, walk_forward
 from earlywarn.inference import backtest, current_risk, recent_alerts, score_all
-from earlywarn.models.bundles import Bundle, Model, load_bundle, read_report, save_bundle
-from earlywarn.retraining import evaluate_files, retrain_drifted, retrain_files, retrain_per_series
+from earlywarn.labels import study_incidents
+from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Forest, Model, load_bundle, save_bundle
+from earlywarn.retraining import (
+    evaluate_files,
+    retrain_drifted,
+    retrain_files,
+    retrain_from_log,
+    retrain_per_series,
+    retrain_pooled,
+)
+from earlywarn.samples import is_sample, mark_samples, sample_vectors
 from earlywarn.storage import current_path, read_table, small_table
 from earlywarn.timeline import order_readings
-from tests.building import SMALL, START, STEP, host_with_precursors, readings
+from tests.building import SMALL, START, STEP, column, host_with_precursors, readings
 from tests.comparing import assert_same_rows
 from tests.odd_tables import random_trees
 
@@ -44,13 +55,14 @@ def test_retraining_files_and_serving_each_its_own_model(spark, tmp_path, caplog
     assert "1 of 2 series are under a recall of 0.80" in caplog.text
     metric_counts = {name: len(model.metrics) for name, model in models_of(spark, path).items()}
     assert metric_counts == {"full.csv": 3, "blind.csv": 1}
-    assert read_report(spark, path, "classes").where("entry = '1'").first().recall == results["full.csv"].recall
+    classes = spark.read.parquet(f"{current_path(spark, path)}/classes")
+    assert classes.where(F.col("entry") == "1").first().recall == results["full.csv"].recall
 
     live = readings(spark, **{"full.csv": full, "blind.csv": blind, "unknown.csv": full}).drop("label")
     scores = score_all(live, load_bundle(spark, path), f"{tmp_path}/scores")
     assert dict(scores.groupBy("series_id").count().collect()) == {"full.csv": 877, "blind.csv": 377}
     assert results["full.csv"].threshold in {row.score for row in scores.collect()}
-    replayed = backtest(live, load_bundle(spark, path), f"{tmp_path}/timeline").where("tp > 0").collect()
+    replayed = backtest(live, load_bundle(spark, path), f"{tmp_path}/timeline").where(F.col("tp") > 0).collect()
     assert [row.series_id for row in replayed] == ["full.csv"] and replayed[0].precision > 0.8
 
 
@@ -83,6 +95,54 @@ def test_drift_never_replaces_a_pooled_model_with_a_few_series(spark, tmp_path):
         retrain_drifted(readings(spark, a=[1.0, 2.0]), saves, f"{tmp_path}/bundle", f"{tmp_path}/t", SMALL)
 
 
+def test_a_partial_run_with_other_features_drops_no_model_unless_told_to(spark, tmp_path):
+    path, longer = str(tmp_path), SMALL.with_features(lookback=30)
+    earlier = Model("a", ("value",), random_trees(np.random.default_rng(1), 34, 1))
+    save_bundle(Bundle(earlier.to_table(spark), small_table(spark, [], THRESHOLD_SCHEMA), SMALL), path)
+    series = order_readings(readings(spark, b=host_with_precursors(1, 300)))
+    with pytest.raises(ValueError, match="must be retrained whole"):
+        retrain_per_series(series, path, longer)
+    assert models_of(spark, path) == {"a": earlier}
+    retrain_per_series(series, path, longer, replace_all=True)
+    assert models_of(spark, path).keys() == {"b"}
+
+
+@pytest.mark.parametrize("job", [retrain_pooled, partial(retrain_per_series, replace_all=True), train_and_save])
+def test_a_run_without_training_samples_leaves_the_bundle_in_service(spark, tmp_path, job):
+    earlier = Model("pooled", ("value",), random_trees(np.random.default_rng(1), 34, 1))
+    save_bundle(Bundle.of_model(spark, earlier, SMALL), str(tmp_path))
+    # The longer series has one sample, which is held out.
+    too_short = readings(spark, a={"value": [1.0] * 30, "label": [0] * 30}, b={"value": [1.0], "label": [0]})
+    job(order_readings(too_short), str(tmp_path), SMALL)
+    served = load_bundle(spark, str(tmp_path))
+    assert (served.version, served.models) == (1, earlier)
+
+
+def test_a_log_gives_the_same_samples_under_any_column_names(spark, tmp_path):
+    usual = readings(spark, a=host_with_precursors(1, 400), short=host_with_precursors(2, 10))
+    log = usual.toDF("seq", "host.name", "value", "idx", "cpu", "memory", "ts", "down")
+    names = {"series": "host.name", "time": "value", "value": "cpu", "label": "down", "tiebreak": ["seq"]}
+    tuned, path = SMALL.with_trees(trees=3), str(tmp_path)
+    found = retrain_from_log(log, path, **names, extra_metrics=["memory", "ts"], lookback=24, settings=tuned)
+
+    shown = ["series_id", "idx", "ts", "features", "target", "split"]
+    expected = sample_vectors(mark_samples(order_readings(usual), tuned), tuned, is_sample())
+    assert_same_rows(found.select(shown), expected.select(shown))
+    bundle, rows = load_bundle(spark, path), found.toPandas()
+    np.testing.assert_allclose(rows.score, Forest.of(bundle.shared_model.trees).scores(np.vstack(rows.features)))
+    assert dict(bundle.thresholds.collect()) == {"a": rows.threshold[0]} and bundle.settings == tuned
+    with pytest.raises(ValueError, match="lacks: disk"):
+        retrain_from_log(log, path, **names, extra_metrics=["disk"])
+
+
+def test_the_readings_around_the_first_incident_are_stored(spark, tmp_path):
+    values = [float(place % 2 + 50 * (place in (150, 290))) for place in range(300)]
+    points = study_incidents(order_readings(readings(spark, a=values, calm=[1.0] * 200)), str(tmp_path), SMALL.labels)
+    stored = read_table(spark, str(tmp_path))
+    assert column(points, "idx") == [150, 290] and stored.count() == 200
+    assert column(stored, "rel_idx") == list(range(-100, 100)) and column(stored, "value") == values[50:250]
+
+
 def test_the_fleet_report_lists_successes_and_then_their_average(spark, tmp_path):
     calm, report = host_with_precursors(3, 200) | {"label": [0] * 200}, f"{tmp_path}/report"
     only_calm = evaluate_files(spark, write_hosts(tmp_path / "calm", calm=calm), report, SMALL)
@@ -109,7 +169,7 @@ def test_walking_forward_never_peeks_and_resumes(spark, tmp_path):
     assert [(day.train_size, day.test_size) for day in days] == [(0, 25), (19, 288), (307, 258)]
     assert days[0].roc_auc is None and days[2].roc_auc > 0.9
     assert_same_rows(results.where(results.day == days[2].day), done)
-    assert all(storage.versions(spark, f"{path}/{day.day}") == [1] for day in days)
+    assert [storage.versions(spark, f"{path}/{day.day}") for day in days] == [[], [1], [1]]
 
 
 def test_experiments_find_the_leading_indicator(spark, tmp_path):

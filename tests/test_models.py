@@ -7,17 +7,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from earlywarn.config import TreeParams
-from earlywarn.evaluation import calibrate, sweep
-from earlywarn.models import boosting, distributed
+from earlywarn.models import per_series
 from earlywarn.models.bundles import Bundle, Forest, Model, leaf, load_bundle, read_model, save_bundle
-from earlywarn.models.mllib import trees_from_mllib
-from earlywarn.models.training import fit_per_series, fit_pooled
+from earlywarn.models.per_series import fit_per_series
+from earlywarn.models.pooled import fit_pooled, trees_from_mllib
 from earlywarn.retraining import holdout_scores
-from earlywarn.samples import is_train, mark_samples, sample_vectors
-from earlywarn.scaling import TASK_SAMPLES
+from earlywarn.samples import mark_samples
 from earlywarn.thresholds import join_thresholds
 from earlywarn.timeline import order_readings
-from tests.building import SMALL, blocks_of, configured, host_with_precursors, readings
+from tests.building import NO_BROADCASTS, SMALL, blocks_of, configured, host_with_precursors, readings
+from tests.comparing import assert_same_rows
 from tests.odd_tables import random_trees
 
 
@@ -28,14 +27,13 @@ def walk(tree, inputs):
     return path
 
 
-def fit_locally(features, targets, params, overlap=1, prior=-1.0):
-    cuts = boosting.quantile_cuts(features, params.bins)
-    codes = boosting.encode(features, cuts).T.copy()
-
-    def measure(finished, drafts):
-        return boosting.Samples(codes, targets, prior, params).measure(finished, drafts)
-
-    return boosting.boost(measure, cuts, prior, params, overlap), cuts
+def fit_locally(inputs, targets, params, prior=-1.0):
+    cuts = per_series.quantile_cuts(inputs, params.bins)
+    block = per_series.Block(per_series.encode(inputs, cuts).T.copy(), targets, prior, params)
+    drafts, parents = [per_series.Draft({}, np.zeros(2 ** (params.depth + 1)), [per_series.ROOT])], {}
+    while drafts[-1].wanted:
+        parents = per_series.grow(drafts, parents, block.measure(drafts), params)
+    return per_series.finished_trees(drafts, cuts, prior), cuts
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +72,7 @@ def test_every_split_is_the_best_of_all_cuts(size):
     (tree,), cuts = fit_locally(features, targets, params, prior=0.0)
 
     def worth(members):
-        return (0.5 - targets[members]).sum() ** 2 / (0.25 * members.sum() + boosting.RIDGE)
+        return (0.5 - targets[members]).sum() ** 2 / (0.25 * members.sum() + per_series.RIDGE)
 
     def gain(members, feature, cut):
         low, high = members & (features[:, feature] <= cut), members & (features[:, feature] > cut)
@@ -90,12 +88,11 @@ def test_every_split_is_the_best_of_all_cuts(size):
     assert 7 < len(waiting) <= 15
 
 
-@pytest.mark.parametrize("overlap", [1, 4])
-def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees(overlap):
+def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees():
     random, params = np.random.default_rng(8), TreeParams(trees=9, depth=3)
     features = random.normal(size=(400, 4))
     targets = (features[:, 0] + random.normal(size=400) > 1).astype(int)
-    trees, _ = fit_locally(features, targets, params, overlap)
+    trees, _ = fit_locally(features, targets, params)
     assert len(trees) == 9
 
     risk, weights = Forest.of(trees[:-1]).scores(features), np.where(targets == 1, 5, 1)
@@ -103,31 +100,42 @@ def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees(overlap)
     for step in set(reached):
         gradient = (weights * (risk - targets))[reached == step]
         curvature = (weights * risk * (1 - risk))[reached == step]
-        assert step == pytest.approx(-0.05 * gradient.sum() / (curvature.sum() + boosting.RIDGE))
-
-
-def test_the_cluster_fits_the_same_trees_as_one_process(spark, fleet, monkeypatch):
-    monkeypatch.setattr(distributed, "FAN_IN", 3)
-    monkeypatch.setattr(distributed, "BLOCK_SAMPLES", 150)
-    settings = SMALL.with_trees(trees=4)
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
-    with configured(spark, blocks_of(700) | small_batches | {TASK_SAMPLES.setting: "0"}):
-        marked = mark_samples(order_readings(fleet), settings)
-        model = fit_pooled(marked, settings)
-    samples = sample_vectors(marked, settings, is_train()).toArrow()
-    features, targets = distributed.as_matrix(samples["features"]), samples["target"].to_numpy()
-    prior = math.log((5 * targets.sum() + 0.5) / (len(targets) - targets.sum() + 0.5))
-    trees, _ = fit_locally(features, targets, settings.trees, overlap=4, prior=prior)
-    np.testing.assert_allclose(Forest.of(model.trees).scores(features), Forest.of(trees).scores(features), atol=1e-12)
-
-
-@pytest.mark.parametrize("learner", ["histogram", "mllib"])
-def test_small_and_large_series_both_learn_their_precursors(spark, fleet, learner):
-    settings = SMALL.with_trees(trees=5, learner=learner)
-    with configured(spark, blocks_of(700) | {TASK_SAMPLES.setting: "800"}):
-        marked = mark_samples(order_readings(fleet), settings)
-        results = calibrate(sweep(holdout_scores(marked, fit_per_series(marked, settings), settings))).collect()
-    assert len(results) == 2 and all(row.roc_auc > 0.9 for row in results)
+        assert step == pytest.approx(-0.05 * gradient.sum() / (curvature.sum() + per_series.RIDGE))
+
+
+@pytest.mark.parametrize("fit", [fit_per_series, fit_pooled])
+def test_no_size_limit_changes_a_score(spark, fit, monkeypatch):
+    monkeypatch.setattr(per_series, "FAN_IN", 4)
+    partly_flat = host_with_precursors(2, 3_000)
+    partly_flat["value"][:1_000] = 0.3
+    hosts = readings(spark, a=host_with_precursors(1, 14_000), b=partly_flat, c=host_with_precursors(3, 600))
+    tuned, scored = SMALL.with_trees(trees=3), []
+    for limits in ({}, blocks_of(1_000) | NO_BROADCASTS):
+        with configured(spark, limits):
+            marked = mark_samples(order_readings(hosts), tuned).checkpoint()
+            scored.append(holdout_scores(marked, fit(marked, tuned), tuned).rows.toArrow())
+    assert_same_rows(*scored, tolerance=1e-12)
+    for _, own in scored[0].to_pandas().groupby("series_id"):
+        assert own.score.rank(pct=True)[own.target == 1].mean() > 0.85
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_long_series(spark):
+    tuned, context, jobs = SMALL.with_trees(trees=1, depth=2), spark.sparkContext, []
+    for size in (2, 20):
+        hosts = readings(spark, **{f"host {seed}": host_with_precursors(seed, 300) for seed in range(size)})
+        with configured(spark, blocks_of(100) | {"spark.sql.adaptive.enabled": "false"}):
+            marked = mark_samples(order_readings(hosts), tuned).checkpoint()
+            context.setLocalProperty("spark.jobGroup.id", f"fitting {size}")
+            assert len(fit_per_series(marked, tuned).collect()) == size
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"fitting {size}")))
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_series_are_shuffled_before_their_features_are_made(fleet, capsys):
+    fit_per_series(mark_samples(order_readings(fleet), SMALL).checkpoint(), SMALL).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("InArrow") == 1 and "features" not in plan
 
 
 def test_one_class_gives_a_constant_score(spark):
@@ -157,6 +165,9 @@ def test_a_bundle_is_replaced_whole_or_not_at_all(spark, tmp_path):
         broken = spark.range(1).where(F.raise_error("stopped while saving").isNull())
         save_bundle(Bundle.of_model(spark, second), path, {"report": broken})
 
+    with pytest.raises(ValueError, match="needs a trained model"):
+        save_bundle(Bundle.of_model(spark, Model("cpu", ("value",), [])), path)
+
     loaded = load_bundle(spark, path)
     assert (loaded.models, loaded.settings, loaded.version) == (first, SMALL, 1)
     assert join_thresholds(readings(spark, a=[1.0]), loaded.thresholds).first().threshold == 0.5
