@@ -56,7 +56,7 @@ def with_labels(timeline: Timeline, rule: LabelRule = DEFAULTS.labels, metric: s
     The cut depends on the whole series, later rows included, so labelling is a batch operation.
     """
     counts = {f"_beyond_{place}": F.count_if(_is_beyond(cut)) for place, cut in enumerate(rule.cuts[:-1])}
-    z_cut = _first_with_enough(rule, [F.col(name) for name in counts], [F.lit(cut) for cut in rule.cuts])
+    z_cut = first_with_enough(rule, [F.col(name) for name in counts], [F.lit(cut) for cut in rule.cuts])
     return (
         with_zscores(timeline, rule.window, metric)
         .drop("baseline_mean", "baseline_std")
@@ -83,7 +83,7 @@ def compare_cuts(zscores: Timeline, rules: Sequence[LabelRule]) -> DataFrame:
             )
             for lowerings, cut in enumerate(rule.cuts)
         ]
-        return _first_with_enough(rule, [F.col(names[cut]) for cut in rule.cuts[:-1]], endings)
+        return first_with_enough(rule, [F.col(names[cut]) for cut in rule.cuts[:-1]], endings)
 
     counts = zscores.aggregate(**{name: F.count_if(_is_beyond(cut)) for cut, name in names.items()})
     return counts.select("series_id", F.inline(F.array(*map(outcome, rules))))
@@ -111,9 +111,9 @@ def _is_beyond(cut: Column | float) -> Column:
     return F.abs("z") > cut
 
 
-def _first_with_enough(rule: LabelRule, counts: Sequence[Column], outcomes: Sequence[Column]) -> Column:
+def first_with_enough(rule: LabelRule, counts: Sequence[Column], outcomes: Sequence[Column]) -> Column:
     """The outcome of the highest cut that marks enough rows. The lowest cut needs no count: it is the last resort."""
-    enough = [F.when(count >= rule.incidents_wanted, outcome) for count, outcome in zip(counts, outcomes)]
+    enough = [F.when(count >= rule.incidents_wanted, outcome) for count, outcome in zip(counts, outcomes[:-1])]
     return F.coalesce(*enough, outcomes[-1])
 
 

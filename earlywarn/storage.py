@@ -10,13 +10,14 @@ Structured Streaming do.
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PREFIX = "version-"
 _MANIFEST = "manifest.json"
 
+# Changes are written by themselves, and every so many of them are merged, so that no reader has to open more.
+MERGE_EVERY = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
@@ -78,6 +82,21 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(status.getPath().getName() for status in matches)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, where it appears whole."""
+    source_system, origin = _locate(spark, source)
+    system, unfinished = _locate(spark, f"{target.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+    hadoop = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(source_system, origin, system, unfinished, False, hadoop)
+    if not system.rename(unfinished, _locate(spark, target)[1]):
+        raise FileExistsError(f"could not copy {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document to a new file."""
     system, location = _locate(spark, path)
@@ -172,11 +191,14 @@ def replace_table(rows: DataFrame, table: str, file_format: str = "parquet") ->
 
 
 def read_table(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
-    """The current version of a table that ``replace_table`` or a ``DailyTable`` wrote."""
+    """The current version of a table that ``replace_table``, a ``DailyTable`` or a ``KeyedTable`` wrote."""
     folder = current_path(spark, table)
-    if exists(spark, f"{folder}/{_MANIFEST}"):
-        return DailyTable(spark, table, read_json(spark, f"{folder}/{_MANIFEST}")["schema"]).read()
-    return spark.read.load(folder, file_format)
+    if not exists(spark, f"{folder}/{_MANIFEST}"):
+        return spark.read.load(folder, file_format)
+    manifest = read_json(spark, f"{folder}/{_MANIFEST}")
+    if "key" in manifest:
+        return KeyedTable(spark, table, manifest["schema"], manifest["key"]).read()
+    return DailyTable(spark, table, manifest["schema"]).read()
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
@@ -187,44 +209,71 @@ def read_input(spark: SparkSession, path: str) -> DataFrame:
 class DailyTable:
     """A table with a date column ``day``, in which an update rewrites only the days that it touches.
 
-    Each version holds the rewritten days, and a manifest of the version in which every day now lies and of the loads
-    that have been applied.
+    Each version holds the rewritten days, and a manifest of the version in which every one of the ``days`` now lies
+    and of the ``loads`` that have been applied: by name, the fingerprint that each last came with.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._version = max(versions(spark, path), default=0)
-        self._days: dict[str, int] = {}
-        self._loads: dict[str, str] = {}
-        if self._version:
-            manifest = read_json(spark, f"{version_path(path, self._version)}/{_MANIFEST}")
-            self._days, self._loads = manifest["days"], manifest["loads"]
-
-    def has_applied(self, load: str, fingerprint: str) -> bool:
-        """Whether the last update under the name ``load`` came with this fingerprint."""
-        return self._loads.get(load) == fingerprint
+        self.version = max(versions(spark, path), default=0)
+        self.days: dict[str, int] = {}
+        self.loads: dict[str, str] = {}
+        if self.version:
+            manifest = read_json(spark, f"{version_path(path, self.version)}/{_MANIFEST}")
+            self.days, self.loads = manifest["days"], manifest["loads"]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only some days."""
-        wanted = self._days.keys() if days is None else self._days.keys() & map(date.isoformat, days)
-        folders = [f"{version_path(self._path, self._days[day])}/rows/folder={day}" for day in sorted(wanted)]
-        if not folders:
-            return small_table(self._spark, [], self._schema)
+        wanted = self.days.keys() if days is None else self.days.keys() & map(date.isoformat, days)
+        folders = [f"{version_path(self._path, self.days[day])}/rows/folder={day}" for day in sorted(wanted)]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def update(
-        self, days: Collection[date], change: Callable[[DataFrame], DataFrame], load: str, fingerprint: str
-    ) -> None:
-        """Replace the rows of ``days`` by ``change`` of them, in one atomic step."""
-        version = self._version + 1
-        changed = change(self.read(days))
+    def update(self, days: Collection[date], rows: DataFrame, load: str, fingerprint: str) -> None:
+        """Replace the content of ``days`` by ``rows``, in one atomic step."""
+        version = self.version + 1
         with publishing(self._spark, version_path(self._path, version)) as folder:
-            changed.withColumn("folder", changed["day"]).write.partitionBy("folder").parquet(f"{folder}/rows")
+            rows.withColumn("folder", F.col("day")).write.partitionBy("folder").parquet(f"{folder}/rows")
             written = [name.partition("=")[2] for name in children(self._spark, f"{folder}/rows", "folder=")]
-            untouched = {day: held for day, held in self._days.items() if date.fromisoformat(day) not in days}
-            manifest = {"days": untouched | dict.fromkeys(written, version), "loads": self._loads | {load: fingerprint}}
+            untouched = {day: held for day, held in self.days.items() if date.fromisoformat(day) not in days}
+            manifest = {"days": untouched | dict.fromkeys(written, version), "loads": self.loads | {load: fingerprint}}
             write_json(self._spark, f"{folder}/{_MANIFEST}", manifest | {"schema": self._schema})
-        self._version, self._days, self._loads = version, manifest["days"], manifest["loads"]
+        self.version, self.days, self.loads = version, manifest["days"], manifest["loads"]
+
+
+class KeyedTable:
+    """A table with one row per ``key``, in which an upsert writes only the rows that it brings.
+
+    Readers take each key's newest row, going back as far as the last version that holds the whole table. ``loads`` are
+    as in a ``DailyTable``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        self._spark, self._path, self._schema, self._key = spark, path, schema, list(key)
+        self._own_versions = OwnFolders(spark)
+        self.version, self._last_whole = max(versions(spark, path), default=0), 1
+        self.loads: dict[str, str] = {}
+        if self.version:
+            manifest = read_json(spark, f"{version_path(path, self.version)}/{_MANIFEST}")
+            self._last_whole, self.loads = manifest["last_whole"], manifest["loads"]
+
+    def read(self) -> DataFrame:
+        folders = [f"{version_path(self._path, number)}/rows" for number in range(self._last_whole, self.version + 1)]
+        rows = self._spark.read.schema(f"{self._schema}, _version int").parquet(*folders)
+        newest = F.max("_version").over(Window.partitionBy(*self._key))
+        return rows.withColumn("_version", F.col("_version") == newest).where(F.col("_version")).drop("_version")
+
+    def upsert(self, rows: DataFrame, load: str, fingerprint: str) -> None:
+        """Insert or replace the rows, in one atomic step."""
+        version, last_whole = self.version + 1, self._last_whole
+        if version - last_whole >= MERGE_EVERY:
+            rows, last_whole = rows.unionByName(self.read().join(rows, self._key, "left_anti")), version
+        loads = self.loads | {load: fingerprint}
+        manifest = {"schema": self._schema, "key": self._key, "last_whole": last_whole, "loads": loads}
+        with self._own_versions.publishing(version_path(self._path, version)) as folder:
+            rows.withColumn("_version", F.lit(version)).write.parquet(f"{folder}/rows")
+            write_json(self._spark, f"{folder}/{_MANIFEST}", manifest)
+        self.version, self._last_whole, self.loads = version, last_whole, loads
+        self._own_versions.keep_newest(2 * MERGE_EVERY)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -3,9 +3,10 @@
 Every update is one atomic step, and doing it twice changes nothing.
 """
 
-from functools import partial
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlywarn import storage
@@ -20,11 +21,16 @@ from earlywarn.config import (
     Settings,
 )
 from earlywarn.evaluation import calibrate, sweep
-from earlywarn.labels import with_labels
-from earlywarn.storage import DailyTable, read_table, replace_table, scratch_folder, scratch_path
+from earlywarn.labels import first_with_enough, with_zscores
+from earlywarn.scaling import join_lookup, salt_of
+from earlywarn.storage import DailyTable, checkpoint, read_table, replace_table, scratch_folder, scratch_path
 from earlywarn.thresholds import latest_saves, logged_cases
 from earlywarn.timeline import Timeline, blank_missing
 
+# ``action`` is what last happened to a label, 'inserted' or 'updated', and ``version`` that of the table when it did.
+LABEL_SCHEMA = """reading_id bigint, series_id string, ts timestamp_ntz, value double, day date,
+    z double, label int, action string, version int"""
+
 
 def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     """Merge readings into a history with one row per series and time, and return it.
@@ -38,44 +44,113 @@ def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     history = DailyTable(spark, history_path, rows.schema.toDDL())
     loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
     fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20,0)")))
+    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm.
+    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"))
 
     # Sorting the deliveries into loads once lets each merge read its own load alone.
     with scratch_folder(spark, "loads") as staging:
         loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
         staged = spark.read.schema(loads.schema).parquet(staging)
         for load, days, content in sorted(staged.groupBy("load").agg(F.collect_set("day"), fingerprint).collect()):
-            if not history.has_applied(load.isoformat(), content):
-                arrivals = staged.where(F.col("load") == load).drop("load")
-                history.update(days, partial(_latest_per_time, arrivals), load.isoformat(), content)
+            if history.loads.get(load.isoformat()) != content:
+                merged = (
+                    history.read(days)
+                    .unionByName(staged.where(F.col("load") == load).drop("load"))
+                    .withColumn("rank", F.row_number().over(best_first))
+                    .where(F.col("rank") == 1)
+                )
+                history.update(days, merged.drop("rank"), load.isoformat(), content)
     return history.read().drop("day")
 
 
-def _latest_per_time(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm.
-    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"))
-    ranked = stored.unionByName(arrivals).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") == 1).drop("rank")
-
-
 def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
-    """Add readings to a stored label table and bring all its labels up to date. Returns the table.
+    """Upsert readings into a stored label table, so that it has the labels of the whole history. Returns the table.
 
-    Late readings shift the windows after them, and any reading can move its series' cut, so stored labels may change.
-    ``action`` says what this refresh did to each row: 'inserted', 'updated' or 'kept'.
+    A new reading changes the z-scores of one window after it, and may move its series' cut. Only the days around new
+    readings are read, and only days on which a z-score or a label changes are rewritten. For the cuts, a small table of
+    tallies per series and day stands in for the history. Readings that are stored already change nothing.
     """
-    spark, reading = new_readings.sparkSession, ["reading_id", "series_id", "ts", PRIMARY_METRIC]
-    rows = blank_missing(new_readings).select(*reading, F.lit(None).cast("int").alias("label"))
-    if storage.versions(spark, labels_path):
-        rows = rows.unionByName(read_table(spark, labels_path).select(rows.columns))
+    spark, day = new_readings.sparkSession, F.col("day")
+    table = DailyTable(spark, labels_path, LABEL_SCHEMA)
+    if table.loads.get("rule", repr(rule)) != repr(rule):
+        raise ValueError(f"the labels at {labels_path} were made by {table.loads['rule']}")
+    delivered = blank_missing(new_readings).select(
+        "reading_id", "series_id", "ts", PRIMARY_METRIC, F.col("ts").cast("date").alias("day")
+    )
+    known = table.read(delivered.agg(F.collect_set("day")).first()[0])
+    new = checkpoint(delivered.distinct().join(known, "reading_id", "left_anti"))
+    if new.isEmpty():
+        return table.read()
+
+    # The days of the new readings, and as many on both sides as it takes to fill a window.
+    spans = new.groupBy("series_id").agg(F.min("day").alias("first_new"), F.max("day").alias("last_new"))
+    tallies = checkpoint(_current_tallies(table, f"{labels_path}/tallies", rule).join(spans, "series_id"))
+    by_series = Window.partitionBy("series_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.sum(F.when(day < F.col("first_new"), F.col("n_rows"))).over(by_series.orderBy(day.desc()))
+    rows_after = F.sum(F.when(day > F.col("last_new"), F.col("n_rows"))).over(by_series.orderBy(day))
+    nearby = checkpoint(
+        tallies.withColumn("rows_between", F.coalesce(rows_before, rows_after, F.lit(0)))
+        .where(F.col("rows_between") < rule.window)
+        .groupBy("series_id")
+        .agg(F.collect_list("day").alias("days"))
+    )
+    stored = table.read(nearby.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0])
+    ranges = nearby.select("series_id", F.array_min("days").alias("first"), F.array_max("days").alias("last"))
+    context = join_lookup(stored, ranges, "series_id", salt_of("ts")).where(day.between(F.col("first"), F.col("last")))
+
+    series = Timeline.of(context.select(stored.columns).unionByName(new, allowMissingColumns=True))
+    series = series.with_running(last_new=(F.max, F.when(F.isnull("label"), F.col("idx"))))
+    rescored = checkpoint(
+        with_zscores(series.with_columns(stored_z=F.col("z")), rule.window)
+        .rows.where(F.col("idx") - F.col("last_new") < rule.window)
+        .select(*stored.columns, "stored_z")
+    )
+
+    beyond = {f"beyond_{place}": cut for place, cut in enumerate(rule.cuts)}
+    gains = {name: F.count_if(F.abs("z") > cut) - F.count_if(F.abs("stored_z") > cut) for name, cut in beyond.items()}
+    before = [F.zeroifnull(name) for name in beyond]
+    after = [F.zeroifnull(name) + F.col(f"gained_{name}") for name in beyond]
+    choices = [F.lit(cut) for cut in rule.cuts]
+    cuts = checkpoint(
+        rescored.groupBy("series_id")
+        .agg(*(gain.alias(f"gained_{name}") for name, gain in gains.items()))
+        .join(tallies.groupBy("series_id").agg(*(F.sum(name).alias(name) for name in beyond)), "series_id", "left")
+        .select(
+            "series_id",
+            first_with_enough(rule, before, choices).alias("stored_cut"),
+            first_with_enough(rule, after, choices).alias("z_cut"),
+        )
+    )
+
+    def incidents_at(cut: str) -> Column:
+        return F.coalesce(*(F.when(F.col(cut) == choice, F.col(name)) for name, choice in beyond.items()))
+
+    relabelled = tallies.join(cuts, "series_id").where(incidents_at("stored_cut") != incidents_at("z_cut"))
+    days = rescored.select("day").union(relabelled.select("day")).agg(F.collect_set("day")).first()[0]
+    rows = table.read(days).join(rescored, "reading_id", "left_anti").unionByName(rescored.drop("stored_z"))
+    label = F.when(F.isnull("z_cut"), F.col("label")).when(F.abs("z") > F.col("z_cut"), 1).otherwise(0)
+    action = F.when(F.isnull("label"), "inserted").when(F.col("label") != label, "updated")
+    version = F.when(action.isNull(), F.col("version")).otherwise(table.version + 1)
+    updated = join_lookup(rows, cuts, "series_id", salt_of("ts")).withColumns(
+        {"label": label, "action": F.coalesce(action, "action"), "version": version}
+    )
+    table.update(days, updated.select(stored.columns), "rule", repr(rule))
+    return table.read()
+
+
+def _current_tallies(table: DailyTable, path: str, rule: LabelRule) -> DataFrame:
+    """Per series and day of a label table, its ``n_rows`` and those beyond each cut. Changed days are counted anew."""
+    beyond = [F.count_if(F.abs("z") > cut).alias(f"beyond_{place}") for place, cut in enumerate(rule.cuts)]
 
-    def once_each(copies: DataFrame) -> DataFrame:
-        return copies.groupBy(reading).agg(F.max("label").alias("stored"))
+    def counted(days: Collection[date]) -> DataFrame:
+        return table.read(days).groupBy("series_id", "day").agg(F.count("*").alias("n_rows"), *beyond)
 
-    distinct = Timeline.unordered(rows).transform(once_each)
-    stored = F.col("stored")
-    action = F.when(stored.isNull(), "inserted").when(stored != F.col("label"), "updated").otherwise("kept")
-    relabelled = with_labels(distinct.reorder(["ts", "reading_id"]), rule)
-    return replace_table(relabelled.rows.select(*reading, "label", action.alias("action")), labels_path)
+    none = counted([])
+    tallies = DailyTable(none.sparkSession, path, none.schema.toDDL())
+    counted_version = int(tallies.loads.get("labels", 0))
+    if changed := [date.fromisoformat(day) for day, version in table.days.items() if version > counted_version]:
+        tallies.update(changed, counted(changed), "labels", str(table.version))
+    return tallies.read()
 
 
 def merge_thresholds(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -126,7 +201,10 @@ def refresh_labels_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = readings.agg(F.max("ts").cast("date")).first()[0]
     arrived_earlier = F.col("arrived_at").cast("date") < F.lit(last_day)
     refresh_labels(readings.where(arrived_earlier), path)
-    return refresh_labels(readings.where(~arrived_earlier), path).drop("value")
+    earlier_version = max(storage.versions(spark, path), default=0)
+    refreshed = refresh_labels(readings.where(~arrived_earlier), path)
+    action = F.when(F.col("version") > earlier_version, F.col("action")).otherwise("kept")
+    return refreshed.select("reading_id", "series_id", "ts", "label", action.alias("action"))
 
 
 def upsert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from earlywarn import storage
 from earlywarn.config import CPU_READINGS, LabelRule
+from earlywarn.labels import with_labels
 from earlywarn.storage import (
+    DailyTable,
+    KeyedTable,
     OwnFolders,
     current_path,
     current_version,
@@ -19,7 +23,8 @@ from earlywarn.storage import (
     shared_folder,
     small_table,
 )
-from earlywarn.upkeep import merge_deliveries, refresh_labels, upsert_threshold_table
+from earlywarn.timeline import order_readings
+from earlywarn.upkeep import LABEL_SCHEMA, merge_deliveries, refresh_labels, upsert_threshold_table
 from tests.building import START, readings
 from tests.comparing import assert_same_rows
 
@@ -76,7 +81,7 @@ def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, t
         (0, "a", START, float("nan"), START + 2 * DAY),
     ]
     deliveries = small_table(spark, rows + rows[:1], CPU_READINGS)
-    merge_deliveries(deliveries.where("reading_id IN (1, 2)"), history)
+    merge_deliveries(deliveries.where(F.col("reading_id").isin(1, 2)), history)
     for _ in range(2):
         merged = merge_deliveries(deliveries, history)
         assert dict(merged.select("reading_id", "value").collect()) == {0: None, 3: 3.0}
@@ -88,18 +93,43 @@ def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, t
     assert_same_rows(replayed, merged)
 
 
-def test_new_readings_can_change_old_labels_but_only_once(spark, tmp_path):
+def test_new_readings_can_change_old_labels_and_a_repeat_publishes_nothing(spark, tmp_path):
     table, rule = str(tmp_path / "labels"), LabelRule(window=20, incidents_wanted=1)
-    rows = readings(spark, a=[0.0] * 9 + [1.0] + [0.0] * 30 + [9.0])
-    is_new = F.col("reading_id") >= 40
+    rows = readings(spark, a=[0.0] * 9 + [1.0] + [0.0] * 690 + [9.0])
+    is_new = F.col("reading_id") >= 700
     first = refresh_labels(rows.where(~is_new), table, rule)
-    assert [row.reading_id for row in first.where("label = 1").collect()] == [9]
+    assert [row.reading_id for row in first.where(F.col("label") == 1).collect()] == [9]
 
     refreshed = refresh_labels(rows.where(is_new), table, rule)
-    changes = refreshed.where("action != 'kept'").select("reading_id", "label", "action").collect()
-    assert sorted(map(tuple, changes)) == [(9, 0, "updated"), (40, 1, "inserted")]
-    again = refresh_labels(rows.where(is_new), table, rule)
-    assert_same_rows(again, refreshed.withColumn("action", F.lit("kept")))
+    changes = refreshed.where(F.col("version") == 2).select("reading_id", "label", "action").collect()
+    assert sorted(map(tuple, changes)) == [(9, 0, "updated"), (700, 1, "inserted")]
+    assert [version for _, version in sorted(DailyTable(spark, table, LABEL_SCHEMA).days.items())] == [2, 1, 1, 2]
+    assert_same_rows(refresh_labels(rows, table, rule), refreshed)
+    assert storage.versions(spark, table) == [1, 2]
+    with pytest.raises(ValueError, match="window=20"):
+        refresh_labels(rows, table)
+
+
+def test_refreshed_labels_equal_a_full_relabelling(spark, tmp_path):
+    draw, rule = np.random.default_rng(5), LabelRule(window=30)
+    series = {name: [*draw.standard_t(5, 150), None, *draw.standard_t(5, 150)] for name in "abc"}
+    # Twelve readings a day, so that a window spans several days.
+    rows = readings(spark, **series).withColumn("ts", F.col("ts") + F.make_dt_interval(mins=115 * F.col("reading_id")))
+    place = F.col("reading_id")
+    delivery = F.when(place.isin(0, 100, 420), 2).when(place.between(280, 340) | (place > 601), 1).otherwise(0)
+    for number in range(3):
+        stored = refresh_labels(rows.where(delivery == number), str(tmp_path), rule)
+    shown = ["reading_id", "z", "label"]
+    assert_same_rows(stored.select(shown), with_labels(order_readings(rows), rule).rows.select(shown))
+
+
+def test_a_keyed_table_keeps_the_newest_row_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, round int", ["id"])
+    for number in range(6):
+        table.upsert(spark.range(number, number + 2).withColumn("round", F.lit(number)), "test", str(number))
+    assert dict(read_table(spark, str(tmp_path)).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert storage.versions(spark, str(tmp_path)) == [3, 4, 5, 6]
 
 
 def test_an_upsert_builds_on_the_stored_table(spark, tmp_path):
