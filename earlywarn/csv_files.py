@@ -9,10 +9,10 @@ A folder holds either plain files, or one ``file_name=...`` folder of ordered pa
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from earlywarn import storage
 from earlywarn.config import (
     ALL_METRICS,
     DEFAULTS,
@@ -37,6 +37,9 @@ TIME_FIELD = "timestamp"
 METRIC_FIELDS = (TIME_FIELD, PRIMARY_METRIC)
 FLEET_FIELDS = (TIME_FIELD, PRIMARY_METRIC, "label")
 
+# Spark skips files whose names start with an underscore or a dot. They are read from copies with this before the name.
+COPY_PREFIX = "copy-"
+
 _SPLIT = ["source", "offset"]
 
 _EXPORT_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -51,25 +54,42 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 def read_metric_files(spark: SparkSession, folder: str) -> Timeline:
     """Each file with a time and a value as a series named after it, sorted by time and then by line."""
-    return _read_series(folder_lines(spark.read, folder), METRIC_FIELDS, ["ts"])
+    return _read_series(folder_lines(spark, folder), METRIC_FIELDS, ["ts"])
 
 
 def read_fleet_files(spark: SparkSession, folder: str) -> Timeline:
     """Each file with a time, a value and a ``label`` as a series named after it, in the order of its lines."""
-    return _read_series(folder_lines(spark.read, folder), FLEET_FIELDS, [])
+    return _read_series(folder_lines(spark, folder), FLEET_FIELDS, [])
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``csv_lines`` of all of the folder's CSV files, whatever their names."""
+    lines = csv_lines(spark.read.text(folder, lineSep="\n"))
+    copies = scratch_path(spark, "hidden-files")
+    if copy_hidden_files(spark, folder, copies):
+        return lines.union(csv_lines(spark.read.text(copies, lineSep="\n"), COPY_PREFIX))
+    return lines
 
 
-def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of the folder's CSV files, each with its file's URL-encoded name and the split that it was read in."""
-    text = reader.text(folder, lineSep="\n")
+def csv_lines(text: DataFrame, prefix: str = "") -> DataFrame:
+    """The lines of CSV files, each with its file's URL-encoded name after ``prefix`` and the split that it lies in."""
     return text.select(
-        _encoded_name(text).alias("encoded_name"),
+        F.substr(_encoded_name(text), F.lit(len(prefix) + 1)).alias("encoded_name"),
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     ).where(F.col("encoded_name").endswith(SUFFIX))
 
 
+def copy_hidden_files(spark: SparkSession, folder: str, copies: str) -> int:
+    """Copy the CSV files that no reader of Spark opens, unless an earlier call has, and return how many there are."""
+    hidden = [name for name in storage.children(spark, folder, "[_.]") if name.endswith(SUFFIX)]
+    for name in hidden:
+        if not storage.exists(spark, f"{copies}/{COPY_PREFIX}{name}"):
+            storage.copy_file(spark, f"{folder}/{name}", f"{copies}/{COPY_PREFIX}{name}")
+    return len(hidden)
+
+
 def accepted_rows(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """The typed rows of ``folder_lines``, unordered, with the file's name as ``series_id``."""
     return _accepted(lines, _splits(lines, required), required).drop("split_no", "ordinal")
@@ -77,7 +97,7 @@ def accepted_rows(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder as ``file_name``, ``line_no`` and ``line``. Any other file than CSV shows as one empty line."""
-    lines = folder_lines(spark.read, folder).withColumnRenamed("encoded_name", "series_id")
+    lines = folder_lines(spark, folder).withColumnRenamed("encoded_name", "series_id")
     ordered = Timeline.of(_with_ordinal(lines), [*_SPLIT, "ordinal"]).rows
     listing = spark.read.format("binaryFile").load(folder)
     others = listing.select(_encoded_name(listing).alias("name")).where(~F.col("name").endswith(SUFFIX)).distinct()
@@ -271,15 +291,16 @@ def validate_files(lines: DataFrame, quarantine_path: str, settings: Settings =
     return summarise_checks(checked, settings)
 
 
-def incident_rates(marked: DataFrame) -> DataFrame:
-    """Per series ``n_rows``, ``incidents`` and ``rate_pct``, and the same for all rows pooled under ``TOTAL``."""
-    incidents = F.count_if(F.col("label") == 1)
-    counts = marked.groupBy("series_id").agg(F.count("*").alias("rows"), incidents.alias("marked"))
+def profile_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per labelled file ``n_rows``, ``incidents`` and ``rate_pct``, and the same for all rows pooled as ``TOTAL``."""
+    marked = accepted_rows(folder_lines(spark, folder), FLEET_FIELDS)
     return (
-        counts.rollup("series_id")
+        marked.groupBy(F.col("series_id").alias("file_name"))
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("marked"))
+        .rollup("file_name")
         .agg(F.sum("rows").alias("n_rows"), F.sum("marked").alias("incidents"))
         .withColumn("rate_pct", 100 * F.col("incidents") / F.col("n_rows"))
-        .fillna(TOTAL, "series_id")
+        .fillna(TOTAL, "file_name")
     )
 
 
@@ -350,8 +371,7 @@ def fleet_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.schema(FLEET_CSV).parquet(f"{data_dir}/fleet_csv.parquet")
     folder = scratch_path(spark, "files")
     write_lines_as_files(lines, folder)
-    rates = incident_rates(accepted_rows(folder_lines(spark.read, folder), FLEET_FIELDS))
-    return rates.withColumnRenamed("series_id", "file_name")
+    return profile_labels(spark, folder)
 
 
 def incident_points(spark: SparkSession, data_dir: str) -> DataFrame:

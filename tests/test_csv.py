@@ -46,6 +46,14 @@ def test_a_folder_of_plain_files(spark, tmp_path):
     ]
 
 
+def test_files_that_spark_hides_are_read_and_checked(spark, tmp_path):
+    names = [".c.csv", "_b 1%.csv", "a.csv"]
+    folder = folder_of(tmp_path, dict.fromkeys([*names, "_SUCCESS"], FILES["readme.txt"]))
+    assert sorted(row.series_id for row in read_metric_files(spark, folder).rows.collect()) == names
+    checked = validate_files(numbered_lines(spark, folder), f"{tmp_path}/quarantine")
+    assert dict(checked.select("file_name", "accepted").collect()) == dict.fromkeys(names, 1)
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_its_order(spark, tmp_path, any_layout):
     lines = [f"{place % 2},{place},{START - place * STEP}" for place in range(300)]
     folder = folder_of(tmp_path, {"a.csv": "\n".join(["label,value,timestamp", *lines])})
