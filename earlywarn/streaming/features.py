@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from earlywarn import storage
@@ -18,54 +21,74 @@ from earlywarn.config import (
     SERVING,
     FeatureSpec,
 )
-from earlywarn.csv_files import FLEET_FIELDS, accepted_rows, folder_lines, write_lines_as_files
+from earlywarn.csv_files import (
+    COPY_PREFIX,
+    FLEET_FIELDS,
+    accepted_rows,
+    copy_hidden_files,
+    csv_lines,
+    write_lines_as_files,
+)
 from earlywarn.expressions import is_finite
 from earlywarn.features import (
     PRIMARY_FEATURES,
+    Anchors,
     fading_sums,
+    has_lookback,
     history_sums,
     is_anchor,
     one_row_per_metric,
     reach,
     with_extra_features,
+    with_lookback,
     with_moving_averages,
     with_primary_features,
 )
-from earlywarn.storage import DailyTable, OwnFolders, checkpoint, read_table, scratch_path, small_table, version_path
-from earlywarn.streaming.ordered import ALLOWED_LATENESS, OrderedStream, Stream, is_late, read_appended, replay
+from earlywarn.storage import DailyTable, KeyedTable, checkpoint, read_table, scratch_path, small_table
+from earlywarn.streaming.ordered import (
+    ALLOWED_LATENESS,
+    ANY_FILE_AGE,
+    OrderedStream,
+    Stream,
+    is_late,
+    read_appended,
+    replay,
+)
 from earlywarn.timeline import Timeline
 
-_KEY = ["series_id", "day"]
-BASELINE_SCHEMA = "series_id string, day date, accepted bigint, late bigint, missing bigint, day_mean double, day_std double"
+LOOKBACK_SCHEMA = "series_id string, last_idx bigint, last_ts timestamp_ntz, lookback array<double>, ready boolean"
+BASELINE_SCHEMA = """series_id string, day date, accepted bigint, late bigint, missing bigint,
+    day_mean double, day_std double"""
 
 FLEET_SCHEMA = "series_id string, ts timestamp_ntz, value double, ram_pct double, network_in double, label int"
 
 
 class LookbackStream(OrderedStream):
-    """Keeps a versioned table with one row per series: its last ``width`` values, and whether there are that many."""
+    """Keeps a table with one row per series: its last ``width`` values, and whether there are that many."""
 
     def __init__(self, feed: DataFrame, table: str, state_path: str, width: int = DEFAULTS.features.lookback) -> None:
-        super().__init__(feed, state_path, [PRIMARY_METRIC], context_rows=width)
-        self.table, self.width = table, width
-        self._own_versions = OwnFolders(self.spark)
+        super().__init__(feed, state_path, [PRIMARY_METRIC], context_rows=width - 1)
+        self.table, self.width = KeyedTable(self.spark, table, LOOKBACK_SCHEMA, ["series_id"]), width
 
     def extend(self, series: Timeline) -> Timeline:
-        return series.where(F.col("idx") >= F.col("length") - self.width)
+        width, is_last = self.width, F.col("idx") == F.col("length") - 1
+
+        def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+            return {"padded": anchors.windows(PRIMARY_METRIC, width)}
+
+        windowed = with_lookback(series, compute, "padded array<double>", before=width - 1, where=is_last)
+        return windowed.where(F.col("fresh"))
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        current, marker = max(storage.versions(self.spark, self.table), default=0), f"_{self.id}-{step}"
-        if storage.exists(self.spark, f"{version_path(self.table, current)}/{marker}"):
-            return
-        windows = ledger.groupBy("series_id").agg(
-            F.max("idx").alias("last_idx"),
-            F.max("ts").alias("last_ts"),
-            F.sort_array(F.collect_list(F.struct("idx", PRIMARY_METRIC)))[PRIMARY_METRIC].alias("lookback"),
-            (F.count("*") == self.width).alias("ready"),
+        windows = ledger.where(F.isnotnull("padded")).select(
+            "series_id",
+            F.col("idx").alias("last_idx"),
+            F.col("ts").alias("last_ts"),
+            F.filter("padded", lambda value: ~F.isnan(value)).alias("lookback"),
+            has_lookback(self.width).alias("ready"),
         )
-        with self._own_versions.publishing(version_path(self.table, current + 1)) as folder:
-            windows.write.mode("append").parquet(folder)
-            storage.write_json(self.spark, f"{folder}/{marker}", {})
-        self._own_versions.keep_newest(3)
+        if self.table.loads.get(self.id) != str(step):
+            self.table.upsert(windows, self.id, str(step))
 
 
 class FeatureStream(OrderedStream):
@@ -77,10 +100,10 @@ class FeatureStream(OrderedStream):
         self.table, self.spec = table, spec
 
     def extend(self, series: Timeline) -> Timeline:
-        return with_primary_features(series, self.spec, where=F.col("fresh"))
+        return with_primary_features(series, self.spec, where=F.col("fresh")).where(F.col("fresh"))
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(is_anchor(self.spec, F.col("fresh")))
+        rows = ledger.where(is_anchor(self.spec))
         self.append_once(rows.select("series_id", "idx", "ts", *PRIMARY_FEATURES), self.table, step)
 
 
@@ -100,10 +123,10 @@ class ExtraFeatureStream(OrderedStream):
         self.table, self.spec, self.metrics = table, spec, metrics
 
     def extend(self, series: Timeline) -> Timeline:
-        return with_extra_features(series, self.metrics, self.spec, where=F.col("fresh"))
+        return with_extra_features(series, self.metrics, self.spec, where=F.col("fresh")).where(F.col("fresh"))
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(is_anchor(self.spec, F.col("fresh")))
+        rows = ledger.where(is_anchor(self.spec))
         self.append_once(one_row_per_metric(rows, self.metrics), self.table, step)
 
 
@@ -116,61 +139,79 @@ class MovingAverageStream(OrderedStream):
         self.table, self.spec = table, spec
 
     def extend(self, series: Timeline) -> Timeline:
-        return with_moving_averages(series, self.spec)
+        return with_moving_averages(series, self.spec).where(F.col("fresh"))
 
     def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(F.col("fresh")).select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
+        rows = ledger.select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
         self.append_once(rows, self.table, step)
 
 
 class BaselineStream(Stream):
-    """A streaming aggregation by series and day, upserted into a table whenever a row of it changes.
+    """Keeps each series' daily level and spread in a table, with the readings that live inference loses.
 
-    It has no watermark, because a reading counts as late however late it is. Its state is one short row per series and
-    day, and hot series are combined before the shuffle.
+    A reading counts as late however late it is, so no watermark could ever close a day. The stream therefore keeps no
+    state: each batch is aggregated by itself, which combines hot series before the shuffle, and merged into its days.
     """
 
-    output_mode = "update"
-
     def __init__(self, feed: DataFrame, table: str, state_path: str, lateness: timedelta = ALLOWED_LATENESS) -> None:
-        late, finite = is_late(lateness), is_finite(PRIMARY_METRIC)
-        accepted = F.when(~late & finite, F.col(PRIMARY_METRIC))
-        days = feed.groupBy("series_id", F.col("ts").cast("date").alias("day")).agg(
-            F.count(accepted).alias("accepted"),
-            F.count_if(late).alias("late"),
-            F.count_if(~late & ~finite).alias("missing"),
-            F.avg(accepted).alias("day_mean"),
-            F.stddev_samp(accepted).alias("day_std"),
-        )
-        super().__init__(days, state_path)
-        self.table = table
+        super().__init__(feed, state_path)
+        self.table, self.lateness = table, lateness
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even if the table has it already: that is what moves the aggregation's state on.
-        changed = checkpoint(batch)
         table = DailyTable(self.spark, self.table, BASELINE_SCHEMA)
-        if not table.has_applied(self.id, str(batch_id)):
-            days = changed.agg(F.collect_set("day")).first()[0]
-            table.update(
-                days,
-                lambda stored: stored.join(changed, _KEY, "left_anti").unionByName(changed),
-                load=self.id,
-                fingerprint=str(batch_id),
+        if table.loads.get(self.id) == str(batch_id):
+            return
+        late, finite = is_late(self.lateness), is_finite(PRIMARY_METRIC)
+        value = F.when(~late & finite, F.col(PRIMARY_METRIC))
+        arrived = checkpoint(
+            batch.groupBy("series_id", F.col("ts").cast("date").alias("day")).agg(
+                F.count(value).alias("accepted"),
+                F.count_if(late).alias("late"),
+                F.count_if(~late & ~finite).alias("missing"),
+                F.avg(value).alias("day_mean"),
+                F.stddev_samp(value).alias("day_std"),
+            )
+        )
+        days = arrived.agg(F.collect_set("day")).first()[0]
+
+        # The squared deviations of a day are those within its two parts, and those of their means from the pooled one.
+        size, mean, same_day = F.col("accepted"), F.col("day_mean"), Window.partitionBy("series_id", "day")
+        within, between = (size - 1) * F.zeroifnull("day_std") ** 2, size * (mean - F.col("pooled")) ** 2
+        merged = (
+            table.read(days)
+            .unionByName(arrived)
+            .withColumn("pooled", F.try_divide(F.sum(size * mean).over(same_day), F.sum(size).over(same_day)))
+            .groupBy("series_id", "day")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("accepted", "late", "missing")),
+                F.max("pooled").alias("day_mean"),
+                F.sqrt(F.try_divide(F.sum(within + between), F.sum(size) - 1)).alias("day_std"),
             )
+        )
+        table.update(days, merged, self.id, str(batch_id))
 
 
 class FleetFileStream(Stream):
-    """Appends the typed rows of each new file in a folder to a table, once. Files must land whole."""
+    """Appends the typed rows of each new file in a folder to a table, once. Files must land whole.
+
+    Files with names that Spark hides are looked for at every start and with every batch, and are read from copies.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, table: str, state_path: str) -> None:
-        # By default Spark ignores a file that is a week older than the newest, as one moved in from an archive may be.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        super().__init__(folder_lines(reader, folder), state_path)
-        self.table = table
+        self.folder, self.table, self.copies = folder, table, f"{state_path}/hidden-files"
+        storage.make_folder(spark, self.copies)
+        landed = spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(folder, lineSep="\n")
+        copied = spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(self.copies, lineSep="\n")
+        super().__init__(csv_lines(landed).union(csv_lines(copied, COPY_PREFIX)), state_path)
+
+    def start(self, **trigger: Any) -> StreamingQuery:
+        copy_hidden_files(self.spark, self.folder, self.copies)
+        return super().start(**trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = accepted_rows(batch, FLEET_FIELDS)
         self.append_once(rows.select(StructType.fromDDL(FLEET_SCHEMA).names), self.table, batch_id)
+        copy_hidden_files(self.spark, self.folder, self.copies)
 
 
 def read_fleet_table(spark: SparkSession, table: str) -> DataFrame:

@@ -4,9 +4,12 @@ from earlywarn.results_sql import (
     SCAN_FLEET_CSV,
     TEN_FEATURES,
     THREE_METRICS,
+    confusion,
     extra_features,
     features,
     finite_readings,
+    incident_within,
+    labelled,
     on_time,
     scores,
     vectors,
@@ -44,6 +47,13 @@ SELECT series_id, idx, ts, score, threshold, streak
 FROM kept JOIN {with_streaks(scores(vectors("kept", ("value",), "window"), "cpu"))} USING (series_id, idx)
 WHERE streak >= 3"""
 
+STREAM_ALERT_OUTCOMES = f"""{_with_accepted("cpu_readings")}
+SELECT series_id, ts::DATE AS day, max(z_cut) AS z_cut, count(*) AS ticks, {confusion("streak >= 3")},
+       count(*) FILTER (idx + 12 >= n) AS still_open
+FROM (SELECT *, {incident_within(12)} AS target FROM {labelled("kept")})
+JOIN {with_streaks(scores(vectors("kept", ("value",), "window"), "cpu"))} USING (series_id, idx)
+GROUP BY series_id, day"""
+
 STREAM_DEBOUNCE = f"""{_with_accepted("(SELECT DISTINCT * FROM score_log)", ("score",))}
 SELECT reading_id, series_id, ts, streak, streak >= 3 AS alert FROM {with_streaks("kept")}"""
 

@@ -1,19 +1,28 @@
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from earlywarn import storage
+from earlywarn.config import CPU_READINGS, LabelRule
 from earlywarn.features import PRIMARY_FEATURES, with_primary_features
 from earlywarn.inference import usable_series, with_scored_alerts
 from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Model, leaf, load_bundle, save_bundle
-from earlywarn.retraining import retrain_per_series
+from earlywarn.retraining import retrain_per_series, retrain_pooled
 from earlywarn.storage import read_table, small_table
-from earlywarn.streaming.alerts import DebounceStream, InferenceStream
-from earlywarn.streaming.features import BaselineStream, FeatureStream, FleetFileStream, read_fleet_table
+from earlywarn.streaming.alerts import DebounceStream, InferenceStream, OutcomeStream
+from earlywarn.streaming.features import (
+    BaselineStream,
+    FeatureStream,
+    FleetFileStream,
+    LookbackStream,
+    read_fleet_table,
+)
 from earlywarn.streaming.ordered import deliver, feed_schema, is_late, open_feed, read_appended, replay
 from earlywarn.timeline import order_finite, order_readings
 from tests.building import SMALL, START, blocks_of, column, configured, host_with_precursors, readings
@@ -44,15 +53,16 @@ def constant_bundle(spark, log_odds, metrics=("value",), settings=SMALL):
 
 
 @pytest.mark.parametrize(("deliveries", "block_rows"), [(1, 1000), (6, 1000), (2, 40)])
-def test_streamed_features_equal_batch_ones_wherever_the_borders_fall(spark, tmp_path, deliveries, block_rows):
+def test_streamed_features_equal_batch_ones_at_any_borders(spark, tmp_path, monkeypatch, deliveries, block_rows):
+    monkeypatch.setattr(storage, "MERGE_EVERY", 2)
     random = np.random.default_rng(1)
     quiet = [*random.random(30), *[None] * 140, *random.random(10)]
     rows = jumbled(readings(spark, a=random.random(180), quiet=quiet))
-    rows = rows.union(rows.where("reading_id % 9 = 0"))
+    rows = rows.union(rows.where(F.col("reading_id") % 9 == 0))
     with configured(spark, blocks_of(block_rows)):
         paths = f"{tmp_path}/table", f"{tmp_path}/state"
         replay(rows, f"{tmp_path}/feed", lambda feed: FeatureStream(feed, *paths, SMALL.features), deliveries)
-    batch = with_primary_features(order_finite(rows.where(~is_late())), SMALL.features).rows.where("idx >= 23")
+    batch = with_primary_features(order_finite(rows.where(~is_late())), SMALL.features).rows.where(F.col("idx") >= 23)
     assert_same_rows(read_appended(spark, paths[0]), batch.select("series_id", "idx", "ts", *PRIMARY_FEATURES), 1e-12)
 
 
@@ -62,7 +72,9 @@ def test_each_series_is_served_its_own_model_as_in_batch(spark, tmp_path):
     path, rows = f"{tmp_path}/bundle", jumbled(rows)
     retrain_per_series(order_readings(rows), path, SMALL)
     outputs = f"{tmp_path}/alerts", f"{tmp_path}/state"
-    replay(rows, f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, *outputs))
+    strangers = rows.where(~is_late()).limit(7).withColumn("series_id", F.lit("untrained"))
+    replay(rows.union(strangers), f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, *outputs))
+    assert read_appended(spark, f"{tmp_path}/state/dropped").where(F.col("fate") == "no model").count() == 7
 
     bundle, shown = load_bundle(spark, path), ["series_id", "idx", "score", "threshold", "streak"]
     batch = with_scored_alerts(usable_series(rows.where(~is_late()), bundle), bundle).rows.where(F.col("alert"))
@@ -120,19 +132,77 @@ def test_readings_are_held_for_an_hour_and_all_are_accounted_for(spark, tmp_path
     deliver(small_table(spark, strays, feed_schema(["score"])).union(hourly_scores(spark, [4, 6])), f"{tmp_path}/feed")
     stream.catch_up()
     assert scored() == [0, 1, 2, 3, 4]
-    assert stream.progress().counts == {"accepted": 6, "late": 1, "missing": 1, "overtaken": 1}
-    assert len(storage.children(spark, f"{tmp_path}/state/ledgers", "step-")) == 2
+    assert stream.progress().counts == {"accepted": 6, "late": 1, "missing": 1, "no model": 0, "overtaken": 1}
+    dropped = read_appended(spark, stream.dropped_path).select("reading_id", "fate")
+    assert dict(dropped.collect()) == {20: "late", 21: "overtaken", 22: "missing"}
+
+
+def test_neither_a_clock_far_ahead_nor_an_old_delivery_loses_a_reading(spark, tmp_path):
+    minute, next_year = timedelta(minutes=1), START + 9_000 * HOUR
+    deliveries = [
+        [(0, "a", START, 0.9, START), (2, "a", START + 10 * minute, 0.9, START + 10 * minute)],
+        [(10, "b", START, 0.9, next_year), (11, "b", next_year, 0.9, next_year)],
+        [(1, "a", START + 5 * minute, 0.9, START + 20 * minute), (12, "b", START + HOUR, 0.9, START + HOUR)],
+    ]
+    for number, rows in enumerate(deliveries):
+        deliver(small_table(spark, rows, feed_schema(["score"])), f"{tmp_path}/feed")
+        for landed in (tmp_path / f"feed/delivery-{number:06d}").iterdir():
+            os.utime(landed, (0, (START - number * timedelta(days=9)).timestamp()))
+        debouncer(spark, tmp_path).catch_up()
+    debouncer(spark, tmp_path).finish()
+    scored = read_appended(spark, f"{tmp_path}/scores")
+    assert column(scored, "reading_id") == [0, 1, 2] and column(scored, "reading_id", "b") == [12, 11]
+
+
+def test_a_series_that_goes_quiet_is_released_by_the_others(spark, tmp_path):
+    last_words = small_table(spark, [(50, "quiet", START, 0.9, START)], feed_schema(["score"]))
+    for rows in (last_words, hourly_scores(spark, [2]), hourly_scores(spark, [3])):
+        deliver(rows, f"{tmp_path}/feed")
+        debouncer(spark, tmp_path).catch_up()
+    assert column(read_appended(spark, f"{tmp_path}/scores"), "reading_id", "quiet") == [50]
+
+
+def test_a_batch_for_one_of_many_series_writes_little(spark, tmp_path):
+    def take_in(ids):
+        taken = F.lit(START.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(hours=(ids.id / 10_000).cast("int"))
+        columns = [ids.id, (ids.id % 10_000).cast("string"), taken, ids.id.cast("double"), taken]
+        deliver(ids.select(columns).toDF("reading_id", "series_id", "ts", "value", "arrived_at"), f"{tmp_path}/feed")
+        feed = open_feed(spark, f"{tmp_path}/feed", CPU_READINGS)
+        LookbackStream(feed, f"{tmp_path}/kept/table", f"{tmp_path}/kept/state", width=3).catch_up()
+        return sum(pq.read_metadata(part).num_rows for part in (tmp_path / "kept").rglob("*.parquet"))
+
+    stored = take_in(spark.range(50_000))
+    # One released reading, two held ones, the series' head and its window.
+    assert take_in(spark.range(50_007, 50_008)) - stored == 5
+    windows = dict(read_table(spark, f"{tmp_path}/kept/table").select("series_id", "lookback").collect())
+    assert (len(windows), windows["7"], windows["8"]) == (10_000, [10_007, 20_007, 30_007], [8, 10_008, 20_008])
+
+
+def test_outcomes_follow_a_cut_that_moves_in_a_later_batch(spark, tmp_path):
+    tuned = replace(SMALL, labels=LabelRule(window=20, incidents_wanted=1))
+    values = [place % 2 + 1.2 * (place == 41) + 9.0 * (place == 103) for place in range(110)]
+    rows, shown = readings(spark, a=values), ["z_cut", "ticks", "tp", "fp", "still_open"]
+    found = []
+    for delivery in (F.col("reading_id") < 100, F.col("reading_id") >= 100):
+        deliver(rows.where(delivery), f"{tmp_path}/feed")
+        feed = open_feed(spark, f"{tmp_path}/feed", CPU_READINGS)
+        stream = OutcomeStream(feed, constant_bundle(spark, 1.0, settings=tuned), f"{tmp_path}/t", f"{tmp_path}/state")
+        stream.catch_up()
+        stream.finish()
+        found.append(list(map(tuple, read_table(spark, f"{tmp_path}/t").orderBy("day").select(shown).collect())))
+    assert found == [[(2.5, 25, 12, 11, 0), (2.5, 52, 0, 52, 12)], [(3.0, 25, 0, 23, 0), (3.0, 62, 12, 50, 12)]]
 
 
 def test_a_new_bundle_is_taken_up_with_the_streak_intact(spark, tmp_path):
     rows, feed, path = readings(spark, a=[1.0] * 80), f"{tmp_path}/feed", f"{tmp_path}/bundle"
     save_bundle(constant_bundle(spark, 1.0), path)
-    deliver(rows.where("reading_id < 50"), feed)
+    deliver(rows.where(F.col("reading_id") < 50), feed)
     source = open_feed(spark, feed, feed_schema(["value"]))
     stream = InferenceStream(source, path, f"{tmp_path}/alerts", f"{tmp_path}/state")
     stream.catch_up()
     save_bundle(constant_bundle(spark, 2.0), path)
-    deliver(rows.where("reading_id >= 50"), feed)
+    retrain_pooled(order_readings(rows.limit(0)), path, SMALL)
+    deliver(rows.where(F.col("reading_id") >= 50), feed)
     stream.catch_up()
 
     alerts = read_appended(spark, f"{tmp_path}/alerts")
@@ -169,15 +239,17 @@ def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path)
     deliver(readings(spark, a=[6.0]), f"{tmp_path}/feed")
     stream(BaselineStream).catch_up()
     (day,) = read_table(spark, f"{tmp_path}/table").collect()
-    assert (day.accepted, day.missing, day.day_mean) == (3, 1, 3.0)
+    assert (day.accepted, day.missing, day.day_mean, day.day_std**2) == pytest.approx((3, 1, 3.0, 7.0))
+    assert not (tmp_path / "state/checkpoint/state").exists()
 
 
-def test_plain_files_are_loaded_once_as_they_land_however_old(spark, tmp_path):
+def test_plain_files_are_loaded_once_whatever_their_age_and_name(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     arrivals = {"a.csv": f"timestamp,value,label\n{START},1,1", "b.csv": f"label,value,timestamp\n0,2,{START}"}
-    for (name, text), written in zip(arrivals.items(), (START, START - 1000 * HOUR)):
+    arrivals = {"_c.csv": arrivals["a.csv"]} | arrivals
+    for (name, text), written in zip(arrivals.items(), (START, START, START - 1000 * HOUR)):
         (tmp_path / "inbox" / name).write_text(text)
         os.utime(tmp_path / "inbox" / name, (written.timestamp(), written.timestamp()))
         FleetFileStream(spark, f"{tmp_path}/inbox", f"{tmp_path}/table", f"{tmp_path}/state").catch_up()
     loaded = read_fleet_table(spark, f"{tmp_path}/table").select("series_id", "value", "label")
-    assert sorted(map(tuple, loaded.collect())) == [("a.csv", 1.0, 1), ("b.csv", 2.0, 0)]
+    assert sorted(map(tuple, loaded.collect())) == [("_c.csv", 1.0, 1), ("a.csv", 1.0, 1), ("b.csv", 2.0, 0)]
