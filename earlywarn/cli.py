@@ -21,7 +21,7 @@ from earlywarn import correlation, csv_files, evaluation, experiments, inference
 from earlywarn.config import PRIMARY_METRIC, SPARK_TUNING, Settings, metrics_among
 from earlywarn.models.bundles import Bundle, load_bundle, read_model
 from earlywarn.storage import read_input, replace_table
-from earlywarn.streaming.alerts import DebounceStream, inference_on_folder
+from earlywarn.streaming.alerts import DebounceStream, OutcomeStream, inference_on_folder
 from earlywarn.streaming.features import BaselineStream, FleetFileStream
 from earlywarn.streaming.ordered import ALLOWED_LATENESS, Stream, feed_schema, open_feed
 from earlywarn.thresholds import latest_saves
@@ -53,6 +53,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--bundle": {"required": True, "help": "folder to save the bundle in"},
     "--output": {"required": True, "help": "table or report to write"},
     "--pooled": {"action": "store_true", "help": "train one model for all series"},
+    "--replace-all": {"action": "store_true", "help": "drop the saved models of series that are not retrained now"},
+    "--series": {"required": True, "help": "the column that names the series"},
+    "--time": {"required": True, "help": "the column of times"},
+    "--value": {"required": True, "help": "the column of the watched metric"},
+    "--label": {"required": True, "help": "the column that is 1 or true during an incident"},
+    "--tiebreak": {"nargs": "*", "default": [], "help": "columns that order rows of the same time"},
+    "--extra-metrics": {"nargs": "*", "default": [], "help": "columns of leading indicators"},
     "--days": {"type": int, "default": 3, "help": "how many of the latest days to test on"},
     "--settings": {"type": json.loads, "default": {}, "help": 'settings as JSON, such as {"trees": {"depth": 4}}'},
     "--lookback": {"type": int, "help": "rows that a sample looks back"},
@@ -76,6 +83,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 TUNING = ("--settings", "--lookback", "--horizon")
 MODEL = ("--model", "--model-name", "--model-thresholds", *TUNING)
+COLUMNS = ("--series", "--time", "--value", "--label", "--tiebreak", "--extra-metrics")
 RUNNING = ("--state", "--every", "--finish")
 
 
@@ -84,15 +92,30 @@ def validate_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_files.validate_files(csv_files.numbered_lines(spark, args.input), args.output, _settings(args))
 
 
+def profile_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how often each labelled file, and all of them together, are marked as in an incident."""
+    return csv_files.profile_labels(spark, args.input)
+
+
 def retrain_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save one model and threshold for each metric file."""
-    return retraining.retrain_files(spark, args.input, args.bundle, _settings(args))
+    return retraining.retrain_files(spark, args.input, args.bundle, _settings(args), args.replace_all)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save one model for each series, or one for all of them."""
-    job = retraining.retrain_pooled if args.pooled else retraining.retrain_per_series
-    return job(order_readings(read_input(spark, args.readings)), args.bundle, _settings(args))
+    series = order_readings(read_input(spark, args.readings))
+    if args.pooled:
+        return retraining.retrain_pooled(series, args.bundle, _settings(args))
+    return retraining.retrain_per_series(series, args.bundle, _settings(args), args.replace_all)
+
+
+def retrain_log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and save one model from a table with its own column names and labels."""
+    tuned = _settings(args)
+    names = {part: vars(args)[part] for part in ("series", "time", "value", "label", "tiebreak", "extra_metrics")}
+    sizes = {"lookback": tuned.features.lookback, "horizon": tuned.horizon}
+    return retraining.retrain_from_log(read_input(spark, args.readings), args.bundle, **names, **sizes, settings=tuned)
 
 
 def retrain_drifted(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -131,12 +154,12 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def recent_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score each series' newest readings and list the alerts."""
-    return inference.recent_alerts(read_input(spark, args.readings), _bundle(spark, args)).alerts
+    return inference.recent_alerts(read_input(spark, args.readings), _bundle(spark, args, "window")).alerts
 
 
 def current_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each series' risk at its newest reading."""
-    return inference.current_risk(read_input(spark, args.readings), _bundle(spark, args))
+    return inference.current_risk(read_input(spark, args.readings), _bundle(spark, args, "window"))
 
 
 def merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,11 +195,18 @@ def study_incidents(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Score a live feed and append alerts, taking up each new version of a bundle."""
-    bundle = _bundle(spark, args) if args.model_name else args.model
+    bundle = _bundle(spark, args, "window") if args.model_name else args.model
     options = {"scores_path": args.scores, "lateness": args.lateness}
     _run(inference_on_folder(spark, args.feed, bundle, args.alerts, args.state, **options), args)
 
 
+def watch_outcomes(spark: SparkSession, args: Namespace) -> None:
+    """Keep each live series' daily hits, false alarms and misses in a table."""
+    bundle = _bundle(spark, args, "window")
+    feed = open_feed(spark, args.feed, feed_schema(bundle.metrics))
+    _run(OutcomeStream(feed, bundle, args.output, args.state, args.lateness), args)
+
+
 def debounce(spark: SparkSession, args: Namespace) -> None:
     """Turn a live feed of scores into alerts."""
     feed, thresholds = open_feed(spark, args.feed, feed_schema(["score"])), _thresholds(spark, args.saves)
@@ -203,8 +233,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 # Each function is offered as the command of its name, with these ``OPTIONS``.
 COMMANDS = {
     validate_files: ("--input", "--output", *TUNING),
-    retrain_files: ("--input", "--bundle", *TUNING),
-    retrain: ("--readings", "--bundle", "--pooled", *TUNING),
+    profile_files: ("--input",),
+    retrain_files: ("--input", "--bundle", "--replace-all", *TUNING),
+    retrain: ("--readings", "--bundle", "--pooled", "--replace-all", *TUNING),
+    retrain_log: ("--readings", "--bundle", *COLUMNS, *TUNING),
     retrain_drifted: ("--readings", "--saves", "--bundle", "--thresholds", *TUNING),
     evaluate_files: ("--input", "--output", *TUNING),
     evaluate_scores: ("--readings", "--score-log", "--output", *TUNING),
@@ -220,6 +252,7 @@ COMMANDS = {
     study_lags: ("--readings", "--output"),
     study_incidents: ("--input", "--output", *TUNING),
     serve: ("--feed", "--alerts", "--scores", "--lateness", *MODEL, *RUNNING),
+    watch_outcomes: ("--feed", "--output", "--lateness", *MODEL, *RUNNING),
     debounce: ("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING),
     track_baselines: ("--feed", "--output", "--lateness", *RUNNING),
     ingest_files: ("--input", "--output", *RUNNING),
@@ -262,10 +295,15 @@ def _settings(args: Namespace) -> Settings:
     return settings if args.horizon is None else replace(settings, horizon=args.horizon)
 
 
-def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
+def _bundle(spark: SparkSession, args: Namespace, ema_scope: str = "history") -> Bundle:
+    """A saved bundle brings its own settings. A model from a table gets those of the command line.
+
+    Unless they say otherwise, its moving averages have ``ema_scope``: live commands see only the lookback.
+    """
     if args.model_name is None:
         return load_bundle(spark, args.model)
-    bundle = Bundle.of_model(spark, read_model(spark, args.model, args.model_name), _settings(args))
+    tuned = _settings(args).with_features(ema_scope=args.settings.get("features", {}).get("ema_scope", ema_scope))
+    bundle = Bundle.of_model(spark, read_model(spark, args.model, args.model_name), tuned)
     return replace(bundle, thresholds=_thresholds(spark, args.model_thresholds)) if args.model_thresholds else bundle
 
 

@@ -34,13 +34,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(tables_root: str) -> str:
+    return f"{tables_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(tables_root: str) -> str:
+    return f"{tables_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,18 @@
 import json
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from earlywarn.cli import main
+from earlywarn.inference import latest_risk, recent_inference_report
 from earlywarn.models.bundles import load_bundle
+from earlywarn.results_sql import FLEET_LABEL_PROFILE
 from earlywarn.storage import read_table
 from earlywarn.streaming.ordered import deliver, read_appended
+from earlywarn.streaming.results_sql import STREAM_INFERENCE_ALERTS
 from tests.building import SMALL, host_with_precursors, readings
+from tests.comparing import assert_same_rows, run_sql
 
 
 def test_retraining_and_serving_share_only_the_bundle(spark, tmp_path):
@@ -34,11 +40,41 @@ def test_inference_reads_the_recalibrated_thresholds(spark, tmp_path, odd_dir):
     assert main(["recalibrate", readings_option, *logs, f"--thresholds={thresholds}"]) == 0
     model = [f"--model={odd_dir}/stored_models.parquet", "--model-name=cpu", f"--model-thresholds={thresholds}"]
     assert main(["current-risk", readings_option, *model, f"--result={tmp_path}/risk"]) == 0
-    used = read_table(spark, f"{tmp_path}/risk").where("series_id = 'hot'").first()
-    stored = read_table(spark, thresholds).where("series_id = 'hot'").first()
+    used = read_table(spark, f"{tmp_path}/risk").where(F.col("series_id") == "hot").first()
+    stored = read_table(spark, thresholds).where(F.col("series_id") == "hot").first()
     assert used.threshold == stored.threshold != stored.previous
 
 
+def stored_model(folder):
+    saves = f"--model-thresholds={folder}/threshold_saves.parquet"
+    return [f"--model={folder}/stored_models.parquet", "--model-name=cpu", saves]
+
+
+@pytest.mark.parametrize(
+    ("command", "query"), [("recent-alerts", recent_inference_report), ("current-risk", latest_risk)]
+)
+def test_inference_commands_equal_their_queries(spark, tmp_path, small_data_dir, command, query):
+    paths = [f"--readings={small_data_dir}/cpu_readings.parquet", f"--result={tmp_path}"]
+    assert main([command, *paths, *stored_model(small_data_dir)]) == 0
+    assert_same_rows(read_table(spark, str(tmp_path)), query(spark, small_data_dir))
+
+
+def test_serving_a_stored_model_equals_its_query(spark, tmp_path, small_data_dir):
+    deliver(spark.read.parquet(f"{small_data_dir}/cpu_readings.parquet"), f"{tmp_path}/feed")
+    paths = [f"--{option}={tmp_path}/{option}" for option in ("feed", "alerts", "state")]
+    assert main(["serve", "--finish", *paths, *stored_model(small_data_dir)]) == 0
+    expected = run_sql(STREAM_INFERENCE_ALERTS, small_data_dir)
+    assert_same_rows(read_appended(spark, f"{tmp_path}/alerts").select(expected.column_names), expected)
+
+
+def test_profiling_a_real_folder_equals_its_query(spark, tmp_path, small_data_dir):
+    (tmp_path / "input").mkdir()
+    for name, lines in pd.read_parquet(f"{small_data_dir}/fleet_csv.parquet").groupby("file_name"):
+        (tmp_path / "input" / name).write_text("\n".join(lines.sort_values("line_no").line))
+    assert main(["profile-files", f"--input={tmp_path}/input", f"--result={tmp_path}/profile"]) == 0
+    assert_same_rows(read_table(spark, f"{tmp_path}/profile"), run_sql(FLEET_LABEL_PROFILE, small_data_dir))
+
+
 def test_a_missing_model_fails_the_command(spark, tmp_path, capsys):
     assert main(["serve", *(f"--{option}={tmp_path}/{option}" for option in ("model", "feed", "alerts", "state"))]) == 1
     assert "nothing has been saved" in capsys.readouterr().err
@@ -46,4 +82,4 @@ def test_a_missing_model_fails_the_command(spark, tmp_path, capsys):
 
 def test_a_query_can_store_its_result(spark, tmp_path, odd_dir):
     assert main(["query", "cadence_audit", f"--data-dir={odd_dir}", f"--result={tmp_path}"]) == 0
-    assert read_table(spark, str(tmp_path)).where("series_id = 'copies'").first().repeated_rows >= 699
+    assert read_table(spark, str(tmp_path)).where(F.col("series_id") == "copies").first().repeated_rows >= 699

@@ -4,8 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earlywarn.correlation import correlograms, with_partials
-from earlywarn.profiles import drift_since
+from earlywarn.correlation import (
+    correlogram_bands,
+    correlograms,
+    lag_diagnostics,
+    partial_autocorrelation,
+    with_partials,
+)
+from earlywarn.profiles import approx_daily_percentiles, drift_since
 from earlywarn.results_sql import finite_readings
 from earlywarn.timeline import order_readings
 from tests.building import STEP, readings
@@ -57,14 +63,14 @@ def test_partials_end_where_the_equations_turn_singular(spark):
 
 def test_partial_autocorrelation_equals_solving_each_order(spark, odd_dir):
     expected = varied_series("cpu_readings", odd_dir)
-    found = by_series(diagnostics.partial_autocorrelation(spark, odd_dir))
+    found = by_series(partial_autocorrelation(spark, odd_dir))
     assert found.keys() == expected.keys()
     for series_id, values in expected.items():
         np.testing.assert_allclose(found[series_id].pacf, adjusted_partials(values), atol=1e-8)
 
 
 def test_correlogram_bands(spark, odd_dir):
-    expected, found = varied_series("host_readings", odd_dir), by_series(diagnostics.correlogram_bands(spark, odd_dir))
+    expected, found = varied_series("host_readings", odd_dir), by_series(correlogram_bands(spark, odd_dir))
     assert found.keys() == expected.keys()
     for series_id, values in expected.items():
         rows, sums, n = found[series_id], lagged_sums(values, 400), len(values)
@@ -78,7 +84,7 @@ def test_correlogram_bands(spark, odd_dir):
 
 
 def test_lag_diagnostics(spark, odd_dir):
-    expected, found = varied_series("cpu_readings", odd_dir), diagnostics.lag_diagnostics(spark, odd_dir).collect()
+    expected, found = varied_series("cpu_readings", odd_dir), lag_diagnostics(spark, odd_dir).collect()
     assert {row.series_id for row in found} == expected.keys()
     for row in found:
         values = expected[row.series_id]
@@ -97,7 +103,7 @@ def test_daily_percentiles_are_within_one_percent_of_their_rank(spark, odd_dir):
         odd_dir,
     )
     expected = {(row["is_total"], row["name"], row["day"]): row["ascending"] for row in days.to_pylist()}
-    found = diagnostics.approx_daily_percentiles(spark, odd_dir).collect()
+    found = approx_daily_percentiles(spark, odd_dir).collect()
     assert sorted(row[:3] for row in found) == sorted(expected)
     for row in found:
         ascending, n = expected[row[:3]], row.n_rows

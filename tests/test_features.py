@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from earlywarn.config import ALL_METRICS, FeatureSpec
 from earlywarn.features import (
@@ -36,7 +37,7 @@ NAMES = [name for name in PRIMARY_FEATURES if name != "hour_of_day"]
 )
 def test_features_worked_out_by_hand(spark, values, lookback, place, expected, window_divergence):
     series, spec = order_readings(readings(spark, a=values)), FeatureSpec(lookback=lookback)
-    trained = with_primary_features(series, spec).rows.where(f"idx = {place}").collect()[0]
+    trained = with_primary_features(series, spec).rows.where(F.col("idx") == place).collect()[0]
     served = with_primary_features(series, replace(spec, ema_scope="window"))
     assert [trained[name] for name in NAMES] == pytest.approx(expected, abs=1e-6)
     assert trained.hour_of_day == trained.ts.hour

@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earlywarn.evaluation import (
     approx_fleet_calibration,
@@ -84,7 +85,7 @@ def test_rates_and_class_report(spark):
     busy, calm = with_rates(confusion).orderBy("series_id").collect()
     assert [busy.precision, busy.recall, busy.fpr] == pytest.approx([0.956, 0.966, 0.046], abs=5e-4) and busy.recall_met
     assert (calm.precision, calm.recall, calm.f1, calm.recall_met) == (0, 0, 0, False)
-    report = class_report(confusion).where("series_id = 'calm'").select("entry", "f1").collect()
+    report = class_report(confusion).where(F.col("series_id") == "calm").select("entry", "f1").collect()
     assert dict(report) == {"0": 1, "accuracy": 1, "macro avg": 1, "weighted avg": 1}
 
 

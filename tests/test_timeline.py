@@ -48,12 +48,12 @@ def test_a_flood_of_identical_rows_is_spread_over_tasks(spark):
 
 
 def test_short_series_take_one_shuffle_from_readings_to_samples(spark, small_data_dir):
-    labelled = with_labels(order_readings(load(spark, small_data_dir, "host_readings")))
+    labelled = with_labels(order_readings(spark.read.parquet(f"{small_data_dir}/host_readings.parquet")))
     assert _plan(sample_vectors(mark_samples(labelled), SMALL, is_sample())).count("Exchange") == 1
 
 
 def test_scans_read_only_what_is_needed(spark, small_data_dir):
-    plan = _plan(order_finite(load(spark, small_data_dir, "host_readings")).select("value").rows)
+    plan = _plan(order_finite(spark.read.parquet(f"{small_data_dir}/host_readings.parquet")).select("value").rows)
     assert "PushedFilters: [IsNotNull(value), GreaterThan(value,-Infinity), LessThan(value,Infinity)" in plan
     assert "ram_pct" not in plan and "arrived_at" not in plan
 
@@ -67,7 +67,7 @@ def test_latest_rows_on_both_sides_of_the_group_limit(spark, group_limit):
 
 
 def test_latest_rows_are_trimmed_before_the_shuffle(spark, small_data_dir):
-    plan = _plan(latest_rows(load(spark, small_data_dir, "cpu_readings"), 338))
+    plan = _plan(latest_rows(spark.read.parquet(f"{small_data_dir}/cpu_readings.parquet"), 338))
     assert "338, Partial" in plan.partition("Exchange")[2]
 
 
