@@ -41,6 +41,9 @@ CACHED_WORDS = 1_500_000
 # Texts or words per call to the tokenizer, whose results take far more memory than the ids in them.
 ENCODE_AT_ONCE = 256
 
+# A rare word of one token. It stands between words that go through the tokenizer as one text.
+DIVIDER = b"~"
+
 # A tokenizer that marks or merges white space gives this text other ids than its words one by one.
 WHITE_SPACE_PROBE = " One of the  words,\tit's in a\nnew York line.\r\n\n12 34\x0bend\x0c "
 
@@ -94,6 +97,7 @@ class TextEncoder:
         probe = " ".join([WHITE_SPACE_PROBE, *added]).encode()
         self._by_word = self._tokenize([probe]).values.equals(self._tokenize(probe.split()).values)
         self._words, self._word_ids = pa.array([], pa.large_binary()), self._tokenize([])
+        self._divider_ids = self._tokenize([DIVIDER]).values.to_numpy()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text ends among them. A null text has none."""
@@ -114,10 +118,21 @@ class TextEncoder:
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
 
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words.to_numpy(zero_copy_only=False))])
+        groups = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new_words) // ENCODE_AT_ONCE + 1)
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._tokenize_together, groups)])
         encoded = self._word_ids.take(entries).take(numbered.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.first[1:]]
 
+    def _tokenize_together(self, words: Sequence[bytes]) -> pa.LargeListArray:
+        """The ids of each word. A text costs the tokenizer as much as a word does, so they go through it as one."""
+        text = (b" " + DIVIDER + b" ").join([*words, b""]).decode(errors="replace")
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        is_divider = (ids[:, None] == self._divider_ids).any(axis=1)
+        if len(self._divider_ids) != 1 or is_divider.sum() != len(words):
+            return self._tokenize(words)
+        ends = np.flatnonzero(is_divider) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids[~is_divider])
+
     def _tokenize(self, texts: Sequence[bytes]) -> pa.LargeListArray:
         parts = [pa.array([], pa.large_list(pa.uint32()))]
         for start in range(0, len(texts), ENCODE_AT_ONCE):
