@@ -41,8 +41,8 @@ from earlywarn.timeline import Timeline
 # Added to the curvature of every node, which keeps the steps of nearly pure nodes finite.
 RIDGE = 1.0
 
-# Loss terms are whole multiples of this, so that no sum of them is ever rounded.
-LOSS_UNIT = 2.0**-22
+# Loss terms are whole multiples of this, so that sums of them up to a hundred million are never rounded.
+LOSS_UNIT = 2.0**-26
 
 # Values per histogram update: enough to hide the call's overhead, few enough to stay in the processor's cache.
 CHUNK_VALUES = 8_192
