@@ -5,6 +5,7 @@ Every window counts rows, never time. The defaults assume one reading every five
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal
@@ -14,8 +15,8 @@ PRIMARY_METRIC = "value"
 EXTRA_METRICS = ("ram_pct", "network_in")
 ALL_METRICS = (PRIMARY_METRIC, *EXTRA_METRICS)
 
-# Any column whose name starts like this is a further leading indicator. Models see these last, in order of name.
-FURTHER_METRIC = "metric_"
+# Any further leading indicators are numbered from ``metric_000`` on. Models see these last.
+FURTHER_METRIC = re.compile("metric_[0-9]{3}")
 
 # Added to denominators that may be zero.
 EPSILON = 1e-8
@@ -59,7 +60,7 @@ SPARK_TUNING = {
 
 def metrics_among(columns: Collection[str]) -> tuple[str, ...]:
     """The metrics that a table has, in the order that models see them."""
-    further = sorted(name for name in columns if name.startswith(FURTHER_METRIC))
+    further = sorted(filter(FURTHER_METRIC.fullmatch, columns))
     return (*(metric for metric in ALL_METRICS if metric in columns), *further)
 
 

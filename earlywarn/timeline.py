@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from earlywarn.config import FURTHER_METRIC, PRIMARY_METRIC, metrics_among
+from earlywarn.config import PRIMARY_METRIC, metrics_among
 from earlywarn.expressions import finite_or_null, floor_div, is_finite
 from earlywarn.scaling import BLOCK_ROWS, LONG_SERIES_ROWS, NAMED_LONG_SERIES, join_salted, tasks_for
 from earlywarn.storage import checkpoint, require_columns
@@ -442,7 +442,7 @@ def order_log(
     if label:
         columns["label"] = named[label].cast("int")
     for place, name in enumerate(extra_metrics):
-        columns[f"{FURTHER_METRIC}{place:03d}"] = finite_or_null(named[name].cast("double"))
+        columns[f"metric_{place:03d}"] = finite_or_null(named[name].cast("double"))
     rows = log.where(named[series].isNotNull() & named[time].isNotNull()).select(
         named[series].cast("string").alias("series_id"), *(column.alias(name) for name, column in columns.items())
     )
