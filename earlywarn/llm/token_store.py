@@ -12,6 +12,7 @@ folder of three parts. Spark writes them, so they can lie on any file system and
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from pathlib import Path
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from earlywarn import storage
 from earlywarn.llm.words import WHITE_SPACE, split_words, text_slices
@@ -41,12 +42,16 @@ CACHED_WORDS = 1_500_000
 # Texts or words per call to the tokenizer, whose results take far more memory than the ids in them.
 ENCODE_AT_ONCE = 256
 
-# A rare word of one token. It stands between words that go through the tokenizer as one text.
-DIVIDER = b"~"
+# A word of one token. It stands between plain words that go through the tokenizer as one text.
+DIVIDER = "~"
 
 # A tokenizer that marks or merges white space gives this text other ids than its words one by one.
 WHITE_SPACE_PROBE = " One of the  words,\tit's in a\nnew York line.\r\n\n12 34\x0bend\x0c "
 
+# Most words are letters of a common alphabet, perhaps before a full stop or a comma. The probe has all those letters.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+[.,]?$"
+PLAIN_PROBE = [f"{a}{a}e{mark}" for a in map(chr, range(0x450)) for mark in ("", ".", ",") if re.match(PLAIN_WORD, a)]
+
 
 @dataclass(frozen=True)
 class PlaneFormat:
@@ -86,23 +91,30 @@ class TextEncoder:
     """Encodes texts without added special tokens, truncation or padding.
 
     A tokenizer that drops white space encodes a text as it does its words, one after the other. Each distinct word then
-    goes through it only once, which is several times faster. Other tokenizers get the whole texts.
+    goes through it only once, which is several times faster. If all that it does to a plain word is to lower its case
+    and cut off the punctuation, those words also skip its normaliser and its pattern. Probes decide on both shortcuts,
+    and any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._lean = Tokenizer(self._tokenizer.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._lean.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        self._words, self._word_ids = pa.array([], pa.large_binary()), self._tokenize([])
+
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([WHITE_SPACE_PROBE, *added]).encode()
+        probe = " ".join([WHITE_SPACE_PROBE, *added])
         self._by_word = self._tokenize([probe]).values.equals(self._tokenize(probe.split()).values)
-        self._words, self._word_ids = pa.array([], pa.large_binary()), self._tokenize([])
-        self._divider_ids = self._tokenize([DIVIDER]).values.to_numpy()
+        plain = PLAIN_PROBE + [token for token in added if re.match(PLAIN_WORD, token)]
+        self._has_lean_path = self._by_word and self._tokenize(plain).equals(self._tokenize_plain(plain))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text ends among them. A null text has none."""
         if not self._by_word:
-            encoded = self._tokenize(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+            encoded = self._tokenize(texts.fill_null("").to_pylist())
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:]
 
         if len(self._words) > CACHED_WORDS:
@@ -114,33 +126,39 @@ class TextEncoder:
         present = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
         entries = np.full(len(numbered.dictionary), -1)
         entries[present[present >= 0]] = np.flatnonzero(present >= 0)
-        new_words = numbered.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
 
-        self._words = pa.concat_arrays([self._words, new_words])
-        groups = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new_words) // ENCODE_AT_ONCE + 1)
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._tokenize_together, groups)])
+        new = np.flatnonzero(entries < 0)
+        new_words = numbered.dictionary.take(new).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(new_words, PLAIN_WORD).to_numpy(zero_copy_only=False) & self._has_lean_path
+        plain, other = (new_words.filter(kind).to_numpy(zero_copy_only=False) for kind in (is_plain, ~is_plain))
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, numbered.dictionary.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize_plain(plain), self._tokenize(other)])
+
         encoded = self._word_ids.take(entries).take(numbered.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.first[1:]]
 
-    def _tokenize_together(self, words: Sequence[bytes]) -> pa.LargeListArray:
-        """The ids of each word. A text costs the tokenizer as much as a word does, so they go through it as one."""
-        text = (b" " + DIVIDER + b" ").join([*words, b""]).decode(errors="replace")
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        is_divider = (ids[:, None] == self._divider_ids).any(axis=1)
-        if len(self._divider_ids) != 1 or is_divider.sum() != len(words):
-            return self._tokenize(words)
-        ends = np.flatnonzero(is_divider) - np.arange(len(words))
-        return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids[~is_divider])
-
-    def _tokenize(self, texts: Sequence[bytes]) -> pa.LargeListArray:
-        parts = [pa.array([], pa.large_list(pa.uint32()))]
+    def _tokenize(self, texts: Sequence[str]) -> pa.ListArray:
+        parts = [pa.array([], pa.list_(pa.uint32()))]
         for start in range(0, len(texts), ENCODE_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start : start + ENCODE_AT_ONCE]]
+            some = list(texts[start : start + ENCODE_AT_ONCE])
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
+    def _tokenize_plain(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of plain words. A text costs the tokenizer more than a word does, so many go through it as one."""
+        found = []
+        for start in range(0, len(words), ENCODE_AT_ONCE):
+            text = f" {DIVIDER} ".join([*words[start : start + ENCODE_AT_ONCE], ""])
+            text = text.lower().replace(".", " .").replace(",", " ,")
+            found += self._lean.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        is_divider = np.isin(ids, self._lean.encode(DIVIDER).ids)
+        ends = np.flatnonzero(is_divider) - np.arange(is_divider.sum())
+        return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids[~is_divider])
+
 
 def write_token_store(
     docs: DataFrame,
@@ -193,7 +211,7 @@ def write_token_store(
     (
         texts.repartitionByRange(shard_count, *order)
         .sortWithinPartitions(*order)
-        .withColumn("shard", F.spark_partition_id())
+        .withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
         .mapInArrow(encode_shard, CHUNK_SCHEMA)
         .write.option("parquet.enable.dictionary", "false")
         .parquet(f"{path}/chunks", compression="none")
