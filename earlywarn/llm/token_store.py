@@ -36,6 +36,15 @@ CHUNK_SCHEMA = (
 )
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
+# Planes are compressed already. Small row groups keep the buffers of writers and readers small.
+CHUNK_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The most words whose ids a task remembers.
 CACHED_WORDS = 1_500_000
 
@@ -208,14 +217,19 @@ def write_token_store(
     waves = math.ceil(text_bytes / shard_bytes / cores)
     shard_count = min(waves * cores, math.ceil(text_bytes / min(shard_bytes, 2**20)))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    (
+    encoded = (
         texts.repartitionByRange(shard_count, *order)
         .sortWithinPartitions(*order)
         .withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
         .mapInArrow(encode_shard, CHUNK_SCHEMA)
-        .write.option("parquet.enable.dictionary", "false")
-        .parquet(f"{path}/chunks", compression="none")
     )
+    # Tasks hold a tokenizer and its words, so they are handed no more than a chunk of text at a time.
+    usual_batch = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, chunk_bytes)
+    try:
+        encoded.write.options(**CHUNK_OPTIONS).parquet(f"{path}/chunks")
+    finally:
+        spark.conf.set(BATCH_SETTING, usual_batch)
 
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(f"{path}/chunks")
     shard_starts = (
