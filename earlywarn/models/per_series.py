@@ -34,7 +34,7 @@ from earlywarn.features import (
 )
 from earlywarn.models.bundles import Tree, leaf, logistic, prior_log_odds
 from earlywarn.samples import sample_count, sample_vectors
-from earlywarn.scaling import BLOCK_ROWS, LONG_SERIES_ROWS
+from earlywarn.scaling import BLOCK_ROWS, FIT_ROWS
 from earlywarn.storage import arrow_schema, checkpoint, scratch_folder
 from earlywarn.timeline import Timeline
 
@@ -72,7 +72,7 @@ def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
         ((place >= 0) & is_drawn).alias("sets_borders"),
     )
 
-    is_long = F.col("length") > LONG_SERIES_ROWS.get(marked.spark)
+    is_long = F.col("length") > FIT_ROWS.get(marked.spark)
     # Fitting costs far more per row than windows do, so it gets many more tasks.
     models = _fit_in_tasks(training.rows.where(~is_long).repartition(8 * marked.tasks, "series_id"), settings)
     longest = training.rows.where(is_long).agg(F.max("length")).first()[0]

@@ -29,6 +29,10 @@ NAMED_LONG_SERIES = Limit("spark.earlywarn.namedLongSeries", 1_000)
 # A lookup table with up to this many short rows is broadcast. A larger one is joined on salted keys.
 BROADCAST_ROWS = Limit("spark.earlywarn.broadcastRows", 200_000)
 
+# The model of a series with up to this many rows is fitted in one task, at about 600 bytes a row. Longer series share
+# passes over their blocks, whose fixed cost pays only from about here.
+FIT_ROWS = Limit("spark.earlywarn.fitRows", 524_288)
+
 # The most narrow rows that one task sorts, and the fewest tasks that rows are spread over.
 TASK_ROWS = 2_000_000
 FEWEST_TASKS = 4

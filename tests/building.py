@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.cli import Query
 from earlywarn.config import FeatureSpec, LabelRule, Settings, TreeParams
-from earlywarn.scaling import BLOCK_ROWS, BROADCAST_ROWS, LONG_SERIES_ROWS, NAMED_LONG_SERIES
+from earlywarn.scaling import BLOCK_ROWS, BROADCAST_ROWS, FIT_ROWS, LONG_SERIES_ROWS, NAMED_LONG_SERIES
 from earlywarn.storage import small_table
 from earlywarn.timeline import Timeline
 
@@ -24,7 +24,7 @@ SMALL = Settings(labels=LabelRule(window=96), features=FeatureSpec(lookback=24),
 
 def blocks_of(rows: int) -> dict[str, str]:
     """Settings under which every series with more than this many rows is cut into blocks of that size."""
-    return {LONG_SERIES_ROWS.setting: str(rows), BLOCK_ROWS.setting: str(rows)}
+    return {limit.setting: str(rows) for limit in (LONG_SERIES_ROWS, BLOCK_ROWS, FIT_ROWS)}
 
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
