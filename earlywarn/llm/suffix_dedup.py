@@ -31,6 +31,9 @@ SUFFIX_SCHEMA = f"{_KEY}, anchors array<int>, suffix binary, preceding binary, f
 MATCH_SCHEMA = f"{_KEY}, anchors array<int>, back int, ahead int, digest binary"
 RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 
+# Suffixes with the same leading bytes are spread over buckets once they would fill this share of one.
+LEAD_SHARE = 1 / 64
+
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes: int = 32_768) -> DataFrame:
     """Remove each byte of ``docs`` (``doc_id``, ``text``) that lies in ``length`` bytes which also start elsewhere.
@@ -61,12 +64,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
         leads.groupBy("fingerprint").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
     )
     suffix_count = repeated.agg(F.sum("total")).first()[0] or 0
+    is_frequent = F.col("total") > max(bucket_suffixes * LEAD_SHARE, 2)
     wanted = (
         leads.join(repeated, "fingerprint")
         .groupBy("key")
         .agg(
             F.collect_set("fingerprint").alias("repeated"),
-            F.collect_set(F.when(F.col("total") > bucket_suffixes // 2, F.col("fingerprint"))).alias("frequent"),
+            F.collect_set(F.when(is_frequent, F.col("fingerprint"))).alias("frequent"),
         )
     )
 
