@@ -1,29 +1,41 @@
 """Finding and removing passages of benchmark items in training text, with a generalised suffix automaton.
 
 The automaton accepts every run of words of every item. As a document streams through it, it knows at each word the
-longest such run that ends there. Documents are never shuffled: the automaton goes to them. A benchmark that is too
-large for one broadcast is split by item, and each part takes a pass of its own.
+longest such run that ends there.
+
+The automaton of a small benchmark goes to the documents, which are then never shuffled. A larger benchmark is split by
+item, and a join on the hashes of windows sends each text to the automata of just those parts that it quotes. The number
+of passes over the documents so does not grow with the benchmark, and both ways give the same result.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_slices
+from earlywarn.scaling import join_lookup, salt_of
 from earlywarn.storage import arrow_schema, checkpoint
 
 FINDING_TYPE = (
     "struct<n_words: bigint, longest_match: int, item_ids: array<string>, "
     "spans: array<struct<first_word: int, end_word: int, start: int, end: int>>>"
 )
+WINDOW_SCHEMA = "part bigint, size bigint, window bigint, slot bigint, bits bigint"
+PROBE_SCHEMA = "digest binary, bytes int, window bigint"
+
+# The most 64-bit slots in the Bloom filter of a large benchmark: 32 MB. A fuller filter only lets more runs through.
+FILTER_SLOTS = 2**22
+
+# A task that builds the automaton of one part scans about this many times as much text with it.
+TEXT_PER_PART = 16
 
 
 class Automaton(NamedTuple):
@@ -48,7 +60,7 @@ def decontaminate(
     """Add the struct ``leak`` to ``docs`` (``text``), for the items of ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A word is hit if it lies in
-    a match of ``window`` words, or of a whole shorter item. One automaton holds ``part_bytes`` of items and one more.
+    a match of ``window`` words, or of a whole shorter item. One automaton holds about ``part_bytes`` of items.
 
     ``leak`` has ``n_words``, ``n_hit``, the ``longest_match`` in words (0 without a hit), the ``item_ids`` as sorted
     strings, and the hit ``spans`` in words and in bytes, with exclusive ends. ``clean_text`` is the text without them.
@@ -57,24 +69,25 @@ def decontaminate(
     All other columns are passed on, and one named ``leak`` is replaced. A null text has no words, on either side. Items
     with one id count as one, and an item without an id causes hits but is not listed. An empty benchmark hits nothing.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
-    earlier_bytes = F.sum("size").over(Window.orderBy("text_hash")) - F.col("size")
-    parts = (
-        items.groupBy("text_hash")
-        .agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
-        .withColumn("part", F.floor(earlier_bytes / part_bytes))
-    )
-    items = checkpoint(items.join(parts, "text_hash"))
+    if min(window, part_bytes) < 1:
+        raise ValueError("window and part_bytes must be positive")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    item_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + 1)).first()[0] or 0
+    if item_bytes <= part_bytes:
+        found, unscanned = docs.withColumn("leak", F.lit(None).cast(FINDING_TYPE)), items
+    else:
+        found, unscanned = _scan_in_parts(docs, items, window, item_bytes, part_bytes), items.limit(0)
+
+    # As a plain tuple, it can be read by executors that do not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(build_automaton(unscanned.toArrow(), window)))
+    finding_type = arrow_schema(f"leak {FINDING_TYPE}").field("leak").type
 
-    found = docs.withColumn("leak", F.lit(None).cast(FINDING_TYPE))
-    for part in range((items.agg(F.max("part")).first()[0] or 0) + 1):
-        automaton = build_automaton(items.where(F.col("part") == part).select("item_id", "text").toArrow(), window)
-        # As a plain tuple, it can be read by executors that do not have this package.
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(automaton))
-        found = (checkpoint(found) if part else found).withColumn("leak", _findings(shared))
+    @F.arrow_udf(FINDING_TYPE)
+    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        return pa.array(_scan_texts(Automaton(*shared.value), texts, earlier), finding_type)
 
+    # Otherwise Spark would scan once for a filter on the result, and again for the columns.
+    found = found.withColumn("leak", scan.asNondeterministic()("text", "leak"))
     spans = F.col("leak.spans")
 
     def between_spans(data: Column) -> Column:
@@ -160,22 +173,109 @@ def build_automaton(items: pa.Table, window: int) -> Automaton:
     return Automaton(numbered.dictionary, moves, longest, link, windows, next_window, np.array(sorted(pairs)), shortest)
 
 
-def _findings(shared: Broadcast) -> Column:
-    """What an automaton finds in ``text``, merged with what ``leak`` holds from earlier passes."""
+def _scan_in_parts(docs: DataFrame, items: DataFrame, window: int, item_bytes: int, part_bytes: int) -> DataFrame:
+    """Add to ``docs`` what the automata of all parts of a large benchmark find, as a ``leak`` that is not yet merged.
+
+    Hashes only choose where a text is scanned, so a collision costs some work and never changes the result. Tables are
+    stored before they meet a frequent window or text, so that adaptive execution can split the join.
+    """
+    part_count, slot_count = item_bytes // part_bytes + 1, min(item_bytes // 16 + 1, FILTER_SLOTS)
+    window_schema, probe_schema = arrow_schema(WINDOW_SCHEMA), arrow_schema(PROBE_SCHEMA)
     finding_type = arrow_schema(f"leak {FINDING_TYPE}").field("leak").type
 
-    @F.arrow_udf(FINDING_TYPE)
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        automaton, findings = Automaton(*shared.value), []
-        for part in text_slices(texts):
-            words = split_words(texts[part], NOT_ALPHANUMERIC, fold_case=True)
-            stretches = _stretches(automaton, words)
-            for row, before in enumerate(earlier[part].to_pylist()):
-                findings.append(_scan_text(automaton, words, row, stretches[row], before))
-        return pa.array(findings, finding_type)
+    def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[some] for batch in batches for some in text_slices(batch["text"])):
+            words = split_words(batch["text"], NOT_ALPHANUMERIC, fold_case=True)
+            own_size = np.minimum(np.diff(words.first), window)
+            for size, hashes, rows in _run_hashes(words, set(own_size.tolist())):
+                hashes, rows = hashes[own_size[rows] == size], rows[own_size[rows] == size]
+                columns = [batch["part"].take(rows), own_size[rows], hashes, *_filter_bits(hashes, slot_count)]
+                yield pa.record_batch(columns, schema=window_schema)
+
+    items = items.distinct().withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(part_count)))
+    windows = checkpoint(items.mapInArrow(hash_windows, WINDOW_SCHEMA).distinct())
+    sizes = set(windows.agg(F.collect_set("size")).first()[0])
+    filled = windows.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bloom = np.zeros(slot_count, np.int64)
+    bloom[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    shared_bloom = docs.sparkSession.sparkContext.broadcast(bloom)
+
+    def probe_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[some] for batch in batches for some in text_slices(batch["text"])):
+            words = split_words(batch["text"], NOT_ALPHANUMERIC, fold_case=True)
+            for _, hashes, rows in _run_hashes(words, sizes):
+                slots, bits = _filter_bits(hashes, slot_count)
+                passes = shared_bloom.value[slots] & bits == bits
+                owners = batch.select(["digest", "bytes"]).take(rows[passes])
+                yield pa.record_batch([*owners.columns, hashes[passes]], schema=probe_schema)
+
+    def scan_block(block: pa.Table, part: pa.Table) -> pa.Table:
+        findings = _scan_texts(build_automaton(part, window), block["text"].combine_chunks(), pa.nulls(len(block)))
+        return pa.table({"digest": block["digest"], "leak": pa.array(findings, finding_type)})
+
+    digest = F.unhex(F.sha2("text", 256))
+    texts = docs.select(digest.alias("digest"), F.octet_length("text").alias("bytes"), "text")
+    quoted = checkpoint(
+        texts.mapInArrow(probe_texts, PROBE_SCHEMA).join(windows, "window").select("digest", "bytes", "part").distinct()
+    )
 
-    # Otherwise Spark would scan once for a filter on the result, and again for the columns.
-    return scan.asNondeterministic()("text", "leak")
+    # The texts that quote a part are cut into blocks, each of which gets its own copy of the items.
+    block_count = F.ceil(F.sum("bytes") / (TEXT_PER_PART * part_bytes))
+    blocks = checkpoint(quoted.groupBy("part").agg(block_count.alias("blocks")))
+    routes = checkpoint(
+        join_lookup(quoted, blocks, "part", salt_of("digest")).select(
+            "digest", "part", F.pmod(F.xxhash64("digest"), "blocks").alias("block")
+        )
+    )
+    routed = texts.join(routes, "digest").select("part", "block", "text").distinct().withColumn("digest", digest)
+    copies = items.join(blocks, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    gathered = F.struct(
+        "digest",
+        F.max("leak.longest_match").alias("longest_match"),
+        F.flatten(F.collect_set("leak.item_ids")).alias("item_ids"),
+        F.flatten(F.collect_set("leak.spans")).alias("spans"),
+    )
+    findings = checkpoint(
+        routed.groupBy("part", "block")
+        .cogroup(copies.groupBy("part", "block"))
+        .applyInArrow(scan_block, f"digest binary, leak {FINDING_TYPE}")
+        .groupBy("digest")
+        .agg(gathered.alias("leak"))
+        .select("leak")
+    )
+    return docs.drop("leak").join(findings, digest == F.col("leak.digest"), "left")
+
+
+def _run_hashes(words: Words, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of the ``sizes``, the hashes of all runs of so many words, and the texts that they lie in."""
+    numbered = words.values.dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, numbered.dictionary.to_pylist()), np.uint64)
+    word_hashes = distinct[numbered.indices.to_numpy()]
+    rows = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    runs = np.zeros(len(rows) + 1, np.uint64)
+    for size in range(1, max(sizes, default=0) + 1):
+        runs = (runs[:-1] + word_hashes[size - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> 29
+        if size in sizes:
+            in_one_text = np.flatnonzero(rows[: len(runs)] == rows[size - 1 :])
+            yield size, runs[in_one_text].view(np.int64), rows[in_one_text]
+
+
+def _filter_bits(hashes: np.ndarray, slot_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each hash in the Bloom filter, and the three bits that it sets there."""
+    first, second, third = (1 << (hashes >> shift & 63) for shift in (40, 48, 56))
+    return (hashes & 0xFFFFFFFFFF) % slot_count, first | second | third
+
+
+def _scan_texts(automaton: Automaton, texts: pa.Array, earlier: pa.Array) -> list[tuple]:
+    """What an automaton finds in each text, merged with the ``earlier`` findings of others."""
+    findings = []
+    for some in text_slices(texts):
+        words = split_words(texts[some], NOT_ALPHANUMERIC, fold_case=True)
+        stretches = _stretches(automaton, words)
+        for row, before in enumerate(earlier[some].to_pylist()):
+            findings.append(_scan_text(automaton, words, row, stretches[row], before))
+    return findings
 
 
 def _stretches(automaton: Automaton, words: Words) -> dict[int, list[tuple[int, list[int]]]]:

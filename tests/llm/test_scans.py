@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from earlywarn.llm import decontamination, licenses, personal_data
 from earlywarn.storage import small_table
@@ -100,7 +101,7 @@ def test_licenses_of_the_given_documents(spark, data_dir, given_docs):
         assert row.score == bool(row.labels)
 
 
-@pytest.mark.parametrize(("window", "part_bytes"), [(10, 2**21), (4, 300)])
+@pytest.mark.parametrize(("window", "part_bytes"), [(10, 2**21), (4, 300), (10, 20)])
 def test_leaks_equal_brute_force(spark, window, part_bytes):
     draw, words = random.Random(window), ["a", "B,", "c"] if window == 10 else ["a", "B,", "c", "é", "7", "x-y"]
     items = [(item_id, " ".join(draw.choices(words, k=draw.randint(6, 25)))) for item_id in range(20)]
@@ -119,6 +120,27 @@ def test_leaks_equal_brute_force(spark, window, part_bytes):
     assert Counter(described) == Counter(brute_force.leaks(rows, items, window))
 
 
+def test_a_benchmark_in_hundreds_of_parts_gives_the_same_leaks_in_three_passes(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", F.lit(0).alias("digest"))
+    benchmark, rows_read = spark.read.parquet(f"{data_dir}/benchmark.parquet"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    whole = sorted(decontamination.decontaminate(docs, benchmark).collect())
+    in_parts = decontamination.decontaminate(docs.mapInArrow(count_rows, docs.schema), benchmark, part_bytes=32)
+    assert sorted(in_parts.collect()) == whole and any(row.leak.n_hit for row in whole)
+    assert rows_read.value == 3 * len(whole)
+
+
+def test_a_large_benchmark_without_words_hits_nothing(spark):
+    wordless = small_table(spark, [(1, "?!"), (2, None), (None, "")], "item_id int, text string")
+    found = decontamination.decontaminate(documents(spark, ODD_DOCS), wordless, part_bytes=1)
+    assert [row.leak.clean_text == row.text for row in found.collect()] == [True] * len(ODD_DOCS)
+
+
 def test_long_matches_are_cut_and_covered_documents_rejected(spark):
     item, own = prose(1, 24), prose(2, 60)
     nine_words = " ".join(item.split()[:9])
