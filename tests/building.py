@@ -38,13 +38,17 @@ LAYOUTS = {"whole": {}, "blocks": blocks_of(7), "blocks without broadcasts": blo
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def readings(spark: SparkSession, **series: Sequence[Any] | Mapping[str, Sequence[Any]]) -> DataFrame:
