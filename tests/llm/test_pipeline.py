@@ -1,11 +1,16 @@
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from earlywarn.llm.line_dedup import deduplicated_lines
+from earlywarn.llm.suffix_dedup import repeated_string_report
 from earlywarn.llm.token_store import read_token_store
 from earlywarn.storage import small_table
+from tests.building import configured
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, documents, edited, prose
 
@@ -52,3 +57,35 @@ def test_no_documents_give_no_rows(spark, data_dir, name):
 def test_rows_of_nothing_but_nulls_and_blanks(spark, data_dir, name, count):
     docs = documents(spark, [(None, None, None, None), (None, None, None, None), (1, "", None, None), (2, "")])
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).count() == count
+
+
+def test_lost_shuffle_files_change_no_result(spark, small_data_dir):
+    queries = (corpus_pipeline.run, deduplicated_lines, repeated_string_report)
+    expected = [sorted(query(spark, small_data_dir).collect()) for query in queries]
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    finished, struck = threading.Event(), set()
+
+    def lose_the_machine():
+        """Make Spark forget all shuffle files, as when their machine is gone. No job suffers that twice."""
+        while not finished.wait(0.4):
+            running = set(tracker.getActiveJobsIds())
+            if running and running.isdisjoint(struck):
+                struck.update(running)
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
+
+    # Only a stage of several tasks can lose some of its work and keep the rest.
+    many_tasks = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks), ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_the_machine)
+        try:
+            found = [sorted(query(spark, small_data_dir).collect()) for query in queries]
+        finally:
+            finished.set()
+    losses.result()
+
+    jobs = filter(None, map(tracker.getJobInfo, range(min(struck), max(struck) + 1)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId > 0 for stage in stages)
+    assert found == expected
