@@ -41,6 +41,7 @@ TEXT_PER_PART = 16
 class Automaton(NamedTuple):
     """A suffix automaton over word numbers. State 0 is the empty run, and the lists have an entry for each state."""
 
+    window: int
     vocabulary: pa.Array
     moves: list[dict[int, int]]
     # The longest run of a state, and the state of the longest suffix that it does not hold itself.
@@ -170,7 +171,8 @@ def build_automaton(items: pa.Table, window: int) -> Automaton:
     next_window = [0] * len(moves)
     for state in sorted(range(1, len(moves)), key=longest.__getitem__):
         next_window[state] = link[state] if link[state] in windows else next_window[link[state]]
-    return Automaton(numbered.dictionary, moves, longest, link, windows, next_window, np.array(sorted(pairs)), shortest)
+    codes = np.array(sorted(pairs))
+    return Automaton(window, numbered.dictionary, moves, longest, link, windows, next_window, codes, shortest)
 
 
 def _scan_in_parts(docs: DataFrame, items: DataFrame, window: int, item_bytes: int, part_bytes: int) -> DataFrame:
@@ -328,8 +330,10 @@ def _scan_text(
             if state not in automaton.windows or automaton.windows[state][0] > matched:
                 state = automaton.next_window[state]
             if state:
-                hits.append((end - automaton.windows[state][0], end))
-                longest_match = max(longest_match, matched)
+                size = automaton.windows[state][0]
+                hits.append((end - size, end))
+                # A short item may end a longer run of another item, which is still too short to be a hit.
+                longest_match = max(longest_match, matched if size == automaton.window else size)
             while state and state not in seen:
                 seen.add(state)
                 item_ids |= automaton.windows[state][1]

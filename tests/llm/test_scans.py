@@ -135,6 +135,13 @@ def test_a_benchmark_in_hundreds_of_parts_gives_the_same_leaks_in_three_passes(s
     assert rows_read.value == 3 * len(whole)
 
 
+@pytest.mark.parametrize("part_bytes", [2**21, 1])
+def test_a_run_that_is_no_hit_is_not_the_longest_match(spark, part_bytes):
+    benchmark = small_table(spark, [(1, "c d"), (2, "a b c d e f g h i j k")], "item_id int, text string")
+    leak = decontamination.decontaminate(documents(spark, [(0, "a b c d x")]), benchmark, part_bytes=part_bytes)
+    assert leak.select("leak.longest_match", "leak.item_ids").collect() == [(2, ["1"])]
+
+
 def test_a_large_benchmark_without_words_hits_nothing(spark):
     wordless = small_table(spark, [(1, "?!"), (2, None), (None, "")], "item_id int, text string")
     found = decontamination.decontaminate(documents(spark, ODD_DOCS), wordless, part_bytes=1)
