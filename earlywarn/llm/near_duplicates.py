@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlywarn.llm.copies import ROW_BYTES, number_copies
 from earlywarn.llm.words import WHITE_SPACE, split_words
 from earlywarn.scaling import join_lookup, salt_of, tasks_for
 from earlywarn.storage import arrow_schema, checkpoint, scratch_folder
@@ -29,9 +30,6 @@ from earlywarn.storage import arrow_schema, checkpoint, scratch_folder
 # in ``shared``, rarest first: on one of the node's rows, and only if they are enough for a link.
 SET_SCHEMA = "doc_id bigint, text_hash bigint, node bigint, size bigint, unique int, matches int, shared array<bigint>"
 
-# What a row weighs in a block besides its text.
-ROW_BYTES = 64
-
 # Frequencies are kept as levels, two for each doubling. This is how many other texts hold a shingle of each level.
 OTHERS_AT_LEVEL = 2 ** (np.arange(128) / 2) - 1
 
@@ -70,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     Rows with null or repeated ids link by their texts like any other. ``component_id`` is null only if all ids of the
     group are. An empty table gives no rows.
     """
-    spark, salt = docs.sparkSession, salt_of("doc_id", "text_hash")
+    spark, salt = docs.sparkSession, salt_of("doc_id", "node")
     with scratch_folder(spark, "shingle-sets") as folder:
         _ordered_sets(docs, rule).write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/sets")
         rows = spark.read.schema(SET_SCHEMA).parquet(f"{folder}/sets")
@@ -81,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
         roots = connected_components(links.unionByName(gathered), f"{folder}/roots")
 
         members = join_lookup(rows.select("doc_id", "text_hash", "size", "node"), roots, "node", salt)
-        members = checkpoint(members.select("doc_id", "text_hash", "size", F.coalesce("other", "node").alias("group")))
+        members = checkpoint(members.withColumn("group", F.coalesce("other", "node")).drop("other"))
 
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     firsts = (
@@ -127,15 +125,25 @@ def _ordered_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    volumes = checkpoint(texts.groupBy("text_hash").agg(F.sum(row_bytes).alias("bytes")))
-    block_count = (volumes.agg(F.sum("bytes")).first()[0] or 0) // rule.block_bytes + 1
+    volumes = checkpoint(
+        texts.groupBy("text_hash", "doc_id")
+        .agg(F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+        .groupBy("text_hash")
+        .agg(F.max(F.when(F.col("rows") > 1, F.col("bytes"))).alias("repeated"), F.sum("bytes").alias("bytes"))
+    )
+    text_bytes, repeated_bytes = (total or 0 for total in volumes.agg(F.sum("bytes"), F.max("repeated")).first())
+    block_count = text_bytes // rule.block_bytes + 1
     bucket_count = block_count // 3 + 1
 
-    # Exact copies meet in one block and become one node. Only where they would fill a quarter of it are they spread.
+    # Exact copies meet in one block and become one node. Only where they would fill a quarter of it are they spread:
+    # by their ids, and by a number of their own if that many repeat the id as well.
+    identity = ["doc_id"]
+    if 4 * repeated_bytes > rule.block_bytes:
+        texts, identity = number_copies(texts, block_count), ["doc_id", "copy"]
     parts = F.ceil(4 * F.col("bytes") / rule.block_bytes)
     spread = volumes.where(parts > 1).select("text_hash", parts.alias("parts"))
-    place = F.pmod(F.xxhash64("text_hash", F.pmod(F.xxhash64("doc_id"), "parts")), F.lit(block_count))
-    blocks = join_lookup(texts, spread, "text_hash", salt_of("doc_id")).select(
+    place = F.pmod(F.xxhash64("text_hash", F.pmod(F.xxhash64(*identity), "parts")), F.lit(block_count))
+    blocks = join_lookup(texts, spread, "text_hash", salt_of(*identity)).select(
         place.alias("block"), "doc_id", "text_hash", F.coalesce("text", F.lit("")).alias("text")
     )
 

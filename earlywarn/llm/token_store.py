@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from earlywarn import storage
+from earlywarn.llm.copies import ROW_BYTES, number_copies
 from earlywarn.llm.words import WHITE_SPACE, split_words, text_slices
 from earlywarn.scaling import join_lookup, salt_of
 from earlywarn.storage import arrow_schema, scratch_path
@@ -211,12 +212,20 @@ def write_token_store(
             offset += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    text_bytes, repeated_bytes = (
+        texts.groupBy("doc_id", F.xxhash64("text"))
+        .agg(F.count("*").alias("rows"), F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES).alias("bytes"))
+        .agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.zeroifnull(F.max(F.when(F.col("rows") > 1, F.col("bytes")))))
+        .first()
+    )
     # Large shards repeat more of their words. Their number fills the cores evenly, at a megabyte or more each.
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(text_bytes / shard_bytes / cores)
     shard_count = min(waves * cores, math.ceil(text_bytes / min(shard_bytes, 2**20)))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    if repeated_bytes > shard_bytes:
+        # No border of a range can fall between equal rows, and these would overfill their shard.
+        texts, order = number_copies(texts, shard_count), [*order, F.col("copy")]
     encoded = (
         texts.repartitionByRange(shard_count, *order)
         .sortWithinPartitions(*order)

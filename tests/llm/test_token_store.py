@@ -69,6 +69,23 @@ def test_a_store_gives_back_every_document_in_order(spark, tmp_path, name, plane
     assert token_store.read_token_store(spark, path, doc_range=(-99, -98)).collect() == []
 
 
+@pytest.mark.parametrize("repeated", [(5, prose(5, 10)), (None, None)])
+def test_a_row_that_is_most_of_the_table_is_spread_over_shards(spark, tmp_path, repeated):
+    rows, path = [(doc_id, prose(doc_id, 10)) for doc_id in range(10)] + [repeated] * 2_000, str(tmp_path / "store")
+    token_store.write_token_store(documents(spark, rows), path, tokenizer_file(), 2, shard_bytes=40_000)
+
+    per_shard = Counter()
+    for chunk in spark.read.parquet(f"{path}/chunks").collect():
+        per_shard[chunk.shard] += len(chunk.doc_ids)
+    assert max(per_shard.values()) < len(rows) / 2
+
+    doc_ids, texts = zip(*sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)))
+    packed = packed_ids(Tokenizer.from_file(tokenizer_file()), texts, 2)
+    starts = accumulate((len(ids) // 4 for ids in packed), initial=0)
+    found = token_store.read_token_store(spark, path).orderBy("start").collect()
+    assert [(row.doc_id, row.start, bytes(row.ids)) for row in found] == list(zip(doc_ids, starts, packed))
+
+
 def test_checksums_of_the_given_documents(spark, data_dir, given_docs):
     doc_ids, texts = zip(*sorted(given_docs))
     packed = packed_ids(Tokenizer.from_file(tokenizer_file()), texts, 2)
