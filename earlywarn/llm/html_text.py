@@ -54,6 +54,7 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TITLE_DIVIDER = re.compile(r" [-|:·–—»]+ ")
 PUNCTUATION = ".,;:!?。、，！？"
 
 # How much a path takes over from the other paths of its container.
@@ -71,8 +72,8 @@ class _Path:
     tag: str = ""
     parent: "_Path | None" = None
     container: "_Path | None" = None
+    article: "_Path | None" = None
     furniture: bool = False
-    in_article: bool = False
     in_main: bool = False
     nodes: int = 0
     length: int = 0
@@ -105,7 +106,7 @@ class _BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements, self.blocks = [_Element()], []
+        self.elements, self.blocks, self.title = [_Element()], [], ""
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_length, self._in_link = [], 0, False
 
@@ -148,6 +149,8 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             if self._in_link:
                 self._link_length += len(data.strip())
+        elif self._current.tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...]>`` as a comment, as browsers do. The base class raises on keywords that it does not know."""
@@ -216,7 +219,9 @@ def main_text(html: str, threshold: float = 0.3) -> str:
             inside.add(path)
     places = [place for place, (path, _) in enumerate(blocks) if path in content]
     kept = [(path, text) for path, text in blocks[places[0] : places[-1] + 1] if path in inside]
-    if not any(path.tag == "h1" for path, _ in kept):
+    # Where the title names the first heading, an earlier h1 is only the name of the site.
+    opens_with_title = kept[0][0].tag in ("h2", "h3") and kept[0][1] in TITLE_DIVIDER.split(reader.title)
+    if not (opens_with_title or any(path.tag == "h1" for path, _ in kept)):
         kept = [(path, text) for path, text in blocks[: places[0]] if path.tag == "h1" and path.length][-1:] + kept
     return " ".join(text for _, text in kept)
 
@@ -233,26 +238,31 @@ def _measure_paths(elements: list[_Element], blocks: list[_Block]) -> list[_Path
         element.parent.length += element.length
 
     page = elements[0]
+    articles_in = Counter(element.parent for element in elements if element.tag == "article")
     page.path = _Path()
     page.path.container = page.path
-    paths = {(): page.path}
+    paths, with_paragraphs = {(): page.path}, set()
     for element in (element for element in elements[1:] if element.blocks):
         tag, names, parent = element.tag, element.names, element.parent.path
         # Without a name, only its place tells one division of a page from the next.
         is_anonymous = tag in ("div", "td") and not names and element.blocks > 1
-        key = (parent, tag, names, element if is_anonymous else None)
+        key = (parent, tag, names, tag == "article" and element.holds_headline, element if is_anonymous else None)
         if key not in paths:
-            in_content = parent.in_article or parent.in_main
+            in_content = parent.article or parent.in_main
             is_page_header = (tag == "header" or "header" in names) and not (in_content or names & ARTICLE_WORDS)
-            is_marked = tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS)
+            # A list of articles inside an article that has text of its own is how HTML marks comments and teasers.
+            is_remark = tag == "article" and parent.article in with_paragraphs and articles_in[element.parent] > 1
+            is_marked = tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS) or is_remark
             # A form or a class such as "with-sidebar" may wrap the whole page.
             is_wrapper = element.holds_headline and 2 * element.length > page.length and tag != "header"
             path = paths[key] = _Path(tag, parent)
             path.furniture = parent.furniture or ((is_marked or is_page_header) and not is_wrapper)
-            path.in_article = parent.in_article or tag == "article"
+            path.article = parent.article or (path if tag == "article" else None)
             path.in_main = parent.in_main or tag == "main"
-            path.container = path if tag in CONTAINER_TAGS and not parent.in_article else parent.container
+            path.container = path if tag in CONTAINER_TAGS and not parent.article else parent.container
         element.path = paths[key]
+        if tag == "p" and parent.article and not element.path.furniture:
+            with_paragraphs.add(parent.article)
 
     for element, text, link_length in blocks:
         element.path.nodes += 1
@@ -270,12 +280,14 @@ def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, fl
     by_container = defaultdict(list)
     for path in candidates:
         by_container[path.container].append(path)
-    has_article = any(path.in_article for path in candidates)
     has_main = any(path.in_main for path in candidates)
     near_headline = {p.container for p in candidates if p.tag == "h1" and len(by_container[p.container]) > 1}
     for path in paths:
         if path.parent in near_headline:
             near_headline.add(path)
+    # Articles away from a headline that has paragraphs beside it are comments or teasers, and mark nothing.
+    is_told_at_headline = any(p in near_headline and p.tag == "p" and p.nodes > 2 for p in candidates)
+    has_article = any(p.article for p in candidates if p in near_headline or not is_told_at_headline)
 
     scores = {}
     for neighbours in by_container.values():
@@ -285,7 +297,7 @@ def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, fl
         for path, own in zip(neighbours, features):
             length, text_ratio, mark_ratio = (x + NEIGHBOUR_WEIGHT * (total - x) for x, total in zip(own, totals))
             score = math.sqrt(text_ratio * (length + mark_ratio))
-            if (has_main and not path.in_main) or (has_article and not path.in_article):
+            if (has_main and not path.in_main) or (has_article and not path.article):
                 score *= OUTSIDE_ARTICLE
             if near_headline and path not in near_headline:
                 score *= AWAY_FROM_HEADLINE

@@ -19,7 +19,8 @@ BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 5)}</a>' for n in range(10, 30)) + "</ul>"
 NOTE = prose(4, 20)
 REMARKS = "".join(f"<div><b>Reader</b><p>{prose(n, 45)}</p></div>" for n in range(40, 48))
-FRAGMENTS = [*"<p> </p> <div> </div> <h1> <svg> </svg> <li> <nav> <![ <!-- < &# x".split(), LINKS]
+REMARK_ARTICLES = REMARKS.replace("div>", "article>")
+FRAGMENTS = [*"<p> </p> <div> </div> <h1> <h2> <article> <svg> </svg> <li> <nav> <![ <!-- < &# x".split(), LINKS]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Headline</h1></header>{BODY}
@@ -31,6 +32,12 @@ LAYOUTS = {
         {BODY}{LINKS}</div><div class=vv>{REMARKS}</div><div class=ww><p>{NOTE}</p></div>""",
     "no classes": f"<div>{LINKS}</div><div><h1>Headline</h1>{BODY}</div><div><h3>About</h3><p>{NOTE}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Headline</h1>{'<br><br>'.join(PARAGRAPHS)}<tr><td>{NOTE}</table>",
+    "remarks as inner articles": f"<article><h1>Headline</h1>{BODY}<section>{REMARK_ARTICLES}</section></article>",
+    "remarks as further articles": f"<main><article><h1>Headline</h1>{BODY}</article>{REMARK_ARTICLES}</main>",
+    "only remarks as articles": f"<div class=kk><h1>Headline</h1>{BODY}</div><div class=vv>{REMARK_ARTICLES}</div>",
+    "body as an inner article": f"<article><h1>Headline</h1><article>{BODY}</article></article>",
+    "entries as inner articles": f"""<article><h1>Headline</h1>
+        {"".join(f"<article><p>{text}</p></article>" for text in PARAGRAPHS)}</article>""",
     "one form": f"<form><div>{LINKS}</div><div><h1>Headline</h1>{BODY}</div><label>Name</label></form>",
     "divs as paragraphs": f"""<div>{NOTE}</div><div id=text><h1>Headline</h1>
         {"".join(f"<div class=p{n}>{text}</div>" for n, text in enumerate(PARAGRAPHS))}</div>""",
@@ -42,6 +49,13 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!doctype html><title>Site</title><body class=menu-open>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    page = f"<title>Headline | Site</title><div id=top><h1>Site</h1></div><div id=text><h2>Headline</h2>{BODY}</div>"
+    assert main_text(page) == ARTICLE
+    page = f"<title>Tea of India | Site</title><div id=top><h1>Tea of India</h1></div><div><h2>Tea</h2>{BODY}</div>"
+    assert main_text(page) == " ".join(["Tea of India", "Tea", *PARAGRAPHS])
+
+
 def test_markup_and_references_leave_plain_text():
     page = """<article><h1>Caf&eacute; &amp;lt;</h1><!-- <p>no --><script>"</p>no"</script><style>no{}</style>
         <p>un<b>bro</b>ken,\n\t <a href=x>linked</a> &#x1F600;<span hidden>no</span> text<br>next

@@ -37,7 +37,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
     monkeypatch.setattr(token_store, "CACHED_WORDS", 20)
     tokenizer = Tokenizer.from_file(tokenizer_file())
     encoder = token_store.TextEncoder(tokenizer.to_str())
-    parts = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301'sΣİ1.,!aJßÉЯ\u030c~", "<|endoftext|>"]) | st.text(max_size=3)
+    tricky = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301'sΣİ1.,!aJßÉЯ\u030c~", "<|endoftext|>"])
+    parts = tricky | st.text(max_size=3)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
