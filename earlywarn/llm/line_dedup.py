@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import NOT_ALPHANUMERIC, text_slices
@@ -25,19 +25,29 @@ UNIT_BREAKS = {
     "sentence": r"[.!?\n](?:(?<=\n)|(?<=[^.!?\n]{32}.)\x20++(?=[^\n]{32}))",
 }
 
+# ``start`` and ``end`` count code points of the text. ``offset`` and ``size`` count only the bytes that are compared.
 UNIT_SCHEMA = """key struct<doc_id: bigint, text_hash: bigint>, rank double,
-    units array<struct<start: int, end: int, digest: binary>>"""
+    units array<struct<start: int, end: int, offset: int, size: int, digest: binary>>"""
 RESULT_SCHEMA = "doc_id bigint, text string, removed array<struct<start: int, end: int, kept_in: bigint>>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_bytes: int = 20, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_bytes: int = 20,
+    rank: Column | None = None,
+    frequent_in_corpus: int = 10,
+    frequent_in_document: int = 3,
 ) -> DataFrame:
     """Keep the earliest occurrence of every ``unit`` of ``docs`` (``doc_id``, ``text``), and cut the others.
 
-    Units are compared after NFKC and case folding, without ASCII punctuation and white space. Those that are then under
-    ``min_bytes`` long always stay: blank lines and short replies repeat by chance. Occurrences are ranked by the number
-    ``rank`` (such as a priority of the source), then by ``doc_id``, with nulls last, and then by place in the text.
+    Units are compared after NFKC and case folding, without ASCII punctuation and white space. Those that are then empty
+    stay. Occurrences are ranked by the number ``rank`` (such as a priority of the source), then by ``doc_id``, with
+    nulls last, and then by place in the text.
+
+    Short replies repeat by chance, so a repeat of under ``min_bytes`` needs one more sign of copying: it occurs at
+    least ``frequent_in_corpus`` times in all or ``frequent_in_document`` times in its text, or it lies in a run of
+    repeats that together have ``min_bytes`` or make up the whole text.
 
     Returns one row for each input row: ``doc_id``, the remaining ``text``, and ``removed``, which lists each cut by its
     code points in the original text (``end`` is exclusive) with the document that it is ``kept_in``. Adjacent units
@@ -49,13 +59,13 @@ def remove_repeated_units(
     unit_break = re.compile(UNIT_BREAKS[unit])
     unit_schema, result_schema = arrow_schema(UNIT_SCHEMA), arrow_schema(RESULT_SCHEMA)
 
-    def units_of(text: str) -> Iterator[tuple[int, int, bytes]]:
-        ends = [match.end() for match in unit_break.finditer(text)]
+    def units_of(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
+        ends, offset = [match.end() for match in unit_break.finditer(text)], 0
         for start, end in zip([0, *ends], [*ends, len(text)]):
             folded = unicodedata.normalize("NFKC", text[start:end]).casefold()
-            content = folded.encode().translate(None, NOT_ALPHANUMERIC)
-            if content and len(content) >= min_bytes:
-                yield start, end, xxhash.xxh3_128_digest(content)
+            if content := folded.encode().translate(None, NOT_ALPHANUMERIC):
+                yield start, end, offset, len(content), xxhash.xxh3_128_digest(content)
+                offset += len(content)
 
     def digest_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
@@ -82,21 +92,46 @@ def remove_repeated_units(
         F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf"))).alias("rank"),
         F.make_valid_utf8("text").alias("text"),
     )
-    units = checkpoint(texts.mapInArrow(digest_units, UNIT_SCHEMA)).select("key", "rank", F.inline("units"))
+    digested = checkpoint(texts.mapInArrow(digest_units, UNIT_SCHEMA))
+    last = F.try_element_at("units", F.lit(-1))
+    measured = digested.withColumn("text_size", last["offset"] + last["size"])
+    units = measured.select("key", "rank", "text_size", F.inline("units"))
 
     # Most units occur once. Counting bare digests sets them aside before any occurrences are ranked. The tables are
     # stored, so that the joins are between plain shuffles, in which adaptive execution splits a frequent digest.
     repeated = checkpoint(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    occurrences = checkpoint(units.join(repeated, "digest", "left_semi"))
+    occurrences = checkpoint(
+        units.join(repeated, "digest", "left_semi")
+        # Rows that repeat both id and text count once.
+        .groupBy(*units.drop("rank").columns)
+        .agg(F.min("rank").alias("rank"))
+    )
     place = F.struct("rank", F.isnull("key.doc_id").alias("unnamed"), "key", "start")
-    earliest = checkpoint(occurrences.groupBy("digest").agg(F.min(place).alias("earliest")))
+    earliest = checkpoint(
+        occurrences.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("in_corpus"))
+    )
+
+    kept_here = F.col("key") == F.col("earliest.key")
+    repeats = occurrences.join(earliest, "digest").where(~kept_here | (F.col("start") != F.col("earliest.start")))
 
+    # A run goes on over blank lines, unless they part text of other documents from a repeat of the document's own.
+    in_text = Window.partitionBy("key").orderBy("start")
+    follows = F.col("offset") == F.lag(F.col("offset") + F.col("size")).over(in_text)
+    touches = F.col("start") == F.lag("end").over(in_text)
+    continues = touches | (follows & (kept_here == F.lag(kept_here).over(in_text)))
     repeat = F.struct("start", "end", F.col("earliest.key.doc_id").alias("kept_in"))
     later = (
-        occurrences.join(earliest, "digest")
-        .where((F.col("key") != F.col("earliest.key")) | (F.col("start") != F.col("earliest.start")))
+        repeats.withColumn("opens_run", F.when(continues, 0).otherwise(1))
+        .withColumn("run", F.sum("opens_run").over(in_text))
+        .withColumn("run_size", F.sum("size").over(Window.partitionBy("key", "run")))
+        .withColumn("in_document", F.count("*").over(Window.partitionBy("key", "digest")) + kept_here.cast("int"))
+        .where(
+            (F.col("run_size") >= F.least(F.lit(min_bytes), "text_size"))
+            | (F.col("in_corpus") >= frequent_in_corpus)
+            | (F.col("in_document") >= frequent_in_document)
+        )
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+        .agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
     )
     return texts.join(later, "key", "left").select("key.doc_id", "text", "repeats").mapInArrow(cut_units, RESULT_SCHEMA)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -39,6 +40,36 @@ def sentence_units(text):
         yield line[start:]
 
 
+def compared_bytes(text):
+    return "".join(plain_words(unicodedata.normalize("NFKC", text).casefold())).encode()
+
+
+def without_repeated_units(docs):
+    """Each id with what is left of its text. Ids must be unique."""
+    in_corpus = Counter(compared_bytes(unit) for _, text in docs for unit in sentence_units(text))
+    kept_in = {}
+    for doc_id, text in sorted(docs):
+        units = list(sentence_units(text))
+        contents = list(map(compared_bytes, units))
+        in_document, stretches, was_own = Counter(contents), [[]], None
+        for place, content in enumerate(contents):
+            if content in kept_in:
+                is_own = kept_in[content] == doc_id
+                if is_own != was_own and place - 1 not in stretches[-1]:
+                    stretches.append([])
+                stretches[-1].append(place)
+                was_own = is_own
+            elif content:
+                kept_in[content] = doc_id
+                stretches.append([])
+        for stretch in filter(None, stretches):
+            is_copied = sum(len(contents[place]) for place in stretch) >= min(20, sum(map(len, contents)))
+            for place in stretch:
+                if is_copied or in_corpus[contents[place]] >= 10 or in_document[contents[place]] >= 3:
+                    units[place] = ""
+        yield doc_id, "".join(units)
+
+
 def base_statistics(text):
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
