@@ -25,9 +25,12 @@ UNIT_BREAKS = {
     "sentence": r"[.!?\n](?:(?<=\n)|(?<=[^.!?\n]{32}.)\x20++(?=[^\n]{32}))",
 }
 
+# What ends each single sentence inside a "sentence" unit, however short it is.
+SENTENCE_END = re.compile(r"[.!?]\x20++(?=[^\n])")
+
 # ``start`` and ``end`` count code points of the text. ``offset`` and ``size`` count only the bytes that are compared.
 UNIT_SCHEMA = """key struct<doc_id: bigint, text_hash: bigint>, rank double,
-    units array<struct<start: int, end: int, offset: int, size: int, digest: binary>>"""
+    units array<struct<start: int, end: int, offset: int, size: int, digest: binary, is_whole: boolean>>"""
 RESULT_SCHEMA = "doc_id bigint, text string, removed array<struct<start: int, end: int, kept_in: bigint>>"
 
 
@@ -49,6 +52,9 @@ def remove_repeated_units(
     least ``frequent_in_corpus`` times in all or ``frequent_in_document`` times in its text, or it lies in a run of
     repeats that together have ``min_bytes`` or make up the whole text.
 
+    A "sentence" unit may join several sentences, where some are short. Each of them is also compared by itself, so that
+    new text beside a copied sentence does not hide it. Being frequent is not enough for these, as "Dr." is one too.
+
     Returns one row for each input row: ``doc_id``, the remaining ``text``, and ``removed``, which lists each cut by its
     code points in the original text (``end`` is exclusive) with the document that it is ``kept_in``. Adjacent units
     that are kept in the same document make one cut.
@@ -59,13 +65,21 @@ def remove_repeated_units(
     unit_break = re.compile(UNIT_BREAKS[unit])
     unit_schema, result_schema = arrow_schema(UNIT_SCHEMA), arrow_schema(RESULT_SCHEMA)
 
-    def units_of(text: str) -> Iterator[tuple[int, int, int, int, bytes]]:
+    def units_of(text: str) -> Iterator[tuple[int, int, int, int, bytes, bool]]:
         ends, offset = [match.end() for match in unit_break.finditer(text)], 0
         for start, end in zip([0, *ends], [*ends, len(text)]):
-            folded = unicodedata.normalize("NFKC", text[start:end]).casefold()
-            if content := folded.encode().translate(None, NOT_ALPHANUMERIC):
-                yield start, end, offset, len(content), xxhash.xxh3_128_digest(content)
-                offset += len(content)
+            stops = [match.end() for match in SENTENCE_END.finditer(text, start, end)] if unit == "sentence" else []
+            parts, contents = [], []
+            for part_start, part_end in zip([start, *stops], [*stops, end]):
+                folded = unicodedata.normalize("NFKC", text[part_start:part_end]).casefold()
+                if content := folded.encode().translate(None, NOT_ALPHANUMERIC):
+                    parts.append((part_start, part_end, offset, len(content), xxhash.xxh3_128_digest(content), False))
+                    contents.append(content)
+                    offset += len(content)
+            if whole := b"".join(contents):
+                yield start, end, offset - len(whole), len(whole), xxhash.xxh3_128_digest(whole), True
+            if len(parts) > 1:
+                yield from parts
 
     def digest_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
@@ -97,41 +111,43 @@ def remove_repeated_units(
     measured = digested.withColumn("text_size", last["offset"] + last["size"])
     units = measured.select("key", "rank", "text_size", F.inline("units"))
 
-    # Most units occur once. Counting bare digests sets them aside before any occurrences are ranked. The tables are
-    # stored, so that the joins are between plain shuffles, in which adaptive execution splits a frequent digest.
-    repeated = checkpoint(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    occurrences = checkpoint(
-        units.join(repeated, "digest", "left_semi")
-        # Rows that repeat both id and text count once.
-        .groupBy(*units.drop("rank").columns)
-        .agg(F.min("rank").alias("rank"))
-    )
+    # Most units occur once. Counting short hashes of the digests sets them aside before any occurrences are ranked.
+    # The tables are stored, so that the joins are between plain shuffles, in which adaptive execution splits a frequent
+    # digest.
+    short_hash = F.xxhash64("digest")
+    repeated = checkpoint(units.groupBy(short_hash.alias("hash")).count().where(F.col("count") > 1).select("hash"))
+    occurrences = checkpoint(units.join(repeated, short_hash == F.col("hash"), "left_semi"))
     place = F.struct("rank", F.isnull("key.doc_id").alias("unnamed"), "key", "start")
-    earliest = checkpoint(
-        occurrences.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("in_corpus"))
+    is_short = F.col("is_whole") & (F.col("size") < min_bytes)
+    counts = occurrences.where(is_short).groupBy("digest").agg(F.count_distinct("key", "start").alias("in_corpus"))
+    firsts = occurrences.groupBy("digest").agg(F.min(place).alias("earliest"))
+    earliest = checkpoint(firsts.join(counts, "digest", "left"))
+
+    kept_here = F.col("kept_here")
+    in_text = Window.partitionBy("key").orderBy("start", F.desc("end"))
+    repeats = (
+        occurrences.join(earliest, "digest")
+        .withColumns({"kept_in": F.col("earliest.key.doc_id"), "kept_here": F.col("key") == F.col("earliest.key")})
+        .where(~kept_here | (F.col("start") != F.col("earliest.start")))
+        .withColumn("short_digest", F.when(is_short, F.col("digest")))
+        # A repeat stands for the sentences inside it, and for itself in rows that repeat both id and text.
+        .withColumn("covered_to", F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("end") > F.zeroifnull("covered_to"))
     )
 
-    kept_here = F.col("key") == F.col("earliest.key")
-    repeats = occurrences.join(earliest, "digest").where(~kept_here | (F.col("start") != F.col("earliest.start")))
-
     # A run goes on over blank lines, unless they part text of other documents from a repeat of the document's own.
-    in_text = Window.partitionBy("key").orderBy("start")
     follows = F.col("offset") == F.lag(F.col("offset") + F.col("size")).over(in_text)
     touches = F.col("start") == F.lag("end").over(in_text)
     continues = touches | (follows & (kept_here == F.lag(kept_here).over(in_text)))
-    repeat = F.struct("start", "end", F.col("earliest.key.doc_id").alias("kept_in"))
+    in_document = F.count("short_digest").over(Window.partitionBy("key", "short_digest")) + kept_here.cast("int")
+    is_frequent = (F.col("in_corpus") >= frequent_in_corpus) | (F.col("in_document") >= frequent_in_document)
     later = (
         repeats.withColumn("opens_run", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("opens_run").over(in_text))
-        .withColumn("run_size", F.sum("size").over(Window.partitionBy("key", "run")))
-        .withColumn("in_document", F.count("*").over(Window.partitionBy("key", "digest")) + kept_here.cast("int"))
-        .where(
-            (F.col("run_size") >= F.least(F.lit(min_bytes), "text_size"))
-            | (F.col("in_corpus") >= frequent_in_corpus)
-            | (F.col("in_document") >= frequent_in_document)
-        )
+        .withColumns({"run_size": F.sum("size").over(Window.partitionBy("key", "run")), "in_document": in_document})
+        .where((F.col("run_size") >= F.least(F.lit(min_bytes), "text_size")) | (is_short & is_frequent))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kept_in"))).alias("repeats"))
     )
     return texts.join(later, "key", "left").select("key.doc_id", "text", "repeats").mapInArrow(cut_units, RESULT_SCHEMA)
 

@@ -44,30 +44,46 @@ def compared_bytes(text):
     return "".join(plain_words(unicodedata.normalize("NFKC", text).casefold())).encode()
 
 
+def inner_sentences(unit):
+    """The sentences of a unit that has several, or else none."""
+    sentences = re.findall(r"(?s).*?[.!?] +(?=[^ \n])|.+", unit)
+    return sentences if sum(bool(compared_bytes(sentence)) for sentence in sentences) > 1 else []
+
+
 def without_repeated_units(docs):
     """Each id with what is left of its text. Ids must be unique."""
     in_corpus = Counter(compared_bytes(unit) for _, text in docs for unit in sentence_units(text))
-    kept_in = {}
+    kept_in = {b"": None}
     for doc_id, text in sorted(docs):
-        units = list(sentence_units(text))
-        contents = list(map(compared_bytes, units))
-        in_document, stretches, was_own = Counter(contents), [[]], None
-        for place, content in enumerate(contents):
-            if content in kept_in:
-                is_own = kept_in[content] == doc_id
-                if is_own != was_own and place - 1 not in stretches[-1]:
+        pieces = []
+        for unit in sentence_units(text):
+            sentences = inner_sentences(unit)
+            is_whole = compared_bytes(unit) in kept_in or not sentences
+            for place, piece in enumerate([unit, *sentences]):
+                if is_whole == (place == 0):
+                    pieces.append((piece, is_whole, kept_in.get(compared_bytes(piece))))
+                kept_in.setdefault(compared_bytes(piece), doc_id)
+
+        stretches, was_own = [[]], None
+        for place, (piece, _, keeper) in enumerate(pieces):
+            if keeper is not None:
+                if (keeper == doc_id) != was_own and place - 1 not in stretches[-1]:
                     stretches.append([])
                 stretches[-1].append(place)
-                was_own = is_own
-            elif content:
-                kept_in[content] = doc_id
+                was_own = keeper == doc_id
+            elif compared_bytes(piece):
                 stretches.append([])
+
+        in_document = Counter(compared_bytes(piece) for piece, whole, keeper in pieces if whole and keeper is not None)
+        in_document.update([content for content in in_document if kept_in[content] == doc_id])
+        left = [piece for piece, _, _ in pieces]
         for stretch in filter(None, stretches):
-            is_copied = sum(len(contents[place]) for place in stretch) >= min(20, sum(map(len, contents)))
-            for place in stretch:
-                if is_copied or in_corpus[contents[place]] >= 10 or in_document[contents[place]] >= 3:
-                    units[place] = ""
-        yield doc_id, "".join(units)
+            contents = [compared_bytes(left[place]) for place in stretch]
+            is_copied = sum(map(len, contents)) >= min(20, len(compared_bytes(text)))
+            for place, content in zip(stretch, contents):
+                if is_copied or (pieces[place][1] and (in_corpus[content] >= 10 or in_document[content] >= 3)):
+                    left[place] = ""
+        yield doc_id, "".join(left)
 
 
 def base_statistics(text):
