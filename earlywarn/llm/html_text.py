@@ -289,8 +289,14 @@ def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, fl
     is_told_at_headline = any(p in near_headline and p.tag == "p" and p.nodes > 2 for p in candidates)
     has_article = any(p.article for p in candidates if p in near_headline or not is_told_at_headline)
 
+    # Where no article is marked, the sections around the headline are one text, in which short ones count too.
+    sections = set() if has_article else _headline_sections(paths)
+    groups = defaultdict(list)
+    for path in candidates:
+        groups[None if path.container in sections else path.container].append(path)
+
     scores = {}
-    for neighbours in by_container.values():
+    for neighbours in groups.values():
         # Both ratios are weighted by length, so that those of several paths can be added up.
         features = [(p.length, p.length**2 / p.nodes, p.length * p.punctuation / p.nodes) for p in neighbours]
         totals = [sum(feature) for feature in zip(*features)]
@@ -299,7 +305,21 @@ def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, fl
             score = math.sqrt(text_ratio * (length + mark_ratio))
             if (has_main and not path.in_main) or (has_article and not path.article):
                 score *= OUTSIDE_ARTICLE
-            if near_headline and path not in near_headline:
+            if near_headline and path not in near_headline and path.container not in sections:
                 score *= AWAY_FROM_HEADLINE
             scores[path] = score
     return scores
+
+
+def _headline_sections(paths: list[_Path]) -> set[_Path]:
+    """The container of the headline in ``main``, its siblings that hold prose, and the sections of ``main``."""
+    unmarked = [path for path in paths if path.in_main and not (path.article or path.furniture)]
+    home = next((path.container for path in unmarked if path.tag == "h1"), None)
+    if home is None:
+        return set()
+    with_prose = {path.container for path in unmarked if path.tag in ("p", "h2", "h3")}
+    sections = {path for path in with_prose if path.parent is home.parent and path.tag != "main"}
+    for path in unmarked:
+        if path.tag == "section" or path.parent in sections:
+            sections.add(path)
+    return sections | {home}

@@ -49,6 +49,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!doctype html><title>Site</title><body class=menu-open>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("remarks", [f"<section id=comments>{REMARKS}</section>", f"<section>{REMARK_ARTICLES}"])
+def test_an_article_in_several_named_sections_is_whole(tag, remarks):
+    page = f"""<main><{tag} id=intro><h1>Headline</h1>{BODY}</{tag}><{tag} id=usage><h2>Usage</h2>{BODY}</{tag}>
+        <{tag} id=limits><h2>Limits</h2><p>None.</p></{tag}>{remarks}</main><section id=about><p>{NOTE}</section>"""
+    assert main_text(page) == " ".join([ARTICLE, "Usage", *PARAGRAPHS, "Limits", "None."])
+
+
 def test_the_title_tells_the_headline_from_the_name_of_the_site():
     page = f"<title>Headline | Site</title><div id=top><h1>Site</h1></div><div id=text><h2>Headline</h2>{BODY}</div>"
     assert main_text(page) == ARTICLE
