@@ -4,6 +4,7 @@ A source's documents are laid end to end in a seeded order, once for each epoch
 Its block number k bids ``target / (2k + 1)``, and the places of the mix go to the highest bids in turn. Consecutive
 places make a shard, so every shard has whole quotas close to the targets' proportions, and no rounding piles up.
 A shard fills a quota with the source's next blocks, so nothing is repeated before all of the source has been taken.
+A source whose target is under one block gets a partial block of that size, after the last place if it wins none.
 
 Everything is a DataFrame expression. Offsets and places are running totals in two levels, within small cells and over
 the cells, so no task sorts a whole source.
@@ -105,7 +106,7 @@ def mix_sources(
     so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start, end = epoch_start + F.col("end") - F.col("size"), epoch_start + F.col("end")
     piece_start = F.greatest(start, F.col("block") * block_words)
-    piece_end = F.least(end, (F.col("block") + 1) * block_words)
+    piece_end = F.least(end, F.col("block") * block_words + F.least(F.lit(block_words), F.ceil("target")))
     spanned = F.sequence(F.floor(start / block_words), F.floor(F.greatest(start, end - 1) / block_words))
     pieces = (
         drawn.join(cells, ["origin", "cell"])
@@ -162,26 +163,29 @@ def _capped_targets(sources: DataFrame, budget_share: float, max_epochs: int) ->
 
 
 def _apportion(offered: DataFrame, total: int, source_count: int, places: int, shard_blocks: int) -> DataFrame:
-    """Give ``places`` to the highest bids, and count each source's ``blocks`` in each shard from ``first_block`` on."""
+    """Give ``places`` to the highest bids, and count each source's ``blocks`` in each shard from ``first_block`` on.
+
+    Each source that wins no place gets a further one for its first block.
+    """
     # The reciprocal of a bid, scaled so that it differs from the place that it wins by less than one for each source.
     # Bands of it are therefore equally full.
     turn = (2 * F.col("block") + 1) * F.try_divide(F.lit(total / 2), "target")
     bids = (
         offered.withColumn("turn", turn)
-        .where(F.col("turn") <= places + source_count)
+        .where((F.col("turn") <= places + source_count) | (F.col("block") == 0))
         .withColumn("band", F.floor(F.col("turn") / (math.isqrt(places) + 1)))
     )
     bands = (
         bids.groupBy("band")
         .count()
         .select("band", (F.sum("count").over(Window.orderBy("band")) - F.col("count")).alias("earlier"))
-        .where(F.col("earlier") < places)
     )
     in_band = Window.partitionBy("band").orderBy("turn", F.col("origin.source").asc_nulls_last())
+    ranked = bids.join(bands, "band").withColumn("place", F.col("earlier") + F.row_number().over(in_band) - 1)
+    unserved = ranked.where((F.col("place") >= places) & (F.col("block") == 0))
     return (
-        bids.join(bands, "band")
-        .withColumn("place", F.col("earlier") + F.row_number().over(in_band) - 1)
-        .where(F.col("place") < places)
+        ranked.where(F.col("place") < places)
+        .unionByName(unserved.withColumn("place", places + F.row_number().over(Window.orderBy("place")) - 1))
         .groupBy(F.floor(F.col("place") / shard_blocks).alias("shard"), "origin")
         .agg(F.count("*").alias("blocks"), F.min("block").alias("first_block"))
     )

@@ -136,6 +136,16 @@ def test_sources_without_weight_are_left_out(spark):
     assert sorted(found.select("doc_id", "target", "taken").collect()) == [(1, 6, 6), (2, 0, 0), (3, 0, 0)]
 
 
+def test_targets_under_half_a_block_are_served(spark):
+    rows = [(doc_id, prose(doc_id, 1_000), "en", "large") for doc_id in range(100)]
+    docs = documents(spark, [*rows, (100, "a b c", "en", "rare"), (101, prose(101, 500), "en", "light")])
+    weight = F.when(F.col("source") == "light", 0.00005).otherwise(1)
+    mix = mixing.mix_sources(docs, weight, shard_blocks=1_000)
+    taken = dict(mix.documents.groupBy("source").sum("taken").collect())
+    assert (mix.block_words, taken) == (50, {"large": 150_750, "rare": 6, "light": 8})
+    assert sorted(mix.quotas.collect())[-3:] == [(3, "large", 15), (3, "light", 1), (3, "rare", 1)]
+
+
 def test_mix_of_the_given_documents(spark, data_dir):
     found = mixing.source_mix(spark, data_dir).groupBy("source", "source_size", "target").sum("taken").collect()
     targets = brute_force.mix_targets({row.source: row.source_size for row in found})
