@@ -1,6 +1,7 @@
 """What the corpus operators must find, worked out in the plainest way. Documents are pairs of an id and a text."""
 
 import hashlib
+import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -204,3 +205,70 @@ def mix_targets(sizes):
         if not over:
             return {name: float(target) for name, target in (targets | capped).items()}
         capped |= over
+
+
+def product_codes(vectors, scale=4096, parts=8, entries=16, rounds=6):
+    """The codebooks, and each kept vector's id, label, code and error. Vectors are an id, components and a label."""
+    kept = [row for row in vectors if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])]
+    kept.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    width = max([1, *(math.ceil(len(vector) / parts) for _, vector, _ in kept)])
+    padded = [[math.floor(scale * x) for x in vector] + [0] * (parts * width - len(vector)) for _, vector, _ in kept]
+
+    def nearest(part, codebook):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), number) for number, entry in enumerate(codebook))
+
+    codebooks, assigned = [], []
+    for start in range(0, parts * width, width):
+        own = [vector[start : start + width] for vector in padded]
+        codebook = own[:entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for part in own:
+                members[nearest(part, codebook)[1]].append(part)
+            for number, group in members.items():
+                codebook[number] = [sum(column) // len(group) for column in zip(*group)]
+        codebooks.append(codebook)
+        assigned.append([nearest(part, codebook) for part in own])
+    return codebooks, [
+        (vec_id, label, bytes(number for _, number in found), sum(error for error, _ in found))
+        for (vec_id, _, label), found in zip(kept, zip(*assigned))
+    ]
+
+
+def bm25_scores(docs, queries):
+    """For each query text, the score of every document."""
+    counted = [Counter(plain_words(text)) for _, text in docs]
+    holders = Counter(term for own in counted for term in own)
+    with_terms, all_terms = sum(map(bool, counted)), sum(own.total() for own in counted)
+    lengths = [75 + 25 * own.total() * with_terms // max(all_terms, 1) for own in counted]
+    for query in queries:
+        terms = plain_words(query)
+        weights = [math.floor(1000 * math.log((2 * with_terms + 2) / (2 * holders[term] + 1))) for term in terms]
+        yield [
+            sum(weight * (10**9 * own[term] // (1000 * own[term] + 12 * m)) for term, weight in zip(terms, weights))
+            for own, m in zip(counted, lengths)
+        ]
+
+
+def rankings(docs, items, top=20):
+    for (item_id, _), scores in zip(items, bm25_scores(docs, [text for _, text in items])):
+        hits = [(doc_id, score) for (doc_id, _), score in zip(docs, scores) if score > 0]
+        hits.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        yield from ((item_id, rank, *hit) for rank, hit in enumerate(hits[:top], 1))
+
+
+def bounded_best_fit(sizes, capacity, most_open):
+    """The loads of the bins, in the order in which they close."""
+    loads, closed = [], []
+    for size in sizes:
+        load = max((load for load in loads if load + size <= capacity), default=0)
+        if load:
+            loads.remove(load)
+        if load + size == capacity:
+            closed.append(capacity)
+            continue
+        if len(loads) == most_open:
+            closed.append(max(loads))
+            loads.remove(max(loads))
+        loads.append(load + size)
+    return closed + sorted(loads, reverse=True)
