@@ -1,16 +1,22 @@
 """Removing lines, paragraphs or sentences that occur earlier in the corpus, by their digests.
 
-Only digests and offsets are shuffled by content. The earliest occurrence of a digest is a minimum, which Spark combines
-before the shuffle, so a line that a third of all documents share never meets in one task.
+Only each document's distinct digests are shuffled by content. The earliest holder of a digest is a minimum, which Spark
+combines before the shuffle, so a line that a third of all documents share never meets in one task. A document gets back
+one array that says which of its units others hold too. Offsets and runs are worked out beside its text.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.llm.words import NOT_ALPHANUMERIC, text_slices
@@ -18,20 +24,44 @@ from earlywarn.storage import arrow_schema, checkpoint
 
 # What ends a unit. The break belongs to the unit before it, and is removed with it.
 UNIT_BREAKS = {
-    "paragraph": r"\n(?:[ \t\r]*+\n)++",
-    "line": r"\n",
+    "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++"),
+    "line": re.compile(r"\n"),
     # Lines, cut again after each sentence of 32 characters or more that as many follow. The cuts depend only on the
     # text around them, so a passage that is pasted into the middle of a line falls into the same units everywhere.
-    "sentence": r"[.!?\n](?:(?<=\n)|(?<=[^.!?\n]{32}.)\x20++(?=[^\n]{32}))",
+    "sentence": re.compile(r"[.!?\n](?:(?<=\n)|(?<=[^.!?\n]{32}.)\x20++(?=[^\n]{32}))"),
 }
 
 # What ends each single sentence inside a "sentence" unit, however short it is.
 SENTENCE_END = re.compile(r"[.!?]\x20++(?=[^\n])")
 
-# ``start`` and ``end`` count code points of the text. ``offset`` and ``size`` count only the bytes that are compared.
-UNIT_SCHEMA = """key struct<doc_id: bigint, text_hash: bigint>, rank double,
-    units array<struct<start: int, end: int, offset: int, size: int, digest: binary, is_whole: boolean>>"""
-RESULT_SCHEMA = "doc_id bigint, text string, removed array<struct<start: int, end: int, kept_in: bigint>>"
+# Punctuation that changes a meaning: operators, and the marks in numbers and comparisons, as in "1.5" and "!=".
+OPERATORS = b"$%&*+-/<=>^|~"
+BINDING_MARK = re.compile(rb"[.,:!](?=[0-9=])")
+TO_SPACES = bytes(32 if byte in NOT_ALPHANUMERIC and byte not in OPERATORS else byte for byte in range(256))
+
+# The two halves of each distinct digest of a text, and how often it stands there as a short unit of its own.
+DIGEST_SCHEMA = """key struct<doc_id: bigint, tie: bigint>, rank double,
+    high array<bigint>, low array<bigint>, short array<int>"""
+RESULT_SCHEMA = """doc_id bigint, text string, removed array<struct<start: int, end: int, kept_in: bigint>>,
+    n_spared bigint, copies bigint"""
+
+# Code points from ``start`` to before ``end``, and the bytes by which they are compared.
+Span = tuple[int, int, bytes]
+
+
+@dataclass(frozen=True)
+class _Rule:
+    unit: str
+    min_bytes: int
+    frequent_in_corpus: int
+    frequent_in_document: int
+
+
+class _Repeat(NamedTuple):
+    span: Span
+    is_whole: bool
+    kept_in: int | None
+    kept_here: bool
 
 
 def remove_repeated_units(
@@ -44,112 +74,61 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep the earliest occurrence of every ``unit`` of ``docs`` (``doc_id``, ``text``), and cut the others.
 
-    Units are compared after NFKC and case folding, without ASCII punctuation and white space. Those that are then empty
-    stay. Occurrences are ranked by the number ``rank`` (such as a priority of the source), then by ``doc_id``, with
-    nulls last, and then by place in the text.
+    Units are compared by their words after NFKC and case folding. Of ASCII punctuation, only operators and the marks
+    inside numbers count. Units without a letter or digit stay. Occurrences are ranked by the number ``rank`` (such as a
+    priority of the source), then by ``doc_id``, with nulls last, and then by place in the text.
 
-    Short replies repeat by chance, so a repeat of under ``min_bytes`` needs one more sign of copying: it occurs at
-    least ``frequent_in_corpus`` times in all or ``frequent_in_document`` times in its text, or it lies in a run of
-    repeats that together have ``min_bytes`` or make up the whole text.
+    Short replies repeat by chance, so a repeat of under ``min_bytes`` of letters and digits needs one more sign of
+    copying: it occurs at least ``frequent_in_corpus`` times in all or ``frequent_in_document`` times in its text, or it
+    lies in a run of repeats that together have ``min_bytes`` or make up the whole text. With 0, every repeat is cut.
 
     A "sentence" unit may join several sentences, where some are short. Each of them is also compared by itself, so that
     new text beside a copied sentence does not hide it. Being frequent is not enough for these, as "Dr." is one too.
 
-    Returns one row for each input row: ``doc_id``, the remaining ``text``, and ``removed``, which lists each cut by its
-    code points in the original text (``end`` is exclusive) with the document that it is ``kept_in``. Adjacent units
-    that are kept in the same document make one cut.
+    Returns one row for each input row: ``doc_id``, the remaining ``text``, ``removed`` and ``n_spared``, the number of
+    short repeats that stayed. ``removed`` lists each cut by its code points in the original text (``end`` is exclusive)
+    with the document that it is ``kept_in``. Adjacent units that are kept in the same document make one cut.
 
-    A null text stays null and an empty table gives no rows. Different texts with one id are ranked by their hashes.
-    Rows that repeat both id and text are one document, and get the same result.
+    A null text stays null, a very long one is compared whole, and an empty table gives no rows. Different texts with
+    one id are ranked by their hashes. Rows that repeat both id and text are one document, and get the same result.
     """
-    unit_break = re.compile(UNIT_BREAKS[unit])
-    unit_schema, result_schema = arrow_schema(UNIT_SCHEMA), arrow_schema(RESULT_SCHEMA)
-
-    def units_of(text: str) -> Iterator[tuple[int, int, int, int, bytes, bool]]:
-        ends, offset = [match.end() for match in unit_break.finditer(text)], 0
-        for start, end in zip([0, *ends], [*ends, len(text)]):
-            stops = [match.end() for match in SENTENCE_END.finditer(text, start, end)] if unit == "sentence" else []
-            parts, contents = [], []
-            for part_start, part_end in zip([start, *stops], [*stops, end]):
-                folded = unicodedata.normalize("NFKC", text[part_start:part_end]).casefold()
-                if content := folded.encode().translate(None, NOT_ALPHANUMERIC):
-                    parts.append((part_start, part_end, offset, len(content), xxhash.xxh3_128_digest(content), False))
-                    contents.append(content)
-                    offset += len(content)
-            if whole := b"".join(contents):
-                yield start, end, offset - len(whole), len(whole), xxhash.xxh3_128_digest(whole), True
-            if len(parts) > 1:
-                yield from parts
-
-    def digest_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            found = [list(units_of(text or "")) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["key"], batch["rank"], found], schema=unit_schema)
-
-    def cut_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            remaining, removed = [], []
-            for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
-                cuts = []
-                for repeat in repeats or []:
-                    if cuts and (cuts[-1]["end"], cuts[-1]["kept_in"]) == (repeat["start"], repeat["kept_in"]):
-                        cuts[-1]["end"] = repeat["end"]
-                    else:
-                        cuts.append(repeat)
-                gaps = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
-                remaining.append(text and "".join(text[start:end] for start, end in gaps))
-                removed.append(cuts)
-            yield pa.record_batch([batch["doc_id"], remaining, removed], schema=result_schema)
-
-    texts = docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key"),
-        F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf"))).alias("rank"),
-        F.make_valid_utf8("text").alias("text"),
-    )
-    digested = checkpoint(texts.mapInArrow(digest_units, UNIT_SCHEMA))
-    last = F.try_element_at("units", F.lit(-1))
-    measured = digested.withColumn("text_size", last["offset"] + last["size"])
-    units = measured.select("key", "rank", "text_size", F.inline("units"))
-
-    # Most units occur once. Counting short hashes of the digests sets them aside before any occurrences are ranked.
-    # The tables are stored, so that the joins are between plain shuffles, in which adaptive execution splits a frequent
-    # digest.
-    short_hash = F.xxhash64("digest")
-    repeated = checkpoint(units.groupBy(short_hash.alias("hash")).count().where(F.col("count") > 1).select("hash"))
-    occurrences = checkpoint(units.join(repeated, short_hash == F.col("hash"), "left_semi"))
-    place = F.struct("rank", F.isnull("key.doc_id").alias("unnamed"), "key", "start")
-    is_short = F.col("is_whole") & (F.col("size") < min_bytes)
-    counts = occurrences.where(is_short).groupBy("digest").agg(F.count_distinct("key", "start").alias("in_corpus"))
-    firsts = occurrences.groupBy("digest").agg(F.min(place).alias("earliest"))
-    earliest = checkpoint(firsts.join(counts, "digest", "left"))
-
-    kept_here = F.col("kept_here")
-    in_text = Window.partitionBy("key").orderBy("start", F.desc("end"))
-    repeats = (
-        occurrences.join(earliest, "digest")
-        .withColumns({"kept_in": F.col("earliest.key.doc_id"), "kept_here": F.col("key") == F.col("earliest.key")})
-        .where(~kept_here | (F.col("start") != F.col("earliest.start")))
-        .withColumn("short_digest", F.when(is_short, F.col("digest")))
-        # A repeat stands for the sentences inside it, and for itself in rows that repeat both id and text.
-        .withColumn("covered_to", F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("end") > F.zeroifnull("covered_to"))
+    if unit not in UNIT_BREAKS:
+        raise ValueError(f"unit must be one of {', '.join(UNIT_BREAKS)}")
+    rule = _Rule(unit, min_bytes, frequent_in_corpus, frequent_in_document)
+    texts = _distinct_documents(
+        docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf"))).alias("rank"),
+            F.make_valid_utf8("text").alias("text"),
+        )
     )
+    digested = checkpoint(texts.mapInArrow(partial(_digest_units, arrow_schema(DIGEST_SCHEMA), rule), DIGEST_SCHEMA))
+    numbered = F.posexplode(F.arrays_zip("high", "low", "short")).alias("number", "unit")
+    units = digested.select("key", "rank", numbered).select("key", "rank", "number", "unit.*")
 
-    # A run goes on over blank lines, unless they part text of other documents from a repeat of the document's own.
-    follows = F.col("offset") == F.lag(F.col("offset") + F.col("size")).over(in_text)
-    touches = F.col("start") == F.lag("end").over(in_text)
-    continues = touches | (follows & (kept_here == F.lag(kept_here).over(in_text)))
-    in_document = F.count("short_digest").over(Window.partitionBy("key", "short_digest")) + kept_here.cast("int")
-    is_frequent = (F.col("in_corpus") >= frequent_in_corpus) | (F.col("in_document") >= frequent_in_document)
-    later = (
-        repeats.withColumn("opens_run", F.when(continues, 0).otherwise(1))
-        .withColumn("run", F.sum("opens_run").over(in_text))
-        .withColumns({"run_size": F.sum("size").over(Window.partitionBy("key", "run")), "in_document": in_document})
-        .where((F.col("run_size") >= F.least(F.lit(min_bytes), "text_size")) | (is_short & is_frequent))
+    # Stored, so that the join is between plain shuffles, in which adaptive execution splits a frequent digest.
+    shared = checkpoint(
+        units.groupBy("high", "low")
+        .agg(
+            F.min(F.struct("rank", F.isnull("key.doc_id"), "key"))["key"].alias("keeper"),
+            (F.sum("short") >= frequent_in_corpus).alias("frequent"),
+            F.count("*").alias("holders"),
+        )
+        .where(F.col("holders") > 1)
+        .drop("holders")
+    )
+    kept_here = (F.col("key") == F.col("keeper")).alias("kept_here")
+    found = (
+        units.join(shared, ["high", "low"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kept_in"))).alias("repeats"))
+        .agg(F.collect_list(F.struct("number", "keeper.doc_id", kept_here, "frequent")).alias("shared"))
+    )
+    return (
+        texts.join(found, "key", "left")
+        .mapInArrow(partial(_cut_units, arrow_schema(RESULT_SCHEMA), rule), RESULT_SCHEMA)
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        .drop("copies")
     )
-    return texts.join(later, "key", "left").select("key.doc_id", "text", "repeats").mapInArrow(cut_units, RESULT_SCHEMA)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +146,126 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.array_max(lengths)).alias("longest_cut"),
         F.array_join(F.transform("removed", lambda cut: F.concat_ws(":", cut.start, cut.end)), ",").alias("removed"),
         "text",
+        "n_spared",
     )
+
+
+def _distinct_documents(rows: DataFrame) -> DataFrame:
+    """One row for each ``key``, with its number of ``copies``. Unique ids are keys as they are, and shuffle better."""
+    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        rows, tie = rows.withColumn("copies", F.lit(1).cast("long")), F.lit(0).cast("long")
+    else:
+        rows = rows.groupBy("doc_id", "text").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"))
+        tie = F.xxhash64("text")
+    return rows.select(F.struct("doc_id", tie.alias("tie")).alias("key"), "rank", "text", "copies")
+
+
+def _compared(text: str) -> bytes:
+    """The words of a text, one space apart; nothing if it has no letter or digit."""
+    folded = unicodedata.normalize("NFKC", text).casefold().encode()
+    # A byte that UTF-8 never uses, and the mark's own code, carry a binding mark through the next step.
+    marked = BINDING_MARK.sub(lambda mark: b"\xff" + bytes([128 + mark[0][0]]), folded)
+    return b" ".join(marked.translate(TO_SPACES).split()) if folded.strip(NOT_ALPHANUMERIC) else b""
+
+
+def _size(content: bytes) -> int:
+    """The bytes in letters and digits."""
+    return len(content.translate(None, NOT_ALPHANUMERIC)) - 2 * content.count(b"\xff")
+
+
+def _units(text: str, rule: _Rule) -> list[tuple[Span, Sequence[Span]]]:
+    """Each unit that has any content, with its single sentences if it has several."""
+    ends, found = [match.end() for match in UNIT_BREAKS[rule.unit].finditer(text)], []
+    for start, end in zip([0, *ends], [*ends, len(text)]):
+        stops = [match.end() for match in SENTENCE_END.finditer(text, start, end)] if rule.unit == "sentence" else []
+        parts = [(a, b, content) for a, b in zip([start, *stops], [*stops, end]) if (content := _compared(text[a:b]))]
+        if len(parts) > 1:
+            found.append(((start, end, b" ".join(part[2] for part in parts)), parts))
+        elif parts:
+            found.append(((start, end, parts[0][2]), ()))
+    return found
+
+
+def _short_counts(units: Iterable[tuple[Span, Sequence[Span]]], rule: _Rule) -> dict[bytes, int]:
+    """The distinct contents of a text in the order that numbers them, and how often each is a whole, short unit."""
+    counts: dict[bytes, int] = {}
+    for (_, _, content), sentences in units:
+        counts[content] = counts.get(content, 0) + (_size(content) < rule.min_bytes)
+        for sentence in sentences:
+            counts.setdefault(sentence[2], 0)
+    return counts
+
+
+def _digest_units(schema: pa.Schema, rule: _Rule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        counted = [_short_counts(_units(text or "", rule), rule) for text in batch["text"].to_pylist()]
+        digests = b"".join(xxhash.xxh3_128_digest(content) for own in counted for content in own)
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        short = np.array([count for own in counted for count in own.values()], np.int32)
+        offsets = np.cumsum([0, *map(len, counted)], dtype=np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (high, low, short)]
+        yield pa.record_batch([batch["key"], batch["rank"], *lists], schema=schema)
+
+
+def _runs_of_repeats(
+    units: Iterable[tuple[Span, Sequence[Span]]], elsewhere: dict[bytes, int | None], doc_id: int | None
+) -> list[list[_Repeat]]:
+    """The repeats of a text that no new content parts. A repeated unit stands for the sentences inside it.
+
+    A run goes on over blank lines, unless they part text of other documents from a repeat of the document's own.
+    """
+    runs, seen = [[]], set(elsewhere)
+    for whole, sentences in units:
+        is_whole = whole[2] in seen or not sentences
+        for span in [whole] if is_whole else sentences:
+            start, _, content = span
+            kept_here, last = content not in elsewhere, runs[-1][-1] if runs[-1] else None
+            if last and (content not in seen or (kept_here != last.kept_here and start != last.span[1])):
+                runs.append([])
+            if content in seen:
+                runs[-1].append(_Repeat(span, is_whole, elsewhere.get(content, doc_id), kept_here))
+            seen.add(content)
+        seen.update([whole[2], *(sentence[2] for sentence in sentences)])
+    return runs
+
+
+def _without_repeats(row: dict[str, Any], shared: Iterable[tuple], rule: _Rule) -> dict[str, Any]:
+    """A document's result, from its text and what the corpus knows of the units that it shares."""
+    text, doc_id = row["text"], row["key"]["doc_id"]
+    units = _units(text or "", rule)
+    short_counts = _short_counts(units, rule)
+    contents, elsewhere = list(short_counts), {}
+    frequent = {content for content, count in short_counts.items() if count >= rule.frequent_in_corpus}
+    for number, kept_in, kept_here, is_frequent in shared:
+        if not kept_here:
+            elsewhere[contents[number]] = kept_in
+        if is_frequent:
+            frequent.add(contents[number])
+
+    runs = _runs_of_repeats(units, elsewhere, doc_id)
+    repeated = Counter(repeat.span[2] for run in runs for repeat in run if repeat.is_whole)
+    frequent |= {own for own, count in repeated.items() if count + (own not in elsewhere) >= rule.frequent_in_document}
+    least_run = min(rule.min_bytes, sum(_size(whole[2]) for whole, _ in units[: rule.min_bytes]))
+
+    cuts, spared = [], 0
+    for run in runs:
+        is_copied = sum(_size(repeat.span[2]) for repeat in run) >= least_run
+        for (start, end, content), is_whole, kept_in, _ in run:
+            if not is_copied and not (is_whole and content in frequent):
+                spared += 1
+            elif cuts and (cuts[-1]["end"], cuts[-1]["kept_in"]) == (start, kept_in):
+                cuts[-1]["end"] = end
+            else:
+                cuts.append({"start": start, "end": end, "kept_in": kept_in})
+    gaps = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
+    remaining = text and "".join(text[start:end] for start, end in gaps)
+    return {"doc_id": doc_id, "text": remaining, "removed": cuts, "n_spared": spared, "copies": row["copies"]}
+
+
+def _cut_units(schema: pa.Schema, rule: _Rule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        results = []
+        for row, own in zip(batch.select(["key", "text", "copies"]).to_pylist(), batch["shared"]):
+            shared = zip(*(field.to_pylist() for field in own.values.flatten())) if own.is_valid else ()
+            results.append(_without_repeats(row, shared, rule))
+        yield pa.RecordBatch.from_pylist(results, schema)

@@ -41,29 +41,35 @@ def sentence_units(text):
         yield line[start:]
 
 
-def compared_bytes(text):
-    return "".join(plain_words(unicodedata.normalize("NFKC", text).casefold())).encode()
+def letter_bytes(text):
+    return len("".join(plain_words(unicodedata.normalize("NFKC", text).casefold())).encode())
+
+
+def compared(text):
+    folded = unicodedata.normalize("NFKC", text).casefold()
+    words = re.findall(r"(?:[-a-z0-9$%&*+/<=>^|~]|[^\x00-\x7F]|[.,:!](?=[0-9=]))+", folded)
+    return " ".join(words) if letter_bytes(text) else ""
 
 
 def inner_sentences(unit):
     """The sentences of a unit that has several, or else none."""
     sentences = re.findall(r"(?s).*?[.!?] +(?=[^ \n])|.+", unit)
-    return sentences if sum(bool(compared_bytes(sentence)) for sentence in sentences) > 1 else []
+    return sentences if sum(bool(compared(sentence)) for sentence in sentences) > 1 else []
 
 
 def without_repeated_units(docs):
     """Each id with what is left of its text. Ids must be unique."""
-    in_corpus = Counter(compared_bytes(unit) for _, text in docs for unit in sentence_units(text))
-    kept_in = {b"": None}
+    in_corpus = Counter(compared(unit) for _, text in docs for unit in sentence_units(text))
+    kept_in = {"": None}
     for doc_id, text in sorted(docs):
         pieces = []
         for unit in sentence_units(text):
             sentences = inner_sentences(unit)
-            is_whole = compared_bytes(unit) in kept_in or not sentences
+            is_whole = compared(unit) in kept_in or not sentences
             for place, piece in enumerate([unit, *sentences]):
                 if is_whole == (place == 0):
-                    pieces.append((piece, is_whole, kept_in.get(compared_bytes(piece))))
-                kept_in.setdefault(compared_bytes(piece), doc_id)
+                    pieces.append((piece, is_whole, kept_in.get(compared(piece))))
+                kept_in.setdefault(compared(piece), doc_id)
 
         stretches, was_own = [[]], None
         for place, (piece, _, keeper) in enumerate(pieces):
@@ -72,21 +78,33 @@ def without_repeated_units(docs):
                     stretches.append([])
                 stretches[-1].append(place)
                 was_own = keeper == doc_id
-            elif compared_bytes(piece):
+            elif compared(piece):
                 stretches.append([])
 
-        in_document = Counter(compared_bytes(piece) for piece, whole, keeper in pieces if whole and keeper is not None)
+        in_document = Counter(compared(piece) for piece, whole, keeper in pieces if whole and keeper is not None)
         in_document.update([content for content in in_document if kept_in[content] == doc_id])
         left = [piece for piece, _, _ in pieces]
         for stretch in filter(None, stretches):
-            contents = [compared_bytes(left[place]) for place in stretch]
-            is_copied = sum(map(len, contents)) >= min(20, len(compared_bytes(text)))
+            contents = [compared(left[place]) for place in stretch]
+            is_copied = sum(map(letter_bytes, contents)) >= min(20, letter_bytes(text))
             for place, content in zip(stretch, contents):
                 if is_copied or (pieces[place][1] and (in_corpus[content] >= 10 or in_document[content] >= 3)):
                     left[place] = ""
         yield doc_id, "".join(left)
 
 
+def earliest_lines(docs):
+    """Each id with the lines of its text that no earlier line equals."""
+    seen = set()
+    for doc_id, text in sorted(docs):
+        left = []
+        for line in re.findall(r"[^\n]*\n|[^\n]+", text):
+            if not compared(line) or compared(line) not in seen:
+                left.append(line)
+            seen.add(compared(line))
+        yield doc_id, "".join(left)
+
+
 def base_statistics(text):
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
