@@ -5,20 +5,23 @@ Sorting all suffixes would shuffle each byte hundreds of times. Instead every wi
 anchors are sorted. Each carries the bytes on both sides that its windows cover, which keeps the result exact.
 
 1. Anchors whose leading bytes occur only once can match nothing. Counting fingerprints sets them aside.
-2. Spark samples splitters and range-partitions the other suffixes by their leading bytes. Where too many share them,
-   the rest of the suffix joins the key, so that a frequent passage is spread over many buckets.
+2. Splitters from a bounded sample range-partition the other suffixes by their leading bytes. Where too many share
+   them, the rest of the suffix joins the key, so that a frequent passage is spread over many buckets.
 3. Each bucket sorts its suffixes by multikey quicksort. Common prefixes of neighbours tell which windows are equal.
 4. Windows that reach the edge of their bucket are compared with those of other buckets, by 128-bit digests.
 """
 
+import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +29,19 @@ from earlywarn.llm.words import text_slices
 from earlywarn.storage import arrow_schema, checkpoint
 
 _KEY = "key struct<doc_id: bigint, text_hash: bigint>"
-LEAD_SCHEMA = f"{_KEY}, fingerprints array<bigint>, counts array<int>"
-SUFFIX_SCHEMA = f"{_KEY}, anchors array<int>, suffix binary, preceding binary, frequent boolean"
+LEAD_SCHEMA = f"""{_KEY}, fingerprints array<bigint>, counts array<int>,
+    samples array<struct<fingerprint: bigint, suffix: binary, tie: bigint>>"""
+SUFFIX_SCHEMA = f"{_KEY}, anchors array<int>, suffix binary, preceding binary, frequent boolean, bucket int"
 MATCH_SCHEMA = f"{_KEY}, anchors array<int>, back int, ahead int, digest binary"
 RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 
 # Suffixes with the same leading bytes are spread over buckets once they would fill this share of one.
 LEAD_SHARE = 1 / 64
 
+# How many suffixes are sampled for each bucket, and the most that are in all, whatever the size of the corpus.
+SAMPLES_PER_BUCKET = 32
+MOST_SAMPLES = 131_072
+
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes: int = 32_768) -> DataFrame:
     """Remove each byte of ``docs`` (``doc_id``, ``text``) that lies in ``length`` bytes which also start elsewhere.
@@ -44,8 +52,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
     Returns one row for each input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges (``end`` is
     exclusive) and the ``kept`` bytes, in which a cut may have split a character.
 
-    A null text is empty and an empty table gives no rows. Every row is a document, whatever its id, so a row that is
-    repeated matches its copy.
+    A null text is empty, a very long one is compared whole, and an empty table gives no rows. Every row is a document,
+    whatever its id, so a row that is repeated matches its copy.
     """
     if length < 16:
         raise ValueError("strings of fewer than 16 bytes repeat by chance")
@@ -54,31 +62,38 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
     texts = docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+    ).withColumn("tie", F.xxhash64("key"))
+    stride = max(bucket_suffixes // SAMPLES_PER_BUCKET, 1)
+    anchored = checkpoint(
+        texts.mapInArrow(partial(_fingerprint_leads, arrow_schema(LEAD_SCHEMA), length, lead, stride), LEAD_SCHEMA)
     )
-    leads = checkpoint(
-        texts.mapInArrow(partial(_fingerprint_leads, arrow_schema(LEAD_SCHEMA), length, lead), LEAD_SCHEMA)
-    ).select("key", F.inline(F.arrays_zip("fingerprints", "counts")).alias("fingerprint", "occurrences"))
+    leads = anchored.select("key", F.inline(F.arrays_zip("fingerprints", "counts")).alias("fingerprint", "occurrences"))
 
     # Stored, so that both sides of the join are plain shuffles and adaptive execution can split a frequent lead.
     repeated = checkpoint(
         leads.groupBy("fingerprint").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
-    )
-    suffix_count = repeated.agg(F.sum("total")).first()[0] or 0
-    is_frequent = F.col("total") > max(bucket_suffixes * LEAD_SHARE, 2)
+    ).withColumn("frequent", F.col("total") > max(bucket_suffixes * LEAD_SHARE, 2))
     wanted = (
         leads.join(repeated, "fingerprint")
         .groupBy("key")
         .agg(
             F.collect_set("fingerprint").alias("repeated"),
-            F.collect_set(F.when(is_frequent, F.col("fingerprint"))).alias("frequent"),
+            F.collect_set(F.when(F.col("frequent"), F.col("fingerprint"))).alias("frequent"),
         )
     )
 
-    rest = F.when(F.col("frequent"), F.struct("suffix", F.xxhash64("key", "anchors")))
+    spark, suffix_count = docs.sparkSession, repeated.agg(F.sum("total")).first()[0] or 0
+    sample = _sorted_sample(anchored.select(F.inline("samples")), repeated, lead, expected=suffix_count // stride)
+    worthwhile = min(int(spark.conf.get("spark.sql.shuffle.partitions")), len(sample) // 4)
+    buckets = max(suffix_count // bucket_suffixes + 1, worthwhile)
+    ranges = max(min(buckets, len(sample)), 1)
+    splitters = spark.sparkContext.broadcast([sample[len(sample) * number // ranges] for number in range(1, ranges)])
+    # Where the sample has too few splitters, the leads of a range are dealt over several buckets.
+    ways = math.ceil(buckets / ranges)
     matches = (
         texts.join(wanted, "key")
-        .mapInArrow(partial(_cut_suffixes, arrow_schema(SUFFIX_SCHEMA), length, lead), SUFFIX_SCHEMA)
-        .repartitionByRange(suffix_count // bucket_suffixes + 1, F.substring("suffix", 1, lead), rest)
+        .mapInArrow(partial(_cut_suffixes, arrow_schema(SUFFIX_SCHEMA), length, lead, splitters, ways), SUFFIX_SCHEMA)
+        .repartitionById(ranges * ways, "bucket")
         .mapInArrow(partial(_match_in_bucket, arrow_schema(MATCH_SCHEMA), length, lead), MATCH_SCHEMA)
     )
 
@@ -97,7 +112,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
 
 
 def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much lies in 400-byte strings that occur twice, and a digest of what is left."""
+    """Every document without the 400-byte strings that occur twice, with the byte ranges of what was ``removed``.
+
+    The digest covers the bytes that are left. In ``text``, a character that a cut has split becomes U+FFFD.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeated_strings(docs, length=400).select(
         "doc_id",
@@ -105,9 +123,27 @@ def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.array_join(F.transform("removed", lambda cut: F.concat_ws(":", cut.start, cut.end)), ",").alias("removed"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
+def _sorted_sample(samples: DataFrame, repeated: DataFrame, lead: int, expected: int) -> Sequence[tuple[bytes, int]]:
+    """The range keys of at most ``MOST_SAMPLES`` of the sampled suffixes with repeated leads."""
+    drawn = (
+        samples.where(F.xxhash64("fingerprint", "tie") % (2 * expected // MOST_SAMPLES + 1) == 0)
+        .join(repeated, "fingerprint")
+        .select("suffix", "tie", "frequent")
+        .limit(MOST_SAMPLES)
+    )
+    return sorted(_range_key(bytes(suffix), tie, frequent, lead) for suffix, tie, frequent in drawn.collect())
+
+
+def _range_key(suffix: bytes, tie: int, frequent: bool, lead: int) -> tuple[bytes, int]:
+    """Suffixes with one lead have one key, unless it is frequent. Then even equal ones differ, by their documents."""
+    return (suffix, tie) if frequent else (suffix[:lead], 0)
+
+
 def _anchors(text: bytes, length: int, lead: int) -> Iterator[tuple[int, int, int, int]]:
     """Each anchor's place, the fingerprint of its ``lead`` bytes, and the byte range of the windows that pick it.
 
@@ -129,29 +165,37 @@ def _anchors(text: bytes, length: int, lead: int) -> Iterator[tuple[int, int, in
 
 
 def _fingerprint_leads(
-    schema: pa.Schema, length: int, lead: int, batches: Iterable[pa.RecordBatch]
+    schema: pa.Schema, length: int, lead: int, stride: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each text, the distinct fingerprints of its anchors and how often each occurs in it."""
+    """For each text, the distinct fingerprints of its anchors, how often each occurs, and one suffix in ``stride``."""
     for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        counted = [Counter(found[1] for found in _anchors(text, length, lead)) for text in batch["text"].to_pylist()]
+        counted, samples = [], []
+        for text, tie in zip(batch["text"].to_pylist(), batch["tie"].to_pylist()):
+            anchors = list(_anchors(text, length, lead))
+            counted.append(Counter(fingerprint for _, fingerprint, _, _ in anchors))
+            drawn = {own: text[anchor:end] for anchor, own, _, end in anchors if (own ^ tie) % stride == 0}
+            samples.append([(*sample, tie) for sample in drawn.items()])
         fingerprints, counts = [list(own) for own in counted], [list(own.values()) for own in counted]
-        yield pa.record_batch([batch["key"], fingerprints, counts], schema=schema)
+        yield pa.record_batch([batch["key"], fingerprints, counts, samples], schema=schema)
 
 
 def _cut_suffixes(
-    schema: pa.Schema, length: int, lead: int, batches: Iterable[pa.RecordBatch]
+    schema: pa.Schema, length: int, lead: int, splitters: Broadcast, ways: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The suffix at each anchor with a repeated lead, and the ``preceding`` bytes in reverse.
+    """The suffix at each anchor with a repeated lead, the ``preceding`` bytes in reverse, and its ``bucket``.
 
     Anchors of one text with the same bytes on both sides share a row, which keeps periodic texts small.
     """
     for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         places = defaultdict(list)
-        for row, text in enumerate(batch["text"].to_pylist()):
+        for row, (text, tie) in enumerate(zip(batch["text"].to_pylist(), batch["tie"].to_pylist())):
             repeated, frequent = (set(batch[name][row].values.to_numpy().tolist()) for name in ("repeated", "frequent"))
             for anchor, fingerprint, start, end in _anchors(text, length, lead):
                 if fingerprint in repeated:
-                    places[row, text[anchor:end], text[start:anchor][::-1], fingerprint in frequent].append(anchor)
+                    suffix, is_frequent = text[anchor:end], fingerprint in frequent
+                    in_range = bisect_right(splitters.value, _range_key(suffix, tie, is_frequent, lead))
+                    bucket = in_range * ways + fingerprint % ways
+                    places[row, suffix, text[start:anchor][::-1], is_frequent, bucket].append(anchor)
         rows, *columns = map(list, zip(*places))
         yield pa.record_batch([batch["key"].take(rows), list(places.values()), *columns], schema=schema)
 
