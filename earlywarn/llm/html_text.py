@@ -4,6 +4,9 @@ The paragraphs of an article share one path from the root, and that path has lon
 and notices have paths of their own, with little text in each node. So text length and punctuation are added up for each
 path, smoothed with the other paths of the same container, fused into one score, and held against the best of the page.
 
+Markup only weighs these scores. A class like "ad" or "related" sets its element apart as a *box*, which is content only
+if its ratios outweigh the mark. Just the elements that HTML defines as not being the article are ruled out.
+
 Pages do not depend on each other, so nothing is shuffled. The work on a page is linear in its length at any depth.
 """
 
@@ -26,9 +29,11 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNREAD_TAGS = frozenset(
     "script style title noscript template svg canvas iframe object audio video select textarea button label".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINER_TAGS = frozenset("div section article main td center nav aside header footer form menu dialog".split())
 BLOCK_TAGS = CONTAINER_TAGS.union(
-    "h1 h2 h3 h4 h5 h6 p pre blockquote address ul ol li dl dt dd".split(),
+    HEADING_TAGS,
+    "p pre blockquote address ul ol li dl dt dd".split(),
     "table caption tr th figure figcaption details summary fieldset".split(),
 )
 
@@ -46,10 +51,15 @@ IMPLIED_ENDS = {
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer contentinfo
-    copyright sidebar aside complementary widget related recommended share sharing social byline search notice cookie
-    cookies consent gdpr alert popup modal dialog newsletter subscribe signup ad ads advert adverts advertisement banner
-    promo sponsor sponsored comment comments reply replies respond discussion""".split()
+    copyright sidebar aside complementary byline notice cookie cookies consent gdpr popup modal dialog newsletter
+    subscribe signup ad ads advert adverts advertisement banner promo sponsor sponsored comment comments
+    respond""".split()
+)
+# Words that name parts of articles about as often, and the first words of classes that only qualify their element.
+DOUBTFUL_WORDS = frozenset(
+    "widget related recommended share sharing social search alert reply replies discussion".split()
 )
+QUALIFIERS = frozenset("has with without no is category tag topic".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,6 +74,11 @@ NEIGHBOUR_WEIGHT = 0.8
 OUTSIDE_ARTICLE = 0.02
 AWAY_FROM_HEADLINE = 0.1
 
+# What is left of the score of a box with each kind of word, and the weighted length under which it scores nothing.
+FURNITURE_WEIGHT = 0.02
+DOUBTFUL_WEIGHT = 0.5
+LEAST_BOX_LENGTH = 40
+
 
 @dataclass(eq=False)
 class _Path:
@@ -73,7 +88,8 @@ class _Path:
     parent: "_Path | None" = None
     container: "_Path | None" = None
     article: "_Path | None" = None
-    furniture: bool = False
+    box: "_Path | None" = None
+    weight: float = 1.0
     in_main: bool = False
     nodes: int = 0
     length: int = 0
@@ -125,9 +141,7 @@ class _BlockReader(HTMLParser):
             self._end_block()
         elif tag in ("html", "body") or not (unread or self._current.unread):
             return
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")) if given else ""
-        words = frozenset(map(str.lower, NAME_WORD.findall(names)))
-        self._current = _Element(tag, self._current, words, unread or self._current.unread)
+        self._current = _Element(tag, self._current, _naming_words(tag, given), unread or self._current.unread)
         self._open[tag] += 1
         self.elements.append(self._current)
 
@@ -176,7 +190,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     white space becomes single spaces, and blocks are joined by one space in the order of the page.
 
     Whole pages are read, and broken markup is repaired roughly as in a browser. Null or empty HTML, or a page without
-    an article, gives an empty text. Ids and URLs are only passed on, so they may be null or repeated.
+    an article, gives an empty text. Ids and URLs are only passed on, so they may be null or repeated. An empty table
+    gives no rows.
     """
     if not 0 <= threshold <= 1:
         raise ValueError("the threshold is a share of the best score")
@@ -203,20 +218,25 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     reader.feed(re.sub(r"&#[0-9]{100,};?", "&#0;", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     paths = _measure_paths(reader.elements, reader.blocks)
-    readable = {path for path in paths if not path.furniture and (path.length > path.link_length or path.tag == "h1")}
+    # A heading beside paragraphs is part of the text even if it is a link.
+    with_prose = {path.parent for path in paths if path.tag == "p" and path.length > path.link_length}
+    headings = {path for path in paths if path.tag == "h1" or (path.tag in HEADING_TAGS and path.parent in with_prose)}
+    readable = {path for path in paths if path.weight and (path.length > path.link_length or path in headings)}
     blocks = [(block.element.path, block.text) for block in reader.blocks if block.element.path in readable]
-    if not blocks:
+    scores = _fused_scores(paths, list(dict.fromkeys(path for path, _ in blocks)))
+    if not scores:
         return ""
 
-    scores = _fused_scores(paths, list(dict.fromkeys(path for path, _ in blocks)))
-    limit = threshold * max(scores.values())
-    content = {path for path, score in scores.items() if score >= limit}
+    best, best_ratio = max(scores.values())
+    content = {path for path, (score, _) in scores.items() if score >= threshold * best}
 
-    # Boxes that the article encloses belong to it, and so does a headline that stands before its container.
+    # What the article encloses belongs to it, however short. A box does if its text is like the article's.
     inside = {path.container for path in content}
+    alike = {path.box for path, (_, ratio) in scores.items() if path.weight * ratio >= threshold * best_ratio}
     for path in paths:
-        if path.parent in inside:
+        if path.parent in inside and (path.box is not path or path in alike):
             inside.add(path)
+    content |= {path for path in scores if path.box and path in inside}
     places = [place for place, (path, _) in enumerate(blocks) if path in content]
     kept = [(path, text) for path, text in blocks[places[0] : places[-1] + 1] if path in inside]
     # Where the title names the first heading, an earlier h1 is only the name of the site.
@@ -226,6 +246,20 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     return " ".join(text for _, text in kept)
 
 
+def _naming_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is. The id of a section or a heading mostly tells its topic instead."""
+    found = set()
+    for attribute in attributes.keys() & {"class", "id", "role", "itemprop"}:
+        for name in attributes[attribute].split():
+            words = [word.lower() for word in NAME_WORD.findall(name)]
+            if attribute == "id" and (tag == "section" or tag in HEADING_TAGS):
+                words = FURNITURE_WORDS.intersection(words) if tag == "section" and len(words) <= 2 else ()
+                found.update(words, [f"#{name}"])
+            else:
+                found.update([name] if QUALIFIERS.intersection(words[:1]) else words)
+    return frozenset(found)
+
+
 def _measure_paths(elements: list[_Element], blocks: list[_Block]) -> list[_Path]:
     """Give each element its path, and add up the blocks of each path. Parents come before their children."""
     for block in blocks:
@@ -252,16 +286,19 @@ def _measure_paths(elements: list[_Element], blocks: list[_Block]) -> list[_Path
             is_page_header = (tag == "header" or "header" in names) and not (in_content or names & ARTICLE_WORDS)
             # A list of articles inside an article that has text of its own is how HTML marks comments and teasers.
             is_remark = tag == "article" and parent.article in with_paragraphs and articles_in[element.parent] > 1
-            is_marked = tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS) or is_remark
-            # A form or a class such as "with-sidebar" may wrap the whole page.
-            is_wrapper = element.holds_headline and 2 * element.length > page.length and tag != "header"
-            path = paths[key] = _Path(tag, parent)
-            path.furniture = parent.furniture or ((is_marked or is_page_header) and not is_wrapper)
+            weight = FURNITURE_WEIGHT if names & FURNITURE_WORDS else DOUBTFUL_WEIGHT if names & DOUBTFUL_WORDS else 1
+            if tag in FURNITURE_TAGS or is_page_header or is_remark:
+                weight = 0
+            # A form or a class such as "sidebar-left" may wrap the whole page.
+            if element.holds_headline and 2 * element.length > page.length and tag != "header":
+                weight = 1
+            path = paths[key] = _Path(tag, parent, weight=parent.weight * weight)
+            path.box = path if weight < 1 else parent.box
             path.article = parent.article or (path if tag == "article" else None)
             path.in_main = parent.in_main or tag == "main"
-            path.container = path if tag in CONTAINER_TAGS and not parent.article else parent.container
+            path.container = path.box or (path if tag in CONTAINER_TAGS and not parent.article else parent.container)
         element.path = paths[key]
-        if tag == "p" and parent.article and not element.path.furniture:
+        if tag == "p" and parent.article and not element.path.box:
             with_paragraphs.add(parent.article)
 
     for element, text, link_length in blocks:
@@ -272,22 +309,21 @@ def _measure_paths(elements: list[_Element], blocks: list[_Block]) -> list[_Path
     return list(paths.values())
 
 
-def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, float]:
-    """Each candidate's smoothed length, times the geometric mean of its length and punctuation (plus one) per node.
+def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, tuple[float, float]]:
+    """Each candidate's score, which is its smoothed length times its ratio and its weights; and that ratio.
 
     Smoothing lets headings, lists and quotations share the standing of the paragraphs beside them.
     """
-    by_container = defaultdict(list)
-    for path in candidates:
-        by_container[path.container].append(path)
-    has_main = any(path.in_main for path in candidates)
-    near_headline = {p.container for p in candidates if p.tag == "h1" and len(by_container[p.container]) > 1}
+    unmarked = [path for path in candidates if not path.box]
+    in_container = Counter(path.container for path in unmarked)
+    has_main = any(path.in_main for path in unmarked)
+    near_headline = {path.container for path in unmarked if path.tag == "h1" and in_container[path.container] > 1}
     for path in paths:
-        if path.parent in near_headline:
+        if path.parent in near_headline and not path.box:
             near_headline.add(path)
     # Articles away from a headline that has paragraphs beside it are comments or teasers, and mark nothing.
-    is_told_at_headline = any(p in near_headline and p.tag == "p" and p.nodes > 2 for p in candidates)
-    has_article = any(p.article for p in candidates if p in near_headline or not is_told_at_headline)
+    is_told_at_headline = any(p in near_headline and p.tag == "p" and p.nodes > 2 for p in unmarked)
+    has_article = any(p.article for p in unmarked if p in near_headline or not is_told_at_headline)
 
     # Where no article is marked, the sections around the headline are one text, in which short ones count too.
     sections = set() if has_article else _headline_sections(paths)
@@ -301,19 +337,27 @@ def _fused_scores(paths: list[_Path], candidates: list[_Path]) -> dict[_Path, fl
         features = [(p.length, p.length**2 / p.nodes, p.length * p.punctuation / p.nodes) for p in neighbours]
         totals = [sum(feature) for feature in zip(*features)]
         for path, own in zip(neighbours, features):
-            length, text_ratio, mark_ratio = (x + NEIGHBOUR_WEIGHT * (total - x) for x, total in zip(own, totals))
-            score = math.sqrt(text_ratio * (length + mark_ratio))
+            length, *per_node = (x + NEIGHBOUR_WEIGHT * (total - x) for x, total in zip(own, totals))
+            if path.box and path.weight * length < LEAST_BOX_LENGTH:
+                continue
+            ratio = fused_ratio(*(weighted / max(length, 1) for weighted in per_node))
+            score = path.weight * length * ratio
             if (has_main and not path.in_main) or (has_article and not path.article):
                 score *= OUTSIDE_ARTICLE
             if near_headline and path not in near_headline and path.container not in sections:
                 score *= AWAY_FROM_HEADLINE
-            scores[path] = score
+            scores[path] = score, ratio
     return scores
 
 
+def fused_ratio(length_per_node: float, marks_per_node: float) -> float:
+    """How much text is like prose: the geometric mean of its length and its punctuation (plus one) per node."""
+    return math.sqrt(length_per_node * (1 + marks_per_node))
+
+
 def _headline_sections(paths: list[_Path]) -> set[_Path]:
     """The container of the headline in ``main``, its siblings that hold prose, and the sections of ``main``."""
-    unmarked = [path for path in paths if path.in_main and not (path.article or path.furniture)]
+    unmarked = [path for path in paths if path.in_main and not (path.article or path.box)]
     home = next((path.container for path in unmarked if path.tag == "h1"), None)
     if home is None:
         return set()

@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,62 @@ def test_an_article_in_several_named_sections_is_whole(tag, remarks):
     assert main_text(page) == " ".join([ARTICLE, "Usage", *PARAGRAPHS, "Limits", "None."])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article>{start}<section id=discussion><h2>Part</h2>{end}</section></article>",
+        "<article>{start}<section id=related-work><h2>Part</h2>{end}</section></article>",
+        "<article>{start}<div class=discussion><h2>Part</h2>{end}</div><div class=related><p>More news</div></article>",
+        "<article>{start}<h2 id=binary-search>Part</h2>{end}</article>",
+        '<article>{start}<h2><a href="#part">Part</a></h2><div class=share>Share this</div>{end}</article>',
+        '<article><div class="entry-content has-share-buttons">{start}<h2>Part</h2>{end}</div></article>',
+        '<article class="post category-social">{start}<h2>Part</h2>{end}</article>',
+        "<div class=social-story>{start}<h2>Part</h2>{end}</div>",
+    ],
+)
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_word_in_a_name_does_not_outweigh_prose(page, heading):
+    filled = page.format(start=f"<{heading}>Headline</{heading}>{BODY}", end=f"<p>{PARAGRAPHS[0]}</p>")
+    assert main_text(f"<nav>{LINKS}</nav>{filled}<div class=ad>{NOTE}</div>") == f"{ARTICLE} Part {PARAGRAPHS[0]}"
+
+
+# Neighbours that have more text than the article and nothing to mark them, so that only the ratios tell them from it.
+LONGER_NEIGHBOURS = {
+    "an index": "<ul>" + "".join(f"<li>{prose(n, 3)}</li>" for n in range(120)) + "</ul>",
+    "a table": "<table>" + "".join(f"<tr><th>{prose(n, 2)}</th></tr>" for n in range(200)) + "</table>",
+    "keywords": "".join(f"<p>{prose(n, 12).strip('.')}</p>" for n in range(22)),
+}
+
+
+def plain_main_text(page, threshold=0.3):
+    """The texts of well-formed markup whose tag paths score enough, with no smoothing and no weights."""
+
+    def leaves(element, path):
+        path = (*path, element.tag, element.get("class"))
+        return [(path, element.text)] if element.text else [leaf for child in element for leaf in leaves(child, path)]
+
+    found, by_path = leaves(ElementTree.fromstring(page), ()), defaultdict(list)
+    for path, text in found:
+        by_path[path].append(text)
+    scores = {}
+    for path, texts in by_path.items():
+        length, marks = len("".join(texts)), "".join(texts).count(".")
+        scores[path] = length * (length / len(texts) * (1 + marks / len(texts))) ** 0.5
+    return " ".join(text for path, text in found if scores[path] >= threshold * max(scores.values()))
+
+
+@pytest.mark.parametrize("neighbour", LONGER_NEIGHBOURS)
+def test_the_ratios_decide_on_an_unmarked_page(neighbour, monkeypatch):
+    page = f'<body><div class="aa">{LONGER_NEIGHBOURS[neighbour]}</div><div class="bb">{BODY}</div></body>'
+    assert main_text(page) == plain_main_text(page) == " ".join(PARAGRAPHS)
+    monkeypatch.setattr("earlywarn.llm.html_text.fused_ratio", lambda length, marks: 1)
+    assert main_text(page) != " ".join(PARAGRAPHS)
+
+
+def test_an_advert_is_not_the_text_of_an_empty_article():
+    assert main_text(f"<div class=ad>{NOTE}</div><article><h1></h1><p></p></article>") == ""
+
+
 def test_the_title_tells_the_headline_from_the_name_of_the_site():
     page = f"<title>Headline | Site</title><div id=top><h1>Site</h1></div><div id=text><h2>Headline</h2>{BODY}</div>"
     assert main_text(page) == ARTICLE
