@@ -6,53 +6,22 @@ as long as the longest template, so a notice lies whole in one of them however i
 Tokens are ordered by their frequency in the whole corpus, rarest first. A block that holds enough of a template must
 hold one of the template's first few tokens (prefix filter), have enough tokens (length filter), and have enough left
 from the first common one on (positional filter). Only such pairs are verified, and none that matches is lost.
+
+Related licenses share most of their wording. Where one match explains all tokens of another, the more specific wins.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earlywarn.llm.license_texts import LICENSE_NAMES, LICENSE_NOTICES, Template
 from earlywarn.llm.words import NOT_ALPHANUMERIC, split_words, text_slices
 from earlywarn.storage import arrow_schema, checkpoint, small_table
 
-
-class Template(NamedTuple):
-    label: str
-    text: str
-
-
-# The names by which the commonest licenses are cited.
-LICENSE_NAMES = (
-    Template("gpl", "GNU General Public License"),
-    Template("apache", "Apache License"),
-    Template("cc-by", "CC BY"),
-    Template("mit", "MIT License"),
-)
-
-# Further names, and the opening words of the standard notices.
-LICENSE_NOTICES = (
-    Template("agpl", "GNU Affero General Public License"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("mpl", "Mozilla Public License"),
-    Template("epl", "Eclipse Public License"),
-    Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template("all-rights-reserved", "All rights reserved"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("apache", "You may not use this file except in compliance with the License. You may obtain a copy"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without"),
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-)
-
 # Templates are broadcast, so their words are bounded. This is room for the full texts of hundreds of licenses.
 MAX_TEMPLATE_WORDS = 1_000_000
 
@@ -70,10 +39,11 @@ def scan_licenses(
 
     Returns one row for each input row: ``doc_id``, ``n_words`` and the sorted ``matches``. A match has the first word
     of its ``block``, the number of its ``template``, its ``label`` and its ``containment``. ``verbatim`` lists the
-    words at which the template starts word for word; each such place is listed under one block only.
+    words at which the template starts word for word; each such place is listed under one block only. A match is
+    ``specific`` unless another in an overlapping block has all of its tokens, and more or a greater share of its own.
 
-    A null text has no words and no matches. Rows are judged by their own texts, whatever their ids, and an empty table
-    gives no rows.
+    A null text has no words and no matches, and a very long one is searched whole. Rows are judged by their own texts,
+    whatever their ids, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     wording = pa.array([template.text for template in templates], pa.string())
@@ -142,7 +112,14 @@ def scan_licenses(
         is_equal = F.slice("hits.rank", number + 1, span) == F.col("sequence")
         return (place < F.col("block") + stride) & is_unbroken & is_equal
 
-    containment = (F.size("common") / F.size("members")).alias("containment")
+    def explains_better(other: Column) -> Column:
+        is_covered = F.size(F.array_except("common", other["common"])) == 0
+        has_more = F.size(other["common"]) > F.size("common")
+        return is_covered & (has_more | (other["containment"] > F.col("containment")))
+
+    overlapping = Window.partitionBy("key").orderBy("block").rangeBetween(-stride, stride)
+    specific = (~F.exists("rivals", explains_better)).alias("specific")
+    match = F.struct("block", "template", "label", "containment", "verbatim", specific)
     verbatim = F.filter("hits.place", starts_template).alias("verbatim")
     matches = (
         blocks.select("*", F.posexplode("held").alias("position", "rank"))
@@ -153,8 +130,11 @@ def scan_licenses(
         .withColumn("common", F.array_intersect("held", "members"))
         # A pair may meet on several tokens, and counts at the first.
         .where((F.size("common") >= F.col("needed")) & (F.array_min("common") == F.col("rank")))
+        .withColumn("containment", F.size("common") / F.size("members"))
+        .select("key", "block", "template", "label", "containment", "common", verbatim)
+        .withColumn("rivals", F.collect_list(F.struct("common", "containment")).over(overlapping))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("block", "template", "label", containment, verbatim)).alias("matches"))
+        .agg(F.collect_list(match).alias("matches"))
     )
     return scanned.join(matches, "key", "left").select(
         "key.doc_id", "n_words", F.coalesce(F.sort_array("matches"), F.array()).alias("matches")
@@ -165,7 +145,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it cites a common license by name, all licenses found, and the best containment."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     cited = F.filter("matches", lambda match: (match.template < len(LICENSE_NAMES)) & (F.size(match.verbatim) > 0))
-    places = F.flatten(cited["verbatim"])
+    places, specific = F.flatten(cited["verbatim"]), F.filter("matches", lambda match: match.specific)
     return scan_licenses(docs).select(
         "doc_id",
         "n_words",
@@ -173,6 +153,6 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(places).cast("long").alias("first_word"),
         F.array_max(places).cast("long").alias("last_word"),
         F.array_join(F.sort_array(F.array_distinct(cited["label"])), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.array_join(F.sort_array(F.array_union(cited["label"], specific["label"])), ",").alias("labels"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
     )

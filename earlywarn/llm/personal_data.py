@@ -20,6 +20,28 @@ DOUBT_POINTS = 20
 # Words after which a number more likely names a thing than a person.
 DOUBTFUL_WORDS = ("version", "release", "isbn", "order", "invoice", "serial", "tracking", "part", "commit", "checksum")
 
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 class Recognizer(NamedTuple):
     """A kind of data. A match of ``pattern`` that ``is_valid`` has ``points`` of 100, more near ``context`` words."""
@@ -42,6 +64,16 @@ def is_card_number(match: Column) -> Column:
     return F.length(digits).between(13, 19) & (total % 10 == 0)
 
 
+def iban_pattern() -> str:
+    """As many characters as the country's numbers have, so that a word like EUR after them is not taken in."""
+    known = [
+        rf"(?:{countries.replace(' ', '|')})..(?:\x20?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    any_length = r"....(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join([*known, any_length])})\b"
+
+
 def is_iban(match: Column) -> Column:
     """15 to 34 characters that leave 1 modulo 97, with the first four moved to the end and letters read as 10 to 35."""
     compact = F.regexp_replace(match, " ", "")
@@ -91,13 +123,7 @@ CONTACT_AND_CARD = (
 
 # The last two need a telling word nearby.
 ACCOUNTS_AND_SECRETS = (
-    Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
-        is_iban,
-        80,
-        ("iban", "account", "bank", "transfer"),
-    ),
+    Recognizer("iban", iban_pattern(), is_iban, 80, ("iban", "account", "bank", "transfer")),
     Recognizer("access_key", r"AKIA[A-Z0-9]{16}\b", lambda match: F.lit(True), 80, ("aws", "key", "access")),
     Recognizer(
         "ssn",
@@ -134,7 +160,8 @@ def find_personal_data(
     (code points, exclusive), ``kind`` and ``score``. Spans are ordered by recognizer and then by start, and those of
     different kinds may overlap. In the masked text, each run of overlapping spans is replaced as in ``[EMAIL]``.
 
-    A null text has no spans and stays null. Rows do not affect each other, so ids may be null or repeated.
+    A null text has no spans and stays null, and a very long one is searched whole. Rows do not affect each other, so
+    ids may be null or repeated. An empty table gives no rows.
     """
     searched = F.when(F.col("text").rlike(screen), F.col("text")).otherwise("")
     proposed, confirmed = {}, []
@@ -177,6 +204,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *((F.size("spans") - F.size(others[kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(F.filter("spans", lambda span: span.kind.isin(kinds))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

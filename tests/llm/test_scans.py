@@ -29,6 +29,8 @@ def test_contact_spans_equal_the_plain_patterns(spark):
 def test_checksums_and_context_decide_what_is_masked(spark):
     masked = {
         "Pay to GB82 WEST 1234 5698 7654 32 today": "Pay to [IBAN] today",
+        "BE68 5390 0754 7034 EUR 20": "[IBAN] EUR 20",
+        "BE68539007547034 BIC ABCDBEBB": "[IBAN] BIC ABCDBEBB",
         "Pay to GB83WEST12345698765432 today": None,
         "Card 4111-1111-1111-1111, not 4111-1111-1111-1112": "Card [CARD], not 4111-1111-1111-1112",
         "Routing number 123456780.": "Routing number [ROUTING].",
@@ -46,6 +48,20 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     assert [row.masked_text for row in sorted(found)] == [after or before for before, after in masked.items()]
 
 
+def test_account_numbers_are_found_exactly_where_plain_checksums_pass(spark):
+    draw, rows, expected = random.Random(1), [], []
+    for length, countries in personal_data.IBAN_COUNTRIES.items():
+        account = "".join(draw.choices("0123456789ABCXYZ", k=length - 4))
+        for check in range(100):
+            iban, routing = f"{draw.choice(countries.split())}{check:02d}{account}", f"{draw.randrange(10**9):09d}"
+            rest = int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97
+            total = sum(int(digit) * weight for digit, weight in zip(routing, [3, 7, 1] * 3))
+            rows.append((len(rows), f"{iban} EUR, routing {routing}"))
+            expected.append(["iban"] * (rest == 1) + ["routing"] * (total % 10 == 0))
+    found = sorted(personal_data.find_personal_data(documents(spark, rows)).collect())
+    assert [[span.kind for span in row.spans if span.kind != "card"] for row in found] == expected
+
+
 def test_nearby_words_move_the_score(spark):
     rows = list(enumerate(["version 10.0.0.1", "see 10.0.0.1", "the server 10.0.0.1"]))
     found = personal_data.find_personal_data(documents(spark, rows)).collect()
@@ -79,10 +95,26 @@ def test_license_matches_equal_brute_force(spark, percent):
         (doc_id, len(brute_force.plain_words(text)), list(brute_force.license_matches(text, TEMPLATES, percent)))
         for doc_id, text in rows
     ]
-    described = [(row.doc_id, row.n_words, list(map(tuple, row.matches))) for row in found]
+    described = [(row.doc_id, row.n_words, [match[:5] for match in row.matches]) for row in found]
     assert sorted(described, key=str) == sorted(expected, key=str)
 
 
+def test_the_most_specific_license_wins_and_an_edited_notice_scores_in_between(spark, tmp_path):
+    notices = {label: text for label, text in sorted(TEMPLATES, key=lambda template: len(template.text))}
+    expected = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+        "A Creative Commons Attribution 4.0 work": "cc-by",
+        "CC BY-NC-SA": "cc-by,cc-by-nc-sa",
+        **{notices[label]: label for label in ("ofl", "mit", "lgpl", "agpl", "bsd-2-clause", "bsd-3-clause", "isc")},
+        " ".join(notices["gpl"].split()).replace("GNU General Public License", "GNU GPL"): "gpl",
+    }
+    rows = [(doc_id, f"{prose(doc_id, 31 * doc_id)} {text} {prose(1, 50)}") for doc_id, text in enumerate(expected)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(licenses.license_report(spark, str(tmp_path)).collect())
+    assert [row.labels for row in found] == list(expected.values())
+    assert 0.8 < found[-1].score < 1 == min(row.score for row in found[:-1])
+
+
 def test_a_template_needs_two_words(spark):
     with pytest.raises(ValueError, match="two words"):
         licenses.scan_licenses(documents(spark, []), [licenses.Template("zlib", "zlib")])
