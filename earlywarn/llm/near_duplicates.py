@@ -30,6 +30,10 @@ from earlywarn.storage import arrow_schema, checkpoint, scratch_folder
 # in ``shared``, rarest first: on one of the node's rows, and only if they are enough for a link.
 SET_SCHEMA = "doc_id bigint, text_hash bigint, node bigint, size bigint, unique int, matches int, shared array<bigint>"
 
+# A sender's counters in a bucket or a range of buckets with their counts, and the levels that it is answered with.
+PART_SCHEMA = "sender bigint, bucket bigint, counters binary, counts binary"
+ANSWER_SCHEMA = "sender bigint, bucket bigint, levels binary"
+
 # Frequencies are kept as levels, two for each doubling. This is how many other texts hold a shingle of each level.
 OTHERS_AT_LEVEL = 2 ** (np.arange(128) / 2) - 1
 
@@ -38,17 +42,18 @@ OTHERS_AT_LEVEL = 2 ** (np.arange(128) / 2) - 1
 class Similarity:
     """Texts link if their sets of ``shingle_words`` consecutive words have a Jaccard similarity of ``percent`` or more.
 
-    ``max_matches`` bounds the shared prefix shingles that a text may ask for, and ``block_bytes`` is about how much
-    text a task handles at a time. Neither changes the result.
+    ``max_matches`` bounds the shared prefix shingles that a text may ask for, ``block_bytes`` is about how much text a
+    task handles at a time, and ``fan_out`` the most rows in which it sends its counts. None changes the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     max_matches: int = 4
     block_bytes: int = 4 * 2**20
+    fan_out: int = 4_096
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.max_matches, self.block_bytes) < 1:
+        if not 0 < self.percent <= 100 or min(self.shingle_words, self.max_matches, self.block_bytes, self.fan_out) < 1:
             raise ValueError("percent must lie between 1 and 100, and the other parameters must be positive")
 
     def overlap_needed(self, size: Column, other_size: Column) -> Column:
@@ -60,7 +65,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     """Group the rows of ``docs`` (``doc_id``, ``text``) that are connected by links.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one shingle. A
-    null or wordless text has none, and links with nothing.
+    null or wordless text has none, and links with nothing. A very long one is compared whole.
 
     Returns one row for each input row: ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``n_shingles``,
     ``component_id`` (the smallest id of the group) and ``is_first``, which marks one id and text in each group.
@@ -122,6 +127,9 @@ def _ordered_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
 
     Each block of texts counts its shingles and sends every bucket its part, at four bytes a shingle. The buckets add up
     the counts and answer each block. A bucket so gets one entry for a shingle from each block, however frequent it is.
+
+    Blocks and buckets both grow with the corpus. Beyond ``fan_out`` buckets, a block sends one part for each of that
+    many ranges of them, to a relay. A relay adds up the parts of some blocks, and stands for them before the buckets.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
@@ -147,15 +155,15 @@ def _ordered_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
         place.alias("block"), "doc_id", "text_hash", F.coalesce("text", F.lit("")).alias("text")
     )
 
-    levels = (
-        blocks.groupBy("block")
-        .applyInArrow(
-            lambda block: _count_block(block, rule, bucket_count),
-            "sender bigint, bucket bigint, counters binary, counts binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_add_up_bucket, "sender bigint, bucket bigint, levels binary")
-    )
+    per_part = -(-bucket_count // rule.fan_out)
+    parts = blocks.groupBy("block").applyInArrow(lambda block: _count_block(block, rule, bucket_count), PART_SCHEMA)
+    if per_part == 1:
+        levels = parts.groupBy("bucket").applyInArrow(_add_up_bucket, ANSWER_SCHEMA)
+    else:
+        relays = parts.withColumn("relay", F.col("bucket") * per_part + F.col("sender") % per_part).groupBy("relay")
+        answers = relays.applyInArrow(_relay_counts, PART_SCHEMA).groupBy("bucket")
+        answers = answers.applyInArrow(_add_up_bucket, ANSWER_SCHEMA).withColumnRenamed("sender", "asker")
+        levels = relays.cogroup(answers.groupBy("asker")).applyInArrow(_relay_answers, ANSWER_SCHEMA)
     schema = arrow_schema(SET_SCHEMA)
     return (
         blocks.groupBy("block")
@@ -193,26 +201,54 @@ def _counters(sets: list[np.ndarray], bucket_count: int) -> np.ndarray:
 
 
 def _count_block(block: pa.Table, rule: Similarity, bucket_count: int) -> pa.Table:
-    """One row for each bucket: the block's counters in it, in order, and how many of its texts hold each."""
+    """The block's counters, and how many of its texts hold each, in at most ``fan_out`` parts."""
     sets = _shingle_sets(block["text"].unique(), rule.shingle_words)
     counters, counts = np.unique(_counters(sets, bucket_count), return_counts=True)
-    buckets = (counters >> 32).astype(np.int64)
+    return _in_parts(block["block"][0], counters, counts, -(-bucket_count // rule.fan_out))
+
+
+def _in_parts(sender: pa.Scalar, counters: np.ndarray, counts: np.ndarray, per_part: int) -> pa.Table:
+    """Sorted counters as one row for every ``per_part`` buckets. Those of a single bucket need not name it."""
+    buckets = (counters >> 32).astype(np.int64) // per_part
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    columns = {"counters": counters.astype("u4" if per_part == 1 else "u8"), "counts": counts.astype("u4")}
     packed = {
-        name: pa.array([part.tobytes() for part in np.split(values.astype(np.uint32), firsts)[1:]], pa.binary())
-        for name, values in (("counters", counters), ("counts", counts))
+        name: pa.array([part.tobytes() for part in np.split(values, firsts)[1:]], pa.binary())
+        for name, values in columns.items()
     }
-    return pa.table({"sender": pa.repeat(block["block"][0], len(firsts)), "bucket": buckets[firsts], **packed})
+    return pa.table({"sender": pa.repeat(sender, len(firsts)), "bucket": buckets[firsts], **packed})
+
+
+def _added_up(parts: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct counters of some parts, their total counts, and which of them each entry of the parts is."""
+    counters, entries = np.unique(np.frombuffer(b"".join(parts["counters"].to_pylist()), kind), return_inverse=True)
+    return counters, np.bincount(entries, np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)), entries
 
 
-def _add_up_bucket(bucket: pa.Table) -> pa.Table:
-    """Answer each block with the frequency level of every counter that it sent. Level 0 is a single text."""
-    counters, counts = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.uint32) for name in ("counters", "counts"))
-    _, counter = np.unique(counters, return_inverse=True)
-    levels = np.ceil(2 * np.log2(np.bincount(counter, counts))).astype(np.uint8)[counter]
-    ends = np.cumsum(pc.binary_length(bucket["counters"]).to_numpy() // 4)
+def _answer(parts: pa.Table, levels: np.ndarray) -> pa.Table:
+    ends = np.cumsum(pc.binary_length(parts["counts"]).to_numpy() // 4)
     answers = pa.array([part.tobytes() for part in np.split(levels, ends[:-1])], pa.binary())
-    return bucket.select(["sender", "bucket"]).append_column("levels", answers)
+    return parts.select(["sender", "bucket"]).append_column("levels", answers)
+
+
+def _answered_levels(answers: pa.Table) -> np.ndarray:
+    """The levels of all of a sender's counters, in order."""
+    return np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
+
+
+def _add_up_bucket(parts: pa.Table) -> pa.Table:
+    """Answer each sender with the frequency level of every counter that it sent. Level 0 is a single text."""
+    _, totals, entries = _added_up(parts, np.uint32)
+    return _answer(parts, np.ceil(2 * np.log2(totals)).astype(np.uint8)[entries])
+
+
+def _relay_counts(parts: pa.Table) -> pa.Table:
+    counters, totals, _ = _added_up(parts, np.uint64)
+    return _in_parts(parts["relay"][0], counters, totals, per_part=1)
+
+
+def _relay_answers(parts: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answer(parts, _answered_levels(answers)[_added_up(parts, np.uint64)[2]])
 
 
 def _order_block(
@@ -225,7 +261,7 @@ def _order_block(
     sizes = np.array([len(shingles) for shingles in sets])
 
     counters, counter = np.unique(_counters(sets, bucket_count), return_inverse=True)
-    answered = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
+    answered = _answered_levels(answers)
     if len(answered) != len(counters):
         raise RuntimeError("the documents changed between two reads")
 
