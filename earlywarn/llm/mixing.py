@@ -4,7 +4,7 @@ A source's documents are laid end to end in a seeded order, once for each epoch
 Its block number k bids ``target / (2k + 1)``, and the places of the mix go to the highest bids in turn. Consecutive
 places make a shard, so every shard has whole quotas close to the targets' proportions, and no rounding piles up.
 A shard fills a quota with the source's next blocks, so nothing is repeated before all of the source has been taken.
-A source whose target is under one block gets a partial block of that size, after the last place if it wins none.
+Blocks have one size in any corpus. Only a source's last one is partial, and ends where its target is met.
 
 Everything is a DataFrame expression. Offsets and places are running totals in two levels, within small cells and over
 the cells, so no task sorts a whole source.
@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from earlywarn.llm.words import WORD_PATTERN
 from earlywarn.storage import checkpoint
 
-# Blocks are made smaller where the average source would otherwise get fewer than this many.
-LEAST_BLOCKS_PER_SOURCE = 1_000
-
 
 class Mix(NamedTuple):
     """A mix, from three angles.
@@ -35,7 +32,6 @@ class Mix(NamedTuple):
     documents: DataFrame
     quotas: DataFrame
     pieces: DataFrame
-    block_words: int
 
 
 def mix_sources(
@@ -53,64 +49,43 @@ def mix_sources(
     negative weight counts as 0. No target exceeds ``max_epochs`` times its source; the excess is shared by weight among
     the others. The same rows and seed always give the same mix.
 
-    Words are split at ASCII white space. A null or wordless text has size 0, and a null source is a source of its own.
-    Every row is a document, whatever its id. Equal bids go by the names of their sources, null last. An empty table
-    gives no rows.
+    Words are split at ASCII white space. A null or wordless text has size 0, a very long one spans many blocks, and a
+    null source is a source of its own. Every row is a document, whatever its id. Equal bids go by the names of their
+    sources, null last. An empty table gives no rows.
     """
     if min(max_epochs, block_words, shard_blocks) < 1 or budget_share < 0:
         raise ValueError("max_epochs, block_words and shard_blocks must be positive, and budget_share not negative")
 
-    # Inside a struct, a null source joins like any other.
-    sized = checkpoint(
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            F.struct("source").alias("origin"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        )
-    )
+    sized = checkpoint(_sized(docs))
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     weighted = sources.withColumn("source", F.col("origin.source")).withColumn("weight", weight.cast("double"))
     targets = checkpoint(_capped_targets(weighted, budget_share, max_epochs))
-    totals = targets.agg(F.count("*"), F.sum("rows"), F.sum("target")).first()
-    source_count, rows, total = (round(value or 0) for value in totals)
-    block_words = max(1, min(block_words, total // (LEAST_BLOCKS_PER_SOURCE * max(source_count, 1))))
+    rows, total = (round(value or 0) for value in targets.agg(F.sum("rows"), F.sum("target")).first())
 
-    # With as many cells as a cell has rows, both levels of the running total stay small.
-    cell_bits = max(1, math.isqrt(rows).bit_length())
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
-    drawn = drawn.withColumn("cell", F.shiftright("draw", 64 - cell_bits))
+    drawn = _drawn(sized, rows, seed)
     cells = checkpoint(
-        drawn.groupBy("origin", "cell")
-        .agg(F.sum("size").alias("cell_size"))
-        .withColumn("cell_end", F.sum("cell_size").over(Window.partitionBy("origin").orderBy("cell")))
-        .withColumn("cell_start", F.col("cell_end") - F.col("cell_size"))
-        .join(targets.select("origin", "source_size", "target"), "origin")
-        .repartition("origin", "cell")
+        _cells(drawn).join(targets.select("origin", "source_size", "target"), "origin").repartition("origin", "cell")
     )
 
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     epoch_start = F.col("epoch") * F.col("source_size")
     first_block = F.ceil((epoch_start + F.col("cell_start")) / block_words)
-    last_block = F.ceil((epoch_start + F.col("cell_end")) / block_words) - 1
+    last_block = F.ceil(F.least(epoch_start + F.col("cell_end"), target_words()) / block_words) - 1
     offered = (
         cells.withColumn("epoch", epochs)
-        .where((F.col("target") > 0) & (first_block <= last_block))
+        .where(first_block <= last_block)
         .select("origin", "target", F.explode(F.sequence(first_block, last_block)).alias("block"))
     )
-    quotas = checkpoint(_apportion(offered, total, source_count, round(total / block_words), shard_blocks))
+    quotas = checkpoint(_apportion(offered, total, block_words, shard_blocks))
     granted = F.sequence("first_block", F.col("first_block") + F.col("blocks") - 1)
     selected = quotas.select("shard", "origin", F.explode(granted).alias("block"))
 
-    in_cell = Window.partitionBy("origin", "cell").orderBy("draw", "doc_id", "text_hash")
-    so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start, end = epoch_start + F.col("end") - F.col("size"), epoch_start + F.col("end")
     piece_start = F.greatest(start, F.col("block") * block_words)
-    piece_end = F.least(end, F.col("block") * block_words + F.least(F.lit(block_words), F.ceil("target")))
+    piece_end = F.least(end, (F.col("block") + 1) * block_words, target_words())
     spanned = F.sequence(F.floor(start / block_words), F.floor(F.greatest(start, end - 1) / block_words))
     pieces = (
-        drawn.join(cells, ["origin", "cell"])
-        .withColumns({"place": F.row_number().over(in_cell), "end": F.col("cell_start") + F.sum("size").over(so_far)})
+        _laid_out(drawn, cells)
         .withColumn("epoch", epochs)
         .withColumn("block", F.explode(spanned))
         .withColumns({"first_word": piece_start - start, "n_words": piece_end - piece_start})
@@ -128,10 +103,32 @@ def mix_sources(
         documents,
         quotas.select("shard", "origin.source", "blocks"),
         pieces.where(is_taken).select("shard", "source", "block", "doc_id", "text_hash", "first_word", "n_words"),
-        block_words,
     )
 
 
+def target_words() -> Column:
+    """The words that a mix takes of a source: its ``target`` rounded, and at least one if it has any."""
+    return F.greatest(F.round("target"), F.sign("target")).cast("long")
+
+
+def with_turns(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """``doc_id``, ``text`` and ``turn`` for the rows of a mix that was given out as whole documents with a ``source``.
+
+    A turn is the share of its source's words that come before the middle of a row, and so is in proportion to the
+    reciprocal of a bid. By turn, rows have the order of the mix with this ``seed``: every stretch follows the quotas,
+    and a document's second copy comes an epoch after its first. Nulls, repeats and empty tables are as in the mix.
+    """
+    key = F.struct("doc_id", "text_hash", "origin").alias("key")
+    copies = _sized(mixed).groupBy("doc_id", "text_hash", "origin", "size").count()
+    numbered = checkpoint(copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("count") - 1))))
+    drawn = _drawn(numbered, numbered.count(), seed).withColumn("cell", F.struct("epoch", "cell"))
+    cells = _cells(drawn).withColumn("source_size", F.sum("cell_size").over(Window.partitionBy("origin")))
+    turn = F.zeroifnull(F.try_divide(F.col("end") - F.col("size") / 2, "source_size"))
+    turns = _laid_out(drawn, cells).select(key, turn.alias("turn"))
+    texts = _sized(mixed, "text").select(key, "text").dropDuplicates(["key"])
+    return turns.join(texts, "key").select("key.doc_id", "text", "turn")
+
+
 def rotating_weights(*weights: float) -> Column:
     """Weights that repeat over the sources in the order of their code points, with a null source last."""
     position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -145,6 +142,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def _sized(docs: DataFrame, *passed_on: str) -> DataFrame:
+    # Inside a struct, a null source joins like any other.
+    return docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.struct("source").alias("origin"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+        *passed_on,
+    )
+
+
+def _drawn(sized: DataFrame, rows: int, seed: int) -> DataFrame:
+    """Add a seeded ``draw``, and its ``cell``. With as many cells as a cell has rows, both levels stay small."""
+    cell_bits = max(1, math.isqrt(rows).bit_length())
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+    return drawn.withColumn("cell", F.shiftright("draw", 64 - cell_bits))
+
+
+def _cells(drawn: DataFrame) -> DataFrame:
+    """Where each cell starts and ends among the words of its source."""
+    return (
+        drawn.groupBy("origin", "cell")
+        .agg(F.sum("size").alias("cell_size"))
+        .withColumn("cell_end", F.sum("cell_size").over(Window.partitionBy("origin").orderBy("cell")))
+        .withColumn("cell_start", F.col("cell_end") - F.col("cell_size"))
+    )
+
+
+def _laid_out(drawn: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each document's ``place`` in its cell, and where it has its ``end`` among the words of its source."""
+    in_cell = Window.partitionBy("origin", "cell").orderBy("draw", "doc_id", "text_hash")
+    so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return drawn.join(cells, ["origin", "cell"]).withColumns(
+        {"place": F.row_number().over(in_cell), "end": F.col("cell_start") + F.sum("size").over(so_far)}
+    )
+
+
 def _capped_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Add ``target`` to a table with one row per source.
 
@@ -162,19 +196,12 @@ def _capped_targets(sources: DataFrame, budget_share: float, max_epochs: int) ->
     return sources.withColumn("level", level).withColumn("target", F.least(cap.cast("double"), final_level * weight))
 
 
-def _apportion(offered: DataFrame, total: int, source_count: int, places: int, shard_blocks: int) -> DataFrame:
-    """Give ``places`` to the highest bids, and count each source's ``blocks`` in each shard from ``first_block`` on.
-
-    Each source that wins no place gets a further one for its first block.
-    """
+def _apportion(offered: DataFrame, total: int, block_words: int, shard_blocks: int) -> DataFrame:
+    """Give the places to the highest bids, and count each source's ``blocks`` in each shard from ``first_block`` on."""
     # The reciprocal of a bid, scaled so that it differs from the place that it wins by less than one for each source.
     # Bands of it are therefore equally full.
-    turn = (2 * F.col("block") + 1) * F.try_divide(F.lit(total / 2), "target")
-    bids = (
-        offered.withColumn("turn", turn)
-        .where((F.col("turn") <= places + source_count) | (F.col("block") == 0))
-        .withColumn("band", F.floor(F.col("turn") / (math.isqrt(places) + 1)))
-    )
+    bids = offered.withColumn("turn", (2 * F.col("block") + 1) * F.try_divide(F.lit(total / 2), "target"))
+    bids = bids.withColumn("band", F.floor(F.col("turn") / (math.sqrt(total / block_words) + 1)))
     bands = (
         bids.groupBy("band")
         .count()
@@ -182,10 +209,5 @@ def _apportion(offered: DataFrame, total: int, source_count: int, places: int, s
     )
     in_band = Window.partitionBy("band").orderBy("turn", F.col("origin.source").asc_nulls_last())
     ranked = bids.join(bands, "band").withColumn("place", F.col("earlier") + F.row_number().over(in_band) - 1)
-    unserved = ranked.where((F.col("place") >= places) & (F.col("block") == 0))
-    return (
-        ranked.where(F.col("place") < places)
-        .unionByName(unserved.withColumn("place", places + F.row_number().over(Window.orderBy("place")) - 1))
-        .groupBy(F.floor(F.col("place") / shard_blocks).alias("shard"), "origin")
-        .agg(F.count("*").alias("blocks"), F.min("block").alias("first_block"))
-    )
+    by_shard = ranked.groupBy(F.floor(F.col("place") / shard_blocks).alias("shard"), "origin")
+    return by_shard.agg(F.count("*").alias("blocks"), F.min("block").alias("first_block"))

@@ -2,14 +2,19 @@
 
 Junk inflates an ordinary covariance until it no longer stands out. The minimum covariance determinant (MCD) instead
 describes the most concentrated half of a population. It is found by concentration steps (Rousseeuw and Van Driessen
-1999): measure all Mahalanobis distances, and estimate again from the closest half.
+1999): measure all Mahalanobis distances, and estimate again from the closest half. A last, reweighting step takes in
+all members that are not far from that half. Each source then leans on its language, and each language on the corpus,
+the more the fewer documents it has.
 
 Everything is a DataFrame expression. A step adds up moments by thin shells of distance before the shuffle, so it sorts
 no documents, and a source of any size is a few hundred rows. All populations take their steps in the same jobs.
 """
 
+import logging
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,25 +24,34 @@ from earlywarn.llm.words import WORD_PATTERN
 from earlywarn.scaling import is_small, join_lookup, join_salted, salt_of, tasks_for
 from earlywarn.storage import checkpoint
 
+logger = logging.getLogger(__name__)
+
 SYMBOL_PATTERN = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
-# The least standard deviation of each transformed statistic. Most clean texts have no symbols or repeats at all, so
-# without these the covariance would be singular and a single symbol infinitely far away.
+# The transformed statistics, each with its least standard deviation. The first three vary in any text, so the estimate
+# alone decides. The others are 0 in most clean texts: in those singular directions, one symbol would be an outlier.
 LEAST_SPREAD = {
-    "word_length": 0.06,
-    "symbols": 0.03,
-    "capitals": 0.04,
-    "non_letters": 0.05,
-    "repeated_lines": 0.12,
-    "repeated_words": 0.15,
-    "stutters": 0.07,
+    "word_length": 0.0,
+    "capitalised": 0.0,
+    "marked": 0.0,
+    "symbols": 0.02,
+    "repeated_lines": 0.1,
+    "repeated_words": 0.12,
+    "stutters": 0.04,
 }
-DIMENSIONS = range(len(LEAST_SPREAD))
-PAIRS = list(combinations_with_replacement(DIMENSIONS, 2))
+
+# Statistics are multiples of this, so no variance is below its square.
+RESOLUTION = 1 / 1_024
+
+# The standard deviation of every statistic where there are next to no documents to estimate it from.
+PRIOR_SPREAD = 0.04
 
 SHELLS_PER_DOUBLING = 16
 
+# The share of a normal population that the reweighting step takes in.
+REWEIGHTED_SHARE = 0.975
+
 
 @dataclass(frozen=True)
 class QualityRule:
@@ -47,18 +61,18 @@ class QualityRule:
     Otherwise it is an outlier beyond the ``confidence`` quantile of the distances in a normal population. Short texts
     vary more by chance, and are given twice the variance at ``noisy_words`` words.
 
-    An estimate rests on the closest ``support`` of a population, which must have ``min_population`` documents. Steps
-    end when no log determinant falls by ``tolerance`` any more, or after ``max_steps``.
+    An estimate rests on the closest ``support`` of a population. With ``even_population`` documents, it counts as much
+    as that of the wider one. Steps end when no log determinant falls by ``tolerance`` any more, or after ``max_steps``.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     confidence: float = 0.9999
-    noisy_words: int = 50
+    noisy_words: int = 300
     support: float = 0.5
-    min_population: int = 20
+    even_population: int = 50
     tolerance: float = 0.05
-    max_steps: int = 20
+    max_steps: int = 30
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.support < 1 and 0 < self.confidence < 1 and self.min_words > 0 and self.max_steps > 0):
@@ -68,37 +82,46 @@ class QualityRule:
 def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
     """Judge each row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
 
-    Returns the ``text_statistics`` of every row, ``base_failed``, the robust Mahalanobis ``distance`` and ``kept``.
-    Documents that fail the base rules, null and empty texts among them, are rejected and enter no estimate.
+    Returns the ``text_statistics`` of every row, ``base_failed``, the robust Mahalanobis ``distance``, whether the
+    steps to it had ``converged``, and ``kept``. Documents that fail the base rules, null and empty texts among them,
+    are rejected and enter no estimate. All others get a distance, by one rule at every size of their source.
 
-    A null language or source is one of its own. A source that is too small is judged by its whole language. If that is
-    too small as well, the distance is null and the base rules alone decide. Repeated rows count each time and get the
-    same verdict, ids are only passed on, and an empty table gives no rows.
+    A very long text is counted whole. A null language or source is one of its own. Repeated rows count each time and
+    get the same verdict, ids are only passed on, and an empty table gives no rows.
     """
     statistics = checkpoint(text_statistics(docs))
     too_repetitive = 100 * F.col("n_repeat_words") > rule.max_repeat_percent * F.col("n_words")
     statistics = statistics.withColumn("base_failed", (F.col("n_words") < rule.min_words) | too_repetitive)
-    vectors = statistics.withColumn("vector", F.when(~F.col("base_failed"), _transformed_statistics()))
-
-    own_source = F.struct("lang", "source", F.lit(False).alias("pooled"))
-    own_language = F.struct("lang", F.lit(None).cast("string").alias("source"), F.lit(True).alias("pooled"))
-    salt = salt_of("doc_id", "text_hash")
-    members = vectors.where(~F.col("base_failed")).select(
-        "doc_id", "text_hash", "vector", F.explode(F.array(own_source, own_language)).alias("population")
+    steadiness = F.try_divide("n_words", F.col("n_words") + rule.noisy_words)
+    vectors = statistics.withColumns(
+        {"vector": F.when(~F.col("base_failed"), _transformed_statistics()), "weight": F.ceil(64 * steadiness) / 64}
     )
-    estimates = checkpoint(robust_estimates(members, salt, rule))
 
-    for name, population in (("of_source", own_source), ("of_language", own_language)):
-        lookup = estimates.select("population", F.struct("center", "precision").alias(name))
-        vectors = join_lookup(vectors.withColumn("population", population), lookup, "population", salt)
+    def population(level: int, prefix: str = "") -> Column:
+        """The whole corpus at level 0, a language at 1, and a source in it at 2."""
+        names = [F.when(F.lit(level > n), F.col(prefix + key)).alias(key) for n, key in enumerate(["lang", "source"])]
+        return F.struct(F.lit(level).alias("level"), *names)
 
-    noise = 1 + F.try_divide(F.lit(rule.noisy_words), "n_words")
-    limit = math.sqrt(_chi_square_quantile(rule.confidence, len(DIMENSIONS)))
+    salt, spreads, size = salt_of("doc_id", "text_hash"), list(LEAST_SPREAD.values()), len(LEAST_SPREAD)
+    members = vectors.where(~F.col("base_failed")).select(
+        "doc_id", "text_hash", "vector", "weight", F.explode(F.array(*map(population, range(3)))).alias("population")
+    )
+    estimates = checkpoint(robust_estimates(members, salt, spreads, rule))
+
+    broad = _matrix(lambda i, j: F.lit(max(PRIOR_SPREAD, spreads[i]) ** 2 * (i == j)), size).alias("covariance")
+    corpus = estimates.where(F.col("population.level") == 0)
+    shrunk = _leaning(corpus.withColumn("wider", F.struct("center", broad, "converged")), rule.even_population)
+    for level in (1, 2):
+        own = estimates.where(F.col("population.level") == level).withColumn("in", population(level - 1, "population."))
+        wider = shrunk.select(F.col("population").alias("in"), F.struct(shrunk.columns[1:]).alias("wider"))
+        shrunk = _leaning(join_lookup(own, wider, "in", salt_of("population")), rule.even_population)
+    final = shrunk.select("population", "center", "converged", _inverted(size)["precision"].alias("precision"))
+
+    limit = math.sqrt(_chi_square_quantile(rule.confidence, size))
     return (
-        vectors.withColumn("estimate", F.coalesce("of_source", "of_language"))
-        .select(*statistics.columns, "vector", "estimate.*")
-        .select(*statistics.columns, F.sqrt(F.abs(_squared_distance()) / noise).alias("distance"))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
+        join_lookup(vectors.withColumn("population", population(2)), final, "population", salt)
+        .select(*statistics.columns, F.sqrt(_squared_distance(size)).alias("distance"), "converged")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
     )
 
 
@@ -114,7 +137,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those
     that equal an earlier one. ``n_repeat_words`` counts the words in runs of eight that occur twice or more, and
-    ``n_stutters`` the words that equal the next one.
+    ``n_stutters`` the words that equal the next one. ``n_capitalised`` and ``n_marked`` count the words with a capital,
+    and with a digit or punctuation: by the word, so that one long number or key does not spoil a text.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
@@ -123,8 +147,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.col("source").cast("string"),
         F.xxhash64("text").alias("text_hash"),
         F.regexp_count(text, F.lit(SYMBOL_PATTERN)).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        F.regexp_count(text, F.lit(r"[!-@\[-`{-~]")).cast("long").alias("n_non_letters"),
+        F.regexp_count(text, F.lit(r"\p{Lu}\S*+")).cast("long").alias("n_capitalised"),
+        F.regexp_count(text, F.lit(r"[!-@\[-`{-~]\S*+")).cast("long").alias("n_marked"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
         F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("runs"),
     )
@@ -159,96 +183,144 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", repeat_words.cast("long")).drop("runs", "sorted", "starts")
 
 
-def robust_estimates(members: DataFrame, salt: Column, rule: QualityRule) -> DataFrame:
-    """The MCD ``center`` and ``precision`` (inverse covariance) of the ``vector``s of each large enough ``population``.
+def robust_estimates(members: DataFrame, salt: Column, least_spreads: Sequence[float], rule: QualityRule) -> DataFrame:
+    """The reweighted MCD of each ``population`` of ``members``, whose ``vector``s have the covariance over ``weight``.
 
-    Steps run from two starts, and the smaller determinant wins: from all members alike, and from those with the
-    smallest shares. Members of the shell in which the support ends all count in part, which settles ties.
+    Returns its ``size``, ``center`` and ``covariance``, the ``raw_center`` and ``log_det`` of its most concentrated
+    part, and whether the steps had ``converged``. Steps end in a local minimum, so they run from two starts and the
+    smaller determinant wins: from all members alike, and from those that are nearest to zero in all but the first
+    statistic. Members of the shell in which the support ends all count in part, which settles ties.
     """
+    size, pairs = len(least_spreads), list(combinations_with_replacement(range(len(least_spreads)), 2))
     starts = [
         F.struct(
             F.lit(number).alias("start"),
-            F.lit([0.0 for _ in DIMENSIONS]).alias("center"),
-            F.lit([[weight * (i == j > 0) for j in DIMENSIONS] for i in DIMENSIONS]).alias("precision"),
+            F.lit([0.0] * size).alias("center"),
+            F.lit([[scale * (i == j > 0) for j in range(size)] for i in range(size)]).alias("precision"),
             F.lit(math.inf).alias("log_det"),
         )
-        for number, weight in enumerate((0.0, 1.0))
+        for number, scale in enumerate((0.0, 1.0))
     ]
-    populations = checkpoint(members.groupBy("population").count().where(F.col("count") >= rule.min_population))
+    populations = checkpoint(members.groupBy("population").count())
     tasks = tasks_for(members.sparkSession, populations.agg(F.sum("count")).first()[0] or 0)
     members = members.coalesce(tasks)
     estimates = populations.coalesce(tasks).select("population", F.inline(F.array(*starts)))
     can_broadcast = is_small(estimates)
 
-    vector = [F.col("vector")[i] for i in DIMENSIONS]
-    moments = {f"mean_{i}": vector[i] for i in DIMENSIONS} | {f"mean_{i}_{j}": vector[i] * vector[j] for i, j in PAIRS}
-    shell = F.floor(SHELLS_PER_DOUBLING * F.log2(F.abs(_squared_distance()) + 1e-6)).alias("shell")
-    shell_sums = [F.count("*").alias("size"), *(F.sum(term).alias(name) for name, term in moments.items())]
+    def beside(known: DataFrame) -> DataFrame:
+        if can_broadcast:
+            return members.join(F.broadcast(known), "population")
+        return join_salted(members, known, "population", salt).where(F.isnotnull("start"))
+
+    weight, vector, distance = F.col("weight"), F.col("vector"), _squared_distance(size)
+    terms = {"count": F.lit(1), "sum": weight} | {f"sum_{i}": weight * vector[i] for i in range(size)}
+    terms |= {f"sum_{i}_{j}": weight * vector[i] * vector[j] for i, j in pairs}
+    shell = F.floor(SHELLS_PER_DOUBLING * F.log2(distance + 1e-6)).alias("shell")
+    shell_sums = [F.sum(term).alias(name) for name, term in terms.items()]
 
     run = Window.partitionBy("population", "start")
-    missing = rule.support * F.sum("size").over(run) - F.sum("size").over(run.orderBy("shell")) + F.col("size")
-    part = F.least(missing / F.col("size"), F.lit(1.0))
-    support = F.sum(F.col("part") * F.col("size"))
-    means = [(F.sum(F.col("part") * F.col(name)) / support).alias(name) for name in moments]
-
-    # The closest part of a normal population has a smaller covariance than the whole, by this known factor.
-    consistency = rule.support / _chi_square(_chi_square_quantile(rule.support, len(DIMENSIONS)), len(DIMENSIONS) + 2)
-    floors = [spread**2 for spread in LEAST_SPREAD.values()]
-    center = [F.col(f"mean_{i}") for i in DIMENSIONS]
-    cells = {
-        (i, j): consistency * (F.col(f"mean_{i}_{j}") - center[i] * center[j]) + floors[i] * (i == j) for i, j in PAIRS
-    }
-    covariance = F.array(*(F.array(*(cells[min(i, j), max(i, j)] for j in DIMENSIONS)) for i in DIMENSIONS))
-    fitted = [F.array(*center).alias("center"), _inverted(covariance).alias("inverse")]
+    missing = rule.support * F.sum("count").over(run) - F.sum("count").over(run.orderBy("shell")) + F.col("count")
+    part = F.least(missing / F.col("count"), F.lit(1.0))
+    support_sums = [F.sum(F.col("part") * F.col(name)).alias(name) for name in terms]
+    fitted, inverted = _fitted(rule.support, least_spreads), _inverted(size).alias("inverse")
+    has_converged = F.col("previous") - F.col("log_det") < rule.tolerance
 
     for _ in range(rule.max_steps):
-        if can_broadcast:
-            measured = members.join(F.broadcast(estimates), "population")
-        else:
-            measured = join_salted(members, estimates, "population", salt).where(F.isnotnull("start"))
         estimates = checkpoint(
-            measured.groupBy("population", "start", F.col("log_det").alias("previous"), shell)
+            beside(estimates)
+            .groupBy("population", "start", F.col("log_det").alias("previous"), shell)
             .agg(*shell_sums)
             .coalesce(tasks)
             .withColumn("part", part)
             .where(F.col("part") > 0)
             .groupBy("population", "start", "previous")
-            .agg(*means)
+            .agg(*support_sums)
             .select("population", "start", "previous", *fitted)
+            .select("population", "start", "previous", "center", inverted)
             .select("population", "start", "previous", "center", "inverse.*")
             .coalesce(tasks)
         )
-        if estimates.where(F.col("previous") - F.col("log_det") >= rule.tolerance).isEmpty():
+        if estimates.where(~has_converged).isEmpty():
             break
+    else:
+        logger.warning("some quality estimates had not converged after %d steps", rule.max_steps)
+
+    best = F.min(F.struct("log_det", "start", "center", "precision", has_converged.alias("converged"))).alias("best")
+    is_near = distance <= _chi_square_quantile(REWEIGHTED_SHARE, size)
+    raw = ["population", F.col("center").alias("raw_center"), "log_det", "converged"]
+    return (
+        beside(estimates.groupBy("population").agg(best).select("population", "best.*"))
+        .withColumn("near", is_near.cast("int"))
+        .groupBy(*raw)
+        .agg(F.count("*").alias("size"), *(F.sum(F.col("near") * term).alias(name) for name, term in terms.items()))
+        .select("population", "size", *_fitted(REWEIGHTED_SHARE, least_spreads), "raw_center", "log_det", "converged")
+        .coalesce(tasks)
+    )
+
+
+def _fitted(share: float, least_spreads: Sequence[float]) -> list[Column]:
+    """``center`` and ``covariance``, from the sums over the closest ``share`` of a population."""
+    size = len(least_spreads)
+    # That part of a normal population has a smaller covariance than the whole, by this known factor.
+    consistency = share / _chi_square(_chi_square_quantile(share, size), size + 2)
+    center = [F.col(f"sum_{i}") / F.col("sum") for i in range(size)]
+
+    def cell(i: int, j: int) -> Column:
+        covariance = consistency * (F.col(f"sum_{i}_{j}") - F.col(f"sum_{i}") * center[j]) / F.col("count")
+        return covariance if i != j else F.greatest(covariance, F.lit(least_spreads[i] ** 2)) + RESOLUTION**2
+
+    return [F.array(*center).alias("center"), _matrix(cell, size).alias("covariance")]
 
-    best = F.min(F.struct("log_det", "start", "center", "precision")).alias("best")
-    return estimates.groupBy("population").agg(best).select("population", "best.*").drop("start").coalesce(tasks)
+
+def _leaning(estimates: DataFrame, even_population: int) -> DataFrame:
+    """Each estimate mixed with the ``wider`` one. The distance between their centers adds to the covariance."""
+    own, wider = F.col("size") ** 2 / (F.col("size") ** 2 + even_population**2), F.col("wider")
+    shift = F.zip_with("center", wider["center"], lambda a, b: a - b)
+
+    def mixed_row(row: Column, i: Column) -> Column:
+        wider_row = F.zip_with(wider["covariance"][i], "shift", lambda x, step: x + own * F.col("shift")[i] * step)
+        return F.zip_with(row, wider_row, lambda a, b: own * a + (1 - own) * b)
+
+    return estimates.withColumn("shift", shift).select(
+        "population",
+        F.zip_with(wider["center"], "shift", lambda x, step: x + own * step).alias("center"),
+        F.transform("covariance", mixed_row).alias("covariance"),
+        (F.col("converged") & wider["converged"]).alias("converged"),
+    )
 
 
 def _transformed_statistics() -> Column:
     """The statistics on scales where clean texts are roughly normal: a logarithm, and square roots of shares."""
     values = {
         "word_length": F.log(F.try_divide("word_chars", "n_words")),
+        "capitalised": F.sqrt(F.try_divide("n_capitalised", "n_words")),
+        "marked": F.sqrt(F.try_divide("n_marked", "n_words")),
         "symbols": F.sqrt(F.try_divide("n_symbols", "word_chars")),
-        "capitals": F.sqrt(F.try_divide("n_capitals", "word_chars")),
-        "non_letters": F.sqrt(F.try_divide("n_non_letters", "word_chars")),
         # One repeat among three lines says little, so a few lines are added to every text.
         "repeated_lines": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 5)),
         "repeated_words": F.sqrt(F.try_divide("n_repeat_words", "n_words")),
         "stutters": F.sqrt(F.try_divide("n_stutters", "n_words")),
     }
-    # Sums of multiples of 1/1024 are exact, so the estimates do not depend on the order of the rows.
-    return F.array(*(F.rint(values[name] * 1024) / 1024 for name in LEAST_SPREAD))
+    # Sums of such multiples are exact, so the estimates do not depend on the order of the rows.
+    return F.array(*(F.rint(values[name] / RESOLUTION) * RESOLUTION for name in LEAST_SPREAD))
+
+
+def _matrix(cell: Callable[[int, int], Column], size: int) -> Column:
+    """The symmetric matrix that has these cells from its diagonal on."""
+    known = cache(cell)
+    return F.array(*(F.array(*(known(min(i, j), max(i, j)) for j in range(size))) for i in range(size)))
 
 
-def _squared_distance() -> Column:
-    """The squared Mahalanobis distance of ``vector`` from ``center`` under ``precision``."""
-    offset = [F.col("vector")[i] - F.col("center")[i] for i in DIMENSIONS]
-    return sum((1 + (i != j)) * F.col("precision")[i][j] * offset[i] * offset[j] for i, j in PAIRS)
+def _squared_distance(size: int) -> Column:
+    """The squared Mahalanobis distance of ``vector`` from ``center``, under ``precision`` times ``weight``."""
+    offset = [F.col("vector")[i] - F.col("center")[i] for i in range(size)]
+    pairs = combinations_with_replacement(range(size), 2)
+    total = sum((1 + (i != j)) * F.col("precision")[i][j] * offset[i] * offset[j] for i, j in pairs)
+    return F.col("weight") * F.abs(total)
 
 
-def _inverted(matrix: Column) -> Column:
-    """The inverse (``precision``) and ``log_det`` of a positive definite matrix, by Gauss-Jordan elimination."""
+def _inverted(size: int) -> Column:
+    """The inverse (``precision``) and ``log_det`` of a regular ``covariance``, by Gauss-Jordan elimination."""
 
     def eliminate(state: Column, k: Column) -> Column:
         cells, pivot = state["precision"], state["precision"][k][k]
@@ -264,8 +336,8 @@ def _inverted(matrix: Column) -> Column:
 
         return F.struct(F.transform(cells, row).alias("precision"), (state["log_det"] + F.log(pivot)).alias("log_det"))
 
-    start = F.struct(matrix.alias("precision"), F.lit(0.0).alias("log_det"))
-    return F.aggregate(F.lit(list(DIMENSIONS)), start, eliminate)
+    start = F.struct(F.col("covariance").alias("precision"), F.lit(0.0).alias("log_det"))
+    return F.aggregate(F.lit(list(range(size))), start, eliminate)
 
 
 def _chi_square(x: float, degrees: int) -> float:

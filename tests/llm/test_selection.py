@@ -1,8 +1,8 @@
 """Choosing what to train on: by quality, and by the weights of the sources."""
 
-import heapq
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,6 +17,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, documents, prose
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BLOCK_WORDS = 16
 
 
 @pytest.fixture(scope="module")
@@ -50,23 +51,47 @@ def test_a_third_of_junk_does_not_hide_itself(judged):
     assert not kept & set(range(100, 136))
 
 
-def test_each_document_is_judged_by_the_nearest_large_population(judged):
+def test_a_small_population_leans_on_the_wider_one(judged):
     found = {row.doc_id: row for row in judged[1]}
     assert all(found[doc_id].kept for doc_id in range(200, 222))
-    assert (found[300].kept, found[301].kept) == (True, False)
-    assert (found[302].kept, found[302].distance) == (True, None)
+    assert (found[300].kept, found[301].kept, found[302].kept) == (True, False, False)
+    assert all(row.distance >= 0 and row.converged for row in judged[1] if not row.base_failed)
+
+
+def test_a_text_is_rejected_for_how_two_usual_statistics_relate(spark):
+    def sentences(seed, capital_every, stop_every):
+        words = prose(seed, 600).lower().replace(".", "").split()
+        cased = [word.capitalize() if place % capital_every == 0 else word for place, word in enumerate(words)]
+        return " ".join(word + "." * (place % stop_every == 0) for place, word in enumerate(cased, 1))
+
+    rows = [(doc_id, sentences(doc_id, 8 + doc_id % 12, 8 + doc_id % 12)) for doc_id in range(300)]
+    found = quality.judge_quality(documents(spark, [*rows, (300, sentences(300, 9, 18))])).collect()
+    assert [row.doc_id for row in found if not row.kept] == [300]
+
+
+def estimates_of(spark, vectors, **rule):
+    schema, spreads = "population string, vector array<double>, weight double", [0.0] * vectors.shape[1]
+    members = small_table(spark, [("p", own, 1.0) for own in vectors], schema)
+    return quality.robust_estimates(members, salt_of("vector"), spreads, quality.QualityRule(**rule)).first()
 
 
 def test_estimates_recover_a_contaminated_normal_population(spark):
     draw, width = np.random.default_rng(0), len(quality.LEAST_SPREAD)
     mixing_matrix = np.eye(width) + np.triu(np.full((width, width), 0.5), 1)
     vectors = np.vstack([draw.normal(size=(9_000, width)) @ mixing_matrix + 5, draw.normal(30, 1, size=(500, width))])
-    members = small_table(spark, [("p", vector) for vector in vectors], "population string, vector array<double>")
     with configured(spark, NO_BROADCASTS):
-        (found,) = quality.robust_estimates(members, salt_of("vector"), quality.QualityRule()).collect()
-    np.testing.assert_allclose(found.center, 5, atol=0.15)
-    np.testing.assert_allclose(np.linalg.inv(found.precision), mixing_matrix.T @ mixing_matrix, atol=0.45)
-    assert found.log_det == pytest.approx(-np.linalg.slogdet(found.precision)[1])
+        found = estimates_of(spark, vectors)
+    np.testing.assert_allclose(found.center, 5, atol=0.05)
+    np.testing.assert_allclose(found.covariance, mixing_matrix.T @ mixing_matrix, atol=0.12)
+
+
+def test_a_concentrated_half_is_the_one_that_an_exhaustive_search_finds(spark, caplog):
+    draw = np.random.default_rng(1)
+    vectors = np.vstack([draw.normal(size=(7, 2)) @ [[1, 0.9], [0, 0.1]], draw.uniform(-6, 6, size=(7, 2))])
+    best = min(map(list, combinations(range(14), 7)), key=lambda half: np.linalg.det(np.cov(vectors[half].T)))
+    found = estimates_of(spark, vectors, tolerance=1e-9)
+    assert found.converged and found.raw_center == pytest.approx(vectors[best].mean(axis=0))
+    assert not estimates_of(spark, vectors, max_steps=1).converged and "not converged" in caplog.text
 
 
 def test_quality_of_the_given_documents_agrees_with_their_labels(spark, data_dir, given_docs):
@@ -89,7 +114,8 @@ def uneven_sources():
 
 @pytest.fixture(scope="module")
 def mix(spark):
-    return mixing.mix_sources(documents(spark, uneven_sources()), mixing.rotating_weights(5, 2, 1), shard_blocks=500)
+    docs = documents(spark, uneven_sources())
+    return mixing.mix_sources(docs, mixing.rotating_weights(5, 2, 1), block_words=BLOCK_WORDS, shard_blocks=500)
 
 
 def test_sources_reach_their_capped_targets(mix):
@@ -103,25 +129,24 @@ def test_sources_reach_their_capped_targets(mix):
     for row in found:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.size * (taken[row.source] >= sizes[row.source]) <= row.taken <= 2 * row.size
-    assert all(abs(taken[source] - target) <= 2 * mix.block_words for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
 def test_quotas_follow_the_highest_quotients(mix):
-    sources = mix.documents.select("source", "target", "source_size").distinct().collect()
+    sources = mix.documents.select("source", "target").distinct().collect()
     bids = [
         (-target / (2 * block + 1), source is None, source)
-        for source, target, size in sources
-        for block in range(-(-2 * size // mix.block_words))
+        for source, target in sources
+        for block in range(-(-round(target) // BLOCK_WORDS))
     ]
-    winners = heapq.nsmallest(round(round(sum(row.target for row in sources)) / mix.block_words), bids)
-    expected = Counter((place // 500, source) for place, (*_, source) in enumerate(winners))
+    expected = Counter((place // 500, source) for place, (*_, source) in enumerate(sorted(bids)))
     assert {(row.shard, row.source): row.blocks for row in mix.quotas.collect()} == expected
 
 
 def test_blocks_are_equal_but_for_the_last_of_a_source(mix):
     blocks = mix.pieces.groupBy("shard", "source", "block").agg(F.sum("n_words").alias("words")).collect()
     assert Counter((row.shard, row.source) for row in blocks) == {row[:2]: row.blocks for row in mix.quotas.collect()}
-    assert max(Counter(row.source for row in blocks if row.words != mix.block_words).values(), default=0) <= 1
+    assert max(Counter(row.source for row in blocks if row.words != BLOCK_WORDS).values(), default=0) <= 1
 
 
 def test_the_seed_alone_decides_the_selection(spark, mix):
@@ -140,9 +165,9 @@ def test_targets_under_half_a_block_are_served(spark):
     rows = [(doc_id, prose(doc_id, 1_000), "en", "large") for doc_id in range(100)]
     docs = documents(spark, [*rows, (100, "a b c", "en", "rare"), (101, prose(101, 500), "en", "light")])
     weight = F.when(F.col("source") == "light", 0.00005).otherwise(1)
-    mix = mixing.mix_sources(docs, weight, shard_blocks=1_000)
+    mix = mixing.mix_sources(docs, weight, block_words=50, shard_blocks=1_000)
     taken = dict(mix.documents.groupBy("source").sum("taken").collect())
-    assert (mix.block_words, taken) == (50, {"large": 150_750, "rare": 6, "light": 8})
+    assert taken == {"large": 150_741, "rare": 6, "light": 8}
     assert sorted(mix.quotas.collect())[-3:] == [(3, "large", 15), (3, "light", 1), (3, "rare", 1)]
 
 
