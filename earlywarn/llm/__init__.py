@@ -1,6 +1,7 @@
 """Jobs that turn a raw text corpus into training data for language models. Nothing else in the library needs them.
 
 Each module holds one operator, which takes DataFrames, and a ready-made query that applies it to a folder of tables.
-Operators read only the columns that they name, so other columns never clash with theirs. Several read their input
-more than once, so it must give the same rows each time, as a stored table does.
+Operators read only the columns that they name, so others never clash with theirs. The one that passes other columns on,
+``decontaminate``, says which name it takes. Several read their input more than once, so it must give the same rows each
+time, as a stored table does.
 """

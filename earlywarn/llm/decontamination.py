@@ -69,6 +69,7 @@ def decontaminate(
 
     All other columns are passed on, and one named ``leak`` is replaced. A null text has no words, on either side. Items
     with one id count as one, and an item without an id causes hits but is not listed. An empty benchmark hits nothing.
+    Very long texts are scanned whole, repeated documents get the same result, and no documents give no rows.
     """
     if min(window, part_bytes) < 1:
         raise ValueError("window and part_bytes must be positive")

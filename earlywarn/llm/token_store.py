@@ -44,7 +44,6 @@ CHUNK_OPTIONS = {
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The most words whose ids a task remembers.
 CACHED_WORDS = 1_500_000
@@ -179,14 +178,15 @@ def write_token_store(
     block_ids: int = 65_536,
     chunk_bytes: int = 4 * 2**20,
     shard_bytes: int = 96 * 2**20,
+    order_by: str = "doc_id",
 ) -> None:
-    """Encode ``docs`` (``doc_id``, ``text``), end each with ``end_id``, and store the ids by ascending ``doc_id``.
+    """Encode ``docs`` (``doc_id``, ``text``), end each with ``end_id``, and store the ids by ascending ``order_by``.
 
     ``path`` must be new. ``tokenizer_file`` is a definition for the ``tokenizers`` library, and need exist only where
     this is called. A chunk holds about ``chunk_bytes`` of text, and a file at most about ``shard_bytes``.
 
-    A null text is empty, and has only the end id. Every row is stored: null ids come last, and rows with one id follow
-    each other in the order of their texts' hashes. An empty table gives an empty store.
+    A null text is empty, and has only the end id. A very long one is stored whole, in a larger chunk. Every row is
+    stored: nulls come last, and ties go by id and then by the texts' hashes. An empty table gives an empty store.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -211,7 +211,7 @@ def write_token_store(
             yield pa.record_batch([[value] for value in row], schema=schema)
             offset += len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *{order_by} - {"doc_id"})
     text_bytes, repeated_bytes = (
         texts.groupBy("doc_id", F.xxhash64("text"))
         .agg(F.count("*").alias("rows"), F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES).alias("bytes"))
@@ -222,7 +222,7 @@ def write_token_store(
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(text_bytes / shard_bytes / cores)
     shard_count = min(waves * cores, math.ceil(text_bytes / min(shard_bytes, 2**20)))
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    order = [*map(F.asc_nulls_last, dict.fromkeys([order_by, "doc_id"])), F.xxhash64("text")]
     if repeated_bytes > shard_bytes:
         # No border of a range can fall between equal rows, and these would overfill their shard.
         texts, order = number_copies(texts, shard_count), [*order, F.col("copy")]
@@ -232,13 +232,7 @@ def write_token_store(
         .withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
         .mapInArrow(encode_shard, CHUNK_SCHEMA)
     )
-    # Tasks hold a tokenizer and its words, so they are handed no more than a chunk of text at a time.
-    usual_batch = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, chunk_bytes)
-    try:
-        encoded.write.options(**CHUNK_OPTIONS).parquet(f"{path}/chunks")
-    finally:
-        spark.conf.set(BATCH_SETTING, usual_batch)
+    encoded.write.options(**CHUNK_OPTIONS).parquet(f"{path}/chunks")
 
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(f"{path}/chunks")
     shard_starts = (
@@ -293,13 +287,15 @@ def read_token_store(spark: SparkSession, path: str, doc_range: tuple[int, int]
     return documents.where(F.col("doc_id").between(*doc_range)) if doc_range else documents
 
 
-def store_and_check(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+def store_and_check(
+    docs: DataFrame, path: str, tokenizer_dir: str | None = None, order_by: str = "doc_id"
+) -> DataFrame:
     """Store documents with the word-level vocabulary and the end id 2, and describe each as it is read back.
 
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_store(docs, path, tokenizer_file, end_id=2)
+    write_token_store(docs, path, tokenizer_file, end_id=2, order_by=order_by)
     stored = read_token_store(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

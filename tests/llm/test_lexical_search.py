@@ -62,7 +62,8 @@ def test_bounds_hold_and_spare_most_documents(spark, tmp_path, given_docs, given
 
 
 @pytest.mark.parametrize(
-    ("rows", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "?")], [(1, "a")]), ([(1, "a")], [(1, "!")])]
+    ("rows", "items"),
+    [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "?")], [(1, "a")]), ([(1, "a")], [(1, "!")])],
 )
 def test_nothing_to_match_gives_no_rows(spark, tmp_path, rows, items):
     build_index(documents(spark, rows), f"{tmp_path}/index")

@@ -2,6 +2,7 @@ import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -44,6 +45,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in result) == mixed
     assert read_token_store(spark, f"{tmp_path}/out/token_store").count() == mixed.total()
 
+    # Each third of the store holds a third of every source, and a second copy comes only after all first ones.
+    stored = [row.doc_id for row in sorted(result, key=lambda row: row.start) if row.doc_id in range(90)]
+    for source in range(3):
+        own = [doc_id for doc_id in stored if doc_id % 3 == source]
+        assert len(set(own[: len(set(own))])) == len(set(own))
+        for third in np.array_split(stored, 3):
+            assert np.sum(third % 3 == source) == pytest.approx(len(own) / 3, abs=1.5)
+
+
+def test_a_source_whose_target_is_under_half_a_document_keeps_one(spark, data_dir):
+    rows = [(doc_id, prose(doc_id, 200), "en", "aab"[doc_id % 3]) for doc_id in range(39)]
+    docs = documents(spark, [*rows, (50, prose(50, 5_000), "en", "c"), (51, prose(51, 8_000), "en", "d")])
+    assert corpus_pipeline.mix_to_weights(spark, docs, data_dir).where("source = 'c'").count() == 1
+
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_documents_give_no_rows(spark, data_dir, name):

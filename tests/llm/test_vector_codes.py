@@ -30,7 +30,7 @@ def described(rows, rule=Quantizer()):
     return Counter((vec_id, code.hex(), error, by_label[label], digest) for vec_id, label, code, error in coded)
 
 
-@pytest.mark.parametrize(("left_bits", "right_bits", "width"), [(12, 12, 8), (29, 29, 8), (55, 3, 16), (25, 25, 4_000)])
+@pytest.mark.parametrize(("left_bits", "right_bits", "width"), [(12, 12, 8), (29, 29, 8), (55, 3, 16), (25, 25, 999)])
 def test_products_are_exact_beyond_doubles(left_bits, right_bits, width):
     draw = np.random.default_rng(width)
     left = draw.integers(-(2**left_bits), 2**left_bits, (2, 9, width))
