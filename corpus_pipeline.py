@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. ``run`` writes every stage's
 result as Parquet and reads it back for the next, so a lost executor never costs more than the stage that is running.
-All stages but the last return the columns that they are given, and all give no rows for no rows.
+All stages but the last return the columns that they are given. All take very long texts whole, and give no rows for no
+rows.
 """
 
 import argparse
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.llm.decontamination import decontaminate
-from earlywarn.llm.mixing import mix_sources, rotating_weights
+from earlywarn.llm.mixing import mix_sources, rotating_weights, target_words, with_turns
 from earlywarn.llm.near_duplicates import near_duplicate_groups
 from earlywarn.llm.quality import judge_quality
 from earlywarn.llm.token_store import store_and_check
@@ -50,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes a benchmark item, since the answer may well stand beside the quotation.
 
-    Null and empty texts quote nothing, and stay.
+    Null and empty texts quote nothing, and stay. Repeated rows stay or go together.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     checked = decontaminate(docs.select("text", F.struct("*").alias("row")), benchmark, max_coverage=0.0)
@@ -60,13 +61,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, under its own id: not at all, once or twice.
 
-    The mix ends inside one document of each source, which is rounded to whole copies. Null and wordless texts go. Rows
-    that repeat id, source and text are all given as the one that sorts first.
+    The mix ends inside one document of each source, which is rounded to whole copies, and up if it is all that the
+    source gives. Null and wordless texts go. Rows that repeat id, source and text are all given as the one that sorts
+    first.
     """
     mix = mix_sources(docs, rotating_weights(5, 2, 1), budget_share=1.5, max_epochs=2)
+    share = F.try_divide("taken", "size")
+    rounded = F.greatest(F.round(share), F.when(F.col("taken") == target_words(), F.sign(share)))
     copies = (
         mix.documents.groupBy(F.struct("doc_id", "source", "text_hash").alias("key"))
-        .agg(F.sum(F.round(F.try_divide("taken", "size"))).cast("int").alias("copies"))
+        .agg(F.sum(rounded).cast("int").alias("copies"))
         .where(F.col("copies") > 0)
     )
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
@@ -83,9 +87,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Store the token ids of every row, repeats included, and return each one's place, length and checksum.
 
-    The store is written to ``path``, or else to a new folder in ``spark.checkpoint.dir``. A null text is empty.
+    Rows are stored in the order of the mix, so every shard follows its weights and no copies are adjacent. The store is
+    written to ``path``, or else to a new folder in ``spark.checkpoint.dir``. A null text is empty.
     """
-    return store_and_check(docs, path or scratch_path(spark, "token-store"))
+    return store_and_check(with_turns(docs), path or scratch_path(spark, "token-store"), order_by="turn")
 
 
 STAGES = [
