@@ -23,7 +23,7 @@ from earlywarn.models.bundles import Bundle, load_bundle, read_model
 from earlywarn.storage import read_input, replace_table
 from earlywarn.streaming.alerts import DebounceStream, OutcomeStream, inference_on_folder
 from earlywarn.streaming.features import BaselineStream, FleetFileStream
-from earlywarn.streaming.ordered import ALLOWED_LATENESS, Stream, feed_schema, open_feed
+from earlywarn.streaming.jobs import ALLOWED_LATENESS, Stream, feed_schema, open_feed
 from earlywarn.thresholds import latest_saves
 from earlywarn.timeline import order_finite, order_readings
 

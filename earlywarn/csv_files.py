@@ -7,8 +7,13 @@ never stops the read.
 A folder holds either plain files, or one ``file_name=...`` folder of ordered parts for each, as Spark writes them.
 """
 
-from collections.abc import Sequence
+import io
+import string
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +32,7 @@ from earlywarn.config import (
 from earlywarn.expressions import finite_or_null
 from earlywarn.labels import study_incidents
 from earlywarn.scaling import is_small, join_lookup, salt_of
-from earlywarn.storage import checkpoint, current_path, next_version, replace_table, scratch_path
+from earlywarn.storage import checkpoint, current_path, next_version, replace_table, scratch_path, small_table
 from earlywarn.timeline import Timeline, blank_missing
 
 SUFFIX = ".csv"
@@ -37,8 +42,9 @@ TIME_FIELD = "timestamp"
 METRIC_FIELDS = (TIME_FIELD, PRIMARY_METRIC)
 FLEET_FIELDS = (TIME_FIELD, PRIMARY_METRIC, "label")
 
-# Spark skips files whose names start with an underscore or a dot. They are read from copies with this before the name.
-COPY_PREFIX = "copy-"
+# No reader of Spark opens a file whose name starts with an underscore or a dot. Tasks read those in such splits.
+HIDDEN_SPLIT_BYTES = 16 * 2**20
+LISTING_SCHEMA = "source string, size bigint"
 
 _SPLIT = ["source", "offset"]
 
@@ -65,29 +71,62 @@ def read_fleet_files(spark: SparkSession, folder: str) -> Timeline:
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``csv_lines`` of all of the folder's CSV files, whatever their names."""
     lines = csv_lines(spark.read.text(folder, lineSep="\n"))
-    copies = scratch_path(spark, "hidden-files")
-    if copy_hidden_files(spark, folder, copies):
-        return lines.union(csv_lines(spark.read.text(copies, lineSep="\n"), COPY_PREFIX))
-    return lines
+    hidden = hidden_files(spark, folder)
+    return lines.union(listed_lines(small_table(spark, hidden.items(), LISTING_SCHEMA))) if hidden else lines
 
 
-def csv_lines(text: DataFrame, prefix: str = "") -> DataFrame:
-    """The lines of CSV files, each with its file's URL-encoded name after ``prefix`` and the split that it lies in."""
+def csv_lines(text: DataFrame) -> DataFrame:
+    """The lines of CSV files, each with its file's URL-encoded name and the split that it lies in."""
     return text.select(
-        F.substr(_encoded_name(text), F.lit(len(prefix) + 1)).alias("encoded_name"),
+        _encoded_name(text).alias("encoded_name"),
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     ).where(F.col("encoded_name").endswith(SUFFIX))
 
 
-def copy_hidden_files(spark: SparkSession, folder: str, copies: str) -> int:
-    """Copy the CSV files that no reader of Spark opens, unless an earlier call has, and return how many there are."""
-    hidden = [name for name in storage.children(spark, folder, "[_.]") if name.endswith(SUFFIX)]
-    for name in hidden:
-        if not storage.exists(spark, f"{copies}/{COPY_PREFIX}{name}"):
-            storage.copy_file(spark, f"{folder}/{name}", f"{copies}/{COPY_PREFIX}{name}")
-    return len(hidden)
+def hidden_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The sizes of a folder's CSV files that Spark's readers skip, by their URIs."""
+    return storage.file_sizes(spark, folder, f"{{[_.]*,}}{SUFFIX}")
+
+
+def listed_lines(files: DataFrame) -> DataFrame:
+    """``csv_lines`` for a table or a stream of files in ``LISTING_SCHEMA``. Tasks open them, each for its own splits.
+
+    The files must lie on a store that Arrow can read: a mounted folder, HDFS, S3, GCS or Azure.
+    """
+    split_bytes, tasks = HIDDEN_SPLIT_BYTES, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source, start in sorted(tuple(split.values()) for batch in batches for split in batch.to_pylist()):
+            lines = pa.array(_lines_of_split(source, start, split_bytes), pa.binary())
+            yield pa.record_batch([*(pa.repeat(key, len(lines)) for key in (source, start)), lines], [*_SPLIT, "line"])
+
+    offset = F.explode(F.sequence(F.lit(0), F.col("size"), F.lit(split_bytes))).alias("offset")
+    return (
+        files.select("source", offset)
+        .repartition(tasks, *_SPLIT)
+        .mapInArrow(read_splits, "source string, offset bigint, line binary")
+        .select(
+            F.substring_index("source", "/", -1).alias("encoded_name"),
+            *_SPLIT,
+            F.rtrim(F.col("line").cast("string"), F.lit("\r")).alias("line"),
+        )
+    )
+
+
+def _lines_of_split(uri: str, offset: int, size: int) -> list[bytes]:
+    """The lines that begin in ``size`` bytes of a file, without their line feeds and without a byte order mark."""
+    system, path = FileSystem.from_uri(quote(uri, safe=string.punctuation))
+    with io.BufferedReader(system.open_input_file(path)) as file:
+        if offset:
+            file.seek(offset - 1)
+            file.readline()
+        content = file.read(max(offset + size - file.tell(), 0))
+        if content and not content.endswith(b"\n"):
+            content += file.readline()
+    content = content if offset else content.removeprefix("\N{BYTE ORDER MARK}".encode())
+    return content.removesuffix(b"\n").split(b"\n") if content else []
 
 
 def accepted_rows(lines: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -51,3 +51,17 @@ def floor_div(count: Column, divisor: int) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Seconds from one zone-less timestamp to another, with fractions, whatever the session's time zone."""
     return (later - earlier).cast("decimal(18,6)").cast("double")
+
+
+def to_micros(time: Column) -> Column:
+    """A zone-less timestamp as microseconds since 1970, whatever the session's time zone."""
+    return ((time - _epoch()).cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of ``to_micros``."""
+    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

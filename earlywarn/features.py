@@ -211,12 +211,32 @@ def _continue_sum(seeds: np.ndarray, values: np.ndarray, decay: float) -> np.nda
     return np.concatenate([seeds[:start], terms.ewm(alpha=1 - decay).sum()])
 
 
+def fade_on(before: float, values: np.ndarray, decay: float) -> np.ndarray:
+    """A fading sum on each of the values, given what it was on the row before them."""
+    return pd.Series(np.concatenate([[before], values])).ewm(alpha=1 - decay).sum().to_numpy()[1:]
+
+
+def primary_computation(spec: FeatureSpec) -> tuple[Compute, str]:
+    """What computes the ``PRIMARY_FEATURES``, and their schema."""
+    schema = ", ".join(f"{name} {'int' if name == 'hour_of_day' else 'double'}" for name in PRIMARY_FEATURES)
+    return lambda anchors: describe(anchors, PRIMARY_METRIC, spec), schema
+
+
+def extra_computation(metrics: Sequence[str], spec: FeatureSpec) -> tuple[Compute, str]:
+    """What computes the ``EXTRA_FEATURES`` of each metric, and their schema."""
+
+    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+        described = {metric: describe(anchors, metric, spec) for metric in metrics}
+        return {f"{metric}_{name}": described[metric][name] for metric in metrics for name in EXTRA_FEATURES}
+
+    return compute, ", ".join(f"{metric}_{name} double" for metric in metrics for name in EXTRA_FEATURES)
+
+
 def with_primary_features(
     timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, where: Column | None = None
 ) -> Timeline:
     """Add the ``PRIMARY_FEATURES`` as columns; null until the lookback is full."""
-    schema = ", ".join(f"{name} {'int' if name == 'hour_of_day' else 'double'}" for name in PRIMARY_FEATURES)
-    return with_derived(timeline, lambda at: describe(at, PRIMARY_METRIC, spec), schema, [PRIMARY_METRIC], spec, where)
+    return with_derived(timeline, *primary_computation(spec), [PRIMARY_METRIC], spec, where)
 
 
 def with_extra_features(
@@ -226,13 +246,7 @@ def with_extra_features(
     where: Column | None = None,
 ) -> Timeline:
     """Add the ``EXTRA_FEATURES`` of each metric, as columns like ``ram_pct_velocity``."""
-
-    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
-        described = {metric: describe(anchors, metric, spec) for metric in metrics}
-        return {f"{metric}_{name}": described[metric][name] for metric in metrics for name in EXTRA_FEATURES}
-
-    schema = ", ".join(f"{metric}_{name} double" for metric in metrics for name in EXTRA_FEATURES)
-    return with_derived(timeline, compute, schema, metrics, spec, where)
+    return with_derived(timeline, *extra_computation(metrics, spec), metrics, spec, where)
 
 
 def one_row_per_metric(rows: DataFrame, metrics: Sequence[str] = EXTRA_METRICS) -> DataFrame:
@@ -361,16 +375,21 @@ def moving_average(anchors: Anchors, metric: str, span: int) -> np.ndarray:
     return anchors.at(_sum_name(metric, span)) / ((1 - decay ** (anchors.at("idx") + 1)) / (1 - decay))
 
 
-def with_moving_averages(
-    timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, metric: str = PRIMARY_METRIC
-) -> Timeline:
-    """Add ``ema_fast`` and ``ema_slow`` over each series' whole history, and their ``divergence``."""
+def moving_average_computation(metric: str, spec: FeatureSpec) -> tuple[Compute, str]:
+    """What computes the columns of ``with_moving_averages`` from the metric's ``fading_sums``, and their schema."""
 
     def compute(anchors: Anchors) -> dict[str, np.ndarray]:
         fast, slow = (moving_average(anchors, metric, span) for span in (spec.fast_span, spec.slow_span))
         return {"ema_fast": fast, "ema_slow": slow, "divergence": fast - slow}
 
-    schema = "ema_fast double, ema_slow double, divergence double"
+    return compute, "ema_fast double, ema_slow double, divergence double"
+
+
+def with_moving_averages(
+    timeline: Timeline, spec: FeatureSpec = DEFAULTS.features, metric: str = PRIMARY_METRIC
+) -> Timeline:
+    """Add ``ema_fast`` and ``ema_slow`` over each series' whole history, and their ``divergence``."""
+    compute, schema = moving_average_computation(metric, spec)
     return with_lookback(timeline, compute, schema, before=0, where=F.lit(True), sums=fading_sums([metric], spec))
 
 

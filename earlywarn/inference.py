@@ -5,6 +5,7 @@ recent past of each series, with alerts debounced as they are in service.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -48,6 +49,9 @@ from earlywarn.timeline import Timeline, blank_missing, latest_rows, order_readi
 
 logger = logging.getLogger(__name__)
 
+# Makes a computation from the trees of a model, the metrics that it needs and its features.
+Applier = Callable[[Forest, Sequence[str], FeatureSpec], Compute]
+
 
 def with_usable(readings: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``usable``: whether a reading has a finite value for every metric of its model, or null if it has no model.
@@ -63,7 +67,11 @@ def with_usable(readings: DataFrame, bundle: Bundle) -> DataFrame:
     usable = is_finite(PRIMARY_METRIC)
     for metric in metrics[1:]:
         usable &= is_finite(metric) | ~F.array_contains("_needs", metric)
-    joined = join_lookup(readings, needs, "series_id", salt_of("ts"))
+    if readings.isStreaming:
+        # A batch of a stream is bounded, and is about to be partitioned by series anyway.
+        joined = readings.join(needs, "series_id", "left")
+    else:
+        joined = join_lookup(readings, needs, "series_id", salt_of("ts"))
     return joined.withColumn("usable", F.when(F.isnotnull("_needs"), usable)).drop("_needs")
 
 
@@ -75,35 +83,58 @@ def with_scores(
     ``models`` is one model for all series, or a table of models named after their series. The score is null until the
     lookback is full, on rows that do not meet ``where``, and for a series that has no model.
     """
-    if isinstance(models, Model):
-        require_columns(timeline.columns, models.metrics, f"model {models.name!r}")
-        score = _scorer(Forest.of(models.trees), models.metrics, spec)
-        return with_derived(timeline, score, "score double", models.metrics, spec, where)
+    return with_model_output(timeline, models, scorer, "score double", spec, where)
+
+
+def with_contributions(timeline: Timeline, models: Model | DataFrame, spec: FeatureSpec, where: Column) -> Timeline:
+    """Add ``base``, ``parts`` and ``top_metric``, for the same rows and models as ``with_scores``.
+
+    ``base`` is the log-odds before any split. ``parts`` maps each metric of the series' model to how far the splits on
+    its features moved them, so that all add up to the log-odds of the score. The first metric wins a tie for the top.
+    """
+    known = metrics_among(timeline.columns)
+
+    def explainer(forest: Forest, metrics: Sequence[str], spec: FeatureSpec) -> Compute:
+        owners = np.array([metric for metric, _ in feature_catalog(metrics, spec.lookback)])
+
+        def compute(anchors: Anchors) -> dict[str, np.ndarray]:
+            credit = forest.contributions(feature_matrix(anchors, metrics, spec))
+            parts = np.column_stack([credit[:, owners == metric].sum(axis=1) for metric in known])
+            return {"base": np.full(len(parts), forest.base), "parts": np.where(np.isin(known, metrics), parts, np.nan)}
+
+        return compute
+
+    parts = F.map_filter(F.map_from_arrays(F.lit(list(known)), "parts"), lambda _, part: ~F.isnan(part))
+    largest = F.array_position(F.map_values("parts"), F.array_max(F.map_values("parts"))).cast("int")
+    return (
+        with_model_output(timeline, models, explainer, "base double, parts array<double>", spec, where)
+        .with_columns(parts=parts)
+        .with_columns(top_metric=F.element_at(F.map_keys("parts"), largest))
+    )
 
-    def own_scorer(own: pa.Table) -> Compute:
-        return _scorer(Forest.of(own["trees"][0].as_py()), own["metrics"][0].as_py(), spec)
 
+def with_model_output(
+    timeline: Timeline, models: Model | DataFrame, apply: Applier, schema: str, spec: FeatureSpec, where: Column | None
+) -> Timeline:
+    """Add the columns of ``schema``, which ``apply`` computes from each series' model."""
+    if isinstance(models, Model):
+        require_columns(timeline.columns, models.metrics, f"model {models.name!r}")
+        compute = apply(Forest.of(models.trees), models.metrics, spec)
+        return with_derived(timeline, compute, schema, models.metrics, spec, where)
     return with_lookback_per_series(
         timeline,
         models.withColumnRenamed("model_name", "series_id"),
-        own_scorer,
-        "score double",
+        lambda own: apply_own_model(own, apply, spec),
+        schema,
         before=reach(spec),
         where=is_anchor(spec, where),
         sums=history_sums(metrics_among(timeline.columns), spec),
     )
 
 
-def with_contributions(timeline: Timeline, model: Model, spec: FeatureSpec, where: Column) -> Timeline:
-    """Add ``parts``: for each of the model's metrics, how far its features moved the log-odds of the score."""
-    forest, metrics = Forest.of(model.trees), model.metrics
-    owners = np.array([metric for metric, _ in feature_catalog(metrics, spec.lookback)])
-
-    def compute(anchors: Anchors) -> dict[str, np.ndarray]:
-        credit = forest.contributions(feature_matrix(anchors, metrics, spec))
-        return {"parts": np.column_stack([credit[:, owners == metric].sum(axis=1) for metric in metrics])}
-
-    return with_derived(timeline, compute, "parts array<double>", metrics, spec, where)
+def apply_own_model(own: pa.Table | pa.RecordBatch, apply: Applier, spec: FeatureSpec) -> Compute:
+    """The computation for the ``trees`` and ``metrics`` of a row."""
+    return apply(Forest.of(own["trees"][0].as_py()), own["metrics"][0].as_py(), spec)
 
 
 def with_both_scopes(timeline: Timeline, model: Model, spec: FeatureSpec) -> Timeline:
@@ -123,7 +154,7 @@ def with_both_scopes(timeline: Timeline, model: Model, spec: FeatureSpec) -> Tim
     return with_derived(timeline, compute, schema, metrics, specs["history"], None)
 
 
-def _scorer(forest: Forest, metrics: tuple[str, ...], spec: FeatureSpec) -> Compute:
+def scorer(forest: Forest, metrics: Sequence[str], spec: FeatureSpec) -> Compute:
     return lambda anchors: {"score": forest.scores(feature_matrix(anchors, metrics, spec))}
 
 
@@ -188,18 +219,18 @@ def current_risk(readings: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def explain_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
-    """Every alert with ``parts``, a map from each metric to its share of the log-odds, and the ``top_metric``.
-
-    The parts and the weights of the trees' roots add up to the log-odds of the score. The first metric wins ties.
-    """
-    model, settings = bundle.shared_model, bundle.settings
-    scored = with_scores(usable_series(readings, bundle), model, settings.features)
+    """Every alert with the ``base``, the ``parts`` and the ``top_metric`` of ``with_contributions``."""
+    settings, is_alert = bundle.settings, F.col("alert")
+    scored = with_scores(usable_series(readings, bundle), bundle.models, settings.features)
     alerted = with_alerts(with_warnings(scored, bundle.thresholds), settings.warnings_in_a_row)
-    explained = with_contributions(alerted, model, settings.features, F.col("alert")).rows.where(F.col("alert"))
-    metrics = F.lit(list(model.metrics))
-    largest = F.array_position("parts", F.array_max("parts")).cast("int")
-    named = {"top_metric": F.element_at(metrics, largest), "parts": F.map_from_arrays(metrics, "parts")}
-    return explained.withColumns(named).select("series_id", "idx", "ts", "score", "threshold", "streak", *named)
+    explained = with_contributions(alerted, bundle.models, settings.features, is_alert).rows.where(is_alert)
+    return explained.select("series_id", "idx", "ts", "score", "threshold", "streak", "base", "parts", "top_metric")
+
+
+def named_parts() -> list[Column]:
+    """The ``parts`` of CPU, memory and traffic as columns. That of a metric which the model lacks is null."""
+    names = {"value": "value_part", "ram_pct": "ram_part", "network_in": "network_part"}
+    return [F.try_element_at("parts", F.lit(metric)).alias(name) for metric, name in names.items()]
 
 
 def measure_serving_skew(readings: DataFrame, bundle: Bundle) -> DataFrame:
@@ -298,9 +329,7 @@ def alert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = spark.read.schema(THRESHOLD_SAVES).parquet(f"{data_dir}/threshold_saves.parquet")
     model = read_model(spark, f"{data_dir}/stored_models.parquet", "multi")
     bundle = Bundle(model, latest_saves(saves))
-    names = {"value": "value_part", "ram_pct": "ram_part", "network_in": "network_part"}
-    parts = [F.col("parts")[metric].alias(name) for metric, name in names.items()]
-    return explain_alerts(readings, bundle).select("series_id", "idx", "ts", "score", *parts, "top_metric")
+    return explain_alerts(readings, bundle).select("series_id", "idx", "ts", "score", *named_parts(), "top_metric")
 
 
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ from earlywarn.storage import replace_table
 from earlywarn.timeline import Timeline, order_log, order_readings
 
 
+def fewest_for_baseline(window: int) -> int:
+    """How many values a window needs for a baseline: half of it, and enough for a spread."""
+    return max(window // 2, 2)
+
+
 def with_zscores(timeline: Timeline, window: int = DEFAULTS.labels.window, metric: str = PRIMARY_METRIC) -> Timeline:
     """Add ``baseline_mean``, ``baseline_std`` and ``z`` over the last ``window`` rows, the current one included.
 
@@ -42,7 +47,7 @@ def with_zscores(timeline: Timeline, window: int = DEFAULTS.labels.window, metri
             .withColumn("_rest", _moments(metric, rest_of_tile))
             .withColumn("_head", _moments(metric, tile_so_far))
             .withColumn("_tail", F.lag("_rest", window).over(Window.partitionBy(*keys).orderBy("_tile", "idx")))
-            .withColumns(_baseline(F.col("_tail"), F.col("_head"), fewest=max(window // 2, 2)))
+            .withColumns(_baseline(F.col("_tail"), F.col("_head"), fewest=fewest_for_baseline(window)))
             .drop("_tile", "_rest", "_head", "_tail")
         )
 

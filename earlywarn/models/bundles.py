@@ -82,6 +82,11 @@ class Forest:
     def inputs_needed(self) -> int:
         return int(self.feature.max(initial=0)) + 1
 
+    @property
+    def base(self) -> float:
+        """The log-odds before any split: the weights of all roots."""
+        return float(self.weight[: self.trees].sum())
+
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of an incident, for each row of ``inputs``."""
         (leaves,) = deque(self._walk(inputs), maxlen=1)

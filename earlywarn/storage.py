@@ -10,13 +10,13 @@ Structured Streaming do.
 import json
 import tempfile
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PREFIX = "version-"
-_MANIFEST = "manifest.json"
+_PART = "part"
 
-# Changes are written by themselves, and every so many of them are merged, so that no reader has to open more.
-MERGE_EVERY = 32
+# A job removes a partition that it wrote once it has replaced it so many times, which gives readers time to finish.
+KEPT_REPLACEMENTS = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +62,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def scratch_table(
+    spark: SparkSession, purpose: str, keys: Sequence[str], buckets: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores rows in place of those before, and returns them as read back.
+
+    The table is bucketed, so a join on its ``keys`` does not shuffle it. It is removed when the block ends.
+    """
+    name = f"earlywarn_{purpose}_{uuid.uuid4().hex}"
+    with scratch_folder(spark, purpose) as path:
+
+        def store(rows: DataFrame) -> DataFrame:
+            rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "overwrite", path=path)
+            return spark.table(name)
+
+        try:
+            yield store
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -87,14 +108,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to a new path, where it appears whole."""
-    source_system, origin = _locate(spark, source)
-    system, unfinished = _locate(spark, f"{target.rpartition('/')[0]}/_{uuid.uuid4().hex}")
-    hadoop = spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(source_system, origin, system, unfinished, False, hadoop)
-    if not system.rename(unfinished, _locate(spark, target)[1]):
-        raise FileExistsError(f"could not copy {source} to {target}")
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The files in a folder whose names match a glob pattern, by their URIs."""
+    system, location = _locate(spark, folder)
+    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return {status.getPath().toUri().toString(): status.getLen() for status in matches if status.isFile()}
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -135,26 +153,6 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         system.delete(source, True)
 
 
-class OwnFolders:
-    """Publishes folders and remembers them, so that a long-running job can clear up after itself and nobody else."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._paths: list[str] = []
-
-    @contextmanager
-    def publishing(self, path: str) -> Iterator[str]:
-        with publishing(self._spark, path) as staging:
-            yield staging
-        self._paths.append(path)
-
-    def keep_newest(self, count: int) -> None:
-        """Remove the folders published through this object, but for the newest ``count``."""
-        while len(self._paths) > count:
-            system, location = _locate(self._spark, self._paths.pop(0))
-            system.delete(location, True)
-
-
 def versions(spark: SparkSession, table: str) -> list[int]:
     """The published versions of a table, oldest first."""
     return sorted(int(name.removeprefix(_PREFIX)) for name in children(spark, table, _PREFIX))
@@ -191,14 +189,9 @@ def replace_table(rows: DataFrame, table: str, file_format: str = "parquet") ->
 
 
 def read_table(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
-    """The current version of a table that ``replace_table``, a ``DailyTable`` or a ``KeyedTable`` wrote."""
-    folder = current_path(spark, table)
-    if not exists(spark, f"{folder}/{_MANIFEST}"):
-        return spark.read.load(folder, file_format)
-    manifest = read_json(spark, f"{folder}/{_MANIFEST}")
-    if "key" in manifest:
-        return KeyedTable(spark, table, manifest["schema"], manifest["key"]).read()
-    return DailyTable(spark, table, manifest["schema"]).read()
+    """The current content of a table that ``replace_table`` or a ``PartitionedTable`` wrote."""
+    folders = [_partition_path(table, *found) for found in partition_versions(spark, table).items()]
+    return spark.read.load(folders or current_path(spark, table), file_format)
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
@@ -206,74 +199,62 @@ def read_input(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path) if versions(spark, path) else spark.read.parquet(path)
 
 
-class DailyTable:
-    """A table with a date column ``day``, in which an update rewrites only the days that it touches.
+def partition_versions(spark: SparkSession, table: str) -> dict[str, int]:
+    """Each partition of a table, with the version that last wrote it."""
+    return {
+        name.partition("=")[2]: version
+        for version in versions(spark, table)
+        for name in children(spark, version_path(table, version), f"{_PART}=")
+    }
 
-    Each version holds the rewritten days, and a manifest of the version in which every one of the ``days`` now lies
-    and of the ``loads`` that have been applied: by name, the fingerprint that each last came with.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
-        self.version = max(versions(spark, path), default=0)
-        self.days: dict[str, int] = {}
-        self.loads: dict[str, str] = {}
-        if self.version:
-            manifest = read_json(spark, f"{version_path(path, self.version)}/{_MANIFEST}")
-            self.days, self.loads = manifest["days"], manifest["loads"]
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The whole table, or only some days."""
-        wanted = self.days.keys() if days is None else self.days.keys() & map(date.isoformat, days)
-        folders = [f"{version_path(self._path, self.days[day])}/rows/folder={day}" for day in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def update(self, days: Collection[date], rows: DataFrame, load: str, fingerprint: str) -> None:
-        """Replace the content of ``days`` by ``rows``, in one atomic step."""
-        version = self.version + 1
-        with publishing(self._spark, version_path(self._path, version)) as folder:
-            rows.withColumn("folder", F.col("day")).write.partitionBy("folder").parquet(f"{folder}/rows")
-            written = [name.partition("=")[2] for name in children(self._spark, f"{folder}/rows", "folder=")]
-            untouched = {day: held for day, held in self.days.items() if date.fromisoformat(day) not in days}
-            manifest = {"days": untouched | dict.fromkeys(written, version), "loads": self.loads | {load: fingerprint}}
-            write_json(self._spark, f"{folder}/{_MANIFEST}", manifest | {"schema": self._schema})
-        self.version, self.days, self.loads = version, manifest["days"], manifest["loads"]
-
-
-class KeyedTable:
-    """A table with one row per ``key``, in which an upsert writes only the rows that it brings.
-
-    Readers take each key's newest row, going back as far as the last version that holds the whole table. ``loads`` are
-    as in a ``DailyTable``.
+class PartitionedTable:
+    """Plain Parquet, partitioned by an expression such as a day or a bucket of keys.
+
+    A version holds only the partitions that were rewritten, each of them whole. Of the versions that this object has
+    published, it removes those that are no longer needed, and it never touches any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        self._spark, self._path, self._schema, self._key = spark, path, schema, list(key)
-        self._own_versions = OwnFolders(spark)
-        self.version, self._last_whole = max(versions(spark, path), default=0), 1
-        self.loads: dict[str, str] = {}
-        if self.version:
-            manifest = read_json(spark, f"{version_path(path, self.version)}/{_MANIFEST}")
-            self._last_whole, self.loads = manifest["last_whole"], manifest["loads"]
-
-    def read(self) -> DataFrame:
-        folders = [f"{version_path(self._path, number)}/rows" for number in range(self._last_whole, self.version + 1)]
-        rows = self._spark.read.schema(f"{self._schema}, _version int").parquet(*folders)
-        newest = F.max("_version").over(Window.partitionBy(*self._key))
-        return rows.withColumn("_version", F.col("_version") == newest).where(F.col("_version")).drop("_version")
-
-    def upsert(self, rows: DataFrame, load: str, fingerprint: str) -> None:
-        """Insert or replace the rows, in one atomic step."""
-        version, last_whole = self.version + 1, self._last_whole
-        if version - last_whole >= MERGE_EVERY:
-            rows, last_whole = rows.unionByName(self.read().join(rows, self._key, "left_anti")), version
-        loads = self.loads | {load: fingerprint}
-        manifest = {"schema": self._schema, "key": self._key, "last_whole": last_whole, "loads": loads}
-        with self._own_versions.publishing(version_path(self._path, version)) as folder:
-            rows.withColumn("_version", F.lit(version)).write.parquet(f"{folder}/rows")
-            write_json(self._spark, f"{folder}/{_MANIFEST}", manifest)
-        self.version, self._last_whole, self.loads = version, last_whole, loads
-        self._own_versions.keep_newest(2 * MERGE_EVERY)
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+        self.spark, self.path, self._schema, self._partition = spark, path, schema, partition.cast("string")
+        self._published: dict[str, set[str]] = {}
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows belong in."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The whole table, or only some partitions."""
+        stored = partition_versions(self.spark, self.path)
+        wanted = stored.keys() if partitions is None else stored.keys() & map(str, partitions)
+        folders = [_partition_path(self.path, partition, stored[partition]) for partition in sorted(wanted)]
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def replace(self, rows: DataFrame, emptied: Iterable[Any] = ()) -> None:
+        """Replace the partitions that the rows belong in, and any that are ``emptied``, in one atomic step."""
+        placed = rows.select(*StructType.fromDDL(self._schema).names, self._partition.alias(_PART))
+        path = version_path(self.path, max(versions(self.spark, self.path), default=0) + 1)
+        with publishing(self.spark, path) as folder:
+            placed.write.mode("append").partitionBy(_PART).parquet(folder)
+            for partition in emptied:
+                make_folder(self.spark, f"{folder}/{_PART}={partition}")
+        self._published[path] = set(children(self.spark, path, f"{_PART}="))
+        self._remove_replaced()
+
+    def upsert(self, rows: DataFrame, key: Collection[str]) -> None:
+        """Insert the rows, or put them in the place of those with their ``key``. No rows publish nothing."""
+        rows = checkpoint(rows.select(StructType.fromDDL(self._schema).names))
+        if partitions := self.partitions_of(rows):
+            self.replace(rows.unionByName(self.read(partitions).join(rows, list(key), "left_anti")))
+
+    def _remove_replaced(self) -> None:
+        replacements: Counter[str] = Counter()
+        for path, partitions in reversed(list(self._published.items())):
+            if partitions and min(replacements[partition] for partition in partitions) >= KEPT_REPLACEMENTS:
+                system, location = _locate(self.spark, path)
+                system.delete(location, True)
+                del self._published[path]
+            replacements.update(partitions)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -294,6 +275,10 @@ def require_columns(present: Iterable[str], needed: Iterable[str], needed_by: st
         raise ValueError(f"{needed_by} needs columns that the input lacks: {', '.join(missing)}")
 
 
+def _partition_path(table: str, partition: str, version: int) -> str:
+    return f"{version_path(table, version)}/{_PART}={partition}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

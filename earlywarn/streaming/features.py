@@ -1,13 +1,12 @@
 """Streams that keep tables of live readings up to date: windows, features, daily baselines and labelled files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from earlywarn import storage
@@ -22,89 +21,84 @@ from earlywarn.config import (
     FeatureSpec,
 )
 from earlywarn.csv_files import (
-    COPY_PREFIX,
     FLEET_FIELDS,
+    LISTING_SCHEMA,
     accepted_rows,
-    copy_hidden_files,
     csv_lines,
+    hidden_files,
+    listed_lines,
     write_lines_as_files,
 )
-from earlywarn.expressions import is_finite
+from earlywarn.expressions import from_micros, is_finite
 from earlywarn.features import (
     PRIMARY_FEATURES,
-    Anchors,
+    Compute,
+    extra_computation,
     fading_sums,
-    has_lookback,
     history_sums,
     is_anchor,
+    moving_average_computation,
     one_row_per_metric,
+    primary_computation,
     reach,
-    with_extra_features,
-    with_lookback,
-    with_moving_averages,
-    with_primary_features,
 )
-from earlywarn.storage import DailyTable, KeyedTable, checkpoint, read_table, scratch_path, small_table
-from earlywarn.streaming.ordered import (
-    ALLOWED_LATENESS,
-    ANY_FILE_AGE,
-    OrderedStream,
-    Stream,
-    is_late,
-    read_appended,
-    replay,
-)
-from earlywarn.timeline import Timeline
+from earlywarn.storage import PartitionedTable, checkpoint, scratch_path, small_table
+from earlywarn.streaming.blocks import ACCEPTED, rows_of, running_sums, with_computed
+from earlywarn.streaming.jobs import ALLOWED_LATENESS, ANY_FILE_AGE, Stream, deliver, is_late, open_feed, replay
+from earlywarn.streaming.ordered import OrderedStream
 
 LOOKBACK_SCHEMA = "series_id string, last_idx bigint, last_ts timestamp_ntz, lookback array<double>, ready boolean"
+# The ``stamp`` is that of the last batch that was merged into a row.
 BASELINE_SCHEMA = """series_id string, day date, accepted bigint, late bigint, missing bigint,
-    day_mean double, day_std double"""
-
+    day_mean double, day_std double, stamp string"""
 FLEET_SCHEMA = "series_id string, ts timestamp_ntz, value double, ram_pct double, network_in double, label int"
 
+# The table of lookbacks is partitioned into so many buckets of series.
+LOOKBACK_BUCKETS = 16
 
-class LookbackStream(OrderedStream):
-    """Keeps a table with one row per series: its last ``width`` values, and whether there are that many."""
 
-    def __init__(self, feed: DataFrame, table: str, state_path: str, width: int = DEFAULTS.features.lookback) -> None:
-        super().__init__(feed, state_path, [PRIMARY_METRIC], context_rows=width - 1)
-        self.table, self.width = KeyedTable(self.spark, table, LOOKBACK_SCHEMA, ["series_id"]), width
+def lookback_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, LOOKBACK_SCHEMA, F.pmod(F.hash("series_id"), F.lit(LOOKBACK_BUCKETS)))
 
-    def extend(self, series: Timeline) -> Timeline:
-        width, is_last = self.width, F.col("idx") == F.col("length") - 1
 
-        def compute(anchors: Anchors) -> dict[str, np.ndarray]:
-            return {"padded": anchors.windows(PRIMARY_METRIC, width)}
+def baseline_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, BASELINE_SCHEMA, F.col("day"))
 
-        windowed = with_lookback(series, compute, "padded array<double>", before=width - 1, where=is_last)
-        return windowed.where(F.col("fresh"))
 
-    def emit(self, ledger: DataFrame, step: int) -> None:
-        windows = ledger.where(F.isnotnull("padded")).select(
+class LookbackStream(OrderedStream):
+    """Keeps a table with one row per series: its last ``width`` values, and whether there are that many."""
+
+    def __init__(self, feed: DataFrame, table: str, state_path: str, width: int = DEFAULTS.features.lookback) -> None:
+        super().__init__(feed, state_path, [PRIMARY_METRIC])
+        self.table, self.width = lookback_table(self.spark, table), width
+
+    def queries(self) -> Iterator[DataStreamWriter]:
+        size = F.least(F.size(PRIMARY_METRIC), F.lit(self.width))
+        blocks = self.blocks(context_rows=self.width - 1).where(F.col("fate") == ACCEPTED)
+        windows = blocks.select(
             "series_id",
-            F.col("idx").alias("last_idx"),
-            F.col("ts").alias("last_ts"),
-            F.filter("padded", lambda value: ~F.isnan(value)).alias("lookback"),
-            has_lookback(self.width).alias("ready"),
+            F.element_at("idx", -1).alias("last_idx"),
+            from_micros(F.element_at("ts", -1)).alias("last_ts"),
+            F.slice(PRIMARY_METRIC, -size, size).alias("lookback"),
+            (size == self.width).alias("ready"),
         )
-        if self.table.loads.get(self.id) != str(step):
-            self.table.upsert(windows, self.id, str(step))
+        yield self.merge("lookbacks", windows, self._upsert)
+
+    def _upsert(self, windows: DataFrame, stamp: str) -> None:
+        newest = windows.groupBy("series_id").agg(F.max_by(F.struct(*windows.columns), "last_idx").alias("window"))
+        self.table.upsert(newest.select("window.*"), ["series_id"])
 
 
 class FeatureStream(OrderedStream):
     """Appends the primary features of every reading that has a full lookback."""
 
     def __init__(self, feed: DataFrame, table: str, state_path: str, spec: FeatureSpec = DEFAULTS.features) -> None:
-        seeds = list(history_sums([PRIMARY_METRIC], spec))
-        super().__init__(feed, state_path, [PRIMARY_METRIC], reach(spec), seeds=seeds)
+        super().__init__(feed, state_path, [PRIMARY_METRIC])
         self.table, self.spec = table, spec
 
-    def extend(self, series: Timeline) -> Timeline:
-        return with_primary_features(series, self.spec, where=F.col("fresh")).where(F.col("fresh"))
-
-    def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(is_anchor(self.spec))
-        self.append_once(rows.select("series_id", "idx", "ts", *PRIMARY_FEATURES), self.table, step)
+    def queries(self) -> Iterator[DataStreamWriter]:
+        rows = _described(self, self.numbers, self.spec, *primary_computation(self.spec))
+        yield self.append("features", rows.select("series_id", "idx", "ts", *PRIMARY_FEATURES), self.table)
 
 
 class ExtraFeatureStream(OrderedStream):
@@ -118,32 +112,37 @@ class ExtraFeatureStream(OrderedStream):
         spec: FeatureSpec = DEFAULTS.features,
         metrics: Sequence[str] = EXTRA_METRICS,
     ) -> None:
-        seeds = list(history_sums(metrics, spec))
-        super().__init__(feed, state_path, [PRIMARY_METRIC, *metrics], reach(spec), seeds=seeds)
+        super().__init__(feed, state_path, [PRIMARY_METRIC, *metrics])
         self.table, self.spec, self.metrics = table, spec, metrics
 
-    def extend(self, series: Timeline) -> Timeline:
-        return with_extra_features(series, self.metrics, self.spec, where=F.col("fresh")).where(F.col("fresh"))
-
-    def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.where(is_anchor(self.spec))
-        self.append_once(one_row_per_metric(rows, self.metrics), self.table, step)
+    def queries(self) -> Iterator[DataStreamWriter]:
+        rows = _described(self, self.metrics, self.spec, *extra_computation(self.metrics, self.spec))
+        yield self.append("features", one_row_per_metric(rows, self.metrics), self.table)
 
 
 class MovingAverageStream(OrderedStream):
     """Appends each reading's moving averages over the series' whole history. It remembers one row per series."""
 
     def __init__(self, feed: DataFrame, table: str, state_path: str, spec: FeatureSpec = DEFAULTS.features) -> None:
-        seeds = list(fading_sums([PRIMARY_METRIC], spec))
-        super().__init__(feed, state_path, [PRIMARY_METRIC], context_rows=1, seeds=seeds)
+        super().__init__(feed, state_path, [PRIMARY_METRIC])
         self.table, self.spec = table, spec
 
-    def extend(self, series: Timeline) -> Timeline:
-        return with_moving_averages(series, self.spec).where(F.col("fresh"))
+    def queries(self) -> Iterator[DataStreamWriter]:
+        compute, schema = moving_average_computation(PRIMARY_METRIC, self.spec)
+        blocks = self.blocks(context_rows=0, running=running_sums(fading_sums(self.numbers, self.spec)))
+        averaged = with_computed(blocks, lambda _: compute, schema, lambda rows: np.ones(len(rows["idx"]), bool))
+        rows = rows_of(averaged.where(F.col("fate") == ACCEPTED))
+        shown = rows.select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
+        yield self.append("averages", shown, self.table)
 
-    def emit(self, ledger: DataFrame, step: int) -> None:
-        rows = ledger.select("series_id", "idx", "ts", "ema_fast", "ema_slow", "divergence")
-        self.append_once(rows, self.table, step)
+
+def _described(
+    stream: OrderedStream, metrics: Sequence[str], spec: FeatureSpec, compute: Compute, schema: str
+) -> DataFrame:
+    """The live readings that have a full lookback, with what is computed from the features of ``metrics``."""
+    blocks = stream.blocks(reach(spec), running_sums(history_sums(metrics, spec)))
+    described = with_computed(blocks, lambda _: compute, schema, lambda rows: rows["idx"] >= spec.lookback - 1)
+    return rows_of(described).where(is_anchor(spec))
 
 
 class BaselineStream(Stream):
@@ -154,13 +153,13 @@ class BaselineStream(Stream):
     """
 
     def __init__(self, feed: DataFrame, table: str, state_path: str, lateness: timedelta = ALLOWED_LATENESS) -> None:
-        super().__init__(feed, state_path)
-        self.table, self.lateness = table, lateness
+        super().__init__(feed.sparkSession, state_path)
+        self.feed, self.table, self.lateness = feed, baseline_table(self.spark, table), lateness
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = DailyTable(self.spark, self.table, BASELINE_SCHEMA)
-        if table.loads.get(self.id) == str(batch_id):
-            return
+    def queries(self) -> Iterator[DataStreamWriter]:
+        yield self.merge("baselines", self.feed, self.add_batch)
+
+    def add_batch(self, batch: DataFrame, stamp: str) -> None:
         late, finite = is_late(self.lateness), is_finite(PRIMARY_METRIC)
         value = F.when(~late & finite, F.col(PRIMARY_METRIC))
         arrived = checkpoint(
@@ -172,13 +171,16 @@ class BaselineStream(Stream):
                 F.stddev_samp(value).alias("day_std"),
             )
         )
-        days = arrived.agg(F.collect_set("day")).first()[0]
+        days = self.table.partitions_of(arrived)
+        stored = self.table.read(days)
+        if not days or not stored.where(F.col("stamp") == stamp).isEmpty():
+            return
 
         # The squared deviations of a day are those within its two parts, and those of their means from the pooled one.
         size, mean, same_day = F.col("accepted"), F.col("day_mean"), Window.partitionBy("series_id", "day")
         within, between = (size - 1) * F.zeroifnull("day_std") ** 2, size * (mean - F.col("pooled")) ** 2
-        merged = (
-            table.read(days)
+        self.table.replace(
+            stored.drop("stamp")
             .unionByName(arrived)
             .withColumn("pooled", F.try_divide(F.sum(size * mean).over(same_day), F.sum(size).over(same_day)))
             .groupBy("series_id", "day")
@@ -186,37 +188,50 @@ class BaselineStream(Stream):
                 *(F.sum(name).alias(name) for name in ("accepted", "late", "missing")),
                 F.max("pooled").alias("day_mean"),
                 F.sqrt(F.try_divide(F.sum(within + between), F.sum(size) - 1)).alias("day_std"),
+                F.lit(stamp).alias("stamp"),
             )
         )
-        table.update(days, merged, self.id, str(batch_id))
 
 
 class FleetFileStream(Stream):
     """Appends the typed rows of each new file in a folder to a table, once. Files must land whole.
 
-    Files with names that Spark hides are looked for at every start and with every batch, and are read from copies.
+    Spark does not see files whose names start with an underscore or a dot. Their names go into a feed of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str, state_path: str) -> None:
-        self.folder, self.table, self.copies = folder, table, f"{state_path}/hidden-files"
-        storage.make_folder(spark, self.copies)
-        landed = spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(folder, lineSep="\n")
-        copied = spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(self.copies, lineSep="\n")
-        super().__init__(csv_lines(landed).union(csv_lines(copied, COPY_PREFIX)), state_path)
-
-    def start(self, **trigger: Any) -> StreamingQuery:
-        copy_hidden_files(self.spark, self.folder, self.copies)
-        return super().start(**trigger)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = accepted_rows(batch, FLEET_FIELDS)
-        self.append_once(rows.select(StructType.fromDDL(FLEET_SCHEMA).names), self.table, batch_id)
-        copy_hidden_files(self.spark, self.folder, self.copies)
+        super().__init__(spark, state_path)
+        self.folder, self.table, self._listing_path = folder, table, f"{state_path}/hidden-files"
+        storage.make_folder(spark, self._listing_path)
+        listing = spark.read.schema(LISTING_SCHEMA).parquet(self._listing_path, recursiveFileLookup=True)
+        self._listed = {row.source for row in listing.collect()}
+
+    def reload(self) -> bool:
+        new = {uri: size for uri, size in hidden_files(self.spark, self.folder).items() if uri not in self._listed}
+        if new:
+            deliver(small_table(self.spark, new.items(), LISTING_SCHEMA), self._listing_path)
+            self._listed.update(new)
+        return False
+
+    def queries(self) -> Iterator[DataStreamWriter]:
+        landed = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(self.folder, lineSep="\n")
+        hidden = open_feed(self.spark, self._listing_path, LISTING_SCHEMA)
+        yield self.merge("files", csv_lines(landed).union(listed_lines(hidden)), self._load)
+
+    def _load(self, lines: DataFrame, stamp: str) -> None:
+        """Lines find their headers by a join within the batch, so each batch is published as a folder of its own."""
+        folder = f"{self.table}/batch={stamp}"
+        if not storage.exists(self.spark, folder):
+            rows = accepted_rows(lines, FLEET_FIELDS).select(StructType.fromDDL(FLEET_SCHEMA).names)
+            with storage.publishing(self.spark, folder) as staging:
+                rows.write.mode("append").parquet(staging)
 
 
 def read_fleet_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows that a ``FleetFileStream`` has loaded; none before the first file has landed."""
-    return read_appended(spark, table) if storage.exists(spark, table) else small_table(spark, [], FLEET_SCHEMA)
+    if not storage.children(spark, table, "batch="):
+        return small_table(spark, [], FLEET_SCHEMA)
+    return spark.read.parquet(table).drop("batch")
 
 
 # Ready-made queries over a folder of tables
@@ -228,7 +243,7 @@ def stream_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream")
     table, state = f"{root}/table", f"{root}/state"
     replay(readings, f"{root}/feed", lambda feed: LookbackStream(feed, table, state))
-    return read_table(spark, table)
+    return lookback_table(spark, table).read()
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +252,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream")
     table, state = f"{root}/table", f"{root}/state"
     replay(readings, f"{root}/feed", lambda feed: FeatureStream(feed, table, state, SERVING.features))
-    return read_appended(spark, table)
+    return spark.read.parquet(table)
 
 
 def stream_extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +261,7 @@ def stream_extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream")
     table, state = f"{root}/table", f"{root}/state"
     replay(readings, f"{root}/feed", lambda feed: ExtraFeatureStream(feed, table, state, SERVING.features))
-    return read_appended(spark, table)
+    return spark.read.parquet(table)
 
 
 def stream_history_ema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +270,7 @@ def stream_history_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream")
     table, state = f"{root}/table", f"{root}/state"
     replay(readings, f"{root}/feed", lambda feed: MovingAverageStream(feed, table, state))
-    return read_appended(spark, table)
+    return spark.read.parquet(table)
 
 
 def stream_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +279,7 @@ def stream_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream")
     table, state = f"{root}/table", f"{root}/state"
     replay(readings, f"{root}/feed", lambda feed: BaselineStream(feed, table, state))
-    return read_table(spark, table)
+    return baseline_table(spark, table).read().drop("stamp")
 
 
 def stream_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ Every update is one atomic step, and doing it twice changes nothing.
 """
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,43 +22,43 @@ from earlywarn.config import (
 from earlywarn.evaluation import calibrate, sweep
 from earlywarn.labels import first_with_enough, with_zscores
 from earlywarn.scaling import join_lookup, salt_of
-from earlywarn.storage import DailyTable, checkpoint, read_table, replace_table, scratch_folder, scratch_path
+from earlywarn.storage import PartitionedTable, checkpoint, read_table, replace_table, scratch_folder, scratch_path
 from earlywarn.thresholds import latest_saves, logged_cases
 from earlywarn.timeline import Timeline, blank_missing
 
 # ``action`` is what last happened to a label, 'inserted' or 'updated', and ``version`` that of the table when it did.
 LABEL_SCHEMA = """reading_id bigint, series_id string, ts timestamp_ntz, value double, day date,
-    z double, label int, action string, version int"""
+    z double, label int, rule string, action string, version int"""
 
 
 def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     """Merge readings into a history with one row per series and time, and return it.
 
     Each date of arrival is one load, and loads are merged oldest first. The latest arrival wins, then the highest
-    ``reading_id``, even if its value is missing. A load rewrites only the days that it has readings for, and one that
-    was merged before is skipped, so a stopped run resumes where it was.
+    ``reading_id``, even if its value is missing. A load rewrites only the days that it changes. One that was merged
+    before changes none, so a stopped run can simply be repeated.
     """
     spark = deliveries.sparkSession
     rows = blank_missing(deliveries).withColumn("day", F.col("ts").cast("date"))
-    history = DailyTable(spark, history_path, rows.schema.toDDL())
+    history = PartitionedTable(spark, history_path, rows.schema.toDDL(), F.col("day"))
     loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
-    fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*deliveries.columns).cast("decimal(20,0)")))
-    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm.
-    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"))
+    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm. A stored row has no
+    # load, and wins against its own copy.
+    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"), "load")
 
     # Sorting the deliveries into loads once lets each merge read its own load alone.
     with scratch_folder(spark, "loads") as staging:
         loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
         staged = spark.read.schema(loads.schema).parquet(staging)
-        for load, days, content in sorted(staged.groupBy("load").agg(F.collect_set("day"), fingerprint).collect()):
-            if history.loads.get(load.isoformat()) != content:
-                merged = (
-                    history.read(days)
-                    .unionByName(staged.where(F.col("load") == load).drop("load"))
-                    .withColumn("rank", F.row_number().over(best_first))
-                    .where(F.col("rank") == 1)
-                )
-                history.update(days, merged.drop("rank"), load.isoformat(), content)
+        for load, days in sorted(staged.groupBy("load").agg(F.collect_set("day")).collect()):
+            merged = (
+                history.read(days)
+                .unionByName(staged.where(F.col("load") == load), allowMissingColumns=True)
+                .withColumn("rank", F.row_number().over(best_first))
+                .where(F.col("rank") == 1)
+            )
+            if changed := merged.where(F.isnotnull("load")).agg(F.collect_set("day")).first()[0]:
+                history.replace(merged.where(F.col("day").isin(changed)))
     return history.read().drop("day")
 
 
@@ -71,9 +70,10 @@ def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule =
     tallies per series and day stands in for the history. Readings that are stored already change nothing.
     """
     spark, day = new_readings.sparkSession, F.col("day")
-    table = DailyTable(spark, labels_path, LABEL_SCHEMA)
-    if table.loads.get("rule", repr(rule)) != repr(rule):
-        raise ValueError(f"the labels at {labels_path} were made by {table.loads['rule']}")
+    table = PartitionedTable(spark, labels_path, LABEL_SCHEMA, day)
+    made_by = table.read().select("rule").first()
+    if made_by and made_by.rule != repr(rule):
+        raise ValueError(f"the labels at {labels_path} were made by {made_by.rule}")
     delivered = blank_missing(new_readings).select(
         "reading_id", "series_id", "ts", PRIMARY_METRIC, F.col("ts").cast("date").alias("day")
     )
@@ -130,26 +130,28 @@ def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule =
     rows = table.read(days).join(rescored, "reading_id", "left_anti").unionByName(rescored.drop("stored_z"))
     label = F.when(F.isnull("z_cut"), F.col("label")).when(F.abs("z") > F.col("z_cut"), 1).otherwise(0)
     action = F.when(F.isnull("label"), "inserted").when(F.col("label") != label, "updated")
-    version = F.when(action.isNull(), F.col("version")).otherwise(table.version + 1)
+    next_version = max(storage.versions(spark, labels_path), default=0) + 1
+    version = F.when(action.isNull(), F.col("version")).otherwise(next_version)
     updated = join_lookup(rows, cuts, "series_id", salt_of("ts")).withColumns(
-        {"label": label, "action": F.coalesce(action, "action"), "version": version}
+        {"label": label, "rule": F.lit(repr(rule)), "action": F.coalesce(action, "action"), "version": version}
     )
-    table.update(days, updated.select(stored.columns), "rule", repr(rule))
+    table.replace(updated)
     return table.read()
 
 
-def _current_tallies(table: DailyTable, path: str, rule: LabelRule) -> DataFrame:
+def _current_tallies(labels: PartitionedTable, path: str, rule: LabelRule) -> DataFrame:
     """Per series and day of a label table, its ``n_rows`` and those beyond each cut. Changed days are counted anew."""
     beyond = [F.count_if(F.abs("z") > cut).alias(f"beyond_{place}") for place, cut in enumerate(rule.cuts)]
+    written = storage.partition_versions(labels.spark, labels.path)
 
-    def counted(days: Collection[date]) -> DataFrame:
-        return table.read(days).groupBy("series_id", "day").agg(F.count("*").alias("n_rows"), *beyond)
+    def counted(days: Collection[str]) -> DataFrame:
+        counts = labels.read(days).groupBy("series_id", "day").agg(F.count("*").alias("n_rows"), *beyond)
+        return counts.withColumn("as_of", F.lit(max(written.values(), default=0)))
 
-    none = counted([])
-    tallies = DailyTable(none.sparkSession, path, none.schema.toDDL())
-    counted_version = int(tallies.loads.get("labels", 0))
-    if changed := [date.fromisoformat(day) for day, version in table.days.items() if version > counted_version]:
-        tallies.update(changed, counted(changed), "labels", str(table.version))
+    tallies = PartitionedTable(labels.spark, path, counted([]).schema.toDDL(), F.col("day"))
+    as_of = tallies.read().agg(F.max("as_of")).first()[0] or 0
+    if changed := [day for day, version in written.items() if version > as_of]:
+        tallies.replace(counted(changed))
     return tallies.read()
 
 

@@ -9,7 +9,7 @@ from earlywarn.inference import latest_risk, recent_inference_report
 from earlywarn.models.bundles import load_bundle
 from earlywarn.results_sql import FLEET_LABEL_PROFILE
 from earlywarn.storage import read_table
-from earlywarn.streaming.ordered import deliver, read_appended
+from earlywarn.streaming.jobs import deliver
 from earlywarn.streaming.results_sql import STREAM_INFERENCE_ALERTS
 from tests.building import SMALL, host_with_precursors, readings
 from tests.comparing import assert_same_rows, run_sql
@@ -31,7 +31,7 @@ def test_retraining_and_serving_share_only_the_bundle(spark, tmp_path):
         main([*serve, f"--feed={tmp_path}/poor-feed"])
     deliver(rows, f"{tmp_path}/feed")
     assert main([*serve, f"--feed={tmp_path}/feed"]) == 0
-    assert read_appended(spark, f"{tmp_path}/alerts").count() > 10
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() > 10
 
 
 def test_inference_reads_the_recalibrated_thresholds(spark, tmp_path, odd_dir):
@@ -64,7 +64,7 @@ def test_serving_a_stored_model_equals_its_query(spark, tmp_path, small_data_dir
     paths = [f"--{option}={tmp_path}/{option}" for option in ("feed", "alerts", "state")]
     assert main(["serve", "--finish", *paths, *stored_model(small_data_dir)]) == 0
     expected = run_sql(STREAM_INFERENCE_ALERTS, small_data_dir)
-    assert_same_rows(read_appended(spark, f"{tmp_path}/alerts").select(expected.column_names), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/alerts").select(expected.column_names), expected)
 
 
 def test_profiling_a_real_folder_equals_its_query(spark, tmp_path, small_data_dir):

@@ -3,6 +3,7 @@ import math
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from earlywarn.csv_files import (
@@ -47,13 +48,22 @@ def test_a_folder_of_plain_files(spark, tmp_path):
 
 
 def test_files_that_spark_hides_are_read_and_checked(spark, tmp_path):
-    names = [".c.csv", "_b 1%.csv", "a.csv"]
+    names = [".c.csv", ".csv", "_b 1%+#.csv", "a.csv"]
     folder = folder_of(tmp_path, dict.fromkeys([*names, "_SUCCESS"], FILES["readme.txt"]))
     assert sorted(row.series_id for row in read_metric_files(spark, folder).rows.collect()) == names
     checked = validate_files(numbered_lines(spark, folder), f"{tmp_path}/quarantine")
     assert dict(checked.select("file_name", "accepted").collect()) == dict.fromkeys(names, 1)
 
 
+@pytest.mark.parametrize("split_bytes", [25, 700])
+def test_tasks_read_a_hidden_file_in_splits_as_spark_reads_a_plain_one(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("earlywarn.csv_files.HIDDEN_SPLIT_BYTES", split_bytes)
+    lines = ["\ufefftimestamp,value\r", *(f"{START},{place}" for place in range(120)), "", "é" * 900, "", "last"]
+    folder = folder_of(tmp_path, dict.fromkeys(["_a.csv", "a.csv"], "\n".join(lines)))
+    found = sorted(numbered_lines(spark, folder).collect())
+    assert [row[1:] for row in found[: len(lines)]] == [row[1:] for row in found[len(lines) :]]
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_its_order(spark, tmp_path, any_layout):
     lines = [f"{place % 2},{place},{START - place * STEP}" for place in range(300)]
     folder = folder_of(tmp_path, {"a.csv": "\n".join(["label,value,timestamp", *lines])})

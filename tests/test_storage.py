@@ -10,9 +10,7 @@ from earlywarn import storage
 from earlywarn.config import CPU_READINGS, LabelRule
 from earlywarn.labels import with_labels
 from earlywarn.storage import (
-    DailyTable,
-    KeyedTable,
-    OwnFolders,
+    PartitionedTable,
     current_path,
     current_version,
     next_version,
@@ -24,7 +22,7 @@ from earlywarn.storage import (
     small_table,
 )
 from earlywarn.timeline import order_readings
-from earlywarn.upkeep import LABEL_SCHEMA, merge_deliveries, refresh_labels, upsert_threshold_table
+from earlywarn.upkeep import merge_deliveries, refresh_labels, upsert_threshold_table
 from tests.building import START, readings
 from tests.comparing import assert_same_rows
 
@@ -62,14 +60,19 @@ def test_publishing_never_overwrites(spark, tmp_path):
     assert not list((tmp_path / "taken").iterdir())
 
 
-def test_a_job_clears_up_only_its_own_folders(spark, tmp_path):
-    (tmp_path / "step-0").mkdir()
-    own = OwnFolders(spark)
-    for step in (1, 2, 3):
-        with own.publishing(f"{tmp_path}/step-{step}"):
-            pass
-    own.keep_newest(1)
-    assert storage.children(spark, str(tmp_path), "step-") == ["step-0", "step-3"]
+def test_a_job_clears_up_only_its_own_versions_and_only_replaced_ones(spark, tmp_path):
+    def table():
+        return PartitionedTable(spark, str(tmp_path), "id bigint", F.col("id") % 2)
+
+    table().replace(spark.range(1))
+    own = table()
+    own.replace(spark.range(2))
+    for number in range(2, 12, 2):
+        own.replace(spark.range(number, number + 1))
+    assert storage.versions(spark, str(tmp_path)) == [1, 2, 5, 6, 7]
+    assert sorted(read_table(spark, str(tmp_path)).collect()) == [(1,), (10,)]
+    own.replace(spark.range(0), emptied=[1])
+    assert own.read().collect() == [(10,)]
 
 
 def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, tmp_path):
@@ -86,8 +89,7 @@ def test_merging_resumes_repeats_harmlessly_and_leaves_other_days_alone(spark, t
         merged = merge_deliveries(deliveries, history)
         assert dict(merged.select("reading_id", "value").collect()) == {0: None, 3: 3.0}
         assert current_version(spark, history) == 4
-    rewritten = storage.children(spark, f"{current_path(spark, history)}/rows", "folder=")
-    assert rewritten == [f"folder={START.date()}"]
+    assert storage.children(spark, current_path(spark, history), "part=") == [f"part={START.date()}"]
 
     replayed = merge_deliveries(small_table(spark, rows[:1], CPU_READINGS), history)
     assert_same_rows(replayed, merged)
@@ -103,7 +105,7 @@ def test_new_readings_can_change_old_labels_and_a_repeat_publishes_nothing(spark
     refreshed = refresh_labels(rows.where(is_new), table, rule)
     changes = refreshed.where(F.col("version") == 2).select("reading_id", "label", "action").collect()
     assert sorted(map(tuple, changes)) == [(9, 0, "updated"), (700, 1, "inserted")]
-    assert [version for _, version in sorted(DailyTable(spark, table, LABEL_SCHEMA).days.items())] == [2, 1, 1, 2]
+    assert [version for _, version in sorted(storage.partition_versions(spark, table).items())] == [2, 1, 1, 2]
     assert_same_rows(refresh_labels(rows, table, rule), refreshed)
     assert storage.versions(spark, table) == [1, 2]
     with pytest.raises(ValueError, match="window=20"):
@@ -123,13 +125,13 @@ def test_refreshed_labels_equal_a_full_relabelling(spark, tmp_path):
     assert_same_rows(stored.select(shown), with_labels(order_readings(rows), rule).rows.select(shown))
 
 
-def test_a_keyed_table_keeps_the_newest_row_across_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "MERGE_EVERY", 2)
-    table = KeyedTable(spark, str(tmp_path), "id bigint, round int", ["id"])
+def test_an_upsert_keeps_the_newest_row_and_rewrites_only_its_partitions(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, turn int", F.floor(F.col("id") / 3))
     for number in range(6):
-        table.upsert(spark.range(number, number + 2).withColumn("round", F.lit(number)), "test", str(number))
+        table.upsert(spark.range(number, number + 2).withColumn("turn", F.lit(number)), ["id"])
+    table.upsert(table.read().limit(0), ["id"])
     assert dict(read_table(spark, str(tmp_path)).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
-    assert storage.versions(spark, str(tmp_path)) == [3, 4, 5, 6]
+    assert storage.partition_versions(spark, str(tmp_path)) == {"0": 3, "1": 6, "2": 6}
 
 
 def test_an_upsert_builds_on_the_stored_table(spark, tmp_path):
