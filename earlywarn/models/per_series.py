@@ -3,23 +3,23 @@
 MLlib fits one model at a time, in hundreds of jobs, which a fleet of thousands of series cannot afford. These models
 are therefore grown from histograms, with Newton steps on the logistic loss (Friedman 2001; Chen and Guestrin 2016).
 
-A series of usual length is shuffled as narrow readings, and is featurised and fitted in one task. Long series stay in
-blocks, and all of them add up their histograms in the same passes. The sums are exact in any order, so both ways give
-the same trees. A sample's gradient and curvature travel as one complex number, so that one pass adds up both.
+Long series are binned and handed to ``levelwise``, where Spark grows all their trees in shared passes. Those are 500
+queries whatever the data, so a series of usual length takes an exit: it is shuffled as narrow readings, and is
+featurised and fitted in one task. The sums are exact in any order, so both ways give the same trees. In a task, a
+sample's gradient and curvature are one complex number, so that one pass adds up both.
 """
 
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlywarn.config import FEATURE_DECIMALS, STORED_MODELS, Settings, TreeParams, metrics_among
-from earlywarn.expressions import floor_div, floor_share
+from earlywarn.expressions import floor_share
 from earlywarn.features import (
     CHUNK_ROWS,
     Anchors,
@@ -33,28 +33,15 @@ from earlywarn.features import (
     with_lookback_per_series,
 )
 from earlywarn.models.bundles import Tree, leaf, logistic, prior_log_odds
+from earlywarn.models.levelwise import LEAST_GAIN, LOSS_UNIT, RIDGE, ROOT, grow_trees
 from earlywarn.samples import sample_count, sample_vectors
-from earlywarn.scaling import BLOCK_ROWS, FIT_ROWS
-from earlywarn.storage import arrow_schema, checkpoint, scratch_folder
+from earlywarn.scaling import BLOCK_ROWS, FIT_ROWS, tasks_for
+from earlywarn.storage import arrow_schema, checkpoint
 from earlywarn.timeline import Timeline
 
-# Added to the curvature of every node, which keeps the steps of nearly pure nodes finite.
-RIDGE = 1.0
-
-# Loss terms are whole multiples of this, so that sums of them up to a hundred million are never rounded.
-LOSS_UNIT = 2.0**-26
-
 # Values per histogram update: enough to hide the call's overhead, few enough to stay in the processor's cache.
 CHUNK_VALUES = 8_192
 
-# How many blocks' histograms are added up in one place.
-FAN_IN = 64
-
-ROOT = 1
-
-# What is known of a long series' model between two passes. Every block has the ``drafts``, the first also ``parents``.
-_GROWING = "series_id string, block bigint, blocks bigint, prior double, drafts binary, parents binary"
-
 
 def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     """One model for each series of ``mark_samples`` that has training samples: ``model_name``, ``metrics``, ``trees``.
@@ -75,8 +62,9 @@ def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     is_long = F.col("length") > FIT_ROWS.get(marked.spark)
     # Fitting costs far more per row than windows do, so it gets many more tasks.
     models = _fit_in_tasks(training.rows.where(~is_long).repartition(8 * marked.tasks, "series_id"), settings)
-    longest = training.rows.where(is_long).agg(F.max("length")).first()[0]
-    return models.unionByName(_fit_in_passes(training.where(is_long), longest, settings)) if longest else models
+    if training.rows.where(is_long).isEmpty():
+        return models
+    return models.unionByName(_fit_in_passes(training.where(is_long), settings))
 
 
 def _fit_in_tasks(training: DataFrame, settings: Settings) -> DataFrame:
@@ -105,110 +93,77 @@ def _fit_in_tasks(training: DataFrame, settings: Settings) -> DataFrame:
     return training.withColumns(unseeded).groupBy("series_id").applyInArrow(fit, STORED_MODELS)
 
 
-def _fit_in_passes(training: Timeline, longest: int, settings: Settings) -> DataFrame:
-    """Grow the trees of all series together, one level in each pass. The number of jobs does not depend on the fleet.
-
-    Tasks keep nothing between passes, so a lost executor costs only the tasks that it ran.
-    """
-    spark, params = training.spark, settings.trees
-    block_rows = BLOCK_ROWS.get(spark)
-    fits, blocks = _binned_blocks(training, block_rows, settings)
-    growing_schema, sums_schema = arrow_schema(_GROWING), arrow_schema(f"{_GROWING}, sums binary")
-    model_schema = arrow_schema(STORED_MODELS)
-
-    def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit in _one_by_one(batches):
-            prior, drafts = _begin(fit["size"], fit["positives"], params)
-            state = {"block": 0, "prior": prior, "drafts": _pickled(drafts), "parents": pickle.dumps({})}
-            yield pa.RecordBatch.from_pylist([fit | state], growing_schema)
-
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _one_by_one(batches):
-            targets = np.frombuffer(row["targets"], np.uint8)
-            codes = np.frombuffer(row["codes"], code_type(params.bins)).reshape(-1, len(targets))
-            sums = Block(codes, targets, row["prior"], params).measure(_unpickled(row["drafts"]))
-            yield pa.RecordBatch.from_pylist([row | {"sums": sums.tobytes()}], sums_schema)
-
-    def add_up(group: pa.Table) -> pa.Table:
-        rows = group.sort_by("block").to_pylist()
-        total = sum(np.frombuffer(row["sums"], complex) for row in rows)
-        return pa.Table.from_pylist([rows[0] | {"sums": total.tobytes()}], sums_schema)
-
-    def split_nodes(group: pa.Table) -> pa.Table:
-        (row,) = add_up(group).to_pylist()
-        drafts, parents = _unpickled(row["drafts"]), pickle.loads(row["parents"])
-        if drafts[-1].wanted:
-            parents = grow(drafts, parents, np.frombuffer(row["sums"], complex), params)
-        state = {"drafts": _pickled(drafts), "parents": pickle.dumps(parents)}
-        return pa.Table.from_pylist([row | state], growing_schema)
-
-    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit in _one_by_one(batches):
-            cuts = np.frombuffer(fit["cuts"]).reshape(-1, params.bins - 1)
-            trees = finished_trees(_unpickled(fit["drafts"]), cuts, fit["prior"])
-            yield pa.record_batch([[fit["series_id"]], [fit["metrics"]], [trees]], schema=model_schema)
-
-    growing = fits.drop("cuts").mapInArrow(begin, _GROWING)
-    with scratch_folder(spark, "growing-trees") as folder:
-        for number in range(params.trees * params.depth):
-            # Each pass reads the table of the one before, so two tables take turns.
-            path = f"{folder}/{number % 2}"
-            (
-                growing.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .withColumn("parents", F.when(F.col("block") == 0, F.col("parents")))
-                .write.parquet(path, mode="overwrite")
-            )
-            copies = spark.read.schema(_GROWING).parquet(path)
-            sums = blocks.join(copies, ["series_id", "block"]).mapInArrow(measure, f"{_GROWING}, sums binary")
-            merged = FAN_IN
-            while merged * block_rows < longest:
-                sums = sums.groupBy("series_id", floor_div(F.col("block"), merged)).applyInArrow(add_up, sums.schema)
-                merged *= FAN_IN
-            growing = sums.groupBy("series_id").applyInArrow(split_nodes, _GROWING)
-        grown = growing.select("series_id", "prior", "drafts").join(fits, "series_id")
-        return checkpoint(grown.mapInArrow(finish, STORED_MODELS))
-
-
-def _binned_blocks(training: Timeline, block_rows: int, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Each series' counts and ``cuts``, and its samples in blocks at half a byte per feature."""
+def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
+    """Grow the trees of all series together. The number of jobs does not depend on the fleet."""
     spec, params, known = settings.features, settings.trees, metrics_among(training.columns)
-    cut_schema = "series_id string, metrics array<string>, cuts binary"
-    block_schema = "series_id string, block bigint, codes binary, targets binary"
 
     def find_cuts(drawn: pa.Table) -> pa.Table:
         metrics = [metric for metric in known if not drawn[metric].null_count]
         cuts = quantile_cuts(pc.list_flatten(drawn["features"]).to_numpy().reshape(len(drawn), -1), params.bins)
-        return pa.table({"series_id": drawn["series_id"][:1], "metrics": [metrics], "cuts": [cuts.tobytes()]})
-
-    def encoder(fit: pa.Table) -> Compute:
-        metrics, cuts = fit["metrics"][0].as_py(), np.frombuffer(fit["cuts"][0].as_py()).reshape(-1, params.bins - 1)
-        return lambda anchors: {"codes": encode(feature_matrix(anchors, metrics, spec), cuts).view(np.uint8)}
-
-    def pack(rows: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(rows["codes"].to_numpy()), code_type(params.bins)).reshape(len(rows), -1)
-        packed = {"codes": [codes.T.tobytes()], "targets": [bytes(rows["target"].to_pylist())]}
-        return pa.table({"series_id": rows["series_id"][:1], "block": rows["block"][:1], **packed})
-
-    drawn = sample_vectors(training, settings, F.col("sets_borders")).select("series_id", *known, "features")
-    counts = training.where(F.col("trains")).aggregate(size=F.count("*"), positives=F.sum("target"))
+        return pa.table({"series_id": drawn["series_id"][:1], "metrics": [metrics], "cuts": [cuts.tolist()]})
+
+    def binner(fit: pa.Table) -> Compute:
+        metrics, cuts = fit["metrics"][0].as_py(), np.array(fit["cuts"][0].as_py())
+        return lambda anchors: {"bins": to_bins(feature_matrix(anchors, metrics, spec), cuts).view(np.int8)}
+
+    size, positives = F.col("size"), F.col("positives")
+    described = {
+        "series": F.monotonically_increasing_id(),
+        "blocks": F.ceil(size / BLOCK_ROWS.get(training.spark)),
+        "prior": F.log((positives * params.positive_weight + 0.5) / (size - positives + 0.5)),
+    }
     fits = checkpoint(
-        drawn.groupBy("series_id")
-        .applyInArrow(find_cuts, cut_schema)
-        .join(counts, "series_id")
-        .withColumn("blocks", F.ceil(F.col("size") / block_rows))
-    )
-    sums = history_sums(known, spec)
-    encoded = with_lookback_per_series(
-        training, fits, encoder, "codes binary", before=reach(spec), where=F.col("trains"), sums=sums
+        sample_vectors(training, settings, F.col("sets_borders"))
+        .select("series_id", *known, "features")
+        .groupBy("series_id")
+        .applyInArrow(find_cuts, "series_id string, metrics array<string>, cuts array<array<double>>")
+        .join(training.where(F.col("trains")).aggregate(size=F.count("*"), positives=F.sum("target")), "series_id")
+        .withColumns(described)
     )
-    blocks = checkpoint(
-        encoded.rows.where(F.col("trains"))
-        .select("series_id", floor_div(F.col("idx") - spec.lookback + 1, block_rows).alias("block"), "codes", "target")
-        .repartition(training.tasks, "series_id", "block")
-        .groupBy("series_id", "block")
-        .applyInArrow(pack, block_schema)
+
+    # With one class there is nothing to split, and the prior is the whole model.
+    growing = checkpoint(fits.where((positives > 0) & (positives < size)).select("series_id", "size", *described))
+    block = (F.col("idx") % F.col("blocks")).alias("block")
+    binned = with_lookback_per_series(
+        training.attach(growing),
+        fits.select("series_id", "metrics", "cuts"),
+        binner,
+        "bins array<tinyint>",
+        before=reach(spec),
+        where=F.col("trains") & F.isnotnull("series"),
+        sums=history_sums(known, spec),
+    ).rows.where(F.isnotnull("bins"))
+    samples = binned.select("series", block, "target", F.col("prior").alias("margin"), "bins")
+    buckets = tasks_for(training.spark, growing.agg(F.sum("size")).first()[0] or 0)
+    return _stored_models(grow_trees(samples, growing, params, buckets), fits)
+
+
+def _stored_models(nodes: DataFrame, fits: DataFrame) -> DataFrame:
+    """The nodes of ``grow_trees`` as a table of models. The first tree carries the prior."""
+
+    def stored(weight: Column, feature: Column, cut: Column, low: Column) -> Column:
+        fields = {"feature": feature, "cut": cut, "low": low, "high": low + 1, "weight": weight}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def stored_tree(tree: Column, number: Column) -> Column:
+        def stored_node(node: Column) -> Column:
+            low = F.nullifzero(F.array_position(tree["nodes"]["node"], 2 * node["node"])).cast("int") - 1
+            cut = F.get(F.get("cuts", node["feature"]), node["bin"])
+            weight = node["weight"] + F.when(number == 0, F.col("prior")).otherwise(0.0)
+            return stored(weight, node["feature"], cut, low)
+
+        return F.struct(F.transform(tree["nodes"], stored_node).alias("nodes"))
+
+    grown = (
+        nodes.groupBy("series", "tree")
+        .agg(F.sort_array(F.collect_list(F.struct("node", "weight", "feature", "bin"))).alias("nodes"))
+        .groupBy("series")
+        .agg(F.sort_array(F.collect_list(F.struct("tree", "nodes"))).alias("trees"))
     )
-    return fits, blocks
+    none = F.lit(None).cast("int")
+    constant = F.array(F.struct(F.array(stored(F.col("prior"), none, none.cast("double"), none)).alias("nodes")))
+    trees = F.coalesce(F.transform("trees", stored_tree), constant).alias("trees")
+    return fits.join(grown, "series", "left").select(F.col("series_id").alias("model_name"), "metrics", trees)
 
 
 class Draft(NamedTuple):
@@ -291,12 +246,18 @@ def quantile_cuts(vectors: np.ndarray, bins: int) -> np.ndarray:
     return np.array(cuts)
 
 
+def to_bins(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The bin of each feature of each sample: how many of the feature's cuts lie below it."""
+    bins = np.zeros(vectors.shape, np.uint8)
+    for border in cuts.T.copy():
+        bins += (vectors > border).view(np.uint8)
+    return bins
+
+
 def encode(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """One row per sample, with one code for the bins of every two features. That halves both bytes and counting."""
     width = cuts.shape[1] + 1
-    bins = np.zeros((len(vectors), len(cuts) + len(cuts) % 2), code_type(width))
-    for border in cuts.T.copy():
-        bins[:, : len(cuts)] += (vectors > border).view(np.uint8)
+    bins = np.pad(to_bins(vectors, cuts), [(0, 0), (0, len(cuts) % 2)]).astype(code_type(width))
     return bins[:, 0::2] * width + bins[:, 1::2]
 
 
@@ -365,18 +326,4 @@ def _best_split(low: np.ndarray, total: complex, members: float, params: TreePar
     gain *= np.minimum(low.imag, high.imag) >= total.imag * params.min_leaf_samples / members
     gain[:, -1] = 0
     best = divmod(int(gain.argmax()), params.bins)
-    return best if gain[best] > total.real**2 / (total.imag + RIDGE) + 1e-9 else None
-
-
-def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    """Rows of some megabytes each, of which only one is a Python object at a time."""
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
-def _pickled(drafts: Sequence[Draft]) -> bytes:
-    """As plain tuples, drafts can be read by executors that do not have this package."""
-    return pickle.dumps([tuple(draft) for draft in drafts])
-
-
-def _unpickled(content: bytes) -> list[Draft]:
-    return [Draft(*fields) for fields in pickle.loads(content)]
+    return best if gain[best] > total.real**2 / (total.imag + RIDGE) + LEAST_GAIN else None

@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from earlywarn.config import TreeParams
-from earlywarn.models import per_series
+from earlywarn.models import levelwise, per_series
 from earlywarn.models.bundles import Bundle, Forest, Model, leaf, load_bundle, read_model, save_bundle
 from earlywarn.models.per_series import fit_per_series
 from earlywarn.models.pooled import fit_pooled, trees_from_mllib
 from earlywarn.retraining import holdout_scores
 from earlywarn.samples import mark_samples
+from earlywarn.storage import scratch_table, small_table
 from earlywarn.thresholds import join_thresholds
 from earlywarn.timeline import order_readings
 from tests.building import NO_BROADCASTS, SMALL, blocks_of, configured, host_with_precursors, readings
@@ -104,8 +105,7 @@ def test_every_leaf_is_a_newton_step_on_the_errors_of_all_earlier_trees():
 
 
 @pytest.mark.parametrize("fit", [fit_per_series, fit_pooled])
-def test_no_size_limit_changes_a_score(spark, fit, monkeypatch):
-    monkeypatch.setattr(per_series, "FAN_IN", 4)
+def test_no_size_limit_changes_a_score(spark, fit):
     partly_flat = host_with_precursors(2, 3_000)
     partly_flat["value"][:1_000] = 0.3
     hosts = readings(spark, a=host_with_precursors(1, 14_000), b=partly_flat, c=host_with_precursors(3, 600))
@@ -119,6 +119,34 @@ def test_no_size_limit_changes_a_score(spark, fit, monkeypatch):
         assert own.score.rank(pct=True)[own.target == 1].mean() > 0.85
 
 
+def test_shared_passes_grow_the_very_trees_of_a_task(spark):
+    calm = host_with_precursors(3, 400) | {"label": [0] * 400}
+    cpu_only = {name: host_with_precursors(2, 500)[name] for name in ("value", "label")}
+    hosts, tuned = readings(spark, a=host_with_precursors(1), b=cpu_only, calm=calm), SMALL.with_trees(trees=3, depth=4)
+    nodes = []
+    for limits in ({}, blocks_of(300)):
+        with configured(spark, limits):
+            models = fit_per_series(mark_samples(order_readings(hosts), tuned).checkpoint(), tuned)
+            trees = models.select("model_name", F.size("metrics"), F.posexplode("trees.nodes").alias("tree", "nodes"))
+            nodes.append(trees.select("*", F.posexplode("nodes")).select(*trees.columns[:3], "pos", "col.*").toArrow())
+    assert_same_rows(*nodes, tolerance=1e-12)
+    assert nodes[0].num_rows > 50 and not spark.catalog.listTables(pattern="earlywarn_*")
+
+
+def test_a_pass_shuffles_the_trees_and_not_the_samples(spark, capsys):
+    series = small_table(spark, [(0, 2)], "series bigint, blocks bigint")
+    schema = "series bigint, node int, weight double, feature int, bin tinyint, is_smaller boolean"
+    nodes = small_table(spark, [(0, 1, 0.0, 1, 4, False), (0, 3, 0.0, 0, 0, False)], schema)
+    rows = [(0, 0, [0, 4]), (0, 1, [0, 5]), (0, 1, [1, 5])]
+    with configured(spark, NO_BROADCASTS), scratch_table(spark, "samples", levelwise.BLOCK, 4) as store:
+        samples = store(small_table(spark, rows, "series bigint, block bigint, bins array<tinyint>"))
+        routed = levelwise._Growth(series, SMALL.trees, 4).routed(samples, nodes)
+        assert sorted(row.node for row in routed.collect()) == [2, 6, 7]
+        routed.explain()
+    above_samples = capsys.readouterr().out.partition("FileScan")[0]
+    assert "ShuffledHashJoin" in above_samples and "Exchange" not in above_samples
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_long_series(spark):
     tuned, context, jobs = SMALL.with_trees(trees=1, depth=2), spark.sparkContext, []
     for size in (2, 20):
