@@ -17,21 +17,33 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn import correlation, csv_files, evaluation, experiments, inference, labels, retraining, upkeep
-from earlywarn.config import PRIMARY_METRIC, SPARK_TUNING, Settings, metrics_among
+from earlywarn import (
+    correlation,
+    csv_files,
+    evaluation,
+    experiments,
+    explanations,
+    gaps,
+    inference,
+    labels,
+    retraining,
+    upkeep,
+)
+from earlywarn.config import ALL_METRICS, PRIMARY_METRIC, SPARK_TUNING, Settings, metrics_among
 from earlywarn.models.bundles import Bundle, load_bundle, read_model
 from earlywarn.storage import read_input, replace_table
 from earlywarn.streaming.alerts import DebounceStream, OutcomeStream, inference_on_folder
 from earlywarn.streaming.features import BaselineStream, FleetFileStream
 from earlywarn.streaming.jobs import ALLOWED_LATENESS, Stream, feed_schema, open_feed
+from earlywarn.streaming.silences import LONGEST_PAUSE, SilenceStream
 from earlywarn.thresholds import latest_saves
 from earlywarn.timeline import order_finite, order_readings
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 # The modules that hold ready-made queries.
-TOPICS = """csv_files labels samples features thresholds evaluation alerts inference correlation profiles upkeep
-    retraining experiments streaming.features streaming.alerts""".split()
+TOPICS = """csv_files labels samples features thresholds evaluation alerts inference gaps correlation profiles upkeep
+    retraining explanations experiments streaming.features streaming.alerts streaming.silences""".split()
 
 
 def all_queries() -> dict[str, Query]:
@@ -44,6 +56,10 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def minutes(number: str) -> timedelta:
+    return timedelta(minutes=float(number))
+
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"required": True, "help": "folder of CSV files, one per series"},
     "--readings": {"required": True, "help": "Parquet table of readings, or a merged history"},
@@ -70,11 +86,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--feed": {"required": True, "help": "folder in which Parquet files land, in order of arrival"},
     "--alerts": {"required": True, "help": "table to append alerts to"},
     "--scores": {"help": "table to append all scores to"},
-    "--lateness": {
-        "type": lambda minutes: timedelta(minutes=float(minutes)),
-        "default": ALLOWED_LATENESS,
-        "help": "minutes that a reading may be late, and that all are held for",
-    },
+    "--lateness": {"type": minutes, "default": ALLOWED_LATENESS, "help": "minutes that a reading may be late"},
+    "--slot": {"type": minutes, "default": gaps.SLOT, "help": "minutes that one row stands for"},
+    "--longest-pause": {"type": minutes, "default": LONGEST_PAUSE, "help": "minutes that a metric may go unreported"},
+    "--metrics": {"nargs": "+", "default": ALL_METRICS, "help": "the metrics to watch"},
     "--state": {"required": True, "help": "folder for the stream's saved state"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'; otherwise catch up and stop"},
     "--finish": {"action": "store_true", "help": "the input has ended: release the readings that are held back"},
@@ -162,6 +177,21 @@ def current_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     return inference.current_risk(read_input(spark, args.readings), _bundle(spark, args, "window"))
 
 
+def alert_through_gaps(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score every reading, also where metrics are missing, and store the alerts."""
+    return gaps.alert_through_gaps(read_input(spark, args.readings), _bundle(spark, args), args.output)
+
+
+def explain_bundle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store which metrics drove a bundle's held-out alerts, and which features each of its models relies on."""
+    return explanations.explain_bundle(read_input(spark, args.readings), args.model, args.output)
+
+
+def resample(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store readings of any cadence as labelled slots of equal length, which retraining can read."""
+    return gaps.store_labelled_slots(read_input(spark, args.readings), args.output, args.slot, _settings(args))
+
+
 def merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered readings into the stored history."""
     return upkeep.merge_deliveries(read_input(spark, args.readings), args.output)
@@ -220,6 +250,12 @@ def track_baselines(spark: SparkSession, args: Namespace) -> None:
     _run(BaselineStream(feed, args.output, args.state, args.lateness), args)
 
 
+def watch_silences(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the hosts and metrics that have stopped reporting, and of when they came back."""
+    feed = open_feed(spark, args.feed, feed_schema(args.metrics))
+    _run(SilenceStream(feed, args.output, args.state, args.metrics, args.longest_pause, args.lateness), args)
+
+
 def ingest_files(spark: SparkSession, args: Namespace) -> None:
     """Append labelled CSV files to a table as they land."""
     _run(FleetFileStream(spark, args.input, args.output, args.state), args)
@@ -245,6 +281,9 @@ COMMANDS = {
     score: ("--readings", "--output", *MODEL),
     recent_alerts: ("--readings", *MODEL),
     current_risk: ("--readings", *MODEL),
+    alert_through_gaps: ("--readings", "--output", *MODEL),
+    explain_bundle: ("--readings", "--model", "--output"),
+    resample: ("--readings", "--output", "--slot", *TUNING),
     merge_deliveries: ("--readings", "--output"),
     refresh_labels: ("--readings", "--output", *TUNING),
     recalibrate: ("--readings", "--score-log", "--saves", "--thresholds", *TUNING),
@@ -255,6 +294,7 @@ COMMANDS = {
     watch_outcomes: ("--feed", "--output", "--lateness", *MODEL, *RUNNING),
     debounce: ("--feed", "--saves", "--alerts", "--scores", "--lateness", *TUNING, *RUNNING),
     track_baselines: ("--feed", "--output", "--lateness", *RUNNING),
+    watch_silences: ("--feed", "--output", "--metrics", "--longest-pause", "--lateness", *RUNNING),
     ingest_files: ("--input", "--output", *RUNNING),
     query: ("name", "--data-dir"),
 }
@@ -314,8 +354,8 @@ def _thresholds(spark: SparkSession, path: str) -> DataFrame:
 
 def _run(stream: Stream, args: Namespace) -> None:
     if args.every:
-        stream.start(processingTime=args.every).awaitTermination()
-    else:
-        stream.catch_up()
+        stream.run(args.every)
     if args.finish:
         stream.finish()
+    elif not args.every:
+        stream.catch_up()

@@ -647,6 +647,55 @@ SELECT series_id, count(*) AS ticks, max(abs(trained.ema_divergence - served.ema
 FROM {with_thresholds(_scoped("history"))} trained JOIN {_scoped("window")} served USING (series_id, idx)
 GROUP BY series_id"""
 
+
+def _features_through_gaps(metric: str, names: str) -> str:
+    """``series_id``, ``idx`` and the named features of ``kept`` as a list. Those that use a missing value are null."""
+    terms = f"(SELECT *, coalesce({metric}, 0) AS amount, ({metric} NOTNULL)::INT AS weight FROM kept)"
+    return f"""(
+        SELECT series_id, idx, lookback AS {metric}_lookback, [{names}]::DOUBLE[] AS {metric}_features
+        FROM (
+            SELECT series_id, idx, lookback, list_avg(whole) AS w_mean, list_stddev_pop(whole) AS w_std,
+                   list_min(whole) AS w_min, list_max(whole) AS w_max, if(whole NOTNULL, p95, NULL) AS w_p95,
+                   lookback[288] - lookback[288 - 71] AS velocity,
+                   list_avg(whole[277:288]) / (list_avg(whole) + 1e-8) AS ratio, hour(ts) AS hour_of_day,
+                   ema_divergence, coalesce(list_var_samp(lookback[265:288]), 0) AS rolling_var
+            FROM (
+                SELECT series_id, idx, sums.ts, list(sums.{metric}) OVER w AS lookback,
+                       if(count(sums.{metric}) OVER w = 288, lookback, NULL) AS whole,
+                       quantile_cont(sums.{metric}, 0.95) OVER w AS p95,
+                       last_value(
+                           if(sums.weight = 1, sums.ema_12 / weights.ema_12 - sums.ema_288 / weights.ema_288, NULL)
+                           IGNORE NULLS) OVER ({IN_ORDER}) AS ema_divergence
+                FROM {with_history_emas(terms, "amount")} sums
+                JOIN {with_history_emas(terms, "weight")} weights USING (series_id, idx)
+                WINDOW w AS {last(288)})
+            WHERE idx >= 287))"""
+
+
+_SCORES_THROUGH_GAPS = scores("(SELECT *, [coalesce(x, 0) FOR x IN inputs] AS features FROM gappy)", "multi")
+
+ALERT_THROUGH_MISSING_METRICS = f"""
+WITH kept AS MATERIALIZED {all_readings("host_readings", THREE_METRICS)},
+gappy AS MATERIALIZED (
+    SELECT series_id, idx, list_concat(value_lookback, value_features, ram_pct_features, network_in_features) AS inputs
+    FROM {_features_through_gaps("value", TEN_FEATURES)}
+    JOIN {_features_through_gaps("ram_pct", SIX_FEATURES)} USING (series_id, idx)
+    JOIN {_features_through_gaps("network_in", SIX_FEATURES)} USING (series_id, idx))
+SELECT series_id, idx, ts, (310 - list_count(inputs))::INT AS missing_inputs, score, threshold, streak,
+       streak >= 3 AS alert
+FROM {with_streaks(_SCORES_THROUGH_GAPS)} JOIN gappy USING (series_id, idx) JOIN kept USING (series_id, idx)"""
+
+RESAMPLE_AND_LABEL = f"""
+WITH filled AS (
+    SELECT series_id, time_bucket(INTERVAL 5 MINUTE, ts) AS slot_ts, count(*) AS readings, avg(value) AS value
+    FROM (SELECT DISTINCT * FROM cpu_readings WHERE isfinite(value)) GROUP BY ALL),
+slots AS (
+    SELECT series_id, unnest(generate_series(min(slot_ts), max(slot_ts), INTERVAL 5 MINUTE)) AS slot_ts
+    FROM filled GROUP BY series_id)
+SELECT series_id, idx, slot_ts, coalesce(readings, 0) AS readings, value, z_cut, label,
+       CASE WHEN idx + 6 < n THEN {incident_within(6)} END AS target
+FROM {labelled(numbered("slots LEFT JOIN filled USING (series_id, slot_ts)", "slot_ts"))}"""
+
 CADENCE_AUDIT = """
 WITH step AS (
     SELECT series_id, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series_id ORDER BY ts))) / 1e6 AS seconds

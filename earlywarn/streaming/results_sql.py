@@ -71,3 +71,13 @@ STREAM_FLEET_FILES = f"""
 SELECT file_name, count(*) AS n_rows, count(*) FILTER (label = 1) AS incidents,
        count(*) FILTER (value IS NULL) AS missing_values, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ({SCAN_FLEET_CSV}) GROUP BY file_name"""
+
+STREAM_SILENT_METRICS = f"""
+WITH report AS (
+    SELECT DISTINCT series_id, metric, ts AS last_ts
+    FROM (UNPIVOT {on_time("host_readings")} ON {", ".join(THREE_METRICS)} INTO NAME metric VALUE number)
+    WHERE isfinite(number))
+SELECT *, lead(last_ts) OVER (PARTITION BY series_id, metric ORDER BY last_ts) AS resumed_ts,
+       (epoch_us(coalesce(resumed_ts, (SELECT max(ts) FROM {on_time("host_readings")}))) - epoch_us(last_ts)) / 6e7
+           AS minutes
+FROM report QUALIFY minutes > 15"""

@@ -1,9 +1,8 @@
 import os
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Model, leaf, load
 from earlywarn.retraining import retrain_per_series, retrain_pooled
 from earlywarn.storage import read_table, small_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream, OutcomeStream
+from earlywarn.streaming.blocks import with_computed
 from earlywarn.streaming.features import (
     BaselineStream,
     FeatureStream,
@@ -23,15 +23,22 @@ from earlywarn.streaming.features import (
     LookbackStream,
     read_fleet_table,
 )
-from earlywarn.streaming.ordered import deliver, feed_schema, is_late, open_feed, read_appended, replay
+from earlywarn.streaming.jobs import deliver, feed_schema, in_deliveries, is_late, open_feed, replay
+from earlywarn.streaming.silences import SilenceStream
 from earlywarn.timeline import order_finite, order_readings
-from tests.building import SMALL, START, blocks_of, column, configured, host_with_precursors, readings
+from tests.building import SMALL, START, STEP, blocks_of, column, configured, host_with_precursors, readings
 from tests.comparing import assert_same_rows
 
-HOUR = timedelta(hours=1)
+HOUR, YEAR = timedelta(hours=1), timedelta(days=365)
 SCORES = [0.6, 0.7, 0.2, 0.5, 0.5, 0.9, 0.8, 0.1, 0.9]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def jumbled(rows):
     """Readings that arrive up to 70 minutes late, so that most are out of order and some are too late."""
     return rows.withColumn("arrived_at", F.col("ts") + F.make_dt_interval(mins=F.pmod(F.hash("reading_id"), F.lit(70))))
@@ -42,8 +49,14 @@ def hourly_scores(spark, places):
     return small_table(spark, rows, feed_schema(["score"]))
 
 
-def debouncer(spark, folder, kind=DebounceStream):
-    feed = open_feed(spark, f"{folder}/feed", feed_schema(["score"]))
+def prompt_scores(spark, first_id, first_time, count, series_id="a"):
+    """High scores five minutes apart, which arrive as they are taken."""
+    rows = [(first_id + n, series_id, first_time + n * STEP, 0.9, first_time + n * STEP) for n in range(count)]
+    return small_table(spark, rows, feed_schema(["score"]))
+
+
+def debouncer(spark, folder, kind=DebounceStream, **feed_options):
+    feed = open_feed(spark, f"{folder}/feed", feed_schema(["score"]), **feed_options)
     no_thresholds = small_table(spark, [], THRESHOLD_SCHEMA)
     return kind(feed, no_thresholds, f"{folder}/alerts", f"{folder}/state", f"{folder}/scores")
 
@@ -53,8 +66,7 @@ def constant_bundle(spark, log_odds, metrics=("value",), settings=SMALL):
 
 
 @pytest.mark.parametrize(("deliveries", "block_rows"), [(1, 1000), (6, 1000), (2, 40)])
-def test_streamed_features_equal_batch_ones_at_any_borders(spark, tmp_path, monkeypatch, deliveries, block_rows):
-    monkeypatch.setattr(storage, "MERGE_EVERY", 2)
+def test_streamed_features_equal_batch_ones_at_any_borders(spark, tmp_path, deliveries, block_rows):
     random = np.random.default_rng(1)
     quiet = [*random.random(30), *[None] * 140, *random.random(10)]
     rows = jumbled(readings(spark, a=random.random(180), quiet=quiet))
@@ -63,7 +75,31 @@ def test_streamed_features_equal_batch_ones_at_any_borders(spark, tmp_path, monk
         paths = f"{tmp_path}/table", f"{tmp_path}/state"
         replay(rows, f"{tmp_path}/feed", lambda feed: FeatureStream(feed, *paths, SMALL.features), deliveries)
     batch = with_primary_features(order_finite(rows.where(~is_late())), SMALL.features).rows.where(F.col("idx") >= 23)
-    assert_same_rows(read_appended(spark, paths[0]), batch.select("series_id", "idx", "ts", *PRIMARY_FEATURES), 1e-12)
+    assert_same_rows(spark.read.parquet(paths[0]), batch.select("series_id", "idx", "ts", *PRIMARY_FEATURES), 1e-12)
+
+
+def test_a_hot_series_is_computed_by_several_tasks(spark, tmp_path):
+    class Spreading(FeatureStream):
+        def queries(self):
+            def compute(anchors):
+                return {"x": anchors.at("value")}
+
+            blocks = with_computed(self.blocks(3), lambda _: compute, "x double", lambda rows: rows["idx"] >= 0)
+            sizes = blocks.select(F.spark_partition_id().alias("task"), "context", F.size("x").alias("size"))
+            yield self.append("sizes", sizes, self.table)
+
+    with configured(spark, blocks_of(10) | {"spark.sql.shuffle.partitions": "4"}):
+        paths = f"{tmp_path}/table", f"{tmp_path}/state"
+        replay(readings(spark, a=[1.0] * 300), f"{tmp_path}/feed", lambda feed: Spreading(feed, *paths), 1)
+    blocks = spark.read.parquet(paths[0]).collect()
+    assert sum(block.size - block.context for block in blocks) == 300
+    assert (len({block.task for block in blocks}), max(block.size for block in blocks)) == (4, 13)
+
+
+def test_a_hot_series_is_replayed_in_more_deliveries(spark, monkeypatch):
+    monkeypatch.setattr("earlywarn.streaming.jobs.REPLAY_TASK_ROWS", 100)
+    sizes = [delivery.count() for delivery in in_deliveries(readings(spark, a=[1.0] * 300), fewest=2)]
+    assert sum(sizes) == 300 and max(sizes) <= 100
 
 
 def test_each_series_is_served_its_own_model_as_in_batch(spark, tmp_path):
@@ -73,68 +109,100 @@ def test_each_series_is_served_its_own_model_as_in_batch(spark, tmp_path):
     retrain_per_series(order_readings(rows), path, SMALL)
     outputs = f"{tmp_path}/alerts", f"{tmp_path}/state"
     strangers = rows.where(~is_late()).limit(7).withColumn("series_id", F.lit("untrained"))
-    replay(rows.union(strangers), f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, *outputs))
-    assert read_appended(spark, f"{tmp_path}/state/dropped").where(F.col("fate") == "no model").count() == 7
+    counts = replay(rows.union(strangers), f"{tmp_path}/feed", lambda feed: InferenceStream(feed, path, *outputs))
+    assert (counts["no model"], counts["late"], counts.total()) == (7, rows.where(is_late()).count(), 907)
 
     bundle, shown = load_bundle(spark, path), ["series_id", "idx", "score", "threshold", "streak"]
     batch = with_scored_alerts(usable_series(rows.where(~is_late()), bundle), bundle).rows.where(F.col("alert"))
     assert batch.select("series_id").distinct().count() == 2
-    assert_same_rows(read_appended(spark, f"{tmp_path}/alerts").select(shown), batch.select(shown))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/alerts").select(shown), batch.select(shown))
 
 
-@pytest.mark.parametrize("moment", ["before the ledger", "before the output", "after the output"])
-def test_a_crash_loses_and_repeats_nothing(spark, tmp_path, moment):
+@pytest.mark.parametrize("moment", ["while writing", "before the commit"])
+@pytest.mark.parametrize("query", ["readings", "streaks", "alerts"])
+def test_a_crash_loses_and_repeats_nothing(spark, tmp_path, query, moment):
     class Crashing(DebounceStream):
-        def extend(self, series):
-            assert moment != "before the ledger", "crashed"
-            return super().extend(series)
-
-        def emit(self, ledger, step):
-            if step == 0 or moment == "after the output":
-                super().emit(ledger, step)
-            assert step == 0, "crashed"
+        def append(self, name, rows, table):
+            crash = F.when((F.col("reading_id") == 5) & F.lit(name == query), F.raise_error("crashed"))
+            return super().append(name, rows.where(crash.isNull()), table)
 
     deliver(hourly_scores(spark, range(6)), f"{tmp_path}/feed")
     debouncer(spark, tmp_path).catch_up()
     deliver(hourly_scores(spark, range(5, 9)), f"{tmp_path}/feed")
-    with pytest.raises(StreamingQueryException, match="crashed"):
-        debouncer(spark, tmp_path, Crashing).catch_up()
+    if moment == "while writing":
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            debouncer(spark, tmp_path, Crashing).catch_up()
+    else:
+        # As if the job had stopped with its rows in the table, but before it could note that the batch was done.
+        with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            debouncer(spark, tmp_path).catch_up()
+        max((tmp_path / "state/checkpoints" / query / "commits").glob("[0-9]")).unlink()
 
-    stream = debouncer(spark, tmp_path)
-    stream.catch_up()
-    stream.finish()
-    stream.finish()
-    assert column(read_appended(spark, f"{tmp_path}/scores"), "streak") == [1, 2, 0, 1, 2, 3, 4, 0, 1]
-    assert column(read_appended(spark, f"{tmp_path}/alerts"), "reading_id") == [5, 6]
+    debouncer(spark, tmp_path).finish()
+    assert column(spark.read.parquet(f"{tmp_path}/scores"), "streak") == [1, 2, 0, 1, 2, 3, 4, 0, 1]
+    assert column(spark.read.parquet(f"{tmp_path}/alerts"), "reading_id") == [5, 6]
 
 
-def test_a_stream_with_a_new_state_adds_to_the_same_alert_table(spark, tmp_path):
+def test_a_new_state_refuses_a_table_in_which_its_first_alerts_would_be_lost(spark, tmp_path):
+    streams = []
     for run in ("first", "second"):
         deliver(hourly_scores(spark, range(9)), f"{tmp_path}/{run}/feed")
-        stream = debouncer(spark, tmp_path / run)
-        stream.alerts_path = f"{tmp_path}/alerts"
-        stream.catch_up()
-    assert column(read_appended(spark, f"{tmp_path}/alerts"), "reading_id") == [5, 5, 6, 6]
+        streams.append(debouncer(spark, tmp_path / run))
+        streams[-1].alerts_path = f"{tmp_path}/alerts"
+    streams[0].catch_up()
+    with pytest.raises(FileExistsError, match="another state"):
+        streams[1].catch_up()
+    assert column(spark.read.parquet(f"{tmp_path}/alerts"), "reading_id") == [5, 6]
+
+
+def test_a_backlog_is_taken_file_by_file_through_every_query(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("earlywarn.streaming.jobs.BATCH_BYTES", 1)
+    for number, places in enumerate([range(6), range(6, 9)]):
+        deliver(hourly_scores(spark, places).coalesce(1), f"{tmp_path}/feed")
+        for landed in (tmp_path / f"feed/delivery-{number:06d}").iterdir():
+            os.utime(landed, (0, (START + number * HOUR).timestamp()))
+
+    class Scattering(DebounceStream):
+        def append(self, name, rows, table):
+            return super().append(name, rows.repartition(2, "reading_id") if name == "readings" else rows, table)
+
+    debouncer(spark, tmp_path, Scattering, batch_bytes=1).finish()
+    assert column(spark.read.parquet(f"{tmp_path}/scores"), "streak") == [1, 2, 0, 1, 2, 3, 4, 0, 1]
 
 
 def test_readings_are_held_for_an_hour_and_all_are_accounted_for(spark, tmp_path):
     def scored():
-        return column(read_appended(spark, f"{tmp_path}/scores"), "reading_id")
+        return column(spark.read.parquet(f"{tmp_path}/scores"), "reading_id")
 
     deliver(hourly_scores(spark, range(4)), f"{tmp_path}/feed")
     stream = debouncer(spark, tmp_path)
     stream.catch_up()
     assert scored() == [0, 1]
     stream.finish()
+    stream.finish()
     assert scored() == [0, 1, 2, 3]
 
     strays = [(20, "a", START, 0.9, START + 5 * HOUR), (21, "a", START, 0.9, START), (22, "a", START, None, START)]
     deliver(small_table(spark, strays, feed_schema(["score"])).union(hourly_scores(spark, [4, 6])), f"{tmp_path}/feed")
     stream.catch_up()
     assert scored() == [0, 1, 2, 3, 4]
-    assert stream.progress().counts == {"accepted": 6, "late": 1, "missing": 1, "no model": 0, "overtaken": 1}
-    dropped = read_appended(spark, stream.dropped_path).select("reading_id", "fate")
-    assert dict(dropped.collect()) == {20: "late", 21: "overtaken", 22: "missing"}
+    stream.finish()
+    assert stream.counts == {"accepted": 6, "late": 1, "missing": 1, "no model": 0, "overtaken": 1}
+    assert dict(stream.dropped().select("reading_id", "fate").collect()) == {20: "late", 21: "overtaken", 22: "missing"}
+
+
+@pytest.mark.parametrize("wrong_time", [START + YEAR, datetime.now() + YEAR], ids=["past", "future"])
+def test_a_series_goes_on_after_its_clock_was_a_year_ahead(spark, tmp_path, wrong_time):
+    for first_id, first_time, count in [(0, START, 20), (500, wrong_time, 14), (20, START + 34 * STEP, 100)]:
+        deliver(prompt_scores(spark, first_id, first_time, count), f"{tmp_path}/feed")
+        debouncer(spark, tmp_path).catch_up()
+    live = column(spark.read.parquet(f"{tmp_path}/scores"), "reading_id")
+    assert [reading for reading in live if reading < 500] == list(range(107))
+    # Readings from the future wait for their time. In a feed of the past, only their sequel shows them to be wrong.
+    assert (500 in live) == (wrong_time < datetime.now())
+
+    debouncer(spark, tmp_path).finish()
+    assert column(spark.read.parquet(f"{tmp_path}/scores"), "streak") == list(range(1, 135))
 
 
 def test_neither_a_clock_far_ahead_nor_an_old_delivery_loses_a_reading(spark, tmp_path):
@@ -150,32 +218,35 @@ def test_neither_a_clock_far_ahead_nor_an_old_delivery_loses_a_reading(spark, tm
             os.utime(landed, (0, (START - number * timedelta(days=9)).timestamp()))
         debouncer(spark, tmp_path).catch_up()
     debouncer(spark, tmp_path).finish()
-    scored = read_appended(spark, f"{tmp_path}/scores")
+    scored = spark.read.parquet(f"{tmp_path}/scores")
     assert column(scored, "reading_id") == [0, 1, 2] and column(scored, "reading_id", "b") == [12, 11]
 
 
 def test_a_series_that_goes_quiet_is_released_by_the_others(spark, tmp_path):
     last_words = small_table(spark, [(50, "quiet", START, 0.9, START)], feed_schema(["score"]))
-    for rows in (last_words, hourly_scores(spark, [2]), hourly_scores(spark, [3])):
+    for rows in (last_words, hourly_scores(spark, [2])):
         deliver(rows, f"{tmp_path}/feed")
         debouncer(spark, tmp_path).catch_up()
-    assert column(read_appended(spark, f"{tmp_path}/scores"), "reading_id", "quiet") == [50]
+    assert column(spark.read.parquet(f"{tmp_path}/scores"), "reading_id", "quiet") == [50]
 
 
 def test_a_batch_for_one_of_many_series_writes_little(spark, tmp_path):
     def take_in(ids):
-        taken = F.lit(START.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(hours=(ids.id / 10_000).cast("int"))
-        columns = [ids.id, (ids.id % 10_000).cast("string"), taken, ids.id.cast("double"), taken]
+        taken = F.lit(START.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(hours=(ids.id / 1_000).cast("int"))
+        columns = [ids.id, (ids.id % 1_000).cast("string"), taken, ids.id.cast("double"), taken]
         deliver(ids.select(columns).toDF("reading_id", "series_id", "ts", "value", "arrived_at"), f"{tmp_path}/feed")
         feed = open_feed(spark, f"{tmp_path}/feed", CPU_READINGS)
-        LookbackStream(feed, f"{tmp_path}/kept/table", f"{tmp_path}/kept/state", width=3).catch_up()
-        return sum(pq.read_metadata(part).num_rows for part in (tmp_path / "kept").rglob("*.parquet"))
+        LookbackStream(feed, f"{tmp_path}/table", f"{tmp_path}/state", width=3).catch_up()
+        return sum(changes.stat().st_size for changes in (tmp_path / "state").rglob("*.delta"))
 
-    stored = take_in(spark.range(50_000))
-    # One released reading, two held ones, the series' head and its window.
-    assert take_in(spark.range(50_007, 50_008)) - stored == 5
-    windows = dict(read_table(spark, f"{tmp_path}/kept/table").select("series_id", "lookback").collect())
-    assert (len(windows), windows["7"], windows["8"]) == (10_000, [10_007, 20_007, 30_007], [8, 10_008, 20_008])
+    stored = take_in(spark.range(5_000).where(F.col("id") != 4_007))
+    assert take_in(spark.range(4_007, 4_008)) - stored < stored / 50
+    take_in(spark.range(5_007, 5_008))
+    windows = dict(read_table(spark, f"{tmp_path}/table").select("series_id", "lookback").collect())
+    assert (len(windows), windows["7"], windows["8"]) == (1_000, [1_007, 2_007, 3_007], [1_008, 2_008, 3_008])
+
+    kept = spark.read.format("statestore").load(f"{tmp_path}/state/checkpoints/lookbacks").select("value.groupState.*")
+    assert kept.agg(F.count("*"), F.max(F.size("recent.value")), F.max(F.size("held.value"))).first() == (1_000, 2, 2)
 
 
 def test_outcomes_follow_a_cut_that_moves_in_a_later_batch(spark, tmp_path):
@@ -193,26 +264,30 @@ def test_outcomes_follow_a_cut_that_moves_in_a_later_batch(spark, tmp_path):
     assert found == [[(2.5, 25, 12, 11, 0), (2.5, 52, 0, 52, 12)], [(3.0, 25, 0, 23, 0), (3.0, 62, 12, 50, 12)]]
 
 
-def test_a_new_bundle_is_taken_up_with_the_streak_intact(spark, tmp_path):
+def test_a_running_stream_takes_up_a_new_bundle_with_the_streak_intact(spark, tmp_path):
     rows, feed, path = readings(spark, a=[1.0] * 80), f"{tmp_path}/feed", f"{tmp_path}/bundle"
     save_bundle(constant_bundle(spark, 1.0), path)
     deliver(rows.where(F.col("reading_id") < 50), feed)
     source = open_feed(spark, feed, feed_schema(["value"]))
     stream = InferenceStream(source, path, f"{tmp_path}/alerts", f"{tmp_path}/state")
-    stream.catch_up()
-    save_bundle(constant_bundle(spark, 2.0), path)
-    retrain_pooled(order_readings(rows.limit(0)), path, SMALL)
-    deliver(rows.where(F.col("reading_id") >= 50), feed)
-    stream.catch_up()
-
-    alerts = read_appended(spark, f"{tmp_path}/alerts")
+    with stream.running(every="100 milliseconds"):
+        stream.drain()
+        thresholds = small_table(spark, [("a", 0.8)], THRESHOLD_SCHEMA)
+        save_bundle(replace(constant_bundle(spark, 2.0), thresholds=thresholds), path)
+        retrain_pooled(order_readings(rows.limit(0)), path, SMALL)
+        stream.refresh()
+        deliver(rows.where(F.col("reading_id") >= 50), feed)
+        stream.drain()
+
+    alerts = spark.read.parquet(f"{tmp_path}/alerts")
     assert column(alerts, "streak") == list(range(3, 45))
     assert column(alerts, "bundle_version") == [1] * 12 + [2] * 30
+    assert column(alerts, "threshold") == [0.5] * 12 + [0.8] * 30
 
     save_bundle(constant_bundle(spark, 2.0, settings=SMALL.with_features(lookback=48)), path)
-    deliver(rows.limit(1), feed)
-    with pytest.raises(StreamingQueryException, match="needs other features"):
-        stream.catch_up()
+    with pytest.raises(ValueError, match="needs other features"):
+        stream.run(every="100 milliseconds")
+    assert not spark.streams.active
 
 
 def test_serving_needs_a_bundle_and_its_metrics(spark, tmp_path):
@@ -225,8 +300,8 @@ def test_serving_needs_a_bundle_and_its_metrics(spark, tmp_path):
 
 def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path):
     class Crashing(BaselineStream):
-        def process(self, batch, batch_id):
-            super().process(batch, batch_id)
+        def add_batch(self, batch, stamp):
+            super().add_batch(batch, stamp)
             raise InterruptedError("crashed")
 
     def stream(kind):
@@ -240,7 +315,7 @@ def test_a_repeated_batch_does_not_count_twice_in_the_baselines(spark, tmp_path)
     stream(BaselineStream).catch_up()
     (day,) = read_table(spark, f"{tmp_path}/table").collect()
     assert (day.accepted, day.missing, day.day_mean, day.day_std**2) == pytest.approx((3, 1, 3.0, 7.0))
-    assert not (tmp_path / "state/checkpoint/state").exists()
+    assert not (tmp_path / "state/checkpoints/baselines/state").exists()
 
 
 def test_plain_files_are_loaded_once_whatever_their_age_and_name(spark, tmp_path):
@@ -253,3 +328,42 @@ def test_plain_files_are_loaded_once_whatever_their_age_and_name(spark, tmp_path
         FleetFileStream(spark, f"{tmp_path}/inbox", f"{tmp_path}/table", f"{tmp_path}/state").catch_up()
     loaded = read_fleet_table(spark, f"{tmp_path}/table").select("series_id", "value", "label")
     assert sorted(map(tuple, loaded.collect())) == [("_c.csv", 1.0, 1), ("a.csv", 1.0, 1), ("b.csv", 2.0, 0)]
+
+
+def test_silences_open_close_and_split_while_the_stream_runs(spark, tmp_path):
+    class Crashing(SilenceStream):
+        def add_batch(self, batch, stamp):
+            super().add_batch(batch, stamp)
+            raise InterruptedError("crashed")
+
+    def stream(kind):
+        return kind(open_feed(spark, f"{tmp_path}/feed", CPU_READINGS), f"{tmp_path}/t", f"{tmp_path}/state", ["value"])
+
+    def silences_after(*reports, crash=False):
+        """Each report is a series, its minute, its value and the minutes that it took to arrive."""
+        rows = [(0, name, minute(taken), value, minute(taken + delay)) for name, taken, value, delay in reports]
+        deliver(small_table(spark, rows, CPU_READINGS), f"{tmp_path}/feed")
+        if crash:
+            with pytest.raises(StreamingQueryException, match="crashed"):
+                stream(Crashing).catch_up()
+        watching = stream(SilenceStream)
+        watching.catch_up()
+        return sorted(watching.table.read().drop("metric").collect())
+
+    def minute(number):
+        return START + timedelta(minutes=number)
+
+    assert silences_after(("a", 0, 1.0, 0), ("b", 0, 1.0, 0), ("b", 15, 1.0, 0), ("mute", 0, None, 0)) == []
+    assert silences_after(("b", 30, None, 0), crash=True) == [("a", minute(0), None, 30)]
+    assert silences_after(("a", 50, 1.0, 0), ("a", 25, 1.0, 61)) == [
+        ("a", minute(0), minute(50), 50),
+        ("b", minute(15), None, 35),
+    ]
+    assert silences_after(("a", 10, 1.0, 45), ("a", 300, 1.0, 0), ("b", 300, 1.0, 0)) == [
+        ("a", minute(10), minute(50), 40),
+        ("a", minute(50), minute(300), 250),
+        ("b", minute(15), minute(300), 285),
+    ]
+    assert len(silences_after(("a", 305, 1.0, 0))) == 3
+    written = storage.partition_versions(spark, f"{tmp_path}/t")
+    assert written[str(START.date())] < written["open"]
