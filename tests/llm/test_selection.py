@@ -94,6 +94,12 @@ def test_a_concentrated_half_is_the_one_that_an_exhaustive_search_finds(spark, c
     assert not estimates_of(spark, vectors, max_steps=1).converged and "not converged" in caplog.text
 
 
+def test_members_that_tie_at_the_edge_of_the_support_all_count_in_part(spark):
+    # The support is the five zeros and one more member, which the four at -1 and 1 share.
+    found = estimates_of(spark, np.array([0.0] * 5 + [-1, 1] * 2 + [-30, 10, 20])[:, None])
+    assert found.raw_center == [0] and found.center == [0]
+
+
 def test_quality_of_the_given_documents_agrees_with_their_labels(spark, data_dir, given_docs):
     found = {row.doc_id: row for row in quality.quality_verdicts(spark, data_dir).collect()}
     assert all(found[doc_id][1:7] == brute_force.base_statistics(text) for doc_id, text in given_docs)
