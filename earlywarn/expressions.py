@@ -6,6 +6,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def is_finite(*names: str) -> Column:
     """True where none of the named columns is null, NaN or infinite. Never null, and pushed down to Parquet."""
@@ -55,13 +58,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def to_micros(time: Column) -> Column:
     """A zone-less timestamp as microseconds since 1970, whatever the session's time zone."""
-    return ((time - _epoch()).cast("decimal(19,6)") * 1_000_000).cast("long")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: Column) -> Column:
     """The inverse of ``to_micros``."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros

@@ -37,11 +37,18 @@ BLOCK = ("series", "block")
 SUMS = ("gradient", "curvature", "members")
 
 
+def bin_shifts(params: TreeParams) -> range:
+    """Where the bins of successive features lie in a 64-bit word. Parquet reads and writes words many times faster."""
+    bits = (params.bins - 1).bit_length()
+    return range(0, 65 - bits, bits)
+
+
 def grow_trees(samples: DataFrame, series: DataFrame, params: TreeParams, buckets: int) -> DataFrame:
     """Every ``node`` of every ``tree`` of each ``series``: its ``weight``, and ``feature`` and ``bin`` if it splits.
 
-    ``samples`` have the number of their ``series``, a ``block`` from 0, a ``target``, a first ``margin`` and ``bins``.
-    ``series`` gives the number of ``blocks`` of each. A sample goes to the low child if its bin is at most the node's.
+    ``samples`` have the number of their ``series``, a ``block`` from 0, a ``target``, a first ``margin``, and their
+    bins in ``words``. ``series`` gives the number of ``blocks`` of each. A sample goes to the low child if its bin is
+    at most the node's.
     """
     spark = samples.sparkSession
     growth = _Growth(series.select("series", "blocks"), params, buckets)
@@ -58,8 +65,8 @@ def grow_trees(samples: DataFrame, series: DataFrame, params: TreeParams, bucket
                 nodes = growth.grow(samples, folder)
                 nodes.write.parquet(f"{finished}/tree={tree}")
             nodes = spark.read.schema(nodes.schema).parquet(f"{finished}/tree={tree}")
-            step = F.col("tree")[F.col("node")]["weight"]
-            samples = growth.routed(samples, nodes).withColumn("margin", F.col("margin") + step).drop("tree", "node")
+            margin = F.col("margin") + F.col("tree")[F.col("node")]["weight"]
+            samples = growth.routed(samples, nodes, params.depth).withColumn("margin", margin).drop("tree", "node")
         return checkpoint(spark.read.schema(nodes.schema.add("tree", "integer")).parquet(finished))
 
 
@@ -68,12 +75,17 @@ class _Growth:
 
     def __init__(self, series: DataFrame, params: TreeParams, buckets: int) -> None:
         self._series, self._depth, self._buckets = series, params.depth, buckets
+        shifts = bin_shifts(params)
 
-        def descend(node: Column, _: Column) -> Column:
-            split = F.try_element_at("tree", node)
-            return F.coalesce(2 * node + (F.get("bins", split["feature"]) > split["bin"]).cast("int"), node)
+        def bin_in(word: Column, lane: Column) -> Column:
+            return F.call_function("shiftright", word, lane * shifts.step).bitwiseAND(2**shifts.step - 1).cast("int")
 
-        self._reached = F.aggregate(F.array_repeat(F.lit(0), params.depth), F.lit(ROOT), descend)
+        node, split = F.col("node"), F.try_element_at("tree", "node")
+        tested = bin_in(F.get("words", (split["feature"] / len(shifts)).cast("int")), split["feature"] % len(shifts))
+        self._descended = F.nvl(2 * node + (tested > split["bin"]).cast("int"), node)
+        self._lanes = F.explode(F.lit(list(range(len(shifts)))))
+        feature, own_bin = F.col("place") * len(shifts) + F.col("lane"), bin_in(F.col("word"), F.col("lane"))
+        self._unpacked = {"feature": feature, "bin": own_bin, "members": F.lit(1)}
         self._added = [F.sum(name).alias(name) for name in SUMS]
         self._cumulative, self._chosen = _cumulative_sums(), _node_aggregates(params)
 
@@ -90,11 +102,11 @@ class _Growth:
             nodes = grown.select("series", F.inline("nodes"))
             if depth + 1 < self._depth:
                 is_next = (F.col("node") >= 2 << depth) & F.col("tree")[F.col("node")]["is_smaller"]
-                measured = self.routed(samples, nodes).where(is_next)
+                measured = self.routed(samples, nodes, depth + 1).where(is_next)
         return _merged(nodes, ["series"])
 
-    def routed(self, samples: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Add each sample's ``tree``, as a map of these nodes, and the deepest ``node`` that it reaches there."""
+    def routed(self, samples: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
+        """Add each sample's ``tree``, as a map of these nodes, and the ``node`` that it reaches in so many steps."""
         copies = nodes.join(self._series, "series").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
         entry = F.struct("node", F.struct("weight", "feature", "bin", "is_smaller"))
         trees = (
@@ -102,13 +114,18 @@ class _Growth:
             .groupBy(*BLOCK)
             .agg(F.map_from_entries(F.collect_list(entry)).alias("tree"))
         )
-        return samples.join(trees.hint("shuffle_hash"), list(BLOCK)).withColumn("node", self._reached)
+        routed = samples.join(trees.hint("shuffle_hash"), list(BLOCK)).withColumn("node", F.lit(ROOT))
+        for _ in range(steps):
+            routed = routed.withColumn("node", self._descended)
+        return routed
 
     def _split(self, measured: DataFrame, parents: DataFrame | None) -> DataFrame:
         """One row for each node of a level: its histogram as ``cells``, and the ``nodes`` that it adds to the tree."""
         cell, pair = ("series", "node", "feature", "bin"), ("series", "parent")
         cells = (
-            measured.select("*", F.lit(1).alias("members"), F.posexplode("bins").alias("feature", "bin"))
+            measured.select("*", F.posexplode("words").alias("place", "word"))
+            .withColumn("lane", self._lanes)
+            .withColumns(self._unpacked)
             .groupBy(*cell)
             .agg(*self._added)
         )

@@ -33,7 +33,7 @@ from earlywarn.features import (
     with_lookback_per_series,
 )
 from earlywarn.models.bundles import Tree, leaf, logistic, prior_log_odds
-from earlywarn.models.levelwise import LEAST_GAIN, LOSS_UNIT, RIDGE, ROOT, grow_trees
+from earlywarn.models.levelwise import LEAST_GAIN, LOSS_UNIT, RIDGE, ROOT, bin_shifts, grow_trees
 from earlywarn.samples import sample_count, sample_vectors
 from earlywarn.scaling import BLOCK_ROWS, FIT_ROWS, tasks_for
 from earlywarn.storage import arrow_schema, checkpoint
@@ -104,7 +104,7 @@ def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
 
     def binner(fit: pa.Table) -> Compute:
         metrics, cuts = fit["metrics"][0].as_py(), np.array(fit["cuts"][0].as_py())
-        return lambda anchors: {"bins": to_bins(feature_matrix(anchors, metrics, spec), cuts).view(np.int8)}
+        return lambda anchors: {"words": to_words(feature_matrix(anchors, metrics, spec), cuts, bin_shifts(params))}
 
     size, positives = F.col("size"), F.col("positives")
     described = {
@@ -128,12 +128,12 @@ def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
         training.attach(growing),
         fits.select("series_id", "metrics", "cuts"),
         binner,
-        "bins array<tinyint>",
+        "words array<bigint>",
         before=reach(spec),
         where=F.col("trains") & F.isnotnull("series"),
         sums=history_sums(known, spec),
-    ).rows.where(F.isnotnull("bins"))
-    samples = binned.select("series", block, "target", F.col("prior").alias("margin"), "bins")
+    ).rows.where(F.isnotnull("words"))
+    samples = binned.select("series", block, "target", F.col("prior").alias("margin"), "words")
     buckets = tasks_for(training.spark, growing.agg(F.sum("size")).first()[0] or 0)
     return _stored_models(grow_trees(samples, growing, params, buckets), fits)
 
@@ -254,6 +254,12 @@ def to_bins(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return bins
 
 
+def to_words(vectors: np.ndarray, cuts: np.ndarray, shifts: range) -> np.ndarray:
+    """One row per sample, with the bins of as many features in each 64-bit word as there are ``shifts``."""
+    bins = np.pad(to_bins(vectors, cuts), [(0, 0), (0, -len(cuts) % len(shifts))]).astype(np.int64)
+    return np.bitwise_or.reduce(bins.reshape(len(bins), -1, len(shifts)) << np.array(shifts), axis=2)
+
+
 def encode(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """One row per sample, with one code for the bins of every two features. That halves both bytes and counting."""
     width = cuts.shape[1] + 1

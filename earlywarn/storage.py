@@ -74,7 +74,8 @@ def scratch_table(
     with scratch_folder(spark, purpose) as path:
 
         def store(rows: DataFrame) -> DataFrame:
-            rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "overwrite", path=path)
+            writer = rows.write.option("parquet.enable.dictionary", False).bucketBy(buckets, *keys)
+            writer.saveAsTable(name, "parquet", "overwrite", path=path)
             return spark.table(name)
 
         try:
@@ -96,11 +97,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*"))
-    return sorted(status.getPath().getName() for status in matches)
+    return sorted(status.getPath().getName() for status in _listing(spark, folder, f"{prefix}*"))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -110,8 +107,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The files in a folder whose names match a glob pattern, by their URIs."""
-    system, location = _locate(spark, folder)
-    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    matches = _listing(spark, folder, pattern)
     return {status.getPath().toUri().toString(): status.getLen() for status in matches if status.isFile()}
 
 
@@ -237,7 +233,7 @@ class PartitionedTable:
         with publishing(self.spark, path) as folder:
             placed.write.mode("append").partitionBy(_PART).parquet(folder)
             for partition in emptied:
-                make_folder(self.spark, f"{folder}/{_PART}={partition}")
+                small_table(self.spark, [], self._schema).write.mode("ignore").parquet(f"{folder}/{_PART}={partition}")
         self._published[path] = set(children(self.spark, path, f"{_PART}="))
         self._remove_replaced()
 
@@ -279,6 +275,13 @@ def _partition_path(table: str, partition: str, version: int) -> str:
     return f"{version_path(table, version)}/{_PART}={partition}"
 
 
+def _listing(spark: SparkSession, folder: str, pattern: str) -> Iterable[Any]:
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

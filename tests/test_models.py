@@ -135,12 +135,12 @@ def test_shared_passes_grow_the_very_trees_of_a_task(spark):
 
 def test_a_pass_shuffles_the_trees_and_not_the_samples(spark, capsys):
     series = small_table(spark, [(0, 2)], "series bigint, blocks bigint")
-    schema = "series bigint, node int, weight double, feature int, bin tinyint, is_smaller boolean"
+    schema = "series bigint, node int, weight double, feature int, bin int, is_smaller boolean"
     nodes = small_table(spark, [(0, 1, 0.0, 1, 4, False), (0, 3, 0.0, 0, 0, False)], schema)
-    rows = [(0, 0, [0, 4]), (0, 1, [0, 5]), (0, 1, [1, 5])]
+    rows = [(0, 0, [0x40]), (0, 1, [0x50]), (0, 1, [0x51])]
     with configured(spark, NO_BROADCASTS), scratch_table(spark, "samples", levelwise.BLOCK, 4) as store:
-        samples = store(small_table(spark, rows, "series bigint, block bigint, bins array<tinyint>"))
-        routed = levelwise._Growth(series, SMALL.trees, 4).routed(samples, nodes)
+        samples = store(small_table(spark, rows, "series bigint, block bigint, words array<bigint>"))
+        routed = levelwise._Growth(series, SMALL.trees, 4).routed(samples, nodes, steps=3)
         assert sorted(row.node for row in routed.collect()) == [2, 6, 7]
         routed.explain()
     above_samples = capsys.readouterr().out.partition("FileScan")[0]
