@@ -14,7 +14,6 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -97,29 +96,30 @@ def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFra
         {"vector": F.when(~F.col("base_failed"), _transformed_statistics()), "weight": F.ceil(64 * steadiness) / 64}
     )
 
-    def population(level: int, prefix: str = "") -> Column:
+    def population(level: Column, prefix: str = "") -> Column:
         """The whole corpus at level 0, a language at 1, and a source in it at 2."""
-        names = [F.when(F.lit(level > n), F.col(prefix + key)).alias(key) for n, key in enumerate(["lang", "source"])]
-        return F.struct(F.lit(level).alias("level"), *names)
+        names = [F.when(level > n, F.col(prefix + name)).alias(name) for n, name in enumerate(["lang", "source"])]
+        return F.struct(level.alias("level"), *names)
 
+    levels, own_level = [population(F.lit(level)) for level in range(3)], F.col("population.level")
     salt, spreads, size = salt_of("doc_id", "text_hash"), list(LEAST_SPREAD.values()), len(LEAST_SPREAD)
     members = vectors.where(~F.col("base_failed")).select(
-        "doc_id", "text_hash", "vector", "weight", F.explode(F.array(*map(population, range(3)))).alias("population")
+        "doc_id", "text_hash", "vector", "weight", F.explode(F.array(*levels)).alias("population")
     )
     estimates = checkpoint(robust_estimates(members, salt, spreads, rule))
 
-    broad = _matrix(lambda i, j: F.lit(max(PRIOR_SPREAD, spreads[i]) ** 2 * (i == j)), size).alias("covariance")
-    corpus = estimates.where(F.col("population.level") == 0)
+    broad = _matrix(lambda i, j: f"{max(PRIOR_SPREAD, spreads[i]) ** 2 * (i == j)}d", size).alias("covariance")
+    corpus = estimates.where(own_level == 0)
     shrunk = _leaning(corpus.withColumn("wider", F.struct("center", broad, "converged")), rule.even_population)
     for level in (1, 2):
-        own = estimates.where(F.col("population.level") == level).withColumn("in", population(level - 1, "population."))
+        own = estimates.where(own_level == level).withColumn("in", population(own_level - 1, "population."))
         wider = shrunk.select(F.col("population").alias("in"), F.struct(shrunk.columns[1:]).alias("wider"))
         shrunk = _leaning(join_lookup(own, wider, "in", salt_of("population")), rule.even_population)
     final = shrunk.select("population", "center", "converged", _inverted(size)["precision"].alias("precision"))
 
     limit = math.sqrt(_chi_square_quantile(rule.confidence, size))
     return (
-        join_lookup(vectors.withColumn("population", population(2)), final, "population", salt)
+        join_lookup(vectors.withColumn("population", levels[-1]), final, "population", salt)
         .select(*statistics.columns, F.sqrt(_squared_distance(size)).alias("distance"), "converged")
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
     )
@@ -196,10 +196,10 @@ def robust_estimates(members: DataFrame, salt: Column, least_spreads: Sequence[f
         F.struct(
             F.lit(number).alias("start"),
             F.lit([0.0] * size).alias("center"),
-            F.lit([[scale * (i == j > 0) for j in range(size)] for i in range(size)]).alias("precision"),
+            _matrix(lambda i, j: f"{number * (i == j > 0)}d", size).alias("precision"),
             F.lit(math.inf).alias("log_det"),
         )
-        for number, scale in enumerate((0.0, 1.0))
+        for number in (0, 1)
     ]
     populations = checkpoint(members.groupBy("population").count())
     tasks = tasks_for(members.sparkSession, populations.agg(F.sum("count")).first()[0] or 0)
@@ -212,16 +212,16 @@ def robust_estimates(members: DataFrame, salt: Column, least_spreads: Sequence[f
             return members.join(F.broadcast(known), "population")
         return join_salted(members, known, "population", salt).where(F.isnotnull("start"))
 
-    weight, vector, distance = F.col("weight"), F.col("vector"), _squared_distance(size)
-    terms = {"count": F.lit(1), "sum": weight} | {f"sum_{i}": weight * vector[i] for i in range(size)}
-    terms |= {f"sum_{i}_{j}": weight * vector[i] * vector[j] for i, j in pairs}
+    distance, terms = _squared_distance(size), {"count": "1", "sum": "weight"}
+    terms |= {f"sum_{i}": f"weight * vector[{i}]" for i in range(size)}
+    terms |= {f"sum_{i}_{j}": f"weight * vector[{i}] * vector[{j}]" for i, j in pairs}
     shell = F.floor(SHELLS_PER_DOUBLING * F.log2(distance + 1e-6)).alias("shell")
-    shell_sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    shell_sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
     run = Window.partitionBy("population", "start")
     missing = rule.support * F.sum("count").over(run) - F.sum("count").over(run.orderBy("shell")) + F.col("count")
     part = F.least(missing / F.col("count"), F.lit(1.0))
-    support_sums = [F.sum(F.col("part") * F.col(name)).alias(name) for name in terms]
+    support_sums = [F.expr(f"sum(part * {name}) AS {name}") for name in terms]
     fitted, inverted = _fitted(rule.support, least_spreads), _inverted(size).alias("inverse")
     has_converged = F.col("previous") - F.col("log_det") < rule.tolerance
 
@@ -252,7 +252,7 @@ def robust_estimates(members: DataFrame, salt: Column, least_spreads: Sequence[f
         beside(estimates.groupBy("population").agg(best).select("population", "best.*"))
         .withColumn("near", is_near.cast("int"))
         .groupBy(*raw)
-        .agg(F.count("*").alias("size"), *(F.sum(F.col("near") * term).alias(name) for name, term in terms.items()))
+        .agg(F.count("*").alias("size"), *(F.expr(f"sum(near * {term}) AS {name}") for name, term in terms.items()))
         .select("population", "size", *_fitted(REWEIGHTED_SHARE, least_spreads), "raw_center", "log_det", "converged")
         .coalesce(tasks)
     )
@@ -263,13 +263,13 @@ def _fitted(share: float, least_spreads: Sequence[float]) -> list[Column]:
     size = len(least_spreads)
     # That part of a normal population has a smaller covariance than the whole, by this known factor.
     consistency = share / _chi_square(_chi_square_quantile(share, size), size + 2)
-    center = [F.col(f"sum_{i}") / F.col("sum") for i in range(size)]
 
-    def cell(i: int, j: int) -> Column:
-        covariance = consistency * (F.col(f"sum_{i}_{j}") - F.col(f"sum_{i}") * center[j]) / F.col("count")
-        return covariance if i != j else F.greatest(covariance, F.lit(least_spreads[i] ** 2)) + RESOLUTION**2
+    def cell(i: int, j: int) -> str:
+        covariance = f"{consistency}d * (sum_{i}_{j} - sum_{i} * sum_{j} / sum) / count"
+        return covariance if i != j else f"greatest({covariance}, {least_spreads[i] ** 2}d) + {RESOLUTION**2}d"
 
-    return [F.array(*center).alias("center"), _matrix(cell, size).alias("covariance")]
+    center = ", ".join(f"sum_{i} / sum" for i in range(size))
+    return [F.expr(f"array({center}) AS center"), _matrix(cell, size).alias("covariance")]
 
 
 def _leaning(estimates: DataFrame, even_population: int) -> DataFrame:
@@ -305,18 +305,18 @@ def _transformed_statistics() -> Column:
     return F.array(*(F.rint(values[name] / RESOLUTION) * RESOLUTION for name in LEAST_SPREAD))
 
 
-def _matrix(cell: Callable[[int, int], Column], size: int) -> Column:
-    """The symmetric matrix that has these cells from its diagonal on."""
-    known = cache(cell)
-    return F.array(*(F.array(*(known(min(i, j), max(i, j)) for j in range(size))) for i in range(size)))
+def _matrix(cell: Callable[[int, int], str], size: int) -> Column:
+    """The symmetric matrix with these cells from its diagonal on. As SQL text, many terms are far quicker to build."""
+    rows = (", ".join(cell(min(i, j), max(i, j)) for j in range(size)) for i in range(size))
+    return F.array(*(F.expr(f"array({row})") for row in rows))
 
 
 def _squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of ``vector`` from ``center``, under ``precision`` times ``weight``."""
-    offset = [F.col("vector")[i] - F.col("center")[i] for i in range(size)]
+    offset = [f"(vector[{i}] - center[{i}])" for i in range(size)]
     pairs = combinations_with_replacement(range(size), 2)
-    total = sum((1 + (i != j)) * F.col("precision")[i][j] * offset[i] * offset[j] for i, j in pairs)
-    return F.col("weight") * F.abs(total)
+    total = " + ".join(f"{1 + (i != j)} * precision[{i}][{j}] * {offset[i]} * {offset[j]}" for i, j in pairs)
+    return F.expr(f"weight * abs({total})")
 
 
 def _inverted(size: int) -> Column:
