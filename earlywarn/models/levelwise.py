@@ -80,9 +80,13 @@ class _Growth:
         def bin_in(word: Column, lane: Column) -> Column:
             return F.call_function("shiftright", word, lane * shifts.step).bitwiseAND(2**shifts.step - 1).cast("int")
 
-        node, split = F.col("node"), F.try_element_at("tree", "node")
-        tested = bin_in(F.get("words", (split["feature"] / len(shifts)).cast("int")), split["feature"] % len(shifts))
-        self._descended = F.nvl(2 * node + (tested > split["bin"]).cast("int"), node)
+        def descend(node: Column, _: Column) -> Column:
+            split = F.try_element_at("tree", node)
+            own = bin_in(F.get("words", (split["feature"] / len(shifts)).cast("int")), split["feature"] % len(shifts))
+            return F.coalesce(2 * node + (own > split["bin"]).cast("int"), node)
+
+        # A fold, since a column for each step makes a pass several times slower.
+        self._reached = [F.aggregate(F.lit([0] * steps), F.lit(ROOT), descend) for steps in range(params.depth + 1)]
         self._lanes = F.explode(F.lit(list(range(len(shifts)))))
         feature, own_bin = F.col("place") * len(shifts) + F.col("lane"), bin_in(F.col("word"), F.col("lane"))
         self._unpacked = {"feature": feature, "bin": own_bin, "members": F.lit(1)}
@@ -114,10 +118,7 @@ class _Growth:
             .groupBy(*BLOCK)
             .agg(F.map_from_entries(F.collect_list(entry)).alias("tree"))
         )
-        routed = samples.join(trees.hint("shuffle_hash"), list(BLOCK)).withColumn("node", F.lit(ROOT))
-        for _ in range(steps):
-            routed = routed.withColumn("node", self._descended)
-        return routed
+        return samples.join(trees.hint("shuffle_hash"), list(BLOCK)).withColumn("node", self._reached[steps])
 
     def _split(self, measured: DataFrame, parents: DataFrame | None) -> DataFrame:
         """One row for each node of a level: its histogram as ``cells``, and the ``nodes`` that it adds to the tree."""
