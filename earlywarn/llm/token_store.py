@@ -13,9 +13,9 @@ folder of three parts. Spark writes them, so they can lie on any file system and
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -105,8 +105,8 @@ class TextEncoder:
     and any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._lean = Tokenizer(self._tokenizer.model)
@@ -189,18 +189,19 @@ def write_token_store(
     stored: nulls come last, and ties go by id and then by the texts' hashes. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    largest_id = max(end_id, *tokenizer.get_vocab().values())
     if end_id < 0 or largest_id >= 2**32:
         raise ValueError("ids must be unsigned 32-bit integers")
     plane_format = PlaneFormat(math.ceil(largest_id.bit_length() / 8), plane_bits, block_ids)
-    # The size of a vocabulary does not depend on the documents.
-    shared_definition, schema = spark.sparkContext.broadcast(definition), arrow_schema(CHUNK_SCHEMA)
+    # The size of a vocabulary does not depend on the documents. A worker keeps one copy for all its tasks, since the
+    # cache of a tokenizer is never freed.
+    shared_tokenizer, schema = spark.sparkContext.broadcast(tokenizer), arrow_schema(CHUNK_SCHEMA)
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, offset = TextEncoder(shared_definition.value), 0
+        encoder, offset = TextEncoder(shared_tokenizer.value), 0
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"], chunk_bytes)):
             ids, ends = encoder.encode(batch["text"])
             ids = np.insert(ids, ends, end_id)
@@ -226,8 +227,10 @@ def write_token_store(
     if repeated_bytes > shard_bytes:
         # No border of a range can fall between equal rows, and these would overfill their shard.
         texts, order = number_copies(texts, shard_count), [*order, F.col("copy")]
+    # Tasks hold a tokenizer and its words, so they are handed no more than a chunk of text at a time.
     encoded = (
-        texts.repartitionByRange(shard_count, *order)
+        _in_own_session(texts, {"spark.sql.execution.arrow.maxBytesPerBatch": str(chunk_bytes)})
+        .repartitionByRange(shard_count, *order)
         .sortWithinPartitions(*order)
         .withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
         .mapInArrow(encode_shard, CHUNK_SCHEMA)
@@ -304,3 +307,17 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the token ids of all documents, and read back each one's place, length and checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return store_and_check(docs, scratch_path(spark, "token-store"))
+
+
+def _in_own_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, whose further ``settings`` no other job sees."""
+    spark, view = rows.sparkSession, f"earlywarn_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

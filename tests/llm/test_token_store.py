@@ -36,7 +36,7 @@ def test_planes_round_trip(values, id_bytes, plane_bits, block_ids):
 def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
     monkeypatch.setattr(token_store, "CACHED_WORDS", 20)
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    encoder = token_store.TextEncoder(tokenizer.to_str())
+    encoder = token_store.TextEncoder(Tokenizer.from_str(tokenizer.to_str()))
     tricky = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301'sΣİ1.,!aJßÉЯ\u030c~", "<|endoftext|>"])
     parts = tricky | st.text(max_size=3)
 
