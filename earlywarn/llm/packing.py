@@ -15,7 +15,6 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -78,13 +77,13 @@ def pack_documents(
     if min(capacity, open_sequences, task_documents) < 1 or not 0 <= end_id < 2**32:
         raise ValueError("sizes must be positive, and the end id an unsigned 32-bit integer")
     context, schema = docs.sparkSession.sparkContext, arrow_schema(SEQUENCE_SCHEMA)
-    # The size of a vocabulary does not depend on the documents.
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # The size of a vocabulary does not depend on the documents. A worker keeps one copy for all its tasks.
+    tokenizer = context.broadcast(Tokenizer.from_file(tokenizer_file))
 
     def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = ByteLevelEncoder(definition.value)
+        encoder = ByteLevelEncoder(tokenizer.value)
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"], BATCH_BYTES)):
             ids, ends = encoder.encode(batch["text"])
             ended = np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
@@ -160,11 +159,11 @@ class ByteLevelEncoder:
     of a text are those of the *words* that begin there. Any other kind of tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
+        self._by_word = _is_plain_byte_level(json.loads(tokenizer.to_str()))
         self._words, self._word_ids = pa.array([], pa.large_binary()), self._tokenize([])
 
         # A token of the vocabulary has one character for each byte. Added tokens are spelled out, and split a text.

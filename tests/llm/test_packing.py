@@ -2,7 +2,6 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,8 @@ def tokenizer(tokenizer_file):
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
-    definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text(encoding="utf-8")
-    return ByteLevelEncoder(definition), Tokenizer.from_str(definition)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    return ByteLevelEncoder(Tokenizer.from_file(path)), Tokenizer.from_file(path)
 
 
 def assert_packed(found, rows, tokenizer, capacity):
@@ -62,9 +61,9 @@ def test_words_give_the_ids_of_whole_texts(encoders, texts):
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
 
 
-def test_forgetting_words_changes_no_ids(tokenizer, tokenizer_file, given_docs, monkeypatch):
+def test_forgetting_words_changes_no_ids(tokenizer, given_docs, monkeypatch):
     monkeypatch.setattr(packing, "CACHED_WORDS", 50)
-    encoder = ByteLevelEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = ByteLevelEncoder(tokenizer)
     for _, text in given_docs[:20]:
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
