@@ -62,7 +62,7 @@ def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     is_long = F.col("length") > FIT_ROWS.get(marked.spark)
     # Fitting costs far more per row than windows do, so it gets many more tasks.
     models = _fit_in_tasks(training.rows.where(~is_long).repartition(8 * marked.tasks, "series_id"), settings)
-    if training.rows.where(is_long).isEmpty():
+    if not training.rows.where(is_long).count():
         return models
     return models.unionByName(_fit_in_passes(training.where(is_long), settings))
 
