@@ -51,13 +51,16 @@ def grow_trees(samples: DataFrame, series: DataFrame, params: TreeParams, bucket
     at most the node's.
     """
     spark = samples.sparkSession
-    growth = _Growth(series.select("series", "blocks"), params, buckets)
     # Each tree writes the margins for the next from those that it read, so two tables take turns.
     with (
         scratch_table(spark, "samples", BLOCK, buckets) as even,
         scratch_table(spark, "samples", BLOCK, buckets) as odd,
+        scratch_folder(spark, "series") as listed,
         scratch_folder(spark, "trees") as finished,
     ):
+        # Every pass joins this table. Unlike a checkpoint, a stored one tells Spark its true size.
+        series.select("series", "blocks").write.parquet(listed)
+        growth = _Growth(spark.read.parquet(listed), params, buckets)
         samples = samples.repartition(buckets, *BLOCK)
         for tree in range(params.trees):
             samples = (even, odd)[tree % 2](samples.withColumns(_loss_terms(params)))

@@ -102,9 +102,15 @@ def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
         cuts = quantile_cuts(pc.list_flatten(drawn["features"]).to_numpy().reshape(len(drawn), -1), params.bins)
         return pa.table({"series_id": drawn["series_id"][:1], "metrics": [metrics], "cuts": [cuts.tolist()]})
 
-    def binner(fit: pa.Table) -> Compute:
-        metrics, cuts = fit["metrics"][0].as_py(), np.array(fit["cuts"][0].as_py())
-        return lambda anchors: {"words": to_words(feature_matrix(anchors, metrics, spec), cuts, bin_shifts(params))}
+    def binner(own: pa.Table) -> Compute:
+        (fit,) = own.to_pylist()
+        cuts = np.array(fit["cuts"])
+        return lambda anchors: {
+            "series": np.full(len(anchors.places), fit["series"]),
+            "block": anchors.at("idx") % fit["blocks"],
+            "margin": np.full(len(anchors.places), fit["prior"]),
+            "words": to_words(feature_matrix(anchors, fit["metrics"], spec), cuts, bin_shifts(params)),
+        }
 
     size, positives = F.col("size"), F.col("positives")
     described = {
@@ -122,18 +128,12 @@ def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
     )
 
     # With one class there is nothing to split, and the prior is the whole model.
-    growing = checkpoint(fits.where((positives > 0) & (positives < size)).select("series_id", "size", *described))
-    block = (F.col("idx") % F.col("blocks")).alias("block")
+    growing = fits.where((positives > 0) & (positives < size))
+    schema, sums = "series bigint, block bigint, margin double, words array<bigint>", history_sums(known, spec)
     binned = with_lookback_per_series(
-        training.attach(growing),
-        fits.select("series_id", "metrics", "cuts"),
-        binner,
-        "words array<bigint>",
-        before=reach(spec),
-        where=F.col("trains") & F.isnotnull("series"),
-        sums=history_sums(known, spec),
-    ).rows.where(F.isnotnull("words"))
-    samples = binned.select("series", block, "target", F.col("prior").alias("margin"), "words")
+        training, growing, binner, schema, before=reach(spec), where=F.col("trains"), sums=sums
+    )
+    samples = binned.rows.where(F.isnotnull("words")).select("series", "block", "target", "margin", "words")
     buckets = tasks_for(training.spark, growing.agg(F.sum("size")).first()[0] or 0)
     return _stored_models(grow_trees(samples, growing, params, buckets), fits)
 
