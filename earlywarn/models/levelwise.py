@@ -51,6 +51,9 @@ def grow_trees(samples: DataFrame, series: DataFrame, params: TreeParams, bucket
     at most the node's.
     """
     spark = samples.sparkSession
+    # The root is stored. As a constant it would be folded out of the keys, and cost the first pass three more shuffles.
+    at_root = _loss_terms(params) | {"node": F.lit(ROOT)}
+    margin = F.col("margin") + F.col("tree")[F.col("node")]["weight"]
     # Each tree writes the margins for the next from those that it read, so two tables take turns.
     with (
         scratch_table(spark, "samples", BLOCK, buckets) as even,
@@ -63,13 +66,12 @@ def grow_trees(samples: DataFrame, series: DataFrame, params: TreeParams, bucket
         growth = _Growth(spark.read.parquet(listed), params, buckets)
         samples = samples.repartition(buckets, *BLOCK)
         for tree in range(params.trees):
-            samples = (even, odd)[tree % 2](samples.withColumns(_loss_terms(params)))
+            samples = (even, odd)[tree % 2](samples.withColumns(at_root))
             with scratch_folder(spark, "levels") as folder:
                 nodes = growth.grow(samples, folder)
                 nodes.write.parquet(f"{finished}/tree={tree}")
             nodes = spark.read.schema(nodes.schema).parquet(f"{finished}/tree={tree}")
-            margin = F.col("margin") + F.col("tree")[F.col("node")]["weight"]
-            samples = growth.routed(samples, nodes, params.depth).withColumn("margin", margin).drop("tree", "node")
+            samples = growth.routed(samples, nodes, params.depth).withColumn("margin", margin).drop("tree")
         return checkpoint(spark.read.schema(nodes.schema.add("tree", "integer")).parquet(finished))
 
 
@@ -92,61 +94,61 @@ class _Growth:
         self._reached = [F.aggregate(F.lit([0] * steps), F.lit(ROOT), descend) for steps in range(params.depth + 1)]
         self._lanes = F.explode(F.lit(list(range(len(shifts)))))
         feature, own_bin = F.col("place") * len(shifts) + F.col("lane"), bin_in(F.col("word"), F.col("lane"))
-        self._unpacked = {"feature": feature, "bin": own_bin, "members": F.lit(1)}
+        self._cell = [feature.alias("feature"), own_bin.alias("bin")]
         self._added = [F.sum(name).alias(name) for name in SUMS]
-        self._cumulative, self._chosen = _cumulative_sums(), _node_aggregates(params)
+        self._counted = [*self._added[:-1], F.count("*").alias("members")]
+        self._cumulative, self._judged, self._nodes = _cumulative_sums(), _judged_splits(params), _nodes_added()
+        self._chosen = [F.max("weight").alias("weight"), F.max_by("split", "merit").alias("split")]
+        self._with_siblings = _with_siblings()
+        self._blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        entry = F.struct("node", F.struct("weight", "feature", "bin", "is_smaller"))
+        self._tree = F.map_from_entries(F.collect_list(entry)).alias("tree")
 
     def grow(self, samples: DataFrame, folder: str) -> DataFrame:
         """The nodes of one more tree for each series, from tables that are written into ``folder``."""
-        spark, levels, level = samples.sparkSession, [], None
-        measured = samples.withColumn("node", F.lit(ROOT))
+        spark, levels, level, measured = samples.sparkSession, [], None, samples
         for depth in range(self._depth):
-            level = self._split(measured, level)
+            goes_on = depth + 1 < self._depth
+            level = self._split(measured, level, keep_cells=goes_on)
             levels.append(f"{folder}/{depth}")
             level.write.parquet(levels[-1])
             reader = spark.read.schema(level.schema)
             level, grown = reader.parquet(levels[-1]), reader.parquet(*levels)
             nodes = grown.select("series", F.inline("nodes"))
-            if depth + 1 < self._depth:
+            if goes_on:
                 is_next = (F.col("node") >= 2 << depth) & F.col("tree")[F.col("node")]["is_smaller"]
                 measured = self.routed(samples, nodes, depth + 1).where(is_next)
         return _merged(nodes, ["series"])
 
     def routed(self, samples: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
         """Add each sample's ``tree``, as a map of these nodes, and the ``node`` that it reaches in so many steps."""
-        copies = nodes.join(self._series, "series").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-        entry = F.struct("node", F.struct("weight", "feature", "bin", "is_smaller"))
-        trees = (
-            _merged(copies.repartition(self._buckets, *BLOCK), BLOCK)
-            .groupBy(*BLOCK)
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("tree"))
-        )
+        copies = nodes.join(self._series, "series").withColumn("block", self._blocks)
+        trees = _merged(copies.repartition(self._buckets, *BLOCK), BLOCK).groupBy(*BLOCK).agg(self._tree)
         return samples.join(trees.hint("shuffle_hash"), list(BLOCK)).withColumn("node", self._reached[steps])
 
-    def _split(self, measured: DataFrame, parents: DataFrame | None) -> DataFrame:
-        """One row for each node of a level: its histogram as ``cells``, and the ``nodes`` that it adds to the tree."""
+    def _split(self, measured: DataFrame, parents: DataFrame | None, keep_cells: bool) -> DataFrame:
+        """One row for each node of a level: the ``nodes`` that it adds to the tree, and its histogram as ``cells``."""
         cell, pair = ("series", "node", "feature", "bin"), ("series", "parent")
         cells = (
             measured.select("*", F.posexplode("words").alias("place", "word"))
             .withColumn("lane", self._lanes)
-            .withColumns(self._unpacked)
-            .groupBy(*cell)
-            .agg(*self._added)
+            .groupBy("series", "node", *self._cell)
+            .agg(*self._counted)
         )
         if parents is not None:
-            sign, node = F.col("sign"), F.col("node")
-            signed = {"node": F.when(sign > 0, node).otherwise(node.bitwiseXOR(1))} | {n: sign * F.col(n) for n in SUMS}
-            both = cells.withColumn("sign", F.explode(F.lit([1, -1]))).withColumns(signed).drop("sign")
+            both = cells.select("series", self._with_siblings)
             cells = both.union(parents.where(F.isnotnull("larger")).select("series", "larger", F.inline("cells")))
+        kept = {"cells": F.collect_list(F.struct("feature", "bin", *SUMS)).alias("cells")} if keep_cells else {}
         return (
             cells.withColumn("parent", F.shiftright("node", 1))
-            .repartition(*pair)
+            .repartition(self._buckets, *pair)
             .groupBy("parent", *cell)
             .agg(*self._added)
             .withColumns(self._cumulative)
+            .withColumns(self._judged)
             .groupBy(*pair, "node")
-            .agg(*self._chosen)
-            .select("series", "cells", "split.larger", _nodes_added().alias("nodes"))
+            .agg(*self._chosen, *kept.values())
+            .select("series", *kept, "split.larger", self._nodes.alias("nodes"))
         )
 
 
@@ -164,6 +166,15 @@ def _loss_terms(params: TreeParams) -> dict[str, Column]:
     return {name: F.rint(term).cast("long") for name, term in terms.items()}
 
 
+def _with_siblings() -> Column:
+    """A measured cell as two rows: itself, and what its sibling's cell has less than their parent's."""
+
+    def signed(node: Column, sign: int) -> Column:
+        return F.struct(node.alias("node"), "feature", "bin", *((sign * F.col(name)).alias(name) for name in SUMS))
+
+    return F.inline(F.array(signed(F.col("node"), 1), signed(F.col("node").bitwiseXOR(1), -1)))
+
+
 def _cumulative_sums() -> dict[str, Column]:
     """For each bin of a feature, the ``SUMS`` up to and including it as ``low``, and those of its node as ``whole``."""
     so_far = Window.partitionBy("series", "parent", "node", "feature").orderBy("bin")
@@ -172,11 +183,11 @@ def _cumulative_sums() -> dict[str, Column]:
     return {side: F.struct(*(F.sum(name).over(frame).alias(name) for name in SUMS)) for side, frame in frames.items()}
 
 
-def _node_aggregates(params: TreeParams) -> list[Column]:
-    """Over the cells of a node: its Newton step as ``weight``, its best ``split`` if any gains, and the ``cells``.
+def _judged_splits(params: TreeParams) -> dict[str, Column]:
+    """For each cell: its node's Newton step as ``weight``, the ``split`` after it, and its ``merit`` if that gains.
 
     Each side of a split must hold as much curvature as ``min_leaf_samples`` average samples of the node. Of equally
-    good splits, that on the first feature and bin wins.
+    good splits, that on the first feature and bin has the most merit.
     """
     units = dict(zip(SUMS, (LOSS_UNIT, LOSS_UNIT, 1)))
     low, whole = ({name: F.col(side)[name] * unit for name, unit in units.items()} for side in ("low", "whole"))
@@ -193,15 +204,12 @@ def _node_aggregates(params: TreeParams) -> list[Column]:
     is_allowed &= F.least(low["curvature"], high["curvature"]) >= least
     larger = 2 * F.col("node") + (high["members"] > low["members"]).cast("int")
     split = F.struct("feature", "bin", F.array(step(low), step(high)).alias("steps"), larger.alias("larger"))
-    return [
-        F.max(step(whole)).alias("weight"),
-        F.max_by(split, F.when(is_allowed, F.struct(gain, -F.col("feature"), -F.col("bin")))).alias("split"),
-        F.collect_list(F.struct("feature", "bin", *SUMS)).alias("cells"),
-    ]
+    merit = F.when(is_allowed, F.struct(gain, -F.col("feature"), -F.col("bin")))
+    return {"weight": step(whole), "split": split, "merit": merit}
 
 
 def _nodes_added() -> Column:
-    """What a row of ``_node_aggregates`` tells of the tree: the node with its split, and then its two children."""
+    """What a node's ``weight`` and best ``split`` tell of the tree: the node itself, and then its two children."""
     node, split = F.col("node"), F.col("split")
 
     def described(number: Column, weight: Column, is_own: bool) -> Column:

@@ -42,6 +42,10 @@ from earlywarn.timeline import Timeline
 # Values per histogram update: enough to hide the call's overhead, few enough to stay in the processor's cache.
 CHUNK_VALUES = 8_192
 
+# A shared pass does hundreds of sums for a row, so it gets this many times the tasks that a window would. Blocks reach
+# their tasks by a hash, which is only even if there are again this many times more blocks than tasks.
+PASS_SPREAD = 4
+
 
 def fit_per_series(marked: Timeline, settings: Settings) -> DataFrame:
     """One model for each series of ``mark_samples`` that has training samples: ``model_name``, ``metrics``, ``trees``.
@@ -115,7 +119,7 @@ def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
     size, positives = F.col("size"), F.col("positives")
     described = {
         "series": F.monotonically_increasing_id(),
-        "blocks": F.ceil(size / BLOCK_ROWS.get(training.spark)),
+        "blocks": F.ceil(PASS_SPREAD**2 * size / BLOCK_ROWS.get(training.spark)),
         "prior": F.log((positives * params.positive_weight + 0.5) / (size - positives + 0.5)),
     }
     fits = checkpoint(
@@ -134,7 +138,7 @@ def _fit_in_passes(training: Timeline, settings: Settings) -> DataFrame:
         training, growing, binner, schema, before=reach(spec), where=F.col("trains"), sums=sums
     )
     samples = binned.rows.where(F.isnotnull("words")).select("series", "block", "target", "margin", "words")
-    buckets = tasks_for(training.spark, growing.agg(F.sum("size")).first()[0] or 0)
+    buckets = tasks_for(training.spark, PASS_SPREAD * (growing.agg(F.sum("size")).first()[0] or 0))
     return _stored_models(grow_trees(samples, growing, params, buckets), fits)
 
 

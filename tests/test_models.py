@@ -13,6 +13,7 @@ from earlywarn.models.per_series import fit_per_series
 from earlywarn.models.pooled import fit_pooled, trees_from_mllib
 from earlywarn.retraining import holdout_scores
 from earlywarn.samples import mark_samples
+from earlywarn.scaling import FIT_ROWS
 from earlywarn.storage import scratch_table, small_table
 from earlywarn.thresholds import join_thresholds
 from earlywarn.timeline import order_readings
@@ -147,6 +148,23 @@ def test_a_pass_shuffles_the_trees_and_not_the_samples(spark, capsys):
     assert "ShuffledHashJoin" in above_samples and "Exchange" not in above_samples
 
 
+def test_the_first_pass_shuffles_its_cells_twice_and_the_last_stores_none(spark, fleet, monkeypatch, capsys):
+    levels, split = [], levelwise._Growth._split
+
+    def recorded(*arguments, **options):
+        levels.append(split(*arguments, **options))
+        if len(levels) == 1:
+            levels[0].explain()
+        return levels[-1]
+
+    monkeypatch.setattr(levelwise._Growth, "_split", recorded)
+    tuned = SMALL.with_trees(trees=1, depth=2)
+    with configured(spark, {FIT_ROWS.setting: "0"}):
+        fit_per_series(mark_samples(order_readings(fleet), tuned).checkpoint(), tuned)
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert ["cells" in level.columns for level in levels] == [True, False]
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_long_series(spark):
     tuned, context, jobs = SMALL.with_trees(trees=1, depth=2), spark.sparkContext, []
     for size in (2, 20):
