@@ -4,6 +4,9 @@ Sorting all suffixes would shuffle each byte hundreds of times. Instead every wi
 *anchor* by its content alone (its minimizer), so equal windows pick the same one, and only suffixes that start at
 anchors are sorted. Each carries the bytes on both sides that its windows cover, which keeps the result exact.
 
+Short words make a long passage out of few bytes, so a run of enough words is a window too. Such *passages* mostly pick
+anchors that are there already, and are matched from the same sort.
+
 1. Anchors whose leading bytes occur only once can match nothing. Counting fingerprints sets them aside.
 2. Splitters from a bounded sample range-partition the other suffixes by their leading bytes. Where too many share
    them, the rest of the suffix joins the key, so that a frequent passage is spread over many buckets.
@@ -15,25 +18,29 @@ import math
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlywarn.llm.words import text_slices
+from earlywarn.llm.words import WHITE_SPACE, text_slices
 from earlywarn.storage import arrow_schema, checkpoint
 
 _KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+_RANGES = "array<struct<start: int, end: int>>"
 LEAD_SCHEMA = f"""{_KEY}, fingerprints array<bigint>, counts array<int>,
     samples array<struct<fingerprint: bigint, suffix: binary, tie: bigint>>"""
-SUFFIX_SCHEMA = f"{_KEY}, anchors array<int>, suffix binary, preceding binary, frequent boolean, bucket int"
-MATCH_SCHEMA = f"{_KEY}, anchors array<int>, back int, ahead int, digest binary"
-RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
+SUFFIX_SCHEMA = f"""{_KEY}, anchors array<int>, suffix binary, preceding binary, passages binary,
+    frequent boolean, bucket int"""
+MATCH_SCHEMA = f"{_KEY}, anchors array<int>, back int, ahead int, is_passage boolean, digest binary"
+RESULT_SCHEMA = f"doc_id bigint, n_bytes bigint, removed {_RANGES}, kept binary, cuts {_RANGES}, cleaned binary"
 
 # Suffixes with the same leading bytes are spread over buckets once they would fill this share of one.
 LEAD_SHARE = 1 / 64
@@ -42,22 +49,77 @@ LEAD_SHARE = 1 / 64
 SAMPLES_PER_BUCKET = 32
 MOST_SAMPLES = 131_072
 
+# Passages whose bytes are taken out of a bucket together, to be digested.
+DIGESTS_AT_ONCE = 8_192
+
+# Translates each byte into whether it belongs to a word.
+_IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The strings that are compared: any ``length`` bytes, and any ``words`` whole words that take fewer."""
+
+    length: int
+    words: int
+
+    @property
+    def lead(self) -> int:
+        """How many bytes a window has from its anchor on, at least."""
+        return max(8, min(64, self.length // 4, 2 * self.words - 1))
+
+    @property
+    def reach_type(self) -> np.dtype:
+        """How a suffix stores, for each of its ``passages``, the bytes that it reaches back and ahead."""
+        return np.min_scalar_type(self.length)
+
+
+class _Anchor(NamedTuple):
+    """A ``place`` in a text, the byte range of all the windows that pick it, and that of each passage among them."""
+
+    place: int
+    fingerprint: int
+    start: int
+    end: int
+    passages: np.ndarray
+
+
+class _Sorted(NamedTuple):
+    """Each string's rank among the distinct ones; and by rank, the length and the prefix shared with the one before."""
+
+    ranks: np.ndarray
+    lengths: np.ndarray
+    shared: np.ndarray
+
+
+class _Matches(NamedTuple):
+    """Bytes around the anchors of a bucket's ``rows``, which repeat if settled, and else may in another bucket."""
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes: int = 32_768) -> DataFrame:
+    rows: np.ndarray
+    back: np.ndarray
+    ahead: np.ndarray
+    is_settled: bool
+
+
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 400, bucket_suffixes: int = 32_768, passage_words: int = 51
+) -> DataFrame:
     """Remove each byte of ``docs`` (``doc_id``, ``text``) that lies in ``length`` bytes which also start elsewhere.
 
     Texts are UTF-8 bytes. Matches may overlap and lie in the same document, but never cross documents, and all
     occurrences go. ``bucket_suffixes`` is about how many suffixes one task sorts; it does not change the result.
 
     Returns one row for each input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges (``end`` is
-    exclusive) and the ``kept`` bytes, in which a cut may have split a character.
+    exclusive) and the ``kept`` bytes, in which a cut may have split a character. ``cuts`` and ``cleaned`` are the same
+    under a stricter rule, which also takes any ``passage_words`` words that stand elsewhere byte for byte. Words are
+    split at ASCII white space.
 
     A null text is empty, a very long one is compared whole, and an empty table gives no rows. Every row is a document,
     whatever its id, so a row that is repeated matches its copy.
     """
-    if length < 16:
-        raise ValueError("strings of fewer than 16 bytes repeat by chance")
-    lead = max(8, min(64, length // 4))
+    if length < 16 or passage_words < 5:
+        raise ValueError("strings of fewer than 16 bytes or 5 words repeat by chance")
+    rule = _Windows(length, passage_words)
 
     texts = docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key"),
@@ -65,7 +127,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
     ).withColumn("tie", F.xxhash64("key"))
     stride = max(bucket_suffixes // SAMPLES_PER_BUCKET, 1)
     anchored = checkpoint(
-        texts.mapInArrow(partial(_fingerprint_leads, arrow_schema(LEAD_SCHEMA), length, lead, stride), LEAD_SCHEMA)
+        texts.mapInArrow(partial(_fingerprint_leads, arrow_schema(LEAD_SCHEMA), rule, stride), LEAD_SCHEMA)
     )
     leads = anchored.select("key", F.inline(F.arrays_zip("fingerprints", "counts")).alias("fingerprint", "occurrences"))
 
@@ -83,7 +145,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
     )
 
     spark, suffix_count = docs.sparkSession, repeated.agg(F.sum("total")).first()[0] or 0
-    sample = _sorted_sample(anchored.select(F.inline("samples")), repeated, lead, expected=suffix_count // stride)
+    sample = _sorted_sample(anchored.select(F.inline("samples")), repeated, rule.lead, expected=suffix_count // stride)
     worthwhile = min(int(spark.conf.get("spark.sql.shuffle.partitions")), len(sample) // 4)
     buckets = max(suffix_count // bucket_suffixes + 1, worthwhile)
     ranges = max(min(buckets, len(sample)), 1)
@@ -92,15 +154,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
     ways = math.ceil(buckets / ranges)
     matches = (
         texts.join(wanted, "key")
-        .mapInArrow(partial(_cut_suffixes, arrow_schema(SUFFIX_SCHEMA), length, lead, splitters, ways), SUFFIX_SCHEMA)
+        .mapInArrow(partial(_cut_suffixes, arrow_schema(SUFFIX_SCHEMA), rule, splitters, ways), SUFFIX_SCHEMA)
         .repartitionById(ranges * ways, "bucket")
-        .mapInArrow(partial(_match_in_bucket, arrow_schema(MATCH_SCHEMA), length, lead), MATCH_SCHEMA)
+        .mapInArrow(partial(_match_in_bucket, arrow_schema(MATCH_SCHEMA), rule), MATCH_SCHEMA)
     )
 
     # A digest comes at most once from each bucket. Matches without one are settled, and are only passed through.
     is_settled = F.isnull("digest")
     across_buckets = Window.partitionBy("digest", F.when(is_settled, F.col("key")))
-    span = F.struct((F.col("anchor") - F.col("back")).alias("start"), (F.col("anchor") + F.col("ahead")).alias("end"))
+    start, end = F.col("anchor") - F.col("back"), F.col("anchor") + F.col("ahead")
+    span = F.struct(start.alias("start"), end.alias("end"), "is_passage")
     spans = (
         matches.withColumn("buckets", F.count("*").over(across_buckets))
         .where(is_settled | (F.col("buckets") > 1))
@@ -114,17 +177,24 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_suffixes:
 def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur twice, with the byte ranges of what was ``removed``.
 
-    The digest covers the bytes that are left. In ``text``, a character that a cut has split becomes U+FFFD.
+    The digest covers the bytes that this leaves. ``text`` also lacks the repeated passages of over 50 words, and
+    ``n_cut`` and ``cuts`` describe all that it lacks. There, a character that a cut has split becomes U+FFFD.
     """
+
+    def listed(ranges: str) -> Column:
+        return F.array_join(F.transform(ranges, lambda cut: F.concat_ws(":", cut.start, cut.end)), ",").alias(ranges)
+
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return remove_repeated_strings(docs, length=400).select(
+    return remove_repeated_strings(docs, length=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        F.array_join(F.transform("removed", lambda cut: F.concat_ws(":", cut.start, cut.end)), ",").alias("removed"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        listed("removed"),
+        (F.col("n_bytes") - F.length("cleaned")).alias("n_cut"),
+        listed("cuts"),
+        F.make_valid_utf8(F.col("cleaned").cast("string")).alias("text"),
     )
 
 
@@ -144,43 +214,64 @@ def _range_key(suffix: bytes, tie: int, frequent: bool, lead: int) -> tuple[byte
     return (suffix, tie) if frequent else (suffix[:lead], 0)
 
 
-def _anchors(text: bytes, length: int, lead: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each anchor's place, the fingerprint of its ``lead`` bytes, and the byte range of the windows that pick it.
+def _passages(text: bytes, rule: _Windows) -> np.ndarray:
+    """The start and end of each run of words that is a window. A longer one is covered by windows of bytes."""
+    in_word = np.frombuffer((b" %b " % text).translate(_IN_WORD), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    ends = edges[2 * rule.words - 1 :: 2]
+    starts = edges[: 2 * len(ends) : 2]
+    return np.column_stack([starts, ends])[ends - starts < rule.length]
 
-    A window picks the leftmost place whose next eight bytes have the least hash, among those whose lead it contains.
-    """
-    if len(text) < length:
+
+def _pickers(picks: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """From what successive windows pick, each anchor's place, its first window and the window after its last."""
+    firsts = [0, *(np.flatnonzero(picks[1:] != picks[:-1]) + 1).tolist()][: len(picks)]
+    return zip((picks[firsts] & 0xFFFFFFFF).tolist(), firsts, [*firsts[1:], len(picks)])
+
+
+def _anchors(text: bytes, rule: _Windows) -> Iterator[_Anchor]:
+    """A window picks the leftmost place whose next eight bytes have the least hash, among those whose lead it holds."""
+    lead, passages = rule.lead, _passages(text, rule)
+    if len(text) < rule.length and not len(passages):
         return
     places = np.arange(len(text) - lead + 1, dtype=np.uint64)
     eight_bytes = np.ndarray(len(places), "<u8", text, strides=(1,))
-    least = (eight_bytes * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF00000000) | places
-    covered, choices = 1, length - lead + 1
+    hashes = (eight_bytes * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF00000000) | places
+
+    least, covered, choices = hashes, 1, rule.length - lead + 1
     while covered < choices:
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    changes = (np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()
-    firsts = [0, *changes]
-    for anchor, first, after in zip((least[firsts] & 0xFFFFFFFF).tolist(), firsts, [*changes, len(least)]):
-        yield anchor, xxhash.xxh3_64_intdigest(text[anchor : anchor + lead]) >> 1, first, after - 1 + length
+    of_bytes = {place: (first, after - 1 + rule.length) for place, first, after in _pickers(least)}
+
+    # A range must end at an element, so one is added. Every other result belongs to the stretch between two ranges.
+    least = np.minimum.reduceat(np.append(hashes, hashes[:1]), (passages - [0, lead - 1]).ravel())[::2]
+    of_words = {place: passages[first:after] for place, first, after in _pickers(least)}
+
+    for place in sorted(of_bytes | of_words):
+        own = of_words.get(place, passages[:0])
+        borders = [*of_bytes.get(place, ()), *own[:1, 0].tolist(), *own[-1:, 1].tolist()]
+        fingerprint = xxhash.xxh3_64_intdigest(text[place : place + lead]) >> 1
+        yield _Anchor(place, fingerprint, min(borders), max(borders), own)
 
 
 def _fingerprint_leads(
-    schema: pa.Schema, length: int, lead: int, stride: int, batches: Iterable[pa.RecordBatch]
+    schema: pa.Schema, rule: _Windows, stride: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each text, the distinct fingerprints of its anchors, how often each occurs, and one suffix in ``stride``."""
     for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         counted, samples = [], []
         for text, tie in zip(batch["text"].to_pylist(), batch["tie"].to_pylist()):
-            anchors = list(_anchors(text, length, lead))
-            counted.append(Counter(fingerprint for _, fingerprint, _, _ in anchors))
-            drawn = {own: text[anchor:end] for anchor, own, _, end in anchors if (own ^ tie) % stride == 0}
+            anchors = list(_anchors(text, rule))
+            counted.append(Counter(anchor.fingerprint for anchor in anchors))
+            drawn = {own: text[place:end] for place, own, _, end, _ in anchors if (own ^ tie) % stride == 0}
             samples.append([(*sample, tie) for sample in drawn.items()])
         fingerprints, counts = [list(own) for own in counted], [list(own.values()) for own in counted]
         yield pa.record_batch([batch["key"], fingerprints, counts, samples], schema=schema)
 
 
 def _cut_suffixes(
-    schema: pa.Schema, length: int, lead: int, splitters: Broadcast, ways: int, batches: Iterable[pa.RecordBatch]
+    schema: pa.Schema, rule: _Windows, splitters: Broadcast, ways: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The suffix at each anchor with a repeated lead, the ``preceding`` bytes in reverse, and its ``bucket``.
 
@@ -190,12 +281,13 @@ def _cut_suffixes(
         places = defaultdict(list)
         for row, (text, tie) in enumerate(zip(batch["text"].to_pylist(), batch["tie"].to_pylist())):
             repeated, frequent = (set(batch[name][row].values.to_numpy().tolist()) for name in ("repeated", "frequent"))
-            for anchor, fingerprint, start, end in _anchors(text, length, lead):
+            for place, fingerprint, start, end, passages in _anchors(text, rule):
                 if fingerprint in repeated:
-                    suffix, is_frequent = text[anchor:end], fingerprint in frequent
-                    in_range = bisect_right(splitters.value, _range_key(suffix, tie, is_frequent, lead))
+                    suffix, is_frequent = text[place:end], fingerprint in frequent
+                    in_range = bisect_right(splitters.value, _range_key(suffix, tie, is_frequent, rule.lead))
                     bucket = in_range * ways + fingerprint % ways
-                    places[row, suffix, text[start:anchor][::-1], is_frequent, bucket].append(anchor)
+                    reaches = np.abs(passages - place).astype(rule.reach_type).tobytes()
+                    places[row, suffix, text[start:place][::-1], reaches, is_frequent, bucket].append(place)
         rows, *columns = map(list, zip(*places))
         yield pa.record_batch([batch["key"].take(rows), list(places.values()), *columns], schema=schema)
 
@@ -223,8 +315,7 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
     return order
 
 
-def _sort_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each string's rank among the distinct ones; and by rank, the length and the prefix shared with the one before."""
+def _sort_strings(strings: pa.Array) -> _Sorted:
     encoded = strings.dictionary_encode()
     lengths = pc.binary_length(encoded.dictionary).to_numpy()
     width = 8 * (int(lengths.max()) // 8 + 2)
@@ -236,69 +327,122 @@ def _sort_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
     padded, lengths = padded[order], lengths[order]
     shared = np.minimum((padded[1:] != padded[:-1]).argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
-    return np.argsort(order)[encoded.indices.to_numpy()], lengths, np.concatenate([[0], shared])
+    return _Sorted(np.argsort(order)[encoded.indices.to_numpy()], lengths, np.concatenate([[0], shared]))
 
 
-def _match_in_bucket(
-    schema: pa.Schema, length: int, lead: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """How far ``back`` and ``ahead`` of each anchor its repeated windows reach.
+class _Bucket:
+    """Suffixes, sorted both by the bytes ``after`` their anchors and by those ``before``.
 
     Two windows that begin equally far before their anchors are equal if the suffixes agree on the part ahead and the
-    preceding bytes on the rest. A row with a ``digest`` is a window whose copies may lie in other buckets.
+    preceding bytes on the rest. Only a frequent lead at the edge of the bucket can have further suffixes elsewhere.
+    """
+
+    def __init__(self, suffixes: pa.RecordBatch, rule: _Windows) -> None:
+        self._suffixes, self._rule = suffixes, rule
+        self._after, self._before = _sort_strings(suffixes["suffix"]), _sort_strings(suffixes["preceding"])
+        self._copies = pc.list_value_length(suffixes["anchors"]).to_numpy()
+        self._frequent = suffixes["frequent"].to_numpy(zero_copy_only=False)
+
+    def match_bytes(self) -> Iterator[_Matches]:
+        after, before, length, size = self._after, self._before, self._rule.length, len(self._suffixes)
+        # Anchors with the same bytes on both sides are compared once.
+        _, rows, context = np.unique(after.ranks * size + before.ranks, return_index=True, return_inverse=True)
+        copies, frequent = np.bincount(context, self._copies), self._frequent[rows]
+        suffix, preceding = after.ranks[rows], before.ranks[rows]
+        least_back, most_back = length - after.lengths[suffix], before.lengths[preceding]
+
+        reach_back, reach_ahead = np.zeros((2, len(rows)), np.int32)
+        for back in range(length - self._rule.lead + 1):
+            ahead = length - back
+            windows = np.flatnonzero((least_back <= back) & (back <= most_back))
+            runs = np.cumsum(after.shared < ahead)
+            run = runs[suffix[windows]]
+            content = run * (size + 1) + np.cumsum(before.shared < back)[preceding[windows]]
+            _, distinct, equal = np.unique(content, return_index=True, return_inverse=True)
+            repeated = windows[np.bincount(equal, copies[windows])[equal] > 1]
+            reach_back[repeated] = back
+            reach_ahead[repeated] = np.maximum(reach_ahead[repeated], ahead)
+
+            at_edge = frequent[windows] & ((run == runs[0]) | (run == runs[-1]))
+            if len(edge := rows[windows[distinct[at_edge[distinct]]]]):
+                yield _Matches(edge, np.full(len(edge), back), np.full(len(edge), ahead), is_settled=False)
+
+        settled = np.flatnonzero(reach_ahead[context])
+        yield _Matches(settled, reach_back[context[settled]], reach_ahead[context[settled]], is_settled=True)
+
+    def match_passages(self) -> Iterator[_Matches]:
+        listed, kind = self._suffixes["passages"], self._rule.reach_type
+        back, ahead = np.frombuffer(b"".join(listed.to_pylist()), kind).reshape(-1, 2).T
+        rows = np.repeat(np.arange(len(listed)), pc.binary_length(listed).to_numpy() // (2 * kind.itemsize))
+        (heads, _), (tails, at_edge) = _prefixes(self._before, rows, back), _prefixes(self._after, rows, ahead)
+        _, distinct, equal = np.unique(heads * len(rows) + tails, return_index=True, return_inverse=True)
+
+        edge = distinct[(self._frequent[rows] & at_edge)[distinct]]
+        for some in np.array_split(edge, len(edge) // DIGESTS_AT_ONCE + 1):
+            yield _Matches(rows[some], back[some], ahead[some], is_settled=False)
+
+        is_repeated = np.bincount(equal, self._copies[rows])[equal] > 1
+        settled, firsts = np.unique(rows[is_repeated], return_index=True)
+        reach = (np.maximum.reduceat(side[is_repeated], firsts) for side in (back, ahead))
+        yield _Matches(settled, *reach, is_settled=True)
+
+    def digests(self, windows: _Matches) -> list[bytes]:
+        """The seed tells anchors apart, since a window that lies around two of them must not match itself."""
+        sides = (self._suffixes[name].take(windows.rows).to_pylist() for name in ("preceding", "suffix"))
+        return [
+            xxhash.xxh3_128_digest(before[:back] + after[:ahead], seed=back)
+            for before, after, back, ahead in zip(*sides, windows.back.tolist(), windows.ahead.tolist())
+        ]
+
+
+def _prefixes(strings: _Sorted, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For prefixes of these sizes, the place of an equal one, and whether the first or last string begins with it."""
+    stands_for, at_edge = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
+    by_size, in_run = np.argsort(sizes, kind="stable"), np.zeros(len(strings.shared) + 1, np.int64)
+    distinct, firsts = np.unique(sizes[by_size], return_index=True)
+    for size, prefixes in zip(distinct.tolist(), np.split(by_size, firsts[1:])):
+        runs = np.cumsum(strings.shared < size)
+        run = runs[strings.ranks[rows[prefixes]]]
+        in_run[run] = prefixes
+        stands_for[prefixes], at_edge[prefixes] = in_run[run], (run == runs[0]) | (run == runs[-1])
+    return stands_for, at_edge
+
+
+def _match_in_bucket(schema: pa.Schema, rule: _Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far ``back`` and ``ahead`` of each anchor its repeated windows of each kind reach.
+
+    A row with a ``digest`` is a window whose copies may lie in other buckets.
     """
     batches = list(batches)
     if not batches:
         return
-    bucket = pa.concat_batches(batches)
-    owners = bucket.select(["key", "anchors"])
-    suffix, suffix_length, suffix_shared = _sort_strings(bucket["suffix"])
-    preceding, preceding_length, preceding_shared = _sort_strings(bucket["preceding"])
-
-    # Anchors with the same bytes on both sides are compared once.
-    _, rows, context = np.unique(suffix * len(bucket) + preceding, return_index=True, return_inverse=True)
-    copies = np.bincount(context, pc.list_value_length(bucket["anchors"]).to_numpy())
-    suffix, preceding = suffix[rows], preceding[rows]
-    frequent = bucket["frequent"].to_numpy(zero_copy_only=False)[rows]
-    least_back, most_back = length - suffix_length[suffix], preceding_length[preceding]
-
-    reach_back, reach_ahead = np.zeros((2, len(rows)), np.int32)
-    for back in range(length - lead + 1):
-        ahead = length - back
-        windows = np.flatnonzero((least_back <= back) & (back <= most_back))
-        runs = np.cumsum(suffix_shared < ahead)
-        run = runs[suffix[windows]]
-        content = run * (len(bucket) + 1) + np.cumsum(preceding_shared < back)[preceding[windows]]
-        _, distinct, equal = np.unique(content, return_index=True, return_inverse=True)
-        repeated = windows[np.bincount(equal, copies[windows])[equal] > 1]
-        reach_back[repeated] = back
-        reach_ahead[repeated] = np.maximum(reach_ahead[repeated], ahead)
-
-        at_edge = frequent[windows] & ((run == runs[0]) | (run == runs[-1]))
-        if len(edge := rows[windows[distinct[at_edge[distinct]]]]):
-            sides = zip(bucket["preceding"].take(edge).to_pylist(), bucket["suffix"].take(edge).to_pylist())
-            digests = [xxhash.xxh3_128_digest(before[:back][::-1] + after[:ahead]) for before, after in sides]
-            reach = [[back] * len(edge), [ahead] * len(edge)]
-            yield pa.record_batch([*owners.take(edge).columns, *reach, digests], schema=schema)
-
-    settled = np.flatnonzero(reach_ahead[context])
-    reach = [reach_back[context[settled]], reach_ahead[context[settled]]]
-    yield pa.record_batch([*owners.take(settled).columns, *reach, pa.nulls(len(settled), pa.binary())], schema=schema)
+    suffixes = pa.concat_batches(batches)
+    bucket, owners = _Bucket(suffixes, rule), suffixes.select(["key", "anchors"])
+    for is_passage, found in ((False, bucket.match_bytes()), (True, bucket.match_passages())):
+        for matches in found:
+            if count := len(matches.rows):
+                digests = [None] * count if matches.is_settled else bucket.digests(matches)
+                described = [matches.back, matches.ahead, pa.repeat(is_passage, count), digests]
+                yield pa.record_batch([*owners.take(matches.rows).columns, *described], schema=schema)
+
+
+def _cut_out(text: bytes, spans: Iterable[dict]) -> tuple[list[tuple[int, int]], bytes]:
+    """The maximal ranges that sorted spans cover, and the rest of the text."""
+    starts, ends = [], []
+    for span in spans:
+        if ends and span["start"] <= ends[-1]:
+            ends[-1] = max(ends[-1], span["end"])
+        else:
+            starts.append(span["start"])
+            ends.append(span["end"])
+    return list(zip(starts, ends)), b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, None]))
 
 
 def _remove(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each text's sorted spans, and cut them out."""
     for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        removed, kept = [], []
+        results = []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            runs = []
-            for span in spans or []:
-                if runs and span["start"] <= runs[-1]["end"]:
-                    runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                else:
-                    runs.append(span)
-            gaps = zip([0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), None])
-            removed.append(runs)
-            kept.append(b"".join(text[start:end] for start, end in gaps))
+            long_strings = [span for span in spans or [] if not span["is_passage"]]
+            results.append((*_cut_out(text, long_strings), *_cut_out(text, spans or [])))
         sizes = pc.binary_length(batch["text"])
-        yield pa.record_batch([batch["key"].field("doc_id"), sizes, removed, kept], schema=schema)
+        yield pa.record_batch([batch["key"].field("doc_id"), sizes, *map(list, zip(*results))], schema=schema)

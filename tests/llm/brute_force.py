@@ -145,16 +145,25 @@ def components(docs, width=5, percent=80):
     return list(zip(ids, map(len, sets), smallest))
 
 
-def without_repeats(docs, length=400):
+def runs_of_words(text, count):
+    words = list(re.finditer(rb"\S+", text)) if count else []
+    return [slice(first.start(), last.end()) for first, last in zip(words, words[count - 1 :])]
+
+
+def without_repeats(docs, length=400, passage_words=0):
     """For each document: its id, its bytes, the removed ranges and what is kept."""
     texts = [(text or "").encode() for _, text in docs]
     windows = [[hash(text[start : start + length]) for start in range(len(text) - length + 1)] for text in texts]
     counts = Counter(window for own in windows for window in own)
+    passages = Counter(text[run] for text in texts for run in runs_of_words(text, passage_words))
     for (doc_id, _), text, own in zip(docs, texts, windows):
         marks = bytearray(len(text))
         for start, window in enumerate(own):
             if counts[window] > 1:
                 marks[start : start + length] = b"x" * length
+        for run in runs_of_words(text, passage_words):
+            if passages[text[run]] > 1:
+                marks[run] = b"x" * len(text[run])
         kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
         yield doc_id, len(text), tuple(match.span() for match in re.finditer(b"x+", marks)), kept
 
