@@ -33,6 +33,10 @@ BROADCAST_ROWS = Limit("spark.earlywarn.broadcastRows", 200_000)
 # passes over their blocks, whose fixed cost pays only from about here.
 FIT_ROWS = Limit("spark.earlywarn.fitRows", 524_288)
 
+# The most bytes of files in one micro-batch, and so the most that a single series can bring to its task. A large fleet
+# in which no series dominates can afford many times more.
+BATCH_BYTES = Limit("spark.earlywarn.batchBytes", 128 * 2**20)
+
 # The most narrow rows that one task sorts, and the fewest tasks that rows are spread over.
 TASK_ROWS = 2_000_000
 FEWEST_TASKS = 4

@@ -131,22 +131,30 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden folder to write into, and rename it to the new ``path`` once the block has succeeded.
-
-    Readers see all of the content or none of it, and nothing is ever overwritten.
-    """
-    parent = path.rstrip("/").rpartition("/")[0] or "."
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that readers do not see. What is not published from it ends with the block."""
     staging = f"{parent}/_staging/{uuid.uuid4().hex}"
-    system, source = _locate(spark, staging)
-    target = _locate(spark, path)[1]
-    system.mkdirs(source)
+    system, location = _locate(spark, staging)
+    system.mkdirs(location)
     try:
         yield staging
-        if system.exists(target) or not system.rename(source, target):
-            raise FileExistsError(f"could not publish {path}: another writer was first")
     finally:
-        system.delete(source, True)
+        system.delete(location, True)
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Rename a staged folder to the new ``path``. Readers see all of it or none, and nothing is ever overwritten."""
+    system, target = _locate(spark, path)
+    if system.exists(target) or not system.rename(_locate(spark, staged)[1], target):
+        raise FileExistsError(f"could not publish {path}: another writer was first")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder to write into, and ``publish`` it as ``path`` once the block has succeeded."""
+    with staging_folder(spark, path.rstrip("/").rpartition("/")[0] or ".") as staging:
+        yield staging
+        publish(spark, staging, path)
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:

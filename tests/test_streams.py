@@ -13,6 +13,7 @@ from earlywarn.features import PRIMARY_FEATURES, with_primary_features
 from earlywarn.inference import usable_series, with_scored_alerts
 from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Model, leaf, load_bundle, save_bundle
 from earlywarn.retraining import retrain_per_series, retrain_pooled
+from earlywarn.scaling import BATCH_BYTES
 from earlywarn.storage import read_table, small_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream, OutcomeStream
 from earlywarn.streaming.blocks import with_computed
@@ -23,7 +24,7 @@ from earlywarn.streaming.features import (
     LookbackStream,
     read_fleet_table,
 )
-from earlywarn.streaming.jobs import deliver, feed_schema, in_deliveries, is_late, open_feed, replay
+from earlywarn.streaming.jobs import deliver, deliver_in_turn, feed_schema, is_late, open_feed, replay
 from earlywarn.streaming.silences import SilenceStream
 from earlywarn.timeline import order_finite, order_readings
 from tests.building import SMALL, START, STEP, blocks_of, column, configured, host_with_precursors, readings
@@ -55,8 +56,8 @@ def prompt_scores(spark, first_id, first_time, count, series_id="a"):
     return small_table(spark, rows, feed_schema(["score"]))
 
 
-def debouncer(spark, folder, kind=DebounceStream, **feed_options):
-    feed = open_feed(spark, f"{folder}/feed", feed_schema(["score"]), **feed_options)
+def debouncer(spark, folder, kind=DebounceStream):
+    feed = open_feed(spark, f"{folder}/feed", feed_schema(["score"]))
     no_thresholds = small_table(spark, [], THRESHOLD_SCHEMA)
     return kind(feed, no_thresholds, f"{folder}/alerts", f"{folder}/state", f"{folder}/scores")
 
@@ -78,7 +79,8 @@ def test_streamed_features_equal_batch_ones_at_any_borders(spark, tmp_path, deli
     assert_same_rows(spark.read.parquet(paths[0]), batch.select("series_id", "idx", "ts", *PRIMARY_FEATURES), 1e-12)
 
 
-def test_a_hot_series_is_computed_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize(("value", "largest_block"), [(1.0, 13), (None, 10)], ids=["accepted", "refused"])
+def test_a_hot_series_is_computed_by_several_tasks(spark, tmp_path, value, largest_block):
     class Spreading(FeatureStream):
         def queries(self):
             def compute(anchors):
@@ -90,16 +92,38 @@ def test_a_hot_series_is_computed_by_several_tasks(spark, tmp_path):
 
     with configured(spark, blocks_of(10) | {"spark.sql.shuffle.partitions": "4"}):
         paths = f"{tmp_path}/table", f"{tmp_path}/state"
-        replay(readings(spark, a=[1.0] * 300), f"{tmp_path}/feed", lambda feed: Spreading(feed, *paths), 1)
+        replay(readings(spark, a=[value] * 300), f"{tmp_path}/feed", lambda feed: Spreading(feed, *paths), 1)
     blocks = spark.read.parquet(paths[0]).collect()
     assert sum(block.size - block.context for block in blocks) == 300
-    assert (len({block.task for block in blocks}), max(block.size for block in blocks)) == (4, 13)
+    assert (len({block.task for block in blocks}), max(block.size for block in blocks)) == (4, largest_block)
 
 
-def test_a_hot_series_is_replayed_in_more_deliveries(spark, monkeypatch):
-    monkeypatch.setattr("earlywarn.streaming.jobs.REPLAY_TASK_ROWS", 100)
-    sizes = [delivery.count() for delivery in in_deliveries(readings(spark, a=[1.0] * 300), fewest=2)]
-    assert sum(sizes) == 300 and max(sizes) <= 100
+def test_a_hot_series_is_replayed_in_more_deliveries_but_no_more_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("earlywarn.streaming.jobs.REPLAY_TASK_ROWS", 40)
+    rows, rows_read, landed, to_come = readings(spark, a=[1.0] * 300), spark.sparkContext.accumulator(0), [], []
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for still_to_come in deliver_in_turn(rows.mapInArrow(counting, rows.schema), str(tmp_path), fewest=2):
+        feed = spark.read.schema(rows.schema).parquet(str(tmp_path), recursiveFileLookup=True)
+        visible = sorted(row.reading_id for row in feed.collect())
+        assert visible == list(range(len(visible))) and 0 < len(visible) - len(landed) <= 40
+        landed, to_come = visible, [*to_come, still_to_come]
+    assert (len(landed), to_come) == (300, list(range(11, -1, -1)))
+    assert rows_read.value == 3 * 300
+
+
+def test_a_replay_that_fails_leaves_no_delivery_waiting(spark, tmp_path):
+    def failing(feed):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        replay(hourly_scores(spark, range(9)), str(tmp_path), failing, deliveries=3)
+    assert storage.children(spark, str(tmp_path), "delivery-") == ["delivery-000000"]
+    assert storage.children(spark, f"{tmp_path}/_staging") == []
 
 
 def test_each_series_is_served_its_own_model_as_in_batch(spark, tmp_path):
@@ -155,8 +179,7 @@ def test_a_new_state_refuses_a_table_in_which_its_first_alerts_would_be_lost(spa
     assert column(spark.read.parquet(f"{tmp_path}/alerts"), "reading_id") == [5, 6]
 
 
-def test_a_backlog_is_taken_file_by_file_through_every_query(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("earlywarn.streaming.jobs.BATCH_BYTES", 1)
+def test_a_backlog_is_taken_file_by_file_through_every_query(spark, tmp_path):
     for number, places in enumerate([range(6), range(6, 9)]):
         deliver(hourly_scores(spark, places).coalesce(1), f"{tmp_path}/feed")
         for landed in (tmp_path / f"feed/delivery-{number:06d}").iterdir():
@@ -166,7 +189,8 @@ def test_a_backlog_is_taken_file_by_file_through_every_query(spark, tmp_path, mo
         def append(self, name, rows, table):
             return super().append(name, rows.repartition(2, "reading_id") if name == "readings" else rows, table)
 
-    debouncer(spark, tmp_path, Scattering, batch_bytes=1).finish()
+    with configured(spark, {BATCH_BYTES.setting: "1"}):
+        debouncer(spark, tmp_path, Scattering).finish()
     assert column(spark.read.parquet(f"{tmp_path}/scores"), "streak") == [1, 2, 0, 1, 2, 3, 4, 0, 1]
 
 
