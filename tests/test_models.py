@@ -6,14 +6,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from earlywarn.config import TreeParams
-from earlywarn.models import levelwise, per_series
-from earlywarn.models.bundles import Bundle, Forest, Model, leaf, load_bundle, read_model, save_bundle
+from earlywarn.config import DEFAULTS, STORED_MODELS, TreeParams
+from earlywarn.models import compact, levelwise, per_series
+from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Forest, Model, leaf, load_bundle, read_model, save_bundle
 from earlywarn.models.per_series import fit_per_series
 from earlywarn.models.pooled import fit_pooled, trees_from_mllib
 from earlywarn.retraining import holdout_scores
-from earlywarn.samples import mark_samples
-from earlywarn.scaling import FIT_ROWS
+from earlywarn.samples import is_train, mark_samples, sample_vectors
+from earlywarn.scaling import FIT_ROWS, VECTOR_SAMPLES
 from earlywarn.storage import scratch_table, small_table
 from earlywarn.thresholds import join_thresholds
 from earlywarn.timeline import order_readings
@@ -228,3 +228,24 @@ def test_a_missing_model_is_an_error(spark, tmp_path, odd_dir):
         read_model(spark, str(tmp_path / "models"), "cpu")
     with pytest.raises(FileNotFoundError, match="'disk'"):
         read_model(spark, f"{odd_dir}/stored_models.parquet", "disk")
+
+
+@pytest.mark.parametrize("lookback", [24, 25])
+def test_compact_samples_give_the_model_of_mllib(spark, monkeypatch, lookback):
+    # With few distinct readings, every place of the lookback has the same borders in MLlib too.
+    hosts = {name: host_with_precursors(seed, 1_500) for seed, name in enumerate("ab")}
+    for seed, host in enumerate(hosts.values()):
+        random = np.random.default_rng(seed)
+        host["value"] = random.integers(0, 20, 1_500) / 20
+        host["label"] = host["label"] | (np.roll(host["value"], 9) + random.normal(0, 0.1, 1_500) > 1)
+    tuned = SMALL.with_features(lookback=lookback).with_trees(trees=5, min_leaf_samples=50)
+    marked = mark_samples(order_readings(readings(spark, **hosts)), tuned).checkpoint()
+    expected = fit_pooled(marked, tuned)
+
+    monkeypatch.setattr("earlywarn.models.pooled.GBTClassifier", None)
+    monkeypatch.setattr("earlywarn.models.compact.REFRESH_TREES", 2)
+    with configured(spark, {VECTOR_SAMPLES.setting: "0"}):
+        found = fit_pooled(marked, tuned)
+    inputs = np.array([row.features for row in sample_vectors(marked, tuned, is_train()).collect()])
+    np.testing.assert_allclose(*(Forest.of(model.trees).scores(inputs) for model in (found, expected)), atol=1e-6)
+    assert len(found.trees) == 5
