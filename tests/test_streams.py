@@ -391,3 +391,18 @@ def test_silences_open_close_and_split_while_the_stream_runs(spark, tmp_path):
     assert len(silences_after(("a", 305, 1.0, 0))) == 3
     written = storage.partition_versions(spark, f"{tmp_path}/t")
     assert written[str(START.date())] < written["open"]
+
+
+def test_a_replayed_delivery_passes_each_query_in_one_batch(spark, tmp_path):
+    class Scattering(DebounceStream):
+        def append(self, name, rows, table):
+            return super().append(name, rows.repartition(4, "reading_id") if name == "readings" else rows, table)
+
+    paths = [f"{tmp_path}/{name}" for name in ("alerts", "state", "scores")]
+    scores, no_thresholds = hourly_scores(spark, range(9)), small_table(spark, [], THRESHOLD_SCHEMA)
+    with configured(spark, {BATCH_BYTES.setting: "1"}):
+        replay(scores, f"{tmp_path}/feed", lambda feed: Scattering(feed, no_thresholds, *paths), 1)
+    assert column(spark.read.parquet(paths[2]), "streak") == [1, 2, 0, 1, 2, 3, 4, 0, 1]
+    assert storage.children(spark, f"{paths[1]}/checkpoints/streaks/commits", "[0-9]") == ["0"]
+    kept = spark.read.format("statestore").load(f"{paths[1]}/checkpoints/streaks").select("value.groupState.*")
+    assert kept.dtypes == [("recent", "binary"), ("held", "binary")]
