@@ -249,3 +249,11 @@ def test_compact_samples_give_the_model_of_mllib(spark, monkeypatch, lookback):
     inputs = np.array([row.features for row in sample_vectors(marked, tuned, is_train()).collect()])
     np.testing.assert_allclose(*(Forest.of(model.trees).scores(inputs) for model in (found, expected)), atol=1e-6)
     assert len(found.trees) == 5
+
+
+def test_compact_samples_give_the_same_trees_in_any_blocks(spark, fleet):
+    tuned, models = SMALL.with_trees(trees=3), []
+    for limits in ({}, blocks_of(100)):
+        with configured(spark, limits | {VECTOR_SAMPLES.setting: "0"}):
+            models.append(fit_pooled(mark_samples(order_readings(fleet), tuned).checkpoint(), tuned))
+    assert models[0] == models[1] and len(models[0].trees[-1]["nodes"]) > 1
