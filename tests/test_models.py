@@ -257,3 +257,11 @@ def test_compact_samples_give_the_same_trees_in_any_blocks(spark, fleet):
         with configured(spark, limits | {VECTOR_SAMPLES.setting: "0"}):
             models.append(fit_pooled(mark_samples(order_readings(fleet), tuned).checkpoint(), tuned))
     assert models[0] == models[1] and len(models[0].trees[-1]["nodes"]) > 1
+
+
+def test_a_compact_sample_is_stored_without_its_lookback(fleet):
+    marked = mark_samples(order_readings(fleet), DEFAULTS).checkpoint()
+    size = marked.rows.where(is_train()).count()
+    stretches = compact._binned_stretches(marked, DEFAULTS, compact._borders(marked, DEFAULTS, size)).collect()
+    assert sum(len(row.bins) + len(row.targets) for row in stretches) == 24 * (size + 2 * 287)
+    assert sum(target in (0, 1) for row in stretches for target in row.targets) == size
