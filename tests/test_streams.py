@@ -406,3 +406,15 @@ def test_a_replayed_delivery_passes_each_query_in_one_batch(spark, tmp_path):
     assert storage.children(spark, f"{paths[1]}/checkpoints/streaks/commits", "[0-9]") == ["0"]
     kept = spark.read.format("statestore").load(f"{paths[1]}/checkpoints/streaks").select("value.groupState.*")
     assert kept.dtypes == [("recent", "binary"), ("held", "binary")]
+
+
+def test_a_series_row_travels_only_with_the_blocks_that_may_need_it(spark):
+    schema = "series_id string, fate string, context int, idx array<bigint>, ts array<bigint>, reading_id array<bigint>"
+    blocks = small_table(spark, [("a", "accepted", 0, [place], [place], [place]) for place in range(3)], schema)
+
+    def compute_for(block):
+        return lambda anchors: {"x": np.array([block["factor"][0].as_py()])}
+
+    own, is_recent = small_table(spark, [("a", 2.0)], "series_id string, factor double"), F.array_max("ts") > 0
+    computed = with_computed(blocks, compute_for, "x double", lambda rows: rows["idx"] >= 0, own, is_recent)
+    assert [row.x for row in computed.orderBy("idx").collect()] == [[None], [2.0], [2.0]]
