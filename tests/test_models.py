@@ -265,3 +265,11 @@ def test_a_compact_sample_is_stored_without_its_lookback(fleet):
     stretches = compact._binned_stretches(marked, DEFAULTS, compact._borders(marked, DEFAULTS, size)).collect()
     assert sum(len(row.bins) + len(row.targets) for row in stretches) == 24 * (size + 2 * 287)
     assert sum(target in (0, 1) for row in stretches for target in row.targets) == size
+
+
+def test_a_bundle_keeps_few_models_in_each_file(spark, tmp_path):
+    rows = [(f"host {number}", ["value"], [{"nodes": [leaf(number)]}]) for number in range(200)]
+    models = small_table(spark, rows, STORED_MODELS)
+    save_bundle(Bundle(models, small_table(spark, [], THRESHOLD_SCHEMA)), str(tmp_path))
+    files = load_bundle(spark, str(tmp_path)).models.groupBy(F.input_file_name()).count()
+    assert files.agg(F.sum("count"), F.max("count")).first() == (200, 64)
