@@ -73,3 +73,9 @@ def test_latest_rows_are_trimmed_before_the_shuffle(spark, small_data_dir):
 
 def _plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark):
+    for series in (10_000, 60_000):
+        sizes = spark.range(series).select(F.col("id").cast("string").alias("series_id"), F.lit(4_000).alias("count"))
+        assert series * 4_000 / Timeline.unordered(readings(spark, a=VALUES), sizes).tasks <= 400_000
