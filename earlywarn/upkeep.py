@@ -3,7 +3,9 @@
 Every update is one atomic step, and doing it twice changes nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from earlywarn.config import (
 )
 from earlywarn.evaluation import calibrate, sweep
 from earlywarn.labels import first_with_enough, with_zscores
-from earlywarn.scaling import join_lookup, salt_of
+from earlywarn.scaling import BROADCAST_ROWS, join_lookup, salt_of
 from earlywarn.storage import PartitionedTable, checkpoint, read_table, replace_table, scratch_folder, scratch_path
 from earlywarn.thresholds import latest_saves, logged_cases
 from earlywarn.timeline import Timeline, blank_missing
@@ -42,26 +44,48 @@ def merge_deliveries(deliveries: DataFrame, history_path: str) -> DataFrame:
     rows = blank_missing(deliveries).withColumn("day", F.col("ts").cast("date"))
     history = PartitionedTable(spark, history_path, rows.schema.toDDL(), F.col("day"))
     loads = rows.withColumn("load", F.col("arrived_at").cast("date"))
-    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm. A stored row has no
-    # load, and wins against its own copy.
-    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"), "load")
 
     # Sorting the deliveries into loads once lets each merge read its own load alone.
     with scratch_folder(spark, "loads") as staging:
         loads.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
         staged = spark.read.schema(loads.schema).parquet(staging)
-        for load, days in sorted(staged.groupBy("load").agg(F.collect_set("day")).collect()):
-            merged = (
-                history.read(days)
-                .unionByName(staged.where(F.col("load") == load), allowMissingColumns=True)
-                .withColumn("rank", F.row_number().over(best_first))
-                .where(F.col("rank") == 1)
-            )
-            if changed := merged.where(F.isnotnull("load")).agg(F.collect_set("day")).first()[0]:
-                history.replace(merged.where(F.col("day").isin(changed)))
+        sizes = staged.groupBy("load", "day").count().groupBy("load")
+        days = F.collect_list(F.when(F.isnotnull("day"), F.struct("count", "day")))
+        for load, smallest_first in sorted(sizes.agg(F.sort_array(days)).collect()):
+            _merge_load(staged.where(F.col("load") == load), smallest_first, history)
     return history.read().drop("day")
 
 
+def _merge_load(arrived: DataFrame, sizes: Sequence[tuple[int, date]], history: PartitionedTable) -> None:
+    """Merge one load, given its number of rows for each day, smallest first.
+
+    A load brings only a few late readings to most of its days. There, the stored rows that it does not contend with are
+    copied without a shuffle.
+    """
+    spark, day = history.spark, F.col("day")
+    totals = accumulate(size for size, _ in sizes)
+    sparse = {own for (_, own), total in zip(sizes, totals) if total <= BROADCAST_ROWS.get(spark)}
+    keys = F.broadcast(arrived.where(day.isin(list(sparse))).select("series_id", "ts").toDF("_id", "_ts"))
+    is_contended = F.col("series_id").eqNullSafe(F.col("_id")) & (F.col("ts") == F.col("_ts"))
+    # Spark keeps only each key's best row before the shuffle, so a flood of copies does no harm. A stored row has no
+    # load, and wins against its own copy.
+    best_first = Window.partitionBy("series_id", "ts").orderBy(F.desc("arrived_at"), F.desc("reading_id"), "load")
+    winners = (
+        history.read({own for _, own in sizes} - sparse)
+        .unionByName(history.read(sparse).join(keys, is_contended, "left_semi"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") == 1)
+        .drop("rank")
+    )
+    with scratch_folder(spark, "winners") as folder:
+        winners.write.parquet(folder)
+        winners = spark.read.schema(winners.schema).parquet(folder)
+        if changed := winners.where(F.isnotnull("load")).agg(F.collect_set("day")).first()[0]:
+            untouched = history.read(sparse.intersection(changed)).join(keys, is_contended, "left_anti")
+            history.replace(winners.where(day.isin(changed)).drop("load").unionByName(untouched))
+
+
 def refresh_labels(new_readings: DataFrame, labels_path: str, rule: LabelRule = DEFAULTS.labels) -> DataFrame:
     """Upsert readings into a stored label table, so that it has the labels of the whole history. Returns the table.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from earlywarn import storage
 from earlywarn.config import CPU_READINGS, LabelRule
 from earlywarn.labels import with_labels
+from earlywarn.scaling import BROADCAST_ROWS
 from earlywarn.storage import (
     PartitionedTable,
     current_path,
@@ -23,7 +24,7 @@ from earlywarn.storage import (
 )
 from earlywarn.timeline import order_readings
 from earlywarn.upkeep import merge_deliveries, refresh_labels, upsert_threshold_table
-from tests.building import START, readings
+from tests.building import START, configured, readings
 from tests.comparing import assert_same_rows
 
 DAY = timedelta(days=1)
@@ -146,3 +147,16 @@ def test_an_upsert_builds_on_the_stored_table(spark, tmp_path):
         "b": (None, "kept"),
         "c": (0.3, "inserted"),
     }
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 2, 1_000])
+def test_late_readings_are_merged_without_sorting_the_stored_day(spark, tmp_path, monkeypatch, capsys, broadcast_rows):
+    replace = storage.PartitionedTable.replace
+    monkeypatch.setattr(storage.PartitionedTable, "replace", lambda table, rows: (rows.explain(), replace(table, rows)))
+    stored = [(number, name, START, 1.0, START) for number, name in enumerate(["a", "b", None])]
+    late = [(3, "a", START, 2.0, START + DAY), (4, None, START, 3.0, START + DAY)]
+    fresh = [(number, name, START + DAY, 4.0, START + DAY) for number, name in enumerate("abc", 5)]
+    with configured(spark, {BROADCAST_ROWS.setting: str(broadcast_rows)}):
+        merged = merge_deliveries(small_table(spark, stored + late + fresh, CPU_READINGS), str(tmp_path))
+    assert sorted(row.reading_id for row in merged.collect()) == [1, 3, 4, 5, 6, 7]
+    assert "Window" not in capsys.readouterr().out
