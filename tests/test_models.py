@@ -273,3 +273,41 @@ def test_a_bundle_keeps_few_models_in_each_file(spark, tmp_path):
     save_bundle(Bundle(models, small_table(spark, [], THRESHOLD_SCHEMA)), str(tmp_path))
     files = load_bundle(spark, str(tmp_path)).models.groupBy(F.input_file_name()).count()
     assert files.agg(F.sum("count"), F.max("count")).first() == (200, 64)
+
+
+@pytest.mark.parametrize("lookback", [24, 25])
+def test_a_small_node_of_compact_samples_is_measured_without_paired_bins(monkeypatch, lookback):
+    random, size = np.random.default_rng(11), 4_000
+    values, engineered = (random.integers(0, 32, shape, np.uint8) for shape in (size + lookback - 1, (3, size)))
+    samples = compact.Samples(values, engineered, random.integers(-1, 2, size, np.int8), random.normal(size=size), 1)
+    draft = per_series.Draft({per_series.ROOT: (5, 2)}, np.zeros(8), [2])
+    with monkeypatch.context() as patched:
+        patched.setattr(compact.Samples, "_paired", None)
+        found = samples.measure(draft, DEFAULTS.trees)
+    monkeypatch.setattr(compact, "FEW_MEMBERS", 0)
+    np.testing.assert_array_equal(found, samples.measure(draft, DEFAULTS.trees))
+    assert found[0, 1:, 0].sum() == ((values[5 : 5 + size] <= 2) & (samples.targets >= 0)).sum() > 0
+
+
+def test_of_two_siblings_the_one_with_fewer_samples_is_measured(monkeypatch):
+    sizes, histogram = [], per_series.Block._histogram
+
+    def recorded(block, members):
+        sizes.append(len(members))
+        return histogram(block, members)
+
+    monkeypatch.setattr(per_series.Block, "_histogram", recorded)
+    targets = (np.arange(1_000) < 100).astype(int)
+    fit_locally(targets[:, None].astype(float), targets, TreeParams(trees=1, depth=2))
+    assert sizes == [1_000, 100]
+
+
+@pytest.mark.parametrize("bins", [2, 16, 64])
+def test_counting_features_singly_or_in_pairs_gives_the_same_trees(monkeypatch, bins):
+    random, params, fitted = np.random.default_rng(12), TreeParams(trees=4, bins=bins), []
+    features = random.normal(size=(900, 7))
+    targets = (features[:, 6] * features[:, 1] + random.normal(size=900) > 1).astype(int)
+    for most in (0, len(targets)):
+        monkeypatch.setattr(per_series, "PAIRED_SAMPLES", most)
+        fitted.append(fit_locally(features, targets, params)[0])
+    assert fitted[0] == fitted[1] and len(fitted[0][-1]["nodes"]) > 7

@@ -16,7 +16,7 @@ from earlywarn.retraining import retrain_per_series, retrain_pooled
 from earlywarn.scaling import BATCH_BYTES
 from earlywarn.storage import read_table, small_table
 from earlywarn.streaming.alerts import DebounceStream, InferenceStream, OutcomeStream
-from earlywarn.streaming.blocks import with_computed
+from earlywarn.streaming.blocks import BlockLayout, with_computed
 from earlywarn.streaming.features import (
     BaselineStream,
     FeatureStream,
@@ -418,3 +418,12 @@ def test_a_series_row_travels_only_with_the_blocks_that_may_need_it(spark):
     own, is_recent = small_table(spark, [("a", 2.0)], "series_id string, factor double"), F.array_max("ts") > 0
     computed = with_computed(blocks, compute_for, "x double", lambda rows: rows["idx"] >= 0, own, is_recent)
     assert [row.x for row in computed.orderBy("idx").collect()] == [[None], [2.0], [2.0]]
+
+
+@pytest.mark.parametrize("size", [0, 1, 300])
+def test_only_the_numbers_of_a_state_are_converted_one_by_one(size):
+    layout, places = BlockLayout(["value"], {}, 287, 1_000), np.arange(size)
+    rows = layout.rows({"idx": places, "ts": places - 2**60, "reading_id": places + 2**62, "value": places / 7})
+    keys, values = layout.stored(rows)
+    assert isinstance(keys, bytes) and values == rows["value"].tolist()
+    assert layout.restored((keys, values)).tolist() == rows.tolist()
