@@ -29,7 +29,7 @@ from earlywarn.inference import with_model_output
 from earlywarn.labels import with_labels
 from earlywarn.models.bundles import Bundle, Forest, read_model
 from earlywarn.samples import with_target
-from earlywarn.scaling import BLOCK_ROWS
+from earlywarn.scaling import BLOCK_ROWS, salt_of, window_tasks
 from earlywarn.storage import checkpoint, replace_table, require_columns, scratch_path
 from earlywarn.thresholds import latest_saves, with_warnings
 from earlywarn.timeline import FadingSum, Timeline, blank_missing, order_readings
@@ -134,28 +134,23 @@ def resample(readings: DataFrame, slot: timedelta = SLOT) -> Timeline:
     width, metrics = slot // timedelta(microseconds=1), metrics_among(readings.columns)
     if width < 1:
         raise ValueError("a slot must have a positive length")
-    taken = to_micros(F.col("ts"))
-    filled = checkpoint(
-        blank_missing(readings.where(is_finite(PRIMARY_METRIC)))
-        .select("series_id", "reading_id", (taken - F.pmod(taken, F.lit(width))).alias("start"), *metrics)
-        .distinct()
-        .groupBy("series_id", "start")
-        .agg(F.count("*").alias("readings"), *(F.avg(metric).alias(metric) for metric in metrics))
-    )
+    spark, filled = readings.sparkSession, checkpoint(_filled_slots(readings, width))
     spans = filled.groupBy("series_id").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    sizes = checkpoint(spans.withColumn("count", F.floor((F.col("last") - F.col("first")) / width) + 1))
+    tasks = window_tasks(spark, sizes.agg(F.sum("count")).first()[0] or 0)
 
     # The slots are laid out block by block, so that a gap of any length is filled by many tasks.
-    stride = width * BLOCK_ROWS.get(readings.sparkSession)
+    stride = width * BLOCK_ROWS.get(spark)
     block_end = F.least(F.col("block") + stride - width, "last")
     slots = (
-        spans.withColumn("block", F.explode(F.sequence("first", "last", F.lit(stride))))
-        .repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "series_id", "block")
+        sizes.withColumn("block", F.explode(F.sequence("first", "last", F.lit(stride))))
+        .repartition(tasks, "series_id", "block")
         .select("series_id", F.explode(F.sequence("block", block_end, F.lit(width))).alias("start"))
-        .join(filled, ["series_id", "start"], "left")
+        .repartition(tasks, "series_id", "start")
+        .join(filled.repartition(tasks, "series_id", "start"), ["series_id", "start"], "left")
         .select("series_id", from_micros(F.col("start")).alias("ts"), "readings", *metrics)
         .fillna(0, "readings")
     )
-    sizes = spans.withColumn("count", F.floor((F.col("last") - F.col("first")) / width) + 1)
     return Timeline.of(slots, ["ts"], sizes)
 
 
@@ -170,6 +165,26 @@ def store_labelled_slots(
     return replace_table(labelled.rows.drop("length", "z").withColumnRenamed("idx", "reading_id"), table)
 
 
+def _filled_slots(readings: DataFrame, width: int) -> DataFrame:
+    """The slots that have readings. More readings get more tasks, and those of a crowded slot are summed in parts."""
+    metrics, taken = metrics_among(readings.columns), to_micros(F.col("ts"))
+    tasks, start = window_tasks(readings.sparkSession, readings.count()), taken - F.pmod(taken, F.lit(width))
+    sums = [F.sum(metric).alias(metric) for metric in metrics]
+    counts = [F.count(metric).alias(f"_n_{metric}") for metric in metrics]
+    means = [F.try_divide(F.sum(metric), F.sum(f"_n_{metric}")).alias(metric) for metric in metrics]
+    return (
+        blank_missing(readings.where(is_finite(PRIMARY_METRIC)))
+        .select("series_id", "reading_id", start.alias("start"), salt_of("reading_id").alias("_salt"), *metrics)
+        .repartition(tasks, "series_id", "start", "_salt")
+        .distinct()
+        .groupBy("series_id", "start", "_salt")
+        .agg(*sums, *counts)
+        .repartition(tasks, "series_id", "start")
+        .groupBy("series_id", "start")
+        .agg(F.sum(f"_n_{PRIMARY_METRIC}").alias("readings"), *means)
+    )
+
+
 def _present(anchors: Anchors, metric: str, width: int) -> np.ma.MaskedArray:
     return np.ma.masked_invalid(anchors.windows(metric, width))
 

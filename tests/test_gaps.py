@@ -10,8 +10,9 @@ from earlywarn.config import ALL_METRICS, CPU_READINGS, EPSILON, STORED_MODELS
 from earlywarn.gaps import alert_through_gaps, resample, score_through_gaps, with_lasting_divergences
 from earlywarn.inference import usable_series, with_scored_alerts
 from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Forest, Model, leaf
-from earlywarn.storage import read_input, read_table, small_table
-from earlywarn.timeline import order_readings
+from earlywarn.scaling import WINDOW_ROWS
+from earlywarn.storage import checkpoint, read_input, read_table, small_table
+from earlywarn.timeline import Timeline, order_readings
 from tests.building import SMALL, START, STEP, blocks_of, column, configured, host_with_precursors, readings
 from tests.comparing import assert_same_rows
 from tests.odd_tables import random_trees
@@ -85,3 +86,27 @@ def test_the_slots_replace_their_table_and_read_as_readings(spark, tmp_path):
         assert main(["resample", f"--readings={tmp_path}/raw", f"--output={tmp_path}/slots", f"--slot={minutes}"]) == 0
     slots = order_readings(read_input(spark, f"{tmp_path}/slots")).rows
     assert slots.agg(F.count("ram_pct"), F.min("readings"), F.max("idx"), F.count("target")).first() == (100, 3, 99, 94)
+
+
+def test_more_readings_and_longer_gaps_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    largest, ordered = [], Timeline.of
+
+    def measured(rows):
+        sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return rows
+
+    monkeypatch.setattr("earlywarn.gaps.checkpoint", lambda rows: measured(checkpoint(rows)))
+    monkeypatch.setattr(Timeline, "of", lambda rows, *others: ordered(measured(rows), *others))
+    rows = [(number, "a", START + 3 * number * STEP, 1.0, START) for number in range(1_000)]
+    with configured(spark, {WINDOW_ROWS.setting: "200", "spark.sql.shuffle.partitions": "2"}):
+        slots = resample(small_table(spark, rows, CPU_READINGS)).rows
+        assert slots.agg(F.count("*"), F.sum("readings")).first() == (2_998, 1_000)
+    assert max(largest) <= 250
+
+
+def test_a_crowded_slot_has_the_mean_of_each_metric_over_its_distinct_readings(spark):
+    rows = [(number, "a", START, float(number), 1.0 * number if number < 9 else None, None) for number in range(3_000)]
+    schema = "reading_id bigint, series_id string, ts timestamp_ntz, value double, ram_pct double, network_in double"
+    (slot,) = resample(small_table(spark, rows + rows[:5], schema)).rows.collect()
+    assert (slot.readings, slot.value, slot.ram_pct, slot.network_in) == (3_000, 1_499.5, 4.0, None)
