@@ -427,3 +427,23 @@ def test_only_the_numbers_of_a_state_are_converted_one_by_one(size):
     keys, values = layout.stored(rows)
     assert isinstance(keys, bytes) and values == rows["value"].tolist()
     assert layout.restored((keys, values)).tolist() == rows.tolist()
+
+
+@pytest.mark.parametrize(("run_rows", "batches"), [(1_000, 1), (10, 4)])
+def test_small_blocks_return_together_and_refused_ones_are_not_unpacked(spark, monkeypatch, run_rows, batches):
+    schema = "series_id string, fate string, context int, idx array<bigint>, ts array<bigint>, reading_id array<bigint>"
+    rows = [("a", "late" if n % 3 == 0 else "accepted", n % 2, *[[n, n + 1, n + 2]] * 3) for n in range(12)]
+    blocks, steps, unpacked = small_table(spark, rows, schema), [], []
+
+    def wanted(stretch):
+        unpacked.append(int(stretch["idx"][0]))
+        return stretch["idx"] != 5
+
+    monkeypatch.setattr("earlywarn.streaming.blocks.RUN_ROWS", run_rows)
+    monkeypatch.setattr(type(blocks), "mapInArrow", lambda _, step, schema: steps.append(step))
+    with_computed(blocks, lambda _: lambda anchors: {"x": 2.0 * anchors.at("idx")}, "x double", wanted)
+    returned = list(steps[0](blocks.toArrow().combine_chunks().to_batches()))
+    assert {row["idx"][0]: row["x"] for batch in returned for row in batch.to_pylist()} == {
+        n: [2.0 * idx if n % 3 and idx >= n + n % 2 and idx != 5 else None for idx in range(n, n + 3)] for n in range(12)
+    }
+    assert len(returned) == batches and sorted(unpacked) == [n for n in range(12) if n % 3]
