@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from earlywarn.config import DEFAULTS, STORED_MODELS, TreeParams
-from earlywarn.models import compact, levelwise, per_series
+from earlywarn.models import compact, lagged, levelwise, per_series
 from earlywarn.models.bundles import THRESHOLD_SCHEMA, Bundle, Forest, Model, leaf, load_bundle, read_model, save_bundle
 from earlywarn.models.per_series import fit_per_series
 from earlywarn.models.pooled import fit_pooled, trees_from_mllib
@@ -311,3 +311,40 @@ def test_counting_features_singly_or_in_pairs_gives_the_same_trees(monkeypatch,
         monkeypatch.setattr(per_series, "PAIRED_SAMPLES", most)
         fitted.append(fit_locally(features, targets, params)[0])
     assert fitted[0] == fitted[1] and len(fitted[0][-1]["nodes"]) > 7
+
+
+@pytest.mark.parametrize(("lookback", "bins"), [(288, 16), (25, 64), (2, 2)])
+def test_a_series_lookback_is_measured_at_once_and_gives_the_trees_of_counting(spark, monkeypatch, lookback, bins):
+    tuned = SMALL.with_features(lookback=lookback).with_trees(trees=6, bins=bins)
+    marked = mark_samples(order_readings(readings(spark, a=host_with_precursors(4, 2_500))), tuned)
+    samples = sorted(sample_vectors(marked, tuned, is_train()).select("idx", "features", "target").collect())
+    inputs, targets = np.array([row.features for row in samples]), np.array([row.target for row in samples])
+    expected, cuts = fit_locally(inputs, targets, tuned.trees)
+
+    counted, count = [], per_series.Block._counted
+
+    def recorded(block, members, terms, first):
+        counted.append((len(members), first))
+        return count(block, members, terms, first)
+
+    monkeypatch.setattr(per_series.Block, "_counted", recorded)
+    monkeypatch.setattr(per_series, "LAGGED_VALUES", 0)
+    block = per_series.Block(per_series.encode(inputs, cuts).T.copy(), targets, -1.0, tuned.trees, lookback)
+    drafts, parents = [per_series.Draft({}, np.zeros(2 ** (tuned.trees.depth + 1)), [per_series.ROOT])], {}
+    while drafts[-1].wanted:
+        parents = per_series.grow(drafts, parents, block.measure(drafts), tuned.trees)
+    assert per_series.finished_trees(drafts, cuts, -1.0) == expected
+    assert {first for size, first in counted if size == len(targets)} == {lookback - lookback % 2}
+
+
+@pytest.mark.parametrize("exceptions", [0.0, 0.1, 1.0])
+@pytest.mark.parametrize("size", [1, 737, 30_000])
+def test_lagged_histograms_are_exact_up_to_the_largest_terms(size, exceptions):
+    random = np.random.default_rng(size)
+    values = random.integers(0, 16, size + 287, np.uint8) * (random.random(size + 287) < 0.1)
+    bins = np.lib.stride_tricks.sliding_window_view(values, 288)
+    bins = np.where(random.random(bins.shape) < exceptions, random.integers(0, 16, bins.shape, np.uint8), bins)
+    members, largest = np.flatnonzero(random.random(size) < 0.99), lagged.EXACT_TOTAL // size
+    terms = largest - random.integers(0, 999, len(members)) + 1j * random.integers(-largest, largest, len(members))
+    found = lagged.LaggedBins(bins, 16).histograms(members, terms)
+    np.testing.assert_array_equal(found, per_series.row_histograms(bins[members], terms, 16))
