@@ -50,6 +50,12 @@ def test_a_stored_timeline_has_the_same_rows_and_ends_with_its_block(spark, host
     assert spark.catalog.listTables() == before
 
 
+def test_metric_variants_share_one_copy_of_the_readings(hosts, fits):
+    results = experiments.compare_metrics(order_readings(hosts), {"one": ["value"], "other": ["value"]}, SMALL)
+    assert_one_copy_in_place(fits, 2)
+    assert results.count() == 2
+
+
 def test_training_does_not_shuffle_its_readings_again(hosts, fits, tmp_path):
     experiments.train_and_save(order_readings(hosts), str(tmp_path), SMALL)
     assert_one_copy_in_place(fits, 1)
