@@ -59,3 +59,9 @@ def test_metric_variants_share_one_copy_of_the_readings(hosts, fits):
 def test_training_does_not_shuffle_its_readings_again(hosts, fits, tmp_path):
     experiments.train_and_save(order_readings(hosts), str(tmp_path), SMALL)
     assert_one_copy_in_place(fits, 1)
+
+
+def test_pooled_retraining_does_not_shuffle_its_readings_again(hosts, fits, tmp_path):
+    results = retraining.retrain_pooled(order_readings(hosts), str(tmp_path), SMALL)
+    assert_one_copy_in_place(fits, 1)
+    assert results.count() == 2
