@@ -65,3 +65,10 @@ def test_pooled_retraining_does_not_shuffle_its_readings_again(hosts, fits, tmp_
     results = retraining.retrain_pooled(order_readings(hosts), str(tmp_path), SMALL)
     assert_one_copy_in_place(fits, 1)
     assert results.count() == 2
+
+
+def test_recipes_with_different_horizons_share_one_copy_of_the_readings(hosts, fits):
+    results = experiments.compare_recipes(order_readings(hosts), base=SMALL).collect()
+    assert_one_copy_in_place(fits, 3)
+    samples = {row.horizon: row.train_size + row.test_size for row in results}
+    assert samples == {horizon: 2 * (600 - (SMALL.features.lookback - 1) - horizon) for horizon in (6, 12)}
