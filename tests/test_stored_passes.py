@@ -72,3 +72,9 @@ def test_recipes_with_different_horizons_share_one_copy_of_the_readings(hosts, f
     assert_one_copy_in_place(fits, 3)
     samples = {row.horizon: row.train_size + row.test_size for row in results}
     assert samples == {horizon: 2 * (600 - (SMALL.features.lookback - 1) - horizon) for horizon in (6, 12)}
+
+
+def test_the_days_of_a_walk_forward_share_one_copy_of_the_readings(hosts, fits, tmp_path):
+    results = experiments.walk_forward(order_readings(hosts), str(tmp_path), 2, SMALL)
+    assert_one_copy_in_place(fits, 2)
+    assert results.count() == 2
