@@ -78,3 +78,10 @@ def test_the_days_of_a_walk_forward_share_one_copy_of_the_readings(hosts, fits,
     results = experiments.walk_forward(order_readings(hosts), str(tmp_path), 2, SMALL)
     assert_one_copy_in_place(fits, 2)
     assert results.count() == 2
+
+
+def test_retraining_from_a_log_does_not_shuffle_its_rows_again(hosts, fits, tmp_path):
+    columns = {"series": "series_id", "time": "ts", "value": "value", "label": "label"}
+    scored = retraining.retrain_from_log(hosts, str(tmp_path), **columns, lookback=24, horizon=3)
+    assert_one_copy_in_place(fits, 1)
+    assert scored.count() == 2 * (600 - 23 - 3)
